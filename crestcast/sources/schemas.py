@@ -1,0 +1,123 @@
+"""The declared schema of every input. Nothing is inferred."""
+
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+TEXT = StringType()
+NUMBER = DoubleType()
+INT = IntegerType()
+LONG = LongType()
+INSTANT = TimestampType()
+DATE = DateType()
+
+
+def schema_of(**columns: DataType) -> StructType:
+    """A schema of nullable columns, in the order given."""
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
+
+
+# Trace files have no header, so the order of these columns is the file format.
+TRACES = {
+    "jobs": schema_of(
+        job_name=TEXT,
+        inst_id=TEXT,
+        user_name=TEXT,
+        status=TEXT,
+        start_time=NUMBER,
+        end_time=NUMBER,
+    ),
+    "tasks": schema_of(
+        job_name=TEXT,
+        task_name=TEXT,
+        inst_num=NUMBER,
+        status=TEXT,
+        start_time=NUMBER,
+        end_time=NUMBER,
+        plan_cpu=NUMBER,
+        plan_mem=NUMBER,
+        plan_gpu=NUMBER,
+        gpu_type=TEXT,
+    ),
+    "instances": schema_of(
+        job_name=TEXT,
+        task_name=TEXT,
+        inst_name=TEXT,
+        worker_name=TEXT,
+        inst_id=TEXT,
+        status=TEXT,
+        start_time=NUMBER,
+        end_time=NUMBER,
+        machine=TEXT,
+    ),
+    "sensors": schema_of(
+        job_name=TEXT,
+        task_name=TEXT,
+        worker_name=TEXT,
+        inst_id=TEXT,
+        machine=TEXT,
+        gpu_name=TEXT,
+        cpu_usage=NUMBER,
+        gpu_wrk_util=NUMBER,
+        avg_mem=NUMBER,
+        max_mem=NUMBER,
+        avg_gpu_wrk_mem=NUMBER,
+        max_gpu_wrk_mem=NUMBER,
+        read_bytes=NUMBER,
+        write_bytes=NUMBER,
+        read_count=NUMBER,
+        write_count=NUMBER,
+    ),
+    "machines": schema_of(
+        machine=TEXT,
+        gpu_type=TEXT,
+        cap_cpu=NUMBER,
+        cap_mem=NUMBER,
+        cap_gpu=NUMBER,
+    ),
+}
+
+TABLES = {
+    **{f"trace_{kind}": schema for kind, schema in TRACES.items()},
+    "landed_lines": schema_of(line_id=LONG, file_kind=TEXT, line_text=TEXT),
+    "pool_readings": schema_of(
+        cluster_id=LONG,
+        gpu_type=TEXT,
+        bucket_start=INSTANT,
+        util_mean=NUMBER,
+        util_max=NUMBER,
+        plan_mean=NUMBER,
+        queue_mean=NUMBER,
+    ),
+    "fleet_machines": schema_of(
+        machine=TEXT,
+        cluster_id=LONG,
+        gpu_type=TEXT,
+        cap_cpu=NUMBER,
+        cap_mem=NUMBER,
+        cap_gpu=NUMBER,
+    ),
+    "forecast_log": schema_of(
+        forecast_id=LONG,
+        cluster_id=LONG,
+        gpu_type=TEXT,
+        model_name=TEXT,
+        bucket_start=INSTANT,
+        issued_at=INSTANT,
+        predicted_peak=NUMBER,
+    ),
+    "gpu_prices": schema_of(gpu_type=TEXT, unit_price=NUMBER),
+}
+
+# What identifies a time series: a pool in the traced cluster, a cluster's pool in the fleet.
+POOL = ("gpu_type",)
+CLUSTER = ("cluster_id",)
+SERIES = (*CLUSTER, *POOL)
