@@ -1,0 +1,24 @@
+"""Z-scores by the statistics of each series' training rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crestcast.operators.features import FEATURES
+
+
+def fit(train: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per key, the features' ``means`` and ``scales``: population deviations, 1 if constant."""
+    means, scales = [], []
+    for name in features:
+        varies = F.min(name) < F.max(name)
+        means.append(F.when(varies, F.avg(name)).otherwise(F.min(name)))
+        scales.append(F.when(varies, F.stddev_pop(name)).otherwise(1.0))
+    return train.groupBy(*keys).agg(F.array(means).alias("means"), F.array(scales).alias("scales"))
+
+
+def z_scores(features: Sequence[str] = FEATURES) -> dict[str, Column]:
+    """The ``z_`` column of each feature, for rows that are joined to the result of ``fit``."""
+    means, scales = F.col("means"), F.col("scales")
+    return {f"z_{name}": (F.col(name) - means[i]) / scales[i] for i, name in enumerate(features)}
