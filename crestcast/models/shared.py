@@ -10,6 +10,7 @@ gradients a few small steps old, while leaf values always use current residuals,
 loss still never rises. Every row takes part in every pass.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,6 +33,10 @@ from crestcast.sources.storage import materialize
 # A group of at most this many rows (18 MB) is done sooner in one task than in 205 cluster passes.
 MAX_ROWS_IN_ONE_TASK = 250_000
 
+# The rates of the trees that grow at the same time add up to no more than this. Beyond it their
+# gradients are too stale, so ensembles with large steps are grown one tree after the other.
+MAX_RATE_IN_FLIGHT = 1 / 3
+
 _TREES_PER_CHECKPOINT = 10
 
 # Residuals are counted in 32 signed steps per doubling, from 2**-32 to 2**32.
@@ -135,25 +140,39 @@ def _pack(
             yield _batch(_BLOCK, (group, bins.tobytes(), residuals.tobytes()))
 
     # Ranges balance the tasks and give most of them a single group, so fewer counts are shuffled.
-    balanced = rows.repartitionByRange(task_count(rows.sparkSession), "group", F.xxhash64("*"))
+    scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
+    balanced = rows.withColumn("scatter", scatter).repartitionByRange(
+        task_count(rows.sparkSession), "group", "scatter"
+    )
     return balanced.mapInArrow(pack, _BLOCK)
 
 
+def passes(settings: Boosting) -> list[dict[int, int]]:
+    """For each pass, the tree in which it grows each level. The last level is the leaves."""
+    n_levels = settings.max_depth + 1
+    in_flight = max(math.floor(MAX_RATE_IN_FLIGHT / settings.rate), 1)
+    stride = math.ceil(n_levels / in_flight)
+    schedule = [{} for _ in range((settings.n_trees - 1) * stride + n_levels)]
+    for tree in range(settings.n_trees):
+        for level in range(n_levels):
+            schedule[tree * stride + level][level] = tree
+    return schedule
+
+
 def _boost(blocks: DataFrame, ensembles: dict[str, Ensemble], settings: Boosting) -> None:
-    depth, n_trees = settings.max_depth, settings.n_trees
-    blocks, n_applied = materialize(blocks).persist(StorageLevel.MEMORY_AND_DISK), 0
+    blocks, unapplied = materialize(blocks).persist(StorageLevel.MEMORY_AND_DISK), range(0)
     try:
-        for newest in range(n_trees + depth):
-            unapplied = range(n_applied, max(newest - depth, 0))
+        for growing in passes(settings):
             if len(unapplied) == _TREES_PER_CHECKPOINT:
                 advanced = materialize(_advance(blocks, ensembles, unapplied))
                 blocks.unpersist()
                 blocks = advanced.persist(StorageLevel.MEMORY_AND_DISK)
-                n_applied, unapplied = unapplied.stop, range(0)
-            growing = {lv: newest - lv for lv in range(depth + 1) if 0 <= newest - lv < n_trees}
+                unapplied = range(unapplied.stop, unapplied.stop)
             tallies = _tally(blocks, ensembles, unapplied, growing)
             for choice in _choose(tallies, settings).collect():
                 _record(ensembles[choice.group], growing, choice)
+            if settings.max_depth in growing:
+                unapplied = range(unapplied.start, growing[settings.max_depth] + 1)
     finally:
         blocks.unpersist()
 

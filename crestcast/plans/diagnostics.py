@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crestcast.functions.clock import BUCKETS_PER_DAY
 from crestcast.operators import capacity, distributions, series
-from crestcast.plans.feature_build import ONE_CLUSTER, build_feature_file
+from crestcast.plans.feature_build import ONE_CLUSTER, build_feature_file, steady_features
 from crestcast.sources import storage
 from crestcast.sources.feature_files import scan_features
 from crestcast.sources.schemas import POOL
@@ -113,3 +113,52 @@ def usage_exploration(
     folder = storage.output_folder(spark, output_dir)
     feature_path = build_feature_file(Tables(spark, data_dir), folder).path
     return run_usage_exploration(spark, feature_path, folder)
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steady_features(Tables(spark, data_dir)).rows
+
+
+def _capacity_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    machines = Tables(spark, data_dir)["trace_machines"]
+    return capacity_tables(_features(spark, data_dir), machines)[name]
+
+
+def saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traced pool's mean, peak and reserved GPUs per bucket, in percent of capacity."""
+    return _capacity_table(spark, data_dir, "saturation")
+
+
+def saturation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buckets in which a traced pool's peak saturation lies beyond its box plot's whiskers."""
+    return _capacity_table(spark, data_dir, "saturation_outliers")
+
+
+def reservation_waste_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traced pool's reserved but unused GPUs in the first week, in percent of capacity."""
+    return _capacity_table(spark, data_dir, "reservation_waste_pct")
+
+
+def load_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of each traced pool's peak saturation while it is active."""
+    return _capacity_table(spark, data_dir, "load_footprint")
+
+
+def usage_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traced pool's mean usage over its steady history."""
+    return exploration_tables(_features(spark, data_dir))["usage_series"]
+
+
+def reservation_waste(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traced pool's reserved, peak and wasted GPUs per bucket of the first week."""
+    return exploration_tables(_features(spark, data_dir))["reservation_waste"]
+
+
+def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonality of each traced pool's peaks, as autocorrelation over its first ten days."""
+    return exploration_tables(_features(spark, data_dir))["autocorrelation"]
+
+
+def queue_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of each traced pool's queue changes when the queue moves at all."""
+    return exploration_tables(_features(spark, data_dir))["queue_density"]

@@ -31,26 +31,37 @@ class FeatureBuild(NamedTuple):
     n_rows: int
 
 
+class SteadyFeatures(NamedTuple):
+    """The feature rows, and the one-row ``features.steady_window`` that they were trimmed to."""
+
+    rows: DataFrame
+    window: DataFrame
+
+
 def _labelled_rows(traces: Tables) -> DataFrame:
     return materialize(features.labelled_rows(features.pool_grid(stats_of(traces)), POOL))
 
 
-def build_feature_file(traces: Tables, output_dir: str, zone: str = LOCAL_ZONE) -> FeatureBuild:
-    """Write ``features.csv`` into ``output_dir`` from trace tables or files, and report on it."""
-    capacity = materialize(total_capacity(traces["trace_machines"], ONE_CLUSTER))
+def steady_features(traces: Tables, zone: str = LOCAL_ZONE) -> SteadyFeatures:
+    """Sweep the traces, once, and trim the resulting series to the cluster's steady state."""
     labelled = _labelled_rows(traces)
     load = features.cluster_load(labelled, ONE_CLUSTER)
+    capacity = total_capacity(traces["trace_machines"], ONE_CLUSTER)
     window = materialize(features.steady_window(load, capacity, ONE_CLUSTER))
+    return SteadyFeatures(features.steady_rows(labelled, window, ONE_CLUSTER, zone), window)
 
+
+def build_feature_file(traces: Tables, output_dir: str, zone: str = LOCAL_ZONE) -> FeatureBuild:
+    """Write ``features.csv`` into ``output_dir`` from trace tables or files, and report on it."""
+    rows, window = steady_features(traces, zone)
     written = Observation()
-    rows = features.steady_rows(labelled, window, ONE_CLUSTER, zone).observe(
-        written, F.count("*").alias("n_rows"), F.min(F.unix_seconds("bucket_start")).alias("first")
-    )
+    first_second = F.min(F.unix_seconds("bucket_start")).alias("first_second")
+    rows = rows.observe(written, F.count("*").alias("n_rows"), first_second)
     build = FeatureBuild(
         path=write_features(rows, output_dir, zone=zone),
-        total_capacity=capacity.first().total_capacity,
+        total_capacity=total_capacity(traces["trace_machines"], ONE_CLUSTER).first()[0],
         warmed_up=window.first().warmed_up,
-        first_kept=local_text(written.get["first"], zone),
+        first_kept=local_text(written.get["first_second"], zone),
         n_rows=written.get["n_rows"],
     )
     if not build.warmed_up:

@@ -59,7 +59,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of ``linear.fit`` for every priced series' training rows."""
+    """Every priced series' scaling and linear model, in the form that scoring takes."""
     return linear.fit(evaluation.training_rows(_stored_split(spark, data_dir)), SERIES)
 
 

@@ -1,9 +1,12 @@
 """Building small inputs and comparing results."""
 
+import io
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crestcast.sources.schemas import TABLES
+from crestcast.sources.stored import BatchLog
 
 # Monday 2025-03-03 00:00 in Asia/Shanghai, in epoch seconds.
 MONDAY = 1_740_931_200
@@ -40,7 +44,10 @@ def add_file(folder: Path, table: str, rows: Iterable[Mapping] | pa.Table) -> No
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
     table_dir = folder / f"{table}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+    # A running stream must never see half a file.
+    name = f"part-{len(list(table_dir.iterdir()))}.parquet"
+    pq.write_table(rows, table_dir / f".{name}")
+    (table_dir / f".{name}").rename(table_dir / name)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
@@ -50,6 +57,31 @@ def write_tables(folder: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
     return str(folder)
 
 
+def file_versions(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the process."""
+
+
+@contextmanager
+def stop_at(table: str, label: str = "", after_writing: bool = False) -> Iterator[None]:
+    """Stop a job as it comes to write a batch whose label starts with ``label`` to a table."""
+    write = BatchLog.write
+
+    def interrupted(self, batch, batch_label):
+        is_target = self.path.endswith(f"/{table}") and batch_label.startswith(label)
+        if after_writing or not is_target:
+            write(self, batch, batch_label)
+        if is_target:
+            raise Stopped
+
+    with patch.object(BatchLog, "write", interrupted):
+        yield
+
+
 def run_sql(sql: str, data_dir: str, **extra: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder and any ``extra`` ones."""
     with duckdb.connect() as connection:
@@ -64,6 +96,13 @@ def run_sql(sql: str, data_dir: str, **extra: pa.Table) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or the given columns of them, sorted. Instants come in UTC."""
     table = _sorted(frame.select(*columns or frame.columns).toArrow())
@@ -87,11 +126,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    columns = {
-        name: values.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(values.type) else values
-        for name, values in zip(table.column_names, table.columns)
-    }
-    exact = {n: v for n, v in columns.items() if not pa.types.is_floating(v.type)}
-    keys = {**exact, **{n: pc.round(v, 7) for n, v in columns.items() if n not in exact}}
-    order = pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys])
+    """Sort by the exact columns first, and by the doubles only up to their rounding error."""
+    columns, exact, rounded = {}, {}, {}
+    for name, values in zip(table.column_names, table.columns):
+        is_instant = pa.types.is_timestamp(values.type)
+        columns[name] = values.cast(pa.timestamp("us", "UTC")) if is_instant else values
+        if pa.types.is_floating(values.type):
+            rounded[name] = np.arcsinh(values).round(8)
+        else:
+            exact[name] = values
+    keys = pa.table(exact | rounded)
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
     return pa.table(columns).take(order)
