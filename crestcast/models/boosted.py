@@ -6,20 +6,18 @@ loss never rises. Nothing is sampled, so a fit needs no seed to be repeatable, a
 feature only with itself, so scaling the features would change nothing.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from crestcast.functions.cost import SERVICE_LEVEL_PCT
 from crestcast.models import trees
-from crestcast.models.groups import fit_each, matrix, spread
+from crestcast.models.groups import Sample, fit_each
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.sources.schemas import INT, NUMBER, schema_of
 
@@ -36,6 +34,7 @@ class Boosting(NamedTuple):
 # The trees' heaps follow one another in ``split_features`` and ``thresholds``, and their last
 # levels in ``leaves``. ``gains`` and ``n_splits`` have one total per feature.
 MODEL_SCHEMA = schema_of(
+    n_trees=INT,
     max_depth=INT,
     base=NUMBER,
     split_features=ArrayType(INT),
@@ -52,9 +51,7 @@ class Ensemble:
     def __init__(self, base: float, edges: Sequence[np.ndarray], settings: Boosting):
         inner_nodes = (settings.n_trees, 2**settings.max_depth - 1)
         self.base, self.edges, self.settings = base, edges, settings
-        self.feature = np.zeros(inner_nodes, np.intp)
-        self.cut = np.full(inner_nodes, trees.BINS)
-        self.gain = np.zeros(inner_nodes)
+        self.feature, self.cut, self.gain = (np.full(inner_nodes, part) for part in trees.NO_SPLIT)
         self.leaves = np.zeros((settings.n_trees, 2**settings.max_depth))
 
     def as_model(self) -> dict:
@@ -62,6 +59,7 @@ class Ensemble:
         is_split, n_features = self.cut < trees.BINS, len(self.edges)
         used = self.feature[is_split]
         return {
+            "n_trees": self.settings.n_trees,
             "max_depth": self.settings.max_depth,
             "base": self.base,
             "split_features": self.feature.ravel().astype(np.int32),
@@ -75,121 +73,99 @@ class Ensemble:
 def fit(
     train: DataFrame,
     keys: Sequence[str],
-    settings: Sequence[Boosting] = (Boosting(),),
+    settings: Boosting = Boosting(),
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
 ) -> DataFrame:
-    """One model per key and entry of ``settings``. Keys of unbounded size belong in ``shared``."""
+    """One row of ``MODEL_SCHEMA`` per key. Keys of unbounded size belong in ``shared``."""
+    learner = partial(_learn, settings=settings)
+    return fit_each(train, keys, learner, MODEL_SCHEMA, features, label)
 
-    def learn(x: np.ndarray, y: np.ndarray):
-        return [boost(x, y, choice).as_model() for choice in settings]
 
-    return fit_each(train, keys, features, label, learn, MODEL_SCHEMA)
+def _learn(samples: Sequence[Sample], settings: Boosting) -> Iterator[tuple[Sample, dict]]:
+    return zip(samples, boost(samples, settings))
 
 
-def boost(x: np.ndarray, y: np.ndarray, settings: Boosting) -> Ensemble:
-    """Train one ensemble on rows that fit in memory."""
-    evenly = np.arange(trees.BINS) * len(y) // trees.BINS
-    edges = [np.unique(column) for column in np.sort(x, axis=0)[evenly].T]
-    bins = trees.to_bins(x, edges)
-    cells = trees.root_cells(bins)
-    base = np.sort(y)[math.ceil(len(y) * settings.level_pct / 100) - 1]
-    ensemble, residual = Ensemble(base, edges, settings), y - base
+def forecaster(
+    samples: Sequence[Sample],
+    depths: Sequence[int] = (Boosting().max_depth,),
+    tree_counts: Sequence[int] = (Boosting().n_trees,),
+) -> Iterator[tuple[Sample, dict]]:
+    """For ``groups.forecast_each``: the ``forecast`` at every ``max_depth`` and ``n_trees``.
 
-    shapes = {}
-    for tree in range(settings.n_trees):
-        # A tree's shape depends only on which rows are short, and that often repeats.
-        is_short = residual > 0
-        pattern = is_short.tobytes()
-        if pattern not in shapes:
-            shapes = {pattern: _grow(bins, cells, np.flatnonzero(is_short), settings)}
-        ensemble.feature[tree], ensemble.cut[tree], ensemble.gain[tree], leaf = shapes[pattern]
-        ensemble.leaves[tree] = settings.rate * _leaf_quantiles(leaf, residual, settings)
-        residual = residual - ensemble.leaves[tree, leaf]
-    return ensemble
-
-
-def _grow(bins: np.ndarray, cells: np.ndarray, short_rows: np.ndarray, settings: Boosting):
-    """Grow one tree level by level. Returns its features, cuts and gains, and each row's leaf."""
-    n_rows, n_features = bins.shape
-    row_start, node = np.arange(n_rows) * n_features, np.zeros(n_rows, np.int32)
-    levels = []
-    for level in range(settings.max_depth):
-        placed = cells + (node * (n_features * trees.BINS))[:, None]
-        everyone, short = np.sort(placed, axis=None), np.sort(placed[short_rows], axis=None)
-        feature, cut, gain = trees.best_splits(
-            short,
-            everyone.searchsorted,
-            short.searchsorted,
-            (2**level, n_features),
-            settings.level_pct / 100,
-        )
-        levels.append((feature, cut, gain))
-        node += node + (bins.take(row_start + feature.take(node)) >= cut.take(node))
-    return *map(np.concatenate, zip(*levels)), node.astype(np.uint16)
+    A shorter ensemble is the beginning of a longer one, so each depth is trained only once.
+    """
+    for depth in depths:
+        for sample, model in _learn(samples, Boosting(max(tree_counts), depth)):
+            for n_trees in tree_counts:
+                forecast = evaluate(model, sample.all_x, n_trees)
+                yield sample, {"max_depth": depth, "n_trees": n_trees, "forecast": forecast}
 
 
-def _leaf_quantiles(leaf: np.ndarray, residual: np.ndarray, settings: Boosting) -> np.ndarray:
-    sizes = np.bincount(leaf, minlength=2**settings.max_depth)
-    by_residual = residual.argsort()
-    by_leaf = by_residual[leaf[by_residual].argsort(kind="stable")]
-    chosen = sizes.cumsum() - sizes * (100 - settings.level_pct) // 100 - 1
-    return np.where(sizes > 0, residual[by_leaf[chosen]], 0.0)
+def evaluate(model: Mapping, x: np.ndarray, n_trees: int | None = None) -> np.ndarray:
+    """A model's forecasts, from all its trees or from the first ``n_trees``."""
+    parts = (model[name] for name in ("split_features", "thresholds", "leaves"))
+    by_tree = (np.reshape(part, (model["n_trees"], -1))[:n_trees] for part in parts)
+    return model["base"] + trees.leaf_sums(x, *by_tree)
 
 
-def predict(
-    models: DataFrame,
-    rows: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str] = FEATURES,
-    stages: Sequence[int] = (),
-) -> DataFrame:
-    """Each row once per model of its key, with ``max_depth``, ``n_trees`` and ``forecast``.
+def boost(samples: Sequence[Sample], settings: Boosting) -> list[dict]:
+    """Train one model per sample.
 
-    With ``stages``, a row is forecast after each of these numbers of trees instead of after all.
+    The samples' trees are grown side by side as if they were nodes of one wide tree, because a
+    single series is too short to make up for the overhead of an array operation.
     """
-    schema = StructType([*rows.schema, *schema_of(max_depth=INT, n_trees=INT, forecast=NUMBER)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def predict_group(group: pa.Table, own_models: pa.Table) -> pa.Table:
-        x = matrix(group, features)
-        outputs = [_with_forecast(group.slice(0, 0), 0, 0, np.zeros(0))]
-        for model in model_rows(own_models):
-            depth = model["max_depth"].as_py()
-            forecasts = staged_forecasts(model, x, stages)
-            outputs += [_with_forecast(group, depth, *staged) for staged in forecasts]
-        return pa.concat_tables(outputs).cast(arrow_schema)
-
-    paired = spread(rows, keys).groupBy(*keys).cogroup(spread(models, keys).groupBy(*keys))
-    return paired.applyInArrow(predict_group, schema)
-
-
-def model_rows(models: pa.Table) -> list[pa.StructScalar]:
-    """The rows of a model table, their arrays left in Arrow memory."""
-    return [model for batch in models.to_batches() for model in batch.to_struct_array()]
-
-
-def staged_forecasts(
-    model: pa.StructScalar, x: np.ndarray, stages: Sequence[int] = ()
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Pairs of a number of trees and the forecasts after that many, by default after all."""
-    depth = model["max_depth"].as_py()
-    n_inner = 2**depth - 1
-    feature = model["split_features"].values.to_numpy().reshape(-1, n_inner)
-    threshold = model["thresholds"].values.to_numpy().reshape(-1, n_inner)
-    leaves = model["leaves"].values.to_numpy().reshape(-1, n_inner + 1)
-    forecast = np.full(len(x), model["base"].as_py())
-    for tree, values in enumerate(leaves):
-        leaf = trees.descend(x, feature[tree], threshold[tree], depth) - n_inner
-        forecast = forecast + values.take(leaf)
-        if tree + 1 in (stages or [len(leaves)]):
-            yield tree + 1, forecast
-
-
-def _with_forecast(rows: pa.Table, depth: int, n_trees: int, forecast: np.ndarray) -> pa.Table:
-    rows = rows.append_column("max_depth", pa.array(np.full(len(rows), depth, np.int32)))
-    rows = rows.append_column("n_trees", pa.array(np.full(len(rows), n_trees, np.int32)))
-    return rows.append_column("forecast", pa.array(forecast))
+    ensembles = [_untrained(sample, settings) for sample in samples]
+    bins = np.vstack([trees.to_bins(s.x, e.edges) for s, e in zip(samples, ensembles)])
+    residual = np.concatenate([s.y - e.base for s, e in zip(samples, ensembles)])
+    owner = np.repeat(np.arange(len(samples)), [len(sample.y) for sample in samples])
+    n_leaves = len(samples) * 2**settings.max_depth
+    cells = trees.to_cells(bins, n_leaves)
+
+    for tree in range(settings.n_trees):
+        splits, leaf = _grow(bins, cells, owner, residual > 0, settings)
+        steps = settings.rate * _quantiles(residual, leaf, n_leaves, settings.level_pct)
+        residual -= steps[leaf]
+        for own, *parts in zip(ensembles, *splits, steps.reshape(len(samples), -1)):
+            own.feature[tree], own.cut[tree], own.gain[tree], own.leaves[tree] = parts
+    return [ensemble.as_model() for ensemble in ensembles]
+
+
+def _untrained(sample: Sample, settings: Boosting) -> Ensemble:
+    evenly = np.arange(trees.BINS) * len(sample.y) // trees.BINS
+    edges = [np.unique(column) for column in np.sort(sample.x, axis=0)[evenly].T]
+    [base] = _quantiles(sample.y, np.zeros(len(sample.y), np.intp), 1, settings.level_pct)
+    return Ensemble(base, edges, settings)
+
+
+def _grow(
+    bins: np.ndarray, cells: np.ndarray, owner: np.ndarray, is_short: np.ndarray, settings: Boosting
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """One tree per owner, level by level: its features, cuts and gains, and each row's leaf."""
+    n_owners, n_features = owner[-1] + 1, bins.shape[1]
+    first_bin, short_rows = np.arange(len(bins)) * n_features, np.flatnonzero(is_short)
+    node, levels = owner, []
+    for level in range(settings.max_depth):
+        placed = cells + (node * n_features * trees.BINS).astype(cells.dtype)
+        short = np.unique(placed.take(short_rows, axis=1), return_counts=True)
+        placed = placed.ravel()
+        placed.sort()
+        shape = (n_owners * 2**level, n_features)
+        feature, cut, gain = trees.best_splits(
+            *short, placed.searchsorted, shape, settings.level_pct / 100
+        )
+        levels.append([part.reshape(n_owners, -1) for part in (feature, cut, gain)])
+        node = 2 * node + (bins.take(first_bin + feature[node]) >= cut[node])
+    return [np.hstack(parts) for parts in zip(*levels)], node
+
+
+def _quantiles(values: np.ndarray, group: np.ndarray, n_groups: int, level_pct: int) -> np.ndarray:
+    """Per group, the least value that covers ``level_pct`` of its values; zero if it has none."""
+    sizes = np.bincount(group, minlength=n_groups)
+    by_value = values.argsort()
+    by_group = by_value[group[by_value].astype(np.min_scalar_type(n_groups)).argsort(kind="stable")]
+    chosen = sizes.cumsum() - sizes * (100 - level_pct) // 100 - 1
+    return np.where(sizes > 0, values[by_group[chosen]], 0.0)
 
 
 def feature_importance(
@@ -201,7 +177,7 @@ def feature_importance(
     """
     entries = [
         F.struct(
-            (-F.col("gains")[index]).alias("loss"),
+            (-F.col("gains")[index]).alias("descending"),
             F.lit(name).alias("feature_name"),
             F.col("n_splits")[index].alias("n_splits"),
             F.col("gains")[index].alias("gain"),

@@ -1,10 +1,10 @@
 """Trying the forecasters on history.
 
-A *split* frame holds the priced feature rows with the columns of ``series.time_split``. Models are
-fitted on a filter of it that leaves the test rows out, so those cannot influence a fit.
+A *split* frame holds the priced feature rows with the columns of ``series.time_split``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from crestcast.functions.clock import BUCKETS_PER_DAY
 from crestcast.functions.cost import SERVICE_LEVEL_PCT, pinball_loss
 from crestcast.models import boosted, linear, shared
-from crestcast.models.boosted import Boosting
-from crestcast.models.groups import spread
+from crestcast.models.groups import Sample, forecast_each, spread
 from crestcast.operators import costs, series
-from crestcast.operators.features import CALENDAR_FEATURES, FEATURES, LABEL, LOAD_FEATURES
-from crestcast.operators.relations import each_of, rows_of, with_total
+from crestcast.operators.features import CALENDAR_FEATURES, LABEL, LOAD_FEATURES
+from crestcast.operators.relations import rows_of, with_total
+from crestcast.sources.schemas import INT, TEXT, schema_of
 from crestcast.sources.storage import materialize
 
 # In order of preference: the simpler model wins a tie.
-MODEL_NAMES = ("linear", "boosted")
+FORECASTERS = {"linear": linear.forecaster, "boosted": boosted.forecaster}
 
 SEARCH_DEPTHS = (3, 5)
 SEARCH_TREES = (50, 100, 200)
@@ -55,25 +55,27 @@ def split_summary(split: DataFrame, expected: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def as_scored(predicted: DataFrame, keys: Sequence[str], *extra: Column | str) -> DataFrame:
-    """Reduce the output of a ``predict`` to its keys, ``extra`` columns, actual and forecast."""
-    actual = F.col(LABEL).alias("actual")
-    return predicted.select(*keys, "bucket_start", *extra, "is_test", actual, "forecast")
+def linear_forecasts(split: DataFrame, keys: Sequence[str], level_pcts: Sequence[int]) -> DataFrame:
+    """Every row's linear forecast at each ``level_pct``."""
+    forecaster = partial(linear.forecaster, level_pcts=level_pcts)
+    return forecast_each(split, keys, forecaster, schema_of(level_pct=INT), ["bucket_start"])
+
+
+def boosted_forecasts(split: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row's forecast from its series' own boosted trees."""
+    return forecast_each(split, keys, boosted.forecaster, schema_of(), ["bucket_start"])
 
 
 def both_forecasts(split: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row's linear and boosted forecast, by ``model_name``. Reads ``split`` repeatedly."""
-    train = training_rows(split)
-    first, second = (
-        as_scored(
-            model.predict(model.fit(train, keys), split, keys),
-            keys,
-            F.lit(name).alias("model_name"),
-            "unit_price",
-        )
-        for name, model in zip(MODEL_NAMES, (linear, boosted))
-    )
-    return first.unionByName(second)
+    """Every row's linear and boosted forecast, by ``model_name``, with its ``unit_price``."""
+
+    def both(samples: Sequence[Sample]) -> Iterator[tuple[Sample, dict]]:
+        for name, forecaster in FORECASTERS.items():
+            for sample, result in forecaster(samples):
+                yield sample, {**result, "model_name": name}
+
+    carried = ["bucket_start", "unit_price"]
+    return forecast_each(split, keys, both, schema_of(model_name=TEXT), carried)
 
 
 def _outcome() -> list[Column]:
@@ -96,10 +98,10 @@ def compare_models(
     """Set ``model_costs`` side by side on ``split_summary`` and total the cheaper ones."""
     wide = {
         f"{name}_{figure}": F.max(F.when(F.col("model_name") == name, F.col(figure)))
-        for name in MODEL_NAMES
+        for name in FORECASTERS
         for figure in ("train_loss", "waste", "shortage", "cost")
     }
-    preference = F.array_position(F.array(*map(F.lit, MODEL_NAMES)), F.col("model_name"))
+    preference = F.array_position(F.array(*map(F.lit, FORECASTERS)), F.col("model_name"))
     wide["best_model"] = F.min_by("model_name", F.struct("cost", preference))
     compared = by_model.groupBy(*keys).agg(
         *(figure.alias(name) for name, figure in wide.items()), F.min("cost").alias("best_cost")
@@ -153,15 +155,18 @@ def rolling_origin(split: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where((last_trained > 0) & (horizon > origin))
         .where(position <= F.when(F.col("is_test"), horizon).otherwise(last_trained))
     )
-    fold = [*keys, "fold_no"]
-    predicted = linear.predict(linear.fit(training_rows(rows), fold), rows.where("is_test"), fold)
-    totals = predicted.groupBy(*fold, "n_train", "train_loss", "unit_price").agg(
-        F.count("*").alias("n_test"),
-        F.min("bucket_start").alias("test_from"),
-        *costs.error_totals(F.col(LABEL), F.col("forecast")),
+    carried, is_test = ["bucket_start", "unit_price"], F.col("is_test")
+    totals = (
+        forecast_each(rows, keys, linear.forecaster, schema_of(), carried, variants=["fold_no"])
+        .groupBy(*keys, "fold_no", "unit_price")
+        .agg(
+            F.count_if(~is_test).alias("n_train"),
+            F.count_if(is_test).alias("n_test"),
+            F.min(F.when(is_test, F.col("bucket_start"))).alias("test_from"),
+            *_outcome(),
+        )
     )
-    figures = ["n_train", "n_test", "test_from", "train_loss", "waste", "shortage"]
-    return totals.select(*fold, *figures, costs.cost_of_totals())
+    return totals.select("*", costs.cost_of_totals()).drop("unit_price")
 
 
 def parameter_search(
@@ -170,17 +175,13 @@ def parameter_search(
     depths: Sequence[int] = SEARCH_DEPTHS,
     tree_counts: Sequence[int] = SEARCH_TREES,
 ) -> DataFrame:
-    """Compare boosted models on the last fifth of each series' training rows.
-
-    A shorter ensemble is the beginning of a longer one, so each depth is trained only once.
-    """
-    inner = series.time_split(training_rows(split), keys).select(*keys, *FEATURES, LABEL, "is_test")
-    settings = [Boosting(max(tree_counts), depth) for depth in depths]
-    models = boosted.fit(training_rows(inner), keys, settings)
-    is_valid, loss = F.col("is_test"), pinball_loss(F.col(LABEL), F.col("forecast"))
+    """Compare boosted models on the last fifth of each series' training rows."""
+    inner = series.time_split(training_rows(split), keys)
+    forecaster = partial(boosted.forecaster, depths=depths, tree_counts=tree_counts)
+    is_valid, loss = F.col("is_test"), pinball_loss(F.col("actual"), F.col("forecast"))
     ranking = Window.partitionBy(*keys).orderBy("valid_loss", "n_trees", "max_depth")
     return (
-        boosted.predict(models, inner, keys, stages=tree_counts)
+        forecast_each(inner, keys, forecaster, schema_of(max_depth=INT, n_trees=INT))
         .groupBy(*keys, "max_depth", "n_trees")
         .agg(
             F.count_if(~is_valid).alias("n_fit"),
@@ -211,5 +212,10 @@ def shared_forecasts(sized_split: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     models = shared.fit(training_rows(shares), "gpu_type", label="target_share")
-    predicted = shared.predict(models, shares, "gpu_type")
-    return as_scored(predicted.withColumn("forecast", F.col("forecast") * capacity), keys)
+    return shared.predict(models, shares, "gpu_type").select(
+        *keys,
+        "bucket_start",
+        "is_test",
+        F.col(LABEL).alias("actual"),
+        (F.col("forecast") * capacity).alias("forecast"),
+    )

@@ -1,14 +1,35 @@
-"""Running a NumPy function on each series."""
+"""Running a NumPy learner on each series.
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+A key's rows are held in memory, so a key must be a series or have had its size checked.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crestcast.operators.features import FEATURES, LABEL
 from crestcast.session import task_count
+from crestcast.sources.schemas import NUMBER, schema_of
+
+
+class Sample(NamedTuple):
+    """One key's training features and labels, its rows, and the features of all those rows."""
+
+    x: np.ndarray
+    y: np.ndarray
+    rows: pa.Table
+    all_x: np.ndarray
+
+
+# Takes several samples at once, and gives any number of results for each, by column name.
+Learner = Callable[[Sequence[Sample]], Iterable[tuple[Sample, Mapping]]]
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,26 +45,78 @@ def matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarr
 def fit_each(
     train: DataFrame,
     keys: Sequence[str],
-    features: Sequence[str],
-    label: str,
-    learn: Callable[[np.ndarray, np.ndarray], Iterable[Mapping]],
+    learner: Learner,
     model_schema: StructType,
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+) -> DataFrame:
+    """The models that ``learner`` makes of each key's rows, beside the key."""
+    schema = StructType([*train.select(*keys).schema, *model_schema])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches, keys):
+            results = learner([_sample(rows, rows, features, label) for rows in groups])
+            models = [{key: s.rows[key][0].as_py() for key in keys} | model for s, model in results]
+            yield pa.RecordBatch.from_pylist(models, arrow_schema)
+
+    grouped = spread(train.select(*keys, *features, label), keys).sortWithinPartitions(*keys)
+    return grouped.mapInArrow(fit, schema)
+
+
+def forecast_each(
+    split: DataFrame,
+    keys: Sequence[str],
+    forecaster: Learner,
+    description: StructType,
+    carried: Sequence[str] = (),
+    variants: Sequence[str] = (),
 ) -> DataFrame:
-    """Call ``learn(x, y)`` on each key's rows and return its models beside the key.
+    """Fit on each key's training rows and forecast all its rows, in a single pass.
 
-    A key must be a series or otherwise bounded, as its rows are held in memory. They are sorted
-    first, so that a model does not depend on the order in which the shuffle delivered them.
+    Gives the keys, the ``carried`` columns, the forecaster's ``description`` columns, ``is_test``,
+    ``actual`` and ``forecast``. Keys without training rows are left out. Each value of the
+    ``variants`` columns, such as a fold number, is fitted apart but stays in its key's partition.
     """
-    keys = list(keys)
-    schema = StructType([*train.select(keys).schema, *model_schema])
+    fitted_by = [*keys, *variants]
+    kept = [*fitted_by, *carried]
+    scored = [split.schema["is_test"], *schema_of(actual=NUMBER, forecast=NUMBER)]
+    schema = StructType([*split.select(kept).schema, *description, *scored])
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_group(key: tuple, rows: pa.Table) -> pa.Table:
-        values = matrix(rows, [*features, label])
-        values = values[np.lexsort(values.T)]
-        owner = {name: part.as_py() for name, part in zip(keys, key)}
-        models = [{**owner, **model} for model in learn(values[:, :-1], values[:, -1])]
-        return pa.Table.from_pylist(models, arrow_schema)
+    def as_rows(sample: Sample, result: Mapping) -> pa.Table:
+        columns = {name: sample.rows[name] for name in (*kept, "is_test")}
+        columns |= {name: pa.repeat(result[name], len(sample.rows)) for name in description.names}
+        columns |= {"actual": sample.rows[LABEL], "forecast": result["forecast"]}
+        return pa.table(columns, schema=arrow_schema)
+
+    def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches, fitted_by):
+            divided = [(rows.filter(pc.invert(rows["is_test"])), rows) for rows in groups]
+            if samples := [_sample(*sets, FEATURES, LABEL) for sets in divided if len(sets[0])]:
+                outputs = [as_rows(*result) for result in forecaster(samples)]
+                yield from pa.concat_tables(outputs).combine_chunks().to_batches()
+
+    grouped = spread(split.select(*kept, "is_test", *FEATURES, LABEL), keys)
+    return grouped.sortWithinPartitions(fitted_by).mapInArrow(forecast, schema)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list[pa.Table]]:
+    """Regroup batches that are sorted by key: for each batch, the keys that it completes."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_tables([*unfinished, pa.Table.from_batches([batch])])
+        changes = [np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in keys]
+        starts = [0, *np.flatnonzero(np.any(changes, axis=0)) + 1]
+        unfinished = [rows[starts[-1] :]]
+        if len(starts) > 1:
+            yield [rows[start:end] for start, end in pairwise(starts)]
+    if unfinished:
+        yield unfinished
+
 
-    groups = spread(train.select(*keys, *features, label), keys).groupBy(keys)
-    return groups.applyInArrow(fit_group, schema)
+def _sample(train: pa.Table, rows: pa.Table, features: Sequence[str], label: str) -> Sample:
+    # Sorted, so that a fit does not depend on the order in which the shuffle delivered the rows.
+    values = matrix(train, [*features, label])
+    values = values[np.lexsort(values.T)]
+    return Sample(values[:, :-1], values[:, -1], rows, matrix(rows, features))

@@ -1,6 +1,8 @@
 """Unregularised linear quantile regression, one model per series and service level."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -8,13 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from crestcast.functions.cost import SERVICE_LEVEL_PCT
-from crestcast.models import scaling
-from crestcast.models.groups import fit_each, spread
+from crestcast.models.groups import Sample, fit_each
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.sources.schemas import INT, LONG, NUMBER, schema_of
 
-_FIT_SCHEMA = schema_of(
-    level_pct=INT, n_train=LONG, bias=NUMBER, weights=ArrayType(NUMBER), train_loss=NUMBER
+# A model's value is ``bias`` plus the sum of ``weights`` times (feature - ``means``) / ``scales``.
+MODEL_SCHEMA = schema_of(
+    level_pct=INT,
+    n_train=LONG,
+    train_loss=NUMBER,
+    means=ArrayType(NUMBER),
+    scales=ArrayType(NUMBER),
+    bias=NUMBER,
+    weights=ArrayType(NUMBER),
 )
 
 _RELATIVE_GAP = 1e-7
@@ -29,37 +37,18 @@ def fit(
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
 ) -> DataFrame:
-    """Per key and ``level_pct``: the scaling, and the ``bias`` and ``weights`` of the z-scores."""
-    train = spread(train.select(*keys, *features, label), keys)
-    scaler = scaling.fit(train, keys, features)
-    z_scores = scaling.z_scores(features)
-
-    def learn(x: np.ndarray, y: np.ndarray):
-        design = np.column_stack([np.ones(len(y)), x])
-        for level_pct in level_pcts:
-            quantile = level_pct / 100
-            solution = solve(design, y, quantile)
-            residual = y - design @ solution
-            yield {
-                "level_pct": level_pct,
-                "n_train": len(y),
-                "bias": solution[0],
-                "weights": solution[1:],
-                "train_loss": np.maximum(quantile * residual, (quantile - 1) * residual).mean(),
-            }
-
-    scaled = train.join(scaler, list(keys)).withColumns(z_scores)
-    fitted = fit_each(scaled, keys, list(z_scores), label, learn, _FIT_SCHEMA)
-    return scaler.join(fitted, list(keys))
+    """One row of ``MODEL_SCHEMA`` per key and level."""
+    learner = partial(_learn, level_pcts=level_pcts)
+    return fit_each(train, keys, learner, MODEL_SCHEMA, features, label)
 
 
 def predict(
     models: DataFrame, rows: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Each row once per model of its key, with that model's description and ``forecast``."""
-    z_scores = scaling.z_scores(features).values()
-    forecast = sum((F.col("weights")[i] * z for i, z in enumerate(z_scores)), F.col("bias"))
-    scored = rows.drop("n_train").join(models, list(keys)).withColumn("forecast", forecast)
+    means, scales, weights = F.col("means"), F.col("scales"), F.col("weights")
+    terms = (weights[i] * (F.col(name) - means[i]) / scales[i] for i, name in enumerate(features))
+    scored = rows.join(models, list(keys)).withColumn("forecast", sum(terms, F.col("bias")))
     return scored.drop("means", "scales", "bias", "weights")
 
 
@@ -71,13 +60,45 @@ def unscaled_terms() -> list[Column]:
     return [intercept.alias("intercept"), coefficients.alias("coefficients")]
 
 
+def forecaster(
+    samples: Sequence[Sample], level_pcts: Sequence[int] = (SERVICE_LEVEL_PCT,)
+) -> Iterator[tuple[Sample, dict]]:
+    """For ``groups.forecast_each``: the ``forecast`` at every ``level_pct``. Levels may cross."""
+    for sample, model in _learn(samples, level_pcts):
+        z_scores = (sample.all_x - model["means"]) / model["scales"]
+        yield sample, {**model, "forecast": model["bias"] + z_scores @ model["weights"]}
+
+
+def _learn(samples: Sequence[Sample], level_pcts: Sequence[int]) -> Iterator[tuple[Sample, dict]]:
+    for sample, level_pct in product(samples, level_pcts):
+        yield sample, _model(sample.x, sample.y, level_pct)
+
+
+def _model(x: np.ndarray, y: np.ndarray, level_pct: int) -> dict:
+    """Standardise the training rows, as ``series.standardize`` does, and fit them."""
+    varies, quantile = np.ptp(x, axis=0) > 0, level_pct / 100
+    means, scales = np.where(varies, x.mean(axis=0), x[0]), np.where(varies, x.std(axis=0), 1.0)
+    design = np.column_stack([np.ones(len(y)), (x - means) / scales])
+    solution = solve(design, y, quantile)
+    residual = y - design @ solution
+    return {
+        "level_pct": level_pct,
+        "n_train": len(y),
+        "train_loss": np.maximum(quantile * residual, (quantile - 1) * residual).mean(),
+        "means": means,
+        "scales": scales,
+        "bias": solution[0],
+        "weights": solution[1:],
+    }
+
+
 def solve(design: np.ndarray, y: np.ndarray, quantile: float) -> np.ndarray:
     """Minimise the pinball loss by a primal-dual interior point method.
 
     See Portnoy and Koenker, "The Gaussian Hare and the Laplacian Tortoise" (1997). The residual is
-    split into positive parts ``above`` and ``below``, and the duality gap bounds the distance from
-    the least loss. Working in an orthonormal basis makes constant or collinear features, and fewer
-    rows than features, ordinary cases.
+    the difference of two positive ``parts``, and ``room`` is each dual variable's distance from its
+    two bounds. Their product, the duality gap, bounds the distance from the least loss. Working in
+    an orthonormal basis makes collinear features, or fewer rows than features, ordinary cases.
     """
     basis, lengths, rotation = np.linalg.svd(design, full_matrices=False)
     independent = lengths > lengths[0] * _RANK_TOLERANCE

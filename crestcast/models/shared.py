@@ -63,7 +63,7 @@ def fit(
     sizes = train.groupBy(key).count()
     large = [row[key] for row in sizes.where(F.col("count") > max_rows_in_one_task).collect()]
     is_large = F.col(key).isin(large)
-    models = boosted.fit(train.where(~is_large), [key], [settings], features, label)
+    models = boosted.fit(train.where(~is_large), [key], settings, features, label)
     if not large:
         return models
 
@@ -79,13 +79,12 @@ def predict(
     models: DataFrame, rows: DataFrame, key: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Add each row's ``forecast``. The few models go to the rows, which are not shuffled."""
-    table = models.toArrow()
+    by_key = {model[key]: model for model in models.toArrow().to_pandas().to_dict("records")}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_key = {model[key].as_py(): model for model in boosted.model_rows(table)}
         for group, part in _by_group(batches, key):
             if group in by_key:
-                [(_, forecast)] = boosted.staged_forecasts(by_key[group], matrix(part, features))
+                forecast = boosted.evaluate(by_key[group], matrix(part, features))
                 yield part.append_column("forecast", pa.array(forecast))
 
     return rows.mapInArrow(score, StructType([*rows.schema, *schema_of(forecast=NUMBER)]))
@@ -193,13 +192,10 @@ def _unpack(batches: Iterator[pa.RecordBatch], ensembles: dict[str, Ensemble], u
     for batch in batches:
         for block in batch.to_pylist():
             ensemble = ensembles[block["group"]]
-            depth = ensemble.settings.max_depth
             residuals = np.frombuffer(block["residuals"])
             bins = np.frombuffer(block["bins"], np.uint8).reshape(len(residuals), -1)
-            for tree in unapplied:
-                node = trees.descend(bins, ensemble.feature[tree], ensemble.cut[tree], depth)
-                residuals = residuals - ensemble.leaves[tree].take(node - (2**depth - 1))
-            yield block["group"], bins, residuals
+            finished = (part[unapplied] for part in (ensemble.feature, ensemble.cut, ensemble.leaves))
+            yield block["group"], bins, residuals - trees.leaf_sums(bins, *finished)
 
 
 def _advance(blocks: DataFrame, ensembles: dict[str, Ensemble], unapplied: range) -> DataFrame:
@@ -233,7 +229,7 @@ def _count_level(
 ) -> np.ndarray:
     """Per node: its rows by residual step for a leaf, else all and short rows by cell."""
     n_nodes = 2**level
-    node = trees.descend(bins, ensemble.feature[tree], ensemble.cut[tree], level) - (n_nodes - 1)
+    [node] = trees.descend(bins, ensemble.feature[[tree]], ensemble.cut[[tree]], level)
 
     def count(slots: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(slots.ravel(), minlength=n_nodes * width).reshape(n_nodes, width)
@@ -241,8 +237,8 @@ def _count_level(
     if level == ensemble.settings.max_depth:
         return count(node * 2 * _STEPS + _residual_steps(residuals), 2 * _STEPS)
     width = bins.shape[1] * trees.BINS
-    cells = trees.root_cells(bins) + (node * width)[:, None]
-    return np.hstack([count(cells, width), count(cells[residuals > 0], width)])
+    cells = trees.to_cells(bins, n_nodes) + node * width
+    return np.hstack([count(cells, width), count(cells.compress(residuals > 0, axis=1), width)])
 
 
 def _residual_steps(residuals: np.ndarray) -> np.ndarray:
@@ -265,9 +261,9 @@ def _choose(tallies: DataFrame, settings: Boosting) -> DataFrame:
             reached = counts.cumsum() * 100
             return 0, 0, _step_value(reached.searchsorted(counts.sum() * settings.level_pct))
         everyone, short = counts.reshape(2, -1)
-        rows_before, short_before = (np.append(0, c.cumsum()).take for c in (everyone, short))
+        cells, rows_before = np.flatnonzero(short), np.append(0, everyone.cumsum()).take
         shape, quantile = (1, len(short) // trees.BINS), settings.level_pct / 100
-        best = trees.best_splits(np.flatnonzero(short), rows_before, short_before, shape, quantile)
+        best = trees.best_splits(cells, short[cells], rows_before, shape, quantile)
         return tuple(column[0] for column in best)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

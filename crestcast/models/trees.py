@@ -2,7 +2,8 @@
 
 Trees are complete and stored as heaps: node ``i`` has the children ``2i + 1`` and ``2i + 2``, and a
 row goes right if its feature is at least the node's threshold. During training, features are bin
-numbers, and a *cell* is one bin of one feature at one node.
+numbers and thresholds are *cuts* between bins. A *cell* is one bin of one feature at one node,
+and cells are numbered by node, then by feature, then by bin.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +12,10 @@ import numpy as np
 
 BINS = 256
 L2_PENALTY = 1.0
+
+# As a feature, cut and gain: no bin lies to the right of this cut.
+NO_SPLIT = (0, BINS, 0.0)
+
 _LEAST_GAIN = 1e-6
 
 
@@ -20,63 +25,74 @@ def to_bins(x: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     return np.column_stack(bins).astype(np.uint8)
 
 
-def root_cells(bins: np.ndarray) -> np.ndarray:
-    """Each row's cells at node 0. At node ``i`` they lie ``i * features * BINS`` further on."""
-    return bins + np.arange(bins.shape[1], dtype=np.int32) * BINS
+def to_cells(bins: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Per feature and row, its cell at the first of ``n_nodes`` nodes, in a type that fits all."""
+    n_features = bins.shape[1]
+    kind = np.int32 if n_nodes * n_features * BINS < 2**31 else np.int64
+    return np.ascontiguousarray((bins + np.arange(n_features, dtype=kind) * BINS).T)
 
 
 def to_thresholds(feature: np.ndarray, cut: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """Turn cuts between bins into thresholds on the features' own values."""
+    """Turn cuts into thresholds on the features' own values."""
     table = np.full((len(edges), BINS + 1), np.inf)
     for row, starts in zip(table, edges):
         row[: len(starts)] = starts
     return table[feature, cut]
 
 
-def descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
-    """The node of one tree that each row of ``x`` reaches after ``levels`` splits."""
-    values, row_start = x.ravel(), np.arange(0, x.size, x.shape[1])
-    node = np.zeros(len(x), np.intp)
-    for _ in range(levels):
-        node += node + 1 + (values.take(row_start + feature.take(node)) >= threshold.take(node))
-    return node
-
-
 def best_splits(
     short_cells: np.ndarray,
+    n_short: np.ndarray,
     rows_before: Callable[[np.ndarray], np.ndarray],
-    short_before: Callable[[np.ndarray], np.ndarray],
     shape: tuple[int, int],
     quantile: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best feature, cut and gain for each node, given ``shape`` as (nodes, features).
+    """The best feature, cut and gain of each node, given ``shape`` as (nodes, features).
 
-    The gain is that of Chen and Guestrin (2016) with unit curvature. The pinball gradient takes two
-    values, by whether a row's forecast is short, so two running counts over the cells describe the
-    data: of all rows, and of the short ones. And as the gain is convex, the best cut always borders
-    a cell with a short row, which leaves few to try. A node not worth splitting gets cut ``BINS``.
+    The gain is that of Chen and Guestrin (2016) with unit curvature. The pinball gradient takes one
+    of two values, by whether a row's forecast is short, so counting rows is enough. And as the gain
+    is convex, the best cut borders one of the few ``short_cells``, which hold ``n_short`` short
+    rows each. ``rows_before`` gives the number of rows, short or not, in all cells before a cell.
     """
     n_nodes, n_features = shape
+    short_before = np.append(0, n_short.cumsum())
     starts = np.arange(n_nodes * n_features + 1, dtype=short_cells.dtype) * BINS
-    rows_at, short_at = rows_before(starts), short_before(starts)
-    rows_in = rows_at[1:] - rows_at[:-1]
-    slope_in = short_at[1:] - short_at[:-1] - (1 - quantile) * rows_in
-
-    cuts = np.concatenate([short_cells, short_cells + 1])
-    column = np.concatenate([short_cells, short_cells]) // BINS
-    rows_left = rows_before(cuts) - rows_at[column]
-    slope_left = short_before(cuts) - short_at[column] - (1 - quantile) * rows_left
-    gain = (
-        slope_left**2 / (rows_left + L2_PENALTY)
-        + (slope_in[column] - slope_left) ** 2 / (rows_in[column] - rows_left + L2_PENALTY)
-        - (slope_in**2 / (rows_in + L2_PENALTY))[column]
-    )
+    rows_at, short_at = rows_before(starts), short_before[short_cells.searchsorted(starts)]
+
+    def score(n_rows: np.ndarray, short: np.ndarray) -> np.ndarray:
+        return np.square(short - (1 - quantile) * n_rows) / (n_rows + L2_PENALTY)
+
+    column = (short_cells // BINS).astype(np.intp)
+    rows = np.stack([rows_before(short_cells), rows_before(short_cells + 1)])
+    short = np.stack([short_before[:-1], short_before[1:]])
+    gains = score(rows - rows_at[column], short - short_at[column])
+    gains += score(rows_at[column + 1] - rows, short_at[column + 1] - short)
+    gain = gains.max(axis=0) - score(np.diff(rows_at), np.diff(short_at))[column]
 
     node = column // n_features
-    best_gain = np.zeros(n_nodes)
-    np.maximum.at(best_gain, node, gain)
-    winners = np.flatnonzero((gain == best_gain[node]) & (gain > _LEAST_GAIN))[::-1]
-    feature, cut = np.zeros(n_nodes, np.intp), np.full(n_nodes, BINS)
-    feature[node[winners]] = column[winners] % n_features
-    cut[node[winners]] = cuts[winners] - column[winners] * BINS
-    return feature, cut, np.where(cut < BINS, best_gain, 0.0)
+    feature, cut, best = (np.full(n_nodes, part) for part in NO_SPLIT)
+    np.maximum.at(best, node, np.where(gain > _LEAST_GAIN, gain, 0))
+    won = np.flatnonzero((gain == best[node]) & (gain > _LEAST_GAIN))[::-1]
+    feature[node[won]] = column[won] % n_features
+    cut[node[won]] = short_cells[won] % BINS + (gains[1, won] > gains[0, won])
+    return feature, cut, best
+
+
+def descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, level: int) -> np.ndarray:
+    """For each tree and row of ``x``, which node of ``level`` the row reaches, from the left."""
+    first_node = np.arange(len(feature))[:, None] * feature.shape[1]
+    first_value = np.arange(len(x)) * x.shape[1]
+    values, position = x.ravel(), np.zeros((len(feature), len(x)), np.intp)
+    for passed in range(level):
+        node = position + (first_node + 2**passed - 1)
+        position *= 2
+        position += values.take(first_value + feature.take(node)) >= threshold.take(node)
+    return position
+
+
+def leaf_sums(
+    x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
+    """For each row of ``x``, the sum of its leaves' values in the given trees."""
+    reached = descend(x, feature, threshold, leaves.shape[1].bit_length() - 1)
+    return leaves.take(reached + np.arange(len(leaves))[:, None] * leaves.shape[1]).sum(axis=0)

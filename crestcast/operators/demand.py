@@ -13,7 +13,7 @@ from crestcast.functions import clock
 from crestcast.functions.units import grains_to_gpus, percent_to_grains
 from crestcast.operators import intervals
 from crestcast.operators.quantiles import values_at_ranks
-from crestcast.operators.relations import rows_of, sums_of, top_per_key
+from crestcast.operators.relations import broadcast_if_small, rows_of, sums_of, top_per_key
 from crestcast.operators.series import dense_grid
 from crestcast.sources.schemas import POOL
 from crestcast.sources.storage import materialize
@@ -58,7 +58,7 @@ def overcommit_episodes(runs: DataFrame, pool_capacity: DataFrame) -> DataFrame:
     surplus = F.col("reserved") - F.col("total_capacity")
     over = (
         demand_steps(runs, POOL)
-        .join(pool_capacity, "gpu_type")
+        .join(broadcast_if_small(pool_capacity), "gpu_type")
         .where(F.col("reserved") > F.col("total_capacity"))
         .withColumn("excess_gpu_hours", surplus * _seconds() / clock.HOUR_SECONDS)
     )
@@ -80,7 +80,7 @@ def machine_peak_load(runs: DataFrame, machines: DataFrame) -> DataFrame:
     overbooked = F.when(F.col("reserved") > F.col("cap_gpu"), _seconds())
     load = (
         demand_steps(runs.where(is_named), ["machine"])
-        .join(sizes, "machine")
+        .join(broadcast_if_small(sizes), "machine")
         .groupBy("machine")
         .agg(
             F.sum("n_started").alias("n_runs"),
@@ -170,7 +170,7 @@ def daily_peak_contributors(
     peak_time = F.col("peak_time")
     shares = (
         intervals.cut_into_days(working.where(F.col("job_name").isNotNull()), zone)
-        .join(peaks, day)
+        .join(broadcast_if_small(peaks), day)
         .where((F.col("start_time") <= peak_time) & (peak_time < F.col("end_time")))
         .groupBy(*day, "peak_used", "peak_time", "job_name")
         .agg(grains_to_gpus(F.sum("used")).alias("job_used"))

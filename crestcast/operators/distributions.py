@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from crestcast.operators.relations import broadcast_if_small
 from crestcast.operators.series import series_head
 from crestcast.sources.storage import materialize
 
@@ -95,7 +96,7 @@ def binned_density(
     then summed over chunks of bins, so no task holds more than a chunk of a group.
     """
     tally = materialize(rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight")))
-    axes = materialize(_with_axis(_weighted_moments(tally, keys), clip))
+    axes = broadcast_if_small(_with_axis(_weighted_moments(tally, keys), clip))
     bin_no = F.floor((F.col("value") - F.col("least")) / F.col("bandwidth") * _BINS_PER_BANDWIDTH)
     bins = (
         tally.join(axes.select(*keys, "least", "bandwidth"), list(keys))
@@ -120,7 +121,7 @@ def _weighted_moments(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
     means = tally.groupBy(*keys).agg(_weighted_mean(F.col("value")).alias("mean"))
     squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("weight"))
     return (
-        tally.join(means, list(keys))
+        tally.join(broadcast_if_small(means), list(keys))
         .groupBy(*keys)
         .agg(
             F.sum("weight").alias("n_values"),

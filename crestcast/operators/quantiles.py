@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crestcast.operators.relations import broadcast_if_small
 from crestcast.operators.running import before_row
 
 BANDS_PER_OCTAVE = 256
@@ -55,7 +56,7 @@ def values_at_ranks(
     """
     below, weight = F.col("weight_below"), F.col("weight")
     holds_rank = [(below < rank) & (rank <= below + weight) for rank in ranks.values()]
-    wanted = (
+    wanted = broadcast_if_small(
         band_totals(tally, keys)
         .where(reduce(operator.or_, holds_rank))
         .select(*keys, "band", "total", (below + weight).alias("band_top"))

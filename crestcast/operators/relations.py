@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crestcast.sources.storage import materialize
 
-BROADCAST_KEY_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def each_of(values: Iterable[int | str]) -> Column:
@@ -65,14 +65,18 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def key_filter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows a large table to the keys that occur in ``rows``.
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute and measure a join side, and mark it for broadcast only if it proves small.
 
-    The keys are measured first. Few enough are broadcast, so that the table is filtered as it is
-    scanned; more are joined by shuffling.
+    Left to itself, Spark learns a derived table's size only after it has begun to shuffle the large
+    side too. A summary beyond ``BROADCAST_BYTES`` comes back unmarked, for a shuffled join.
     """
-    wanted = materialize(rows.select(*keys).distinct())
-    size = wanted.agg(F.sum(F.octet_length(F.to_json(F.struct(*keys))))).first()[0] or 0
-    if size <= BROADCAST_KEY_BYTES:
-        wanted = F.broadcast(wanted)
+    stored = materialize(summary)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
+def key_filter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a large table to the keys in ``rows``, unshuffled if they are few."""
+    wanted = broadcast_if_small(rows.select(*keys).distinct())
     return lambda table: table.join(wanted, list(keys), "left_semi").select(*table.columns)

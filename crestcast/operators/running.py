@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from crestcast.operators.relations import broadcast_if_small
 from crestcast.sources.storage import materialize
 
 
@@ -55,6 +56,7 @@ def running_sums(
     openings = totals.select(*segment, F.struct(*carried).alias("opening"))
 
     within = up_to_row(segment, order)
-    local = sliced.withColumns({name: F.sum(term).over(within) for name, term in terms.items()})
+    one_slice_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "slice_no")
+    local = one_slice_each.withColumns({name: F.sum(t).over(within) for name, t in terms.items()})
     lifted = [(F.col(name) + F.col("opening")[name]).alias(name) for name in terms]
-    return local.join(openings, segment).select(*rows.columns, *lifted)
+    return local.join(broadcast_if_small(openings), segment).select(*rows.columns, *lifted)

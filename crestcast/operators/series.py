@@ -70,6 +70,23 @@ def time_split(series: DataFrame, keys: Sequence[str], train_pct: int = TRAIN_PC
     )
 
 
+def standardize(split: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add each column's ``z_`` score by the mean and population deviation of the training rows.
+
+    A column that is constant in training is only centred. Without training rows scores are null.
+    """
+    whole = in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scores = {}
+    for name in columns:
+        seen = F.when(~F.col("is_test"), F.col(name))
+        least, greatest, mean, deviation = (
+            figure(seen).over(whole) for figure in (F.min, F.max, F.avg, F.stddev_pop)
+        )
+        scale = F.when(least < greatest, deviation).otherwise(1.0)
+        scores[f"z_{name}"] = (F.col(name) - mean) / scale
+    return split.withColumns(scores)
+
+
 def with_training_quantile(
     split: DataFrame, keys: Sequence[str], value: Column, level_pct: int, name: str
 ) -> DataFrame:

@@ -3,12 +3,13 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.functions.clock import LOCAL_ZONE, local_text
 from crestcast.operators import features
 from crestcast.operators.capacity import total_capacity
+from crestcast.operators.relations import attach
 from crestcast.plans.timeline import stats_of
 from crestcast.sources.feature_files import VALUE_COLUMNS, scan_features, write_features
 from crestcast.sources.schemas import POOL
@@ -54,15 +55,13 @@ def steady_features(traces: Tables, zone: str = LOCAL_ZONE) -> SteadyFeatures:
 def build_feature_file(traces: Tables, output_dir: str, zone: str = LOCAL_ZONE) -> FeatureBuild:
     """Write ``features.csv`` into ``output_dir`` from trace tables or files, and report on it."""
     rows, window = steady_features(traces, zone)
-    written = Observation()
-    first_second = F.min(F.unix_seconds("bucket_start")).alias("first_second")
-    rows = rows.observe(written, F.count("*").alias("n_rows"), first_second)
+    path = write_features(rows, output_dir, zone=zone)
+    first_second = F.min(F.unix_seconds("bucket_start")).alias("first")
+    facts = rows.agg(F.count("*").alias("n_rows"), first_second)
+    facts = attach(facts, total_capacity(traces["trace_machines"], ONE_CLUSTER), ONE_CLUSTER)
+    facts = attach(facts, window.select("warmed_up"), ONE_CLUSTER).first()
     build = FeatureBuild(
-        path=write_features(rows, output_dir, zone=zone),
-        total_capacity=total_capacity(traces["trace_machines"], ONE_CLUSTER).first()[0],
-        warmed_up=window.first().warmed_up,
-        first_kept=local_text(written.get["first_second"], zone),
-        n_rows=written.get["n_rows"],
+        path, facts.total_capacity, facts.warmed_up, local_text(facts.first, zone), facts.n_rows
     )
     if not build.warmed_up:
         share = features.WARMUP_SHARE * 100

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crestcast.functions.units import CPU_POOL
 from crestcast.operators import capacity, distributions, features, series
+from crestcast.operators.relations import broadcast_if_small
 from crestcast.sources.feature_files import scan_features, write_features
 from crestcast.sources.schemas import CLUSTER, SERIES
 from crestcast.sources.storage import materialize, output_folder
@@ -15,7 +16,7 @@ def steady_features(labelled: DataFrame, machines: DataFrame) -> DataFrame:
     """Trim each cluster's labelled rows, which are read twice, to its steady window."""
     load = features.cluster_load(labelled, CLUSTER)
     window = features.steady_window(load, capacity.total_capacity(machines, CLUSTER), CLUSTER)
-    return features.steady_rows(labelled, window, CLUSTER)
+    return features.steady_rows(labelled, broadcast_if_small(window), CLUSTER)
 
 
 def _machines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,9 @@ def reservation_waste_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where reservations exceed even peak usage in each cluster's first week."""
     bounds = series.time_bounds(Tables(spark, data_dir)["pool_readings"], CLUSTER)
     sized = capacity.with_capacity(fleet_grid(spark, data_dir), _machines(spark, data_dir), SERIES)
+    week = series.first_days(sized, broadcast_if_small(bounds), CLUSTER)
     share = F.when(F.col("gpu_type") != CPU_POOL, capacity.pct_of_capacity("waste_gpus"))
-    return capacity.reservation_waste(series.first_days(sized, bounds, CLUSTER)).select(
+    return capacity.reservation_waste(week).select(
         *SERIES,
         "bucket_start",
         "plan_mean",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.functions.clock import DAY_SECONDS, shift_time
-from crestcast.models import boosted, evaluation, linear, scaling
-from crestcast.operators import features
+from crestcast.models import boosted, evaluation, linear
+from crestcast.operators import features, series
 from crestcast.operators.capacity import with_capacity
 from crestcast.operators.costs import with_prices
 from crestcast.operators.features import FEATURES, LABEL
@@ -24,10 +24,6 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.split_priced(fleet.fleet_features(spark, data_dir), prices, SERIES)
 
 
-def _stored_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return storage.materialize(_split(spark, data_dir))
-
-
 def _expected_series(tables: Tables) -> DataFrame:
     """Every priced pool in every cluster, whether or not it ever sent a reading."""
     price_rows = tables["gpu_prices"].agg(F.collect_list(F.struct("*"))).scalar()
@@ -39,7 +35,7 @@ def train_test_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every priced series' training and test rows, and report both sets' extent."""
-    split = _stored_split(spark, data_dir)
+    split = storage.materialize(_split(spark, data_dir))
     examples = split.select(*SERIES, "bucket_start", *FEATURES, LABEL, "is_test")
     sets = {
         "train": evaluation.training_rows(examples).drop("is_test"),
@@ -51,16 +47,14 @@ def train_test_split(
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' features as z-scores, by the statistics of its training rows alone."""
-    split = _stored_split(spark, data_dir)
-    scaler = scaling.fit(evaluation.training_rows(split), SERIES)
-    z_scores = [score.alias(name) for name, score in scaling.z_scores().items()]
-    scaled = split.join(scaler, list(SERIES))
-    return scaled.select(*SERIES, "bucket_start", "is_test", LABEL, *z_scores)
+    trained = _split(spark, data_dir).where(F.col("n_train") > 0)
+    scaled = series.standardize(trained, SERIES, FEATURES)
+    return scaled.select(*SERIES, "bucket_start", "is_test", LABEL, *(f"z_{f}" for f in FEATURES))
 
 
 def linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced series' scaling and linear model, in the form that scoring takes."""
-    return linear.fit(evaluation.training_rows(_stored_split(spark, data_dir)), SERIES)
+    return linear.fit(evaluation.training_rows(_split(spark, data_dir)), SERIES)
 
 
 def linear_quantile_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,16 +65,12 @@ def linear_quantile_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear forecasts of tomorrow's peak at four service levels. Levels may cross."""
-    split = _stored_split(spark, data_dir)
-    models = linear.fit(evaluation.training_rows(split), SERIES, FORECAST_LEVEL_PCTS)
-    return evaluation.as_scored(linear.predict(models, split, SERIES), SERIES, "level_pct")
+    return evaluation.linear_forecasts(_split(spark, data_dir), SERIES, FORECAST_LEVEL_PCTS)
 
 
 def boosted_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0.95 quantile of tomorrow's peak from each series' own boosted trees."""
-    split = _stored_split(spark, data_dir)
-    models = boosted.fit(evaluation.training_rows(split), SERIES)
-    return evaluation.as_scored(boosted.predict(models, split, SERIES), SERIES)
+    return evaluation.boosted_forecasts(_split(spark, data_dir), SERIES)
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +81,7 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best depth and number of trees, chosen without touching its test rows."""
-    return evaluation.parameter_search(_stored_split(spark, data_dir), SERIES)
+    return evaluation.parameter_search(_split(spark, data_dir), SERIES)
 
 
 def shared_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +93,7 @@ def shared_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear forecast's cost in four successive periods, to show whether it is stable."""
-    return evaluation.rolling_origin(_stored_split(spark, data_dir), SERIES)
+    return evaluation.rolling_origin(_split(spark, data_dir), SERIES)
 
 
 def naive_forecast_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +103,7 @@ def naive_forecast_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both models' cost per series, and the cheaper total per cluster. Writes test forecasts."""
-    split = _stored_split(spark, data_dir)
+    split = storage.materialize(_split(spark, data_dir))
     forecasts = storage.materialize(evaluation.both_forecasts(split, SERIES))
     tested = forecasts.where("is_test").drop("is_test")
     storage.write_table(tested, storage.output_folder(spark, output_dir), "test_forecasts")

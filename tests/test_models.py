@@ -3,11 +3,12 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from crestcast.models import boosted, linear, scaling, shared
+from crestcast.models import boosted, linear, shared
 from crestcast.models.boosted import Boosting
+from crestcast.operators.series import standardize
 from crestcast.sources.storage import materialize
 from tests.losses import best_constant, least_loss_by_enumeration, pinball, with_intercept
-from tests.support import rows
+from tests.support import bucket, rows
 
 COLUMNS = ["a", "b", "noise"]
 
@@ -24,10 +25,13 @@ def true_quantile(table):
 
 
 def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
-    schema = "key string, a double, b double"
-    scaler = scaling.fit(spark.createDataFrame([("k", 1.0, 0.1), ("k", 3.0, 0.1)], schema), ["key"], "ab")
-    later = spark.createDataFrame([("k", 5.0, 1.1)], schema).join(scaler, "key")
-    assert rows(later.withColumns(scaling.z_scores("ab")), "z_a", "z_b") == [(3, 1)]
+    table = [("k", bucket(0), 1.0, 0.1, False), ("k", bucket(1), 3.0, 0.1, False)]
+    table += [("k", bucket(2), 5.0, 1.1, True)]
+    split = spark.createDataFrame(table, ["key", "bucket_start", "a", "b", "is_test"])
+    assert rows(standardize(split, ["key"], "ab"), "z_a", "z_b") == [(-1, 0), (1, 0), (3, 1)]
+    train = split.where("not is_test").withColumn("y", split.a)
+    model = linear.fit(train, ["key"], features="ab", label="y").first()
+    assert (model.means, model.scales) == ([2, 0.1], [1, 1])
 
 
 @pytest.mark.parametrize("quantile", [0.5, 0.95, 0.99])
@@ -79,9 +83,9 @@ def exhaustive_tree(x, residual, depth):
 def test_a_boosted_tree_is_the_one_an_exhaustive_search_grows(spark):
     table = pd.concat([stepped_rows(90 + 20 * seed, seed, f"k{seed}") for seed in range(8)])
     train = spark.createDataFrame(table)
-    models = boosted.fit(train, ["key"], [Boosting(n_trees=1, max_depth=2)], COLUMNS, "y")
+    models = boosted.fit(train, ["key"], Boosting(n_trees=1, max_depth=2), COLUMNS, "y")
     gains = {model.key: sum(model.gains) for model in models.collect()}
-    for key, own in boosted.predict(models, train, ["key"], COLUMNS).toPandas().groupby("key"):
+    for key, own in shared.predict(models, train, "key", COLUMNS).toPandas().groupby("key"):
         base = best_constant(own.y)
         values, gain = exhaustive_tree(own[COLUMNS].to_numpy(), own.y.to_numpy() - base, 2)
         assert gains[key] == approx(gain)
@@ -91,7 +95,7 @@ def test_a_boosted_tree_is_the_one_an_exhaustive_search_grows(spark):
 def test_boosting_generalises_and_finds_the_features_that_matter(spark):
     train, held_out = (spark.createDataFrame(stepped_rows(4000, seed)) for seed in (0, 1))
     models = materialize(boosted.fit(train, ["key"], features=COLUMNS, label="y"))
-    scored = boosted.predict(models, held_out, ["key"], COLUMNS).toPandas()
+    scored = shared.predict(models, held_out, "key", COLUMNS).toPandas()
     assert pinball(scored.y, scored.forecast) < 1.5 * pinball(scored.y, true_quantile(scored))
     assert 0.88 < (scored.y <= scored.forecast).mean() < 0.98
     importance = boosted.feature_importance(models, ["key"], COLUMNS)
@@ -99,11 +103,13 @@ def test_boosting_generalises_and_finds_the_features_that_matter(spark):
     assert sum(share for (share,) in rows(importance, "gain_share")) == approx(1)
 
 
-def test_a_model_ignores_row_order_and_the_other_series(spark):
+@pytest.mark.parametrize("rows_per_batch", ["1", "64", "10000"])
+def test_a_model_ignores_row_order_and_the_other_series(spark, configure, rows_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
     own = stepped_rows(150, 0)
     crowd = pd.concat([own, *(stepped_rows(n, n, f"other{n}") for n in range(1, 60, 7))])
     alone, among = (
-        boosted.fit(spark.createDataFrame(table), ["key"], [Boosting(30)], COLUMNS, "y")
+        boosted.fit(spark.createDataFrame(table), ["key"], Boosting(30), COLUMNS, "y")
         for table in (own, crowd.sample(frac=1, random_state=0))
     )
     assert among.where("key = 'k'").collect() == alone.collect()
@@ -111,8 +117,8 @@ def test_a_model_ignores_row_order_and_the_other_series(spark):
 
 def test_constant_labels_give_a_model_without_splits(spark):
     train = spark.createDataFrame(stepped_rows(30, 0).assign(y=2.5))
-    models = boosted.fit(train, ["key"], [Boosting(5)], COLUMNS, "y")
-    assert set(rows(boosted.predict(models, train, ["key"], COLUMNS), "forecast")) == {(2.5,)}
+    models = boosted.fit(train, ["key"], Boosting(5), COLUMNS, "y")
+    assert set(rows(shared.predict(models, train, "key", COLUMNS), "forecast")) == {(2.5,)}
     importance = boosted.feature_importance(models, ["key"], COLUMNS)
     assert set(rows(importance, "n_splits", "gain_share")) == {(0, None)}
 
@@ -125,7 +131,7 @@ def test_the_first_tree_is_the_same_across_tasks_as_in_one(spark):
     train = spark.createDataFrame(stepped_rows(3000, 0).round({"a": 1, "b": 1, "noise": 1}))
     settings = Boosting(n_trees=1, max_depth=3)
     [across] = fit_across_tasks(train, settings).collect()
-    [within] = boosted.fit(train, ["key"], [settings], COLUMNS, "y").collect()
+    [within] = boosted.fit(train, ["key"], settings, COLUMNS, "y").collect()
     assert (across.base, across.split_features) == (within.base, within.split_features)
     assert across.thresholds == within.thresholds
     assert across.leaves == approx(within.leaves, rel=0.022)
@@ -139,7 +145,7 @@ def test_boosting_across_tasks_is_as_good_as_in_one(spark):
     assert rows(across, "key") == [("k",), ("x",), ("y",)]
     spread, local = (
         shared.predict(models, held_out, "key", COLUMNS).toPandas()
-        for models in (across, boosted.fit(train, ["key"], [settings], COLUMNS, "y"))
+        for models in (across, boosted.fit(train, ["key"], settings, COLUMNS, "y"))
     )
     assert pinball(spread.y, spread.forecast) < 1.1 * pinball(local.y, local.forecast)
     assert pinball(spread.y, spread.forecast) < 0.25 * pinball(spread.y, best_constant(spread.y))
@@ -159,8 +165,8 @@ def test_only_small_steps_are_staggered():
 
 
 def test_every_staggered_tree_lowers_the_training_loss(spark):
-    train = spark.createDataFrame(stepped_rows(1500, 0))
-    models = fit_across_tasks(train, Boosting(n_trees=12, max_depth=2))
-    staged = boosted.predict(models, train, ["key"], COLUMNS, stages=range(1, 13)).toPandas()
-    losses = [pinball(own.y, own.forecast) for _, own in staged.groupby("n_trees")]
+    table = stepped_rows(1500, 0)
+    model = fit_across_tasks(spark.createDataFrame(table), Boosting(n_trees=12, max_depth=2)).first()
+    x = table[COLUMNS].to_numpy()
+    losses = [pinball(table.y, boosted.evaluate(model, x, n_trees)) for n_trees in range(1, 13)]
     assert len(losses) == 12 and (np.diff(losses) < 0).all()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crestcast.operators import intervals, relations, running, runs
-from crestcast.plans import demand, fleet, timeline
+from crestcast.plans import demand, fleet, forecasting, timeline
 from crestcast.session import apply_defaults
 from crestcast.sources import storage
 from tests.support import plan_of, rows, sample_dir
@@ -84,10 +84,26 @@ def test_scans_read_only_what_a_job_needs(spark):
     assert "GreaterThan(plan_gpu,0.0)" in plan_of(timeline.task_queue_spans(spark, data_dir))
 
 
-def test_series_reports_reuse_the_partitioning_of_the_grid(spark, as_if_large):
-    for job, n_shuffles in {fleet.fleet_grid: 2, fleet.saturation_box: 3, fleet.underuse_spells: 3}.items():
-        plan = plan_of(job(spark, sample_dir("sf0.001")))
-        assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == n_shuffles
+def n_shuffles(frame):
+    return len(re.findall(r"^\(\d+\) Exchange", plan_of(frame), re.MULTILINE))
+
+
+@pytest.mark.parametrize("job", [fleet.saturation_box, fleet.underuse_spells])
+def test_series_reports_shuffle_nothing_beyond_the_grid_and_the_machines(spark, as_if_large, job):
+    data_dir = sample_dir("sf0.001")
+    assert n_shuffles(job(spark, data_dir)) == n_shuffles(fleet.fleet_grid(spark, data_dir)) + 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecasting.standardized_features,
+        forecasting.linear_quantile_fit,
+        forecasting.boosted_quantile_forecast,
+    ],
+)
+def test_features_reach_their_model_in_one_shuffle(spark, as_if_large, job):
+    assert n_shuffles(job(spark, sample_dir("sf0.001"))) == 1
 
 
 def test_a_ranking_is_thinned_before_its_shuffle(spark):
@@ -97,7 +113,7 @@ def test_a_ranking_is_thinned_before_its_shuffle(spark):
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (10, False)])
 def test_keys_are_broadcast_only_if_they_are_few(spark, as_if_large, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(relations, "BROADCAST_KEY_BYTES", limit)
+    monkeypatch.setattr(relations, "BROADCAST_BYTES", limit)
     narrowed = relations.key_filter(spark.range(97, 103), ["id"])(spark.range(100))
     assert ("BroadcastHashJoin" in plan_of(narrowed)) == is_broadcast
     assert rows(narrowed) == [(97,), (98,), (99,)]
