@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The NumPy helpers travel inside the tasks that call them, so executors need no copy of the package.
+# The NumPy helpers travel with the tasks that call them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

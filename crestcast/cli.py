@@ -55,7 +55,7 @@ def _capacity(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Describe a feature file's usage, waste, seasonality and queue."""
-    return run_usage_exploration(spark, options.features, options.output)
+    return run_usage_exploration(spark, options.features, options.output, options.pool)
 
 
 def _end_to_end(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -87,6 +87,7 @@ _ARGUMENTS = {
     "--traces": {"required": True, "help": "folder of the five traces"},
     "--format": {"choices": _TRACE_FORMATS, "default": "parquet", "help": "format of the traces"},
     "--features": {"required": True, "help": "a feature file written by 'features'"},
+    "--pool": {"help": "look at this GPU type only"},
     "--zone": {"default": LOCAL_ZONE, "help": "time zone of the cluster's users"},
     "--price": {
         "type": _pool_price,
@@ -102,7 +103,7 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "features": (_features, ("--traces", "--format", "--zone")),
     "backtest": (_backtest, ("--features", "--price")),
     "capacity": (_capacity, ("--features", "--traces", "--format")),
-    "explore": (_explore, ("--features",)),
+    "explore": (_explore, ("--features", "--pool")),
     "end-to-end": (_end_to_end, ("--traces", "--format", "--price")),
     "job": (_job, ("name", "--data")),
 }

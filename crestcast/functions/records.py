@@ -31,9 +31,9 @@ def _unquote(field: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """A field's text, or null where it spells a missing value."""
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+    return F.when(F.find_in_set(field, F.lit(",".join(MISSING_TOKENS))) == 0, field)
 
 
-def is_bad_number(field: Column) -> Column:
-    """Whether a field is neither an ASCII decimal number nor missing."""
-    return ~(field.rlike(_DECIMAL_NUMBER) | field.isin(*MISSING_TOKENS))
+def is_bad_number(text: Column) -> Column:
+    """Whether a ``field_text`` is there and is not an ASCII decimal number."""
+    return ~text.rlike(_DECIMAL_NUMBER)

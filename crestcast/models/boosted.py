@@ -6,7 +6,8 @@ loss never rises. Nothing is sampled, so a fit needs no seed to be repeatable, a
 feature only with itself, so scaling the features would change nothing.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -106,7 +107,7 @@ def evaluate(model: Mapping, x: np.ndarray, n_trees: int | None = None) -> np.nd
     """A model's forecasts, from all its trees or from the first ``n_trees``."""
     parts = (model[name] for name in ("split_features", "thresholds", "leaves"))
     by_tree = (np.reshape(part, (model["n_trees"], -1))[:n_trees] for part in parts)
-    return model["base"] + trees.leaf_sums(x, *by_tree)
+    return model["base"] + trees.leaf_sums(np.ascontiguousarray(x.T), *by_tree)
 
 
 def boost(samples: Sequence[Sample], settings: Boosting) -> list[dict]:
@@ -116,14 +117,13 @@ def boost(samples: Sequence[Sample], settings: Boosting) -> list[dict]:
     single series is too short to make up for the overhead of an array operation.
     """
     ensembles = [_untrained(sample, settings) for sample in samples]
-    bins = np.vstack([trees.to_bins(s.x, e.edges) for s, e in zip(samples, ensembles)])
+    bins = np.hstack([trees.to_bins(s.x, e.edges) for s, e in zip(samples, ensembles)])
     residual = np.concatenate([s.y - e.base for s, e in zip(samples, ensembles)])
     owner = np.repeat(np.arange(len(samples)), [len(sample.y) for sample in samples])
     n_leaves = len(samples) * 2**settings.max_depth
-    cells = trees.to_cells(bins, n_leaves)
 
     for tree in range(settings.n_trees):
-        splits, leaf = _grow(bins, cells, owner, residual > 0, settings)
+        splits, leaf = _grow(bins, owner, residual > 0, settings)
         steps = settings.rate * _quantiles(residual, leaf, n_leaves, settings.level_pct)
         residual -= steps[leaf]
         for own, *parts in zip(ensembles, *splits, steps.reshape(len(samples), -1)):
@@ -139,26 +139,31 @@ def _untrained(sample: Sample, settings: Boosting) -> Ensemble:
 
 
 def _grow(
-    bins: np.ndarray, cells: np.ndarray, owner: np.ndarray, is_short: np.ndarray, settings: Boosting
+    bins: np.ndarray, owner: np.ndarray, is_short: np.ndarray, settings: Boosting
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """One tree per owner, level by level: its features, cuts and gains, and each row's leaf."""
-    n_owners, n_features = owner[-1] + 1, bins.shape[1]
-    first_bin, short_rows = np.arange(len(bins)) * n_features, np.flatnonzero(is_short)
+    n_owners, (n_features, n_rows) = owner[-1] + 1, bins.shape
+    row, short_rows = np.arange(n_rows), np.flatnonzero(is_short)
     node, levels = owner, []
     for level in range(settings.max_depth):
-        placed = cells + (node * n_features * trees.BINS).astype(cells.dtype)
-        short = np.unique(placed.take(short_rows, axis=1), return_counts=True)
-        placed = placed.ravel()
-        placed.sort()
-        shape = (n_owners * 2**level, n_features)
-        feature, cut, gain = trees.best_splits(
-            *short, placed.searchsorted, shape, settings.level_pct / 100
-        )
+        shape, cells = (n_owners * 2**level, n_features), trees.to_cells(bins, node)
+        short = np.unique(cells.take(short_rows, axis=1), return_counts=True)
+        rows_before = _running_count(cells.ravel(), math.prod(shape) * trees.BINS)
+        feature, cut, gain = trees.best_splits(*short, rows_before, shape, settings.level_pct / 100)
         levels.append([part.reshape(n_owners, -1) for part in (feature, cut, gain)])
-        node = 2 * node + (bins.take(first_bin + feature[node]) >= cut[node])
+        node = 2 * node + (bins.take((feature * n_rows)[node] + row) >= cut[node])
     return [np.hstack(parts) for parts in zip(*levels)], node
 
 
+def _running_count(cells: np.ndarray, n_cells: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Count with a histogram, or by sorting where most cells of a histogram would be empty."""
+    if n_cells < 2 * len(cells):
+        return trees.running_count(np.bincount(cells, minlength=n_cells))
+    ordered = cells.astype(np.promote_types(np.min_scalar_type(n_cells), np.uint32))
+    ordered.sort()
+    return lambda cell: ordered.searchsorted(cell.astype(ordered.dtype))
+
+
 def _quantiles(values: np.ndarray, group: np.ndarray, n_groups: int, level_pct: int) -> np.ndarray:
     """Per group, the least value that covers ``level_pct`` of its values; zero if it has none."""
     sizes = np.bincount(group, minlength=n_groups)

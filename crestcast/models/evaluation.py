@@ -28,6 +28,9 @@ SEARCH_TREES = (50, 100, 200)
 # The tenth of a series' history at which each fold's test period begins.
 FOLD_TENTHS = (6, 7, 8, 9)
 
+# A fitted plane passes through some rows, which are covered even if it misses them by a hair.
+_FIT_TOLERANCE = 1e-6
+
 
 def split_priced(features: DataFrame, prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The split frame of the priced series, partitioned for fitting."""
@@ -78,6 +81,19 @@ def both_forecasts(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     return forecast_each(split, keys, both, schema_of(model_name=TEXT), carried)
 
 
+def calibration(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``level_pct``, the share of rows covered in training and in the test period."""
+    is_test, actual, forecast = F.col("is_test"), F.col("actual"), F.col("forecast")
+    covered_pct = (actual <= forecast + _FIT_TOLERANCE).cast("double") * 100
+    loss = pinball_loss(actual, forecast, F.col("level_pct"))
+    return forecasts.groupBy(*keys, "level_pct").agg(
+        F.count_if(is_test).alias("n_test"),
+        F.avg(F.when(~is_test, covered_pct)).alias("train_coverage_pct"),
+        F.avg(F.when(is_test, covered_pct)).alias("test_coverage_pct"),
+        F.avg(F.when(is_test, loss)).alias("test_loss"),
+    )
+
+
 def _outcome() -> list[Column]:
     is_test, actual, forecast = F.col("is_test"), F.col("actual"), F.col("forecast")
     return [

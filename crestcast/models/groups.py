@@ -101,7 +101,9 @@ def forecast_each(
     return grouped.sortWithinPartitions(fitted_by).mapInArrow(forecast, schema)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list[pa.Table]]:
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[list[pa.Table]]:
     """Regroup batches that are sorted by key: for each batch, the keys that it completes."""
     unfinished = []
     for batch in batches:

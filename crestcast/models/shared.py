@@ -30,8 +30,8 @@ from crestcast.session import task_count
 from crestcast.sources.schemas import INT, NUMBER, TEXT, schema_of
 from crestcast.sources.storage import materialize
 
-# A group of at most this many rows (18 MB) is done sooner in one task than in 205 cluster passes.
-MAX_ROWS_IN_ONE_TASK = 250_000
+# While no group has more rows than this (36 MB), a task each is quicker than 205 cluster passes.
+MAX_ROWS_IN_ONE_TASK = 500_000
 
 # The rates of the trees that grow at the same time add up to no more than this. Beyond it their
 # gradients are too stale, so ensembles with large steps are grown one tree after the other.
@@ -60,19 +60,16 @@ def fit(
 
     The key must have few values, as their models are kept in memory. ``train`` is read repeatedly.
     """
-    sizes = train.groupBy(key).count()
-    large = [row[key] for row in sizes.where(F.col("count") > max_rows_in_one_task).collect()]
-    is_large = F.col(key).isin(large)
-    models = boosted.fit(train.where(~is_large), [key], settings, features, label)
-    if not large:
-        return models
-
-    rows = train.where(is_large).select(F.col(key).alias("group"), *features, label)
+    if train.groupBy(key).count().where(F.col("count") > max_rows_in_one_task).isEmpty():
+        return boosted.fit(train, [key], settings, features, label)
+
+    rows = train.select(F.col(key).alias("group"), *features, label)
     ensembles = _start_ensembles(rows, settings, features, label)
     _boost(_pack(rows, ensembles, features, label), ensembles, settings)
-    trained = [{key: group, **ensemble.as_model()} for group, ensemble in ensembles.items()]
-    table = pa.Table.from_pylist(trained, to_arrow_schema(models.schema))
-    return models.unionByName(train.sparkSession.createDataFrame(table, models.schema))
+    schema = StructType([train.schema[key], *boosted.MODEL_SCHEMA])
+    models = [{key: group, **ensemble.as_model()} for group, ensemble in ensembles.items()]
+    table = pa.Table.from_pylist(models, to_arrow_schema(schema))
+    return train.sparkSession.createDataFrame(table, schema)
 
 
 def predict(
@@ -120,17 +117,16 @@ def _start_ensembles(
         .groupBy("group", "feature")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
-    starts = {(row.group, row.feature): np.array(row.edges) for row in edges.collect()}
-    return {
-        row.group: Ensemble(row.base, [starts[row.group, i] for i in range(len(features))], settings)
-        for row in bases.collect()
-    }
+    starts = {}
+    for group, _, feature_edges in sorted(edges.collect()):
+        starts.setdefault(group, []).append(np.array(feature_edges))
+    return {row.group: Ensemble(row.base, starts[row.group], settings) for row in bases.collect()}
 
 
 def _pack(
     rows: DataFrame, ensembles: dict[str, Ensemble], features: Sequence[str], label: str
 ) -> DataFrame:
-    """Pack the rows into blocks with a byte per feature, which Python reads without conversion."""
+    """Pack the rows into blocks of bins and residuals, which Python reads without conversion."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, part in _by_group(batches, "group"):
@@ -191,10 +187,10 @@ def _unpack(batches: Iterator[pa.RecordBatch], ensembles: dict[str, Ensemble], u
     """Each block's group, bins and residuals after the trees finished since its checkpoint."""
     for batch in batches:
         for block in batch.to_pylist():
-            ensemble = ensembles[block["group"]]
+            own = ensembles[block["group"]]
             residuals = np.frombuffer(block["residuals"])
-            bins = np.frombuffer(block["bins"], np.uint8).reshape(len(residuals), -1)
-            finished = (part[unapplied] for part in (ensemble.feature, ensemble.cut, ensemble.leaves))
+            bins = np.frombuffer(block["bins"], trees.BIN_TYPE).reshape(-1, len(residuals))
+            finished = (part[unapplied] for part in (own.feature, own.cut, own.leaves))
             yield block["group"], bins, residuals - trees.leaf_sums(bins, *finished)
 
 
@@ -236,8 +232,7 @@ def _count_level(
 
     if level == ensemble.settings.max_depth:
         return count(node * 2 * _STEPS + _residual_steps(residuals), 2 * _STEPS)
-    width = bins.shape[1] * trees.BINS
-    cells = trees.to_cells(bins, n_nodes) + node * width
+    cells, width = trees.to_cells(bins, node), len(bins) * trees.BINS
     return np.hstack([count(cells, width), count(cells.compress(residuals > 0, axis=1), width)])
 
 
@@ -261,7 +256,7 @@ def _choose(tallies: DataFrame, settings: Boosting) -> DataFrame:
             reached = counts.cumsum() * 100
             return 0, 0, _step_value(reached.searchsorted(counts.sum() * settings.level_pct))
         everyone, short = counts.reshape(2, -1)
-        cells, rows_before = np.flatnonzero(short), np.append(0, everyone.cumsum()).take
+        cells, rows_before = np.flatnonzero(short), trees.running_count(everyone)
         shape, quantile = (1, len(short) // trees.BINS), settings.level_pct / 100
         best = trees.best_splits(cells, short[cells], rows_before, shape, quantile)
         return tuple(column[0] for column in best)

@@ -11,25 +11,27 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 BINS = 256
+BIN_TYPE = np.int16
 L2_PENALTY = 1.0
 
 # As a feature, cut and gain: no bin lies to the right of this cut.
-NO_SPLIT = (0, BINS, 0.0)
+NO_SPLIT = (0, BIN_TYPE(BINS), 0.0)
 
 _LEAST_GAIN = 1e-6
+_ROW_TREES_IN_CACHE = 20_000
 
 
 def to_bins(x: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """Replace each value by the number of its bin. ``edges`` are the bins' least values."""
+    """Per feature and row of ``x``, its bin. ``edges`` are each feature's bins' least values."""
     bins = [starts[1:].searchsorted(column, "right") for starts, column in zip(edges, x.T)]
-    return np.column_stack(bins).astype(np.uint8)
+    return np.array(bins, BIN_TYPE)
 
 
-def to_cells(bins: np.ndarray, n_nodes: int) -> np.ndarray:
-    """Per feature and row, its cell at the first of ``n_nodes`` nodes, in a type that fits all."""
-    n_features = bins.shape[1]
-    kind = np.int32 if n_nodes * n_features * BINS < 2**31 else np.int64
-    return np.ascontiguousarray((bins + np.arange(n_features, dtype=kind) * BINS).T)
+def to_cells(bins: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Per feature and row, its cell at the node where the row is."""
+    cells = bins + node * (len(bins) * BINS)
+    cells += np.arange(len(bins))[:, None] * BINS
+    return cells
 
 
 def to_thresholds(feature: np.ndarray, cut: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
@@ -40,6 +42,13 @@ def to_thresholds(feature: np.ndarray, cut: np.ndarray, edges: Sequence[np.ndarr
     return table[feature, cut]
 
 
+def running_count(cell_counts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The ``rows_before`` of ``best_splits``, from the number of rows in every cell."""
+    before = np.zeros(len(cell_counts) + 1, np.intp)
+    cell_counts.cumsum(out=before[1:])
+    return before.take
+
+
 def best_splits(
     short_cells: np.ndarray,
     n_short: np.ndarray,
@@ -56,13 +65,13 @@ def best_splits(
     """
     n_nodes, n_features = shape
     short_before = np.append(0, n_short.cumsum())
-    starts = np.arange(n_nodes * n_features + 1, dtype=short_cells.dtype) * BINS
+    starts = np.arange(n_nodes * n_features + 1) * BINS
     rows_at, short_at = rows_before(starts), short_before[short_cells.searchsorted(starts)]
 
     def score(n_rows: np.ndarray, short: np.ndarray) -> np.ndarray:
         return np.square(short - (1 - quantile) * n_rows) / (n_rows + L2_PENALTY)
 
-    column = (short_cells // BINS).astype(np.intp)
+    column = short_cells // BINS
     rows = np.stack([rows_before(short_cells), rows_before(short_cells + 1)])
     short = np.stack([short_before[:-1], short_before[1:]])
     gains = score(rows - rows_at[column], short - short_at[column])
@@ -78,21 +87,27 @@ def best_splits(
     return feature, cut, best
 
 
-def descend(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, level: int) -> np.ndarray:
-    """For each tree and row of ``x``, which node of ``level`` the row reaches, from the left."""
-    first_node = np.arange(len(feature))[:, None] * feature.shape[1]
-    first_value = np.arange(len(x)) * x.shape[1]
-    values, position = x.ravel(), np.zeros((len(feature), len(x)), np.intp)
-    for passed in range(level):
-        node = position + (first_node + 2**passed - 1)
-        position *= 2
-        position += values.take(first_value + feature.take(node)) >= threshold.take(node)
-    return position
+def descend(columns: np.ndarray, feature: np.ndarray, limit: np.ndarray, level: int) -> np.ndarray:
+    """For each tree and row, which node of ``level`` the row reaches, counted from the left.
+
+    Every node's test is applied to all rows, which vectorises far better than a lookup per row.
+    """
+    position = np.zeros((len(feature), 1, columns.shape[1]), np.min_scalar_type(2**level))
+    for width in (2**passed for passed in range(level)):
+        nodes = slice(width - 1, 2 * width - 1)
+        goes_right = columns[feature[:, nodes]] >= limit[:, nodes, None]
+        goes_right &= position == np.arange(width, dtype=position.dtype)[:, None]
+        position += position + goes_right.any(axis=1, keepdims=True)
+    return position[:, 0].astype(np.intp)
 
 
 def leaf_sums(
-    x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, leaves: np.ndarray
+    columns: np.ndarray, feature: np.ndarray, limit: np.ndarray, leaves: np.ndarray
 ) -> np.ndarray:
-    """For each row of ``x``, the sum of its leaves' values in the given trees."""
-    reached = descend(x, feature, threshold, leaves.shape[1].bit_length() - 1)
-    return leaves.take(reached + np.arange(len(leaves))[:, None] * leaves.shape[1]).sum(axis=0)
+    """For each row, the sum of its leaves' values, added up in the order of the trees."""
+    depth, total = leaves.shape[1].bit_length() - 1, np.zeros(columns.shape[1])
+    at_once = max(_ROW_TREES_IN_CACHE // len(total), 1)
+    for some in (slice(first, first + at_once) for first in range(0, len(leaves), at_once)):
+        for values, leaf in zip(leaves[some], descend(columns, feature[some], limit[some], depth)):
+            total += values.take(leaf)
+    return total

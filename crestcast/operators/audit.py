@@ -1,4 +1,4 @@
-"""What is wrong with the traces, and what that costs the series built from them."""
+"""What is wrong with the inputs, and what that costs the series built from them."""
 
 import operator
 from collections.abc import Mapping, Sequence
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from crestcast.functions.units import percent_of, percent_to_gpus
 from crestcast.operators.accounting import gpu_hours
 from crestcast.operators.relations import rows_of, sums_of
-from crestcast.operators.runs import TASK_KEY, gpu_tasks
-from crestcast.sources.schemas import NUMBER
+from crestcast.operators.runs import TASK_KEY, gpu_tasks, instance_plans
+from crestcast.operators.series import gap_after
+from crestcast.operators.skew import crowded_keys
+from crestcast.sources.schemas import NUMBER, SERIES
 
 # The columns that should identify a row, and the table whose key each row should name.
 INTENDED_KEYS = {
@@ -93,8 +95,10 @@ def uncounted_reservations(instances: DataFrame, sensors: DataFrame, tasks: Data
         .when(F.col("is_measured"), "counted")
         .otherwise("unmeasured")
     )
+    plans = gpu_tasks(tasks).select(*TASK_KEY, "gpu_type", "plan_gpu")
     by_fate = (
-        instances.join(gpu_tasks(tasks).select(*TASK_KEY, "gpu_type", "plan_gpu"), TASK_KEY)
+        instance_plans(instances, plans, crowded_keys(instances, TASK_KEY))
+        .where(F.col("plan_gpu").isNotNull())
         .join(measured, "worker_name", "left")
         .groupBy("gpu_type", fate.alias("fate"))
         .agg(
@@ -121,3 +125,21 @@ def column_profile(rows: DataFrame) -> DataFrame:
             )
         )
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def reading_gaps(readings: DataFrame) -> DataFrame:
+    """Per series, how much of its gap-free grid is filled in rather than measured."""
+    buckets = readings.groupBy(*SERIES, "bucket_start").agg(
+        F.count("*").alias("n_copies"), F.max("util_max").alias("util_max")
+    )
+    return (
+        buckets.withColumn("gap", gap_after(SERIES))
+        .groupBy(*SERIES)
+        .agg(
+            (F.count("*") + F.sum("gap")).alias("n_buckets"),
+            F.sum("gap").alias("n_missing"),
+            F.max("gap").alias("longest_gap"),
+            F.count_if(F.col("util_max").isNull()).alias("n_without_peak"),
+            (F.sum("n_copies") - F.count("*")).alias("n_repeated"),
+        )
+    )

@@ -48,6 +48,14 @@ def without_cpu(series: DataFrame) -> DataFrame:
     return series.where(F.col("gpu_type") != CPU_POOL)
 
 
+def select_pool(series: DataFrame, pool: str) -> DataFrame:
+    """Keep one pool. A pool without rows is an error, as its name is most likely mistyped."""
+    selected = series.where(F.col("gpu_type") == pool)
+    if selected.isEmpty():
+        raise ValueError(f"there are no rows for the pool {pool!r}")
+    return selected
+
+
 def equipped(series: DataFrame, machines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The series whose saturation is defined, with their ``total_capacity``."""
     return with_capacity(without_cpu(series), machines, keys).where(F.col("total_capacity") > 0)
@@ -158,3 +166,43 @@ def underuse_spells(
     idle_hours = (F.col("total_capacity") - F.col("util_mean")) / clock.BUCKETS_PER_HOUR
     figures = [F.max("peak_pct").alias("peak_pct"), F.sum(idle_hours).alias("idle_gpu_hours")]
     return merge_spells(as_spells(quiet), keys, figures)
+
+
+def pooling_gain(grid: DataFrame, keys: Sequence[str], zone: str = clock.LOCAL_ZONE) -> DataFrame:
+    """Per GPU type and local day, the GPUs that its series need apart and that they need together.
+
+    Peaks within one bucket are taken to coincide, so the saving is a lower bound. Reads ``grid``
+    twice.
+    """
+    day = ["gpu_type", "local_day"]
+    dated = grid.withColumn("local_day", clock.local_day("bucket_start", zone))
+    apart = (
+        dated.groupBy(*keys, "local_day")
+        .agg(F.max("util_max").alias("peak"))
+        .groupBy(day)
+        .agg(F.count("*").alias("n_clusters"), F.sum("peak").alias("gpus_apart"))
+    )
+    together = (
+        dated.groupBy(*day, "bucket_start")
+        .agg(F.sum("util_max").alias("peak"))
+        .groupBy(day)
+        .agg(F.max("peak").alias("gpus_together"))
+    )
+    saving = percent_of(F.col("gpus_apart") - F.col("gpus_together"), F.col("gpus_apart"))
+    return apart.join(together, day).withColumn("saving_pct", saving)
+
+
+def provisioning_plan(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What following a series' forecasts means, given its ``total_capacity`` and ``unit_price``.
+
+    Each bucket gets its forecast in whole GPUs. What is left can be released, and saves its price;
+    what does not fit is missing.
+    """
+    needed, owned = F.ceil(excess(F.col("forecast"), F.lit(0.0))), F.col("total_capacity")
+    spare = F.sum(excess(owned, needed))
+    return forecasts.groupBy(*keys, owned).agg(
+        F.max(needed).alias("peak_gpus"),
+        F.max(excess(needed, owned)).alias("missing_gpus"),
+        (spare / clock.BUCKETS_PER_HOUR).alias("spare_gpu_hours"),
+        (spare * F.max("unit_price")).alias("saving"),
+    )

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from crestcast.functions.clock import BUCKET_SECONDS, bucket_of
 from crestcast.functions.units import grains_to_gpus, percent_to_grains
 from crestcast.operators.relations import each_of, rows_of, sums_of
-from crestcast.operators.running import before_row, running_sums, up_to_row, with_slices
+from crestcast.operators.running import (
+    before_row,
+    one_task_per_slice,
+    running_sums,
+    up_to_row,
+    with_slices,
+)
 from crestcast.sources.schemas import INSTANT, LONG, NUMBER, TEXT, schema_of
 
 # Events of the same instant are applied in this order.
@@ -94,9 +100,8 @@ def bucket_summaries(events: DataFrame, width: int = BUCKET_SECONDS) -> DataFram
     """One summary per pool and epoch-aligned bucket that holds an event."""
     segment = ["bucket_start", "slice_no", "gpu_type"]
     order = event_order()
-    sliced = with_slices(events, order).withColumn(
-        "bucket_start", bucket_of(F.col("event_time"), width)
-    )
+    sliced = one_task_per_slice(with_slices(events, order))
+    bucketed = sliced.withColumn("bucket_start", bucket_of(F.col("event_time"), width))
     so_far = up_to_row(segment, order)
     levels, figures = {}, [F.count("*").alias("n_events")]
     for level, delta in DELTAS.items():
@@ -108,7 +113,7 @@ def bucket_summaries(events: DataFrame, width: int = BUCKET_SECONDS) -> DataFram
             F.sum(level).alias(f"{level}_sum"),
             F.max(level).alias(f"{level}_peak"),
         ]
-    segments = sliced.withColumns(levels).groupBy(segment).agg(*figures)
+    segments = bucketed.withColumns(levels).groupBy(segment).agg(*figures)
     # From here on a pool has a row per bucket and slice, no longer per event.
     chained = _chain(segments.repartition("gpu_type"), POOL_BUCKET, "slice_no")
     return _combine(chained, POOL_BUCKET)

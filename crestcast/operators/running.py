@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crestcast.operators.relations import broadcast_if_small
+from crestcast.session import task_count
 from crestcast.sources.storage import materialize
 
 
@@ -36,6 +37,11 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranged.withColumn("slice_no", F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for windows by ``slice_no``. Each slice moves as one block, and no two collide."""
+    return sliced.repartitionById(task_count(sliced.sparkSession), "slice_no")
+
+
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
@@ -56,7 +62,8 @@ def running_sums(
     openings = totals.select(*segment, F.struct(*carried).alias("opening"))
 
     within = up_to_row(segment, order)
-    one_slice_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "slice_no")
-    local = one_slice_each.withColumns({name: F.sum(t).over(within) for name, t in terms.items()})
+    local = one_task_per_slice(sliced).withColumns(
+        {name: F.sum(term).over(within) for name, term in terms.items()}
+    )
     lifted = [(F.col(name) + F.col("opening")[name]).alias(name) for name in terms]
     return local.join(broadcast_if_small(openings), segment).select(*rows.columns, *lifted)

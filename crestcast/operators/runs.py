@@ -1,8 +1,8 @@
 """Joining the traces into runs on GPUs and stays in the queue.
 
 Keys compare exactly and null keys match nothing. Nothing is deduplicated, so repeated keys multiply
-rows; ``audit`` counts how often. These are the largest joins of the library, and a crowded job or
-worker name is split over tasks by the skew settings in ``crestcast.session``.
+rows; ``audit`` counts how often. An always-on job can own much of a trace, so the join of instances
+to tasks is salted. The other joins are skewed only by repeats, which adaptive execution splits.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.units import pool_name
+from crestcast.operators.skew import crowded_keys, salted_join
 
 TASK_KEY = ["job_name", "task_name"]
 UNKNOWN_USER = "unknown"
@@ -22,9 +23,9 @@ def instance_usage(instances: DataFrame, sensors: DataFrame) -> DataFrame:
     return instances.join(measurements, "worker_name")
 
 
-def instance_plans(instances: DataFrame, tasks: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Add the reservation, pool and ``extra`` columns of each instance's task, if it has one."""
-    return instances.join(tasks.select(*TASK_KEY, "plan_gpu", "gpu_type", *extra), TASK_KEY, "left")
+def instance_plans(instances: DataFrame, plans: DataFrame, crowded: Sequence[int]) -> DataFrame:
+    """Add the columns of each instance's task, null if it has none. See ``skew.crowded_keys``."""
+    return salted_join(instances, plans, TASK_KEY, "left", crowded, spread_by="worker_name")
 
 
 def gpu_runs(
@@ -32,8 +33,9 @@ def gpu_runs(
 ) -> DataFrame:
     """The measured instances with both times that reserved or used a GPU. Amounts keep nulls."""
     complete = instances.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+    plans = tasks.select(*TASK_KEY, "plan_gpu", "gpu_type", *task_columns)
     return (
-        instance_plans(instance_usage(complete, sensors), tasks, task_columns)
+        instance_plans(instance_usage(complete, sensors), plans, crowded_keys(instances, TASK_KEY))
         .where((F.col("plan_gpu") > 0) | (F.col("gpu_wrk_util") > 0))
         .select(
             *TASK_KEY,

@@ -31,18 +31,22 @@ def forward_fill(series: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
+def gap_after(keys: Sequence[str]) -> Column:
+    """The number of buckets missing between a row and the next of its series."""
+    following = F.lead("bucket_start").over(in_time_order(keys))
+    seconds = F.unix_seconds(following) - F.unix_seconds("bucket_start")
+    return F.greatest(F.floor(seconds / BUCKET_SECONDS) - 1, F.lit(0))
+
+
 def dense_grid(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Close the gaps of each series with copies of the row before the gap.
 
     ``was_reported`` is false on the copies. Each series keeps its own first and last bucket.
     """
-    start = F.unix_seconds("bucket_start")
-    following = F.unix_seconds(F.lead("bucket_start").over(in_time_order(keys)))
-    gap = F.coalesce(following - start - BUCKET_SECONDS, F.lit(0))
     return (
-        series.withColumn("gap", gap)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "gap", F.lit(BUCKET_SECONDS))))
-        .withColumn("bucket_start", shift_time("bucket_start", F.col("offset")))
+        series.withColumn("gap", gap_after(keys))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "gap")))
+        .withColumn("bucket_start", shift_time("bucket_start", F.col("offset") * BUCKET_SECONDS))
         .select(*series.columns, (F.col("offset") == 0).alias("was_reported"))
     )
 

@@ -87,9 +87,12 @@ def run_capacity_report(feature_path: str, machines: DataFrame, output_dir: str)
     return storage.write_tables(spark, tables, output_dir)["capacity_report"]
 
 
-def run_usage_exploration(spark: SparkSession, feature_path: str, output_dir: str) -> DataFrame:
-    """Write the ``exploration_tables`` of a feature file and return the summary."""
-    tables = exploration_tables(scan_features(spark, feature_path))
+def run_usage_exploration(
+    spark: SparkSession, feature_path: str, output_dir: str, pool: str | None = None
+) -> DataFrame:
+    """Write the ``exploration_tables`` of a feature file, or of one pool. Returns the summary."""
+    features = scan_features(spark, feature_path)
+    tables = exploration_tables(features if pool is None else capacity.select_pool(features, pool))
     return storage.write_tables(spark, tables, output_dir)["usage_exploration"]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.functions.units import CPU_POOL
-from crestcast.operators import capacity, distributions, features, series
+from crestcast.operators import audit, capacity, distributions, features, series
 from crestcast.operators.relations import broadcast_if_small
 from crestcast.sources.feature_files import scan_features, write_features
 from crestcast.sources.schemas import CLUSTER, SERIES
@@ -32,6 +32,11 @@ def fleet_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.fleet_grid(Tables(spark, data_dir)["pool_readings"])
 
 
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each series' buckets are missing, blank or repeated, which its grid hides."""
+    return audit.reading_gaps(Tables(spark, data_dir)["pool_readings"])
+
+
 def fleet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled, steady-state feature rows of every cluster and pool."""
     labelled = materialize(features.labelled_rows(fleet_grid(spark, data_dir), SERIES))
@@ -66,6 +71,12 @@ def usage_by_gpu_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pooling_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many GPUs of each type the fleet would save per day if its clusters shared them."""
+    peaks = materialize(fleet_grid(spark, data_dir).select(*SERIES, "bucket_start", "util_max"))
+    return capacity.pooling_gain(peaks, SERIES)
+
+
 def weekly_peak_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak saturation by local weekday and hour for each GPU type across the fleet."""
     return capacity.weekly_peak_profile(_equipped_grid(spark, data_dir))

@@ -17,6 +17,32 @@ SELECT *, coalesce(queue_mean - lag(queue_mean) OVER by_time, 0) AS queue_trend
 FROM filled WINDOW by_time AS (PARTITION BY {SERIES} ORDER BY bucket_start)
 """
 
+READING_GAPS = f"""
+WITH stretches AS (
+    SELECT *, count(*) FILTER (was_reported) OVER so_far AS stretch
+    FROM ({FLEET_GRID}) WINDOW so_far AS (PARTITION BY {SERIES} ORDER BY bucket_start)),
+gaps AS (SELECT {SERIES}, stretch, count(*) - 1 AS gap FROM stretches GROUP BY ALL)
+SELECT *
+FROM (SELECT {SERIES}, sum(gap + 1)::BIGINT AS n_buckets, sum(gap)::BIGINT AS n_missing,
+             max(gap) AS longest_gap
+      FROM gaps GROUP BY ALL)
+JOIN (SELECT {SERIES}, count(DISTINCT bucket_start) FILTER (util_max IS NULL) AS n_without_peak,
+             count(*) - count(DISTINCT bucket_start) AS n_repeated
+      FROM pool_readings GROUP BY ALL) USING ({SERIES})
+"""
+
+POOLING_GAIN = f"""
+WITH dated AS (SELECT *, {LOCAL_TIME}::DATE AS local_day FROM ({FLEET_GRID})),
+peaks AS (
+    SELECT {SERIES}, local_day, max(util_max) AS own, max(together) AS together
+    FROM (SELECT *, sum(util_max) OVER (PARTITION BY gpu_type, bucket_start) AS together FROM dated)
+    GROUP BY ALL)
+SELECT gpu_type, local_day, count(*) AS n_clusters, sum(own) AS gpus_apart,
+       max(together) AS gpus_together,
+       100 * (gpus_apart - gpus_together) / nullif(gpus_apart, 0) AS saving_pct
+FROM peaks GROUP BY gpu_type, local_day
+"""
+
 SERIES_CAPACITY = """
 SELECT cluster_id, coalesce(gpu_type, 'MISC') AS gpu_type,
        coalesce(sum(cap_gpu), 0) AS total_capacity

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from crestcast.functions.clock import DAY_SECONDS, shift_time
 from crestcast.models import boosted, evaluation, linear
 from crestcast.operators import features, series
-from crestcast.operators.capacity import with_capacity
+from crestcast.operators.capacity import provisioning_plan, with_capacity
 from crestcast.operators.costs import with_prices
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.plans import fleet
 from crestcast.plans.backtest import report_skipped
 from crestcast.sources import storage
-from crestcast.sources.schemas import CLUSTER, SERIES
+from crestcast.sources.schemas import CLUSTER, POOL, SERIES
 from crestcast.sources.stored import KeyedTable, new_label
 from crestcast.sources.tables import Tables
 
@@ -68,6 +68,11 @@ def linear_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.linear_forecasts(_split(spark, data_dir), SERIES, FORECAST_LEVEL_PCTS)
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per GPU type and service level, how often the linear forecasts really cover the peak."""
+    return evaluation.calibration(linear_quantile_forecast(spark, data_dir), POOL)
+
+
 def boosted_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0.95 quantile of tomorrow's peak from each series' own boosted trees."""
     return evaluation.boosted_forecasts(_split(spark, data_dir), SERIES)
@@ -138,3 +143,12 @@ def next_day_forecast(
     stored = KeyedTable(spark, path, forecasts.schema, [*SERIES, "target_bucket"])
     stored.write(forecasts, label)
     return stored.batch(label)
+
+
+def next_day_provisioning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Per series, the GPUs that tomorrow's forecast needs, lacks and leaves free to release."""
+    tables = Tables(spark, data_dir)
+    priced = with_prices(next_day_forecast(spark, data_dir, output_dir), tables["gpu_prices"])
+    return provisioning_plan(with_capacity(priced, tables["fleet_machines"], SERIES), SERIES)

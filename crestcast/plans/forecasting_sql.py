@@ -5,7 +5,8 @@ from crestcast.plans.fleet_sql import FLEET_FEATURES, SERIES
 from crestcast.plans.planners_sql import ERROR_TOTALS
 
 SPLIT_ROWS = f"""
-SELECT *, row_number() OVER (series ORDER BY bucket_start) > count(*) OVER series * 4 // 5 AS is_test
+SELECT *,
+       row_number() OVER (series ORDER BY bucket_start) > count(*) OVER series * 4 // 5 AS is_test
 FROM ({FLEET_FEATURES}) JOIN gpu_prices USING (gpu_type) WINDOW series AS (PARTITION BY {SERIES})
 """
 

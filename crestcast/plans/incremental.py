@@ -47,7 +47,8 @@ class InstanceTable:
         label = f"delivery-{delivery}"
         if self.rows.has(label):
             return
-        parsed = trace_files.accepted_rows(lines.withColumn("line", F.col("line_text")), "instances")
+        with_copy = lines.withColumn("line", F.col("line_text"))
+        parsed = trace_files.accepted_rows(with_copy, "instances")
         is_named = F.col("worker_name").isNotNull()
         unreadable = trace_files.rejected_lines(lines, ["instances"]).select(self._SET_ASIDE.names)
         unnamed = parsed.where(~is_named).select("line_id", "line", F.lit("no_worker_name"))

@@ -85,9 +85,10 @@ INGEST_TRACES = " UNION ALL ".join(f"({_profile(kind)})" for kind in TRACES)
 def _checks(table: str) -> str:
     key = ", ".join(INTENDED_KEYS[table])
     null_key = " OR ".join(f"{name} IS NULL" for name in INTENDED_KEYS[table])
-    conflicts = f"SELECT {key} FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL HAVING count(*) > 1"
+    distinct = f"SELECT DISTINCT * FROM {table}"
+    conflicts = f"SELECT {key} FROM ({distinct}) GROUP BY ALL HAVING count(*) > 1"
     failing = {
-        "repeated_row": f"(FROM {table} EXCEPT ALL SELECT DISTINCT * FROM {table})",
+        "repeated_row": f"(FROM {table} EXCEPT ALL {distinct})",
         "null_key": f"{table} WHERE {null_key}",
         "conflicting_key": f"{table} SEMI JOIN ({conflicts}) USING ({key})",
     }

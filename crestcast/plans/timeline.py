@@ -51,7 +51,7 @@ def pool_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pool's mean and peak levels in the half-hours that hold an event, with nothing filled."""
+    """Each pool's mean and peak levels in the half-hours that hold an event, nothing filled."""
     return stats_of(Tables(spark, data_dir))
 
 

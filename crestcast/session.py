@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
-    # One job or worker name can own a third of a trace. Adaptive execution splits its join
-    # partition over many tasks, and these thresholds make it do so well before Spark's own would.
+    # A repeated key can own a third of a table. Adaptive execution splits its join partition
+    # over many tasks, and these thresholds make it do so well before Spark's own would.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

@@ -1,9 +1,10 @@
 """Traces as a cluster exports them: headerless CSV, one kind of record per file."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from crestcast.functions.records import field_text, is_bad_number, split_fields
 from crestcast.sources import storage
@@ -44,11 +45,9 @@ def scan_trace(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def accepted_rows(lines: DataFrame, kind: str) -> DataFrame:
     """Type the lines of ``kind`` that fit its schema, keeping extra columns such as a line id."""
     extra = [name for name in lines.columns if name not in ("file_kind", "line_text")]
-    typed = [
-        field_text(F.get("fields", position)).try_cast(column.dataType).alias(column.name)
-        for position, column in enumerate(TRACES[kind])
-    ]
-    fits = (F.size("fields") == len(TRACES[kind])) & _first_bad_number(kind).isNull()
+    texts = _texts(kind)
+    typed = [text.try_cast(column.dataType).alias(column.name) for column, text in texts]
+    fits = (F.size("fields") == len(texts)) & _first_bad_number(texts).isNull()
     return _with_fields(lines, [kind]).where(fits).select(*extra, *typed)
 
 
@@ -59,15 +58,15 @@ def rejected_lines(lines: DataFrame, kinds: Sequence[str] = tuple(TRACES)) -> Da
     """
     n_fields = F.size("fields")
     is_complete = n_fields == _by_kind({kind: F.lit(len(TRACES[kind])) for kind in kinds})
-    bad_column = F.when(is_complete, _by_kind({kind: _first_bad_number(kind) for kind in kinds}))
+    bad_number = _by_kind({kind: _first_bad_number(_texts(kind)) for kind in kinds})
     return (
         _with_fields(lines, kinds)
-        .where(~is_complete | bad_column.isNotNull())
+        .where(~is_complete | bad_number.isNotNull())
         .select(
             *lines.columns,
             n_fields.alias("n_fields"),
             F.when(is_complete, "bad_number").otherwise("field_count").alias("reason"),
-            bad_column.alias("bad_column"),
+            F.when(is_complete, bad_number).alias("bad_column"),
         )
     )
 
@@ -78,17 +77,17 @@ def _with_fields(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return wanted.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
-def _first_bad_number(kind: str) -> Column:
-    return F.coalesce(
-        *(
-            F.when(is_bad_number(F.get("fields", position)), column.name)
-            for position, column in enumerate(TRACES[kind])
-            if column.dataType == NUMBER
-        )
-    )
+def _texts(kind: str) -> list[tuple[StructField, Column]]:
+    fields = F.col("fields")
+    return [(column, field_text(F.get(fields, at))) for at, column in enumerate(TRACES[kind])]
+
+
+def _first_bad_number(texts: Sequence[tuple[StructField, Column]]) -> Column:
+    numbers = [(column.name, text) for column, text in texts if column.dataType == NUMBER]
+    return F.coalesce(*(F.when(is_bad_number(text), name) for name, text in numbers))
 
 
-def _by_kind(choices: dict[str, Column]) -> Column:
+def _by_kind(choices: Mapping[str, Column]) -> Column:
     cases = [F.when(F.col("file_kind") == kind, choice) for kind, choice in choices.items()]
     return F.coalesce(*cases)
 

@@ -129,9 +129,8 @@ def forecast_cost(
     """
     spark = readings.sparkSession
     peaks = readings.select(*_BUCKET, "util_max").dropna(subset="util_max")
-    feeds = forecasts.unionByName(peaks, allowMissingColumns=True).withColumn(
-        "local_day", local_day("bucket_start")
-    )
+    day = local_day("bucket_start")
+    feeds = forecasts.unionByName(peaks, allowMissingColumns=True).withColumn("local_day", day)
     days = KeyedTable(spark, f"{folder}/forecast_cost_inputs", feeds.schema, _SERIES_DAY)
     table = KeyedTable(spark, f"{folder}/forecast_cost", _DAILY_COSTS, _SERIES_DAY)
 
@@ -140,7 +139,7 @@ def forecast_cost(
         days.merge(batch, label, costs.forecasts_in_force)
         touched = days.batch(label)
         scored = costs.scored_forecasts(touched.dropna(subset="model_name"), touched)
-        priced = costs.with_prices(scored, prices).withColumn("local_day", local_day("bucket_start"))
+        priced = costs.with_prices(scored, prices).withColumn("local_day", day)
         table.write(costs.provisioning_cost(priced, [*_SERIES_DAY, "model_name"]), label)
 
     return LiveTable(feeds, table, apply)

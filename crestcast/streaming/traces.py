@@ -41,7 +41,7 @@ _MEASURED_COLUMNS = ["cpu_usage", "gpu_wrk_util"]
 def _settle(
     flows: DataFrame, counts: Sequence[str], amounts: Sequence[str], closes: Mapping[str, Column]
 ) -> DataFrame:
-    """Add up flows per pool and bucket, then carry each of ``closes`` through the pool's buckets."""
+    """Add up flows per pool and bucket, then carry each of ``closes`` through the buckets."""
     exact_sums = [grains_to_gpus(F.sum(gpus_to_grains(F.col(a)))).alias(a) for a in amounts]
     so_far = up_to_row(POOL, ["bucket_start"])
     levels = {

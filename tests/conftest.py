@@ -1,8 +1,10 @@
+from contextlib import ExitStack
+
 import pytest
 
 from crestcast.session import build_session
 from tests.invented import invented_tables
-from tests.support import write_tables
+from tests.support import configured, planned_as_if_large, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,30 +28,14 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def set_all(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield set_all
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Plan small inputs like large ones: nothing is broadcast by size, and no shuffle is merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_large(spark):
+    with planned_as_if_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

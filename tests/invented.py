@@ -1,4 +1,4 @@
-"""A small, deliberately dirty set of all ten tables. Every name and number is made up for the tests.
+"""A small, deliberately dirty set of all ten tables. All of it is made up for the tests.
 
 Amounts are multiples of 1/64, so that the SQL which the jobs are compared with adds them exactly.
 """
@@ -16,6 +16,7 @@ DAY = 86_400
 TRACE_DAYS = 13
 TASK_NAMES = ["train", "Train", "train ", 'a,"b"', "back\\slash", "训练🚀"]
 TRACE_POOLS = ["V100", "V100", "V100", "T4", "T4", None, "MISC", "CPU", "v100", "LAB7"]
+ODD_FIELDS = ["NA", "None", " NA", " 8.0e+00 ", "-.5", "1.", "40%", "Infinity", "1d", "٣", " "]
 ODD_POOL = ' né, "x"\\ '
 
 # Cluster, pool, first bucket, number of buckets, usual load in GPUs, capacity in GPUs.
@@ -67,7 +68,8 @@ def _traces(random: Random) -> dict[str, list[dict]]:
     traces["machines"] += [{"machine": "m0", "cap_gpu": 1}, {"machine": "idle", "gpu_type": "T4"}]
 
     for number in range(260):
-        job, submitted = f"job{number}", _moment(MONDAY + random.uniform(0, TRACE_DAYS * DAY), random)
+        job = f"job{number}"
+        submitted = _moment(MONDAY + random.uniform(0, TRACE_DAYS * DAY), random)
         for _ in range(random.choice([0, 1, 1, 1, 1, 1, 1, 1, 2])):
             owner = f"user{random.randrange(4)}"
             traces["jobs"].append({"job_name": job, "user_name": owner, "start_time": submitted})
@@ -75,8 +77,8 @@ def _traces(random: Random) -> dict[str, list[dict]]:
             start = _moment(submitted + random.choice([0, 0, 30, 900, 20_000]), random)
             end = _moment(start + random.choice([-60, 0, 600, 9000, 40_000, 3 * DAY]), random)
             task = {"job_name": job, "task_name": name, "start_time": start, "end_time": end}
-            plan = random.choice([None, 0, 25, 50, 100, 100, 200])
-            traces["tasks"].append({**task, "plan_gpu": plan, "gpu_type": random.choice(TRACE_POOLS)})
+            plan, pool = random.choice([None, 0, 25, 50, 100, 100, 200]), random.choice(TRACE_POOLS)
+            traces["tasks"].append({**task, "plan_gpu": plan, "gpu_type": pool})
             for _ in range(random.choice([1, 1, 2, 5])):
                 worker = {"worker_name": f"w{random.randrange(4000)}"}
                 traces["instances"].append({**task, **worker, "machine": f"m{random.randrange(8)}"})
@@ -104,8 +106,7 @@ def _delivery(traces: dict[str, list[dict]], random: Random) -> list[dict]:
         for row in random.choices(traces[kind], k=60):
             row = {**row, **random.choice([{}, {"worker_name": f"new{random.randrange(20)}"}])}
             fields = [row.get(name) for name in schema.names]
-            damage = ["NA", "None", " NA", " 8.0e+00 ", "-.5", "1.", "40%", "Infinity", "1d", "٣", " "]
-            fields[random.randrange(len(fields))] = random.choice(damage)
+            fields[random.randrange(len(fields))] = random.choice(ODD_FIELDS)
             fields = random.choice([fields] * 8 + [fields[:-1], [*fields, ""]])
             text, quoting = io.StringIO(), random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             csv.writer(text, lineterminator="", quoting=quoting).writerow(fields)

@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from crestcast.operators import relations, skew
 from crestcast.sources.schemas import TABLES
 from crestcast.sources.stored import BatchLog
 
@@ -62,6 +63,37 @@ def file_versions(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan small inputs like large ones: sampled for skew, never broadcast, shuffles not merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with (
+        configured(spark, settings),
+        patch.object(skew, "LEAST_BYTES_TO_SAMPLE", 0),
+        patch.object(relations, "BROADCAST_BYTES", -1),
+    ):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for the loss of the process."""
 

@@ -1,13 +1,24 @@
-"""Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
+"""Every job whose result SQL can state is compared with that SQL, run by DuckDB.
+
+Small jobs spend their time being planned, so each data set's jobs are run side by side up front.
+"""
 
 import importlib
 import importlib.util
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crestcast.catalog import JOBS
-from tests.support import assert_same, plan_of, run_sql, sample_dir, write_tables
+from tests.support import (
+    assert_same,
+    plan_of,
+    planned_as_if_large,
+    run_sql,
+    sample_dir,
+    write_tables,
+)
 
 
 def sql_of(name):
@@ -19,34 +30,51 @@ def sql_of(name):
 
 STATED = [name for name in JOBS if sql_of(name)]
 
-# These are checked as the files that the two reports write, which takes one feature build for all.
-CHART_TABLES = {
-    "capacity_report": ["saturation", "saturation_outliers", "reservation_waste_pct", "load_footprint"],
-    "usage_exploration": ["usage_series", "reservation_waste", "autocorrelation", "queue_density"],
-}
-MAIN = [name for name in STATED if not any(name in names for names in CHART_TABLES.values())]
 
+def run_selected(request, spark, data_dir):
+    """The finished future of each selected test's job, holding its plan and its rows."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return plan_of(result), result.toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark):
+    return run_selected(request, spark, sample_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_dirty(request, spark, invented_dir):
+    with planned_as_if_large(spark):
+        return run_selected(request, spark, invented_dir)
 
-@pytest.mark.parametrize("name", MAIN)
-def test_on_the_sample_tables(spark, name, tmp_path):
-    data_dir = sample_dir("sf0.01")
-    output = [str(tmp_path)] if name in CHART_TABLES else []
-    assert_same(JOBS[name](spark, data_dir, *output), run_sql(sql_of(name), data_dir))
-    for table in CHART_TABLES.get(name, []):
-        written = spark.read.parquet(f"{tmp_path}/{table}.parquet")
-        assert_same(written, run_sql(sql_of(table), data_dir))
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_tables(on_sample, name):
+    _, result = on_sample[name].result()
+    assert_same(result, run_sql(sql_of(name), sample_dir("sf0.01")))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_dirty_tables_planned_as_if_large(spark, as_if_large, invented_dir, name):
-    expected = run_sql(sql_of(name), invented_dir)
-    assert expected.num_rows > 0
-    result = JOBS[name](spark, invented_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_same(result, expected)
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if name in MAIN or name not in STATED])
-def test_on_empty_tables(spark, name, tmp_path):
-    fixed_rows = {"ingest_traces": 46, "trace_integrity_audit": 24}
-    assert len(JOBS[name](spark, write_tables(tmp_path)).collect()) == fixed_rows.get(name, 0)
+def test_on_dirty_tables_planned_as_if_large(on_dirty, invented_dir, name):
+    plan, result = on_dirty[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert result.num_rows > 0
+    assert_same(result, run_sql(sql_of(name), invented_dir))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(on_empty, name):
+    _, result = on_empty[name].result()
+    assert result.num_rows == {"ingest_traces": 46, "trace_integrity_audit": 24}.get(name, 0)

@@ -3,11 +3,24 @@ import pytest
 
 from crestcast.catalog import JOBS
 from crestcast.cli import main
-from crestcast.plans.diagnostics_sql import CAPACITY_INVENTORY, CAPACITY_REPORT, USAGE_EXPLORATION
+from crestcast.plans import diagnostics_sql
 from crestcast.sources.tables import Tables
 from crestcast.sources.trace_files import land_traces
 from tests.support import assert_same, run_sql
 
+REPORT_TABLES = [
+    "capacity_report",
+    "saturation",
+    "saturation_outliers",
+    "reservation_waste_pct",
+    "load_footprint",
+    "usage_exploration",
+    "usage_series",
+    "reservation_waste",
+    "autocorrelation",
+    "queue_density",
+]
+
 
 def test_list_gives_every_job_a_purpose(capsys):
     main(["list"])
@@ -19,7 +32,7 @@ def test_list_gives_every_job_a_purpose(capsys):
 def test_a_report_is_written_under_its_name(spark, invented_dir, tmp_path):
     main(["job", "capacity_inventory", "--data", invented_dir, "--output", str(tmp_path)])
     written = spark.read.parquet(f"{tmp_path}/capacity_inventory.parquet")
-    assert_same(written, run_sql(CAPACITY_INVENTORY, invented_dir))
+    assert_same(written, run_sql(diagnostics_sql.CAPACITY_INVENTORY, invented_dir))
 
 
 def test_from_raw_files_to_every_report(spark, invented_dir, tmp_path):
@@ -35,13 +48,20 @@ def test_from_raw_files_to_every_report(spark, invented_dir, tmp_path):
     ):
         main([*command.split(), "--output", str(tmp_path)])
 
-    for name, sql in {"capacity_report": CAPACITY_REPORT, "usage_exploration": USAGE_EXPLORATION}.items():
-        assert_same(spark.read.parquet(f"{tmp_path}/{name}.parquet"), run_sql(sql, invented_dir))
+    for name in REPORT_TABLES:
+        expected = run_sql(getattr(diagnostics_sql, name.upper()), invented_dir)
+        assert_same(spark.read.parquet(f"{tmp_path}/{name}.parquet"), expected)
     report = pd.read_parquet(tmp_path / "backtest.parquet").set_index("gpu_type")
     assert report.status.to_dict() == {"T4": "ok", "H100": "skipped"}
     total = pd.read_parquet(tmp_path / "total_cost.parquet").total_cost.item()
     assert report.total_cost["H100"] == pytest.approx(total)
 
+    explore = f"explore {features} --output {tmp_path} --pool".split()
+    main([*explore, "T4"])
+    assert list(pd.read_parquet(tmp_path / "usage_exploration.parquet").gpu_type) == ["T4"]
+    with pytest.raises(ValueError, match="no rows for the pool 't4'"):
+        main([*explore, "t4"])
+
 
 def test_a_malformed_price_is_explained(capsys):
     with pytest.raises(SystemExit):

@@ -1,8 +1,8 @@
 import logging
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from crestcast.operators import features, series
 from crestcast.plans.feature_build import build_feature_file
@@ -10,7 +10,7 @@ from crestcast.plans.feature_build_sql import FEATURE_TABLE
 from crestcast.sources.feature_files import VALUE_COLUMNS, scan_features, write_features
 from crestcast.sources.schemas import INSTANT, POOL, SERIES, TABLES, TEXT, schema_of
 from crestcast.sources.tables import Tables
-from tests.support import assert_same, bucket, rows, run_sql, write_tables
+from tests.support import bucket, rows, run_sql, write_tables
 
 FEATURE_SCHEMA = schema_of(gpu_type=TEXT, bucket_start=INSTANT, **VALUE_COLUMNS)
 

@@ -94,6 +94,22 @@ def test_linear_forecasts_are_linear_and_best_at_each_level(spark, data_dir, spl
         assert_least_loss(loss, train, level_pct / 100)
 
 
+def test_calibration_counts_the_covered_rows(spark, invented_dir):
+    expected = run_sql(
+        """SELECT gpu_type, level_pct, count(*) FILTER (is_test) AS n_test,
+                  avg(covered) FILTER (NOT is_test) AS train_coverage_pct,
+                  avg(covered) FILTER (is_test) AS test_coverage_pct,
+                  avg(miss * (level_pct / 100 - (miss < 0)::INT)) FILTER (is_test) AS test_loss
+           FROM (SELECT *, actual - forecast AS miss, 100 * (miss <= 1e-6)::INT AS covered
+                 FROM forecasts)
+           GROUP BY ALL""",
+        invented_dir,
+        forecasts=forecasting.linear_quantile_forecast(spark, invented_dir).toArrow(),
+    )
+    assert_same(forecasting.forecast_calibration(spark, invented_dir), expected)
+    assert expected.to_pandas().eval("train_coverage_pct > level_pct - 2").all()
+
+
 def test_boosted_forecasts_beat_the_best_constants(spark, data_dir, split):
     both = beside(forecasting.boosted_quantile_forecast(spark, data_dir), trained(split))
     train = both[~both.is_test]
@@ -143,14 +159,14 @@ def test_folds_train_only_on_labels_already_known(spark, data_dir, split):
                 fold = unchecked.pop((*key, fold_no))
                 assert (fold.n_train, fold.n_test) == (len(train), len(test))
                 assert fold.test_from == test.bucket_start.min()
-                assert fold.cost == approx(test.unit_price.max() * (fold.waste + 19 * fold.shortage))
+                assert fold.cost / test.unit_price.max() == approx(fold.waste + 19 * fold.shortage)
                 assert_least_loss(fold.train_loss, train)
     assert not unchecked
 
 
 def test_the_search_marks_the_least_validation_loss(spark, data_dir, split):
     trials = table_of(forecasting.boosted_parameter_search(spark, data_dir)).groupby(SERIES)
-    searched = {key: train for key, train in split[~split.is_test].groupby(SERIES) if len(train) > 1}
+    searched = {key: own for key, own in split[~split.is_test].groupby(SERIES) if len(own) > 1}
     assert trials.groups.keys() == searched.keys()
     for key, own in trials:
         labels = searched[key][LABEL].to_numpy()
@@ -194,7 +210,7 @@ def test_the_fleet_backtest_prices_the_forecasts_it_writes(spark, data_dir, tmp_
         own = report.loc[tuple(key)]
         assert_priced(own, test, own.unit_price, f"{model}_")
     ok, skipped = report[report.status == "ok"], report[report.status == "skipped"]
-    assert list(ok.best_model) == list(np.where(ok.linear_cost <= ok.boosted_cost, "linear", "boosted"))
+    assert (ok.best_model == np.where(ok.linear_cost <= ok.boosted_cost, "linear", "boosted")).all()
     assert skipped.filter(regex="linear|boosted|best").isna().all(axis=None)
     cheaper = report[["linear_cost", "boosted_cost"]].min(axis=1)
     assert list(report.total_cost) == approx(list(cheaper.groupby("cluster_id").transform("sum")))
@@ -220,11 +236,30 @@ def test_next_day_forecasts_are_the_stored_models_values(spark, data_dir, split,
         assert_least_loss(day.train_loss.max(), history)
 
 
+def test_provisioning_follows_the_forecasts_in_whole_gpus(spark, invented_dir):
+    expected = run_sql(
+        f"""SELECT cluster_id, gpu_type, total_capacity, max(needed)::BIGINT AS peak_gpus,
+                   greatest(peak_gpus, total_capacity) - total_capacity AS missing_gpus,
+                   sum(total_capacity - least(needed, total_capacity)) / 2 AS spare_gpu_hours,
+                   2 * spare_gpu_hours * unit_price AS saving
+            FROM (SELECT *, greatest(ceil(forecast), 0) AS needed FROM forecasts)
+            JOIN gpu_prices USING (gpu_type)
+            LEFT JOIN ({SERIES_CAPACITY}) USING (cluster_id, gpu_type)
+            GROUP BY cluster_id, gpu_type, total_capacity, unit_price""",
+        invented_dir,
+        forecasts=forecasting.next_day_forecast(spark, invented_dir).toArrow(),
+    )
+    assert_same(forecasting.next_day_provisioning(spark, invented_dir), expected)
+
+
 def test_new_forecasts_replace_only_those_for_the_same_buckets(spark, invented, tmp_path):
     def forecast_until(last):
-        own = [r for r in invented["pool_readings"] if (r["cluster_id"], r["gpu_type"]) == (1, "V100")]
-        tables = {**invented, "pool_readings": [r for r in own if r["bucket_start"] <= bucket(last)]}
-        data_dir = write_tables(tmp_path / f"until{last}", **tables)
+        known = [
+            r
+            for r in invented["pool_readings"]
+            if (r["cluster_id"], r["gpu_type"]) == (1, "V100") and r["bucket_start"] <= bucket(last)
+        ]
+        data_dir = write_tables(tmp_path / f"until{last}", **{**invented, "pool_readings": known})
         return forecasting.next_day_forecast(spark, data_dir, str(tmp_path))
 
     morning, evening = forecast_until(595), forecast_until(619)
@@ -250,7 +285,7 @@ def test_the_traced_backtest_and_the_resumable_run_agree(spark, data_dir, tmp_pa
     assert finished.items() <= file_versions(run_dir).items()
 
     report = table_of(backtest.backtest(spark, data_dir, str(tmp_path))).set_index("gpu_type")
-    timeline = table_of(spark.read.parquet(f"{tmp_path}/backtest_timeline.parquet"))
+    timeline = pd.read_parquet(tmp_path / "backtest_timeline.parquet").sort_values("bucket_start")
     features = run_sql(FEATURE_TABLE, data_dir).to_pandas()
     features = features[features.gpu_type.isin(report.index)]
     assert len(forecasts) == 2 * len(features)
@@ -263,11 +298,12 @@ def test_the_traced_backtest_and_the_resumable_run_agree(spark, data_dir, tmp_pa
         assert test.is_test.all() and not train.is_test.any() and train.cost.isna().all()
         assert_priced(summary, test, summary.unit_price, f"{model}_")
         loss = pinball(train[LABEL], train.forecast)
-        assert summary[[f"{model}_train_loss", f"{model}_cost"]].tolist() == approx([loss, test.cost.sum()])
+        assert summary[f"{model}_train_loss"] == approx(loss)
+        assert summary[f"{model}_cost"] == approx(test.cost.sum())
         assert loss <= pinball(train[LABEL], best_constant(train[LABEL]))
         if model == "linear":
             assert_least_loss(loss, train)
-        shown = timeline.query("gpu_type == @pool and model_name == @model").sort_values("bucket_start")
+        shown = timeline.query("gpu_type == @pool and model_name == @model")
         assert list(shown.is_short) == list(test.actual > test.forecast)[-240:]
 
     total = report[["linear_cost", "boosted_cost"]].min(axis=1).sum()

@@ -165,8 +165,8 @@ def test_only_small_steps_are_staggered():
 
 
 def test_every_staggered_tree_lowers_the_training_loss(spark):
-    table = stepped_rows(1500, 0)
-    model = fit_across_tasks(spark.createDataFrame(table), Boosting(n_trees=12, max_depth=2)).first()
+    table, settings = stepped_rows(1500, 0), Boosting(n_trees=12, max_depth=2)
+    model = fit_across_tasks(spark.createDataFrame(table), settings).first()
     x = table[COLUMNS].to_numpy()
     losses = [pinball(table.y, boosted.evaluate(model, x, n_trees)) for n_trees in range(1, 13)]
     assert len(losses) == 12 and (np.diff(losses) < 0).all()

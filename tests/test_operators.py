@@ -96,7 +96,8 @@ def test_quantiles_are_exact(spark, table):
     frame = spark.createDataFrame(table, "key string, value double")
     tally = frame.groupBy("key", "value").agg(F.count("*").alias("weight"))
     fractions = {"least": 0.0, "median": 0.5, "high": 0.95, "greatest": 1.0}
-    found = {key: q for key, *q in rows(quantiles.interpolated_quantiles(tally, ["key"], fractions))}
+    result = quantiles.interpolated_quantiles(tally, ["key"], fractions)
+    found = {key: values for key, *values in rows(result)}
     assert found.keys() == dict(table).keys()
     for key, values in found.items():
         own = [value for k, value in table if k == key]

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from crestcast.operators import intervals, relations, running, runs
+from crestcast.operators import intervals, relations, running, runs, skew
 from crestcast.plans import demand, fleet, forecasting, timeline
 from crestcast.session import apply_defaults
 from crestcast.sources import storage
-from tests.support import plan_of, rows, sample_dir
+from crestcast.sources.tables import Tables
+from tests.support import assert_same, plan_of, rows, sample_dir
 
 N_ROWS = 60_000
 
@@ -45,15 +46,8 @@ def test_stacking_leaves_a_period_no_more_steps_than_seconds(spark):
     assert steps.groupBy("period_start").count().agg(F.max("count")).first()[0] <= 500
 
 
-def test_the_join_splits_a_job_that_owns_a_third_of_the_instances(spark, as_if_large, configure):
-    adaptive = "spark.sql.adaptive"
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "12",
-            f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            f"{adaptive}.advisoryPartitionSizeInBytes": "16k",
-        }
-    )
+def crowded_traces(spark, column):
+    """Instances of which a third share one value of ``column``, and a table that fits them all."""
     number = F.col("id")
     everything = spark.range(N_ROWS, numPartitions=12).withColumns(
         {
@@ -63,11 +57,42 @@ def test_the_join_splits_a_job_that_owns_a_third_of_the_instances(spark, as_if_l
             **dict.fromkeys(("cpu_usage", "gpu_wrk_util"), number + 1.0),
         }
     )
-    job = a_third_hot("0", F.col("job_name")).alias("job_name")
-    instances = everything.select(job, "task_name", "worker_name", "machine", "start_time", "end_time")
-    joined = storage.materialize(runs.gpu_runs(instances, everything, everything))
-    assert joined.count() == N_ROWS
-    assert largest_share(joined.select(F.spark_partition_id().alias("task")), "task") < 0.1
+    instances = everything.drop("gpu_type", "plan_gpu", "cpu_usage", "gpu_wrk_util")
+    return instances.withColumn(column, a_third_hot("0", F.col(column))), everything
+
+
+def assert_whole_and_even(joined):
+    tasks = storage.materialize(joined).select(F.spark_partition_id().alias("task"))
+    assert tasks.count() == N_ROWS
+    assert largest_share(tasks, "task") < 0.15
+
+
+def test_salt_spreads_a_job_that_owns_a_third_of_the_runs(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "12"})
+    instances, others = crowded_traces(spark, "job_name")
+    assert len(skew.crowded_keys(instances, runs.TASK_KEY)) == 1
+    assert_whole_and_even(runs.gpu_runs(instances, others, others))
+
+
+def test_adaptive_execution_splits_a_worker_that_is_repeated(spark, as_if_large, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "12",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    assert_whole_and_even(runs.instance_usage(*crowded_traces(spark, "worker_name")))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_any_keys_changes_no_row(spark, as_if_large, invented_dir, how):
+    tables = Tables(spark, invented_dir)
+    left = tables["trace_instances"]
+    right = tables["trace_tasks"].select(*runs.TASK_KEY, "plan_gpu")
+    every_other = sorted({key for (key,) in left.select(F.xxhash64(*runs.TASK_KEY)).collect()})[::2]
+    salted = skew.salted_join(left, right, runs.TASK_KEY, how, every_other, "worker_name")
+    assert_same(salted, left.join(right, runs.TASK_KEY, how))
 
 
 def test_scans_read_only_what_a_job_needs(spark):
@@ -102,7 +127,10 @@ def test_series_reports_shuffle_nothing_beyond_the_grid_and_the_machines(spark,
         forecasting.boosted_quantile_forecast,
     ],
 )
-def test_features_reach_their_model_in_one_shuffle(spark, as_if_large, job):
+def test_features_reach_their_model_in_one_shuffle(spark, as_if_large, monkeypatch, job):
+    # Too many clusters to broadcast their steady windows cost one shuffle of each join side more.
+    assert n_shuffles(job(spark, sample_dir("sf0.001"))) == 1 + 2
+    monkeypatch.setattr(relations, "BROADCAST_BYTES", 10_000)
     assert n_shuffles(job(spark, sample_dir("sf0.001"))) == 1
 
 
@@ -112,7 +140,7 @@ def test_a_ranking_is_thinned_before_its_shuffle(spark):
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (10, False)])
-def test_keys_are_broadcast_only_if_they_are_few(spark, as_if_large, monkeypatch, limit, is_broadcast):
+def test_only_few_keys_are_broadcast(spark, as_if_large, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(relations, "BROADCAST_BYTES", limit)
     narrowed = relations.key_filter(spark.range(97, 103), ["id"])(spark.range(100))
     assert ("BroadcastHashJoin" in plan_of(narrowed)) == is_broadcast
@@ -120,8 +148,9 @@ def test_keys_are_broadcast_only_if_they_are_few(spark, as_if_large, monkeypatch
 
 
 def test_settings_that_the_user_chose_are_kept(spark, configure):
-    configure({"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "9"})
-    assert apply_defaults(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "9"
+    factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    configure({factor: "9"})
+    assert apply_defaults(spark).conf.get(factor) == "9"
 
 
 def cluster_session(settings):

@@ -45,8 +45,8 @@ def test_a_failed_or_unmarked_write_is_invisible_and_can_be_repeated(table, batc
     table.write(batch(("a", 1)), "first")
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.write(batch(("a", 2)).withColumn("value", F.raise_error("lost").cast(LONG)), "second")
-    unmarked = batch(("a", 2)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/00000003-second")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    batch(("a", 2)).write.options(**unmarked).parquet(f"{table.path}/00000003-second")
     assert (rows(table.read()), table.has("second")) == ([("a", 1)], False)
     table.write(batch(("a", 3)), "second")
     assert rows(table.read()) == [("a", 3)]
@@ -91,7 +91,8 @@ def test_deliveries_replace_whole_rows_and_set_unusable_lines_aside(spark, tmp_p
     running = [("j", "t", "n", "w1", "i", "running", 1.0, None, "m")]
     table.start(spark.createDataFrame(running, TABLES["trace_instances"]))
     # The delivered lines, two of them unusable, are made up for the test.
-    assert deliver("monday", "j,t,n,w2,i,ok,1,9,m", "j,t,n,w2,i,ok,1,5,m", "j,t,n,NA,i,,,,", "x") == [
+    first_lines = ["j,t,n,w2,i,ok,1,9,m", "j,t,n,w2,i,ok,1,5,m", "j,t,n,NA,i,,,,", "x"]
+    assert deliver("monday", *first_lines) == [
         ("w1", None, "m", "kept"),
         ("w2", 5, "m", "inserted"),
     ]
@@ -135,4 +136,5 @@ def test_forecasts_in_force_do_not_depend_on_the_batches(spark, invented_dir, tm
     expected = run_sql(CURRENT_FORECAST_UPSERT, invented_dir)
     log = Tables(spark, invented_dir)["forecast_log"]
     incremental.ForecastTable(spark, str(tmp_path)).apply(log.where("forecast_id > 3000"), "ahead")
-    assert_same(incremental.current_forecast_upsert(spark, invented_dir, str(tmp_path), 3), expected)
+    replayed = incremental.current_forecast_upsert(spark, invented_dir, str(tmp_path), n_batches=3)
+    assert_same(replayed, expected)

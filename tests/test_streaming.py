@@ -64,7 +64,7 @@ def test_streamed_forecasts_are_the_stored_models_values(spark, invented, invent
         models=linear_quantile_fit(spark, invented_dir).drop("n_train", "train_loss").toArrow(),
     )
     assert expected.num_rows > 1000
-    assert_same(readings.stream_peak_scoring(spark, invented_dir, str(tmp_path / "whole")), expected)
+    assert_same(readings.stream_peak_scoring(spark, invented_dir, f"{tmp_path}/whole"), expected)
 
     def run(data_dir):
         models = spark.read.parquet(f"{tmp_path}/whole/scoring_models.parquet")

@@ -52,8 +52,9 @@ def test_only_ascii_decimals_are_numbers(spark):
     good = {"8": 8, " 8.0e+00 ": 8, "-.5": -0.5, "+1.": 1, '"2E1"': 20, "nan": None, '""': None}
     bad = ["Infinity", "1d", "0x10", "1e", ".", "1 2", "٣", " ", " NA", "\t1", "1_000", "1 "]
     lines = machine_lines(spark, [f"m,T4,1,2,{field}" for field in (*good, *bad)])
-    assert rows(accepted_rows(lines, "machines"), "line_id", "cap_gpu") == [*enumerate(good.values())]
-    assert rows(rejected_lines(lines), "reason", "bad_column") == [("bad_number", "cap_gpu")] * len(bad)
+    accepted, rejected = accepted_rows(lines, "machines"), rejected_lines(lines)
+    assert rows(accepted, "line_id", "cap_gpu") == list(enumerate(good.values()))
+    assert rows(rejected, "reason", "bad_column") == [("bad_number", "cap_gpu")] * len(bad)
 
 
 def test_a_rejection_names_the_first_fault(spark):
