@@ -1,5 +1,5 @@
 """Quantile forecasters.
 
 MLlib has no quantile loss and fits one model at a time, while a fleet needs one per series. So
-Spark groups the rows and keeps the models as DataFrames, and NumPy does the arithmetic inside a task.
+Spark groups the rows and keeps the models as DataFrames, and NumPy does the arithmetic in a task.
 """

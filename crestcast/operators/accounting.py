@@ -8,7 +8,7 @@ from crestcast.functions.units import excess, percent_of, percent_to_gpus
 from crestcast.operators.costs import TIE_DECIMALS, with_prices
 from crestcast.operators.intervals import cut_into_days
 from crestcast.operators.relations import sums_of, top_per_key
-from crestcast.operators.runs import with_owner
+from crestcast.operators.runs import UNKNOWN_USER, job_owners
 from crestcast.sources.storage import materialize
 
 WASTEFUL_JOBS = 20
@@ -45,7 +45,9 @@ def daily_gpu_hours(runs: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
 def user_waste_cost(runs: DataFrame, jobs: DataFrame, prices: DataFrame) -> DataFrame:
     """GPU-hours per user and pool, and the price of the wasted ones where the pool has a price."""
     by_user = (
-        with_owner(job_hours(runs), jobs)
+        job_hours(runs)
+        .join(job_owners(jobs), "job_name", "left")
+        .fillna({"user_name": UNKNOWN_USER})
         .groupBy("user_name", "gpu_type")
         .agg(*sums_of("n_runs", "reserved_gpu_hours", "used_gpu_hours", "wasted_gpu_hours"))
     )

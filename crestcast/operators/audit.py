@@ -12,7 +12,7 @@ from crestcast.operators.accounting import gpu_hours
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.runs import TASK_KEY, gpu_tasks, instance_plans
 from crestcast.operators.series import gap_after
-from crestcast.operators.skew import crowded_keys
+from crestcast.operators.skew import salted_join
 from crestcast.sources.schemas import NUMBER, SERIES
 
 # The columns that should identify a row, and the table whose key each row should name.
@@ -96,10 +96,10 @@ def uncounted_reservations(instances: DataFrame, sensors: DataFrame, tasks: Data
         .otherwise("unmeasured")
     )
     plans = gpu_tasks(tasks).select(*TASK_KEY, "gpu_type", "plan_gpu")
+    checked = salted_join(instances, measured, ["worker_name"], "left", right_is_unique=True)
     by_fate = (
-        instance_plans(instances, plans, crowded_keys(instances, TASK_KEY))
+        instance_plans(checked, plans, instances)
         .where(F.col("plan_gpu").isNotNull())
-        .join(measured, "worker_name", "left")
         .groupBy("gpu_type", fate.alias("fate"))
         .agg(
             F.count("*").alias("n_instances"),

@@ -1,41 +1,44 @@
 """Joining the traces into runs on GPUs and stays in the queue.
 
 Keys compare exactly and null keys match nothing. Nothing is deduplicated, so repeated keys multiply
-rows; ``audit`` counts how often. An always-on job can own much of a trace, so the join of instances
-to tasks is salted. The other joins are skewed only by repeats, which adaptive execution splits.
+rows; ``audit`` counts how often. One job or one repeated row can make up much of a trace, so every
+join is salted where it needs to be.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.units import pool_name
-from crestcast.operators.skew import crowded_keys, salted_join
+from crestcast.operators.skew import salted_join
 
 TASK_KEY = ["job_name", "task_name"]
 UNKNOWN_USER = "unknown"
 
 
 def instance_usage(instances: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Add each instance's measurements. An unmeasured instance drops out."""
+    """The instances that have both times, with their measurements. Unmeasured ones drop out."""
+    complete = instances.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     measurements = sensors.select("worker_name", "cpu_usage", "gpu_wrk_util")
-    return instances.join(measurements, "worker_name")
+    return salted_join(complete, measurements, ["worker_name"], "inner", left_source=instances)
 
 
-def instance_plans(instances: DataFrame, plans: DataFrame, crowded: Sequence[int]) -> DataFrame:
-    """Add the columns of each instance's task, null if it has none. See ``skew.crowded_keys``."""
-    return salted_join(instances, plans, TASK_KEY, "left", crowded, spread_by="worker_name")
+def instance_plans(rows: DataFrame, plans: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Add its task's ``plans``, or nulls, to each row of a salted join of the ``sources``."""
+    keys = reduce(DataFrame.union, (source.select(TASK_KEY) for source in sources))
+    spread_by = ["worker_name", "salt"]
+    return salted_join(rows, plans, TASK_KEY, "left", spread_by=spread_by, left_source=keys)
 
 
 def gpu_runs(
     instances: DataFrame, sensors: DataFrame, tasks: DataFrame, task_columns: Sequence[str] = ()
 ) -> DataFrame:
     """The measured instances with both times that reserved or used a GPU. Amounts keep nulls."""
-    complete = instances.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     plans = tasks.select(*TASK_KEY, "plan_gpu", "gpu_type", *task_columns)
     return (
-        instance_plans(instance_usage(complete, sensors), plans, crowded_keys(instances, TASK_KEY))
+        instance_plans(instance_usage(instances, sensors), plans, instances, sensors)
         .where((F.col("plan_gpu") > 0) | (F.col("gpu_wrk_util") > 0))
         .select(
             *TASK_KEY,
@@ -70,14 +73,17 @@ def queue_spans(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
     """
     submissions = jobs.select("job_name", F.col("start_time").alias("submit_time"))
     wait = (F.col("start_time") - F.col("submit_time")).alias("wait_seconds")
-    return (
-        gpu_tasks(tasks)
-        .join(submissions, "job_name", "left")
-        .select(*TASK_KEY, "gpu_type", "plan_gpu", "submit_time", "start_time", wait)
-    )
+    submitted = salted_join(gpu_tasks(tasks), submissions, ["job_name"], "left")
+    return submitted.select(*TASK_KEY, "gpu_type", "plan_gpu", "submit_time", "start_time", wait)
+
+
+def job_owners(jobs: DataFrame) -> DataFrame:
+    """One ``user_name`` per job, the least one listed, so that joining it multiplies no row."""
+    return jobs.groupBy("job_name").agg(F.min("user_name").alias("user_name"))
 
 
-def with_owner(rows: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add the job's ``user_name``: the least one listed for it, so that no row is multiplied."""
-    owners = jobs.groupBy("job_name").agg(F.min("user_name").alias("user_name"))
-    return rows.join(owners, "job_name", "left").fillna({"user_name": UNKNOWN_USER})
+def owned_gpu_tasks(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The plans of the ``gpu_tasks`` with their job's ``user_name``."""
+    plans = gpu_tasks(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type")
+    owned = salted_join(plans, job_owners(jobs), ["job_name"], "left", right_is_unique=True)
+    return owned.drop("salt").fillna({"user_name": UNKNOWN_USER})

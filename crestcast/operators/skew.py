@@ -1,35 +1,31 @@
-"""Joining a table in which one key may own a large share of the rows."""
+"""Joins in which one key may own a large share of either side.
+
+Adaptive execution alone is not enough for these. It cannot split the right side of a left join, and
+it judges partitions by their compressed size, in which repeated rows barely show.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crestcast.session import task_count
+from crestcast.sources.storage import run_together
 
-# A table with fewer bytes of keys than this is no burden even to a single task.
-LEAST_BYTES_TO_SAMPLE = 16 * 1024 * 1024
-
-_SAMPLE_FRACTION = 0.01
+_SAMPLE_FRACTION = 0.005
 _MOST_CROWDED_KEYS = 100
 _SALTS_PER_TASK = 8
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that, by a sample, would each fill more than half a task.
-
-    Adaptive execution judges partitions by their compressed size, and rows that share a long key
-    compress well enough to slip through. The result only steers the placement of rows: a key that
-    is missed, or not among the hundred largest, is joined in full like any other.
-    """
-    key_rows = rows.select(*keys)
-    if _estimated_bytes(key_rows) < LEAST_BYTES_TO_SAMPLE:
-        return []
-    hashes = key_rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    counts = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash")
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The largest keys that, judging by a sample, would each fill more than half a task."""
+    sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.struct(*keys).alias("key"))
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
     largest = dict(counts.take(_MOST_CROWDED_KEYS + 1))
     half_a_task = largest.pop(None, 0) / task_count(rows.sparkSession) / 2
-    return [key for key, count in largest.items() if count > half_a_task]
+    return [key for key, count in largest.items() if count > max(half_a_task, 1)]
 
 
 def salted_join(
@@ -37,24 +33,58 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    crowded: Sequence[int],
-    spread_by: str,
+    *,
+    spread_by: Sequence[str] = (),
+    left_source: DataFrame | None = None,
+    right_is_unique: bool = False,
 ) -> DataFrame:
-    """An inner or left join that spreads the left rows of the ``crowded_keys`` over all tasks.
+    """An inner or left join that spreads the ``crowded_keys`` of either side over many tasks.
 
-    Their matches on the right are repeated once per salt. The salt comes from the column
-    ``spread_by`` and, to part exact copies, from the task that holds the row. It is not random, so
-    a task that is run again sends its rows the same way.
+    A crowded key's rows get one salt each, and their matches are repeated for every salt. The
+    sample only steers where rows go: a key that it misses is joined in full like any other.
+
+    The salt comes from the task that holds a row, which parts even exact copies, and from the left
+    columns ``spread_by``. It is not random, so a task that runs again sends its rows the same way.
+    The result keeps it as ``salt``, for a following join to spread by.
+
+    Sampling computes a side once more. To spare that for a derived side, name a ``left_source``
+    with much the same keys, or state that the ``right_is_unique``.
     """
-    if not crowded:
-        return left.join(right, list(keys), how)
-    is_crowded = F.xxhash64(*keys).isin(*crowded)
-    n_salts = F.when(is_crowded, task_count(left.sparkSession) * _SALTS_PER_TASK).otherwise(1)
-    one_salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted = left.withColumn("salt", one_salt)
-    return salted.join(right.withColumn("salt", every_salt), [*keys, "salt"], how).drop("salt")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    of_left = of_right = []
+    if not _will_be_broadcast(right):
+        sides = [
+            left if left_source is None else left_source,
+            right.limit(0) if right_is_unique else right.dropna(subset=list(keys)),
+        ]
+        of_left, of_right = run_together(left.sparkSession, partial(crowded_keys, keys=keys), sides)
+    if not of_left and not of_right:
+        return left.join(right, list(keys), how).withColumn("salt", F.lit(0))
+
+    key_type = left.select(*keys).schema.toNullable()
+    left_is_crowded = _is_one_of(of_left, key_type)
+    right_is_crowded = _is_one_of(of_right, key_type) & ~left_is_crowded
+    n_salts = task_count(left.sparkSession) * _SALTS_PER_TASK
+
+    def salted(rows: DataFrame, is_spread: Column, is_repeated: Column, *by: str) -> DataFrame:
+        own = F.when(is_spread, F.pmod(F.hash(F.spark_partition_id(), *by), n_salts)).otherwise(0)
+        last = F.when(is_repeated, n_salts - 1).otherwise(F.col("salt"))
+        return rows.withColumn("salt", own).withColumn("salt", F.explode(F.sequence("salt", last)))
+
+    joined = salted(left, left_is_crowded, right_is_crowded, *spread_by).join(
+        salted(right, right_is_crowded, left_is_crowded).withColumn("matched", F.lit(True)),
+        [*keys, "salt"],
+        how,
+    )
+    # A key that is crowded on the right has matches, though perhaps not under every salt.
+    return joined.where(F.col("matched") | ~right_is_crowded).drop("matched")
+
+
+def _is_one_of(keys: Sequence[Row], key_type: StructType) -> Column:
+    literals = [F.struct(*map(F.lit, key)).cast(key_type) for key in keys]
+    return F.struct(*key_type.names).isin(literals) if keys else F.lit(False)
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check lets it join ``rows`` without shuffling by key."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

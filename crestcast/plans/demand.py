@@ -6,6 +6,7 @@ from crestcast.operators import accounting, demand, queueing, runs, sketches
 from crestcast.operators.capacity import total_capacity
 from crestcast.plans.timeline import runs_of, spans_of
 from crestcast.sources.schemas import POOL
+from crestcast.sources.storage import materialize
 from crestcast.sources.tables import Tables
 
 
@@ -34,7 +35,7 @@ def user_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most GPUs that each user ever held at once in each pool, as a basis for quotas."""
     tables = Tables(spark, data_dir)
     # Only runs with a task hold a reservation, so owners are joined to the far fewer tasks.
-    owned = runs.with_owner(runs.gpu_tasks(tables["trace_tasks"]), tables["trace_jobs"])
+    owned = materialize(runs.owned_gpu_tasks(tables["trace_tasks"], tables["trace_jobs"]))
     held = runs.gpu_runs(tables["trace_instances"], tables["trace_sensors"], owned, ["user_name"])
     return demand.peak_demand(runs.lasting_runs(held), ["user_name", *POOL])
 

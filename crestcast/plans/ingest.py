@@ -36,7 +36,7 @@ def load_trace_files(spark: SparkSession, files_dir: str, output_dir: str) -> In
     def load(kind: str) -> None:
         try:
             profiles[kind] = _load_kind(spark, files_dir, output_dir, kind)
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, FileExistsError) as error:
             log.error("could not load the %s: %s", kind, error)
             failures[kind] = error
 

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
-    # A repeated key can own a third of a table. Adaptive execution splits its join partition
-    # over many tasks, and these thresholds make it do so well before Spark's own would.
+    # The largest keys are salted. Adaptive execution evens out the rest, and these thresholds make
+    # it do so well before Spark's own would.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -45,6 +45,6 @@ def build_session(
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that is heavy in computation but light in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to spread work over: the chosen shuffle partitions, and at least all cores."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

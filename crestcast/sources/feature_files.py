@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crestcast.functions.clock import LOCAL_ZONE
 from crestcast.sources.schemas import INT, NUMBER, POOL, TABLES, TEXT, schema_of
+from crestcast.sources.storage import replacing
 from crestcast.sources.trace_files import CSV_DIALECT
 
 FEATURE_FILE = "features.csv"
@@ -32,11 +33,10 @@ def write_features(
     features: DataFrame, folder: str, keys: Sequence[str] = POOL, zone: str = LOCAL_ZONE
 ) -> str:
     """Write ``features.csv`` into ``folder``, in place of an earlier one, and return its path."""
-    path = f"{folder}/{FEATURE_FILE}"
     in_file_order = features.select(F.col("bucket_start").alias("datetime"), *keys, *VALUE_COLUMNS)
-    writer = in_file_order.write.mode("overwrite").options(timeZone=zone, **CSV_DIALECT)
-    writer.csv(path, header=True, timestampFormat=DATETIME_FORMAT)
-    return path
+    writer = replacing(in_file_order, folder, FEATURE_FILE).options(**CSV_DIALECT)
+    writer.save(format="csv", header=True, timeZone=zone, timestampFormat=DATETIME_FORMAT)
+    return f"{folder}/{FEATURE_FILE}"
 
 
 def scan_features(spark: SparkSession, path: str, keys: Sequence[str] = POOL) -> DataFrame:

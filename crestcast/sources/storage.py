@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
@@ -68,6 +68,21 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def replacing(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
+    """A writer for the output ``name`` in ``folder`` that replaces only this library's own work.
+
+    A hidden marker beside the output records who wrote it. Anything else of that name, such as an
+    input table in the same folder, makes the write fail instead of being lost.
+    """
+    file_system, marker = _locate(rows.sparkSession, f"{folder}/.{name}.crestcast")
+    _, target = _locate(rows.sparkSession, f"{folder}/{name}")
+    if not file_system.exists(marker):
+        if file_system.exists(target):
+            raise FileExistsError(f"{folder}/{name} is not an earlier output; use another folder")
+        file_system.createNewFile(marker)
+    return rows.write.mode("overwrite").option("path", f"{folder}/{name}")
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -79,9 +94,8 @@ def run_together(
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as ``<name>.parquet``, in place of an earlier output, and read them back."""
-    path = f"{folder}/{name}.parquet"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    replacing(rows, folder, f"{name}.parquet").save(format="parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}.parquet")
 
 
 def write_once(

@@ -1,6 +1,7 @@
 """Traces as a cluster exports them: headerless CSV, one kind of record per file."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,17 @@ CSV_DIALECT = {
 
 
 class TraceFiles(Tables):
-    """The five traces read from a folder of CSV files. Lines that do not fit are left out."""
+    """The five traces read from a folder of CSV files. Lines that do not fit are left out.
+
+    Jobs read a trace several times, so each is parsed once, when it is first asked for.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._parse = cache(lambda kind: storage.materialize(scan_trace(spark, folder, kind)))
 
     def __getitem__(self, table: str) -> DataFrame:
-        return scan_trace(self.spark, self.folder, table.removeprefix("trace_"))
+        return self._parse(table.removeprefix("trace_"))
 
 
 def read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -94,11 +102,11 @@ def _by_kind(choices: Mapping[str, Column]) -> Column:
 
 def land_lines(lines: DataFrame, folder: str) -> str:
     """Write delivered lines as files by kind, unless that is done. Returns the files' folder."""
-    spark, landing = lines.sparkSession, f"{folder}/landing"
+    spark, landing = lines.sparkSession, f"{folder}/delivery"
     if not storage.is_finished(spark, landing):
         known = lines.where(F.col("file_kind").isin(*TRACES) & F.col("line_text").isNotNull())
-        by_kind = known.select("file_kind", "line_text").write.partitionBy("file_kind")
-        by_kind.mode("overwrite").text(landing)
+        writer = storage.replacing(known.select("file_kind", "line_text"), folder, "delivery")
+        writer.save(format="text", partitionBy="file_kind")
     for kind in TRACES:
         storage.make_folder(spark, f"{landing}/file_kind={kind}")
     return landing
@@ -109,9 +117,9 @@ def land_traces(traces: Tables, folder: str) -> str:
     spark, landing = traces.spark, f"{folder}/landing"
 
     def land(kind: str) -> None:
-        path = f"{landing}/{kind}.csv"
-        if not storage.is_finished(spark, path):
-            traces[f"trace_{kind}"].write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+        if not storage.is_finished(spark, f"{landing}/{kind}.csv"):
+            writer = storage.replacing(traces[f"trace_{kind}"], landing, f"{kind}.csv")
+            writer.save(format="csv", **CSV_DIALECT)
 
     storage.run_together(spark, land, TRACES)
     return landing

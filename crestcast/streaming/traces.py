@@ -1,7 +1,7 @@
 """Live tables over the trace feeds.
 
-The joins run inside each micro-batch rather than as stateful operators, because only there can
-adaptive execution split a crowded job or worker name.
+The joins run inside each micro-batch rather than as stateful operators, because only there can a
+crowded job or worker name be spread over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,7 @@ from crestcast.functions.units import gpus_to_grains, grains_to_gpus, percent_to
 from crestcast.operators import runs
 from crestcast.operators.relations import key_filter, rows_of, sums_of
 from crestcast.operators.running import up_to_row
+from crestcast.operators.skew import salted_join
 from crestcast.sources.schemas import INSTANT, LONG, NUMBER, POOL, TEXT, schema_of
 from crestcast.sources.storage import materialize, output_folder
 from crestcast.sources.stored import BatchLog, KeyedTable
@@ -143,7 +144,7 @@ def _pairs(with_runs: DataFrame, with_measurements: DataFrame) -> DataFrame:
     is_run = F.col("is_run")
     measurements = with_measurements.where(~is_run).select("worker_name", *_MEASURED_COLUMNS)
     complete = with_runs.where(is_run).select("worker_name", *_RUN_COLUMNS)
-    return complete.join(measurements, "worker_name")
+    return salted_join(complete, measurements, ["worker_name"], "inner")
 
 
 def stream_pool_usage(

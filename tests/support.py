@@ -13,16 +13,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from crestcast.operators import relations, skew
+from crestcast.operators import relations
 from crestcast.sources.schemas import TABLES
 from crestcast.sources.stored import BatchLog
 
 # Monday 2025-03-03 00:00 in Asia/Shanghai, in epoch seconds.
 MONDAY = 1_740_931_200
 
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 def sample_dir(scale: str) -> str:
     """One of the folders of sample tables."""
@@ -86,11 +90,7 @@ def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with (
-        configured(spark, settings),
-        patch.object(skew, "LEAST_BYTES_TO_SAMPLE", 0),
-        patch.object(relations, "BROADCAST_BYTES", -1),
-    ):
+    with configured(spark, settings), patch.object(relations, "BROADCAST_BYTES", -1):
         yield
 
 

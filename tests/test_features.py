@@ -1,8 +1,6 @@
 import logging
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from crestcast.operators import features, series
 from crestcast.plans.feature_build import build_feature_file
@@ -10,7 +8,7 @@ from crestcast.plans.feature_build_sql import FEATURE_TABLE
 from crestcast.sources.feature_files import VALUE_COLUMNS, scan_features, write_features
 from crestcast.sources.schemas import INSTANT, POOL, SERIES, TABLES, TEXT, schema_of
 from crestcast.sources.tables import Tables
-from tests.support import bucket, rows, run_sql, write_tables
+from tests.support import SPARK_ERRORS, bucket, rows, run_sql, write_tables
 
 FEATURE_SCHEMA = schema_of(gpu_type=TEXT, bucket_start=INSTANT, **VALUE_COLUMNS)
 
@@ -61,10 +59,17 @@ def test_the_feature_file_keeps_every_name_and_digit_and_is_replaced(spark, tmp_
     assert rows(read_back.select("datetime_text").distinct()) == [("2025-03-03 08:30:00+08:00",)]
 
 
+def test_somebody_elses_file_is_never_replaced(spark, tmp_path):
+    (tmp_path / "features.csv").write_text("notes")
+    with pytest.raises(FileExistsError):
+        write_features(spark.createDataFrame([], FEATURE_SCHEMA), str(tmp_path))
+    assert (tmp_path / "features.csv").read_text() == "notes"
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     header = ",".join(["datetime", *POOL, *reversed(VALUE_COLUMNS)])
     (tmp_path / "f.csv").write_text(f"{header}\n2025-03-03 08:30:00+08:00,T4{',1' * 9}\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="header"):
+    with pytest.raises(SPARK_ERRORS, match="header"):
         scan_features(spark, str(tmp_path / "f.csv")).collect()
 
 

@@ -17,7 +17,7 @@ from crestcast.sources.storage import materialize
 from crestcast.sources.stored import KeyedTable
 from tests.losses import best_constant, near_least_loss, pinball, with_intercept
 from tests.support import (
-    Stopped,
+    SPARK_ERRORS,
     assert_same,
     bucket,
     file_versions,
@@ -270,16 +270,16 @@ def test_new_forecasts_replace_only_those_for_the_same_buckets(spark, invented,
 
 
 def test_the_traced_backtest_and_the_resumable_run_agree(spark, data_dir, tmp_path, monkeypatch):
-    def stop(*_):
-        raise Stopped
+    def failing(*arguments, whole=evaluation.both_forecasts):
+        return whole(*arguments).where("assert_true(gpu_type != 'T4') is null")
 
     run_dir = tmp_path / "run"
-    with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(evaluation, "both_forecasts", stop)
+    with monkeypatch.context() as patched, pytest.raises(SPARK_ERRORS):
+        patched.setattr(evaluation, "both_forecasts", failing)
         backtest.trace_to_cost_run(spark, data_dir, str(run_dir))
-    finished = file_versions(run_dir)
+    finished = file_versions(run_dir / "landing") | file_versions(run_dir / "features.csv")
     # What a write that was cut off might leave behind, made up for the test.
-    (run_dir / "forecasts.parquet").mkdir()
+    (run_dir / "forecasts.parquet").mkdir(exist_ok=True)
     (run_dir / "forecasts.parquet" / "part-0.parquet").write_text("PAR1")
     forecasts = table_of(backtest.trace_to_cost_run(spark, data_dir, str(run_dir)))
     assert finished.items() <= file_versions(run_dir).items()

@@ -10,6 +10,7 @@ from crestcast.operators import intervals, relations, running, runs, skew
 from crestcast.plans import demand, fleet, forecasting, timeline
 from crestcast.session import apply_defaults
 from crestcast.sources import storage
+from crestcast.sources.schemas import TABLES
 from crestcast.sources.tables import Tables
 from tests.support import assert_same, plan_of, rows, sample_dir
 
@@ -46,52 +47,65 @@ def test_stacking_leaves_a_period_no_more_steps_than_seconds(spark):
     assert steps.groupBy("period_start").count().agg(F.max("count")).first()[0] <= 500
 
 
-def crowded_traces(spark, column):
-    """Instances of which a third share one value of ``column``, and a table that fits them all."""
-    number = F.col("id")
-    everything = spark.range(N_ROWS, numPartitions=12).withColumns(
-        {
-            **dict.fromkeys(("job_name", "worker_name", "machine"), number.cast("string")),
-            **dict.fromkeys(("task_name", "gpu_type"), (number * 0).cast("string")),
-            **dict.fromkeys(("start_time", "end_time", "plan_gpu"), number + 1.0),
-            **dict.fromkeys(("cpu_usage", "gpu_wrk_util"), number + 1.0),
-        }
-    )
-    instances = everything.drop("gpu_type", "plan_gpu", "cpu_usage", "gpu_wrk_util")
-    return instances.withColumn(column, a_third_hot("0", F.col(column))), everything
+def one_row_per_key(spark, table, copies=False):
+    """A trace table with every key once, or with a third of its rows being copies of one."""
+    number = a_third_hot(0, F.col("id")) if copies else F.col("id")
+    columns = [(number + 1).cast(column.dataType).alias(column.name) for column in TABLES[table]]
+    return spark.range(N_ROWS, numPartitions=48).select(columns)
 
 
-def assert_whole_and_even(joined):
+def assert_even(joined, n_rows):
     tasks = storage.materialize(joined).select(F.spark_partition_id().alias("task"))
-    assert tasks.count() == N_ROWS
+    assert tasks.count() == n_rows
     assert largest_share(tasks, "task") < 0.15
 
 
-def test_salt_spreads_a_job_that_owns_a_third_of_the_runs(spark, as_if_large, configure):
+@pytest.fixture
+def twelve_tasks(as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "12"})
-    instances, others = crowded_traces(spark, "job_name")
-    assert len(skew.crowded_keys(instances, runs.TASK_KEY)) == 1
-    assert_whole_and_even(runs.gpu_runs(instances, others, others))
-
-
-def test_adaptive_execution_splits_a_worker_that_is_repeated(spark, as_if_large, configure):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "12",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        }
+
+
+def test_a_job_that_owns_a_third_of_the_runs_is_spread(spark, twelve_tasks):
+    instances, sensors, tasks = (
+        one_row_per_key(spark, f"trace_{kind}") for kind in ("instances", "sensors", "tasks")
     )
-    assert_whole_and_even(runs.instance_usage(*crowded_traces(spark, "worker_name")))
+    is_hot = F.col("start_time") % 3 == 0
+    one_job = {key: F.when(is_hot, "1").otherwise(F.col(key)) for key in runs.TASK_KEY}
+    assert_even(runs.gpu_runs(instances.withColumns(one_job), sensors, tasks), N_ROWS)
+
+
+@pytest.mark.parametrize("side, n_unmatched", [("tasks", 0), ("jobs", N_ROWS // 3 - 1)])
+def test_copies_on_either_side_of_a_left_join_are_spread(spark, twelve_tasks, side, n_unmatched):
+    tables = (one_row_per_key(spark, f"trace_{kind}", kind == side) for kind in ("tasks", "jobs"))
+    assert_even(runs.queue_spans(*tables), N_ROWS + n_unmatched)
+
+
+@pytest.mark.parametrize("side", ["instances", "sensors"])
+def test_the_copies_of_a_worker_are_spread(spark, twelve_tasks, side):
+    kinds = ("instances", "sensors")
+    tables = (one_row_per_key(spark, f"trace_{kind}", kind == side) for kind in kinds)
+    assert_even(runs.instance_usage(*tables), N_ROWS)
+
+
+@pytest.mark.parametrize(
+    "side, n_unmatched", [("instances", 0), ("sensors", 0), ("tasks", N_ROWS // 3 - 1)]
+)
+def test_copies_stay_spread_through_both_joins(spark, twelve_tasks, side, n_unmatched):
+    kinds = ("instances", "sensors", "tasks")
+    tables = (one_row_per_key(spark, f"trace_{kind}", kind == side) for kind in kinds)
+    assert_even(runs.gpu_runs(*tables), N_ROWS + n_unmatched)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salting_any_keys_changes_no_row(spark, as_if_large, invented_dir, how):
+def test_salting_any_keys_changes_no_row(spark, as_if_large, invented_dir, monkeypatch, how):
+    def every_other_key(table, keys):
+        return table.select(keys).distinct().collect()[::2]
+
+    monkeypatch.setattr(skew, "crowded_keys", every_other_key)
     tables = Tables(spark, invented_dir)
     left = tables["trace_instances"]
     right = tables["trace_tasks"].select(*runs.TASK_KEY, "plan_gpu")
-    every_other = sorted({key for (key,) in left.select(F.xxhash64(*runs.TASK_KEY)).collect()})[::2]
-    salted = skew.salted_join(left, right, runs.TASK_KEY, how, every_other, "worker_name")
+    salted = skew.salted_join(left, right, runs.TASK_KEY, how, spread_by=["worker_name"])
     assert_same(salted, left.join(right, runs.TASK_KEY, how))
 
 

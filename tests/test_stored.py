@@ -1,6 +1,4 @@
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crestcast.operators import events
@@ -10,7 +8,16 @@ from crestcast.plans.timeline_sql import POOL_GRID
 from crestcast.sources import stored
 from crestcast.sources.schemas import LONG, TABLES, TEXT, schema_of
 from crestcast.sources.tables import Tables
-from tests.support import MONDAY, Stopped, assert_same, file_versions, rows, run_sql, stop_at
+from tests.support import (
+    MONDAY,
+    SPARK_ERRORS,
+    Stopped,
+    assert_same,
+    file_versions,
+    rows,
+    run_sql,
+    stop_at,
+)
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
 
@@ -43,7 +50,7 @@ def test_a_label_is_applied_once(table, batch):
 
 def test_a_failed_or_unmarked_write_is_invisible_and_can_be_repeated(table, batch, tmp_path):
     table.write(batch(("a", 1)), "first")
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises(SPARK_ERRORS):
         table.write(batch(("a", 2)).withColumn("value", F.raise_error("lost").cast(LONG)), "second")
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
     batch(("a", 2)).write.options(**unmarked).parquet(f"{table.path}/00000003-second")

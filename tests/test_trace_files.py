@@ -97,7 +97,8 @@ def test_a_failing_kind_stops_no_other_and_a_rerun_loads_only_that(spark, tmp_pa
     assert "could not load the sensors" in caplog.text
     counts = first.profile.select("file_kind", "n_rows", "n_rejected").distinct()
     assert rows(counts) == [("instances", 1, 1), ("jobs", 1, 1), ("tasks", 1, 1)]
-    assert rows(spark.read.parquet(f"{output}/quarantine/jobs.parquet"), "line_text") == [("broken",)]
+    quarantined = spark.read.parquet(f"{output}/quarantine/jobs.parquet")
+    assert rows(quarantined, "line_text") == [("broken",)]
 
     loaded = file_versions(output / "trace_jobs.parquet")
     (files / "sensors.csv.gz").write_bytes(gzip.compress(ONE_LINE_EACH["sensors"].encode()))
