@@ -12,13 +12,15 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from crestcast.functions.cost import SERVICE_LEVEL_PCT
 from crestcast.models import trees
-from crestcast.models.groups import Sample, fit_each
+from crestcast.models.groups import Sample, fit_each, matrix
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.sources.schemas import INT, NUMBER, schema_of
 
@@ -83,6 +85,28 @@ def fit(
     return fit_each(train, keys, learner, MODEL_SCHEMA, features, label)
 
 
+def predict(
+    models: DataFrame, rows: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """The rows whose key has a model, with its ``forecast``. They meet it in one task per key."""
+    schema = StructType([*rows.schema, *schema_of(forecast=NUMBER)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def score(own_rows: pa.Table, own_models: pa.Table) -> pa.Table:
+        if not len(own_rows) or not len(own_models):
+            return arrow_schema.empty_table()
+        [model] = as_mappings(own_models)
+        forecast = pa.array(evaluate(model, matrix(own_rows, features)))
+        return own_rows.append_column("forecast", forecast).cast(arrow_schema)
+
+    return rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(score, schema)
+
+
+def as_mappings(models: pa.Table) -> list[dict]:
+    """Rows of ``MODEL_SCHEMA`` in the form that ``evaluate`` takes."""
+    return models.to_pandas().to_dict("records")
+
+
 def _learn(samples: Sequence[Sample], settings: Boosting) -> Iterator[tuple[Sample, dict]]:
     return zip(samples, boost(samples, settings))
 

@@ -76,7 +76,7 @@ def predict(
     models: DataFrame, rows: DataFrame, key: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Add each row's ``forecast``. The few models go to the rows, which are not shuffled."""
-    by_key = {model[key]: model for model in models.toArrow().to_pandas().to_dict("records")}
+    by_key = {model[key]: model for model in boosted.as_mappings(models.toArrow())}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, part in _by_group(batches, key):

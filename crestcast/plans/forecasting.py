@@ -1,5 +1,8 @@
 """Our own forecasts of tomorrow's peak, for every priced series of the fleet at once."""
 
+from collections.abc import Sequence
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,32 +122,46 @@ def fleet_backtest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return compared
 
 
-def next_day_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def _forecast_next_day(
+    tables: Tables, folder: str, name: str, model: ModuleType, columns: Sequence[str]
 ) -> DataFrame:
     """Train on all history and forecast the 24 hours after each series' last reading.
 
-    The models are stored as ``linear_models`` and applied as read back. The forecasts are upserted
-    into ``next_day_forecasts``, where they replace earlier ones for the same buckets only.
+    The models are stored as ``<name>_models`` and applied as read back. The forecasts are upserted
+    into ``<name>_forecasts``, where they replace earlier ones for the same buckets only.
     """
-    tables, folder = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
     grid = features.fleet_grid(tables["pool_readings"])
     rows = storage.materialize(features.with_day_neighbours(grid, SERIES))
     history = fleet.steady_features(features.drop_unlabelled(rows), tables["fleet_machines"])
-    fitted = linear.fit(with_prices(history, tables["gpu_prices"]), SERIES)
-    models = storage.write_table(fitted, folder, "linear_models")
+    fitted = model.fit(with_prices(history, tables["gpu_prices"]), SERIES)
+    models = storage.write_table(fitted, folder, f"{name}_models")
 
     last_day = features.with_calendar(rows.where(F.col(LABEL).isNull()))
     target = shift_time("bucket_start", DAY_SECONDS).alias("target_bucket")
-    forecasts = linear.predict(models, last_day, SERIES).select(
-        *SERIES, target, "n_train", "util_max", "train_loss", "forecast"
-    )
-    path, label = f"{folder}/next_day_forecasts", new_label()
-    stored = KeyedTable(spark, path, forecasts.schema, [*SERIES, "target_bucket"])
+    forecasts = model.predict(models, last_day, SERIES).select(*SERIES, target, *columns)
+    path, label = f"{folder}/{name}_forecasts", new_label()
+    stored = KeyedTable(tables.spark, path, forecasts.schema, [*SERIES, "target_bucket"])
     stored.write(forecasts, label)
     return stored.batch(label)
 
 
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each series' peaks for the day after its last reading, from a stored linear model."""
+    tables, folder = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
+    columns = ["n_train", "util_max", "train_loss", "forecast"]
+    return _forecast_next_day(tables, folder, "linear", linear, columns)
+
+
+def next_day_boosted_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each series' peaks for the day after its last reading, from stored boosted trees."""
+    tables, folder = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
+    return _forecast_next_day(tables, folder, "boosted", boosted, ["util_max", "forecast"])
+
+
 def next_day_provisioning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

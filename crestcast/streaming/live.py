@@ -17,11 +17,19 @@ class LiveTable:
     """
 
     def __init__(self, stream: DataFrame, table: BatchLog, apply: Callable[[DataFrame, str], None]):
+        def on_batch(rows: DataFrame, number: int) -> None:
+            label = f"batch-{number}"
+            if table.has(label):
+                # Spark saves a micro-batch's state only as it is read, even on a replay.
+                rows.write.format("noop").mode("append").save()
+            else:
+                apply(rows, label)
+
         self.table = table
         self._writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{table.path}/_progress")
-            .foreachBatch(lambda rows, number: apply(rows, f"batch-{number}"))
+            .foreachBatch(on_batch)
         )
 
     def catch_up(self) -> DataFrame:

@@ -76,7 +76,14 @@ def pool_usage(
         return _settle(flows, ["n_started", "n_ended"], ["used_change", "reserved_change"], closes)
 
     def apply(batch: DataFrame, label: str) -> None:
-        finished = runs.lasting_runs(runs.gpu_runs(batch, sensors, tasks))
+        measured = sensors.select(*runs.TASK_KEY, "worker_name", *_MEASURED_COLUMNS)
+        planned = tasks.select(*runs.TASK_KEY, "plan_gpu", "gpu_type")
+        if not table.is_empty():
+            # Later batches are small beside the tables, which they filter instead of shuffling.
+            batch = materialize(batch)
+            measured = materialize(key_filter(batch, ["worker_name"])(measured))
+            planned = materialize(key_filter(batch, runs.TASK_KEY)(planned))
+        finished = runs.lasting_runs(runs.gpu_runs(batch, measured, planned))
         flows = finished.select(*POOL, rows_of(flow("start_time", 1), flow("end_time", -1)))
         table.merge(settle(flows), label, settle)
 

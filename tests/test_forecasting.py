@@ -216,9 +216,8 @@ def test_the_fleet_backtest_prices_the_forecasts_it_writes(spark, data_dir, tmp_
     assert list(report.total_cost) == approx(list(cheaper.groupby("cluster_id").transform("sum")))
 
 
-def test_next_day_forecasts_are_the_stored_models_values(spark, data_dir, split, tmp_path):
-    forecasts = table_of(forecasting.next_day_forecast(spark, data_dir, str(tmp_path)))
-    models = table_of(spark.read.parquet(f"{tmp_path}/linear_models.parquet")).set_index(SERIES)
+def beside_last_day(forecasts, data_dir):
+    """By series, next-day forecasts with the features of the bucket a day before their target."""
     inputs = run_sql(
         f"""SELECT *, bucket_start + INTERVAL 24 HOUR AS target_bucket, {CALENDAR},
                    lag(util_max, 48) OVER (series ORDER BY bucket_start) AS lag_util_max_24h
@@ -226,7 +225,35 @@ def test_next_day_forecasts_are_the_stored_models_values(spark, data_dir, split,
             QUALIFY row_number() OVER (series ORDER BY bucket_start DESC) <= 48""",
         data_dir,
     ).to_pandas()
-    both = forecasts.merge(inputs, on=[*SERIES, "target_bucket", "util_max"]).groupby(SERIES)
+    return forecasts.merge(inputs, on=[*SERIES, "target_bucket", "util_max"]).groupby(SERIES)
+
+
+def walk_trees(model, values):
+    total = model.base
+    for tree in range(200):
+        node = 0
+        while node < 31:
+            place = 31 * tree + node
+            node = 2 * node + 1 + (values[model.split_features[place]] >= model.thresholds[place])
+        total += model.leaves[32 * tree + node - 31]
+    return total
+
+
+def test_boosted_next_day_forecasts_follow_the_stored_trees(spark, invented_dir, tmp_path):
+    forecasts = table_of(forecasting.next_day_boosted_forecast(spark, invented_dir, str(tmp_path)))
+    models = pd.read_parquet(tmp_path / "boosted_models.parquet")
+    days = beside_last_day(forecasts, invented_dir)
+    assert len(forecasts) == 48 * len(models) > 0
+    for model in models.itertuples():
+        day = days.get_group((model.cluster_id, model.gpu_type))
+        expected = [walk_trees(model, values) for values in day[list(FEATURES)].to_numpy(float)]
+        assert list(day.forecast) == approx(expected)
+
+
+def test_next_day_forecasts_are_the_stored_models_values(spark, data_dir, split, tmp_path):
+    forecasts = table_of(forecasting.next_day_forecast(spark, data_dir, str(tmp_path)))
+    models = table_of(spark.read.parquet(f"{tmp_path}/linear_models.parquet")).set_index(SERIES)
+    both = beside_last_day(forecasts, data_dir)
     assert len(forecasts) == 48 * len(split.groupby(SERIES))
     for key, history in split.groupby(SERIES):
         day, model = both.get_group(key), models.loc[key]
@@ -264,7 +291,7 @@ def test_new_forecasts_replace_only_those_for_the_same_buckets(spark, invented,
 
     morning, evening = forecast_until(595), forecast_until(619)
     key = [*SERIES, "target_bucket"]
-    stored = KeyedTable(spark, f"{tmp_path}/next_day_forecasts", evening.schema, key).read()
+    stored = KeyedTable(spark, f"{tmp_path}/linear_forecasts", evening.schema, key).read()
     assert 48 < stored.count() < 96
     assert_same(stored, evening.unionByName(morning.join(evening, key, "left_anti")))
 

@@ -22,26 +22,31 @@ STREAMS = {
 }
 
 
-def in_instalments(run, tables, feeds, last_table, folder):
+def in_instalments(run, tables, feeds, stop, folder):
     data_dir = write_tables(folder, **{t: rows for t, rows in tables.items() if t not in feeds})
     for instalment in range(3):
         for feed in feeds:
             add_file(folder, feed, tables[feed][instalment::3])
         if instalment == 1:
-            with stop_at(last_table), pytest.raises(StreamingQueryException, match="Stopped"):
+            with stop, pytest.raises(StreamingQueryException, match="Stopped"):
                 run(data_dir)
         else:
             result = run(data_dir)
     return result
 
 
+@pytest.mark.parametrize("after_writing", [False, True])
 @pytest.mark.parametrize("name", STREAMS)
-def test_the_final_table_is_that_of_one_pass(spark, invented, invented_dir, tmp_path, name):
+def test_the_final_table_is_that_of_one_pass(
+    spark, invented, invented_dir, tmp_path, name, after_writing
+):
     def run(data_dir):
         return JOBS[name](spark, data_dir, str(tmp_path / "out"))
 
     sql = getattr(traces_sql, name.upper(), None) or getattr(readings_sql, name.upper())
-    result = in_instalments(run, invented, *STREAMS[name], tmp_path / "in")
+    feeds, last_table = STREAMS[name]
+    stop = stop_at(last_table, after_writing=after_writing)
+    result = in_instalments(run, invented, feeds, stop, tmp_path / "in")
     assert_same(result, run_sql(sql, invented_dir))
 
 
@@ -71,15 +76,8 @@ def test_streamed_forecasts_are_the_stored_models_values(spark, invented, invent
         stream = Tables(spark, data_dir).stream("pool_readings")
         return readings.peak_scoring(stream, models, str(tmp_path / "out")).catch_up()
 
-    result = in_instalments(run, invented, ["pool_readings"], "peak_forecasts", tmp_path / "in")
-    assert_same(result, expected)
-
-
-def test_a_batch_replayed_after_its_write_is_not_counted_twice(spark, invented_dir, tmp_path):
-    with stop_at("queue_depth", after_writing=True), pytest.raises(StreamingQueryException):
-        JOBS["stream_queue_depth"](spark, invented_dir, str(tmp_path))
-    resumed = JOBS["stream_queue_depth"](spark, invented_dir, str(tmp_path))
-    assert_same(resumed, run_sql(traces_sql.STREAM_QUEUE_DEPTH, invented_dir))
+    stop = stop_at("peak_forecasts", after_writing=True)
+    assert_same(in_instalments(run, invented, ["pool_readings"], stop, tmp_path / "in"), expected)
 
 
 def test_a_late_reading_joins_two_alerts_of_a_running_stream(spark, tmp_path):
