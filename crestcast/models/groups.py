@@ -18,6 +18,8 @@ from crestcast.operators.features import FEATURES, LABEL
 from crestcast.session import task_count
 from crestcast.sources.schemas import NUMBER, schema_of
 
+_MOST_KEYS_AT_ONCE = 64
+
 
 class Sample(NamedTuple):
     """One key's training features and labels, its rows, and the features of all those rows."""
@@ -104,15 +106,16 @@ def forecast_each(
 def _whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[list[pa.Table]]:
-    """Regroup batches that are sorted by key: for each batch, the keys that it completes."""
+    """Regroup batches that are sorted by key into lists of whole keys, about a batch at a time."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_tables([*unfinished, pa.Table.from_batches([batch])])
         changes = [np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in keys]
         starts = [0, *np.flatnonzero(np.any(changes, axis=0)) + 1]
         unfinished = [rows[starts[-1] :]]
-        if len(starts) > 1:
-            yield [rows[start:end] for start, end in pairwise(starts)]
+        finished = [rows[start:end] for start, end in pairwise(starts)]
+        for first in range(0, len(finished), _MOST_KEYS_AT_ONCE):
+            yield finished[first : first + _MOST_KEYS_AT_ONCE]
     if unfinished:
         yield unfinished
 

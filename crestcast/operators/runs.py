@@ -6,7 +6,6 @@ join is salted where it needs to be.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +21,13 @@ def instance_usage(instances: DataFrame, sensors: DataFrame) -> DataFrame:
     """The instances that have both times, with their measurements. Unmeasured ones drop out."""
     complete = instances.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     measurements = sensors.select("worker_name", "cpu_usage", "gpu_wrk_util")
-    return salted_join(complete, measurements, ["worker_name"], "inner", left_source=instances)
+    return salted_join(complete, measurements, ["worker_name"], "inner", left_sources=[instances])
 
 
 def instance_plans(rows: DataFrame, plans: DataFrame, *sources: DataFrame) -> DataFrame:
     """Add its task's ``plans``, or nulls, to each row of a salted join of the ``sources``."""
-    keys = reduce(DataFrame.union, (source.select(TASK_KEY) for source in sources))
     spread_by = ["worker_name", "salt"]
-    return salted_join(rows, plans, TASK_KEY, "left", spread_by=spread_by, left_source=keys)
+    return salted_join(rows, plans, TASK_KEY, "left", spread_by=spread_by, left_sources=sources)
 
 
 def gpu_runs(

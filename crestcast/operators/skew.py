@@ -4,8 +4,10 @@ Adaptive execution alone is not enough for these. It cannot split the right side
 it judges partitions by their compressed size, in which repeated rows barely show.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,18 +16,33 @@ from pyspark.sql.types import StructType
 from crestcast.session import task_count
 from crestcast.sources.storage import run_together
 
-_SAMPLE_FRACTION = 0.005
+_SAMPLED_ROWS = 0.01
+_FEWEST_SAMPLED_PARTITIONS = 4
+_WIDEST_PARTITION_STRIDE = 100
 _MOST_CROWDED_KEYS = 100
 _SALTS_PER_TASK = 8
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The largest keys that, judging by a sample, would each fill more than half a task."""
-    sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.struct(*keys).alias("key"))
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    largest = dict(counts.take(_MOST_CROWDED_KEYS + 1))
-    half_a_task = largest.pop(None, 0) / task_count(rows.sparkSession) / 2
-    return [key for key, count in largest.items() if count > max(half_a_task, 1)]
+    """The largest keys that, judging by a sample, would each fill more than half a task.
+
+    Only evenly spaced partitions are read, one in a hundred of a large table. That takes the RDD
+    API: a DataFrame's sample scans everything.
+    """
+    sample = rows.select(*keys).sample(_SAMPLED_ROWS, seed=0).rdd
+    n_partitions = sample.getNumPartitions()
+    stride = min(max(n_partitions // _FEWEST_SAMPLED_PARTITIONS, 1), _WIDEST_PARTITION_STRIDE)
+    counts, n_sampled = Counter(), 0
+    for largest, n_rows in sample.context.runJob(sample, _tally, range(0, n_partitions, stride)):
+        counts.update(largest)
+        n_sampled += n_rows
+    half_a_task = max(n_sampled / task_count(rows.sparkSession) / 2, 1)
+    return [key for key, count in counts.most_common(_MOST_CROWDED_KEYS) if count > half_a_task]
+
+
+def _tally(keys: Iterator[Row]) -> list[tuple[dict[Row, int], int]]:
+    counts = Counter(keys)
+    return [(dict(counts.most_common(_MOST_CROWDED_KEYS)), counts.total())]
 
 
 def salted_join(
@@ -35,7 +52,7 @@ def salted_join(
     how: str,
     *,
     spread_by: Sequence[str] = (),
-    left_source: DataFrame | None = None,
+    left_sources: Sequence[DataFrame] = (),
     right_is_unique: bool = False,
 ) -> DataFrame:
     """An inner or left join that spreads the ``crowded_keys`` of either side over many tasks.
@@ -47,16 +64,15 @@ def salted_join(
     columns ``spread_by``. It is not random, so a task that runs again sends its rows the same way.
     The result keeps it as ``salt``, for a following join to spread by.
 
-    Sampling computes a side once more. To spare that for a derived side, name a ``left_source``
-    with much the same keys, or state that the ``right_is_unique``.
+    Sampling a derived side would run its shuffles twice. To spare that, name ``left_sources`` with
+    much the same keys, or state that the ``right_is_unique``.
     """
     of_left = of_right = []
     if not _will_be_broadcast(right):
-        sides = [
-            left if left_source is None else left_source,
-            right.limit(0) if right_is_unique else right.dropna(subset=list(keys)),
-        ]
-        of_left, of_right = run_together(left.sparkSession, partial(crowded_keys, keys=keys), sides)
+        lefts = list(left_sources) or [left]
+        rights = [] if right_is_unique else [right.dropna(subset=list(keys))]
+        found = run_together(left.sparkSession, partial(crowded_keys, keys=keys), lefts + rights)
+        of_left, of_right = list(chain(*found[: len(lefts)])), list(chain(*found[len(lefts) :]))
     if not of_left and not of_right:
         return left.join(right, list(keys), how).withColumn("salt", F.lit(0))
 
@@ -80,7 +96,7 @@ def salted_join(
 
 
 def _is_one_of(keys: Sequence[Row], key_type: StructType) -> Column:
-    literals = [F.struct(*map(F.lit, key)).cast(key_type) for key in keys]
+    literals = [F.struct(*map(F.lit, key)).cast(key_type) for key in dict.fromkeys(keys)]
     return F.struct(*key_type.names).isin(literals) if keys else F.lit(False)
 
 
