@@ -22,7 +22,7 @@ from crestcast.functions.cost import SERVICE_LEVEL_PCT
 from crestcast.models import trees
 from crestcast.models.groups import Sample, fit_each, matrix
 from crestcast.operators.features import FEATURES, LABEL
-from crestcast.sources.schemas import INT, NUMBER, schema_of
+from crestcast.schemas import INT, NUMBER, schema_of
 
 
 class Boosting(NamedTuple):

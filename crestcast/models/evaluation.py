@@ -16,8 +16,8 @@ from crestcast.models.groups import Sample, forecast_each, spread
 from crestcast.operators import costs, series
 from crestcast.operators.features import CALENDAR_FEATURES, LABEL, LOAD_FEATURES
 from crestcast.operators.relations import rows_of, with_total
-from crestcast.sources.schemas import INT, TEXT, schema_of
-from crestcast.sources.storage import materialize
+from crestcast.runtime import materialize
+from crestcast.schemas import INT, TEXT, schema_of
 
 # In order of preference: the simpler model wins a tie.
 FORECASTERS = {"linear": linear.forecaster, "boosted": boosted.forecaster}

@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crestcast.operators.features import FEATURES, LABEL
-from crestcast.session import task_count
-from crestcast.sources.schemas import NUMBER, schema_of
+from crestcast.runtime import task_count
+from crestcast.schemas import NUMBER, schema_of
 
 _MOST_KEYS_AT_ONCE = 64
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from crestcast.functions.cost import SERVICE_LEVEL_PCT
 from crestcast.models.groups import Sample, fit_each
 from crestcast.operators.features import FEATURES, LABEL
-from crestcast.sources.schemas import INT, LONG, NUMBER, schema_of
+from crestcast.schemas import INT, LONG, NUMBER, schema_of
 
 # A model's value is ``bias`` plus the sum of ``weights`` times (feature - ``means``) / ``scales``.
 MODEL_SCHEMA = schema_of(

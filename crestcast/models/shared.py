@@ -26,9 +26,8 @@ from crestcast.models.boosted import Boosting, Ensemble
 from crestcast.models.groups import matrix
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.operators.quantiles import band_totals, values_at_ranks
-from crestcast.session import task_count
-from crestcast.sources.schemas import INT, NUMBER, TEXT, schema_of
-from crestcast.sources.storage import materialize
+from crestcast.runtime import materialize, task_count
+from crestcast.schemas import INT, NUMBER, TEXT, schema_of
 
 # While no group has more rows than this (36 MB), a task each is quicker than 205 cluster passes.
 MAX_ROWS_IN_ONE_TASK = 500_000

@@ -1,5 +1,5 @@
 """Transformations from DataFrames to DataFrames.
 
-``relations``, ``running``, ``intervals``, ``series``, ``quantiles`` and ``distributions`` are
-general. The other modules apply them to traces, meter readings and forecasts.
+``relations``, ``skew``, ``running``, ``intervals``, ``series``, ``quantiles`` and
+``distributions`` are general. The other modules apply them to traces, meter readings and forecasts.
 """

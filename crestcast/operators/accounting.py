@@ -9,7 +9,7 @@ from crestcast.operators.costs import TIE_DECIMALS, with_prices
 from crestcast.operators.intervals import cut_into_days
 from crestcast.operators.relations import sums_of, top_per_key
 from crestcast.operators.runs import UNKNOWN_USER, job_owners
-from crestcast.sources.storage import materialize
+from crestcast.runtime import materialize
 
 WASTEFUL_JOBS = 20
 

@@ -13,7 +13,7 @@ from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.runs import TASK_KEY, gpu_tasks, instance_plans
 from crestcast.operators.series import gap_after
 from crestcast.operators.skew import salted_join
-from crestcast.sources.schemas import NUMBER, SERIES
+from crestcast.schemas import NUMBER, SERIES
 
 # The columns that should identify a row, and the table whose key each row should name.
 INTENDED_KEYS = {

@@ -11,7 +11,7 @@ from crestcast.operators import distributions
 from crestcast.operators.intervals import merge_touching
 from crestcast.operators.quantiles import interpolated_quantiles
 from crestcast.operators.relations import attach
-from crestcast.sources.storage import materialize
+from crestcast.runtime import materialize
 
 UNDERUSE_PCT = 20
 SATURATION_AXIS = (0, 100)

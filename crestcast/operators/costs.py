@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crestcast.functions.cost import SERVICE_LEVEL_PCT, error_cost, shortage, waste
 from crestcast.operators import series
 from crestcast.operators.relations import each_of, greatest_per_key
-from crestcast.sources.schemas import SERIES
+from crestcast.schemas import SERIES
 
 FORECAST_KEY = (*SERIES, "model_name", "bucket_start")
 SERVICE_LEVEL_PCTS = (50, 80, 90, 95, 99)
@@ -59,7 +59,9 @@ def cost_of_totals(level_pct: int | Column = SERVICE_LEVEL_PCT) -> Column:
     return error_cost(*totals, F.col("unit_price"), level_pct).alias("cost")
 
 
-def provisioning_cost(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def provisioning_cost(
+    priced: DataFrame, keys: Sequence[str], level_pct: int = SERVICE_LEVEL_PCT
+) -> DataFrame:
     """Per key, the errors of a scored and priced frame, their cost, and the share covered."""
     actual, forecast = F.col("actual"), F.col("forecast")
     totals = priced.groupBy(*keys, "unit_price").agg(
@@ -68,7 +70,7 @@ def provisioning_cost(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.avg((actual <= forecast).cast("double")).alias("coverage"),
     )
     return totals.select(
-        *keys, "n_buckets", "unit_price", "waste", "shortage", cost_of_totals(), "coverage"
+        *keys, "n_buckets", "unit_price", "waste", "shortage", cost_of_totals(level_pct), "coverage"
     )
 
 

@@ -13,10 +13,10 @@ from crestcast.functions import clock
 from crestcast.functions.units import grains_to_gpus, percent_to_grains
 from crestcast.operators import intervals
 from crestcast.operators.quantiles import values_at_ranks
-from crestcast.operators.relations import broadcast_if_small, rows_of, sums_of, top_per_key
+from crestcast.operators.relations import rows_of, sums_of, top_per_key
 from crestcast.operators.series import dense_grid
-from crestcast.sources.schemas import POOL
-from crestcast.sources.storage import materialize
+from crestcast.runtime import broadcast_if_small, materialize
+from crestcast.schemas import POOL
 
 DURATION_PCTS = (50, 75, 90, 95, 99, 100)
 PEAK_CONTRIBUTORS = 5

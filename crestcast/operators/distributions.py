@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from crestcast.operators.relations import broadcast_if_small
 from crestcast.operators.series import series_head
-from crestcast.sources.storage import materialize
+from crestcast.runtime import broadcast_if_small, materialize
 
 WHISKER_IQRS = 1.5
 DENSITY_POINTS = 200

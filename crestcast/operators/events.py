@@ -22,7 +22,7 @@ from crestcast.operators.running import (
     up_to_row,
     with_slices,
 )
-from crestcast.sources.schemas import INSTANT, LONG, NUMBER, TEXT, schema_of
+from crestcast.schemas import INSTANT, LONG, NUMBER, TEXT, schema_of
 
 # Events of the same instant are applied in this order.
 EVENT_KINDS = ("start", "end", "enqueue", "dequeue")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crestcast.functions import clock
 from crestcast.operators import series
 from crestcast.operators.relations import attach
-from crestcast.sources.schemas import POOL, SERIES
+from crestcast.schemas import POOL, SERIES
 
 MEASURES = ("util_mean", "util_max", "plan_mean", "queue_mean")
 

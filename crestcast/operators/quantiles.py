@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestcast.operators.relations import broadcast_if_small
 from crestcast.operators.running import before_row
+from crestcast.runtime import broadcast_if_small
 
 BANDS_PER_OCTAVE = 256
 _SMALLEST_EXPONENT = -1075

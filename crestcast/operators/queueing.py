@@ -7,7 +7,7 @@ from crestcast.functions.units import grains_to_gpus, percent_to_grains
 from crestcast.operators.quantiles import interpolated_quantiles
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import running_sums
-from crestcast.sources.storage import materialize
+from crestcast.runtime import materialize
 
 
 def backlog_at_submission(spans: DataFrame) -> DataFrame:

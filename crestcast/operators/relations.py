@@ -1,14 +1,10 @@
 """Small relational building blocks."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestcast.sources.storage import materialize
-
-BROADCAST_BYTES = 32 * 1024 * 1024
-
 
 def each_of(values: Iterable[int | str]) -> Column:
     """A generator that repeats a row once for each of a few constants."""
@@ -63,20 +59,3 @@ def top_per_key(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
-
-
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute and measure a join side, and mark it for broadcast only if it proves small.
-
-    Left to itself, Spark learns a derived table's size only after it has begun to shuffle the large
-    side too. A summary beyond ``BROADCAST_BYTES`` comes back unmarked, for a shuffled join.
-    """
-    stored = materialize(summary)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
-
-
-def key_filter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows a large table to the keys in ``rows``, unshuffled if they are few."""
-    wanted = broadcast_if_small(rows.select(*keys).distinct())
-    return lambda table: table.join(wanted, list(keys), "left_semi").select(*table.columns)

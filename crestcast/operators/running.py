@@ -10,9 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crestcast.operators.relations import broadcast_if_small
-from crestcast.session import task_count
-from crestcast.sources.storage import materialize
+from crestcast.runtime import broadcast_if_small, materialize, task_count
 
 
 def up_to_row(keys: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crestcast.session import task_count
-from crestcast.sources.storage import run_together
+from crestcast.runtime import run_together, task_count
 
 _SAMPLED_ROWS = 0.01
 _FEWEST_SAMPLED_PARTITIONS = 4

@@ -10,9 +10,10 @@ from crestcast.functions.cost import error_cost, shortage, waste
 from crestcast.models import evaluation
 from crestcast.operators.costs import shortage_timeline
 from crestcast.plans.feature_build import ONE_CLUSTER, build_feature_file
+from crestcast.runtime import materialize
+from crestcast.schemas import POOL
 from crestcast.sources import storage
 from crestcast.sources.feature_files import FEATURE_FILE, scan_features
-from crestcast.sources.schemas import POOL
 from crestcast.sources.tables import Tables
 from crestcast.sources.trace_files import TraceFiles, land_traces
 
@@ -32,13 +33,13 @@ def report_skipped(summary: DataFrame, keys: Sequence[str]) -> None:
 
 def _split(feature_path: str, prices: DataFrame) -> DataFrame:
     features = scan_features(prices.sparkSession, feature_path).drop("datetime_text")
-    return storage.materialize(evaluation.split_priced(features, prices, POOL))
+    return materialize(evaluation.split_priced(features, prices, POOL))
 
 
 def run_backtest(feature_path: str, prices: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Backtest a feature file. Writes and returns ``backtest`` and ``backtest_timeline``."""
     split = _split(feature_path, prices)
-    forecasts = storage.materialize(evaluation.both_forecasts(split, POOL))
+    forecasts = materialize(evaluation.both_forecasts(split, POOL))
     summary = evaluation.compare_models(
         evaluation.model_costs(forecasts, POOL),
         evaluation.split_summary(split, prices, POOL),
@@ -52,7 +53,9 @@ def run_backtest(feature_path: str, prices: DataFrame, output_dir: str) -> dict[
     return written
 
 
-def _from_tables(spark: SparkSession, data_dir: str, output_dir: str | None):
+def _from_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> dict[str, DataFrame]:
     tables, folder = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
     return run_backtest(build_feature_file(tables, folder).path, tables["gpu_prices"], folder)
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crestcast.operators import accounting, demand, queueing, runs, sketches
 from crestcast.operators.capacity import total_capacity
 from crestcast.plans.timeline import runs_of, spans_of
-from crestcast.sources.schemas import POOL
-from crestcast.sources.storage import materialize
+from crestcast.runtime import materialize
+from crestcast.schemas import POOL
 from crestcast.sources.tables import Tables
 
 

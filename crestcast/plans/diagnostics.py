@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from crestcast.functions.clock import BUCKETS_PER_DAY
 from crestcast.operators import capacity, distributions, series
 from crestcast.plans.feature_build import ONE_CLUSTER, build_feature_file, steady_features
+from crestcast.runtime import materialize
+from crestcast.schemas import POOL
 from crestcast.sources import storage
 from crestcast.sources.feature_files import scan_features
-from crestcast.sources.schemas import POOL
 from crestcast.sources.tables import Tables
 
 # A queue trend smaller than this, in GPUs, is rounding error in a difference of two means.
@@ -22,7 +23,7 @@ def _first_week_waste(rows: DataFrame) -> DataFrame:
 
 def capacity_tables(features: DataFrame, machines: DataFrame) -> dict[str, DataFrame]:
     """The capacity report's summary and detail tables, by name."""
-    sized = storage.materialize(
+    sized = materialize(
         capacity.with_capacity(capacity.without_cpu(features), machines, POOL)
     )
     week = _first_week_waste(sized).select(

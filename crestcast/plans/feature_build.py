@@ -11,9 +11,10 @@ from crestcast.operators import features
 from crestcast.operators.capacity import total_capacity
 from crestcast.operators.relations import attach
 from crestcast.plans.timeline import stats_of
+from crestcast.runtime import materialize
+from crestcast.schemas import POOL
 from crestcast.sources.feature_files import VALUE_COLUMNS, scan_features, write_features
-from crestcast.sources.schemas import POOL
-from crestcast.sources.storage import materialize, output_folder
+from crestcast.sources.storage import output_folder
 from crestcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)

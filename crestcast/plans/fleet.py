@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from crestcast.functions.units import CPU_POOL
 from crestcast.operators import audit, capacity, distributions, features, series
-from crestcast.operators.relations import broadcast_if_small
+from crestcast.runtime import broadcast_if_small, materialize
+from crestcast.schemas import CLUSTER, SERIES
 from crestcast.sources.feature_files import scan_features, write_features
-from crestcast.sources.schemas import CLUSTER, SERIES
-from crestcast.sources.storage import materialize, output_folder
+from crestcast.sources.storage import output_folder
 from crestcast.sources.tables import Tables
 
 

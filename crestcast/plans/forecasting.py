@@ -14,8 +14,9 @@ from crestcast.operators.costs import with_prices
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.plans import fleet
 from crestcast.plans.backtest import report_skipped
+from crestcast.runtime import materialize
+from crestcast.schemas import CLUSTER, POOL, SERIES
 from crestcast.sources import storage
-from crestcast.sources.schemas import CLUSTER, POOL, SERIES
 from crestcast.sources.stored import KeyedTable, new_label
 from crestcast.sources.tables import Tables
 
@@ -38,7 +39,7 @@ def train_test_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every priced series' training and test rows, and report both sets' extent."""
-    split = storage.materialize(_split(spark, data_dir))
+    split = materialize(_split(spark, data_dir))
     examples = split.select(*SERIES, "bucket_start", *FEATURES, LABEL, "is_test")
     sets = {
         "train": evaluation.training_rows(examples).drop("is_test"),
@@ -111,8 +112,8 @@ def naive_forecast_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both models' cost per series, and the cheaper total per cluster. Writes test forecasts."""
-    split = storage.materialize(_split(spark, data_dir))
-    forecasts = storage.materialize(evaluation.both_forecasts(split, SERIES))
+    split = materialize(_split(spark, data_dir))
+    forecasts = materialize(evaluation.both_forecasts(split, SERIES))
     tested = forecasts.where("is_test").drop("is_test")
     storage.write_table(tested, storage.output_folder(spark, output_dir), "test_forecasts")
     summary = evaluation.split_summary(split, _expected_series(Tables(spark, data_dir)), SERIES)
@@ -131,7 +132,7 @@ def _forecast_next_day(
     into ``<name>_forecasts``, where they replace earlier ones for the same buckets only.
     """
     grid = features.fleet_grid(tables["pool_readings"])
-    rows = storage.materialize(features.with_day_neighbours(grid, SERIES))
+    rows = materialize(features.with_day_neighbours(grid, SERIES))
     history = fleet.steady_features(features.drop_unlabelled(rows), tables["fleet_machines"])
     fitted = model.fit(with_prices(history, tables["gpu_prices"]), SERIES)
     models = storage.write_table(fitted, folder, f"{name}_models")

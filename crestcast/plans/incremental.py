@@ -12,10 +12,11 @@ from crestcast.functions.clock import DAY_SECONDS, bucket_of
 from crestcast.operators import events, features, runs
 from crestcast.operators.costs import FORECAST_KEY, forecasts_in_force
 from crestcast.operators.events import POOL_BUCKET
-from crestcast.operators.relations import greatest_per_key, key_filter
+from crestcast.operators.relations import greatest_per_key
 from crestcast.plans.timeline import spans_of
+from crestcast.runtime import key_filter, materialize
+from crestcast.schemas import INSTANT, INT, LONG, NUMBER, TABLES, TEXT, TRACES, schema_of
 from crestcast.sources import storage, trace_files
-from crestcast.sources.schemas import INSTANT, INT, LONG, NUMBER, TABLES, TEXT, TRACES, schema_of
 from crestcast.sources.stored import BatchLog, KeyedTable
 from crestcast.sources.tables import Tables
 
@@ -29,18 +30,26 @@ class InstanceTable:
 
     _SCHEMA = StructType([*TRACES["instances"], *schema_of(delivery=TEXT, outcome=TEXT)])
     _SET_ASIDE = schema_of(line_id=LONG, line_text=TEXT, reason=TEXT)
+    _UNNAMED = "no_worker_name"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.rows = KeyedTable(spark, f"{folder}/instances", self._SCHEMA, ["worker_name"])
         self.set_aside = BatchLog(spark, f"{folder}/instances_set_aside", self._SET_ASIDE)
 
     def start(self, instances: DataFrame) -> None:
-        """Begin with each named worker's last-ending row, unless the table has begun already."""
-        if self.rows.is_empty():
-            named = instances.where(F.col("worker_name").isNotNull())
-            latest = greatest_per_key(named, ["worker_name"], ["end_time"])
-            undelivered = dict.fromkeys(("delivery", "outcome"), F.lit(None).cast(TEXT))
-            self.rows.write(latest.withColumns(undelivered), "start")
+        """Begin, once, with each worker's last-ending row, and set aside the rows of no worker."""
+        if not self.rows.is_empty():
+            return
+        is_named, unknown = F.col("worker_name").isNotNull(), F.lit(None)
+        unnamed = instances.where(~is_named).select(
+            unknown.cast(LONG).alias("line_id"),
+            trace_files.as_line().alias("line_text"),
+            F.lit(self._UNNAMED).alias("reason"),
+        )
+        self.set_aside.write(unnamed, "start")
+        latest = greatest_per_key(instances.where(is_named), ["worker_name"], ["end_time"])
+        undelivered = dict.fromkeys(("delivery", "outcome"), unknown.cast(TEXT))
+        self.rows.write(latest.withColumns(undelivered), "start")
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
         """Upsert each worker's last delivered line, and set aside the lines that cannot be used."""
@@ -51,10 +60,10 @@ class InstanceTable:
         parsed = trace_files.accepted_rows(with_copy, "instances")
         is_named = F.col("worker_name").isNotNull()
         unreadable = trace_files.rejected_lines(lines, ["instances"]).select(self._SET_ASIDE.names)
-        unnamed = parsed.where(~is_named).select("line_id", "line", F.lit("no_worker_name"))
+        unnamed = parsed.where(~is_named).select("line_id", "line", F.lit(self._UNNAMED))
         self.set_aside.write(unreadable.union(unnamed), label)
 
-        latest = storage.materialize(
+        latest = materialize(
             greatest_per_key(parsed.where(is_named).drop("line"), ["worker_name"], ["line_id"])
         )
         known = self.rows.read(keys_of=latest).select("worker_name")

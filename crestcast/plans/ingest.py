@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from crestcast.operators import audit
 from crestcast.operators.relations import attach
+from crestcast.runtime import run_together
+from crestcast.schemas import TRACES
 from crestcast.sources import storage, trace_files
-from crestcast.sources.schemas import TRACES
 from crestcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -36,11 +37,11 @@ def load_trace_files(spark: SparkSession, files_dir: str, output_dir: str) -> In
     def load(kind: str) -> None:
         try:
             profiles[kind] = _load_kind(spark, files_dir, output_dir, kind)
-        except (PySparkException, Py4JJavaError, FileExistsError) as error:
+        except (PySparkException, Py4JJavaError, OSError) as error:
             log.error("could not load the %s: %s", kind, error)
             failures[kind] = error
 
-    storage.run_together(spark, load, TRACES)
+    run_together(spark, load, TRACES)
     if not profiles:
         raise ExceptionGroup(f"no trace in {files_dir} could be loaded", list(failures.values()))
     return Ingest(reduce(DataFrame.unionByName, profiles.values()), failures)

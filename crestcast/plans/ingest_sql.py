@@ -1,7 +1,7 @@
 """The results of ``ingest`` in DuckDB SQL."""
 
 from crestcast.operators.audit import INTENDED_KEYS, PARENTS
-from crestcast.sources.schemas import NUMBER, TABLES, TRACES
+from crestcast.schemas import NUMBER, TABLES, TRACES
 
 # A comma separates two fields if the quotes before it are balanced.
 _FIELDS = """

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.operators import costs
 from crestcast.operators.relations import with_total
-from crestcast.sources.schemas import CLUSTER, SERIES
-from crestcast.sources.storage import materialize
+from crestcast.runtime import materialize
+from crestcast.schemas import CLUSTER, SERIES
 from crestcast.sources.tables import Tables
 
 PLANNER = (*SERIES, "model_name")

@@ -42,9 +42,3 @@ def build_session(
     """Get or create a session. The master and the resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return apply_defaults(builder.config(map={**_AT_START, **(settings or {})}).getOrCreate())
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the chosen shuffle partitions, and at least all cores."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

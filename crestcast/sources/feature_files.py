@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.functions.clock import LOCAL_ZONE
-from crestcast.sources.schemas import INT, NUMBER, POOL, TABLES, TEXT, schema_of
+from crestcast.schemas import INT, NUMBER, POOL, TABLES, TEXT, schema_of
 from crestcast.sources.storage import replacing
 from crestcast.sources.trace_files import CSV_DIALECT
 

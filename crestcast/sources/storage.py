@@ -1,43 +1,14 @@
-"""Shared storage: output folders, scratch space and lineage cuts.
+"""Output folders and the tables in them.
 
 Paths go through Hadoop's file system API, so any store that Spark can write to will do.
 """
 
-import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_CONCURRENT_JOBS = 8
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
-
-    Only a local session may do without the setting. On a cluster a machine's temporary folder
-    would be invisible to the other machines and lost with its own.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor reaches")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="crestcast-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into shared storage that outlives any executor."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+from crestcast.runtime import checkpoint_root, run_together
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -56,6 +27,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, rather than a folder or nothing."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that a glob pattern matches."""
     file_system, location = _locate(spark, pattern)
@@ -83,15 +60,6 @@ def replacing(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("path", f"{folder}/{name}")
 
 
-def run_together(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit one independent Spark job per item at once, so that small ones leave no cores idle."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in started]
-
-
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as ``<name>.parquet``, in place of an earlier output, and read them back."""
     replacing(rows, folder, f"{name}.parquet").save(format="parquet")

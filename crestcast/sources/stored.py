@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crestcast.operators.relations import key_filter
+from crestcast.runtime import key_filter, materialize
 from crestcast.sources import storage
 
 SNAPSHOT_LABEL = "snapshot"
@@ -99,7 +99,7 @@ class KeyedTable(BatchLog):
         if self.has(label):
             return
         if not self.is_empty():
-            rows = storage.materialize(rows)
+            rows = materialize(rows)
             rows = rows.unionByName(self.read(keys_of=rows), allowMissingColumns=True)
         self.write(combine(rows), label)
 

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crestcast.schemas import TABLES
 from crestcast.session import apply_defaults
-from crestcast.sources.schemas import TABLES
+from crestcast.sources.storage import is_file
 
 
 class Tables:
@@ -27,8 +28,9 @@ class Tables:
         reader = self.spark.readStream.schema(TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source insists on a folder unless its path is a pattern, hence the braces.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        path = f"{self.folder}/{table}.parquet"
+        # The file source takes a single file only if its path looks like a pattern.
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(self.spark, path) else path)
 
 
 def price_list(spark: SparkSession, prices: Mapping[str, float]) -> DataFrame:

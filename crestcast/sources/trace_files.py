@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from crestcast.functions.records import field_text, is_bad_number, split_fields
+from crestcast.runtime import materialize, run_together
+from crestcast.schemas import NUMBER, TRACES
 from crestcast.sources import storage
-from crestcast.sources.schemas import NUMBER, TRACES
 from crestcast.sources.tables import Tables
 
 # Quotes are doubled rather than escaped with a backslash, and spaces belong to the value.
@@ -28,7 +29,7 @@ class TraceFiles(Tables):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._parse = cache(lambda kind: storage.materialize(scan_trace(spark, folder, kind)))
+        self._parse = cache(lambda kind: materialize(scan_trace(spark, folder, kind)))
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._parse(table.removeprefix("trace_"))
@@ -41,7 +42,11 @@ def read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     file or folder, and the other kinds likewise.
     """
     stem = kind.removesuffix("s")
-    lines = spark.read.text(f"{folder}/{{*{stem}*.csv,*{stem}*.csv.gz,file_kind={kind}}}")
+    pattern = f"{folder}/{{*{stem}*.csv,*{stem}*.csv.gz,file_kind={kind}}}"
+    paths = [f"{folder}/{name}" for name in storage.names_matching(spark, pattern)]
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds no {kind}: expected a name like *{stem}*.csv")
+    lines = spark.read.text(paths)
     return lines.select(F.lit(kind).alias("file_kind"), F.col("value").alias("line_text"))
 
 
@@ -100,6 +105,11 @@ def _by_kind(choices: Mapping[str, Column]) -> Column:
     return F.coalesce(*cases)
 
 
+def as_line() -> Column:
+    """A trace row as the line that stands for it in a file."""
+    return F.to_csv(F.struct("*"), CSV_DIALECT)
+
+
 def land_lines(lines: DataFrame, folder: str) -> str:
     """Write delivered lines as files by kind, unless that is done. Returns the files' folder."""
     spark, landing = lines.sparkSession, f"{folder}/delivery"
@@ -117,9 +127,10 @@ def land_traces(traces: Tables, folder: str) -> str:
     spark, landing = traces.spark, f"{folder}/landing"
 
     def land(kind: str) -> None:
-        if not storage.is_finished(spark, f"{landing}/{kind}.csv"):
+        path = f"{landing}/{kind}.csv"
+        if not storage.is_file(spark, path) and not storage.is_finished(spark, path):
             writer = storage.replacing(traces[f"trace_{kind}"], landing, f"{kind}.csv")
             writer.save(format="csv", **CSV_DIALECT)
 
-    storage.run_together(spark, land, TRACES)
+    run_together(spark, land, TRACES)
     return landing

@@ -11,8 +11,9 @@ from crestcast.operators import capacity, costs
 from crestcast.operators.features import LABEL, LOAD_FEATURES, with_calendar
 from crestcast.operators.relations import rows_of
 from crestcast.plans.forecasting import linear_models
-from crestcast.sources.schemas import DATE, INSTANT, LONG, NUMBER, SERIES, TEXT, schema_of
-from crestcast.sources.storage import materialize, output_folder, write_once
+from crestcast.runtime import materialize
+from crestcast.schemas import DATE, INSTANT, LONG, NUMBER, SERIES, TEXT, schema_of
+from crestcast.sources.storage import output_folder, write_once
 from crestcast.sources.stored import KeyedTable
 from crestcast.sources.tables import Tables
 from crestcast.streaming.live import LiveTable

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from crestcast.functions.clock import bucket_of
 from crestcast.functions.units import gpus_to_grains, grains_to_gpus, percent_to_gpus
 from crestcast.operators import runs
-from crestcast.operators.relations import key_filter, rows_of, sums_of
+from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import up_to_row
 from crestcast.operators.skew import salted_join
-from crestcast.sources.schemas import INSTANT, LONG, NUMBER, POOL, TEXT, schema_of
-from crestcast.sources.storage import materialize, output_folder
+from crestcast.runtime import key_filter, materialize
+from crestcast.schemas import INSTANT, LONG, NUMBER, POOL, TEXT, schema_of
+from crestcast.sources.storage import output_folder
 from crestcast.sources.stored import BatchLog, KeyedTable
 from crestcast.sources.tables import Tables
 from crestcast.streaming.live import LiveTable

@@ -9,7 +9,7 @@ import math
 from random import Random
 
 from crestcast.functions.cost import LIST_PRICES
-from crestcast.sources.schemas import TRACES
+from crestcast.schemas import TRACES
 from tests.support import MONDAY, at, bucket
 
 DAY = 86_400

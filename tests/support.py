@@ -18,8 +18,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from crestcast.operators import relations
-from crestcast.sources.schemas import TABLES
+from crestcast import runtime
+from crestcast.schemas import TABLES
 from crestcast.sources.stored import BatchLog
 
 # Monday 2025-03-03 00:00 in Asia/Shanghai, in epoch seconds.
@@ -90,7 +90,7 @@ def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with configured(spark, settings), patch.object(relations, "BROADCAST_BYTES", -1):
+    with configured(spark, settings), patch.object(runtime, "BROADCAST_BYTES", -1):
         yield
 
 

@@ -1,7 +1,10 @@
+import re
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
-from crestcast.catalog import JOBS
+from crestcast.catalog import JOBS, purpose
 from crestcast.cli import main
 from crestcast.plans import diagnostics_sql
 from crestcast.sources.tables import Tables
@@ -29,6 +32,11 @@ def test_list_gives_every_job_a_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_manual_lists_every_job_with_its_purpose():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"### (.*)\n\n(.*)", manual) == [(name, purpose(name)) for name in JOBS]
+
+
 def test_a_report_is_written_under_its_name(spark, invented_dir, tmp_path):
     main(["job", "capacity_inventory", "--data", invented_dir, "--output", str(tmp_path)])
     written = spark.read.parquet(f"{tmp_path}/capacity_inventory.parquet")

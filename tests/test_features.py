@@ -5,8 +5,8 @@ import pytest
 from crestcast.operators import features, series
 from crestcast.plans.feature_build import build_feature_file
 from crestcast.plans.feature_build_sql import FEATURE_TABLE
+from crestcast.schemas import INSTANT, POOL, SERIES, TABLES, TEXT, schema_of
 from crestcast.sources.feature_files import VALUE_COLUMNS, scan_features, write_features
-from crestcast.sources.schemas import INSTANT, POOL, SERIES, TABLES, TEXT, schema_of
 from crestcast.sources.tables import Tables
 from tests.support import SPARK_ERRORS, bucket, rows, run_sql, write_tables
 

@@ -13,7 +13,7 @@ from crestcast.plans import backtest, forecasting
 from crestcast.plans.feature_build_sql import CALENDAR, FEATURE_TABLE
 from crestcast.plans.fleet_sql import FLEET_GRID, SERIES_CAPACITY
 from crestcast.plans.forecasting_sql import SPLIT_ROWS, TRAIN_TEST_SPLIT
-from crestcast.sources.storage import materialize
+from crestcast.runtime import materialize
 from crestcast.sources.stored import KeyedTable
 from tests.losses import best_constant, near_least_loss, pinball, with_intercept
 from tests.support import (

@@ -6,7 +6,7 @@ from pytest import approx
 from crestcast.models import boosted, linear, shared
 from crestcast.models.boosted import Boosting
 from crestcast.operators.series import standardize
-from crestcast.sources.storage import materialize
+from crestcast.runtime import materialize
 from tests.losses import best_constant, least_loss_by_enumeration, pinball, with_intercept
 from tests.support import bucket, rows
 

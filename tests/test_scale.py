@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from crestcast import runtime
 from crestcast.operators import intervals, relations, running, runs, skew
 from crestcast.plans import demand, fleet, forecasting, timeline
+from crestcast.runtime import checkpoint_root, key_filter, materialize
+from crestcast.schemas import TABLES
 from crestcast.session import apply_defaults
 from crestcast.sources import storage
-from crestcast.sources.schemas import TABLES
 from crestcast.sources.tables import Tables
 from tests.support import assert_same, plan_of, rows, sample_dir
 
@@ -55,7 +57,7 @@ def one_row_per_key(spark, table, copies=False):
 
 
 def assert_even(joined, n_rows):
-    tasks = storage.materialize(joined).select(F.spark_partition_id().alias("task"))
+    tasks = materialize(joined).select(F.spark_partition_id().alias("task"))
     assert tasks.count() == n_rows
     assert largest_share(tasks, "task") < 0.15
 
@@ -144,7 +146,7 @@ def test_series_reports_shuffle_nothing_beyond_the_grid_and_the_machines(spark,
 def test_features_reach_their_model_in_one_shuffle(spark, as_if_large, monkeypatch, job):
     # Too many clusters to broadcast their steady windows cost one shuffle of each join side more.
     assert n_shuffles(job(spark, sample_dir("sf0.001"))) == 1 + 2
-    monkeypatch.setattr(relations, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 10_000)
     assert n_shuffles(job(spark, sample_dir("sf0.001"))) == 1
 
 
@@ -155,8 +157,8 @@ def test_a_ranking_is_thinned_before_its_shuffle(spark):
 
 @pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (10, False)])
 def test_only_few_keys_are_broadcast(spark, as_if_large, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(relations, "BROADCAST_BYTES", limit)
-    narrowed = relations.key_filter(spark.range(97, 103), ["id"])(spark.range(100))
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", limit)
+    narrowed = key_filter(spark.range(97, 103), ["id"])(spark.range(100))
     assert ("BroadcastHashJoin" in plan_of(narrowed)) == is_broadcast
     assert rows(narrowed) == [(97,), (98,), (99,)]
 
@@ -180,4 +182,4 @@ def test_a_cluster_must_name_its_shared_folder():
     named = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
     assert storage.output_folder(named, None).startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.checkpoint_root(cluster_session({}))
+        checkpoint_root(cluster_session({}))

@@ -5,8 +5,8 @@ from crestcast.operators import events
 from crestcast.plans import incremental, timeline
 from crestcast.plans.incremental_sql import CURRENT_FORECAST_UPSERT, MERGE_INSTANCE_DELIVERY
 from crestcast.plans.timeline_sql import POOL_GRID
+from crestcast.schemas import LONG, TABLES, TEXT, schema_of
 from crestcast.sources import stored
-from crestcast.sources.schemas import LONG, TABLES, TEXT, schema_of
 from crestcast.sources.tables import Tables
 from tests.support import (
     MONDAY,
@@ -95,7 +95,7 @@ def test_deliveries_replace_whole_rows_and_set_unusable_lines_aside(spark, tmp_p
         return rows(table.read(name), "worker_name", "end_time", "machine", "outcome")
 
     table = incremental.InstanceTable(spark, str(tmp_path))
-    running = [("j", "t", "n", "w1", "i", "running", 1.0, None, "m")]
+    running = [("j", "t", "n", name, "i", "running", 1.0, None, "m") for name in ("w1", None)]
     table.start(spark.createDataFrame(running, TABLES["trace_instances"]))
     # The delivered lines, two of them unusable, are made up for the test.
     first_lines = ["j,t,n,w2,i,ok,1,9,m", "j,t,n,w2,i,ok,1,5,m", "j,t,n,NA,i,,,,", "x"]
@@ -110,6 +110,7 @@ def test_deliveries_replace_whole_rows_and_set_unusable_lines_aside(spark, tmp_p
     assert rows(table.set_aside.read()) == [
         (2, "j,t,n,NA,i,,,,", "no_worker_name"),
         (3, "x", "field_count"),
+        (None, "j,t,n,,i,running,1.0,,m", "no_worker_name"),
     ]
 
 

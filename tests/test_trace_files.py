@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from crestcast.functions.records import MISSING_TOKENS
 from crestcast.plans.ingest import ingest_traces, load_trace_files
-from crestcast.sources.schemas import TABLES, TRACES
+from crestcast.schemas import TABLES, TRACES
 from crestcast.sources.tables import Tables
 from crestcast.sources.trace_files import TraceFiles, accepted_rows, land_traces, rejected_lines
 from tests.support import assert_same, file_versions, rows
