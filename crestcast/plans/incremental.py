@@ -163,7 +163,10 @@ def merge_instance_delivery(
 def incremental_grid_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill the stored pool series in two loads: the settled history, then the last week's runs."""
+    """Fill the stored pool series in two loads: the settled history, then the last week's runs.
+
+    This is the first fill of a ``PoolGridTable``. Later deliveries go to its ``apply``.
+    """
     tables = Tables(spark, data_dir)
     instances, spans = tables["trace_instances"], spans_of(tables)
     last_end = instances.agg(F.max("end_time")).first()[0] or 0.0

@@ -54,6 +54,11 @@ def _settle(
     return totals.withColumns(levels)
 
 
+def _needed_by(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that a later, small batch can match, found without a shuffle."""
+    return materialize(key_filter(batch, keys)(table))
+
+
 def pool_usage(
     instances: DataFrame, sensors: DataFrame, tasks: DataFrame, folder: str
 ) -> LiveTable:
@@ -80,10 +85,8 @@ def pool_usage(
         measured = sensors.select(*runs.TASK_KEY, "worker_name", *_MEASURED_COLUMNS)
         planned = tasks.select(*runs.TASK_KEY, "plan_gpu", "gpu_type")
         if not table.is_empty():
-            # Later batches are small beside the tables, which they filter instead of shuffling.
-            batch = materialize(batch)
-            measured = materialize(key_filter(batch, ["worker_name"])(measured))
-            planned = materialize(key_filter(batch, runs.TASK_KEY)(planned))
+            measured = _needed_by(batch, measured, ["worker_name"])
+            planned = _needed_by(batch, planned, runs.TASK_KEY)
         finished = runs.lasting_runs(runs.gpu_runs(batch, measured, planned))
         flows = finished.select(*POOL, rows_of(flow("start_time", 1), flow("end_time", -1)))
         table.merge(settle(flows), label, settle)
@@ -108,7 +111,11 @@ def queue_depth(tasks: DataFrame, jobs: DataFrame, folder: str) -> LiveTable:
         return _settle(flows, [], ["gpus_in", "gpus_out"], closes)
 
     def apply(batch: DataFrame, label: str) -> None:
-        flows = runs.queue_spans(batch, jobs).select(*POOL, moves).dropna(subset="bucket_start")
+        submitted = jobs.select("job_name", "start_time")
+        if not table.is_empty():
+            submitted = _needed_by(batch, submitted, ["job_name"])
+        spans = runs.queue_spans(batch, submitted)
+        flows = spans.select(*POOL, moves).dropna(subset="bucket_start")
         table.merge(settle(flows), label, settle)
 
     return LiveTable(tasks, table, apply)
@@ -139,10 +146,11 @@ def measured_runs(instances: DataFrame, sensors: DataFrame, folder: str) -> Live
         earlier = seen.other_batches(label)
         if not seen.is_empty():
             arrived = materialize(arrived)
-            earlier = materialize(key_filter(arrived, ["worker_name"])(earlier))
+            earlier = _needed_by(arrived, earlier, ["worker_name"])
             arrived = arrived.subtract(earlier)
         seen.write(arrived, label)
         new = seen.batch(label)
+        # A pair is new exactly if its run is, or else its measurement is.
         table.write(_pairs(new, new.union(earlier)).union(_pairs(earlier, new)), label)
 
     return LiveTable(feeds, table, apply)
