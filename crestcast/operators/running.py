@@ -31,7 +31,8 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     cuts anew for each action: read the result once, or materialize it.
     """
     tagged = rows.withColumn("slice_no", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(*order, "slice_no")
+    # A stated number keeps Spark from merging slices of copies, which compress to almost nothing.
+    ranged = tagged.repartitionByRange(task_count(rows.sparkSession), *order, "slice_no")
     return ranged.withColumn("slice_no", F.spark_partition_id())
 
 

@@ -28,7 +28,7 @@ def largest_share(frame, *keys):
 
 
 @pytest.mark.parametrize("are_copies", [False, True])
-def test_slices_divide_one_crowded_instant(spark, as_if_large, configure, are_copies):
+def test_slices_divide_one_crowded_instant(spark, configure, are_copies):
     configure({"spark.sql.shuffle.partitions": "16"})
     events = spark.range(N_ROWS, numPartitions=16).select(
         a_third_hot(5, F.col("id")).alias("time"),

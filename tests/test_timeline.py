@@ -72,14 +72,9 @@ def test_an_emptied_pool_is_at_exactly_zero(spark, as_if_large, tmp_path):
 
 
 def test_the_number_of_slices_changes_nothing(spark, configure, invented_dir):
-    in_one_slice = timeline.bucket_stats(spark, invented_dir).toArrow()
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "37",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-    assert_same(timeline.bucket_stats(spark, invented_dir), in_one_slice)
+    in_four_slices = timeline.bucket_stats(spark, invented_dir).toArrow()
+    configure({"spark.sql.shuffle.partitions": "37"})
+    assert_same(timeline.bucket_stats(spark, invented_dir), in_four_slices)
 
 
 def test_widths_must_nest(spark, invented_dir):
