@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
@@ -86,7 +86,7 @@ def predict(
     return rows.mapInArrow(score, StructType([*rows.schema, *schema_of(forecast=NUMBER)]))
 
 
-def _by_group(batches: Iterator[pa.RecordBatch], key: str):
+def _by_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         encoded = batch[key].dictionary_encode()
         for index, group in enumerate(encoded.dictionary.to_pylist()):
@@ -171,7 +171,7 @@ def _boost(blocks: DataFrame, ensembles: dict[str, Ensemble], settings: Boosting
         blocks.unpersist()
 
 
-def _record(ensemble: Ensemble, growing: dict[int, int], choice) -> None:
+def _record(ensemble: Ensemble, growing: dict[int, int], choice: Row) -> None:
     tree = growing[(choice.node + 1).bit_length() - 1]
     leaf = choice.node - ensemble.cut.shape[1]
     if leaf >= 0:
@@ -182,7 +182,9 @@ def _record(ensemble: Ensemble, growing: dict[int, int], choice) -> None:
         ensemble.gain[tree, choice.node] = choice.value
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], ensembles: dict[str, Ensemble], unapplied: range):
+def _unpack(
+    batches: Iterator[pa.RecordBatch], ensembles: dict[str, Ensemble], unapplied: range
+) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Each block's group, bins and residuals after the trees finished since its checkpoint."""
     for batch in batches:
         for block in batch.to_pylist():

@@ -3,7 +3,8 @@
 Trees are complete and stored as heaps: node ``i`` has the children ``2i + 1`` and ``2i + 2``, and a
 row goes right if its feature is at least the node's threshold. During training, features are bin
 numbers and thresholds are *cuts* between bins. A *cell* is one bin of one feature at one node,
-and cells are numbered by node, then by feature, then by bin.
+and cells are numbered by node, then by feature, then by bin. A row is *short* while its forecast
+lies below its label.
 """
 
 from collections.abc import Callable, Sequence
@@ -71,6 +72,7 @@ def best_splits(
     def score(n_rows: np.ndarray, short: np.ndarray) -> np.ndarray:
         return np.square(short - (1 - quantile) * n_rows) / (n_rows + L2_PENALTY)
 
+    # A column is one feature at one node. The two candidate cuts lie before and after each cell.
     column = short_cells // BINS
     rows = np.stack([rows_before(short_cells), rows_before(short_cells + 1)])
     short = np.stack([short_before[:-1], short_before[1:]])
@@ -78,6 +80,7 @@ def best_splits(
     gains += score(rows_at[column + 1] - rows, short_at[column + 1] - short)
     gain = gains.max(axis=0) - score(np.diff(rows_at), np.diff(short_at))[column]
 
+    # Winners are assigned last to first, so that the first of equally good cuts stands.
     node = column // n_features
     feature, cut, best = (np.full(n_nodes, part) for part in NO_SPLIT)
     np.maximum.at(best, node, np.where(gain > _LEAST_GAIN, gain, 0))

@@ -51,8 +51,8 @@ def values_at_ranks(
 ) -> DataFrame:
     """Per key, its ``total`` weight and the least value whose cumulative weight reaches each rank.
 
-    ``tally`` has one row per key and ``value``, none of them null, with a positive ``weight``. It
-    is read twice. Each rank is an expression of the column ``total``.
+    ``tally`` holds the keys, a ``value`` and a positive ``weight``, none of them null, with equal
+    values added up beforehand. It is read twice. Each rank is an expression of ``total``.
     """
     below, weight = F.col("weight_below"), F.col("weight")
     holds_rank = [(below < rank) & (rank <= below + weight) for rank in ranks.values()]

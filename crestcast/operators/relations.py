@@ -23,7 +23,10 @@ def sums_of(*names: str) -> list[Column]:
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``summary``, which has one row per key, or one in all without keys."""
+    """Add the columns of ``summary``, which has one row per key.
+
+    Without keys it has a single row, which is looked up once, as a scalar subquery.
+    """
     if keys:
         return rows.join(summary, list(keys), "left")
     packed = summary.select(F.struct("*")).scalar()

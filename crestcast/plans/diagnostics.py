@@ -23,9 +23,7 @@ def _first_week_waste(rows: DataFrame) -> DataFrame:
 
 def capacity_tables(features: DataFrame, machines: DataFrame) -> dict[str, DataFrame]:
     """The capacity report's summary and detail tables, by name."""
-    sized = materialize(
-        capacity.with_capacity(capacity.without_cpu(features), machines, POOL)
-    )
+    sized = materialize(capacity.with_capacity(capacity.without_cpu(features), machines, POOL))
     week = _first_week_waste(sized).select(
         *POOL,
         "bucket_start",

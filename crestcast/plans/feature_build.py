@@ -57,13 +57,12 @@ def build_feature_file(traces: Tables, output_dir: str, zone: str = LOCAL_ZONE)
     """Write ``features.csv`` into ``output_dir`` from trace tables or files, and report on it."""
     rows, window = steady_features(traces, zone)
     path = write_features(rows, output_dir, zone=zone)
-    first_second = F.min(F.unix_seconds("bucket_start")).alias("first")
+    first_second = F.min(F.unix_seconds("bucket_start")).alias("first_second")
     facts = rows.agg(F.count("*").alias("n_rows"), first_second)
     facts = attach(facts, total_capacity(traces["trace_machines"], ONE_CLUSTER), ONE_CLUSTER)
     facts = attach(facts, window.select("warmed_up"), ONE_CLUSTER).first()
-    build = FeatureBuild(
-        path, facts.total_capacity, facts.warmed_up, local_text(facts.first, zone), facts.n_rows
-    )
+    first_kept = local_text(facts.first_second, zone)
+    build = FeatureBuild(path, facts.total_capacity, facts.warmed_up, first_kept, facts.n_rows)
     if not build.warmed_up:
         share = features.WARMUP_SHARE * 100
         log.warning("the load never passed %.1f%% of capacity, so no warm-up was trimmed", share)
