@@ -24,8 +24,13 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Recording the Python call site of every column expression takes longer than planning a small job.
-_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Settings that only a new session can take.
+_AT_START = {
+    # Let Spark drop a checkpoint once nothing refers to it, or a running stream would pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression takes longer than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
