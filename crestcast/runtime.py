@@ -50,9 +50,21 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
 
 def key_filter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows a large table to the keys in ``rows``, unshuffled if they are few."""
+    """A function that narrows a large table to the keys in ``rows``, unshuffled if they are few.
+
+    The range of a date or time key is stated as a plain filter too, by which the Parquet reader
+    skips the parts of a history that a recent batch cannot touch.
+    """
     wanted = broadcast_if_small(rows.select(*keys).distinct())
-    return lambda table: table.join(wanted, list(keys), "left_semi").select(*table.columns)
+    in_range = F.lit(True)
+    for key in (name for name, kind in wanted.dtypes if kind in ("date", "timestamp")):
+        first, last = wanted.agg(F.min(key), F.max(key)).toArrow().columns
+        in_range &= F.col(key).between(first[0].as_py(), last[0].as_py())
+
+    def narrow(table: DataFrame) -> DataFrame:
+        return table.where(in_range).join(wanted, list(keys), "left_semi").select(*table.columns)
+
+    return narrow
 
 
 def task_count(spark: SparkSession) -> int:

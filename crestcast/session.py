@@ -16,6 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per pool and day: a few hundred groups, more than the 128 Spark expects.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Spark's default encoding of timestamps has no statistics by which a reader could skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # No reading is ever too late, so stream state never expires and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

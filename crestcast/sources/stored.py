@@ -81,7 +81,8 @@ class KeyedTable(BatchLog):
     """A table of upserts: a batch replaces all earlier rows of the keys that it holds.
 
     Keys are never null. Every ``BATCHES_PER_SNAPSHOT`` batches the table is written out whole,
-    and ``read`` no longer opens the folders before that snapshot.
+    and ``read`` no longer opens the folders before that snapshot. It is sorted by the last key
+    first, so where that is a time, a lookup of recent keys reads little of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
@@ -92,7 +93,7 @@ class KeyedTable(BatchLog):
         """Upsert ``rows`` as the batch called ``label``, unless the table has that batch."""
         super().write(rows, label)
         if len(self._since_snapshot()) > BATCHES_PER_SNAPSHOT:
-            self._write(self.read(), SNAPSHOT_LABEL)
+            self._write(self.read().orderBy(self.keys[::-1]), SNAPSHOT_LABEL)
 
     def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""

@@ -1,6 +1,7 @@
 """What keeps the jobs sound on a large cluster: even tasks, pruned scans and shared storage."""
 
 import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from crestcast.runtime import checkpoint_root, key_filter, materialize
 from crestcast.schemas import TABLES
 from crestcast.session import apply_defaults
 from crestcast.sources import storage
+from crestcast.sources.stored import KeyedTable
 from crestcast.sources.tables import Tables
 from tests.support import assert_same, plan_of, rows, sample_dir
 
@@ -163,6 +165,20 @@ def test_only_few_keys_are_broadcast(spark, as_if_large, monkeypatch, limit, is_
     assert rows(narrowed) == [(97,), (98,), (99,)]
 
 
+def test_a_lookup_in_a_stored_table_pushes_its_time_range_to_the_scan(spark, tmp_path):
+    # Half-hours around the night on which the session's zone repeats an hour.
+    history = spark.range(1_762_050_600, 1_762_065_000, 1800).select(
+        F.timestamp_seconds("id").alias("bucket_start")
+    )
+    table = KeyedTable(spark, str(tmp_path), history.schema, ["bucket_start"])
+    table.write(history, "history")
+    for first, last in pairwise(rows(history)):
+        found = table.read(keys_of=history.where(F.col("bucket_start").isin(*first, *last)))
+        assert "GreaterThanOrEqual(bucket_start" in plan_of(found)
+        assert rows(found) == [first, last]
+    assert rows(table.read(keys_of=history.limit(0))) == []
+
+
 def test_settings_that_the_user_chose_are_kept(spark, configure):
     factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
     configure({factor: "9"})
