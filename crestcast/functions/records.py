@@ -1,39 +1,48 @@
-"""Checking CSV records field by field.
+"""Checking CSV records against a schema and taking them apart.
 
 Spark's CSV reader knows one spelling of null, takes ``Infinity`` or ``1d`` for numbers and does not
-say why a line is malformed, so trace lines are taken apart with string functions instead.
+say why a line is malformed, so trace lines are read with string functions instead.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 # The spellings of a missing value in trace files.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
-_DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Quotes are doubled inside a quoted field, and a backslash is an ordinary character.
+_ANY_FIELD = r'(?>"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_DECIMAL = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
+_DECIMAL_OR_MISSING = "|".join([_DECIMAL, *map(re.escape, MISSING_TOKENS)])
+_NUMBER_FIELD = f'(?:{_DECIMAL_OR_MISSING}|"(?:{_DECIMAL_OR_MISSING})")'
 
 
-def split_fields(line: Column) -> Column:
-    """A record's fields without their quotes, trailing empty ones included.
+def fits_schema(line: Column, schema: StructType) -> Column:
+    """Whether a record has the schema's number of fields and no bad number, in one pass over it."""
+    fields = [_NUMBER_FIELD if column.dataType == DoubleType() else _ANY_FIELD for column in schema]
+    return line.rlike(rf"\A{','.join(fields)}\z")
+
 
-    Quotes are doubled inside a quoted field, and a backslash is an ordinary character.
-    """
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    unquoted = F.transform(raw_fields, _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", -1))
+def split_fields(line: Column) -> Column:
+    """A record's fields as they were written, quotes and trailing empty ones included."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
 
 
-def _unquote(field: Column) -> Column:
+def field_text(field: Column) -> Column:
+    """One of ``split_fields`` without its quotes, or null where it spells a missing value."""
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(is_quoted, _unless_missing(inside)).otherwise(_unless_missing(field))
 
 
-def field_text(field: Column) -> Column:
-    """A field's text, or null where it spells a missing value."""
-    return F.when(F.find_in_set(field, F.lit(",".join(MISSING_TOKENS))) == 0, field)
+def _unless_missing(text: Column) -> Column:
+    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_TOKENS))) == 0, text)
 
 
-def is_bad_number(text: Column) -> Column:
-    """Whether a ``field_text`` is there and is not an ASCII decimal number."""
-    return ~text.rlike(_DECIMAL_NUMBER)
+def is_bad_number(field: Column) -> Column:
+    """Whether one of ``split_fields`` is neither missing nor an ASCII decimal number."""
+    return ~field.rlike(rf"\A{_NUMBER_FIELD}\z")

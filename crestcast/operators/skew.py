@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crestcast.runtime import run_together, task_count
+from crestcast.runtime import estimated_bytes, run_together, task_count
 
 _SAMPLED_ROWS = 0.01
 _FEWEST_SAMPLED_PARTITIONS = 4
@@ -101,5 +101,4 @@ def _is_one_of(keys: Sequence[Row], key_type: StructType) -> Column:
 
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check lets it join ``rows`` without shuffling by key."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,4 +1,4 @@
-"""Steering how Spark runs a job: lineage cuts, measured broadcasts and concurrent actions."""
+"""Steering how Spark runs a job: lineage cuts, broadcasts, task counts and concurrent actions."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
@@ -13,10 +13,22 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 1024 * 1024
 _CONCURRENT_JOBS = 8
 
+# Compressed input grows several times over as it is joined and turned into events.
+INPUT_BYTES_PER_TASK = 64 * 1024 * 1024
+_CHOSEN_PARTITIONS = "spark.sql.shuffle.partitions"
+_SIZED_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Beyond this, tracking a shuffle's blocks costs more than letting its tasks spill.
+_MOST_SIZED_PARTITIONS = 100_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -26,7 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
+        if shared is None and not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor reaches")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="crestcast-"))
     return context.getCheckpointDir()
@@ -67,10 +79,28 @@ def key_filter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], Da
     return narrow
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which for a scan is that of its files. No row is read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def size_shuffles(table: DataFrame) -> None:
+    """Raise the session's shuffle partitions to what ``table`` needs, unless a number was chosen.
+
+    Adaptive execution merges partitions that turn out small, but never adds to too few.
+    """
+    spark = table.sparkSession
+    if spark.conf.get(_CHOSEN_PARTITIONS, None) is None:
+        needed = min(estimated_bytes(table) // INPUT_BYTES_PER_TASK, _MOST_SIZED_PARTITIONS)
+        # A cluster may not have its executors yet, so there Spark's own default is the least.
+        least = 0 if _is_local(spark) else int(spark.conf.get(_CHOSEN_PARTITIONS))
+        spark.conf.set(_SIZED_PARTITIONS, max(needed, least, task_count(spark)))
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the chosen shuffle partitions, and at least all cores."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks to spread work over: the shuffle partitions, and at least all cores."""
+    partitions = spark.conf.get(_CHOSEN_PARTITIONS, None) or spark.conf.get(_SIZED_PARTITIONS, None)
+    return max(int(partitions or 0), spark.sparkContext.defaultParallelism)
 
 
 def run_together(

@@ -32,6 +32,10 @@ _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression takes longer than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature build or micro-batch generates more classes than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # No job adds jars of its own, and a class loader per session would slow every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -45,13 +45,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def _marker(folder: str, name: str) -> str:
+    return f"{folder}/.{name}.crestcast"
+
+
+def is_own_output(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``name`` in ``folder`` is a folder that was written through ``replacing``."""
+    file_system, marker = _locate(spark, _marker(folder, name))
+    return file_system.exists(marker) and not is_file(spark, f"{folder}/{name}")
+
+
 def replacing(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
     """A writer for the output ``name`` in ``folder`` that replaces only this library's own work.
 
     A hidden marker beside the output records who wrote it. Anything else of that name, such as an
     input table in the same folder, makes the write fail instead of being lost.
     """
-    file_system, marker = _locate(rows.sparkSession, f"{folder}/.{name}.crestcast")
+    file_system, marker = _locate(rows.sparkSession, _marker(folder, name))
     _, target = _locate(rows.sparkSession, f"{folder}/{name}")
     if not file_system.exists(marker):
         if file_system.exists(target):

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crestcast.runtime import size_shuffles
 from crestcast.schemas import TABLES
 from crestcast.session import apply_defaults
 from crestcast.sources.storage import is_file
@@ -13,7 +14,8 @@ class Tables:
     """The input tables in ``folder``, each a file or a folder of files named ``<table>.parquet``.
 
     A table is only looked up when a job asks for it, so the folder may hold just those it needs.
-    Opening the folder fills in the session settings that the joins rely on.
+    Opening the folder fills in the session settings that the joins rely on, and reading a table
+    makes sure that there are shuffle partitions enough for it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -21,6 +23,11 @@ class Tables:
         self.folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
+        rows = self._scan(table)
+        size_shuffles(rows)
+        return rows
+
+    def _scan(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

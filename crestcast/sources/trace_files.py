@@ -1,14 +1,12 @@
 """Traces as a cluster exports them: headerless CSV, one kind of record per file."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from crestcast.functions.records import field_text, is_bad_number, split_fields
-from crestcast.runtime import materialize, run_together
+from crestcast.functions.records import field_text, fits_schema, is_bad_number, split_fields
+from crestcast.runtime import run_together
 from crestcast.schemas import NUMBER, TRACES
 from crestcast.sources import storage
 from crestcast.sources.tables import Tables
@@ -22,17 +20,17 @@ CSV_DIALECT = {
 
 
 class TraceFiles(Tables):
-    """The five traces read from a folder of CSV files. Lines that do not fit are left out.
+    """The five traces read from a folder of CSV files. A line that does not fit fails the job.
 
-    Jobs read a trace several times, so each is parsed once, when it is first asked for.
+    Every scan checks the lines anew and converts only the columns that it needs. To set bad lines
+    aside, or to run several jobs on the same files, load them with ``plans.ingest`` first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._parse = cache(lambda kind: materialize(scan_trace(spark, folder, kind)))
-
-    def __getitem__(self, table: str) -> DataFrame:
-        return self._parse(table.removeprefix("trace_"))
+    def _scan(self, table: str) -> DataFrame:
+        kind = table.removeprefix("trace_")
+        if storage.is_own_output(self.spark, self.folder, f"{kind}.csv"):
+            return _scan_export(self.spark, self.folder, kind)
+        return scan_trace(self.spark, self.folder, kind)
 
 
 def read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -51,17 +49,26 @@ def read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 
 def scan_trace(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """One kind of trace file as a table with its declared schema."""
-    return accepted_rows(read_lines(spark, folder, kind), kind)
+    """One kind of trace file as a table with its declared schema. Only blank lines are skipped."""
+    line = F.col("line_text")
+    complaint = F.concat(F.lit(f"not a record of {kind}; 'ingest' sets such lines aside: "), line)
+    is_record = F.when(line == "", False).when(_fits(kind), True).otherwise(F.raise_error(complaint))
+    return _typed(read_lines(spark, folder, kind).where(is_record), kind)
+
+
+def _scan_export(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Read what ``land_traces`` wrote. A name stays one even if empty, "NA" or of several lines."""
+    path = f"{folder}/{kind}.csv"
+    if not storage.is_finished(spark, path):
+        raise FileNotFoundError(f"{path} was not written to its end")
+    # With its default spelling of null, the reader would take a quoted empty name for null too.
+    reader = spark.read.schema(TRACES[kind]).options(**CSV_DIALECT, nullValue="\0")
+    return reader.csv(path, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
 def accepted_rows(lines: DataFrame, kind: str) -> DataFrame:
     """Type the lines of ``kind`` that fit its schema, keeping extra columns such as a line id."""
-    extra = [name for name in lines.columns if name not in ("file_kind", "line_text")]
-    texts = _texts(kind)
-    typed = [text.try_cast(column.dataType).alias(column.name) for column, text in texts]
-    fits = (F.size("fields") == len(texts)) & _first_bad_number(texts).isNull()
-    return _with_fields(lines, [kind]).where(fits).select(*extra, *typed)
+    return _typed(lines.where((F.col("file_kind") == kind) & _fits(kind)), kind)
 
 
 def rejected_lines(lines: DataFrame, kinds: Sequence[str] = tuple(TRACES)) -> DataFrame:
@@ -71,33 +78,41 @@ def rejected_lines(lines: DataFrame, kinds: Sequence[str] = tuple(TRACES)) -> Da
     """
     n_fields = F.size("fields")
     is_complete = n_fields == _by_kind({kind: F.lit(len(TRACES[kind])) for kind in kinds})
-    bad_number = _by_kind({kind: _first_bad_number(_texts(kind)) for kind in kinds})
-    return (
-        _with_fields(lines, kinds)
-        .where(~is_complete | bad_number.isNotNull())
-        .select(
-            *lines.columns,
-            n_fields.alias("n_fields"),
-            F.when(is_complete, "bad_number").otherwise("field_count").alias("reason"),
-            F.when(is_complete, bad_number).alias("bad_column"),
-        )
+    bad_number = _by_kind({kind: _first_bad_number(kind) for kind in kinds})
+    is_faulty = (F.col("line_text") != "") & ~_by_kind({kind: _fits(kind) for kind in kinds})
+    return _with_fields(lines.where(F.col("file_kind").isin(*kinds) & is_faulty)).select(
+        *lines.columns,
+        n_fields.alias("n_fields"),
+        F.when(is_complete, "bad_number").otherwise("field_count").alias("reason"),
+        F.when(is_complete, bad_number).alias("bad_column"),
     )
 
 
-def _with_fields(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    wanted = lines.where(F.col("file_kind").isin(*kinds) & (F.col("line_text") != ""))
-    # Behind a generator the line is split once; a plain column would be inlined into every check.
-    return wanted.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+def _fits(kind: str) -> Column:
+    return fits_schema(F.col("line_text"), TRACES[kind])
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Behind a generator the line is split once; a plain column would be inlined into every filter.
+    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
-def _texts(kind: str) -> list[tuple[StructField, Column]]:
-    fields = F.col("fields")
-    return [(column, field_text(F.get(fields, at))) for at, column in enumerate(TRACES[kind])]
+def _typed(records: DataFrame, kind: str) -> DataFrame:
+    extra = [name for name in records.columns if name not in ("file_kind", "line_text")]
+    typed = [
+        field_text(F.get("fields", at)).try_cast(column.dataType).alias(column.name)
+        for at, column in enumerate(TRACES[kind])
+    ]
+    return _with_fields(records).select(*extra, *typed)
 
 
-def _first_bad_number(texts: Sequence[tuple[StructField, Column]]) -> Column:
-    numbers = [(column.name, text) for column, text in texts if column.dataType == NUMBER]
-    return F.coalesce(*(F.when(is_bad_number(text), name) for name, text in numbers))
+def _first_bad_number(kind: str) -> Column:
+    faults = [
+        F.when(is_bad_number(F.get("fields", at)), column.name)
+        for at, column in enumerate(TRACES[kind])
+        if column.dataType == NUMBER
+    ]
+    return F.coalesce(*faults)
 
 
 def _by_kind(choices: Mapping[str, Column]) -> Column:

@@ -17,9 +17,6 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
-            # The tests run the same small plans again and again; these let them share their code.
-            "spark.sql.codegen.cache.maxEntries": "10000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

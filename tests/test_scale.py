@@ -2,6 +2,7 @@
 
 import re
 from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -185,6 +186,17 @@ def test_settings_that_the_user_chose_are_kept(spark, configure):
     assert apply_defaults(spark).conf.get(factor) == "9"
 
 
+def test_shuffles_grow_with_the_largest_table_unless_their_number_was_chosen(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", 1000)
+    data_dir, unsized = sample_dir("sf0.001"), spark.newSession()
+    unsized.conf.unset("spark.sql.shuffle.partitions")
+    for session in (spark, unsized):
+        instances, _ = (Tables(session, data_dir)[t] for t in ("trace_instances", "gpu_prices"))
+    needed = Path(data_dir, "trace_instances.parquet").stat().st_size // 1000
+    assert (runtime.task_count(spark), runtime.task_count(unsized)) == (4, needed)
+    assert f", {needed}), ENSURE_REQUIREMENTS" in plan_of(instances.groupBy("machine").count())
+
+
 def cluster_session(settings):
     """Stands in for a session on a cluster that has not checkpointed anything yet."""
     folders = [None]

@@ -14,7 +14,7 @@ from crestcast.plans.ingest import ingest_traces, load_trace_files
 from crestcast.schemas import TABLES, TRACES
 from crestcast.sources.tables import Tables
 from crestcast.sources.trace_files import TraceFiles, accepted_rows, land_traces, rejected_lines
-from tests.support import assert_same, file_versions, rows
+from tests.support import SPARK_ERRORS, assert_same, file_versions, rows, write_tables
 
 ONE_LINE_EACH = {
     "jobs": "j,i,u,done,1,2",
@@ -68,6 +68,16 @@ def test_a_rejection_names_the_first_fault(spark):
     ]
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.text('1 ",N', max_size=3), min_size=4, max_size=5), min_size=100))
+def test_every_line_is_either_accepted_or_rejected_for_a_named_fault(spark, records):
+    lines = machine_lines(spark, [",".join(fields) for fields in records])
+    rejected = rows(rejected_lines(lines), "line_id", "n_fields", "bad_column")
+    accepted = rows(accepted_rows(lines, "machines"), "line_id")
+    assert sorted(row[0] for row in accepted + rejected) == list(range(len(records)))
+    assert all((n_fields == 5) == (column is not None) for _, n_fields, column in rejected)
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     name = 'a,"' * 50_000
     line = '"{}",T4,1,2,3'.format(name.replace('"', '""'))
@@ -84,6 +94,26 @@ def test_landed_traces_read_back_unchanged_and_are_not_landed_twice(spark, inven
     assert file_versions(tmp_path) == landed
 
 
+def test_landing_keeps_names_that_look_missing_or_span_lines(spark, tmp_path):
+    names = [None, *MISSING_TOKENS, "two\nlines", "two\r\nlines", "a\rb", " ", "#x", '"', "\\"]
+    machines = [{"machine": name, "gpu_type": name, "cap_gpu": 1 / 3} for name in names] + [{}]
+    tables = Tables(spark, write_tables(tmp_path, trace_machines=machines))
+    files = TraceFiles(spark, land_traces(tables, str(tmp_path)))
+    assert_same(files["trace_machines"], tables["trace_machines"])
+
+
+def test_raw_files_are_read_whole_or_not_at_all(spark, tmp_path):
+    machines = tmp_path / "site_machine_spec.csv"
+    machines.write_text('m,T4,96,512,2\n\n"m,2",NA,8.0e+00,nan,\n')
+    assert rows(TraceFiles(spark, str(tmp_path))["trace_machines"]) == [
+        ("m", "T4", 96, 512, 2),
+        ("m,2", None, 8, None, None),
+    ]
+    machines.write_text("m,T4,96,512,2\nm,T4,many,512,2\n")
+    with pytest.raises(SPARK_ERRORS, match="not a record of machines.*many"):
+        TraceFiles(spark, str(tmp_path))["trace_machines"].select("cap_gpu").collect()
+
+
 def test_a_failing_kind_stops_no_other_and_a_rerun_loads_only_that(spark, tmp_path, caplog):
     files, output = tmp_path / "files", tmp_path / "tables"
     files.mkdir()
