@@ -61,7 +61,7 @@ def salted_join(
 
     The salt comes from the task that holds a row, which parts even exact copies, and from the left
     columns ``spread_by``. It is not random, so a task that runs again sends its rows the same way.
-    The result keeps it as ``salt``, for a following join to spread by.
+    It is the result's last column, ``salt``, for a following join to spread by.
 
     Sampling a derived side would run its shuffles twice. To spare that, name ``left_sources`` with
     much the same keys, or state that the ``right_is_unique``.
@@ -91,7 +91,8 @@ def salted_join(
         how,
     )
     # A key that is crowded on the right has matches, though perhaps not under every salt.
-    return joined.where(F.col("matched") | ~right_is_crowded).drop("matched")
+    kept = joined.where(F.col("matched") | ~right_is_crowded)
+    return kept.select(*kept.drop("salt", "matched").columns, "salt")
 
 
 def _is_one_of(keys: Sequence[Row], key_type: StructType) -> Column:

@@ -60,8 +60,10 @@ class InstanceTable:
         parsed = trace_files.accepted_rows(with_copy, "instances")
         is_named = F.col("worker_name").isNotNull()
         unreadable = trace_files.rejected_lines(lines, ["instances"]).select(self._SET_ASIDE.names)
-        unnamed = parsed.where(~is_named).select("line_id", "line", F.lit(self._UNNAMED))
-        self.set_aside.write(unreadable.union(unnamed), label)
+        unnamed = parsed.where(~is_named).select(
+            "line_id", F.col("line").alias("line_text"), F.lit(self._UNNAMED).alias("reason")
+        )
+        self.set_aside.write(unreadable.unionByName(unnamed), label)
 
         latest = materialize(
             greatest_per_key(parsed.where(is_named).drop("line"), ["worker_name"], ["line_id"])

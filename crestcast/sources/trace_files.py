@@ -51,8 +51,8 @@ def read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def scan_trace(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """One kind of trace file as a table with its declared schema. Only blank lines are skipped."""
     line = F.col("line_text")
-    complaint = F.concat(F.lit(f"not a record of {kind}; 'ingest' sets such lines aside: "), line)
-    is_record = F.when(line == "", False).when(_fits(kind), True).otherwise(F.raise_error(complaint))
+    error = F.concat(F.lit(f"not a record of {kind}; 'ingest' sets such lines aside: "), line)
+    is_record = F.when(line == "", False).when(_fits(kind), True).otherwise(F.raise_error(error))
     return _typed(read_lines(spark, folder, kind).where(is_record), kind)
 
 

@@ -151,7 +151,7 @@ def measured_runs(instances: DataFrame, sensors: DataFrame, folder: str) -> Live
         seen.write(arrived, label)
         new = seen.batch(label)
         # A pair is new exactly if its run is, or else its measurement is.
-        table.write(_pairs(new, new.union(earlier)).union(_pairs(earlier, new)), label)
+        table.write(_pairs(new, new.unionByName(earlier)).unionByName(_pairs(earlier, new)), label)
 
     return LiveTable(feeds, table, apply)
 

@@ -111,7 +111,9 @@ def test_salting_any_keys_changes_no_row(spark, as_if_large, invented_dir, monke
     left = tables["trace_instances"]
     right = tables["trace_tasks"].select(*runs.TASK_KEY, "plan_gpu")
     salted = skew.salted_join(left, right, runs.TASK_KEY, how, spread_by=["worker_name"])
-    assert_same(salted.drop("salt"), left.join(right, runs.TASK_KEY, how))
+    plain = left.join(right, runs.TASK_KEY, how)
+    assert salted.columns == [*plain.columns, "salt"]
+    assert_same(salted.drop("salt"), plain)
 
 
 def test_scans_read_only_what_a_job_needs(spark):

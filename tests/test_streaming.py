@@ -50,6 +50,16 @@ def test_the_final_table_is_that_of_one_pass(
     assert_same(result, run_sql(sql, invented_dir))
 
 
+def test_a_worker_with_very_many_runs_is_matched_like_any_other(spark, as_if_large, tmp_path):
+    run = {"job_name": "job", "task_name": "task", "worker_name": "busy", "end_time": 9000}
+    runs = [{**run, "start_time": second} for second in range(5000)]
+    data_dir = write_tables(tmp_path, trace_instances=runs)
+    for usage in (10, 20):
+        add_file(tmp_path, "trace_sensors", [{"worker_name": "busy", "gpu_wrk_util": usage}])
+        matches = JOBS["stream_instance_sensor_join"](spark, data_dir, str(tmp_path / "out"))
+        assert_same(matches, run_sql(traces_sql.STREAM_INSTANCE_SENSOR_JOIN, data_dir))
+
+
 def test_streamed_forecasts_are_the_stored_models_values(spark, invented, invented_dir, tmp_path):
     expected = run_sql(
         f"""
