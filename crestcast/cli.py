@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestcast import catalog
 from crestcast.functions.clock import LOCAL_ZONE
-from crestcast.functions.cost import LIST_PRICES
+from crestcast.functions.cost import LIST_PRICES, SERVICE_LEVEL_PCT
 from crestcast.plans.backtest import run_backtest, run_traces_to_cost
 from crestcast.plans.diagnostics import run_capacity_report, run_usage_exploration
 from crestcast.plans.feature_build import build_feature_file
@@ -44,7 +44,8 @@ def _features(spark: SparkSession, options: Namespace) -> None:
 
 def _backtest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit both forecasters on a feature file and price their errors."""
-    return run_backtest(options.features, _prices(spark, options), options.output)["backtest"]
+    prices = _prices(spark, options)
+    return run_backtest(options.features, prices, options.output, options.level)["backtest"]
 
 
 def _capacity(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -95,13 +96,20 @@ _ARGUMENTS = {
         "metavar": "POOL=PRICE",
         "help": f"cost of an idle GPU per half-hour, once per pool (default: {LIST_PRICES})",
     },
+    "--level": {
+        "type": int,
+        "choices": range(1, 100),
+        "default": SERVICE_LEVEL_PCT,
+        "metavar": "PCT",
+        "help": f"percentage of half-hours whose peak to cover (default: {SERVICE_LEVEL_PCT})",
+    },
     "--output": {"required": True, "help": "folder to write into"},
 }
 
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "ingest": (_ingest, ("--files",)),
     "features": (_features, ("--traces", "--format", "--zone")),
-    "backtest": (_backtest, ("--features", "--price")),
+    "backtest": (_backtest, ("--features", "--price", "--level")),
     "capacity": (_capacity, ("--features", "--traces", "--format")),
     "explore": (_explore, ("--features", "--pool")),
     "end-to-end": (_end_to_end, ("--traces", "--format", "--price")),

@@ -51,9 +51,10 @@ MODEL_SCHEMA = schema_of(
 class Ensemble:
     """An ensemble in training: one row of each array per tree."""
 
-    def __init__(self, base: float, edges: Sequence[np.ndarray], settings: Boosting):
+    def __init__(self, base: float, least_values: Sequence[np.ndarray], settings: Boosting):
         inner_nodes = (settings.n_trees, 2**settings.max_depth - 1)
-        self.base, self.edges, self.settings = base, edges, settings
+        self.base, self.settings = base, settings
+        self.edges = [trees.to_edges(of_bins) for of_bins in least_values]
         self.feature, self.cut, self.gain = (np.full(inner_nodes, part) for part in trees.NO_SPLIT)
         self.leaves = np.zeros((settings.n_trees, 2**settings.max_depth))
 
@@ -115,13 +116,15 @@ def forecaster(
     samples: Sequence[Sample],
     depths: Sequence[int] = (Boosting().max_depth,),
     tree_counts: Sequence[int] = (Boosting().n_trees,),
+    level_pct: int = SERVICE_LEVEL_PCT,
 ) -> Iterator[tuple[Sample, dict]]:
     """For ``groups.forecast_each``: the ``forecast`` at every ``max_depth`` and ``n_trees``.
 
     A shorter ensemble is the beginning of a longer one, so each depth is trained only once.
     """
     for depth in depths:
-        for sample, model in _learn(samples, Boosting(max(tree_counts), depth)):
+        settings = Boosting(max(tree_counts), depth, level_pct=level_pct)
+        for sample, model in _learn(samples, settings):
             for n_trees in tree_counts:
                 forecast = evaluate(model, sample.all_x, n_trees)
                 yield sample, {"max_depth": depth, "n_trees": n_trees, "forecast": forecast}
@@ -157,9 +160,9 @@ def boost(samples: Sequence[Sample], settings: Boosting) -> list[dict]:
 
 def _untrained(sample: Sample, settings: Boosting) -> Ensemble:
     evenly = np.arange(trees.BINS) * len(sample.y) // trees.BINS
-    edges = [np.unique(column) for column in np.sort(sample.x, axis=0)[evenly].T]
+    least_values = [np.unique(column) for column in np.sort(sample.x, axis=0)[evenly].T]
     [base] = _quantiles(sample.y, np.zeros(len(sample.y), np.intp), 1, settings.level_pct)
-    return Ensemble(base, edges, settings)
+    return Ensemble(base, least_values, settings)
 
 
 def _grow(

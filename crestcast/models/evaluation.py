@@ -20,7 +20,7 @@ from crestcast.runtime import materialize
 from crestcast.schemas import INT, TEXT, schema_of
 
 # In order of preference: the simpler model wins a tie.
-FORECASTERS = {"linear": linear.forecaster, "boosted": boosted.forecaster}
+MODEL_NAMES = ("linear", "boosted")
 
 SEARCH_DEPTHS = (3, 5)
 SEARCH_TREES = (50, 100, 200)
@@ -69,11 +69,17 @@ def boosted_forecasts(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     return forecast_each(split, keys, boosted.forecaster, schema_of(), ["bucket_start"])
 
 
-def both_forecasts(split: DataFrame, keys: Sequence[str]) -> DataFrame:
+def both_forecasts(
+    split: DataFrame, keys: Sequence[str], level_pct: int = SERVICE_LEVEL_PCT
+) -> DataFrame:
     """Every row's linear and boosted forecast, by ``model_name``, with its ``unit_price``."""
+    forecasters = {
+        "linear": partial(linear.forecaster, level_pcts=[level_pct]),
+        "boosted": partial(boosted.forecaster, level_pct=level_pct),
+    }
 
     def both(samples: Sequence[Sample]) -> Iterator[tuple[Sample, dict]]:
-        for name, forecaster in FORECASTERS.items():
+        for name, forecaster in forecasters.items():
             for sample, result in forecaster(samples):
                 yield sample, {**result, "model_name": name}
 
@@ -94,18 +100,20 @@ def calibration(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _outcome() -> list[Column]:
+def _outcome(level_pct: int = SERVICE_LEVEL_PCT) -> list[Column]:
     is_test, actual, forecast = F.col("is_test"), F.col("actual"), F.col("forecast")
     return [
-        F.avg(pinball_loss(F.when(~is_test, actual), forecast)).alias("train_loss"),
+        F.avg(pinball_loss(F.when(~is_test, actual), forecast, level_pct)).alias("train_loss"),
         *costs.error_totals(F.when(is_test, actual), forecast),
     ]
 
 
-def model_costs(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def model_costs(
+    forecasts: DataFrame, keys: Sequence[str], level_pct: int = SERVICE_LEVEL_PCT
+) -> DataFrame:
     """Per key and model of ``both_forecasts``: training loss, and test waste, shortage and cost."""
-    totals = forecasts.groupBy(*keys, "model_name", "unit_price").agg(*_outcome())
-    return totals.select("*", costs.cost_of_totals())
+    totals = forecasts.groupBy(*keys, "model_name", "unit_price").agg(*_outcome(level_pct))
+    return totals.select("*", costs.cost_of_totals(level_pct))
 
 
 def compare_models(
@@ -114,10 +122,10 @@ def compare_models(
     """Set ``model_costs`` side by side on ``split_summary`` and total the cheaper ones."""
     wide = {
         f"{name}_{figure}": F.max(F.when(F.col("model_name") == name, F.col(figure)))
-        for name in FORECASTERS
+        for name in MODEL_NAMES
         for figure in ("train_loss", "waste", "shortage", "cost")
     }
-    preference = F.array_position(F.array(*map(F.lit, FORECASTERS)), F.col("model_name"))
+    preference = F.array_position(F.array(*map(F.lit, MODEL_NAMES)), F.col("model_name"))
     wide["best_model"] = F.min_by("model_name", F.struct("cost", preference))
     compared = by_model.groupBy(*keys).agg(
         *(figure.alias(name) for name, figure in wide.items()), F.min("cost").alias("best_cost")

@@ -19,11 +19,21 @@ L2_PENALTY = 1.0
 NO_SPLIT = (0, BIN_TYPE(BINS), 0.0)
 
 _LEAST_GAIN = 1e-6
+_EDGE_MARGIN = 1e-10
 _ROW_TREES_IN_CACHE = 20_000
 
 
+def to_edges(least_values: np.ndarray) -> np.ndarray:
+    """Where one feature's bins begin: a hair below their least values.
+
+    Features such as the time of day recur, but not always to the last bit on every machine. An edge
+    exactly on such a value would let rounding error decide which way a row goes.
+    """
+    return least_values - np.abs(least_values).max() * _EDGE_MARGIN
+
+
 def to_bins(x: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """Per feature and row of ``x``, its bin. ``edges`` are each feature's bins' least values."""
+    """Per feature and row of ``x``, its bin, given each feature's ``to_edges``."""
     bins = [starts[1:].searchsorted(column, "right") for starts, column in zip(edges, x.T)]
     return np.array(bins, BIN_TYPE)
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestcast.functions.cost import error_cost, shortage, waste
+from crestcast.functions.cost import SERVICE_LEVEL_PCT, error_cost, shortage, waste
 from crestcast.models import evaluation
 from crestcast.operators.costs import shortage_timeline
 from crestcast.plans.feature_build import ONE_CLUSTER, build_feature_file
@@ -36,12 +36,17 @@ def _split(feature_path: str, prices: DataFrame) -> DataFrame:
     return materialize(evaluation.split_priced(features, prices, POOL))
 
 
-def run_backtest(feature_path: str, prices: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Backtest a feature file. Writes and returns ``backtest`` and ``backtest_timeline``."""
+def run_backtest(
+    feature_path: str, prices: DataFrame, output_dir: str, level_pct: int = SERVICE_LEVEL_PCT
+) -> dict[str, DataFrame]:
+    """Backtest a feature file. Writes and returns ``backtest`` and ``backtest_timeline``.
+
+    ``level_pct`` sets both the quantile that is forecast and the penalty on a shortage.
+    """
     split = _split(feature_path, prices)
-    forecasts = materialize(evaluation.both_forecasts(split, POOL))
+    forecasts = materialize(evaluation.both_forecasts(split, POOL, level_pct))
     summary = evaluation.compare_models(
-        evaluation.model_costs(forecasts, POOL),
+        evaluation.model_costs(forecasts, POOL, level_pct),
         evaluation.split_summary(split, prices, POOL),
         POOL,
         ONE_CLUSTER,

@@ -9,7 +9,7 @@ from crestcast.cli import main
 from crestcast.plans import diagnostics_sql
 from crestcast.sources.tables import Tables
 from crestcast.sources.trace_files import land_traces
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, sample_dir
 
 REPORT_TABLES = [
     "capacity_report",
@@ -71,6 +71,20 @@ def test_from_raw_files_to_every_report(spark, invented_dir, tmp_path):
         main([*explore, "t4"])
 
 
+def test_a_lower_service_level_provisions_less_and_forgives_more(spark, tmp_path):
+    main(["features", "--traces", sample_dir("sf0.001"), "--output", str(tmp_path)])
+    command = f"backtest --features {tmp_path}/features.csv --price T4=3 --output {tmp_path}"
+    reports = {}
+    for level in (50, 90):
+        main([*command.split(), "--level", str(level)])
+        reports[level] = pd.read_parquet(tmp_path / "backtest.parquet").iloc[0]
+    for model in ("linear", "boosted"):
+        waste, shortage, cost = (f"{model}_{figure}" for figure in ("waste", "shortage", "cost"))
+        assert reports[50][waste] < reports[90][waste]
+        for report, penalty in ((reports[50], 1), (reports[90], 9)):
+            assert report[cost] == pytest.approx(3 * (report[waste] + penalty * report[shortage]))
+
+
 def test_a_malformed_price_is_explained(capsys):
     with pytest.raises(SystemExit):
         main(["backtest", "--features", "f", "--output", "o", "--price", "T4"])

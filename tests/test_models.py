@@ -115,6 +115,15 @@ def test_a_model_ignores_row_order_and_the_other_series(spark, configure, rows_p
     assert among.where("key = 'k'").collect() == alone.collect()
 
 
+def test_rounding_error_in_a_feature_changes_no_boosted_forecast(spark):
+    table = stepped_rows(300, seed=1).round(1)
+    fitted = boosted.fit(spark.createDataFrame(table), ["key"], Boosting(20), COLUMNS, "y")
+    [model], x = boosted.as_mappings(fitted.toArrow()), table[COLUMNS].to_numpy()
+    for towards in (-np.inf, np.inf):
+        nudged = boosted.evaluate(model, np.nextafter(x, towards))
+        assert list(nudged) == list(boosted.evaluate(model, x))
+
+
 def test_constant_labels_give_a_model_without_splits(spark):
     train = spark.createDataFrame(stepped_rows(30, 0).assign(y=2.5))
     models = boosted.fit(train, ["key"], Boosting(5), COLUMNS, "y")
