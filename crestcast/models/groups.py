@@ -16,10 +16,13 @@ from pyspark.sql.types import StructType
 
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.runtime import task_count
-from crestcast.schemas import NUMBER, schema_of
+from crestcast.schemas import NUMBER, POOL, schema_of
 
 _MOST_KEYS_AT_ONCE = 64
 
+# GPU types are few however large the traces, so more tasks than this would only be empty ones.
+_MOST_TASKS_FOR_POOLS = 64
+
 
 class Sample(NamedTuple):
     """One key's training features and labels, its rows, and the features of all those rows."""
@@ -36,7 +39,10 @@ Learner = Callable[[Sequence[Sample]], Iterable[tuple[Sample, Mapping]]]
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by key over all cores. Sized by bytes alone, many fits would share a few tasks."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    n_tasks = task_count(rows.sparkSession)
+    if tuple(keys) == POOL:
+        n_tasks = min(n_tasks, _MOST_TASKS_FOR_POOLS)
+    return rows.repartition(n_tasks, *keys)
 
 
 def matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

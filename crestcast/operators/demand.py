@@ -44,7 +44,7 @@ def time_weighted_usage(runs: DataFrame) -> DataFrame:
         figures[f"{level}_peak"] = F.max(level)
     busy = (
         intervals.cut_into_periods(demand_steps(runs, POOL), clock.BUCKET_SECONDS, "bucket")
-        .groupBy(*POOL, "period_start", F.timestamp_seconds("bucket").alias("bucket_start"))
+        .groupBy(*POOL, F.timestamp_seconds("bucket").alias("bucket_start"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
     zero_if_idle = [

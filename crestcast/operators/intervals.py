@@ -9,10 +9,17 @@ from crestcast.functions import clock
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import before_row, up_to_row
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
+
+def _period_of(seconds: int) -> Column:
+    """The start of the epoch-aligned period in which an interval starts."""
+    return F.floor(F.col("start_time") / seconds) * seconds
+
 
 def cut_into_periods(intervals: DataFrame, seconds: int, name: str) -> DataFrame:
     """One piece per epoch-aligned period that an interval overlaps; ``name`` holds its start."""
-    first = F.floor(F.col("start_time") / seconds) * seconds
+    first = _period_of(seconds)
     last = (F.ceil(F.col("end_time") / seconds) - 1) * seconds
     starts = F.sequence(first, F.greatest(first, last), F.lit(seconds))
     return _clip(intervals.withColumn(name, F.explode(starts)), F.col(name), F.col(name) + seconds)
@@ -49,9 +56,9 @@ def stack(
     counts those that begin with it. Idle time has no step.
 
     Cutting at period boundaries first makes every period self-contained, so a key's history is
-    swept by many tasks. Changes at one instant are added up before the shuffle. On a clock of
-    whole seconds a task therefore sees at most ``period_seconds + 1`` rows of a key and period,
-    however many intervals there are; a finer clock calls for a shorter period.
+    swept by many tasks. Changes at one instant are added up before the shuffle, and those between
+    two whole seconds are swept apart. So a period's sweep has at most ``period_seconds + 1`` rows,
+    however many intervals there are and however fine their clock.
     """
     whole = intervals.select(*keys, *amounts, "start_time", "end_time")
     pieces = cut_into_periods(
@@ -70,19 +77,52 @@ def stack(
         "n_open": -1,
         **{name: -F.col(name) for name in amounts},
     }
+    levels = ["n_open", *amounts]
     changes = (
-        pieces.select(*group, rows_of(rise, fall))
+        _book_on_whole_seconds(pieces.select(*group, rows_of(rise, fall)), levels)
         .groupBy(*group, "start_time")
-        .agg(*sums_of("n_started", "n_open", *amounts))
+        .agg(*sums_of("n_started", *levels))
+    )
+    steps = _sweep(changes, group, levels).where(F.col("n_open") > 0)
+    return steps.drop("n_open", "period_start")
+
+
+def _book_on_whole_seconds(changes: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Repeat a change between two whole seconds on the later one, and mark the earlier one.
+
+    The whole seconds alone then add up to the right levels, and each split second has an opening.
+    """
+    time, second = F.col("start_time"), _period_of(1)
+    times = F.when(time == second, F.array(time)).otherwise(F.array(second, time, second + 1))
+    booked = F.col("booked")
+    return changes.withColumn("booked", F.explode(times)).withColumns(
+        {
+            "start_time": booked,
+            "n_started": F.when(booked == time, F.col("n_started")).otherwise(0),
+            **{name: F.when(booked >= time, F.col(name)).otherwise(0) for name in levels},
+        }
     )
-    so_far = up_to_row(group, ["start_time"])
-    steps = changes.withColumns(
+
+
+def _sweep(changes: DataFrame, group: Sequence[str], levels: Sequence[str]) -> DataFrame:
+    """Sum along a group's whole seconds and inside each second, then lift the insides."""
+    is_inside = F.col("start_time") > F.col("second")
+    placed = changes.withColumn("second", _period_of(1))
+    stretch = Window.partitionBy(*group, "inside").orderBy("start_time")
+    summed = placed.withColumn("inside", F.when(is_inside, F.col("second"))).withColumns(
         {
-            "end_time": F.lead("start_time").over(Window.partitionBy(group).orderBy("start_time")),
-            **{name: F.sum(name).over(so_far) for name in ("n_open", *amounts)},
+            "end_time": F.lead("start_time").over(stretch),
+            **{name: F.sum(name).over(stretch.rowsBetween(*_SO_FAR)) for name in levels},
         }
     )
-    return steps.where(F.col("n_open") > 0).drop("n_open")
+    second = Window.partitionBy(*group, "second").orderBy("start_time")
+
+    def opening(name: str) -> Column:
+        return F.first(name).over(second.rowsBetween(*_SO_FAR))
+
+    lifted = {name: F.col(name) + F.when(is_inside, opening(name)).otherwise(0) for name in levels}
+    end_time = F.coalesce(F.lead("start_time").over(second), opening("end_time"))
+    return summed.withColumns({"end_time": end_time, **lifted}).drop("second", "inside")
 
 
 def merge_touching(
@@ -113,12 +153,17 @@ def merge_steps(
 ) -> DataFrame:
     """``merge_touching`` for the output of ``stack``, without gathering a key in one task.
 
-    Steps merge within their period first. Only the spells that touch a period's edge, two per
-    period at most, then meet those of other periods. So ``aggregates`` are applied twice, and must
-    be sums, minima or maxima that keep their column's name.
+    Steps merge within their second first. Only the spells that touch its edges, two at most, go on
+    to meet the others of their period, and likewise those of other periods. So ``aggregates`` are
+    applied three times, and must be sums, minima or maxima that keep their column's name.
     """
-    spells = merge_touching(steps, ["period_start", *keys], aggregates)
-    period = F.col("period_start")
-    is_inside = (F.col("start_time") > period) & (F.col("end_time") < period + period_seconds)
-    regrouped = spells.withColumn("period_start", F.when(is_inside, period))
-    return merge_touching(regrouped, ["period_start", *keys], aggregates).drop("period_start")
+
+    def merged(spells: DataFrame, scope: Column) -> DataFrame:
+        return merge_touching(spells.withColumn("scope", scope), ["scope", *keys], aggregates)
+
+    start, end = F.col("start_time"), F.col("end_time")
+    spells = merged(steps, _period_of(1))
+    for seconds, wider in ((1, _period_of(period_seconds)), (period_seconds, None)):
+        is_complete = (start > _period_of(seconds)) & (end < _period_of(seconds) + seconds)
+        spells = merged(spells, F.when(is_complete, start).otherwise(wider))
+    return spells.drop("scope")

@@ -34,11 +34,14 @@ SELECT gpu_type, start_time, 'dequeue', job_name, task_name, NULL, NULL, NULL, -
 FROM spans WHERE start_time IS NOT NULL
 """
 
+# Summed as decimals, because doubles would leave an idle pool a hair above or below zero.
+LEVEL = "CASE WHEN {0} IS NOT NULL THEN sum({0}::DECIMAL(18, 9)) OVER so_far / 100 END"
+
 POOL_LEVELS = f"""
 SELECT gpu_type, row_number() OVER so_far AS seq, * EXCLUDE (gpu_type),
-       CASE WHEN d_gpu_util IS NOT NULL THEN sum(d_gpu_util) OVER so_far / 100 END AS gpu_util,
-       CASE WHEN d_gpu_plan IS NOT NULL THEN sum(d_gpu_plan) OVER so_far / 100 END AS gpu_plan,
-       CASE WHEN d_queue IS NOT NULL THEN sum(d_queue) OVER so_far / 100 END AS gpu_queue
+       {LEVEL.format("d_gpu_util")} AS gpu_util,
+       {LEVEL.format("d_gpu_plan")} AS gpu_plan,
+       {LEVEL.format("d_queue")} AS gpu_queue
 FROM ({EVENT_TIMELINE})
 WINDOW so_far AS (
     PARTITION BY gpu_type

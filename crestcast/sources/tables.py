@@ -32,6 +32,7 @@ class Tables:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as a stream, by default all new files in each micro-batch."""
+        size_shuffles(self._scan(table))
         reader = self.spark.readStream.schema(TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -28,17 +28,25 @@ INTERVALS = st.lists(
 )
 
 
-def steps_of(spark, spans):
+# Spans count in ticks of a clock, which ticks once or several times a second.
+on_any_clock = pytest.mark.parametrize("per_second", [1, 4])
+
+
+def steps_of(spark, spans, per_second):
     schema = "key string, start_time double, end_time double, amount long"
-    table = [(key, float(start), float(start + length), n) for key, start, length, n in spans]
+    table = [(key, at / per_second, (at + length) / per_second, n) for key, at, length, n in spans]
     return intervals.stack(spark.createDataFrame(table, schema), ["key"], ["amount"], 10)
 
 
-def levels_by_second(spans):
+def in_ticks(steps, per_second):
+    return steps.withColumns({end: F.col(end) * per_second for end in ("start_time", "end_time")})
+
+
+def levels_by_tick(spans):
     levels = {}
     for key, start, length, amount in spans:
-        for second in range(start, start + length):
-            levels[key, second] = levels.get((key, second), 0) + amount
+        for tick in range(start, start + length):
+            levels[key, tick] = levels.get((key, tick), 0) + amount
     return levels
 
 
@@ -62,27 +70,30 @@ def test_running_sums_match_one_sequential_pass(spark, table):
     assert rows(summed, "key", "seq", "level") == expected
 
 
+@on_any_clock
 @few_examples
-@given(INTERVALS)
-def test_steps_give_the_level_of_every_covered_second(spark, spans):
-    steps = rows(steps_of(spark, spans), "key", "start_time", "end_time", "amount", "n_started")
+@given(spans=INTERVALS)
+def test_steps_give_the_level_of_every_covered_tick(spark, per_second, spans):
+    stacked = in_ticks(steps_of(spark, spans, per_second), per_second)
+    steps = rows(stacked, "key", "start_time", "end_time", "amount", "n_started")
     seconds = [((k, t), n) for k, start, end, n, _ in steps for t in range(int(start), int(end))]
-    assert sorted(seconds) == sorted(levels_by_second(spans).items())
+    assert sorted(seconds) == sorted(levels_by_tick(spans).items())
     assert sum(step[-1] for step in steps) == len(spans)
 
 
+@on_any_clock
 @few_examples
-@given(INTERVALS)
-def test_merged_steps_ignore_period_boundaries(spark, spans):
+@given(spans=INTERVALS)
+def test_merged_steps_ignore_period_boundaries(spark, per_second, spans):
     peak = [F.max("amount").alias("amount")]
-    merged = intervals.merge_steps(steps_of(spark, spans), ["key"], peak, 10)
+    merged = intervals.merge_steps(steps_of(spark, spans, per_second), ["key"], peak, 10)
     expected = []
-    for (key, second), level in sorted(levels_by_second(spans).items()):
-        if expected and (expected[-1][0], expected[-1][2]) == (key, second):
-            expected[-1] = (key, expected[-1][1], second + 1, max(level, expected[-1][3]))
+    for (key, tick), level in sorted(levels_by_tick(spans).items()):
+        if expected and (expected[-1][0], expected[-1][2]) == (key, tick):
+            expected[-1] = (key, expected[-1][1], tick + 1, max(level, expected[-1][3]))
         else:
-            expected.append((key, second, second + 1, level))
-    assert sorted(rows(merged)) == expected
+            expected.append((key, tick, tick + 1, level))
+    assert sorted(rows(in_ticks(merged, per_second))) == expected
 
 
 @few_examples

@@ -49,7 +49,8 @@ def test_stacking_leaves_a_period_no_more_steps_than_seconds(spark):
         F.lit(1).alias("amount"),
     )
     steps = intervals.stack(spans, ["key"], ["amount"], period_seconds=500)
-    assert steps.groupBy("period_start").count().agg(F.max("count")).first()[0] <= 500
+    per_period = steps.groupBy(F.floor(F.col("start_time") / 500)).count()
+    assert per_period.agg(F.max("count")).first()[0] <= 500
 
 
 def one_row_per_key(spark, table, copies=False):
@@ -70,6 +71,20 @@ def twelve_tasks(as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "12"})
 
 
+def test_a_burst_on_a_clock_finer_than_seconds_is_stacked_by_many_tasks(spark, twelve_tasks):
+    start = F.col("id") / 128
+    spans = spark.range(N_ROWS).select(
+        F.lit("T4").alias("key"),
+        start.alias("start_time"),
+        (start + 1).alias("end_time"),
+        F.lit(1).alias("amount"),
+    )
+    steps = intervals.stack(spans, ["key"], ["amount"])
+    assert_even(steps, N_ROWS + 127)
+    merged = intervals.merge_steps(steps, ["key"], [F.max("amount").alias("amount")])
+    assert rows(merged) == [("T4", 0, (N_ROWS + 127) / 128, 128)]
+
+
 def test_a_job_that_owns_a_third_of_the_runs_is_spread(spark, twelve_tasks):
     instances, sensors, tasks = (
         one_row_per_key(spark, f"trace_{kind}") for kind in ("instances", "sensors", "tasks")
