@@ -81,6 +81,12 @@ def _pool_price(text: str) -> tuple[str, float]:
         raise ArgumentTypeError(f"expected POOL=PRICE, got {text!r}") from None
 
 
+def _service_level(text: str) -> int:
+    if not (text.isdecimal() and 0 < int(text) < 100):
+        raise ArgumentTypeError(f"expected a whole percentage from 1 to 99, got {text!r}")
+    return int(text)
+
+
 _ARGUMENTS = {
     "name": {"choices": catalog.JOBS, "metavar": "NAME"},
     "--data": {"required": True, "help": "folder of <table>.parquet files or folders"},
@@ -97,8 +103,7 @@ _ARGUMENTS = {
         "help": f"cost of an idle GPU per half-hour, once per pool (default: {LIST_PRICES})",
     },
     "--level": {
-        "type": int,
-        "choices": range(1, 100),
+        "type": _service_level,
         "default": SERVICE_LEVEL_PCT,
         "metavar": "PCT",
         "help": f"percentage of half-hours whose peak to cover (default: {SERVICE_LEVEL_PCT})",

@@ -4,6 +4,7 @@ Adaptive execution alone is not enough for these. It cannot split the right side
 it judges partitions by their compressed size, in which repeated rows barely show.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from crestcast.runtime import estimated_bytes, run_together, task_count
 
+log = logging.getLogger(__name__)
+
 _SAMPLED_ROWS = 0.01
 _FEWEST_SAMPLED_PARTITIONS = 4
 _WIDEST_PARTITION_STRIDE = 100
@@ -74,6 +77,8 @@ def salted_join(
         of_left, of_right = list(chain(*found[: len(lefts)])), list(chain(*found[len(lefts) :]))
     if not of_left and not of_right:
         return left.join(right, list(keys), how).withColumn("salt", F.lit(0))
+    for key in set(of_left) & set(of_right):
+        log.warning("%s is crowded on both sides of a join, so its rows multiply", key.asDict())
 
     key_type = left.select(*keys).schema.toNullable()
     left_is_crowded = _is_one_of(of_left, key_type)

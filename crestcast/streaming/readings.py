@@ -1,6 +1,7 @@
 """Live tables over the fleet's meter readings and the planners' forecasts."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,31 +43,44 @@ _DAILY_COSTS = schema_of(
 )
 
 
-def gather_neighbours(readings: DataFrame, wanted: Mapping[str, tuple[str, int]]) -> DataFrame:
+def gather_neighbours(
+    readings: DataFrame, wanted: Mapping[str, tuple[str, int]], max_delay: timedelta | None = None
+) -> DataFrame:
     """Give each bucket, under each wanted name, a measure of the reading that many seconds later.
 
     Every reading posts its values to the buckets that want them, and one aggregation gathers the
     posts. Unlike chained stream joins this keeps a single small state row per bucket, and copies of
     a reading collapse before the shuffle. A value is null until its reading arrives.
+
+    By default a bucket waits for ever. If no reading ever trails the newest by over ``max_delay``,
+    saying so lets Spark forget older buckets. A reading that is later after all may go unused.
     """
+    distances = sorted({at for _, at in wanted.values()})
     unknown = F.lit(None).cast(NUMBER)
     posts = [
         {
             "bucket_start": shift_time("bucket_start", -distance),
             **{name: F.col(m) if at == distance else unknown for name, (m, at) in wanted.items()},
         }
-        for distance in sorted({at for _, at in wanted.values()})
+        for distance in distances
     ]
     posted = readings.select(*SERIES, rows_of(*posts))
+    if max_delay is not None:
+        # The newest reading posts ahead of itself, and the most delayed one behind itself.
+        reach = distances[-1] - distances[0] + BUCKET_SECONDS
+        patience = int(max_delay.total_seconds()) + reach
+        posted = posted.withWatermark("bucket_start", f"{patience} seconds")
     return posted.groupBy(_BUCKET).agg(*(F.max(name).alias(name) for name in wanted))
 
 
-def day_ahead_labels(readings: DataFrame, folder: str) -> LiveTable:
+def day_ahead_labels(
+    readings: DataFrame, folder: str, max_delay: timedelta | None = None
+) -> LiveTable:
     """Each reading as a labelled example, once the peaks a day before and after have arrived."""
     neighbours = {LABEL: ("util_max", DAY_SECONDS), "lag_util_max_24h": ("util_max", -DAY_SECONDS)}
     wanted = {"arrived": ("arrived", 0), **_OWN_MEASURES, **neighbours}
     examples = (
-        gather_neighbours(readings.withColumn("arrived", F.lit(1.0)), wanted)
+        gather_neighbours(readings.withColumn("arrived", F.lit(1.0)), wanted, max_delay)
         .dropna(subset=["arrived", *neighbours])
         .drop("arrived")
     )
@@ -74,7 +88,9 @@ def day_ahead_labels(readings: DataFrame, folder: str) -> LiveTable:
     return LiveTable(examples, table, table.write)
 
 
-def peak_scoring(readings: DataFrame, models: DataFrame, folder: str) -> LiveTable:
+def peak_scoring(
+    readings: DataFrame, models: DataFrame, folder: str, max_delay: timedelta | None = None
+) -> LiveTable:
     """A day-ahead forecast from ``linear`` models for each reading whose features have arrived."""
     wanted = {
         **_OWN_MEASURES,
@@ -83,7 +99,7 @@ def peak_scoring(readings: DataFrame, models: DataFrame, folder: str) -> LiveTab
         "lag_util_max_24h": ("util_max", -DAY_SECONDS),
     }
     complete = (
-        gather_neighbours(readings, wanted)
+        gather_neighbours(readings, wanted, max_delay)
         .dropna(subset=list(wanted))
         .withColumn("queue_trend", F.col("queue_mean") - F.col("queue_before"))
         .select(*_BUCKET, *LOAD_FEATURES)

@@ -85,7 +85,10 @@ def test_a_lower_service_level_provisions_less_and_forgives_more(spark, tmp_path
             assert report[cost] == pytest.approx(3 * (report[waste] + penalty * report[shortage]))
 
 
-def test_a_malformed_price_is_explained(capsys):
+@pytest.mark.parametrize(
+    "option, hint", [("--price=T4", "expected POOL=PRICE"), ("--level=100", "from 1 to 99")]
+)
+def test_a_malformed_option_is_explained(capsys, option, hint):
     with pytest.raises(SystemExit):
-        main(["backtest", "--features", "f", "--output", "o", "--price", "T4"])
-    assert "expected POOL=PRICE" in capsys.readouterr().err
+        main(["backtest", "--features", "f", "--output", "o", option])
+    assert hint in capsys.readouterr().err

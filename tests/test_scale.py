@@ -116,6 +116,11 @@ def test_copies_stay_spread_through_both_joins(spark, twelve_tasks, side, n_unma
     assert_even(runs.gpu_runs(*tables), N_ROWS + n_unmatched)
 
 
+def test_a_key_crowded_on_both_sides_is_reported_before_it_multiplies(spark, twelve_tasks, caplog):
+    runs.queue_spans(*(one_row_per_key(spark, f"trace_{kind}", True) for kind in ("tasks", "jobs")))
+    assert "{'job_name': '1'} is crowded on both sides" in caplog.text
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_any_keys_changes_no_row(spark, as_if_large, invented_dir, monkeypatch, how):
     def every_other_key(table, keys):

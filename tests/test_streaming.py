@@ -1,5 +1,7 @@
 """Each stream gets its rows in random order and three instalments, and is stopped in the second."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -50,6 +52,18 @@ def test_the_final_table_is_that_of_one_pass(
     assert_same(result, run_sql(sql, invented_dir))
 
 
+def test_a_stated_delay_bounds_the_state_and_loses_no_reading_within_it(spark, tmp_path):
+    data_dir, series = write_tables(tmp_path), {"cluster_id": 1, "gpu_type": "T4"}
+    # Bucket 351 comes a batch late, exactly one day behind the newest.
+    for numbers in (set(range(400)) - {351}, [351, *range(400, 800)]):
+        peaks = [{**series, "bucket_start": bucket(n), "util_max": n} for n in numbers]
+        add_file(tmp_path, "pool_readings", peaks)
+        feed = Tables(spark, data_dir).stream("pool_readings")
+        live = readings.day_ahead_labels(feed, str(tmp_path / "out"), timedelta(days=1))
+        assert_same(live.catch_up(), run_sql(readings_sql.STREAM_DAY_AHEAD_LABELS, data_dir))
+    assert spark.read.format("statestore").load(f"{live.table.path}/_progress").count() < 4 * 48
+
+
 def test_a_worker_with_very_many_runs_is_matched_like_any_other(spark, as_if_large, tmp_path):
     run = {"job_name": "job", "task_name": "task", "worker_name": "busy", "end_time": 9000}
     runs = [{**run, "start_time": second} for second in range(5000)]
