@@ -1,4 +1,4 @@
-"""Who reserved, used and wasted GPU time. Every function takes ``runs.lasting_runs``."""
+"""Who reserved, used and wasted GPU time, from ``runs.lasting_runs``, folded or not."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from crestcast.operators.costs import TIE_DECIMALS, with_prices
 from crestcast.operators.intervals import cut_into_days
 from crestcast.operators.relations import sums_of, top_per_key
 from crestcast.operators.runs import UNKNOWN_USER, job_owners
+from crestcast.operators.skew import copies_of
 from crestcast.runtime import materialize
 
 WASTEFUL_JOBS = 20
@@ -20,10 +21,11 @@ def gpu_hours(percent: Column) -> Column:
     return percent_to_gpus(F.sum(percent * seconds)) / clock.HOUR_SECONDS
 
 
-def _ledger() -> list[Column]:
-    reserved, used = F.col("plan_gpu"), F.col("gpu_wrk_util")
+def _ledger(runs: DataFrame) -> list[Column]:
+    copies = copies_of(runs)
+    reserved, used = F.col("plan_gpu") * copies, F.col("gpu_wrk_util") * copies
     return [
-        F.count("*").alias("n_runs"),
+        F.sum(copies).alias("n_runs"),
         gpu_hours(reserved).alias("reserved_gpu_hours"),
         gpu_hours(used).alias("used_gpu_hours"),
         gpu_hours(excess(reserved, used)).alias("wasted_gpu_hours"),
@@ -32,13 +34,13 @@ def _ledger() -> list[Column]:
 
 def job_hours(runs: DataFrame) -> DataFrame:
     """GPU-hours per job and pool. One run's overuse never offsets another's waste."""
-    return runs.groupBy("job_name", "gpu_type").agg(*_ledger())
+    return runs.groupBy("job_name", "gpu_type").agg(*_ledger(runs))
 
 
 def daily_gpu_hours(runs: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
     """Reserved and used GPU-hours per named job, pool and local day."""
     pieces = cut_into_days(runs.where(F.col("job_name").isNotNull()), zone)
-    ledger = pieces.groupBy("job_name", "gpu_type", "local_day").agg(*_ledger())
+    ledger = pieces.groupBy("job_name", "gpu_type", "local_day").agg(*_ledger(runs))
     return ledger.drop("wasted_gpu_hours")
 
 

@@ -12,7 +12,7 @@ from crestcast.operators.accounting import gpu_hours
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.runs import TASK_KEY, gpu_tasks, instance_plans
 from crestcast.operators.series import gap_after
-from crestcast.operators.skew import salted_join
+from crestcast.operators.skew import COPIES, salted_join
 from crestcast.schemas import NUMBER, SERIES
 
 # The columns that should identify a row, and the table whose key each row should name.
@@ -97,14 +97,15 @@ def uncounted_reservations(instances: DataFrame, sensors: DataFrame, tasks: Data
     )
     plans = gpu_tasks(tasks).select(*TASK_KEY, "gpu_type", "plan_gpu")
     checked = salted_join(instances, measured, ["worker_name"], "left", right_is_unique=True)
+    reserved = F.col("plan_gpu") * F.col(COPIES)
     by_fate = (
-        instance_plans(checked, plans, instances)
+        instance_plans(checked, plans, instances, fold_copies=True)
         .where(F.col("plan_gpu").isNotNull())
         .groupBy("gpu_type", fate.alias("fate"))
         .agg(
-            F.count("*").alias("n_instances"),
-            percent_to_gpus(F.sum("plan_gpu")).alias("reserved_gpus"),
-            gpu_hours(F.col("plan_gpu")).alias("reserved_gpu_hours"),
+            F.sum(COPIES).alias("n_instances"),
+            percent_to_gpus(F.sum(reserved)).alias("reserved_gpus"),
+            gpu_hours(reserved).alias("reserved_gpu_hours"),
         )
     )
     pool_gpus = F.sum("reserved_gpus").over(Window.partitionBy("gpu_type"))

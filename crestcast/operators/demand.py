@@ -1,7 +1,7 @@
 """How many GPUs were held at once: by a pool, a machine or a user.
 
-Every function takes ``runs.lasting_runs``. A run covers ``[start_time, end_time)``, so one that
-ends as another starts does not overlap it.
+Every function takes ``runs.lasting_runs``, folded or not. A run covers ``[start_time, end_time)``,
+so one that ends as another starts does not overlap it.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from crestcast.operators import intervals
 from crestcast.operators.quantiles import values_at_ranks
 from crestcast.operators.relations import rows_of, sums_of, top_per_key
 from crestcast.operators.series import dense_grid
+from crestcast.operators.skew import copies_of
 from crestcast.runtime import broadcast_if_small, materialize
 from crestcast.schemas import POOL
 
@@ -153,7 +154,7 @@ def daily_peak_contributors(
 ) -> DataFrame:
     """The jobs using the most GPUs at the instant of each pool's daily usage peak."""
     day = [*POOL, "local_day"]
-    used = percent_to_grains(F.col("gpu_wrk_util")).alias("used")
+    used = (percent_to_grains(F.col("gpu_wrk_util")) * copies_of(runs)).alias("used")
     working = materialize(
         runs.select(*POOL, "job_name", "start_time", "end_time", used).where(F.col("used") > 0)
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from crestcast.operators.series import series_head
+from crestcast.operators.skew import copies_of
 from crestcast.runtime import broadcast_if_small, materialize
 
 WHISKER_IQRS = 1.5
@@ -89,12 +90,13 @@ def binned_density(
     value: Column,
     clip: tuple[float, float] = (-math.inf, math.inf),
 ) -> DataFrame:
-    """``kernel_density`` for groups of any size, within a fraction of a percent.
+    """``kernel_density`` for groups of any size, folded or not, within a fraction of a percent.
 
     Values are pooled at their centre of mass in bins a 64th of the bandwidth wide. The kernel is
     then summed over chunks of bins, so no task holds more than a chunk of a group.
     """
-    tally = materialize(rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight")))
+    weight = F.sum(copies_of(rows)).alias("weight")
+    tally = materialize(rows.groupBy(*keys, value.alias("value")).agg(weight))
     axes = broadcast_if_small(_with_axis(_weighted_moments(tally, keys), clip))
     bin_no = F.floor((F.col("value") - F.col("least")) / F.col("bandwidth") * _BINS_PER_BANDWIDTH)
     bins = (

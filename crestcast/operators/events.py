@@ -22,6 +22,7 @@ from crestcast.operators.running import (
     up_to_row,
     with_slices,
 )
+from crestcast.operators.skew import copies_of, select_folded
 from crestcast.schemas import INSTANT, LONG, NUMBER, TEXT, schema_of
 
 # Events of the same instant are applied in this order.
@@ -45,14 +46,15 @@ def usage_events(runs: DataFrame) -> DataFrame:
     """A start and an end per run. Unknown usage is zero; an unknown reservation stays null."""
     deltas = {"d_gpu_util": F.coalesce("gpu_wrk_util", F.lit(0.0)), "d_gpu_plan": F.col("plan_gpu")}
     pair = _event_pair({"start": "start_time", "end": "end_time"}, deltas)
-    return runs.select("gpu_type", "job_name", "task_name", "worker_name", pair)
+    return select_folded(runs, "gpu_type", "job_name", "task_name", "worker_name", pair)
 
 
 def queue_events(spans: DataFrame) -> DataFrame:
     """An enqueue and a dequeue per stay. One without a time is dropped and its partner stays."""
     times = {"enqueue": "submit_time", "dequeue": "start_time"}
     pair = _event_pair(times, {"d_queue": F.col("plan_gpu")})
-    return spans.select("gpu_type", "job_name", "task_name", pair).dropna(subset="event_time")
+    moves = select_folded(spans, "gpu_type", "job_name", "task_name", pair)
+    return moves.dropna(subset="event_time")
 
 
 def _event_pair(times: dict[str, str], deltas: dict[str, Column]) -> Column:
@@ -85,7 +87,7 @@ def event_columns() -> list[Column | str]:
 def levels_after_events(events: DataFrame) -> DataFrame:
     """Each event with its position ``seq`` in its pool and the levels it leaves, in GPUs.
 
-    A level is null on an event that does not touch it.
+    A level is null on an event that does not touch it. Events must not be folded.
     """
     terms = {level: percent_to_grains(F.col(delta)) for level, delta in DELTAS.items()}
     summed = running_sums(events, ["gpu_type"], event_order(), {"seq": F.lit(1), **terms})
@@ -97,21 +99,24 @@ def levels_after_events(events: DataFrame) -> DataFrame:
 
 
 def bucket_summaries(events: DataFrame, width: int = BUCKET_SECONDS) -> DataFrame:
-    """One summary per pool and epoch-aligned bucket that holds an event."""
+    """One summary per pool and epoch-aligned bucket that holds an event. Events may be folded."""
     segment = ["bucket_start", "slice_no", "gpu_type"]
     order = event_order()
     sliced = one_task_per_slice(with_slices(events, order))
     bucketed = sliced.withColumn("bucket_start", bucket_of(F.col("event_time"), width))
     so_far = up_to_row(segment, order)
-    levels, figures = {}, [F.count("*").alias("n_events")]
+    copies = copies_of(events)
+    levels, figures = {}, [F.sum(copies).alias("n_events")]
     for level, delta in DELTAS.items():
         grains = percent_to_grains(F.col(delta))
-        levels[level] = F.when(grains.isNotNull(), F.sum(grains).over(so_far))
+        levels[level] = F.when(grains.isNotNull(), F.sum(grains * copies).over(so_far))
+        # Copies of an event follow one another, so the levels that they leave are evenly spaced.
+        after_first, after_last = F.col(level) - grains * (copies - 1), F.col(level)
         figures += [
-            F.count(delta).alias(f"{level}_n"),
-            F.sum(grains).alias(f"{level}_net"),
-            F.sum(level).alias(f"{level}_sum"),
-            F.max(level).alias(f"{level}_peak"),
+            F.sum(F.when(grains.isNotNull(), copies).otherwise(0)).alias(f"{level}_n"),
+            F.sum(grains * copies).alias(f"{level}_net"),
+            F.sum((after_first + after_last) / 2 * copies).alias(f"{level}_sum"),
+            F.max(F.greatest(after_first, after_last)).alias(f"{level}_peak"),
         ]
     segments = bucketed.withColumns(levels).groupBy(segment).agg(*figures)
     # From here on a pool has a row per bucket and slice, no longer per event.

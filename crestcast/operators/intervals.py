@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crestcast.functions import clock
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import before_row, up_to_row
+from crestcast.operators.skew import copies_of, select_folded
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
@@ -53,29 +54,30 @@ def stack(
     """Stack a key's overlapping intervals into steps: disjoint intervals of constant level.
 
     Each of ``amounts`` becomes its sum over the intervals that cover the step, and ``n_started``
-    counts those that begin with it. Idle time has no step.
+    counts those that begin with it. Idle time has no step. Intervals may be folded.
 
     Cutting at period boundaries first makes every period self-contained, so a key's history is
     swept by many tasks. Changes at one instant are added up before the shuffle, and those between
     two whole seconds are swept apart. So a period's sweep has at most ``period_seconds + 1`` rows,
     however many intervals there are and however fine their clock.
     """
-    whole = intervals.select(*keys, *amounts, "start_time", "end_time")
+    whole = select_folded(intervals, *keys, *amounts, "start_time", "end_time")
+    copies = copies_of(whole)
     pieces = cut_into_periods(
         whole.withColumn("began", F.col("start_time")), period_seconds, "period_start"
     )
     group = ["period_start", *keys]
     rise = {
         "start_time": F.col("start_time"),
-        "n_started": (F.col("start_time") == F.col("began")).cast("int"),
+        "n_started": F.when(F.col("start_time") == F.col("began"), copies).otherwise(0),
         "n_open": 1,
-        **{name: F.col(name) for name in amounts},
+        **{name: F.col(name) * copies for name in amounts},
     }
     fall = {
         "start_time": F.col("end_time"),
         "n_started": 0,
         "n_open": -1,
-        **{name: -F.col(name) for name in amounts},
+        **{name: -F.col(name) * copies for name in amounts},
     }
     levels = ["n_open", *amounts]
     changes = (

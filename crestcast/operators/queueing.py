@@ -7,6 +7,7 @@ from crestcast.functions.units import grains_to_gpus, percent_to_grains
 from crestcast.operators.quantiles import interpolated_quantiles
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import running_sums
+from crestcast.operators.skew import copies_of
 from crestcast.runtime import materialize
 
 
@@ -15,7 +16,7 @@ def backlog_at_submission(spans: DataFrame) -> DataFrame:
 
     Instead of comparing stays in pairs, each one leaves the queue (-1), looks at it (0) and joins
     it (+1) in a single running sum. Within an instant that is also their order, so that neither a
-    task starting just then nor one submitted alongside is counted.
+    task starting just then nor one submitted alongside is counted. The spans must not be folded.
     """
     submitted, started = F.col("submit_time"), F.col("start_time")
     ever_waits = started.isNull() | (started > submitted)
@@ -54,12 +55,16 @@ def backlog_at_submission(spans: DataFrame) -> DataFrame:
 
 
 def wait_stats(spans: DataFrame) -> DataFrame:
-    """Counts, mean, exact median and 0.95 quantile, and maximum of the waits per pool and size."""
-    request = ["gpu_type", "plan_gpu"]
+    """Counts, mean, exact median and 0.95 quantile, and maximum of the waits per pool and size.
+
+    The spans may be folded.
+    """
+    request, copies = ["gpu_type", "plan_gpu"], copies_of(spans)
+    never_started = F.when(F.col("start_time").isNull(), copies).otherwise(0)
     tally = materialize(
         spans.groupBy(*request, F.col("wait_seconds").alias("value")).agg(
-            F.count("*").alias("weight"),
-            F.count_if(F.col("start_time").isNull()).alias("n_never_started"),
+            F.sum(copies).alias("weight"),
+            F.sum(never_started).alias("n_never_started"),
         )
     )
     is_known = F.col("value").isNotNull()

@@ -2,7 +2,8 @@
 
 Keys compare exactly and null keys match nothing. Nothing is deduplicated, so repeated keys multiply
 rows; ``audit`` counts how often. One job or one repeated row can make up much of a trace, so every
-join is salted where it needs to be.
+join is salted where it needs to be. ``fold_copies`` is as in ``skew.salted_join``, for callers that
+can weigh a row by its copies.
 """
 
 from collections.abc import Sequence
@@ -11,45 +12,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.units import pool_name
-from crestcast.operators.skew import salted_join
+from crestcast.operators.skew import salted_join, select_folded
 
 TASK_KEY = ["job_name", "task_name"]
 UNKNOWN_USER = "unknown"
 
 
-def instance_usage(instances: DataFrame, sensors: DataFrame) -> DataFrame:
+def instance_usage(
+    instances: DataFrame, sensors: DataFrame, fold_copies: bool = False
+) -> DataFrame:
     """The instances that have both times, with their measurements. Unmeasured ones drop out."""
     complete = instances.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     measurements = sensors.select("worker_name", "cpu_usage", "gpu_wrk_util")
-    return salted_join(complete, measurements, ["worker_name"], "inner", left_sources=[instances])
+    return salted_join(
+        complete,
+        measurements,
+        ["worker_name"],
+        "inner",
+        left_sources=[instances],
+        fold_copies=fold_copies,
+    )
 
 
-def instance_plans(rows: DataFrame, plans: DataFrame, *sources: DataFrame) -> DataFrame:
+def instance_plans(
+    rows: DataFrame, plans: DataFrame, *sources: DataFrame, fold_copies: bool = False
+) -> DataFrame:
     """Add its task's ``plans``, or nulls, to each row of a salted join of the ``sources``."""
-    spread_by = ["worker_name", "salt"]
-    return salted_join(rows, plans, TASK_KEY, "left", spread_by=spread_by, left_sources=sources)
+    return salted_join(
+        rows,
+        plans,
+        TASK_KEY,
+        "left",
+        spread_by=["worker_name", "salt"],
+        left_sources=sources,
+        fold_copies=fold_copies,
+    )
 
 
 def gpu_runs(
-    instances: DataFrame, sensors: DataFrame, tasks: DataFrame, task_columns: Sequence[str] = ()
+    instances: DataFrame,
+    sensors: DataFrame,
+    tasks: DataFrame,
+    task_columns: Sequence[str] = (),
+    fold_copies: bool = False,
 ) -> DataFrame:
     """The measured instances with both times that reserved or used a GPU. Amounts keep nulls."""
     plans = tasks.select(*TASK_KEY, "plan_gpu", "gpu_type", *task_columns)
-    return (
-        instance_plans(instance_usage(instances, sensors), plans, instances, sensors)
-        .where((F.col("plan_gpu") > 0) | (F.col("gpu_wrk_util") > 0))
-        .select(
-            *TASK_KEY,
-            "worker_name",
-            "machine",
-            pool_name(),
-            "start_time",
-            "end_time",
-            "plan_gpu",
-            "cpu_usage",
-            "gpu_wrk_util",
-            *task_columns,
-        )
+    measured = instance_usage(instances, sensors, fold_copies)
+    planned = instance_plans(measured, plans, instances, sensors, fold_copies=fold_copies)
+    return select_folded(
+        planned.where((F.col("plan_gpu") > 0) | (F.col("gpu_wrk_util") > 0)),
+        *TASK_KEY,
+        "worker_name",
+        "machine",
+        pool_name(),
+        "start_time",
+        "end_time",
+        "plan_gpu",
+        "cpu_usage",
+        "gpu_wrk_util",
+        *task_columns,
     )
 
 
@@ -64,15 +86,19 @@ def gpu_tasks(tasks: DataFrame) -> DataFrame:
     return tasks.where(F.col("plan_gpu") > 0).withColumn("gpu_type", pool_name())
 
 
-def queue_spans(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
+def queue_spans(tasks: DataFrame, jobs: DataFrame, fold_copies: bool = False) -> DataFrame:
     """Each GPU task's stay in the queue, from its job's submission to its own start.
 
     Either time may be unknown, and a start before the submission gives a negative wait.
     """
     submissions = jobs.select("job_name", F.col("start_time").alias("submit_time"))
     wait = (F.col("start_time") - F.col("submit_time")).alias("wait_seconds")
-    submitted = salted_join(gpu_tasks(tasks), submissions, ["job_name"], "left")
-    return submitted.select(*TASK_KEY, "gpu_type", "plan_gpu", "submit_time", "start_time", wait)
+    submitted = salted_join(
+        gpu_tasks(tasks), submissions, ["job_name"], "left", fold_copies=fold_copies
+    )
+    return select_folded(
+        submitted, *TASK_KEY, "gpu_type", "plan_gpu", "submit_time", "start_time", wait
+    )
 
 
 def job_owners(jobs: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Estimates over all runs, in bounded memory. Every function takes ``runs.lasting_runs``."""
+"""Estimates over all runs, in bounded memory.
+
+Every function takes ``runs.lasting_runs``. For all but ``run_quantiles`` they may be folded.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +13,7 @@ from crestcast.functions.units import percent_of, percent_to_gpus
 from crestcast.operators.distributions import binned_density
 from crestcast.operators.intervals import cut_into_days
 from crestcast.operators.relations import rows_of, sums_of
+from crestcast.operators.skew import copies_of
 
 RUN_PCTS = (25, 50, 75, 95, 99)
 
@@ -44,14 +48,14 @@ def active_counts(runs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     Weeks start on Monday. They are unions of the days' sketches, so the runs are read only once.
     """
     counted = {"n_jobs": "job_name", "n_workers": "worker_name", "n_machines": "machine"}
-    day = F.col("local_day")
+    day, copies = F.col("local_day"), copies_of(runs)
     is_first_of_week = (F.col("start_time") == F.col("began")) | (F.weekday(day) == 0)
     daily = (
         cut_into_days(runs.withColumn("began", F.col("start_time")), zone)
         .groupBy("gpu_type", "local_day")
         .agg(
-            F.count("*").alias("n_active"),
-            F.count_if(is_first_of_week).alias("n_new"),
+            F.sum(copies).alias("n_active"),
+            F.sum(F.when(is_first_of_week, copies).otherwise(0)).alias("n_new"),
             *(F.hll_sketch_agg(name, _LOG2_REGISTERS).alias(n) for n, name in counted.items()),
         )
     )

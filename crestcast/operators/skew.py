@@ -18,6 +18,9 @@ from crestcast.runtime import estimated_bytes, run_together, task_count
 
 log = logging.getLogger(__name__)
 
+# The column of a *folded* frame that says how many identical rows each row stands for.
+COPIES = "n_copies"
+
 _SAMPLED_ROWS = 0.01
 _FEWEST_SAMPLED_PARTITIONS = 4
 _WIDEST_PARTITION_STRIDE = 100
@@ -47,6 +50,16 @@ def _tally(keys: Iterator[Row]) -> list[tuple[dict[Row, int], int]]:
     return [(dict(counts.most_common(_MOST_CROWDED_KEYS)), counts.total())]
 
 
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each row stands for: one, unless the frame is folded."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long")
+
+
+def select_folded(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """``select`` that keeps the copy counts of a folded frame."""
+    return rows.select(*columns, *{COPIES}.intersection(rows.columns))
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -56,6 +69,7 @@ def salted_join(
     spread_by: Sequence[str] = (),
     left_sources: Sequence[DataFrame] = (),
     right_is_unique: bool = False,
+    fold_copies: bool = False,
 ) -> DataFrame:
     """An inner or left join that spreads the ``crowded_keys`` of either side over many tasks.
 
@@ -68,7 +82,12 @@ def salted_join(
 
     Sampling a derived side would run its shuffles twice. To spare that, name ``left_sources`` with
     much the same keys, or state that the ``right_is_unique``.
+
+    With ``fold_copies`` the result is folded. A crowded key's identical right rows are then counted
+    before the shuffle and joined once, instead of each being paired with every left row.
     """
+    if fold_copies:
+        left = left.withColumn(COPIES, copies_of(left))
     of_left = of_right = []
     if not _will_be_broadcast(right):
         lefts = list(left_sources) or [left]
@@ -77,10 +96,15 @@ def salted_join(
         of_left, of_right = list(chain(*found[: len(lefts)])), list(chain(*found[len(lefts) :]))
     if not of_left and not of_right:
         return left.join(right, list(keys), how).withColumn("salt", F.lit(0))
-    for key in set(of_left) & set(of_right):
-        log.warning("%s is crowded on both sides of a join, so its rows multiply", key.asDict())
 
     key_type = left.select(*keys).schema.toNullable()
+    matchable = [key for key in of_left + of_right if None not in key]
+    if fold_copies:
+        right = _count_copies(right, _is_one_of(matchable, key_type), "n_matches")
+    else:
+        for key in set(of_left) & set(of_right):
+            log.warning("%s is crowded on both sides of a join, so its rows multiply", key.asDict())
+
     left_is_crowded = _is_one_of(of_left, key_type)
     right_is_crowded = _is_one_of(of_right, key_type) & ~left_is_crowded
     n_salts = task_count(left.sparkSession) * _SALTS_PER_TASK
@@ -97,7 +121,15 @@ def salted_join(
     )
     # A key that is crowded on the right has matches, though perhaps not under every salt.
     kept = joined.where(F.col("matched") | ~right_is_crowded)
-    return kept.select(*kept.drop("salt", "matched").columns, "salt")
+    if fold_copies:
+        kept = kept.withColumn(COPIES, F.col(COPIES) * F.coalesce("n_matches", F.lit(1)))
+    return kept.select(*kept.drop("salt", "matched", "n_matches").columns, "salt")
+
+
+def _count_copies(rows: DataFrame, is_counted: Column, name: str) -> DataFrame:
+    """Reduce the chosen rows to one of each with their number. The others are not shuffled."""
+    counted = rows.where(is_counted).groupBy(*rows.columns).agg(F.count("*").alias(name))
+    return rows.where(~is_counted).withColumn(name, F.lit(1)).unionByName(counted)
 
 
 def _is_one_of(keys: Sequence[Row], key_type: StructType) -> Column:

@@ -10,8 +10,8 @@ from crestcast.schemas import POOL
 from crestcast.sources.tables import Tables
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.lasting_runs(runs_of(Tables(spark, data_dir)))
+def _runs(spark: SparkSession, data_dir: str, fold_copies: bool = True) -> DataFrame:
+    return runs.lasting_runs(runs_of(Tables(spark, data_dir), fold_copies))
 
 
 def time_weighted_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,9 @@ def user_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     # Only runs with a task hold a reservation, so owners are joined to the far fewer tasks.
     owned = materialize(runs.owned_gpu_tasks(tables["trace_tasks"], tables["trace_jobs"]))
-    held = runs.gpu_runs(tables["trace_instances"], tables["trace_sensors"], owned, ["user_name"])
+    held = runs.gpu_runs(
+        tables["trace_instances"], tables["trace_sensors"], owned, ["user_name"], fold_copies=True
+    )
     return demand.peak_demand(runs.lasting_runs(held), ["user_name", *POOL])
 
 
@@ -57,7 +59,7 @@ def backlog_at_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_wait_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long GPU requests wait, by pool and request size."""
-    return queueing.wait_stats(spans_of(Tables(spark, data_dir)))
+    return queueing.wait_stats(spans_of(Tables(spark, data_dir), fold_copies=True))
 
 
 def user_waste_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def daily_gpu_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_run_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of usage, reservation and duration over each pool's runs."""
-    return sketches.run_quantiles(_runs(spark, data_dir))
+    return sketches.run_quantiles(_runs(spark, data_dir, fold_copies=False))
 
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from crestcast.operators import events, features, runs
 from crestcast.operators.costs import FORECAST_KEY, forecasts_in_force
 from crestcast.operators.events import POOL_BUCKET
 from crestcast.operators.relations import greatest_per_key
+from crestcast.operators.skew import COPIES, copies_of
 from crestcast.plans.timeline import spans_of
 from crestcast.runtime import key_filter, materialize
 from crestcast.schemas import INSTANT, INT, LONG, NUMBER, TABLES, TEXT, TRACES, schema_of
@@ -96,6 +97,7 @@ class PoolGridTable:
         kind_no=INT,
         **dict.fromkeys(("job_name", "task_name", "worker_name"), TEXT),
         **dict.fromkeys(events.DELTAS.values(), NUMBER),
+        **{COPIES: LONG},
     )
     _GRID = schema_of(
         gpu_type=TEXT,
@@ -117,7 +119,7 @@ class PoolGridTable:
             return
         is_first_load = self.events.is_empty()
         bucketed = new_events.withColumn("bucket_start", bucket_of(F.col("event_time")))
-        self.events.write(bucketed, load)
+        self.events.write(bucketed.withColumn(COPIES, copies_of(new_events)), load)
 
         affected = self.events.read()
         if not is_first_load:
@@ -170,7 +172,8 @@ def incremental_grid_refresh(
     This is the first fill of a ``PoolGridTable``. Later deliveries go to its ``apply``.
     """
     tables = Tables(spark, data_dir)
-    instances, spans = tables["trace_instances"], spans_of(tables)
+    instances, spans = tables["trace_instances"], spans_of(tables, fold_copies=True)
+    sensors, tasks = tables["trace_sensors"], tables["trace_tasks"]
     last_end = instances.agg(F.max("end_time")).first()[0] or 0.0
     is_settled = F.col("end_time") <= last_end - RECENT_DAYS * DAY_SECONDS
 
@@ -178,7 +181,7 @@ def incremental_grid_refresh(
     loads = {"settled": (is_settled, spans), "recent": (~is_settled, spans.limit(0))}
     for load, (is_included, new_spans) in loads.items():
         ended = instances.where(is_included)
-        new_runs = runs.gpu_runs(ended, tables["trace_sensors"], tables["trace_tasks"])
+        new_runs = runs.gpu_runs(ended, sensors, tasks, fold_copies=True)
         stored.apply(events.event_timeline(new_runs, new_spans), load)
     return stored.read()
 

@@ -10,24 +10,25 @@ BURST_WIDTHS = (300, BUCKET_SECONDS, DAY_SECONDS)
 BURST_UTC_OFFSET = 8 * HOUR_SECONDS
 
 
-def runs_of(traces: Tables) -> DataFrame:
+def runs_of(traces: Tables, fold_copies: bool = False) -> DataFrame:
     """``runs.gpu_runs`` of a set of traces."""
-    return runs.gpu_runs(traces["trace_instances"], traces["trace_sensors"], traces["trace_tasks"])
+    tables = traces["trace_instances"], traces["trace_sensors"], traces["trace_tasks"]
+    return runs.gpu_runs(*tables, fold_copies=fold_copies)
 
 
-def spans_of(traces: Tables) -> DataFrame:
+def spans_of(traces: Tables, fold_copies: bool = False) -> DataFrame:
     """``runs.queue_spans`` of a set of traces."""
-    return runs.queue_spans(traces["trace_tasks"], traces["trace_jobs"])
+    return runs.queue_spans(traces["trace_tasks"], traces["trace_jobs"], fold_copies)
 
 
-def events_of(traces: Tables) -> DataFrame:
+def events_of(traces: Tables, fold_copies: bool = False) -> DataFrame:
     """``events.event_timeline`` of a set of traces."""
-    return events.event_timeline(runs_of(traces), spans_of(traces))
+    return events.event_timeline(runs_of(traces, fold_copies), spans_of(traces, fold_copies))
 
 
 def stats_of(traces: Tables) -> DataFrame:
     """``events.bucket_stats`` of a set of traces."""
-    return events.bucket_stats(events.bucket_summaries(events_of(traces)))
+    return events.bucket_stats(events.bucket_summaries(events_of(traces, fold_copies=True)))
 
 
 def gpu_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +63,5 @@ def pool_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_width_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool levels per five minutes, half-hour and day, to show what each width hides of a burst."""
-    timeline = events_of(Tables(spark, data_dir))
+    timeline = events_of(Tables(spark, data_dir), fold_copies=True)
     return events.multi_width_stats(timeline, BURST_WIDTHS, BURST_UTC_OFFSET)

@@ -14,7 +14,7 @@ from crestcast.functions.units import gpus_to_grains, grains_to_gpus, percent_to
 from crestcast.operators import runs
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import up_to_row
-from crestcast.operators.skew import salted_join
+from crestcast.operators.skew import COPIES, salted_join
 from crestcast.runtime import key_filter, materialize
 from crestcast.schemas import INSTANT, LONG, NUMBER, POOL, TEXT, schema_of
 from crestcast.sources.storage import output_folder
@@ -70,12 +70,13 @@ def pool_usage(
     closes = {"used_close": F.col("used_change"), "reserved_close": F.col("reserved_change")}
 
     def flow(time: str, sign: int) -> dict:
+        n_runs = F.col(COPIES)
         return {
             "bucket_start": bucket_of(F.col(time)),
-            "n_started": int(sign > 0),
-            "n_ended": int(sign < 0),
-            "used_change": percent_to_gpus(F.col("gpu_wrk_util")) * sign,
-            "reserved_change": percent_to_gpus(F.col("plan_gpu")) * sign,
+            "n_started": n_runs * int(sign > 0),
+            "n_ended": n_runs * int(sign < 0),
+            "used_change": percent_to_gpus(F.col("gpu_wrk_util") * n_runs) * sign,
+            "reserved_change": percent_to_gpus(F.col("plan_gpu") * n_runs) * sign,
         }
 
     def settle(flows: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def pool_usage(
         if not table.is_empty():
             measured = _needed_by(batch, measured, ["worker_name"])
             planned = _needed_by(batch, planned, runs.TASK_KEY)
-        finished = runs.lasting_runs(runs.gpu_runs(batch, measured, planned))
+        finished = runs.lasting_runs(runs.gpu_runs(batch, measured, planned, fold_copies=True))
         flows = finished.select(*POOL, rows_of(flow("start_time", 1), flow("end_time", -1)))
         table.merge(settle(flows), label, settle)
 
@@ -100,7 +101,7 @@ def queue_depth(tasks: DataFrame, jobs: DataFrame, folder: str) -> LiveTable:
     A move without a time is dropped and its partner stays, so the depth can drift or go negative.
     """
     table = KeyedTable(tasks.sparkSession, f"{folder}/queue_depth", _QUEUE, POOL)
-    gpus = percent_to_gpus(F.col("plan_gpu"))
+    gpus = percent_to_gpus(F.col("plan_gpu") * F.col(COPIES))
     moves = rows_of(
         {"bucket_start": bucket_of(F.col("submit_time")), "gpus_in": gpus, "gpus_out": 0.0},
         {"bucket_start": bucket_of(F.col("start_time")), "gpus_in": 0.0, "gpus_out": gpus},
@@ -114,7 +115,7 @@ def queue_depth(tasks: DataFrame, jobs: DataFrame, folder: str) -> LiveTable:
         submitted = jobs.select("job_name", "start_time")
         if not table.is_empty():
             submitted = _needed_by(batch, submitted, ["job_name"])
-        spans = runs.queue_spans(batch, submitted)
+        spans = runs.queue_spans(batch, submitted, fold_copies=True)
         flows = spans.select(*POOL, moves).dropna(subset="bucket_start")
         table.merge(settle(flows), label, settle)
 

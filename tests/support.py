@@ -16,9 +16,11 @@ import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crestcast import runtime
+from crestcast.operators import skew
 from crestcast.schemas import TABLES
 from crestcast.sources.stored import BatchLog
 
@@ -94,6 +96,18 @@ def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def planned_as_if_crowded(spark: SparkSession) -> Iterator[None]:
+    """Salt and fold the most repeated keys of every join, which a small sample would overlook."""
+
+    def most_repeated_keys(table, keys):
+        repeats = table.groupBy(table.columns).count().orderBy(F.desc("count"), *keys)
+        return repeats.select(keys).take(12)
+
+    with planned_as_if_large(spark), patch.object(skew, "crowded_keys", most_repeated_keys):
+        yield
+
+
 class Stopped(Exception):
     """Stands in for the loss of the process."""
 

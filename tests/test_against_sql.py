@@ -9,11 +9,17 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from crestcast.catalog import JOBS
+from crestcast.operators import skew
+from crestcast.plans import demand, timeline
+from crestcast.sources.tables import Tables
+from crestcast.streaming import traces
 from tests.support import (
     assert_same,
     plan_of,
+    planned_as_if_crowded,
     planned_as_if_large,
     run_sql,
     sample_dir,
@@ -30,6 +36,10 @@ def sql_of(name):
 
 STATED = [name for name in JOBS if sql_of(name)]
 
+TRACE_MODULES = [module.__name__ for module in (timeline, demand, traces)]
+JOINING_TRACES = [name for name in STATED if JOBS[name].__module__ in TRACE_MODULES]
+JOINING_TRACES += ["uncounted_reservations", "incremental_grid_refresh"]
+
 
 def run_selected(request, spark, data_dir):
     """The finished future of each selected test's job, holding its plan and its rows."""
@@ -55,6 +65,14 @@ def on_dirty(request, spark, invented_dir):
         return run_selected(request, spark, invented_dir)
 
 
+@pytest.fixture(scope="module")
+def on_crowded(request, spark, invented_dir):
+    with planned_as_if_crowded(spark):
+        folded = timeline.events_of(Tables(spark, invented_dir), fold_copies=True)
+        assert folded.where(F.col(skew.COPIES) > 1).select("kind_no").distinct().count() == 4
+        return run_selected(request, spark, invented_dir)
+
+
 @pytest.fixture(scope="module")
 def on_empty(request, spark, tmp_path_factory):
     return run_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
@@ -74,6 +92,12 @@ def test_on_dirty_tables_planned_as_if_large(on_dirty, invented_dir, name):
     assert_same(result, run_sql(sql_of(name), invented_dir))
 
 
+@pytest.mark.parametrize("name", JOINING_TRACES)
+def test_with_repeated_keys_salted_and_folded(on_crowded, invented_dir, name):
+    _, result = on_crowded[name].result()
+    assert_same(result, run_sql(sql_of(name), invented_dir))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(on_empty, name):
     _, result = on_empty[name].result()

@@ -17,7 +17,7 @@ from crestcast.session import apply_defaults
 from crestcast.sources import storage
 from crestcast.sources.stored import KeyedTable
 from crestcast.sources.tables import Tables
-from tests.support import assert_same, plan_of, rows, sample_dir
+from tests.support import assert_same, plan_of, rows, sample_dir, write_tables
 
 N_ROWS = 60_000
 
@@ -33,11 +33,11 @@ def largest_share(frame, *keys):
 @pytest.mark.parametrize("are_copies", [False, True])
 def test_slices_divide_one_crowded_instant(spark, configure, are_copies):
     configure({"spark.sql.shuffle.partitions": "16"})
-    events = spark.range(N_ROWS, numPartitions=16).select(
+    changes = spark.range(N_ROWS, numPartitions=16).select(
         a_third_hot(5, F.col("id")).alias("time"),
         (a_third_hot(0, F.col("id")) if are_copies else F.col("id")).alias("worker"),
     )
-    assert largest_share(running.with_slices(events, ["time", "worker"]), "slice_no") < 0.11
+    assert largest_share(running.with_slices(changes, ["time", "worker"]), "slice_no") < 0.11
 
 
 def test_stacking_leaves_a_period_no_more_steps_than_seconds(spark):
@@ -136,6 +136,27 @@ def test_salting_any_keys_changes_no_row(spark, as_if_large, invented_dir, monke
     assert_same(salted.drop("salt"), plain)
 
 
+def one_job_with_repeated_rows(folder, n_workers, n_copies):
+    """A job whose workers each hold one GPU and use half, with its task and job rows repeated."""
+    task = {"job_name": "job", "task_name": "task"}
+    workers = [{**task, "worker_name": f"w{number}"} for number in range(n_workers)]
+    return write_tables(
+        folder,
+        trace_jobs=[{"job_name": "job", "start_time": 0}] * n_copies,
+        trace_tasks=[{**task, "start_time": 10, "plan_gpu": 100, "gpu_type": "T4"}] * n_copies,
+        trace_instances=[{**worker, "start_time": 10, "end_time": 2000} for worker in workers],
+        trace_sensors=[{**worker, "gpu_wrk_util": 50} for worker in workers],
+    )
+
+
+def test_the_grid_counts_billions_of_pairs_without_making_them(spark, as_if_large, tmp_path):
+    data_dir, pairs = one_job_with_repeated_rows(tmp_path, N_ROWS, N_ROWS), N_ROWS**2
+    assert rows(timeline.pool_grid(spark, data_dir), "n_events", "util_max", "plan_mean") == [
+        pytest.approx((pairs, (pairs - 1) / 2, (pairs - 1) / 2), rel=1e-11),
+        pytest.approx((3 * pairs, pairs / 2, (pairs + 1) / 2), rel=1e-11),
+    ]
+
+
 def test_scans_read_only_what_a_job_needs(spark):
     data_dir = sample_dir("sf0.001")
 

@@ -1,5 +1,7 @@
 """The estimates against exact figures."""
 
+from contextlib import nullcontext
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -7,12 +9,13 @@ from pytest import approx
 from crestcast.plans import demand
 from crestcast.plans.demand_sql import LASTING_RUNS, RUN_DAYS
 from crestcast.plans.diagnostics_sql import density_of
-from tests.support import run_sql, sample_dir
+from tests.support import planned_as_if_crowded, run_sql, sample_dir
 
 
-@pytest.fixture(params=["invented", "sample"])
-def data_dir(request, invented_dir):
-    return invented_dir if request.param == "invented" else sample_dir("sf0.1")
+@pytest.fixture(params=["invented", "crowded", "sample"])
+def data_dir(request, spark, invented_dir):
+    with planned_as_if_crowded(spark) if request.param == "crowded" else nullcontext():
+        yield sample_dir("sf0.1") if request.param == "sample" else invented_dir
 
 
 def test_estimated_quantiles_stand_near_their_rank(spark, data_dir):
