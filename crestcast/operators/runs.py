@@ -18,12 +18,17 @@ TASK_KEY = ["job_name", "task_name"]
 UNKNOWN_USER = "unknown"
 
 
+def _measures(fold_copies: bool) -> list[str]:
+    """Folding must read every column that it keeps, so folded runs go without their CPU usage."""
+    return ["gpu_wrk_util"] if fold_copies else ["cpu_usage", "gpu_wrk_util"]
+
+
 def instance_usage(
     instances: DataFrame, sensors: DataFrame, fold_copies: bool = False
 ) -> DataFrame:
     """The instances that have both times, with their measurements. Unmeasured ones drop out."""
     complete = instances.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
-    measurements = sensors.select("worker_name", "cpu_usage", "gpu_wrk_util")
+    measurements = sensors.select("worker_name", *_measures(fold_copies))
     return salted_join(
         complete,
         measurements,
@@ -69,8 +74,7 @@ def gpu_runs(
         "start_time",
         "end_time",
         "plan_gpu",
-        "cpu_usage",
-        "gpu_wrk_util",
+        *_measures(fold_copies),
         *task_columns,
     )
 

@@ -5,8 +5,7 @@ it judges partitions by their compressed size, in which repeated rows barely sho
 """
 
 import logging
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import chain
 
@@ -21,33 +20,20 @@ log = logging.getLogger(__name__)
 # The column of a *folded* frame that says how many identical rows each row stands for.
 COPIES = "n_copies"
 
-_SAMPLED_ROWS = 0.01
-_FEWEST_SAMPLED_PARTITIONS = 4
-_WIDEST_PARTITION_STRIDE = 100
-_MOST_CROWDED_KEYS = 100
+SAMPLED_ROWS = 0.01
 _SALTS_PER_TASK = 8
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The largest keys that, judging by a sample, would each fill more than half a task.
+def crowded_keys(rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLED_ROWS) -> list[Row]:
+    """The keys that, judging by a sample of every partition, would each fill over half a task.
 
-    Only evenly spaced partitions are read, one in a hundred of a large table. That takes the RDD
-    API: a DataFrame's sample scans everything.
+    There cannot be more than two such keys per task, which bounds the list.
     """
-    sample = rows.select(*keys).sample(_SAMPLED_ROWS, seed=0).rdd
-    n_partitions = sample.getNumPartitions()
-    stride = min(max(n_partitions // _FEWEST_SAMPLED_PARTITIONS, 1), _WIDEST_PARTITION_STRIDE)
-    counts, n_sampled = Counter(), 0
-    for largest, n_rows in sample.context.runJob(sample, _tally, range(0, n_partitions, stride)):
-        counts.update(largest)
-        n_sampled += n_rows
-    half_a_task = max(n_sampled / task_count(rows.sparkSession) / 2, 1)
-    return [key for key, count in counts.most_common(_MOST_CROWDED_KEYS) if count > half_a_task]
-
-
-def _tally(keys: Iterator[Row]) -> list[tuple[dict[Row, int], int]]:
-    counts = Counter(keys)
-    return [(dict(counts.most_common(_MOST_CROWDED_KEYS)), counts.total())]
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    counts = sample.groupBy(*keys).agg(F.count("*").alias("n_sampled"))
+    half_a_task = counts.agg(F.sum("n_sampled") / task_count(rows.sparkSession) / 2).scalar()
+    crowded = counts.where(F.col("n_sampled") > F.greatest(half_a_task, F.lit(1)))
+    return crowded.select(*keys).collect()
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -83,60 +69,73 @@ def salted_join(
     Sampling a derived side would run its shuffles twice. To spare that, name ``left_sources`` with
     much the same keys, or state that the ``right_is_unique``.
 
-    With ``fold_copies`` the result is folded. A crowded key's identical right rows are then counted
-    before the shuffle and joined once, instead of each being paired with every left row.
+    With ``fold_copies`` the result is folded: identical right rows are counted and joined once,
+    instead of each being paired with every left row. That holds for every key, sampled or not, and
+    happens within the shuffle that the join needs anyway.
     """
-    if fold_copies:
-        left = left.withColumn(COPIES, copies_of(left))
     of_left = of_right = []
-    if not _will_be_broadcast(right):
+    if not _will_be_broadcast(_folded(right, keys) if fold_copies else right):
         lefts = list(left_sources) or [left]
         rights = [] if right_is_unique else [right.dropna(subset=list(keys))]
         found = run_together(left.sparkSession, partial(crowded_keys, keys=keys), lefts + rights)
         of_left, of_right = list(chain(*found[: len(lefts)])), list(chain(*found[len(lefts) :]))
+
+    def join(rows: DataFrame, matches: DataFrame, on: list[str]) -> DataFrame:
+        if not fold_copies:
+            return rows.join(matches, on, how)
+        counted = _folded(matches, on).withColumnRenamed(COPIES, "n_matches")
+        copies = copies_of(rows) * F.coalesce("n_matches", F.lit(1))
+        return rows.join(counted, on, how).withColumn(COPIES, copies).drop("n_matches")
+
     if not of_left and not of_right:
-        return left.join(right, list(keys), how).withColumn("salt", F.lit(0))
+        return join(left, right, list(keys)).withColumn("salt", F.lit(0))
 
     key_type = left.select(*keys).schema.toNullable()
-    matchable = [key for key in of_left + of_right if None not in key]
+    left_is_crowded = _is_one_of(of_left, key_type)
+    right_is_crowded = _is_one_of(of_right, key_type) & ~left_is_crowded
+    n_salts = task_count(left.sparkSession) * _SALTS_PER_TASK
     if fold_copies:
-        right = _count_copies(right, _is_one_of(matchable, key_type), "n_matches")
+        right = _count_copies(right, left_is_crowded)
     else:
         for key in set(of_left) & set(of_right):
             log.warning("%s is crowded on both sides of a join, so its rows multiply", key.asDict())
 
-    left_is_crowded = _is_one_of(of_left, key_type)
-    right_is_crowded = _is_one_of(of_right, key_type) & ~left_is_crowded
-    n_salts = task_count(left.sparkSession) * _SALTS_PER_TASK
-
     def salted(rows: DataFrame, is_spread: Column, is_repeated: Column, *by: str) -> DataFrame:
         own = F.when(is_spread, F.pmod(F.hash(F.spark_partition_id(), *by), n_salts)).otherwise(0)
         last = F.when(is_repeated, n_salts - 1).otherwise(F.col("salt"))
         return rows.withColumn("salt", own).withColumn("salt", F.explode(F.sequence("salt", last)))
 
-    joined = salted(left, left_is_crowded, right_is_crowded, *spread_by).join(
+    joined = join(
+        salted(left, left_is_crowded, right_is_crowded, *spread_by),
         salted(right, right_is_crowded, left_is_crowded).withColumn("matched", F.lit(True)),
         [*keys, "salt"],
-        how,
     )
     # A key that is crowded on the right has matches, though perhaps not under every salt.
     kept = joined.where(F.col("matched") | ~right_is_crowded)
-    if fold_copies:
-        kept = kept.withColumn(COPIES, F.col(COPIES) * F.coalesce("n_matches", F.lit(1)))
-    return kept.select(*kept.drop("salt", "matched", "n_matches").columns, "salt")
+    return kept.select(*kept.drop("salt", "matched").columns, "salt")
 
 
-def _count_copies(rows: DataFrame, is_counted: Column, name: str) -> DataFrame:
-    """Reduce the chosen rows to one of each with their number. The others are not shuffled."""
-    counted = rows.where(is_counted).groupBy(*rows.columns).agg(F.count("*").alias(name))
-    return rows.where(~is_counted).withColumn(name, F.lit(1)).unionByName(counted)
+def _folded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of each row with its ``COPIES``, partitioned for a join on ``keys``."""
+    distinct = rows.repartition(*keys).groupBy(*rows.drop(COPIES).columns)
+    return distinct.agg(F.sum(copies_of(rows)).alias(COPIES))
+
+
+def _count_copies(rows: DataFrame, is_counted: Column) -> DataFrame:
+    """Fold the chosen rows ahead of their repetition for every salt. The others are not shuffled."""
+    counted = rows.where(is_counted).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    return rows.where(~is_counted).withColumn(COPIES, copies_of(rows)).unionByName(counted)
 
 
 def _is_one_of(keys: Sequence[Row], key_type: StructType) -> Column:
-    literals = [F.struct(*map(F.lit, key)).cast(key_type) for key in dict.fromkeys(keys)]
+    literals = [_literal(key).cast(key_type) for key in dict.fromkeys(keys)]
     return F.struct(*key_type.names).isin(literals) if keys else F.lit(False)
 
 
+def _literal(value: object) -> Column:
+    return F.struct(*map(_literal, value)) if isinstance(value, Row) else F.lit(value)
+
+
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check lets it join ``rows`` without shuffling by key."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,12 +1,13 @@
 """Steering how Spark runs a job: lineage cuts, broadcasts, task counts and concurrent actions."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -29,6 +30,23 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = {key: value for key, value in settings.items() if value != before[key]}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -56,9 +74,10 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     Left to itself, Spark learns a derived table's size only after it has begun to shuffle the large
     side too. A summary beyond ``BROADCAST_BYTES`` comes back unmarked, for a shuffled join.
     """
-    stored = materialize(summary)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    measured = Observation()
+    size = F.sum(F.octet_length(F.to_json(F.struct(*summary.columns)))).alias("size")
+    stored = materialize(summary.observe(measured, size))
+    return F.broadcast(stored) if (measured.get["size"] or 0) <= BROADCAST_BYTES else stored
 
 
 def key_filter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
