@@ -20,7 +20,10 @@ from crestcast.llm.texts import run_starts
 # Common prefixes are stored in one byte, and so are known up to this length.
 LONGEST_PREFIX = 254
 
-_PAGE_ROWS = 1 << 16
+_PAGE_ROWS = 1 << 17
+
+_TABLE_LEVELS = 9
+_LEVEL_OF_WIDTH = np.array([max(width.bit_length() - 1, 0) for width in range(1 << _TABLE_LEVELS)])
 
 
 class Transform(NamedTuple):
@@ -126,20 +129,20 @@ def _extend(rows: _RowFile, newest_rows: np.ndarray, n_strings: int) -> _Changes
         new_ranks[in_order] = placed + rank_base[new_symbols[in_order]]
 
         # A new suffix changes its own prefix length and the next one, which may open a later page.
-        touched = np.sort(np.r_[placed, placed[placed + 1 < len(symbols)] + 1, run_begins[present]])
+        following = placed[placed + 1 < len(symbols)] + 1
+        touched = np.sort(np.concatenate([placed, following, run_begins[present]]), kind="stable")
         touched = touched[run_starts(touched)]
         here, above = by_symbol[touched], by_symbol[touched - 1]
         openers = np.searchsorted(touched, run_begins[present])
         above[openers] = -1
-        padded = np.append(prefixes, np.uint8([LONGEST_PREFIX] * 2))
-        least = _range_minima(padded, above + 1, here + 1).astype(np.int16)
+        least = _range_minima(prefixes, above + 1, here + 1).astype(np.int16)
         least[openers] = np.minimum(least[openers], least_since[present])
         changed.append(np.stack([symbols[here], touched + rank_base[symbols[here]], least + 1]))
 
-        last_rows = by_symbol[run_ends[present] - 1]
+        last_rows = np.sort(by_symbol[run_ends[present] - 1])
+        between = np.minimum.reduceat(np.append(prefixes, np.uint8(LONGEST_PREFIX)), last_rows + 1)
         np.minimum(least_since, prefixes.min(), out=least_since)
-        page_ends = np.full(len(present), len(symbols) + 1)
-        least_since[present] = _range_minima(padded, last_rows + 1, page_ends)
+        least_since[symbols[last_rows[::-1]]] = np.minimum.accumulate(between[::-1])
         n_seen += run_ends - run_begins
 
     first_row_of = n_strings + np.cumsum(n_seen) - n_seen
@@ -153,14 +156,24 @@ def _extend(rows: _RowFile, newest_rows: np.ndarray, n_strings: int) -> _Changes
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least of each non-empty ``values[start:end]``, from minima over doubling widths."""
-    least = np.minimum(values[starts], values[ends - 1])
-    wider, width = np.flatnonzero(ends - starts > 2), 1
-    while len(wider):
-        values, width = np.minimum(values[:-width], values[width:]), 2 * width
-        low, high = starts[wider], ends[wider]
-        least[wider] = np.minimum(values[low], values[high - width])
-        wider = wider[high - low > 2 * width]
+    """The least of each non-empty ``values[start:end]``.
+
+    Two overlapping stretches of a power of two cover a range. The few wide ranges are scanned.
+    """
+    table = np.empty((_TABLE_LEVELS, len(values)), np.uint8)
+    table[0] = values
+    for level in range(1, min(_TABLE_LEVELS, len(values).bit_length())):
+        half = 1 << level - 1
+        np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
+    levels = _LEVEL_OF_WIDTH.take(ends - starts, mode="clip")
+    in_level = levels * len(values)
+    least = np.minimum(table.take(in_level + starts), table.take(in_level + ends - (1 << levels)))
+    wide = np.flatnonzero(ends - starts >= len(_LEVEL_OF_WIDTH))
+    if len(wide):
+        # In falling order, the stretch from one range's end to the next one's start is empty.
+        wide = wide[np.argsort(-starts[wide])]
+        edges = np.column_stack([starts[wide], ends[wide]]).ravel()
+        least[wide] = np.minimum.reduceat(table.ravel()[: len(values) + 1], edges)[::2]
     return least
 
 

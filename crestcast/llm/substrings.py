@@ -99,7 +99,7 @@ def _suspect_runs(texts: DataFrame, anchor_length: int, width: int) -> DataFrame
     runs = runs_of(texts).withColumn("salt", F.when(is_crowded, spread))
     runs = runs.withColumn("n_runs", F.count("*").over(Window.partitionBy("anchor", "salt")))
     suspects = runs.where(is_crowded | F.col("recurs") | (F.col("n_runs") > 1))
-    listed = F.collect_list(F.struct("anchor", "start", "end")).alias("suspects")
+    listed = F.collect_set(F.struct("anchor", "start", "end", "recurs")).alias("suspects")
     return suspects.groupBy("doc_key").agg(listed)
 
 
@@ -158,8 +158,9 @@ def _distinct_runs(runs: DataFrame, width: int) -> DataFrame:
     length = F.col("end") - F.col("start") + width - 1
     own_bytes = F.substring("bytes", F.col("start") + 1, length).alias("bytes")
     place = F.struct("doc_key", (F.col("offset") + F.col("start")).alias("offset")).alias("place")
-    earliest = runs.select("anchor", own_bytes, place).groupBy("anchor", "bytes")
-    return earliest.agg(F.min("place").alias("place")).select("anchor", "bytes", "place.*")
+    same = ["anchor", "recurs", "bytes"]
+    earliest = runs.select("anchor", "recurs", own_bytes, place).groupBy(*same)
+    return earliest.agg(F.min("place").alias("place")).select(*same, "place.*")
 
 
 def _split_crowded(runs: DataFrame, anchor_lengths: Sequence[int], width: int) -> DataFrame:
@@ -185,37 +186,46 @@ def _first_occurrences(runs: DataFrame, width: int) -> DataFrame:
 
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in whole_groups(batches, "anchor", COLLECTION_RUNS):
-            yield _firsts_in_collection(collection, width)
+            # With its copies gone, a run may be the only one left of its anchor.
+            sizes = np.diff(run_starts(collection["anchor"].to_numpy()), append=len(collection))
+            has_rival = np.repeat(sizes > 1, sizes) | collection["recurs"].to_numpy(False)
+            alone = collection.filter(~has_rival)
+            starts, lengths = alone["offset"].to_numpy(), pc.binary_length(alone["bytes"]).to_numpy()
+            yield _as_bounds(alone["doc_key"], starts, starts + lengths - width + 1)
+            if has_rival.any():
+                yield _firsts_in_collection(collection.filter(has_rival), width)
 
     dealt = runs.repartition(task_count(runs.sparkSession), "anchor").sortWithinPartitions("anchor")
-    schema = runs.select("doc_key").schema.simpleString()[:-1] + ",bounds:array<int>>"
-    return dealt.mapInArrow(sort_collections, schema)
+    schema = runs.select("doc_key", F.array("offset").alias("bounds")).schema
+    return dealt.mapInArrow(sort_collections, schema.toNullable())
 
 
 def _firsts_in_collection(runs: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    bounds = np.r_[0, np.cumsum(pc.binary_length(runs["bytes"]))]
-    data = np.frombuffer(b"".join(runs["bytes"].to_pylist()), np.uint8)
-    transform = build_transform(data, bounds)
-    n_windows = np.diff(bounds) - width + 1
-    window_of_row = np.cumsum(transform.prefixes < width, dtype=np.int32)
-    windows = window_of_row[transform.suffix_rows(n_windows)]
-
     # Runs of one document never share a window start, so the order of the runs orders all starts.
-    places = pa.table([*runs["doc_key"].flatten(), runs["offset"]], names=list("abcd"))
-    in_order = pc.sort_indices(places, [(name, "ascending") for name in "abcd"]).to_numpy()
-    n_ordered = n_windows[in_order]
-    windows = windows[ranges((np.cumsum(n_windows) - n_windows)[in_order], n_ordered)]
+    places = pa.table([*runs["doc_key"].flatten(), runs["offset"]], [*runs["doc_key"].type.names, "offset"])
+    runs = runs.take(pc.sort_indices(places, [(name, "ascending") for name in places.column_names]))
+    lengths = pc.binary_length(runs["bytes"]).to_numpy()
+    data = np.frombuffer(b"".join(runs["bytes"].to_numpy(False)), np.uint8)
+    transform = build_transform(data, np.r_[0, np.cumsum(lengths)])
+
+    n_starts = lengths - width + 1
+    window_of_row = np.cumsum(transform.prefixes < width, dtype=np.int32)
+    windows = window_of_row[transform.suffix_rows(n_starts)]
     earliest = np.full(window_of_row[-1] + 1, len(windows))
     np.minimum.at(earliest, windows, np.arange(len(windows)))
     is_first = earliest[windows] == np.arange(len(windows))
 
-    run_nos = np.repeat(in_order, n_ordered)[is_first]
-    starts = ranges(runs["offset"].to_numpy()[in_order], n_ordered)[is_first]
+    run_nos = np.repeat(np.arange(len(runs)), n_starts)[is_first]
+    starts = ranges(runs["offset"].to_numpy(), n_starts)[is_first]
     opens = np.union1d(run_starts(run_nos), run_starts(starts - np.arange(len(starts))))
     closes = np.r_[opens[1:], len(starts)] - 1
-    pairs = np.stack([starts[opens], starts[closes] + 1], axis=1).astype(np.int32).ravel()
+    return _as_bounds(runs["doc_key"].take(run_nos[opens]), starts[opens], starts[closes] + 1)
+
+
+def _as_bounds(doc_keys: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    pairs = np.column_stack([starts, ends]).astype(np.int32).ravel()
     listed = pa.ListArray.from_arrays(np.arange(0, len(pairs) + 1, 2), pairs)
-    return pa.record_batch({"doc_key": runs["doc_key"].take(run_nos[opens]), "bounds": listed})
+    return pa.record_batch({"doc_key": doc_keys, "bounds": listed})
 
 
 def _cut_repeats(texts: list[bytes], bounds: list[list[int] | None], width: int) -> Iterator[tuple]:

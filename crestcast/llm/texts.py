@@ -37,7 +37,9 @@ def chunk_bounds(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
-    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return np.flatnonzero(differs)
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
