@@ -12,6 +12,7 @@ loss still never rises. Every row takes part in every pass.
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,15 @@ from crestcast.operators.quantiles import band_totals, values_at_ranks
 from crestcast.runtime import materialize, task_count
 from crestcast.schemas import INT, NUMBER, TEXT, schema_of
 
-# While no group has more rows than this (36 MB), a task each is quicker than 205 cluster passes.
-MAX_ROWS_IN_ONE_TASK = 500_000
-
 # The rates of the trees that grow at the same time add up to no more than this. Beyond it their
 # gradients are too stale, so ensembles with large steps are grown one tree after the other.
 MAX_RATE_IN_FLIGHT = 1 / 3
 
 _TREES_PER_CHECKPOINT = 10
 
+# Starting a task costs more than counting fewer rows. The number of tasks changes no model.
+_FEWEST_ROWS_PER_TASK = 10_000
+
 # Residuals are counted in 32 signed steps per doubling, from 2**-32 to 2**32.
 _STEPS_PER_OCTAVE = 32
 _STEPS = 64 * _STEPS_PER_OCTAVE
@@ -47,24 +48,28 @@ _TALLY = schema_of(group=TEXT, node=INT, counts=BinaryType())
 _CHOICE = schema_of(group=TEXT, node=INT, feature=INT, cut=INT, value=NUMBER)
 
 
+class _Trees(NamedTuple):
+    """The few trees of an ensemble that one pass sends to its tasks."""
+
+    finished: tuple[np.ndarray, ...]  # features, cuts and leaves of those not yet in the residuals
+    growing: dict[int, tuple[np.ndarray, ...]]  # by level, features and cuts of the tree it extends
+
+
 def fit(
     train: DataFrame,
     key: str,
     settings: Boosting = Boosting(),
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
-    max_rows_in_one_task: int = MAX_ROWS_IN_ONE_TASK,
 ) -> DataFrame:
     """One row of ``boosted.MODEL_SCHEMA`` per value of the text column ``key``.
 
     The key must have few values, as their models are kept in memory. ``train`` is read repeatedly.
+    A group's model depends on its own rows alone, not on their number of tasks or on other groups.
     """
-    if train.groupBy(key).count().where(F.col("count") > max_rows_in_one_task).isEmpty():
-        return boosted.fit(train, [key], settings, features, label)
-
     rows = train.select(F.col(key).alias("group"), *features, label)
-    ensembles = _start_ensembles(rows, settings, features, label)
-    _boost(_pack(rows, ensembles, features, label), ensembles, settings)
+    if ensembles := _start_ensembles(rows, settings, features, label):
+        _boost(_pack(rows, ensembles, features, label), ensembles, settings)
     schema = StructType([train.schema[key], *boosted.MODEL_SCHEMA])
     models = [{key: group, **ensemble.as_model()} for group, ensemble in ensembles.items()]
     table = pa.Table.from_pylist(models, to_arrow_schema(schema))
@@ -135,9 +140,8 @@ def _pack(
 
     # Ranges balance the tasks and give most of them a single group, so fewer counts are shuffled.
     scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
-    balanced = rows.withColumn("scatter", scatter).repartitionByRange(
-        task_count(rows.sparkSession), "group", "scatter"
-    )
+    n_tasks = min(task_count(rows.sparkSession), math.ceil(rows.count() / _FEWEST_ROWS_PER_TASK))
+    balanced = rows.withColumn("scatter", scatter).repartitionByRange(n_tasks, "group", "scatter")
     return balanced.mapInArrow(pack, _BLOCK)
 
 
@@ -158,11 +162,11 @@ def _boost(blocks: DataFrame, ensembles: dict[str, Ensemble], settings: Boosting
     try:
         for growing in passes(settings):
             if len(unapplied) == _TREES_PER_CHECKPOINT:
-                advanced = materialize(_advance(blocks, ensembles, unapplied))
+                advanced = materialize(_advance(blocks, _needed(ensembles, unapplied, {})))
                 blocks.unpersist()
                 blocks = advanced.persist(StorageLevel.MEMORY_AND_DISK)
                 unapplied = range(unapplied.stop, unapplied.stop)
-            tallies = _tally(blocks, ensembles, unapplied, growing)
+            tallies = _tally(blocks, _needed(ensembles, unapplied, growing), settings.max_depth)
             for choice in _choose(tallies, settings).collect():
                 _record(ensembles[choice.group], growing, choice)
             if settings.max_depth in growing:
@@ -182,37 +186,47 @@ def _record(ensemble: Ensemble, growing: dict[int, int], choice: Row) -> None:
         ensemble.gain[tree, choice.node] = choice.value
 
 
+def _needed(
+    ensembles: dict[str, Ensemble], unapplied: range, growing: dict[int, int]
+) -> dict[str, _Trees]:
+    return {
+        group: _Trees(
+            tuple(part[unapplied] for part in (own.feature, own.cut, own.leaves)),
+            {level: (own.feature[[tree]], own.cut[[tree]]) for level, tree in growing.items()},
+        )
+        for group, own in ensembles.items()
+    }
+
+
 def _unpack(
-    batches: Iterator[pa.RecordBatch], ensembles: dict[str, Ensemble], unapplied: range
+    batches: Iterator[pa.RecordBatch], needed: dict[str, _Trees]
 ) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Each block's group, bins and residuals after the trees finished since its checkpoint."""
     for batch in batches:
         for block in batch.to_pylist():
-            own = ensembles[block["group"]]
             residuals = np.frombuffer(block["residuals"])
             bins = np.frombuffer(block["bins"], trees.BIN_TYPE).reshape(-1, len(residuals))
-            finished = (part[unapplied] for part in (own.feature, own.cut, own.leaves))
+            finished = needed[block["group"]].finished
             yield block["group"], bins, residuals - trees.leaf_sums(bins, *finished)
 
 
-def _advance(blocks: DataFrame, ensembles: dict[str, Ensemble], unapplied: range) -> DataFrame:
+def _advance(blocks: DataFrame, needed: dict[str, _Trees]) -> DataFrame:
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, bins, residuals in _unpack(batches, ensembles, unapplied):
+        for group, bins, residuals in _unpack(batches, needed):
             yield _batch(_BLOCK, (group, bins.tobytes(), residuals.tobytes()))
 
     return blocks.mapInArrow(advance, _BLOCK)
 
 
-def _tally(
-    blocks: DataFrame, ensembles: dict[str, Ensemble], unapplied: range, growing: dict[int, int]
-) -> DataFrame:
-    """Each task's counts for the nodes at each level of ``growing``, in that level's tree."""
+def _tally(blocks: DataFrame, needed: dict[str, _Trees], max_depth: int) -> DataFrame:
+    """Each task's counts for the nodes at each growing level, in that level's tree."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for group, bins, residuals in _unpack(batches, ensembles, unapplied):
-            for level, tree in growing.items():
-                counts = _count_level(ensembles[group], tree, level, bins, residuals)
+        for group, bins, residuals in _unpack(batches, needed):
+            for level, tree in needed[group].growing.items():
+                [node] = trees.descend(bins, *tree, level)
+                counts = _count_level(node, 2**level, level == max_depth, bins, residuals)
                 totals[group, level] = totals.get((group, level), 0) + counts
         for (group, level), counts in totals.items():
             nodes = enumerate(counts, start=2**level - 1)
@@ -222,16 +236,14 @@ def _tally(
 
 
 def _count_level(
-    ensemble: Ensemble, tree: int, level: int, bins: np.ndarray, residuals: np.ndarray
+    node: np.ndarray, n_nodes: int, are_leaves: bool, bins: np.ndarray, residuals: np.ndarray
 ) -> np.ndarray:
     """Per node: its rows by residual step for a leaf, else all and short rows by cell."""
-    n_nodes = 2**level
-    [node] = trees.descend(bins, ensemble.feature[[tree]], ensemble.cut[[tree]], level)
 
     def count(slots: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(slots.ravel(), minlength=n_nodes * width).reshape(n_nodes, width)
 
-    if level == ensemble.settings.max_depth:
+    if are_leaves:
         return count(node * 2 * _STEPS + _residual_steps(residuals), 2 * _STEPS)
     cells, width = trees.to_cells(bins, node), len(bins) * trees.BINS
     return np.hstack([count(cells, width), count(cells.compress(residuals > 0, axis=1), width)])

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -132,8 +133,8 @@ def test_constant_labels_give_a_model_without_splits(spark):
     assert set(rows(importance, "n_splits", "gain_share")) == {(0, None)}
 
 
-def fit_across_tasks(train, settings, max_rows=0):
-    return shared.fit(train, "key", settings, COLUMNS, "y", max_rows_in_one_task=max_rows)
+def fit_across_tasks(train, settings):
+    return shared.fit(train, "key", settings, COLUMNS, "y")
 
 
 def test_the_first_tree_is_the_same_across_tasks_as_in_one(spark):
@@ -146,11 +147,16 @@ def test_the_first_tree_is_the_same_across_tasks_as_in_one(spark):
     assert across.leaves == approx(within.leaves, rel=0.022)
 
 
-def test_boosting_across_tasks_is_as_good_as_in_one(spark):
+@pytest.mark.parametrize(
+    "settings", [Boosting(n_trees=24, max_depth=3, rate=0.25), Boosting()], ids=[
+        "plain", "staggered"
+    ]
+)
+def test_boosting_across_tasks_is_as_good_as_in_one(spark, settings):
     table = pd.concat([stepped_rows(4000, 0, "x"), stepped_rows(3000, 1, "y"), stepped_rows(50, 2)])
-    train, settings = spark.createDataFrame(table), Boosting(n_trees=24, max_depth=3, rate=0.25)
+    train = spark.createDataFrame(table)
     held_out = spark.createDataFrame(pd.concat([stepped_rows(2000, 3, key) for key in "xy"]))
-    across = fit_across_tasks(train, settings, max_rows=100)
+    across = fit_across_tasks(train, settings)
     assert rows(across, "key") == [("k",), ("x",), ("y",)]
     spread, local = (
         shared.predict(models, held_out, "key", COLUMNS).toPandas()
@@ -160,13 +166,25 @@ def test_boosting_across_tasks_is_as_good_as_in_one(spark):
     assert pinball(spread.y, spread.forecast) < 0.25 * pinball(spread.y, best_constant(spread.y))
 
 
-def test_the_number_of_tasks_does_not_change_a_shared_model(spark, configure):
+def test_the_number_of_tasks_does_not_change_a_shared_model(spark, configure, monkeypatch):
+    monkeypatch.setattr(shared, "_FEWEST_ROWS_PER_TASK", 1)
     train, settings = spark.createDataFrame(stepped_rows(1500, 0)), Boosting(3, 2)
     in_four = fit_across_tasks(train, settings).collect()
     configure({"spark.sql.shuffle.partitions": "7"})
     assert fit_across_tasks(train.repartition(5), settings).collect() == in_four
 
 
+def test_a_model_stays_the_same_when_another_group_grows(spark):
+    def model_beside(n_other_rows):
+        table = pd.concat([stepped_rows(800, 0, "x"), stepped_rows(n_other_rows, 1, "y")])
+        models = fit_across_tasks(
+            spark.createDataFrame(pa.table(table.to_dict("list"))), Boosting(4)
+        )
+        return models.where("key = 'x'").collect()
+
+    assert model_beside(10) == model_beside(510_000)
+
+
 def test_only_small_steps_are_staggered():
     assert shared.passes(Boosting(2, 1, rate=0.05)) == [{0: 0}, {1: 0, 0: 1}, {1: 1}]
     assert shared.passes(Boosting(2, 1, rate=0.5)) == [{0: 0}, {1: 0}, {0: 1}, {1: 1}]
