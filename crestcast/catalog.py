@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from crestcast.plans import (
     backtest,
+    daily,
     demand,
     diagnostics,
     feature_build,
@@ -27,6 +28,7 @@ _MODULES = (
     diagnostics,
     demand,
     incremental,
+    daily,
     fleet,
     planners,
     forecasting,

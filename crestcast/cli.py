@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestcast import catalog
 from crestcast.functions.clock import LOCAL_ZONE
-from crestcast.functions.cost import LIST_PRICES, SERVICE_LEVEL_PCT
-from crestcast.plans.backtest import run_backtest, run_traces_to_cost
+from crestcast.functions.cost import LIST_PRICES, SERVICE_LEVEL_PCT, checked_level
+from crestcast.operators.costs import TIMELINE_BUCKETS
+from crestcast.plans.backtest import run_backtest, run_pool_backtest, run_traces_to_cost
+from crestcast.plans.daily import run_daily_forecast
 from crestcast.plans.diagnostics import run_capacity_report, run_usage_exploration
 from crestcast.plans.feature_build import build_feature_file
 from crestcast.plans.ingest import load_trace_files
@@ -44,8 +46,14 @@ def _features(spark: SparkSession, options: Namespace) -> None:
 
 def _backtest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit both forecasters on a feature file and price their errors."""
-    prices = _prices(spark, options)
-    return run_backtest(options.features, prices, options.output, options.level)["backtest"]
+    inputs = options.features, _prices(spark, options)
+    return run_backtest(*inputs, options.output, options.level, options.timeline)["backtest"]
+
+
+def _backtest_pool(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Backtest one pool of a feature file at one or more service levels."""
+    inputs = options.features, _prices(spark, options), options.pool
+    return run_pool_backtest(*inputs, options.output, options.levels, options.timeline)["costs"]
 
 
 def _capacity(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -61,8 +69,15 @@ def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _end_to_end(spark: SparkSession, options: Namespace) -> DataFrame:
     """Go from the traces to stored forecasts and costs, resuming after a stop."""
-    stored = run_traces_to_cost(_traces(spark, options), _prices(spark, options), options.output)
-    return stored["model_costs"]
+    inputs = _traces(spark, options), _prices(spark, options)
+    return run_traces_to_cost(*inputs, options.output, options.level)["model_costs"]
+
+
+def _daily(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge a delivery into the stored traces and forecast each pool's next day."""
+    traces, delivery = _traces(spark, options), Tables(spark, options.delivery)["landed_lines"]
+    prices = _prices(spark, options)
+    return run_daily_forecast(traces, delivery, prices, options.output, options.level)
 
 
 def _job(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -81,14 +96,17 @@ def _pool_price(text: str) -> tuple[str, float]:
         raise ArgumentTypeError(f"expected POOL=PRICE, got {text!r}") from None
 
 
-def _service_level(text: str) -> int:
-    if not (text.isdecimal() and 0 < int(text) < 100):
-        raise ArgumentTypeError(f"expected a whole percentage from 1 to 99, got {text!r}")
-    return int(text)
+def _service_level(text: str) -> float:
+    try:
+        return checked_level(float(text))
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from None
 
 
 _ARGUMENTS = {
     "name": {"choices": catalog.JOBS, "metavar": "NAME"},
+    "pool": {"help": "the GPU type, spelled exactly"},
+    "--delivery": {"required": True, "help": "folder that holds landed_lines.parquet"},
     "--data": {"required": True, "help": "folder of <table>.parquet files or folders"},
     "--files": {"required": True, "help": "folder of headerless trace CSV files"},
     "--traces": {"required": True, "help": "folder of the five traces"},
@@ -108,16 +126,31 @@ _ARGUMENTS = {
         "metavar": "PCT",
         "help": f"percentage of half-hours whose peak to cover (default: {SERVICE_LEVEL_PCT})",
     },
+    "--levels": {
+        "type": _service_level,
+        "nargs": "+",
+        "default": [SERVICE_LEVEL_PCT],
+        "metavar": "PCT",
+        "help": f"service levels to compare (default: {SERVICE_LEVEL_PCT})",
+    },
+    "--timeline": {
+        "type": int,
+        "default": TIMELINE_BUCKETS,
+        "metavar": "N",
+        "help": f"half-hours in the shortage timeline (default: {TIMELINE_BUCKETS})",
+    },
     "--output": {"required": True, "help": "folder to write into"},
 }
 
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "ingest": (_ingest, ("--files",)),
     "features": (_features, ("--traces", "--format", "--zone")),
-    "backtest": (_backtest, ("--features", "--price", "--level")),
+    "backtest": (_backtest, ("--features", "--price", "--level", "--timeline")),
+    "backtest-pool": (_backtest_pool, ("pool", "--features", "--price", "--levels", "--timeline")),
     "capacity": (_capacity, ("--features", "--traces", "--format")),
     "explore": (_explore, ("--features", "--pool")),
-    "end-to-end": (_end_to_end, ("--traces", "--format", "--price")),
+    "end-to-end": (_end_to_end, ("--traces", "--format", "--price", "--level")),
+    "daily": (_daily, ("--traces", "--format", "--delivery", "--price", "--level")),
     "job": (_job, ("name", "--data")),
 }
 

@@ -12,6 +12,13 @@ SERVICE_LEVEL_PCT = 95
 LIST_PRICES = {"V100": 10.0, "P100": 5.0, "T4": 2.0, "MISC": 1.0}
 
 
+def checked_level(level_pct: float) -> float:
+    """A service level, once it is seen to lie strictly between 0 and 100."""
+    if not 0 < level_pct < 100:
+        raise ValueError(f"expected a percentage strictly between 0 and 100, got {level_pct}")
+    return float(level_pct)
+
+
 def waste(actual: Column, forecast: Column) -> Column:
     """GPUs provisioned and not needed."""
     return excess(forecast, actual)
@@ -26,7 +33,7 @@ def error_cost(
     wasted: Column,
     short: Column,
     unit_price: Column,
-    level_pct: int | Column = SERVICE_LEVEL_PCT,
+    level_pct: float | Column = SERVICE_LEVEL_PCT,
 ) -> Column:
     """Price both errors so that the ``level_pct`` quantile of demand is the cheapest forecast.
 
@@ -36,7 +43,7 @@ def error_cost(
 
 
 def pinball_loss(
-    actual: Column, forecast: Column, level_pct: int | Column = SERVICE_LEVEL_PCT
+    actual: Column, forecast: Column, level_pct: float | Column = SERVICE_LEVEL_PCT
 ) -> Column:
     """The loss that quantile models minimise; proportional to ``error_cost``."""
     residual = actual - forecast

@@ -1,11 +1,15 @@
 """Pool names and the units that GPU amounts are counted in.
 
-Traces give amounts in percent, 100 being one GPU. Long chains of additions and subtractions are
-done in *grains*, whole millionths of a percent. Doubles add whole numbers without error (up to
-90 million GPUs at once), so a level returns to exactly zero, equal peaks compare equal, and the
-order in which Spark adds makes no difference.
+Traces give amounts in percent, 100 being one GPU. For long chains of additions and subtractions an
+amount is split in two parts, which doubles add without error: whole *grains*, the millionths of a
+percent, and the *dust* that its further digits leave. So a level returns to exactly zero, equal
+peaks compare equal, and the order in which Spark adds makes no difference. That holds for 90
+million GPUs and, at the least, four million runs with dust at once; beyond that, sums round as
+doubles do.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ CPU_POOL = "CPU"
 PERCENT_PER_GPU = 100
 GRAINS_PER_PERCENT = 1_000_000
 
+# Dust is counted in the last binary digit that a double has at one percent.
+_DUST_PER_PERCENT = 2.0**52
+
 
 def pool_name() -> Column:
     """``gpu_type``, with the default pool in place of null."""
@@ -27,14 +34,27 @@ def percent_to_gpus(percent: Column) -> Column:
     return percent / PERCENT_PER_GPU
 
 
-def percent_to_grains(percent: Column) -> Column:
-    """Convert a trace amount to grains, ahead of a running sum."""
-    return F.rint(percent * GRAINS_PER_PERCENT)
+def part_names(*amounts: str) -> list[str]:
+    """The columns that hold the grains and the dust of each amount."""
+    return [f"{amount}_{part}" for amount in amounts for part in ("grains", "dust")]
+
+
+def exact_parts(amount: str, percent: Column, times: Column | int = 1) -> dict[str, Column]:
+    """A multiple of a trace amount as the two ``part_names`` of ``amount``, to be summed apart."""
+    grains = F.rint(percent * GRAINS_PER_PERCENT)
+    dust = F.rint((percent - grains / GRAINS_PER_PERCENT) * _DUST_PER_PERCENT)
+    return dict(zip(part_names(amount), (grains * times, dust * times)))
+
+
+def parts_to_grains(amount: str, value_of: Callable[[str], Column] = F.col) -> Column:
+    """Join the parts of an amount, or the ``value_of`` each, such as its sum."""
+    grains, dust = map(value_of, part_names(amount))
+    return grains + dust * (GRAINS_PER_PERCENT / _DUST_PER_PERCENT)
 
 
-def gpus_to_grains(gpus: Column) -> Column:
-    """Convert GPUs to grains, ahead of a running sum."""
-    return F.rint(gpus * (GRAINS_PER_PERCENT * PERCENT_PER_GPU))
+def parts_to_gpus(amount: str, value_of: Callable[[str], Column] = F.col) -> Column:
+    """``parts_to_grains``, in GPUs."""
+    return grains_to_gpus(parts_to_grains(amount, value_of))
 
 
 def grains_to_gpus(grains: Column) -> Column:

@@ -31,7 +31,7 @@ class Boosting(NamedTuple):
     n_trees: int = 200
     max_depth: int = 5
     rate: float = 0.05
-    level_pct: int = SERVICE_LEVEL_PCT
+    level_pct: float = SERVICE_LEVEL_PCT
 
 
 # The trees' heaps follow one another in ``split_features`` and ``thresholds``, and their last
@@ -116,7 +116,7 @@ def forecaster(
     samples: Sequence[Sample],
     depths: Sequence[int] = (Boosting().max_depth,),
     tree_counts: Sequence[int] = (Boosting().n_trees,),
-    level_pct: int = SERVICE_LEVEL_PCT,
+    level_pct: float = SERVICE_LEVEL_PCT,
 ) -> Iterator[tuple[Sample, dict]]:
     """For ``groups.forecast_each``: the ``forecast`` at every ``max_depth`` and ``n_trees``.
 
@@ -191,12 +191,15 @@ def _running_count(cells: np.ndarray, n_cells: int) -> Callable[[np.ndarray], np
     return lambda cell: ordered.searchsorted(cell.astype(ordered.dtype))
 
 
-def _quantiles(values: np.ndarray, group: np.ndarray, n_groups: int, level_pct: int) -> np.ndarray:
+def _quantiles(
+    values: np.ndarray, group: np.ndarray, n_groups: int, level_pct: float
+) -> np.ndarray:
     """Per group, the least value that covers ``level_pct`` of its values; zero if it has none."""
     sizes = np.bincount(group, minlength=n_groups)
     by_value = values.argsort()
     by_group = by_value[group[by_value].astype(np.min_scalar_type(n_groups)).argsort(kind="stable")]
-    chosen = sizes.cumsum() - sizes * (100 - level_pct) // 100 - 1
+    n_above = np.floor(np.round(sizes * (100 - level_pct) / 100, 9)).astype(np.intp)
+    chosen = sizes.cumsum() - np.minimum(n_above + 1, np.maximum(sizes, 1))
     return np.where(sizes > 0, values[by_group[chosen]], 0.0)
 
 

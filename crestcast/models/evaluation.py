@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestcast.functions.clock import BUCKETS_PER_DAY
-from crestcast.functions.cost import SERVICE_LEVEL_PCT, pinball_loss
+from crestcast.functions.cost import (
+    SERVICE_LEVEL_PCT,
+    checked_level,
+    error_cost,
+    pinball_loss,
+    shortage,
+    waste,
+)
 from crestcast.models import boosted, linear, shared
 from crestcast.models.groups import Sample, forecast_each, spread
 from crestcast.operators import costs, series
@@ -70,9 +77,10 @@ def boosted_forecasts(split: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def both_forecasts(
-    split: DataFrame, keys: Sequence[str], level_pct: int = SERVICE_LEVEL_PCT
+    split: DataFrame, keys: Sequence[str], level_pct: float = SERVICE_LEVEL_PCT
 ) -> DataFrame:
     """Every row's linear and boosted forecast, by ``model_name``, with its ``unit_price``."""
+    level_pct = checked_level(level_pct)
     forecasters = {
         "linear": partial(linear.forecaster, level_pcts=[level_pct]),
         "boosted": partial(boosted.forecaster, level_pct=level_pct),
@@ -87,6 +95,13 @@ def both_forecasts(
     return forecast_each(split, keys, both, schema_of(model_name=TEXT), carried)
 
 
+def with_row_costs(forecasts: DataFrame, level_pct: float | Column) -> DataFrame:
+    """Add the ``cost`` of each test row of ``both_forecasts``. It is null on training rows."""
+    pair = F.col("actual"), F.col("forecast")
+    cost = error_cost(waste(*pair), shortage(*pair), F.col("unit_price"), level_pct)
+    return forecasts.withColumn("cost", F.when(F.col("is_test"), cost))
+
+
 def calibration(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and ``level_pct``, the share of rows covered in training and in the test period."""
     is_test, actual, forecast = F.col("is_test"), F.col("actual"), F.col("forecast")
@@ -100,7 +115,7 @@ def calibration(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _outcome(level_pct: int = SERVICE_LEVEL_PCT) -> list[Column]:
+def _outcome(level_pct: float | Column = SERVICE_LEVEL_PCT) -> list[Column]:
     is_test, actual, forecast = F.col("is_test"), F.col("actual"), F.col("forecast")
     return [
         F.avg(pinball_loss(F.when(~is_test, actual), forecast, level_pct)).alias("train_loss"),
@@ -109,7 +124,7 @@ def _outcome(level_pct: int = SERVICE_LEVEL_PCT) -> list[Column]:
 
 
 def model_costs(
-    forecasts: DataFrame, keys: Sequence[str], level_pct: int = SERVICE_LEVEL_PCT
+    forecasts: DataFrame, keys: Sequence[str], level_pct: float | Column = SERVICE_LEVEL_PCT
 ) -> DataFrame:
     """Per key and model of ``both_forecasts``: training loss, and test waste, shortage and cost."""
     totals = forecasts.groupBy(*keys, "model_name", "unit_price").agg(*_outcome(level_pct))

@@ -12,11 +12,11 @@ from pyspark.sql.types import ArrayType
 from crestcast.functions.cost import SERVICE_LEVEL_PCT
 from crestcast.models.groups import Sample, fit_each
 from crestcast.operators.features import FEATURES, LABEL
-from crestcast.schemas import INT, LONG, NUMBER, schema_of
+from crestcast.schemas import LONG, NUMBER, schema_of
 
 # A model's value is ``bias`` plus the sum of ``weights`` times (feature - ``means``) / ``scales``.
 MODEL_SCHEMA = schema_of(
-    level_pct=INT,
+    level_pct=NUMBER,
     n_train=LONG,
     train_loss=NUMBER,
     means=ArrayType(NUMBER),
@@ -33,7 +33,7 @@ _MAX_STEPS = 200
 def fit(
     train: DataFrame,
     keys: Sequence[str],
-    level_pcts: Sequence[int] = (SERVICE_LEVEL_PCT,),
+    level_pcts: Sequence[float] = (SERVICE_LEVEL_PCT,),
     features: Sequence[str] = FEATURES,
     label: str = LABEL,
 ) -> DataFrame:
@@ -61,7 +61,7 @@ def unscaled_terms() -> list[Column]:
 
 
 def forecaster(
-    samples: Sequence[Sample], level_pcts: Sequence[int] = (SERVICE_LEVEL_PCT,)
+    samples: Sequence[Sample], level_pcts: Sequence[float] = (SERVICE_LEVEL_PCT,)
 ) -> Iterator[tuple[Sample, dict]]:
     """For ``groups.forecast_each``: the ``forecast`` at every ``level_pct``. Levels may cross."""
     for sample, model in _learn(samples, level_pcts):
@@ -69,12 +69,12 @@ def forecaster(
         yield sample, {**model, "forecast": model["bias"] + z_scores @ model["weights"]}
 
 
-def _learn(samples: Sequence[Sample], level_pcts: Sequence[int]) -> Iterator[tuple[Sample, dict]]:
+def _learn(samples: Sequence[Sample], level_pcts: Sequence[float]) -> Iterator[tuple[Sample, dict]]:
     for sample, level_pct in product(samples, level_pcts):
         yield sample, _model(sample.x, sample.y, level_pct)
 
 
-def _model(x: np.ndarray, y: np.ndarray, level_pct: int) -> dict:
+def _model(x: np.ndarray, y: np.ndarray, level_pct: float) -> dict:
     """Standardise the training rows, as ``series.standardize`` does, and fit them."""
     varies, quantile = np.ptp(x, axis=0) > 0, level_pct / 100
     means, scales = np.where(varies, x.mean(axis=0), x[0]), np.where(varies, x.std(axis=0), 1.0)

@@ -17,6 +17,10 @@ UNDERUSE_PCT = 20
 SATURATION_AXIS = (0, 100)
 
 
+class UnknownPool(ValueError):
+    """A pool was asked for by a name that no row has."""
+
+
 def total_capacity(machines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The GPUs per key, or in all without keys. A machine listed twice counts twice."""
     return (
@@ -52,7 +56,7 @@ def select_pool(series: DataFrame, pool: str) -> DataFrame:
     """Keep one pool. A pool without rows is an error, as its name is most likely mistyped."""
     selected = series.where(F.col("gpu_type") == pool)
     if selected.isEmpty():
-        raise ValueError(f"there are no rows for the pool {pool!r}")
+        raise UnknownPool(f"there are no rows for the pool {pool!r}")
     return selected
 
 

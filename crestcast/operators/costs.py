@@ -53,14 +53,14 @@ def error_totals(actual: Column, forecast: Column) -> list[Column]:
     ]
 
 
-def cost_of_totals(level_pct: int | Column = SERVICE_LEVEL_PCT) -> Column:
+def cost_of_totals(level_pct: float | Column = SERVICE_LEVEL_PCT) -> Column:
     """The ``cost`` of a row that holds ``error_totals`` and a ``unit_price``."""
     totals = F.col("waste"), F.col("shortage")
     return error_cost(*totals, F.col("unit_price"), level_pct).alias("cost")
 
 
 def provisioning_cost(
-    priced: DataFrame, keys: Sequence[str], level_pct: int = SERVICE_LEVEL_PCT
+    priced: DataFrame, keys: Sequence[str], level_pct: float = SERVICE_LEVEL_PCT
 ) -> DataFrame:
     """Per key, the errors of a scored and priced frame, their cost, and the share covered."""
     actual, forecast = F.col("actual"), F.col("forecast")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions import clock
-from crestcast.functions.units import grains_to_gpus, percent_to_grains
+from crestcast.functions.units import exact_parts, part_names, parts_to_gpus
 from crestcast.operators import intervals
 from crestcast.operators.quantiles import values_at_ranks
 from crestcast.operators.relations import rows_of, sums_of, top_per_key
@@ -32,9 +32,11 @@ def _seconds() -> Column:
 
 def demand_steps(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's ``used`` and ``reserved`` GPUs as the steps of ``intervals.stack``."""
-    grains = {level: percent_to_grains(F.col(amount)) for level, amount in _LEVELS.items()}
-    steps = intervals.stack(runs.withColumns(grains), keys, list(_LEVELS))
-    return steps.withColumns({level: grains_to_gpus(F.col(level)) for level in _LEVELS})
+    for level, amount in _LEVELS.items():
+        runs = runs.withColumns(exact_parts(level, F.col(amount)))
+    steps = intervals.stack(runs, keys, part_names(*_LEVELS))
+    in_gpus = {level: parts_to_gpus(level) for level in _LEVELS}
+    return steps.withColumns(in_gpus).drop(*part_names(*_LEVELS))
 
 
 def time_weighted_usage(runs: DataFrame) -> DataFrame:
@@ -154,17 +156,17 @@ def daily_peak_contributors(
 ) -> DataFrame:
     """The jobs using the most GPUs at the instant of each pool's daily usage peak."""
     day = [*POOL, "local_day"]
-    used = (percent_to_grains(F.col("gpu_wrk_util")) * copies_of(runs)).alias("used")
-    working = materialize(
-        runs.select(*POOL, "job_name", "start_time", "end_time", used).where(F.col("used") > 0)
-    )
+    used = exact_parts("used", F.col("gpu_wrk_util"), copies_of(runs))
+    working = runs.where(F.col("gpu_wrk_util") > 0).withColumns(used)
+    working = materialize(working.select(*POOL, "job_name", "start_time", "end_time", *used))
     peaks = (
-        intervals.cut_into_days(intervals.stack(working, POOL, ["used"]), zone)
+        intervals.cut_into_days(intervals.stack(working, POOL, list(used)), zone)
+        .withColumn("used", parts_to_gpus("used"))
         .groupBy(day)
         .agg(_earliest_peak("used"))
         .select(
             *day,
-            grains_to_gpus(F.col("peak.used")).alias("peak_used"),
+            F.col("peak.used").alias("peak_used"),
             F.col("peak.start_time").alias("peak_time"),
         )
     )
@@ -174,7 +176,7 @@ def daily_peak_contributors(
         .join(broadcast_if_small(peaks), day)
         .where((F.col("start_time") <= peak_time) & (peak_time < F.col("end_time")))
         .groupBy(*day, "peak_used", "peak_time", "job_name")
-        .agg(grains_to_gpus(F.sum("used")).alias("job_used"))
+        .agg(parts_to_gpus("used", F.sum).alias("job_used"))
     )
     ranked = top_per_key(shares, day, [F.desc("job_used"), "job_name"], n_jobs, "job_rank")
     return ranked.select(*day, "job_rank", "job_name", "job_used", "peak_used", "peak_time")

@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.clock import BUCKET_SECONDS, bucket_of
-from crestcast.functions.units import grains_to_gpus, percent_to_grains
-from crestcast.operators.relations import each_of, rows_of, sums_of
-from crestcast.operators.running import (
-    before_row,
-    one_task_per_slice,
-    running_sums,
-    up_to_row,
-    with_slices,
+from crestcast.functions.units import (
+    exact_parts,
+    grains_to_gpus,
+    part_names,
+    parts_to_gpus,
+    parts_to_grains,
 )
-from crestcast.operators.skew import copies_of, select_folded
+from crestcast.operators.relations import each_of, rows_of, sums_of
+from crestcast.operators.running import before_row, running_sums, sums_within_slices
+from crestcast.operators.skew import COPIES, copies_of, select_folded
 from crestcast.schemas import INSTANT, LONG, NUMBER, TEXT, schema_of
 
 # Events of the same instant are applied in this order.
@@ -33,12 +33,15 @@ DELTAS = {"gpu_util": "d_gpu_util", "gpu_plan": "d_gpu_plan", "gpu_queue": "d_qu
 
 POOL_BUCKET = ["gpu_type", "bucket_start"]
 
+_NET_PARTS = part_names(*(f"{level}_net" for level in DELTAS))
+
 SUMMARY_SCHEMA = schema_of(
     gpu_type=TEXT,
     bucket_start=INSTANT,
     n_events=LONG,
     **{f"{level}_n": LONG for level in DELTAS},
-    **{f"{level}_{figure}": NUMBER for level in DELTAS for figure in ("net", "sum", "peak")},
+    **{f"{level}_{figure}": NUMBER for level in DELTAS for figure in ("sum", "peak")},
+    **dict.fromkeys(_NET_PARTS, NUMBER),
 )
 
 
@@ -84,15 +87,20 @@ def event_columns() -> list[Column | str]:
     return ["event_time", kind, "job_name", "task_name", "worker_name", *DELTAS.values()]
 
 
+def _changes(times: Column | int) -> dict[str, Column]:
+    """The exact parts of an event's change to each level."""
+    parts = [exact_parts(level, F.col(delta), times) for level, delta in DELTAS.items()]
+    return {name: part for of_level in parts for name, part in of_level.items()}
+
+
 def levels_after_events(events: DataFrame) -> DataFrame:
     """Each event with its position ``seq`` in its pool and the levels it leaves, in GPUs.
 
     A level is null on an event that does not touch it. Events must not be folded.
     """
-    terms = {level: percent_to_grains(F.col(delta)) for level, delta in DELTAS.items()}
-    summed = running_sums(events, ["gpu_type"], event_order(), {"seq": F.lit(1), **terms})
+    summed = running_sums(events, ["gpu_type"], event_order(), {"seq": F.lit(1), **_changes(1)})
     levels = [
-        F.when(F.col(delta).isNotNull(), grains_to_gpus(F.col(level))).alias(level)
+        F.when(F.col(delta).isNotNull(), parts_to_gpus(level)).alias(level)
         for level, delta in DELTAS.items()
     ]
     return summed.select("gpu_type", "seq", *event_columns(), *levels)
@@ -100,25 +108,26 @@ def levels_after_events(events: DataFrame) -> DataFrame:
 
 def bucket_summaries(events: DataFrame, width: int = BUCKET_SECONDS) -> DataFrame:
     """One summary per pool and epoch-aligned bucket that holds an event. Events may be folded."""
-    segment = ["bucket_start", "slice_no", "gpu_type"]
-    order = event_order()
-    sliced = one_task_per_slice(with_slices(events, order))
-    bucketed = sliced.withColumn("bucket_start", bucket_of(F.col("event_time"), width))
-    so_far = up_to_row(segment, order)
-    copies = copies_of(events)
-    levels, figures = {}, [F.sum(copies).alias("n_events")]
+    keys = ["bucket_start", "gpu_type"]
+    bucketed = events.withColumn("bucket_start", bucket_of(F.col("event_time"), width))
+    carried = [*DELTAS.values(), copies_of(events).alias(COPIES)]
+    summed = sums_within_slices(bucketed, keys, event_order(), _changes(copies_of(events)), carried)
+    copies = F.col(COPIES)
+    by_all, by_later = _changes(copies), _changes(copies - 1)
+    figures = [F.sum(copies).alias("n_events")]
     for level, delta in DELTAS.items():
-        grains = percent_to_grains(F.col(delta))
-        levels[level] = F.when(grains.isNotNull(), F.sum(grains * copies).over(so_far))
+        is_touched = F.col(delta).isNotNull()
         # Copies of an event follow one another, so the levels that they leave are evenly spaced.
-        after_first, after_last = F.col(level) - grains * (copies - 1), F.col(level)
+        after_first = parts_to_grains(level, lambda part: F.col(part) - by_later[part])
+        after_last = F.when(is_touched, parts_to_grains(level))
+        nets = zip(part_names(level), part_names(f"{level}_net"))
         figures += [
-            F.sum(F.when(grains.isNotNull(), copies).otherwise(0)).alias(f"{level}_n"),
-            F.sum(grains * copies).alias(f"{level}_net"),
+            F.sum(F.when(is_touched, copies).otherwise(0)).alias(f"{level}_n"),
             F.sum((after_first + after_last) / 2 * copies).alias(f"{level}_sum"),
             F.max(F.greatest(after_first, after_last)).alias(f"{level}_peak"),
+            *(F.sum(by_all[part]).alias(net) for part, net in nets),
         ]
-    segments = bucketed.withColumns(levels).groupBy(segment).agg(*figures)
+    segments = summed.groupBy("slice_no", *keys).agg(*figures)
     # From here on a pool has a row per bucket and slice, no longer per event.
     chained = _chain(segments.repartition("gpu_type"), POOL_BUCKET, "slice_no")
     return _combine(chained, POOL_BUCKET)
@@ -152,16 +161,17 @@ def _chain(summaries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Count each summary's levels from the start of its key's first summary."""
     earlier, lifted = before_row(keys, [order]), {}
     for level in DELTAS:
-        opening = F.coalesce(F.sum(f"{level}_net").over(earlier), F.lit(0.0))
+        before = parts_to_grains(f"{level}_net", lambda part: F.sum(part).over(earlier))
+        opening = F.coalesce(before, F.lit(0.0))
         lifted[f"{level}_sum"] = F.col(f"{level}_sum") + opening * F.col(f"{level}_n")
         lifted[f"{level}_peak"] = F.col(f"{level}_peak") + opening
     return summaries.withColumns(lifted)
 
 
 def _combine(chained: DataFrame, keys: Sequence[str]) -> DataFrame:
-    additive = [f"{level}_{figure}" for level in DELTAS for figure in ("n", "net", "sum")]
+    additive = [f"{level}_{figure}" for level in DELTAS for figure in ("n", "sum")]
     peaks = [F.max(f"{level}_peak").alias(f"{level}_peak") for level in DELTAS]
-    return chained.groupBy(*keys).agg(*sums_of("n_events", *additive), *peaks)
+    return chained.groupBy(*keys).agg(*sums_of("n_events", *additive, *_NET_PARTS), *peaks)
 
 
 def _stats() -> list[Column | str]:

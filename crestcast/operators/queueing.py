@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.functions.units import grains_to_gpus, percent_to_grains
+from crestcast.functions.units import exact_parts, parts_to_gpus
 from crestcast.operators.quantiles import interpolated_quantiles
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import running_sums
@@ -38,7 +38,7 @@ def backlog_at_submission(spans: DataFrame) -> DataFrame:
             F.when(looks, F.struct("job_name", "task_name", "wait_seconds")).alias("stay"),
         )
     )
-    terms = {"tasks": F.col("move"), "grains": F.col("move") * percent_to_grains(F.col("plan_gpu"))}
+    terms = {"tasks": F.col("move"), **exact_parts("ahead", F.col("plan_gpu"), F.col("move"))}
     return (
         running_sums(timeline, ["gpu_type"], ["move_time", "move"], terms)
         .where(looks)
@@ -48,7 +48,7 @@ def backlog_at_submission(spans: DataFrame) -> DataFrame:
             "gpu_type",
             F.col("move_time").alias("submit_time"),
             F.col("tasks").alias("tasks_ahead"),
-            grains_to_gpus(F.col("grains")).alias("gpus_ahead"),
+            parts_to_gpus("ahead").alias("gpus_ahead"),
             "stay.wait_seconds",
         )
     )

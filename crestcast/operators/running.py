@@ -2,11 +2,15 @@
 
 A window partitioned by pool would pass a whole trace through a handful of tasks. Instead the rows
 are cut into consecutive slices of equal size, summed within each slice, and lifted by the totals of
-the slices before.
+the slices before. A window cannot tell that the slices already lie in a task each, and would
+shuffle every row again, so the sums within a slice are taken over its Arrow batches.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -36,9 +40,39 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranged.withColumn("slice_no", F.spark_partition_id())
 
 
-def one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Partition for windows by ``slice_no``. Each slice moves as one block, and no two collide."""
-    return sliced.repartitionById(task_count(sliced.sparkSession), "slice_no")
+def sums_within_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    terms: Mapping[str, Column],
+    carried: Sequence[Column | str],
+) -> DataFrame:
+    """Each term's sum over the key's rows of the same slice, up to this one, in a single shuffle.
+
+    Returns ``slice_no``, the keys, the ``carried`` columns and the sums. Null terms add nothing.
+    Keys must not be null.
+    """
+    segment, names = ["slice_no", *keys], list(terms)
+    ordered = with_slices(rows, order).sortWithinPartitions(*keys, *order)
+    filled = [F.coalesce(term, F.lit(0)).alias(name) for name, term in terms.items()]
+    addends = ordered.select(*segment, *carried, *filled)
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = dict.fromkeys(segment)
+        for batch in filter(len, batches):
+            differs = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in segment]
+            last_rows = np.flatnonzero(np.any(differs, axis=0))
+            sizes = np.diff(np.r_[-1, last_rows, len(batch) - 1])
+            goes_on = all(batch[key][0] == last[key] for key in segment)
+            sums = []
+            for name in names:
+                totals = batch[name].to_numpy().cumsum() + (last[name].as_py() if goes_on else 0)
+                sums.append(totals - np.repeat(np.r_[0, totals[last_rows]], sizes))
+            summed = pa.record_batch([*batch.columns[: -len(names)], *sums], schema=batch.schema)
+            last = {name: summed[name][-1] for name in (*segment, *names)}
+            yield summed
+
+    return addends.mapInArrow(accumulate, addends.schema)
 
 
 def running_sums(
@@ -51,18 +85,11 @@ def running_sums(
 
     Null terms add nothing. Keys must not be null.
     """
-    sliced = materialize(with_slices(rows, order))
+    local = materialize(sums_within_slices(rows, keys, order, terms, rows.drop(*keys).columns))
     segment = ["slice_no", *keys]
-    terms = {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
-
-    totals = sliced.groupBy(*segment).agg(*(F.sum(t).alias(name) for name, t in terms.items()))
+    totals = local.groupBy(*segment).agg(*(F.sum(t).alias(name) for name, t in terms.items()))
     earlier = before_row(keys, ["slice_no"])
     carried = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in terms]
     openings = totals.select(*segment, F.struct(*carried).alias("opening"))
-
-    within = up_to_row(segment, order)
-    local = one_task_per_slice(sliced).withColumns(
-        {name: F.sum(term).over(within) for name, term in terms.items()}
-    )
     lifted = [(F.col(name) + F.col("opening")[name]).alias(name) for name in terms]
     return local.join(broadcast_if_small(openings), segment).select(*rows.columns, *lifted)

@@ -92,7 +92,7 @@ def standardize(split: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 
 
 def with_training_quantile(
-    split: DataFrame, keys: Sequence[str], value: Column, level_pct: int, name: str
+    split: DataFrame, keys: Sequence[str], value: Column, level_pct: float, name: str
 ) -> DataFrame:
     """Add the least training ``value`` that covers ``level_pct`` of the series' training rows."""
     series = Window.partitionBy(*keys)

@@ -1,6 +1,6 @@
 """Estimates over all runs, in bounded memory.
 
-Every function takes ``runs.lasting_runs``. For all but ``run_quantiles`` they may be folded.
+Every function takes ``runs.lasting_runs``, folded or not.
 """
 
 from collections.abc import Sequence
@@ -12,34 +12,34 @@ from crestcast.functions.clock import LOCAL_ZONE
 from crestcast.functions.units import percent_of, percent_to_gpus
 from crestcast.operators.distributions import binned_density
 from crestcast.operators.intervals import cut_into_days
+from crestcast.operators.quantiles import values_at_ranks
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.skew import copies_of
+from crestcast.runtime import materialize
 
 RUN_PCTS = (25, 50, 75, 95, 99)
 
-# Ranks err by at most 1/5000 of the runs; 2**14 registers count with a standard error under 1 %.
-_RANK_ACCURACY = 5000
+# 2**14 registers count with a standard error under 1 %.
 _LOG2_REGISTERS = 14
 
 
 def run_quantiles(runs: DataFrame, pcts: Sequence[int] = RUN_PCTS) -> DataFrame:
-    """Estimated percentiles of each pool's usage, reservation and duration per run."""
+    """Percentiles of each pool's usage, reservation and duration per run.
+
+    Spark's sketch takes no weights, so the values are tallied instead, and come out exact.
+    """
     metrics = {
         "used_gpus": percent_to_gpus(F.col("gpu_wrk_util")),
         "reserved_gpus": percent_to_gpus(F.col("plan_gpu")),
         "seconds": F.col("end_time") - F.col("start_time"),
     }
-    fractions = [pct / 100 for pct in pcts]
-    sketched = runs.groupBy("gpu_type").agg(
-        F.count("*").alias("n_runs"),
-        *(F.percentile_approx(v, fractions, _RANK_ACCURACY).alias(m) for m, v in metrics.items()),
-    )
-    estimates = [
-        {"metric": metric, "pct": pct, "n_runs": F.col("n_runs"), "estimate": F.col(metric)[index]}
-        for metric in metrics
-        for index, pct in enumerate(pcts)
-    ]
-    return sketched.select("gpu_type", rows_of(*estimates))
+    keys = ["gpu_type", "metric"]
+    values = rows_of(*({"metric": metric, "value": value} for metric, value in metrics.items()))
+    weighted = runs.select("gpu_type", copies_of(runs).alias("weight"), values)
+    tally = materialize(weighted.groupBy(*keys, "value").agg(*sums_of("weight")))
+    ranks = {f"p{pct}": F.ceil(F.col("total") * pct / 100) for pct in pcts}
+    points = ({"pct": pct, "n_runs": F.col("total"), "estimate": F.col(f"p{pct}")} for pct in pcts)
+    return values_at_ranks(tally, keys, ranks).select(*keys, rows_of(*points))
 
 
 def active_counts(runs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

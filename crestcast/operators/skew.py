@@ -122,7 +122,7 @@ def _folded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _count_copies(rows: DataFrame, is_counted: Column) -> DataFrame:
-    """Fold the chosen rows ahead of their repetition for every salt. The others are not shuffled."""
+    """Fold the chosen rows before they are repeated for every salt. No others are shuffled."""
     counted = rows.where(is_counted).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
     return rows.where(~is_counted).withColumn(COPIES, copies_of(rows)).unionByName(counted)
 

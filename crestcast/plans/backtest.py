@@ -2,16 +2,19 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crestcast.functions.cost import SERVICE_LEVEL_PCT, error_cost, shortage, waste
+from crestcast.functions.cost import SERVICE_LEVEL_PCT, checked_level
 from crestcast.models import evaluation
-from crestcast.operators.costs import shortage_timeline
+from crestcast.operators.capacity import UnknownPool, select_pool
+from crestcast.operators.costs import TIMELINE_BUCKETS, shortage_timeline
 from crestcast.plans.feature_build import ONE_CLUSTER, build_feature_file
 from crestcast.runtime import materialize
-from crestcast.schemas import POOL
+from crestcast.schemas import POOL, TRACES
 from crestcast.sources import storage
 from crestcast.sources.feature_files import FEATURE_FILE, scan_features
 from crestcast.sources.tables import Tables
@@ -19,6 +22,10 @@ from crestcast.sources.trace_files import TraceFiles, land_traces
 
 log = logging.getLogger(__name__)
 
+# The pool that is watched most closely, at the usual service level and at a cautious one.
+WATCHED_POOL = "V100"
+WATCHED_LEVEL_PCTS = (95, 99.5)
+
 _SKIPS_NAMED_IN_LOG = 20
 
 
@@ -31,19 +38,22 @@ def report_skipped(summary: DataFrame, keys: Sequence[str]) -> None:
         log.warning("no training rows for %s%s", ", ".join(names[:_SKIPS_NAMED_IN_LOG]), more)
 
 
-def _split(feature_path: str, prices: DataFrame) -> DataFrame:
-    features = scan_features(prices.sparkSession, feature_path).drop("datetime_text")
-    return materialize(evaluation.split_priced(features, prices, POOL))
+def _split(features: DataFrame, prices: DataFrame) -> DataFrame:
+    return materialize(evaluation.split_priced(features.drop("datetime_text"), prices, POOL))
 
 
 def run_backtest(
-    feature_path: str, prices: DataFrame, output_dir: str, level_pct: int = SERVICE_LEVEL_PCT
+    feature_path: str,
+    prices: DataFrame,
+    output_dir: str,
+    level_pct: float = SERVICE_LEVEL_PCT,
+    timeline_buckets: int = TIMELINE_BUCKETS,
 ) -> dict[str, DataFrame]:
     """Backtest a feature file. Writes and returns ``backtest`` and ``backtest_timeline``.
 
     ``level_pct`` sets both the quantile that is forecast and the penalty on a shortage.
     """
-    split = _split(feature_path, prices)
+    split = _split(scan_features(prices.sparkSession, feature_path), prices)
     forecasts = materialize(evaluation.both_forecasts(split, POOL, level_pct))
     summary = evaluation.compare_models(
         evaluation.model_costs(forecasts, POOL, level_pct),
@@ -51,7 +61,8 @@ def run_backtest(
         POOL,
         ONE_CLUSTER,
     )
-    timeline = shortage_timeline(forecasts.where("is_test"), [*POOL, "model_name"])
+    tested = forecasts.where("is_test")
+    timeline = shortage_timeline(tested, [*POOL, "model_name"], timeline_buckets)
     tables = {"backtest": summary, "backtest_timeline": timeline}
     written = storage.write_tables(prices.sparkSession, tables, output_dir)
     report_skipped(written["backtest"], POOL)
@@ -77,45 +88,125 @@ def backtest_timeline(
     return _from_tables(spark, data_dir, output_dir)["backtest_timeline"]
 
 
-def run_traces_to_cost(traces: Tables, prices: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def _forecasts_at_levels(
+    features: DataFrame, prices: DataFrame, level_pcts: Sequence[float], timeline_buckets: int
+) -> DataFrame:
+    split, fitted_by = _split(features, prices), [*POOL, "level_pct", "model_name"]
+    by_level = [
+        evaluation.both_forecasts(split, POOL, level).withColumn("level_pct", F.lit(level))
+        for level in dict.fromkeys(map(checked_level, level_pcts))
+    ]
+    age = F.row_number().over(Window.partitionBy(*fitted_by).orderBy(F.desc("bucket_start")))
+    costed = evaluation.with_row_costs(reduce(DataFrame.union, by_level), F.col("level_pct"))
+    return costed.withColumn("in_timeline", F.col("is_test") & (age <= timeline_buckets))
+
+
+def run_pool_backtest(
+    feature_path: str,
+    prices: DataFrame,
+    pool: str,
+    output_dir: str,
+    level_pcts: Sequence[float] = (SERVICE_LEVEL_PCT,),
+    timeline_buckets: int = TIMELINE_BUCKETS,
+) -> dict[str, DataFrame]:
+    """Backtest one pool of a feature file at each service level. A pool without rows is an error.
+
+    Writes and returns ``forecasts``, ``costs`` and ``timeline``, in place of the pool's earlier
+    ones in ``<output_dir>/pool-<name>``. They are empty if the pool has no price or no training
+    row.
+    """
+    spark, folder = prices.sparkSession, f"{output_dir}/pool-{quote(pool, safe='')}"
+    features = select_pool(scan_features(spark, feature_path), pool)
+    forecasts = _forecasts_at_levels(features, prices, level_pcts, timeline_buckets)
+    forecasts = storage.write_table(forecasts, folder, "forecasts")
+
+    at_level, is_test = [*POOL, "level_pct"], F.col("is_test")
+    fitted_by = [*at_level, "model_name"]
+    counts = F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test")
+    sizes = forecasts.groupBy(*fitted_by).agg(*counts)
+    tables = {
+        "costs": sizes.join(
+            evaluation.model_costs(forecasts, at_level, F.col("level_pct")), fitted_by
+        ),
+        "timeline": shortage_timeline(forecasts.where(is_test), fitted_by, timeline_buckets),
+    }
+    written = storage.write_tables(spark, tables, folder)
+    if fit := written["costs"].first():
+        log.info("%s has %d training and %d test rows", pool, fit.n_train, fit.n_test)
+    else:
+        log.warning("%s has no price or no training rows", pool)
+    return {"forecasts": forecasts, **written}
+
+
+def single_pool_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The V100 pool's forecasts and their costs at service levels of 95 and 99.5 percent.
+
+    A cluster without that pool gives no rows. For any other pool, see ``run_pool_backtest``.
+    """
+    tables, folder = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
+    path, prices = build_feature_file(tables, folder).path, tables["gpu_prices"]
+    try:
+        written = run_pool_backtest(path, prices, WATCHED_POOL, folder, WATCHED_LEVEL_PCTS)
+        forecasts = written["forecasts"]
+    except UnknownPool as absence:
+        log.warning("%s", absence)
+        nothing = scan_features(spark, path).limit(0)
+        forecasts = _forecasts_at_levels(nothing, prices, WATCHED_LEVEL_PCTS, TIMELINE_BUCKETS)
+    fitted_by, datetime = (
+        [*POOL, "level_pct", "model_name"], F.col("bucket_start").alias("datetime")
+    )
+    return forecasts.select(
+        *fitted_by, datetime, "is_test", "in_timeline", "actual", "forecast", "cost"
+    )
+
+
+def run_traces_to_cost(
+    traces: Tables, prices: DataFrame, output_dir: str, level_pct: float = SERVICE_LEVEL_PCT
+) -> dict[str, DataFrame]:
     """From raw trace files, write and return ``forecasts``, ``model_costs`` and ``total_cost``.
 
     Traces given as tables are landed as files first. Each stage reads only what the stage before
-    it stored, and is skipped if its own output is finished, so a stopped run resumes when started
-    again with the same ``output_dir``. New traces need a new one.
+    it stored, and is skipped if its own output is finished and was made from the same inputs. So
+    with the same ``output_dir`` a stopped run resumes, and new traces, prices or a new level redo
+    the stages that they affect.
     """
-    spark = traces.spark
+    spark, level_pct = traces.spark, checked_level(level_pct)
+    if not isinstance(traces, TraceFiles):
+        traces = TraceFiles(spark, land_traces(traces, output_dir))
     feature_path = f"{output_dir}/{FEATURE_FILE}"
-    if not storage.is_finished(spark, feature_path):
-        if not isinstance(traces, TraceFiles):
-            traces = TraceFiles(spark, land_traces(traces, output_dir))
-        build_feature_file(traces, output_dir)
+    of_traces = storage.version_of(*(traces[f"trace_{kind}"] for kind in TRACES))
+    if not storage.is_finished(spark, feature_path, of_traces):
+        storage.mark_version(spark, build_feature_file(traces, output_dir).path, of_traces)
 
     def forecasts() -> DataFrame:
-        pair = F.col("actual"), F.col("forecast")
-        cost = error_cost(waste(*pair), shortage(*pair), F.col("unit_price"))
-        both = evaluation.both_forecasts(_split(feature_path, prices), POOL)
-        return both.withColumn("cost", F.when(F.col("is_test"), cost))
+        split = _split(scan_features(spark, feature_path), prices)
+        both = evaluation.both_forecasts(split, POOL, level_pct)
+        return evaluation.with_row_costs(both, level_pct)
 
     def model_costs() -> DataFrame:
-        return evaluation.model_costs(stored["forecasts"], POOL)
+        return evaluation.model_costs(stored["forecasts"], POOL, level_pct)
 
     def total_cost() -> DataFrame:
         cheaper = stored["model_costs"].groupBy(*POOL).agg(F.min("cost").alias("cost"))
         return cheaper.agg(F.coalesce(F.sum("cost"), F.lit(0.0)).alias("total_cost"))
 
     stages = {"forecasts": forecasts, "model_costs": model_costs, "total_cost": total_cost}
-    stored = {}
+    stored, version = {}, storage.version_of(of_traces, sorted(prices.collect()), level_pct)
     for name, build in stages.items():
-        stored[name] = storage.write_once(spark, build, output_dir, name)
+        stored[name] = storage.write_once(spark, build, output_dir, name, version)
     return stored
 
 
 def trace_to_cost_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level_pct: float = SERVICE_LEVEL_PCT,
 ) -> DataFrame:
     """Every forecast and its cost, from one resumable run over the raw trace files."""
     tables, folder = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
-    forecasts = run_traces_to_cost(tables, tables["gpu_prices"], folder)["forecasts"]
+    forecasts = run_traces_to_cost(tables, tables["gpu_prices"], folder, level_pct)["forecasts"]
     datetime = F.col("bucket_start").alias("datetime")
     return forecasts.select(*POOL, "model_name", datetime, "is_test", "actual", "forecast", "cost")

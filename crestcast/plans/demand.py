@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crestcast.operators import accounting, demand, queueing, runs, sketches
+from crestcast.operators import accounting, demand, queueing, rightsizing, runs, sketches
 from crestcast.operators.capacity import total_capacity
 from crestcast.plans.timeline import runs_of, spans_of
 from crestcast.runtime import materialize
@@ -10,8 +10,17 @@ from crestcast.schemas import POOL
 from crestcast.sources.tables import Tables
 
 
-def _runs(spark: SparkSession, data_dir: str, fold_copies: bool = True) -> DataFrame:
-    return runs.lasting_runs(runs_of(Tables(spark, data_dir), fold_copies))
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.lasting_runs(runs_of(Tables(spark, data_dir), fold_copies=True))
+
+
+def _owned_runs(tables: Tables) -> DataFrame:
+    # Only runs with a task hold a reservation, so owners are joined to the far fewer tasks.
+    owned = materialize(runs.owned_gpu_tasks(tables["trace_tasks"], tables["trace_jobs"]))
+    held = runs.gpu_runs(
+        tables["trace_instances"], tables["trace_sensors"], owned, ["user_name"], fold_copies=True
+    )
+    return runs.lasting_runs(held)
 
 
 def time_weighted_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +42,7 @@ def machine_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most GPUs that each user ever held at once in each pool, as a basis for quotas."""
-    tables = Tables(spark, data_dir)
-    # Only runs with a task hold a reservation, so owners are joined to the far fewer tasks.
-    owned = materialize(runs.owned_gpu_tasks(tables["trace_tasks"], tables["trace_jobs"]))
-    held = runs.gpu_runs(
-        tables["trace_instances"], tables["trace_sensors"], owned, ["user_name"], fold_copies=True
-    )
-    return demand.peak_demand(runs.lasting_runs(held), ["user_name", *POOL])
+    return demand.peak_demand(_owned_runs(Tables(spark, data_dir)), ["user_name", *POOL])
 
 
 def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +73,12 @@ def user_waste_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_rightsizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user should reserve to cover 95 % of their runs, and what that would have cost."""
+    tables = Tables(spark, data_dir)
+    return rightsizing.suggest_requests(_owned_runs(tables), tables["gpu_prices"])
+
+
 def top_wasteful_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty jobs in each pool that left the most reserved GPU time unused."""
     return accounting.top_wasteful_jobs(_runs(spark, data_dir))
@@ -82,7 +91,7 @@ def daily_gpu_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_run_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of usage, reservation and duration over each pool's runs."""
-    return sketches.run_quantiles(_runs(spark, data_dir, fold_copies=False))
+    return sketches.run_quantiles(_runs(spark, data_dir))
 
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:

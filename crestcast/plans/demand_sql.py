@@ -143,6 +143,26 @@ SELECT user_name, gpu_type, count(*) AS n_runs,
 FROM ({LASTING_RUNS}) LEFT JOIN gpu_prices USING (gpu_type) GROUP BY user_name, gpu_type
 """
 
+REQUEST_RIGHTSIZING = f"""
+WITH ordered AS (
+    SELECT *, unit_price / 100 * (end_time - start_time) / 1800 AS price,
+           row_number() OVER (request ORDER BY end_time, start_time, gpu_wrk_util)
+               > count(*) OVER request * 4 // 5 AS is_test
+    FROM ({LASTING_RUNS}) JOIN gpu_prices USING (gpu_type) WHERE plan_gpu > 0
+    WINDOW request AS (PARTITION BY user_name, gpu_type, plan_gpu)),
+suggested AS (
+    SELECT user_name, gpu_type, plan_gpu, count(*) AS n_train,
+           list(gpu_wrk_util ORDER BY gpu_wrk_util)[(19 * count(*) + 19) // 20] AS suggested_gpu
+    FROM ordered WHERE NOT is_test GROUP BY user_name, gpu_type, plan_gpu)
+SELECT user_name, gpu_type, plan_gpu, n_train, count(*) AS n_test, suggested_gpu,
+       sum(price * greatest(plan_gpu - gpu_wrk_util, 19 * (gpu_wrk_util - plan_gpu)))
+           AS cost_before,
+       sum(price * greatest(suggested_gpu - gpu_wrk_util, 19 * (gpu_wrk_util - suggested_gpu)))
+           AS cost_after
+FROM ordered JOIN suggested USING (user_name, gpu_type, plan_gpu) WHERE is_test
+GROUP BY user_name, gpu_type, plan_gpu, n_train, suggested_gpu
+"""
+
 TOP_WASTEFUL_JOBS = f"""
 WITH jobs AS (
     SELECT gpu_type, job_name, count(*) AS n_runs, {_WASTED} AS wasted_gpu_hours,

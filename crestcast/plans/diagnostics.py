@@ -42,11 +42,14 @@ def capacity_tables(features: DataFrame, machines: DataFrame) -> dict[str, DataF
     }
 
 
-def exploration_tables(features: DataFrame) -> dict[str, DataFrame]:
-    """The usage exploration's summary and detail tables, by name."""
+def exploration_tables(features: DataFrame, pool: str | None = None) -> dict[str, DataFrame]:
+    """The usage exploration's summary and detail tables, by name, or one pool's rows of them."""
     week = _first_week_waste(features).select(
         *POOL, "bucket_start", "plan_mean", "util_max", "is_waste", "waste_gpus"
     )
+    if pool is not None:
+        # The first week is that of all pools, so it is found before the others are left out.
+        features, week = capacity.select_pool(features, pool), week.where(F.col("gpu_type") == pool)
     lags = distributions.autocorrelation(features, POOL, "util_max")
     queue_moves = F.abs("queue_trend") > QUEUE_NOISE
     move = F.when(queue_moves, F.col("queue_trend"))
@@ -90,8 +93,7 @@ def run_usage_exploration(
     spark: SparkSession, feature_path: str, output_dir: str, pool: str | None = None
 ) -> DataFrame:
     """Write the ``exploration_tables`` of a feature file, or of one pool. Returns the summary."""
-    features = scan_features(spark, feature_path)
-    tables = exploration_tables(features if pool is None else capacity.select_pool(features, pool))
+    tables = exploration_tables(scan_features(spark, feature_path), pool)
     return storage.write_tables(spark, tables, output_dir)["usage_exploration"]
 
 

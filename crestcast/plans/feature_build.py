@@ -40,22 +40,27 @@ class SteadyFeatures(NamedTuple):
     window: DataFrame
 
 
-def _labelled_rows(traces: Tables) -> DataFrame:
-    return materialize(features.labelled_rows(features.pool_grid(stats_of(traces)), POOL))
+def _labelled_rows(traces: Tables, grid: DataFrame | None = None) -> DataFrame:
+    grid = features.pool_grid(stats_of(traces)) if grid is None else grid
+    return materialize(features.labelled_rows(grid, POOL))
 
 
-def steady_features(traces: Tables, zone: str = LOCAL_ZONE) -> SteadyFeatures:
-    """Sweep the traces, once, and trim the resulting series to the cluster's steady state."""
-    labelled = _labelled_rows(traces)
+def steady_features(
+    traces: Tables, zone: str = LOCAL_ZONE, grid: DataFrame | None = None
+) -> SteadyFeatures:
+    """Sweep the traces, unless their ``grid`` is at hand, and trim it to the steady state."""
+    labelled = _labelled_rows(traces, grid)
     load = features.cluster_load(labelled, ONE_CLUSTER)
     capacity = total_capacity(traces["trace_machines"], ONE_CLUSTER)
     window = materialize(features.steady_window(load, capacity, ONE_CLUSTER))
     return SteadyFeatures(features.steady_rows(labelled, window, ONE_CLUSTER, zone), window)
 
 
-def build_feature_file(traces: Tables, output_dir: str, zone: str = LOCAL_ZONE) -> FeatureBuild:
+def build_feature_file(
+    traces: Tables, output_dir: str, zone: str = LOCAL_ZONE, grid: DataFrame | None = None
+) -> FeatureBuild:
     """Write ``features.csv`` into ``output_dir`` from trace tables or files, and report on it."""
-    rows, window = steady_features(traces, zone)
+    rows, window = steady_features(traces, zone, grid)
     path = write_features(rows, output_dir, zone=zone)
     first_second = F.min(F.unix_seconds("bucket_start")).alias("first_second")
     facts = rows.agg(F.count("*").alias("n_rows"), first_second)

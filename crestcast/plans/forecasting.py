@@ -1,12 +1,13 @@
 """Our own forecasts of tomorrow's peak, for every priced series of the fleet at once."""
 
-from collections.abc import Sequence
-from types import ModuleType
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.functions.clock import DAY_SECONDS, shift_time
+from crestcast.functions.cost import SERVICE_LEVEL_PCT, checked_level
 from crestcast.models import boosted, evaluation, linear
 from crestcast.operators import features, series
 from crestcast.operators.capacity import provisioning_plan, with_capacity
@@ -110,21 +111,26 @@ def naive_forecast_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.naive_costs(_split(spark, data_dir), SERIES)
 
 
-def fleet_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fleet_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level_pct: float = SERVICE_LEVEL_PCT,
+) -> DataFrame:
     """Both models' cost per series, and the cheaper total per cluster. Writes test forecasts."""
     split = materialize(_split(spark, data_dir))
-    forecasts = materialize(evaluation.both_forecasts(split, SERIES))
+    forecasts = materialize(evaluation.both_forecasts(split, SERIES, level_pct))
     tested = forecasts.where("is_test").drop("is_test")
     storage.write_table(tested, storage.output_folder(spark, output_dir), "test_forecasts")
     summary = evaluation.split_summary(split, _expected_series(Tables(spark, data_dir)), SERIES)
-    by_model = evaluation.model_costs(forecasts, SERIES)
+    by_model = evaluation.model_costs(forecasts, SERIES, level_pct)
     compared = evaluation.compare_models(by_model, summary, SERIES, CLUSTER)
     report_skipped(compared, SERIES)
     return compared
 
 
 def _forecast_next_day(
-    tables: Tables, folder: str, name: str, model: ModuleType, columns: Sequence[str]
+    tables: Tables, folder: str, name: str, fit: Callable, predict: Callable, columns: Sequence[str]
 ) -> DataFrame:
     """Train on all history and forecast the 24 hours after each series' last reading.
 
@@ -134,12 +140,12 @@ def _forecast_next_day(
     grid = features.fleet_grid(tables["pool_readings"])
     rows = materialize(features.with_day_neighbours(grid, SERIES))
     history = fleet.steady_features(features.drop_unlabelled(rows), tables["fleet_machines"])
-    fitted = model.fit(with_prices(history, tables["gpu_prices"]), SERIES)
+    fitted = fit(with_prices(history, tables["gpu_prices"]), SERIES)
     models = storage.write_table(fitted, folder, f"{name}_models")
 
     last_day = features.with_calendar(rows.where(F.col(LABEL).isNull()))
     target = shift_time("bucket_start", DAY_SECONDS).alias("target_bucket")
-    forecasts = model.predict(models, last_day, SERIES).select(*SERIES, target, *columns)
+    forecasts = predict(models, last_day, SERIES).select(*SERIES, target, *columns)
     path, label = f"{folder}/{name}_forecasts", new_label()
     stored = KeyedTable(tables.spark, path, forecasts.schema, [*SERIES, "target_bucket"])
     stored.write(forecasts, label)
@@ -147,26 +153,39 @@ def _forecast_next_day(
 
 
 def next_day_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level_pct: float = SERVICE_LEVEL_PCT,
 ) -> DataFrame:
     """Each series' peaks for the day after its last reading, from a stored linear model."""
     tables, folder = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
     columns = ["n_train", "util_max", "train_loss", "forecast"]
-    return _forecast_next_day(tables, folder, "linear", linear, columns)
+    fit = partial(linear.fit, level_pcts=[checked_level(level_pct)])
+    return _forecast_next_day(tables, folder, "linear", fit, linear.predict, columns)
 
 
 def next_day_boosted_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level_pct: float = SERVICE_LEVEL_PCT,
 ) -> DataFrame:
     """Each series' peaks for the day after its last reading, from stored boosted trees."""
     tables, folder = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
-    return _forecast_next_day(tables, folder, "boosted", boosted, ["util_max", "forecast"])
+    columns = ["util_max", "forecast"]
+    fit = partial(boosted.fit, settings=boosted.Boosting(level_pct=checked_level(level_pct)))
+    return _forecast_next_day(tables, folder, "boosted", fit, boosted.predict, columns)
 
 
 def next_day_provisioning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level_pct: float = SERVICE_LEVEL_PCT,
 ) -> DataFrame:
     """Per series, the GPUs that tomorrow's forecast needs, lacks and leaves free to release."""
     tables = Tables(spark, data_dir)
-    priced = with_prices(next_day_forecast(spark, data_dir, output_dir), tables["gpu_prices"])
+    forecasts = next_day_forecast(spark, data_dir, output_dir, level_pct)
+    priced = with_prices(forecasts, tables["gpu_prices"])
     return provisioning_plan(with_capacity(priced, tables["fleet_machines"], SERIES), SERIES)

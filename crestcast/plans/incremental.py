@@ -4,21 +4,23 @@ Every batch has a label. Applying a label again changes nothing, so after a stop
 apply the same batches once more.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crestcast.functions.clock import DAY_SECONDS, bucket_of
-from crestcast.operators import events, features, runs
+from crestcast.operators import audit, events, features, runs
 from crestcast.operators.costs import FORECAST_KEY, forecasts_in_force
 from crestcast.operators.events import POOL_BUCKET
 from crestcast.operators.relations import greatest_per_key
 from crestcast.operators.skew import COPIES, copies_of
-from crestcast.plans.timeline import spans_of
-from crestcast.runtime import key_filter, materialize
+from crestcast.plans.timeline import events_of, spans_of
+from crestcast.runtime import key_filter, materialize, run_together
 from crestcast.schemas import INSTANT, INT, LONG, NUMBER, TABLES, TEXT, TRACES, schema_of
 from crestcast.sources import storage, trace_files
-from crestcast.sources.stored import BatchLog, KeyedTable
+from crestcast.sources.stored import BatchLog, KeyedTable, PartitionedLog
 from crestcast.sources.tables import Tables
 
 # Runs that ended in the trace's last days are loaded after its settled history.
@@ -87,7 +89,8 @@ class PoolGridTable:
     """The half-hourly pool series, kept right as late runs change past buckets.
 
     A load re-sweeps only the buckets in which it has an event. Every other bucket keeps its stored
-    summary and is merely lifted to its new opening level, which takes no events at all.
+    summary and is merely lifted to its new opening level, which takes no events at all. Events are
+    filed by day. A bucket that no longer exists is stored as a row with a null ``n_events``.
     """
 
     _EVENTS = schema_of(
@@ -107,7 +110,8 @@ class PoolGridTable:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = BatchLog(spark, f"{folder}/pool_events", self._EVENTS)
+        day = F.floor(F.unix_seconds("bucket_start") / DAY_SECONDS)
+        self.events = PartitionedLog(spark, f"{folder}/pool_events", self._EVENTS, day)
         self.summaries = KeyedTable(
             spark, f"{folder}/bucket_summaries", events.SUMMARY_SCHEMA, POOL_BUCKET
         )
@@ -115,23 +119,99 @@ class PoolGridTable:
 
     def apply(self, new_events: DataFrame, load: str) -> None:
         """Add the events of ``events.event_timeline`` and upsert the buckets that they change."""
-        if self.grid.has(load):
+        if not self.grid.has(load):
+            self.resume()
+            self.events.write(self._as_stored(new_events), load)
+            self.resume()
+
+    def reconcile(self, all_events: DataFrame, load: str) -> None:
+        """Add those of ``all_events`` that are not stored yet, and take back any stored others."""
+        undone = self.events.read().withColumn(COPIES, -F.col(COPIES))
+        self.apply(_netted(self._as_stored(all_events).unionByName(undone)), load)
+
+    def resume(self) -> None:
+        """Bring the series up to the stored events, if the last load stopped between the two."""
+        loads = self.events.labels()
+        if not loads or self.grid.has(load := loads[-1]):
             return
-        is_first_load = self.events.is_empty()
-        bucketed = new_events.withColumn("bucket_start", bucket_of(F.col("event_time")))
-        self.events.write(bucketed.withColumn(COPIES, copies_of(new_events)), load)
-
-        affected = self.events.read()
-        if not is_first_load:
-            affected = key_filter(self.events.batch(load), POOL_BUCKET)(affected)
-        self.summaries.write(events.bucket_summaries(affected), load)
-
-        grid = features.pool_grid(events.bucket_stats(self.summaries.read()))
-        self.grid.write(grid.join(self.grid.read(), grid.columns, "left_anti"), load)
+        if len(loads) == 1:
+            summaries = events.bucket_summaries(self.events.read())
+        else:
+            touched = materialize(self.events.batch(load).select(*POOL_BUCKET).distinct())
+            affected = key_filter(touched, POOL_BUCKET)(self.events.read(partitions_of=touched))
+            swept = events.bucket_summaries(_netted(affected))
+            summaries = touched.join(swept, POOL_BUCKET, "left")
+        self.summaries.write(summaries, load)
+
+        stats = events.bucket_stats(self.summaries.read().dropna(subset="n_events"))
+        grid, stored = materialize(features.pool_grid(stats)), self.read()
+        gone = stored.select(*POOL_BUCKET).join(grid, POOL_BUCKET, "left_anti")
+        changed = grid.join(stored, grid.columns, "left_anti")
+        self.grid.write(changed.unionByName(gone, allowMissingColumns=True), load)
 
     def read(self) -> DataFrame:
         """The stored series."""
-        return self.grid.read()
+        return self.grid.read().dropna(subset="n_events")
+
+    def _as_stored(self, timeline: DataFrame) -> DataFrame:
+        added = {"bucket_start": bucket_of(F.col("event_time")), COPIES: copies_of(timeline)}
+        return timeline.withColumns(added).select(*self._EVENTS.names)
+
+
+def _netted(rows: DataFrame) -> DataFrame:
+    """Each distinct row with the sum of its copies, unless they cancel."""
+    summed = rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
+    return summed.where(F.col(COPIES) != 0)
+
+
+class StoredTraces(Tables):
+    """The five traces as deliveries have left them, read like any other folder of traces.
+
+    A delivered record replaces all rows of its key. Other rows stay as they are, repeats included.
+    """
+
+    _SET_ASIDE = schema_of(line_id=LONG, file_kind=TEXT, line_text=TEXT, reason=TEXT)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.set_aside = BatchLog(spark, f"{folder}/set_aside", self._SET_ASIDE)
+        self._tables = {
+            name: KeyedTable(spark, f"{folder}/{name}", TABLES[name], keys)
+            for name, keys in audit.INTENDED_KEYS.items()
+        }
+
+    def start(self, traces: Tables) -> None:
+        """Begin, once, with a copy of ``traces``."""
+        missing = [name for name, table in self._tables.items() if table.is_empty()]
+        run_together(
+            self.spark, lambda name: self._tables[name].write(traces[name], "start"), missing
+        )
+
+    def merge(self, lines: DataFrame) -> None:
+        """Upsert each key's last delivered line, and set aside unreadable and keyless ones."""
+        label = f"delivery-{delivery_name(lines)}"
+        with_copy = lines.withColumn("line", F.struct(*TABLES["landed_lines"].names))
+
+        def merge_kind(kind: str) -> DataFrame:
+            table, records = self._tables[f"trace_{kind}"], trace_files.accepted_rows(
+                with_copy, kind
+            )
+            keyed = records.dropna(subset=table.keys).drop("line")
+            table.write(greatest_per_key(keyed, table.keys, ["line_id"]), label)
+            keyless = records.where(F.exists(F.array(*table.keys), lambda key: key.isNull()))
+            return keyless.select("line.*", F.lit("no_key").alias("reason"))
+
+        unreadable = trace_files.rejected_lines(lines).select(self._SET_ASIDE.names)
+        keyless = run_together(self.spark, merge_kind, TRACES)
+        self.set_aside.write(reduce(DataFrame.unionByName, keyless, unreadable), label)
+
+    def _scan(self, table: str) -> DataFrame:
+        return self._tables[table].read()
+
+
+def delivery_name(lines: DataFrame) -> str:
+    """Named after its content, a delivery is recognised when it comes again, and only then."""
+    return "{}_{}".format(*lines.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
 
 
 class ForecastTable:
@@ -157,9 +237,8 @@ def merge_instance_delivery(
     tables = Tables(spark, data_dir)
     stored = InstanceTable(spark, storage.output_folder(spark, output_dir))
     stored.start(tables["trace_instances"])
-    # Named after its content, a delivery is recognised when it comes again, and only then.
     lines = tables["landed_lines"]
-    delivery = "{}_{}".format(*lines.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+    delivery = delivery_name(lines)
     stored.merge(lines, delivery)
     return stored.read(delivery)
 
@@ -169,20 +248,30 @@ def incremental_grid_refresh(
 ) -> DataFrame:
     """Fill the stored pool series in two loads: the settled history, then the last week's runs.
 
-    This is the first fill of a ``PoolGridTable``. Later deliveries go to its ``apply``.
+    Run again on the same files, it changes nothing. Run on changed files, it loads the difference
+    between their events and the stored ones, so the result is always the ``pool_grid`` of its
+    input.
     """
     tables = Tables(spark, data_dir)
-    instances, spans = tables["trace_instances"], spans_of(tables, fold_copies=True)
-    sensors, tasks = tables["trace_sensors"], tables["trace_tasks"]
-    last_end = instances.agg(F.max("end_time")).first()[0] or 0.0
-    is_settled = F.col("end_time") <= last_end - RECENT_DAYS * DAY_SECONDS
-
+    instances, sensors, tasks, jobs = (
+        tables[f"trace_{kind}"] for kind in ("instances", "sensors", "tasks", "jobs")
+    )
+    version = storage.version_of(instances, sensors, tasks, jobs)
+    settled, recent = f"settled-{version}", f"recent-{version}"
     stored = PoolGridTable(spark, storage.output_folder(spark, output_dir))
-    loads = {"settled": (is_settled, spans), "recent": (~is_settled, spans.limit(0))}
-    for load, (is_included, new_spans) in loads.items():
-        ended = instances.where(is_included)
-        new_runs = runs.gpu_runs(ended, sensors, tasks, fold_copies=True)
-        stored.apply(events.event_timeline(new_runs, new_spans), load)
+    stored.resume()
+    loads = stored.events.labels()
+
+    if set(loads) <= {settled}:
+        last_end = instances.agg(F.max("end_time")).first()[0] or 0.0
+        is_settled = F.col("end_time") <= last_end - RECENT_DAYS * DAY_SECONDS
+        spans = spans_of(tables, fold_copies=True)
+        first_fill = {settled: (is_settled, spans), recent: (~is_settled, spans.limit(0))}
+        for load, (is_included, new_spans) in first_fill.items():
+            new_runs = runs.gpu_runs(instances.where(is_included), sensors, tasks, fold_copies=True)
+            stored.apply(events.event_timeline(new_runs, new_spans), load)
+    elif not loads[-1].endswith(version):
+        stored.reconcile(events_of(tables, fold_copies=True), f"change{len(loads)}-{version}")
     return stored.read()
 
 

@@ -1,7 +1,7 @@
 """Loading delivered trace files, and checking the traces that are already loaded."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -30,7 +30,7 @@ def load_trace_files(spark: SparkSession, files_dir: str, output_dir: str) -> In
     """Load a folder of trace files into ``output_dir``, where ``Tables`` can then read them.
 
     Rejected lines go to ``quarantine/<kind>.parquet``. A kind that fails does not stop the others,
-    and a rerun loads only the kinds that are still missing.
+    and a rerun loads only the kinds that are still missing or whose files have changed.
     """
     profiles, failures = {}, {}
 
@@ -48,24 +48,26 @@ def load_trace_files(spark: SparkSession, files_dir: str, output_dir: str) -> In
 
 
 def _load_kind(spark: SparkSession, files_dir: str, output_dir: str, kind: str) -> DataFrame:
-    def lines() -> DataFrame:
-        return trace_files.read_lines(spark, files_dir, kind)
-
-    rejected = storage.write_once(
-        spark, lambda: trace_files.rejected_lines(lines(), [kind]), f"{output_dir}/quarantine", kind
-    )
-    loaded = storage.write_once(
-        spark, lambda: trace_files.accepted_rows(lines(), kind), output_dir, f"trace_{kind}"
-    )
+    lines = trace_files.read_lines(spark, files_dir, kind)
+    write = partial(storage.write_once, spark, version=storage.version_of(lines))
+    quarantine = f"{output_dir}/quarantine"
+    rejected = write(lambda: trace_files.rejected_lines(lines, [kind]), quarantine, kind)
+    loaded = write(lambda: trace_files.accepted_rows(lines, kind), output_dir, f"trace_{kind}")
     profile = audit.column_profile(loaded).select(F.lit(kind).alias("file_kind"), "*")
     return attach(profile, rejected.agg(F.count("*").alias("n_rejected")), ())
 
 
 def ingest_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the delivered lines as files, load them into five typed tables and profile those."""
+    """Land the delivered lines as files, load them into five typed tables and profile those.
+
+    If a kind fails, the others are loaded all the same, and the errors are then raised together.
+    """
     folder = storage.output_folder(spark, output_dir)
     files_dir = trace_files.land_lines(Tables(spark, data_dir)["landed_lines"], folder)
-    return load_trace_files(spark, files_dir, folder).profile
+    profile, failures = load_trace_files(spark, files_dir, folder)
+    if failures:
+        raise ExceptionGroup(f"not loaded: {', '.join(sorted(failures))}", list(failures.values()))
+    return profile
 
 
 def _delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SIZE_SHUFFLES = "spark.crestcast.sizeShuffles"
 BROADCAST_BYTES = 32 * 1024 * 1024
 _CONCURRENT_JOBS = 8
 
@@ -106,19 +107,22 @@ def estimated_bytes(rows: DataFrame) -> int:
 def size_shuffles(table: DataFrame) -> None:
     """Raise the session's shuffle partitions to what ``table`` needs, unless a number was chosen.
 
-    Adaptive execution merges partitions that turn out small, but never adds to too few.
+    Adaptive execution merges partitions that turn out small, but never adds to too few. A session
+    is changed only if it allows this through ``SIZE_SHUFFLES``.
     """
     spark = table.sparkSession
-    if spark.conf.get(_CHOSEN_PARTITIONS, None) is None:
+    is_allowed = spark.conf.get(SIZE_SHUFFLES, None) == "true"
+    if is_allowed and spark.conf.get(_CHOSEN_PARTITIONS, None) is None:
         needed = min(estimated_bytes(table) // INPUT_BYTES_PER_TASK, _MOST_SIZED_PARTITIONS)
-        # A cluster may not have its executors yet, so there Spark's own default is the least.
-        least = 0 if _is_local(spark) else int(spark.conf.get(_CHOSEN_PARTITIONS))
-        spark.conf.set(_SIZED_PARTITIONS, max(needed, least, task_count(spark)))
+        spark.conf.set(_SIZED_PARTITIONS, max(needed, task_count(spark)))
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over: the shuffle partitions, and at least all cores."""
     partitions = spark.conf.get(_CHOSEN_PARTITIONS, None) or spark.conf.get(_SIZED_PARTITIONS, None)
+    if partitions is None and not _is_local(spark):
+        # A cluster may not have its executors yet, so there Spark's own default is the least.
+        partitions = spark.conf.get(_CHOSEN_PARTITIONS)
     return max(int(partitions or 0), spark.sparkContext.defaultParallelism)
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from crestcast.runtime import SIZE_SHUFFLES
+
 SQL_DEFAULTS = {
     # The largest keys are salted. Adaptive execution evens out the rest, and these thresholds make
     # it do so well before Spark's own would.
@@ -18,7 +20,11 @@ SQL_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Spark's default encoding of timestamps has no statistics by which a reader could skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # No reading is ever too late, so stream state never expires and has to live off the heap.
+    SIZE_SHUFFLES: "true",
+}
+
+# No reading is ever too late, so stream state never expires and has to live off the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,11 +45,15 @@ _AT_START = {
 }
 
 
+def not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` that neither the cluster nor the caller has set."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set each of ``SQL_DEFAULTS`` that neither the cluster nor the caller has chosen."""
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Give a session the defaults that it has not chosen otherwise. No job does so unasked."""
+    for key, value in not_chosen(spark, SQL_DEFAULTS | STREAM_DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 

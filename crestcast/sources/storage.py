@@ -3,10 +3,14 @@
 Paths go through Hadoop's file system API, so any store that Spark can write to will do.
 """
 
+import hashlib
+import re
 import uuid
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from crestcast.runtime import checkpoint_root, run_together
 
@@ -21,12 +25,37 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to ``folder`` ran to its end. Spark leaves the marker last of all."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+def version_of(*inputs: object) -> str:
+    """A short name for what an output is made from: scanned tables, other versions or settings.
+
+    A table counts by the names, sizes and times of its files, so that none of them is read, or by
+    its rows if it has no files.
+    """
+
+    def described(table: DataFrame) -> tuple:
+        if files := table.inputFiles():
+            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+            table = table.sparkSession.read.format("binaryFile").load(paths).drop("content")
+        hashes = F.xxhash64("*").cast("decimal(38, 0)")
+        return tuple(table.agg(F.count("*"), F.sum(hashes)).first())
+
+    facts = [described(given) if isinstance(given, DataFrame) else given for given in inputs]
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+
+def is_finished(spark: SparkSession, folder: str, version: str | None = None) -> bool:
+    """Whether a write to ``folder`` ran to its end and, if a ``version`` is given, was of that."""
+    name = "_SUCCESS" if version is None else f"_VERSION-{version}"
+    file_system, marker = _locate(spark, f"{folder}/{name}")
     return file_system.exists(marker)
 
 
+def mark_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Record what a finished output was made from. The mark goes when the output is replaced."""
+    file_system, marker = _locate(spark, f"{folder}/_VERSION-{version}")
+    file_system.createNewFile(marker)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, rather than a folder or nothing."""
     file_system, location = _locate(spark, path)
@@ -77,13 +106,15 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def write_once(
-    spark: SparkSession, build: Callable[[], DataFrame], folder: str, name: str
+    spark: SparkSession, build: Callable[[], DataFrame], folder: str, name: str, version: str
 ) -> DataFrame:
-    """Read ``<name>.parquet``, building and writing it first unless an earlier run finished it."""
+    """Read ``<name>.parquet``, building it first unless this ``version`` of it is finished."""
     path = f"{folder}/{name}.parquet"
-    if is_finished(spark, path):
+    if is_finished(spark, path, version):
         return spark.read.parquet(path)
-    return write_table(build(), folder, name)
+    written = write_table(build(), folder, name)
+    mark_version(spark, path, version)
+    return written
 
 
 def write_tables(

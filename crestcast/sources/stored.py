@@ -10,17 +10,19 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crestcast.runtime import key_filter, materialize
 from crestcast.sources import storage
 
 SNAPSHOT_LABEL = "snapshot"
 BATCHES_PER_SNAPSHOT = 16
+FOLDERS_PER_MERGE = 4
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
+_MERGED = re.compile(r"merged~(?P<tier>\d+)~(?P<first>\d+)")
 _DIGITS = 8
 
 
@@ -45,9 +47,9 @@ class BatchLog:
         """The rows that one batch wrote."""
         return self._scan(self._finished(_checked(label)))
 
-    def other_batches(self, label: str) -> DataFrame:
-        """The rows of every batch but one."""
-        return self._scan([folder for folder in self._finished() if _label_of(folder) != label])
+    def labels(self) -> list[str]:
+        """The labels of the table's batches, oldest first."""
+        return [label for label in map(_label_of, self._finished()) if _is_batch_label(label)]
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later batches do not change the returned frame."""
@@ -74,7 +76,66 @@ class BatchLog:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         number = 1 + max((int(folder[:_DIGITS]) for folder in self._folders()), default=0)
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{number:0{_DIGITS}}-{label}")
+        writer = self._writer(rows.select(*self.schema.names))
+        writer.parquet(f"{self.path}/{number:0{_DIGITS}}-{label}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+
+class PartitionedLog(BatchLog):
+    """An append-only table that every new batch has to search, laid out so that it reads little.
+
+    Rows are filed by ``partition``, a number with few values such as a day or a hash bucket. Before
+    a batch is added, every ``FOLDERS_PER_MERGE`` folders of one size class are merged into one of
+    the next. The folders to read, and the times a row is rewritten, grow as the logarithm of the
+    batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+        super().__init__(spark, path, schema)
+        self.partition = partition.cast("long").alias("part")
+
+    def write(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows`` as the batch called ``label``, unless the table has that batch."""
+        if self.has(label):
+            return
+        while len(newest := self._live()[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
+            tiers, firsts = zip(*map(_tier_and_first, newest))
+            if len(set(tiers)) > 1:
+                break
+            self._write(self._scan(newest), f"merged~{tiers[0] + 1}~{firsts[0]}")
+        self._write(rows, label)
+
+    def read(self, partitions_of: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        """All rows, or those in the partitions that the rows of ``partitions_of`` belong to.
+
+        ``before`` names the batch under way, which is left out even if it is written already.
+        """
+        folders = [folder for folder in self._live() if _label_of(folder) != before]
+        if partitions_of is None:
+            return self._scan(folders)
+        wanted = partitions_of.select(self.partition).distinct().collect()
+        return self._scan(folders, [row.part for row in wanted])
+
+    def _live(self) -> list[str]:
+        live = []
+        for folder in reversed(self._folders()):
+            is_covered = live and int(folder[:_DIGITS]) >= _tier_and_first(live[-1])[1]
+            if not is_covered and self._is_finished(folder):
+                live.append(folder)
+        return live[::-1]
+
+    def _scan(self, folders: Sequence[str], wanted: Sequence[int] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, StructField("part", LongType())]))
+        scans = [reader.parquet(f"{self.path}/{folder}") for folder in folders]
+        if wanted is not None:
+            scans = [scan.where(F.col("part").isin(wanted)) for scan in scans]
+        return reduce(DataFrame.union, (scan.drop("part") for scan in scans), super()._scan([]))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Unlike a repartition, a rebalance splits a crowded partition over several tasks.
+        return rows.select("*", self.partition).hint("rebalance", "part").write.partitionBy("part")
 
 
 class KeyedTable(BatchLog):
@@ -136,7 +197,18 @@ def _label_of(folder: str) -> str:
     return folder.partition("-")[2]
 
 
+def _tier_and_first(folder: str) -> tuple[int, int]:
+    """How often a folder's rows were merged, and the number of the first folder it replaces."""
+    if merged := _MERGED.fullmatch(_label_of(folder)):
+        return int(merged["tier"]), int(merged["first"])
+    return 0, int(folder[:_DIGITS])
+
+
+def _is_batch_label(label: str) -> bool:
+    return bool(_LABEL.fullmatch(label)) and label != SNAPSHOT_LABEL
+
+
 def _checked(label: str) -> str:
-    if not _LABEL.fullmatch(label) or label == SNAPSHOT_LABEL:
+    if not _is_batch_label(label):
         raise ValueError(f"{label!r} cannot name a batch: use letters, digits, '_', '.' and '-'")
     return label

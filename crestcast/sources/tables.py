@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.runtime import size_shuffles
 from crestcast.schemas import TABLES
-from crestcast.session import apply_defaults
 from crestcast.sources.storage import is_file
 
+# A backlog is worked off in micro-batches of this many files, so a failure redoes only one of them.
+FILES_PER_BATCH = 1000
+
 
 class Tables:
     """The input tables in ``folder``, each a file or a folder of files named ``<table>.parquet``.
 
     A table is only looked up when a job asks for it, so the folder may hold just those it needs.
-    Opening the folder fills in the session settings that the joins rely on, and reading a table
-    makes sure that there are shuffle partitions enough for it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -30,12 +30,11 @@ class Tables:
     def _scan(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table's files as a stream, by default all new files in each micro-batch."""
+    def stream(self, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Read a table's files as a stream, at most ``files_per_batch`` in a micro-batch."""
         size_shuffles(self._scan(table))
         reader = self.spark.readStream.schema(TABLES[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = f"{self.folder}/{table}.parquet"
         # The file source takes a single file only if its path looks like a pattern.
         return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(self.spark, path) else path)

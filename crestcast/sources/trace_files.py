@@ -18,6 +18,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A name may hold a line break, so an exported file cannot be split. This bounds a task's share.
+_RECORDS_PER_FILE = 1_000_000
+
 
 class TraceFiles(Tables):
     """The five traces read from a folder of CSV files. A line that does not fit fails the job.
@@ -126,26 +129,34 @@ def as_line() -> Column:
 
 
 def land_lines(lines: DataFrame, folder: str) -> str:
-    """Write delivered lines as files by kind, unless that is done. Returns the files' folder."""
-    spark, landing = lines.sparkSession, f"{folder}/delivery"
-    if not storage.is_finished(spark, landing):
+    """Write delivered lines as files by kind, unless they are there. Returns their folder."""
+    spark, landing, version = lines.sparkSession, f"{folder}/delivery", storage.version_of(lines)
+    if not storage.is_finished(spark, landing, version):
         known = lines.where(F.col("file_kind").isin(*TRACES) & F.col("line_text").isNotNull())
         writer = storage.replacing(known.select("file_kind", "line_text"), folder, "delivery")
         writer.save(format="text", partitionBy="file_kind")
+        storage.mark_version(spark, landing, version)
     for kind in TRACES:
         storage.make_folder(spark, f"{landing}/file_kind={kind}")
     return landing
 
 
 def land_traces(traces: Tables, folder: str) -> str:
-    """Export the five traces as CSV, skipping those already there. Returns the files' folder."""
+    """Export the five traces as CSV, and return the files' folder.
+
+    A kind is skipped if its export is current, or if someone has put a file in its place.
+    """
     spark, landing = traces.spark, f"{folder}/landing"
 
     def land(kind: str) -> None:
         path = f"{landing}/{kind}.csv"
-        if not storage.is_file(spark, path) and not storage.is_finished(spark, path):
-            writer = storage.replacing(traces[f"trace_{kind}"], landing, f"{kind}.csv")
-            writer.save(format="csv", **CSV_DIALECT)
+        if storage.is_file(spark, path):
+            return
+        rows = traces[f"trace_{kind}"]
+        if not storage.is_finished(spark, path, version := storage.version_of(rows)):
+            writer = storage.replacing(rows, landing, f"{kind}.csv")
+            writer.save(format="csv", maxRecordsPerFile=_RECORDS_PER_FILE, **CSV_DIALECT)
+            storage.mark_version(spark, path, version)
 
     run_together(spark, land, TRACES)
     return landing

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crestcast.runtime import configured
+from crestcast.session import STREAM_DEFAULTS, not_chosen
 from crestcast.sources.stored import BatchLog
 
 
@@ -34,9 +36,14 @@ class LiveTable:
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the table."""
-        self._writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.table.read()
 
     def follow(self, every: str = "5 minutes") -> StreamingQuery:
         """Keep processing new input until the returned query is stopped."""
-        return self._writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        # A query copies the settings as it starts, so the caller's session need not keep them.
+        with configured(self.table.spark, not_chosen(self.table.spark, STREAM_DEFAULTS)):
+            return self._writer.trigger(**trigger).start()

@@ -1,7 +1,7 @@
 """Live tables over the fleet's meter readings and the planners' forecasts."""
 
 from collections.abc import Mapping
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from crestcast.runtime import materialize
 from crestcast.schemas import DATE, INSTANT, LONG, NUMBER, SERIES, TEXT, schema_of
 from crestcast.sources.storage import output_folder, write_once
 from crestcast.sources.stored import KeyedTable
-from crestcast.sources.tables import Tables
+from crestcast.sources.tables import FILES_PER_BATCH, Tables
 from crestcast.streaming.live import LiveTable
 
 _BUCKET = [*SERIES, "bucket_start"]
@@ -43,17 +43,12 @@ _DAILY_COSTS = schema_of(
 )
 
 
-def gather_neighbours(
-    readings: DataFrame, wanted: Mapping[str, tuple[str, int]], max_delay: timedelta | None = None
-) -> DataFrame:
+def gather_neighbours(readings: DataFrame, wanted: Mapping[str, tuple[str, int]]) -> DataFrame:
     """Give each bucket, under each wanted name, a measure of the reading that many seconds later.
 
     Every reading posts its values to the buckets that want them, and one aggregation gathers the
     posts. Unlike chained stream joins this keeps a single small state row per bucket, and copies of
-    a reading collapse before the shuffle. A value is null until its reading arrives.
-
-    By default a bucket waits for ever. If no reading ever trails the newest by over ``max_delay``,
-    saying so lets Spark forget older buckets. A reading that is later after all may go unused.
+    a reading collapse before the shuffle. A value is null until its reading arrives, however late.
     """
     distances = sorted({at for _, at in wanted.values()})
     unknown = F.lit(None).cast(NUMBER)
@@ -65,22 +60,15 @@ def gather_neighbours(
         for distance in distances
     ]
     posted = readings.select(*SERIES, rows_of(*posts))
-    if max_delay is not None:
-        # The newest reading posts ahead of itself, and the most delayed one behind itself.
-        reach = distances[-1] - distances[0] + BUCKET_SECONDS
-        patience = int(max_delay.total_seconds()) + reach
-        posted = posted.withWatermark("bucket_start", f"{patience} seconds")
     return posted.groupBy(_BUCKET).agg(*(F.max(name).alias(name) for name in wanted))
 
 
-def day_ahead_labels(
-    readings: DataFrame, folder: str, max_delay: timedelta | None = None
-) -> LiveTable:
+def day_ahead_labels(readings: DataFrame, folder: str) -> LiveTable:
     """Each reading as a labelled example, once the peaks a day before and after have arrived."""
     neighbours = {LABEL: ("util_max", DAY_SECONDS), "lag_util_max_24h": ("util_max", -DAY_SECONDS)}
     wanted = {"arrived": ("arrived", 0), **_OWN_MEASURES, **neighbours}
     examples = (
-        gather_neighbours(readings.withColumn("arrived", F.lit(1.0)), wanted, max_delay)
+        gather_neighbours(readings.withColumn("arrived", F.lit(1.0)), wanted)
         .dropna(subset=["arrived", *neighbours])
         .drop("arrived")
     )
@@ -88,9 +76,7 @@ def day_ahead_labels(
     return LiveTable(examples, table, table.write)
 
 
-def peak_scoring(
-    readings: DataFrame, models: DataFrame, folder: str, max_delay: timedelta | None = None
-) -> LiveTable:
+def peak_scoring(readings: DataFrame, models: DataFrame, folder: str) -> LiveTable:
     """A day-ahead forecast from ``linear`` models for each reading whose features have arrived."""
     wanted = {
         **_OWN_MEASURES,
@@ -99,7 +85,7 @@ def peak_scoring(
         "lag_util_max_24h": ("util_max", -DAY_SECONDS),
     }
     complete = (
-        gather_neighbours(readings, wanted, max_delay)
+        gather_neighbours(readings, wanted)
         .dropna(subset=list(wanted))
         .withColumn("queue_trend", F.col("queue_mean") - F.col("queue_before"))
         .select(*_BUCKET, *LOAD_FEATURES)
@@ -163,35 +149,49 @@ def forecast_cost(
 
 
 def stream_day_ahead_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each reading as a labelled example, emitted once both day neighbours have arrived."""
-    readings = Tables(spark, data_dir).stream("pool_readings")
+    readings = Tables(spark, data_dir).stream("pool_readings", files_per_batch)
     return day_ahead_labels(readings, output_folder(spark, output_dir)).catch_up()
 
 
 def stream_peak_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A day-ahead forecast for each arriving reading, from models stored on the first run."""
     folder = output_folder(spark, output_dir)
-    models = write_once(spark, lambda: linear_models(spark, data_dir), folder, "scoring_models")
-    return peak_scoring(Tables(spark, data_dir).stream("pool_readings"), models, folder).catch_up()
+    fit = partial(linear_models, spark, data_dir)
+    models = write_once(spark, fit, folder, "scoring_models", version="first-run")
+    readings = Tables(spark, data_dir).stream("pool_readings", files_per_batch)
+    return peak_scoring(readings, models, folder).catch_up()
 
 
 def stream_saturation_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """One alert per spell of peak usage above capacity, kept current as readings arrive."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    readings = tables.stream("pool_readings")
+    readings = tables.stream("pool_readings", files_per_batch)
     return saturation_alerts(readings, tables["fleet_machines"], folder).catch_up()
 
 
 def stream_forecast_cost(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each planner's daily cost, kept current as forecasts, revisions and peaks arrive."""
     tables = Tables(spark, data_dir)
-    feeds = tables.stream("forecast_log"), tables.stream("pool_readings")
+    feeds = (tables.stream(name, files_per_batch) for name in ("forecast_log", "pool_readings"))
     return forecast_cost(*feeds, tables["gpu_prices"], output_folder(spark, output_dir)).catch_up()

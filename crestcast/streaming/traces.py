@@ -4,13 +4,13 @@ The joins run inside each micro-batch rather than as stateful operators, because
 crowded job or worker name be spread over many tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.functions.clock import bucket_of
-from crestcast.functions.units import gpus_to_grains, grains_to_gpus, percent_to_gpus
+from crestcast.functions.units import exact_parts, part_names, parts_to_gpus
 from crestcast.operators import runs
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import up_to_row
@@ -18,40 +18,41 @@ from crestcast.operators.skew import COPIES, salted_join
 from crestcast.runtime import key_filter, materialize
 from crestcast.schemas import INSTANT, LONG, NUMBER, POOL, TEXT, schema_of
 from crestcast.sources.storage import output_folder
-from crestcast.sources.stored import BatchLog, KeyedTable
-from crestcast.sources.tables import Tables
+from crestcast.sources.stored import BatchLog, KeyedTable, PartitionedLog
+from crestcast.sources.tables import FILES_PER_BATCH, Tables
 from crestcast.streaming.live import LiveTable
 
+# A bucket's flows are stored in exact parts, from which its figures in GPUs are made anew.
+_USAGE_FLOWS = part_names("used", "reserved")
+_QUEUE_FLOWS = part_names("joined", "left", "queued")
+
 _USAGE = schema_of(
     gpu_type=TEXT,
     bucket_start=INSTANT,
     n_started=LONG,
     n_ended=LONG,
-    used_change=NUMBER,
-    reserved_change=NUMBER,
-    used_close=NUMBER,
-    reserved_close=NUMBER,
+    **dict.fromkeys(("used_close", "reserved_close", *_USAGE_FLOWS), NUMBER),
 )
 _QUEUE = schema_of(
-    gpu_type=TEXT, bucket_start=INSTANT, gpus_in=NUMBER, gpus_out=NUMBER, queue_close=NUMBER
+    gpu_type=TEXT,
+    bucket_start=INSTANT,
+    **dict.fromkeys(("gpus_in", "gpus_out", "queue_close", *_QUEUE_FLOWS), NUMBER),
 )
 
+# Changing this would hide the rows that earlier runs have filed.
+_WORKER_BUCKETS = 32
+
 _RUN_COLUMNS = ["job_name", "task_name", "start_time", "end_time"]
 _MEASURED_COLUMNS = ["cpu_usage", "gpu_wrk_util"]
 
 
-def _settle(
-    flows: DataFrame, counts: Sequence[str], amounts: Sequence[str], closes: Mapping[str, Column]
-) -> DataFrame:
-    """Add up flows per pool and bucket, then carry each of ``closes`` through the buckets."""
-    exact_sums = [grains_to_gpus(F.sum(gpus_to_grains(F.col(a)))).alias(a) for a in amounts]
-    so_far = up_to_row(POOL, ["bucket_start"])
-    levels = {
-        name: grains_to_gpus(F.sum(gpus_to_grains(change)).over(so_far))
-        for name, change in closes.items()
-    }
-    totals = flows.groupBy(*POOL, "bucket_start").agg(*sums_of(*counts), *exact_sums)
-    return totals.withColumns(levels)
+def _per_bucket(flows: DataFrame, *columns: str) -> DataFrame:
+    return flows.groupBy(*POOL, "bucket_start").agg(*sums_of(*columns))
+
+
+def _at_close(amount: str) -> Column:
+    """The GPUs that the flows of ``amount`` have added up to by the end of each bucket."""
+    return parts_to_gpus(amount, lambda part: F.sum(part).over(up_to_row(POOL, ["bucket_start"])))
 
 
 def _needed_by(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,7 +68,6 @@ def pool_usage(
     The table keeps each bucket's net change, so it is all the state that a late run needs.
     """
     table = KeyedTable(instances.sparkSession, f"{folder}/pool_usage", _USAGE, POOL)
-    closes = {"used_close": F.col("used_change"), "reserved_close": F.col("reserved_change")}
 
     def flow(time: str, sign: int) -> dict:
         n_runs = F.col(COPIES)
@@ -75,15 +75,16 @@ def pool_usage(
             "bucket_start": bucket_of(F.col(time)),
             "n_started": n_runs * int(sign > 0),
             "n_ended": n_runs * int(sign < 0),
-            "used_change": percent_to_gpus(F.col("gpu_wrk_util") * n_runs) * sign,
-            "reserved_change": percent_to_gpus(F.col("plan_gpu") * n_runs) * sign,
+            **exact_parts("used", F.col("gpu_wrk_util"), n_runs * sign),
+            **exact_parts("reserved", F.col("plan_gpu"), n_runs * sign),
         }
 
     def settle(flows: DataFrame) -> DataFrame:
-        return _settle(flows, ["n_started", "n_ended"], ["used_change", "reserved_change"], closes)
+        closes = {"used_close": _at_close("used"), "reserved_close": _at_close("reserved")}
+        return _per_bucket(flows, "n_started", "n_ended", *_USAGE_FLOWS).withColumns(closes)
 
     def apply(batch: DataFrame, label: str) -> None:
-        measured = sensors.select(*runs.TASK_KEY, "worker_name", *_MEASURED_COLUMNS)
+        measured = sensors.select(*runs.TASK_KEY, "worker_name", "gpu_wrk_util")
         planned = tasks.select(*runs.TASK_KEY, "plan_gpu", "gpu_type")
         if not table.is_empty():
             measured = _needed_by(batch, measured, ["worker_name"])
@@ -101,21 +102,27 @@ def queue_depth(tasks: DataFrame, jobs: DataFrame, folder: str) -> LiveTable:
     A move without a time is dropped and its partner stays, so the depth can drift or go negative.
     """
     table = KeyedTable(tasks.sparkSession, f"{folder}/queue_depth", _QUEUE, POOL)
-    gpus = percent_to_gpus(F.col("plan_gpu") * F.col(COPIES))
-    moves = rows_of(
-        {"bucket_start": bucket_of(F.col("submit_time")), "gpus_in": gpus, "gpus_out": 0.0},
-        {"bucket_start": bucket_of(F.col("start_time")), "gpus_in": 0.0, "gpus_out": gpus},
-    )
+
+    def move(time: str, sign: int) -> dict:
+        request, n_tasks = F.col("plan_gpu"), F.col(COPIES)
+        return {
+            "bucket_start": bucket_of(F.col(time)),
+            **exact_parts("joined", request, n_tasks * int(sign > 0)),
+            **exact_parts("left", request, n_tasks * int(sign < 0)),
+            **exact_parts("queued", request, n_tasks * sign),
+        }
 
     def settle(flows: DataFrame) -> DataFrame:
-        closes = {"queue_close": F.col("gpus_in") - F.col("gpus_out")}
-        return _settle(flows, [], ["gpus_in", "gpus_out"], closes)
+        moved = {"gpus_in": parts_to_gpus("joined"), "gpus_out": parts_to_gpus("left")}
+        totals = _per_bucket(flows, *_QUEUE_FLOWS)
+        return totals.withColumns({**moved, "queue_close": _at_close("queued")})
 
     def apply(batch: DataFrame, label: str) -> None:
         submitted = jobs.select("job_name", "start_time")
         if not table.is_empty():
             submitted = _needed_by(batch, submitted, ["job_name"])
         spans = runs.queue_spans(batch, submitted, fold_copies=True)
+        moves = rows_of(move("submit_time", 1), move("start_time", -1))
         flows = spans.select(*POOL, moves).dropna(subset="bucket_start")
         table.merge(settle(flows), label, settle)
 
@@ -126,8 +133,8 @@ def measured_runs(instances: DataFrame, sensors: DataFrame, folder: str) -> Live
     """Each distinct pair of a complete run and a measurement of its worker, appended once.
 
     Either side may come first by any delay, so nothing can be forgotten. State as large as the
-    feeds does not belong on executors: the distinct rows seen are kept as a Parquet table, of which
-    a micro-batch keeps only its own workers.
+    feeds does not belong on executors: the distinct rows seen are kept as a Parquet table, in
+    buckets by worker, of which a micro-batch reads only those that its own workers fall in.
     """
     spark = instances.sparkSession
     complete = instances.dropna(subset=["start_time", "end_time"])
@@ -139,14 +146,15 @@ def measured_runs(instances: DataFrame, sensors: DataFrame, folder: str) -> Live
         )
         .dropna(subset="worker_name")
     )
-    seen = BatchLog(spark, f"{folder}/measured_runs_seen", feeds.schema)
+    bucket = F.pmod(F.xxhash64("worker_name"), _WORKER_BUCKETS)
+    seen = PartitionedLog(spark, f"{folder}/measured_runs_seen", feeds.schema, bucket)
     table = BatchLog(spark, f"{folder}/measured_runs", feeds.drop("is_run").schema)
 
     def apply(batch: DataFrame, label: str) -> None:
-        arrived = batch.distinct()
-        earlier = seen.other_batches(label)
+        arrived, earlier = batch.distinct(), batch.limit(0)
         if not seen.is_empty():
             arrived = materialize(arrived)
+            earlier = seen.read(partitions_of=arrived, before=label)
             earlier = _needed_by(arrived, earlier, ["worker_name"])
             arrived = arrived.subtract(earlier)
         seen.write(arrived, label)
@@ -165,31 +173,41 @@ def _pairs(with_runs: DataFrame, with_measurements: DataFrame) -> DataFrame:
 
 
 def stream_pool_usage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each pool's used and reserved GPUs per half-hour, kept current as finished runs arrive."""
     tables = Tables(spark, data_dir)
     live = pool_usage(
-        tables.stream("trace_instances"),
+        tables.stream("trace_instances", files_per_batch),
         tables["trace_sensors"],
         tables["trace_tasks"],
         output_folder(spark, output_dir),
     )
-    return live.catch_up().drop("used_change", "reserved_change")
+    return live.catch_up().drop(*_USAGE_FLOWS)
 
 
 def stream_queue_depth(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each pool's queue inflow, outflow and depth per half-hour, kept current as tasks arrive."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    return queue_depth(tables.stream("trace_tasks"), tables["trace_jobs"], folder).catch_up()
+    live = queue_depth(tables.stream("trace_tasks", files_per_batch), tables["trace_jobs"], folder)
+    return live.catch_up().drop(*_QUEUE_FLOWS)
 
 
 def stream_instance_sensor_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Runs matched with their measurements as the two feeds arrive independently."""
     tables = Tables(spark, data_dir)
-    feeds = tables.stream("trace_instances"), tables.stream("trace_sensors")
+    feeds = (tables.stream(name, files_per_batch) for name in ("trace_instances", "trace_sensors"))
     return measured_runs(*feeds, output_folder(spark, output_dir)).catch_up()

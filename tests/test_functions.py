@@ -51,10 +51,20 @@ def test_daylight_saving_shortens_a_local_day_but_not_a_shift(evaluate):
     assert evaluate(monday - sunday, shifted - sunday) == (23 * 3600, 24 * 3600)
 
 
+def exact_sum(*percents):
+    parts = [units.exact_parts("sum", F.lit(percent)) for percent in percents]
+    return units.parts_to_gpus("sum", lambda name: sum(part[name] for part in parts))
+
+
 def test_grains_cancel_exactly_where_doubles_do_not(evaluate):
     assert 0.1 + 0.2 - 0.3 != 0
-    total = sum(units.percent_to_grains(F.lit(amount)) for amount in (0.1, 0.2, -0.3))
-    assert evaluate(total) == (0,)
+    assert evaluate(exact_sum(0.1, 0.2, -0.3)) == (0,)
+
+
+def test_dust_keeps_every_digit_and_cancels_too(evaluate):
+    amounts = (100 / 3, 800 / 7, 1e-9)
+    assert evaluate(exact_sum(*amounts, *(-amount for amount in amounts))) == (0,)
+    assert evaluate(exact_sum(*amounts)) == pytest.approx((sum(amounts) / 100,), rel=1e-15, abs=0)
 
 
 def test_unknown_inputs_give_unknown_results(evaluate):
