@@ -2,9 +2,10 @@ from contextlib import ExitStack
 
 import pytest
 
+from crestcast.runtime import configured
 from crestcast.session import build_session
 from tests.invented import invented_tables
-from tests.support import configured, planned_as_if_large, write_tables
+from tests.support import planned_as_if_large, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.ui.retainedExecutions": "3000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

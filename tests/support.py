@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from crestcast import runtime
 from crestcast.operators import skew
+from crestcast.runtime import configured
 from crestcast.schemas import TABLES
 from crestcast.sources.stored import BatchLog
 
@@ -32,6 +33,8 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 def sample_dir(scale: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -69,22 +72,6 @@ def file_versions(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
     """Plan small inputs like large ones: sampled for skew, never broadcast, shuffles not merged."""
@@ -115,7 +102,7 @@ class Stopped(Exception):
 @contextmanager
 def stop_at(table: str, label: str = "", after_writing: bool = False) -> Iterator[None]:
     """Stop a job as it comes to write a batch whose label starts with ``label`` to a table."""
-    write = BatchLog.write
+    write = BatchLog._write
 
     def interrupted(self, batch, batch_label):
         is_target = self.path.endswith(f"/{table}") and batch_label.startswith(label)
@@ -124,7 +111,7 @@ def stop_at(table: str, label: str = "", after_writing: bool = False) -> Iterato
         if is_target:
             raise Stopped
 
-    with patch.object(BatchLog, "write", interrupted):
+    with patch.object(BatchLog, "_write", interrupted):
         yield
 
 
@@ -149,6 +136,22 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gathers the final plan of everything run in the block, checkpoints and writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    first = next_execution()
+    yield plans
+    found = map(store.execution, range(first, next_execution()))
+    plans.extend(entry.get().physicalPlanDescription() for entry in found if entry.isDefined())
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or the given columns of them, sorted. Instants come in UTC."""
     table = _sorted(frame.select(*columns or frame.columns).toArrow())

@@ -18,7 +18,7 @@ from crestcast.sources.tables import Tables
 from crestcast.streaming import traces
 from tests.support import (
     assert_same,
-    plan_of,
+    executed_plans,
     planned_as_if_crowded,
     planned_as_if_large,
     run_sql,
@@ -42,11 +42,10 @@ JOINING_TRACES += ["uncounted_reservations", "incremental_grid_refresh"]
 
 
 def run_selected(request, spark, data_dir):
-    """The finished future of each selected test's job, holding its plan and its rows."""
+    """The finished future of each selected test's job, holding its rows."""
 
     def run(name):
-        result = JOBS[name](spark, data_dir)
-        return plan_of(result), result.toArrow()
+        return JOBS[name](spark, data_dir).toArrow()
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     names = [test.callspec.params["name"] for test in tests]
@@ -61,8 +60,12 @@ def on_sample(request, spark):
 
 @pytest.fixture(scope="module")
 def on_dirty(request, spark, invented_dir):
-    with planned_as_if_large(spark):
-        return run_selected(request, spark, invented_dir)
+    """Also checks every plan that the jobs run on the way for products and row-wise Python."""
+    with planned_as_if_large(spark), executed_plans(spark) as plans:
+        results = run_selected(request, spark, invented_dir)
+    assert len(plans) >= len(results)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+    return results
 
 
 @pytest.fixture(scope="module")
@@ -80,25 +83,24 @@ def on_empty(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(on_sample, name):
-    _, result = on_sample[name].result()
+    result = on_sample[name].result()
     assert_same(result, run_sql(sql_of(name), sample_dir("sf0.01")))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_dirty_tables_planned_as_if_large(on_dirty, invented_dir, name):
-    plan, result = on_dirty[name].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    result = on_dirty[name].result()
     assert result.num_rows > 0
     assert_same(result, run_sql(sql_of(name), invented_dir))
 
 
 @pytest.mark.parametrize("name", JOINING_TRACES)
 def test_with_repeated_keys_salted_and_folded(on_crowded, invented_dir, name):
-    _, result = on_crowded[name].result()
+    result = on_crowded[name].result()
     assert_same(result, run_sql(sql_of(name), invented_dir))
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(on_empty, name):
-    _, result = on_empty[name].result()
+    result = on_empty[name].result()
     assert result.num_rows == {"ingest_traces": 46, "trace_integrity_audit": 24}.get(name, 0)

@@ -6,10 +6,10 @@ import pytest
 
 from crestcast.catalog import JOBS, purpose
 from crestcast.cli import main
-from crestcast.plans import diagnostics_sql
+from crestcast.plans import diagnostics, diagnostics_sql
 from crestcast.sources.tables import Tables
 from crestcast.sources.trace_files import land_traces
-from tests.support import assert_same, run_sql, sample_dir
+from tests.support import assert_same, bucket, rows, run_sql, sample_dir
 
 REPORT_TABLES = [
     "capacity_report",
@@ -85,8 +85,16 @@ def test_a_lower_service_level_provisions_less_and_forgives_more(spark, tmp_path
             assert report[cost] == pytest.approx(3 * (report[waste] + penalty * report[shortage]))
 
 
+def test_one_pool_is_explored_over_the_week_of_all_pools(spark):
+    late = [("T4", bucket(number), 0.0, 1.0, 3.0, 0.0) for number in range(300, 700)]
+    columns = ["gpu_type", "bucket_start", "util_mean", "util_max", "plan_mean", "queue_trend"]
+    features = spark.createDataFrame([("V100", bucket(0), 0.0, 0.0, 0.0, 0.0), *late], columns)
+    summary = diagnostics.exploration_tables(features, "T4")["usage_exploration"]
+    assert rows(summary, "gpu_type", "week_waste") == [("T4", 2 * 37)]
+
+
 @pytest.mark.parametrize(
-    "option, hint", [("--price=T4", "expected POOL=PRICE"), ("--level=100", "from 1 to 99")]
+    "option, hint", [("--price=T4", "expected POOL=PRICE"), ("--level=100", "between 0 and 100")]
 )
 def test_a_malformed_option_is_explained(capsys, option, hint):
     with pytest.raises(SystemExit):

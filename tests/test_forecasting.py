@@ -8,13 +8,17 @@ import pytest
 from pytest import approx
 
 from crestcast.models import evaluation
+from crestcast.operators.audit import INTENDED_KEYS
 from crestcast.operators.features import FEATURES, LABEL
-from crestcast.plans import backtest, forecasting
+from crestcast.plans import backtest, daily, forecasting, ingest_sql
 from crestcast.plans.feature_build_sql import CALENDAR, FEATURE_TABLE
 from crestcast.plans.fleet_sql import FLEET_GRID, SERIES_CAPACITY
 from crestcast.plans.forecasting_sql import SPLIT_ROWS, TRAIN_TEST_SPLIT
+from crestcast.plans.incremental import StoredTraces
+from crestcast.plans.timeline_sql import POOL_GRID
 from crestcast.runtime import materialize
 from crestcast.sources.stored import KeyedTable
+from crestcast.sources.tables import Tables, price_list
 from tests.losses import best_constant, near_least_loss, pinball, with_intercept
 from tests.support import (
     SPARK_ERRORS,
@@ -336,3 +340,117 @@ def test_the_traced_backtest_and_the_resumable_run_agree(spark, data_dir, tmp_pa
     total = report[["linear_cost", "boosted_cost"]].min(axis=1).sum()
     assert list(report.total_cost) == approx([total] * 4)
     assert pd.read_parquet(run_dir / "total_cost.parquet").total_cost.item() == approx(total)
+
+
+def test_a_rerun_follows_new_traces_and_a_new_level(spark, invented, invented_dir, tmp_path):
+    fewer = {**invented, "trace_instances": invented["trace_instances"][::2]}
+    prices, folder = price_list(spark, {"T4": 1}), tmp_path / "run"
+
+    def run(data_dir, level_pct):
+        stored = backtest.run_traces_to_cost(
+            Tables(spark, data_dir), prices, str(folder), level_pct
+        )
+        return table_of(stored["forecasts"].where("model_name = 'linear'").orderBy("bucket_start"))
+
+    run(write_tables(tmp_path / "half", **fewer), 95)
+    cautious, features = run(invented_dir, 95), file_versions(folder / "features.csv")
+    expected = run_sql(
+        f"FROM ({FEATURE_TABLE}) WHERE gpu_type = 'T4' ORDER BY datetime", invented_dir
+    )
+    assert list(cautious.actual) == approx(expected[LABEL].to_pylist())
+    assert run(invented_dir, 50.5).forecast.mean() < cautious.forecast.mean()
+    assert file_versions(folder / "features.csv") == features
+
+
+def test_one_pool_is_backtested_as_among_all_and_at_any_level(spark, invented_dir, tmp_path):
+    forecasts = table_of(backtest.single_pool_backtest(spark, invented_dir, str(tmp_path)))
+    inputs = f"{tmp_path}/features.csv", Tables(spark, invented_dir)["gpu_prices"]
+    report = (
+        backtest.run_backtest(*inputs, str(tmp_path))["backtest"].where("gpu_type = 'V100'").first()
+    )
+    both = forecasts.merge(run_sql(FEATURE_TABLE, invented_dir).to_pandas()).sort_values("datetime")
+    assert len(both) == len(forecasts) == 4 * (report.n_train + report.n_test)
+    for (level_pct, model), own in both.groupby(["level_pct", "model_name"]):
+        train, test = own[: report.n_train], own[report.n_train :]
+        miss, weight = test.actual - test.forecast, {95: 19, 99.5: 199}[level_pct]
+        assert list(test.cost) == approx(list(report.unit_price * np.maximum(-miss, weight * miss)))
+        assert (
+            train.cost.isna().all()
+            and list(own.datetime[own.in_timeline]) == list(test.datetime)[-240:]
+        )
+        quantile = level_pct / 100
+        loss = pinball(train.actual, train.forecast, quantile)
+        assert loss <= pinball(train.actual, best_constant(train.actual, quantile), quantile)
+        if model == "linear":
+            assert_least_loss(loss, train, quantile)
+        if level_pct == 95:
+            assert test.cost.sum() == approx(report[f"{model}_cost"])
+
+    backtest.run_pool_backtest(*inputs, "V100", str(tmp_path), [12.5], timeline_buckets=7)
+    assert list(pd.read_parquet(tmp_path / "pool-V100/timeline.parquet").level_pct) == [12.5] * 14
+    assert list(pd.read_parquet(tmp_path / "pool-V100/costs.parquet").n_test) == [report.n_test] * 2
+    with pytest.raises(ValueError, match="no rows for the pool 'V100 '"):
+        backtest.run_pool_backtest(*inputs, "V100 ", str(tmp_path))
+
+
+def merged_by_sql(data_dir):
+    def merged(table, keys):
+        delivered = getattr(ingest_sql, f"PARSE_{table[6:-1].upper()}_LINES")
+        return f"""
+            WITH latest AS (
+                SELECT * EXCLUDE (line_id) FROM ({delivered})
+                WHERE COLUMNS([{str(keys)[1:-1]}]) IS NOT NULL
+                QUALIFY line_id = max(line_id) OVER (PARTITION BY {", ".join(keys)}))
+            FROM latest UNION ALL FROM {table} ANTI JOIN latest USING ({", ".join(keys)})"""
+
+    return {table: run_sql(merged(table, keys), data_dir) for table, keys in INTENDED_KEYS.items()}
+
+
+def test_the_daily_run_forecasts_from_the_merged_traces(spark, tmp_path):
+    data_dir, folder = sample_dir("sf0.001"), tmp_path / "out"
+    merged_dir = write_tables(tmp_path / "merged", **merged_by_sql(data_dir))
+    forecasts = table_of(daily.delivery_to_forecast_run(spark, data_dir, str(folder)))
+    history = run_sql(FEATURE_TABLE, merged_dir).to_pandas().groupby("gpu_type")
+    last_days = run_sql(
+        f"""SELECT *, bucket_start + INTERVAL 24 HOUR AS target_bucket, {CALENDAR},
+                   lag(util_max, 48) OVER (pool ORDER BY bucket_start) AS lag_util_max_24h
+            FROM ({POOL_GRID}) WINDOW pool AS (PARTITION BY gpu_type)
+            QUALIFY row_number() OVER (pool ORDER BY bucket_start DESC) <= 48
+            ORDER BY bucket_start""",
+        merged_dir,
+    ).to_pandas()
+    assert len(forecasts) == 4 * 2 * 48
+    for (pool, name), own in forecasts.sort_values("target_bucket").groupby(
+        ["gpu_type", "model_name"]
+    ):
+        day, train = last_days[last_days.gpu_type == pool], history.get_group(pool)
+        inputs, shown = day[list(FEATURES)].to_numpy(float), list(FEATURES[:5])
+        assert (
+            list(own.target_bucket) == list(day.target_bucket) and set(own.n_train) == {len(train)}
+        )
+        assert own[shown].to_numpy() == approx(day[shown].to_numpy(), abs=1e-9)
+        model = pd.read_parquet(folder / f"{name}_models.parquet").set_index("gpu_type").loc[pool]
+        if name == "linear":
+            assert_least_loss(own.train_loss.max(), train)
+            expected = model.bias + (inputs - model.means) / model.scales @ model.weights
+        else:
+            assert own.train_loss.max() <= pinball(train[LABEL], best_constant(train[LABEL]))
+            expected = [walk_trees(model, values) for values in inputs]
+        assert list(own.forecast) == approx(list(expected))
+
+
+def test_deliveries_build_on_each_other_and_count_once(spark, tmp_path):
+    def deliver(*texts):
+        lines = [(number, "machines", text) for number, text in enumerate(texts)]
+        traces.merge(spark.createDataFrame(lines, ["line_id", "file_kind", "line_text"]))
+        return rows(traces["trace_machines"], "machine", "cap_gpu")
+
+    listed = [{"machine": name, "cap_gpu": 1} for name in ("a", "a", "b", "b", None)]
+    traces = StoredTraces(spark, str(tmp_path / "stored"))
+    traces.start(Tables(spark, write_tables(tmp_path, trace_machines=listed)))
+    # The delivered lines, two of them unusable, are made up for the test.
+    monday = ["a,T4,1,1,2", "a,T4,1,1,", ",T4,1,1,9", "broken"]
+    assert deliver(*monday) == [("a", None), ("b", 1), ("b", 1), (None, 1)]
+    after_both = [("a", 8), ("b", 1), ("b", 1), ("c", 4), (None, 1)]
+    assert deliver("c,T4,1,1,4", "a,T4,1,1,8") == deliver(*monday) == after_both
+    assert rows(traces.set_aside.read(), "line_id", "reason") == [(2, "no_key"), (3, "field_count")]

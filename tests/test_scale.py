@@ -5,6 +5,7 @@ from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,16 @@ from crestcast.session import apply_defaults
 from crestcast.sources import storage
 from crestcast.sources.stored import KeyedTable
 from crestcast.sources.tables import Tables
-from tests.support import assert_same, plan_of, rows, sample_dir, write_tables
+from crestcast.streaming import traces
+from tests.support import (
+    add_file,
+    assert_same,
+    executed_plans,
+    plan_of,
+    rows,
+    sample_dir,
+    write_tables,
+)
 
 N_ROWS = 60_000
 
@@ -116,6 +126,29 @@ def test_copies_stay_spread_through_both_joins(spark, twelve_tasks, side, n_unma
     assert_even(runs.gpu_runs(*tables), N_ROWS + n_unmatched)
 
 
+@pytest.mark.parametrize("hot_file", [1, 22, 39])
+def test_a_job_confined_to_any_one_file_is_found_and_spread(
+    spark, twelve_tasks, configure, tmp_path, hot_file
+):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    for number in range(40):
+        workers = [f"w{number}-{row}" for row in range(20_000 if number == hot_file else 1000)]
+        jobs = ["hot"] * len(workers) if number == hot_file else workers
+        add_file(tmp_path, "runs", pa.table({"job_name": jobs, "worker_name": workers}))
+    left = spark.read.parquet(f"{tmp_path}/runs.parquet")
+    assert skew.crowded_keys(left, ["job_name"]) == [("hot",)]
+    right = left.select("job_name").distinct()
+    assert_even(
+        skew.salted_join(left, right, ["job_name"], "inner", spread_by=["worker_name"]), 59_000
+    )
+
+
+def test_the_threshold_alone_bounds_the_crowded_keys(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "400"})
+    keys = spark.range(1_500_000).select((F.col("id") % 150).alias("key"))
+    assert len(skew.crowded_keys(keys, ["key"])) == 150
+
+
 def test_a_key_crowded_on_both_sides_is_reported_before_it_multiplies(spark, twelve_tasks, caplog):
     runs.queue_spans(*(one_row_per_key(spark, f"trace_{kind}", True) for kind in ("tasks", "jobs")))
     assert "{'job_name': '1'} is crowded on both sides" in caplog.text
@@ -149,7 +182,26 @@ def one_job_with_repeated_rows(folder, n_workers, n_copies):
     )
 
 
-def test_the_grid_counts_billions_of_pairs_without_making_them(spark, as_if_large, tmp_path):
+@pytest.fixture(params=["broadcast", "salted", "overlooked"])
+def any_join_plan(request, monkeypatch):
+    if request.param != "broadcast":
+        request.getfixturevalue("as_if_large")
+    if request.param == "overlooked":
+        monkeypatch.setattr(skew, "crowded_keys", lambda table, keys: [])
+
+
+def test_run_quantiles_weigh_billions_of_pairs_without_making_them(spark, any_join_plan, tmp_path):
+    quantiles = demand.approx_run_quantiles(
+        spark, one_job_with_repeated_rows(tmp_path, N_ROWS, N_ROWS)
+    )
+    assert set(rows(quantiles, "metric", "n_runs", "estimate")) == {
+        ("used_gpus", N_ROWS**2, 0.5),
+        ("reserved_gpus", N_ROWS**2, 1),
+        ("seconds", N_ROWS**2, 1990),
+    }
+
+
+def test_the_grid_counts_billions_of_pairs_without_making_them(spark, any_join_plan, tmp_path):
     data_dir, pairs = one_job_with_repeated_rows(tmp_path, N_ROWS, N_ROWS), N_ROWS**2
     assert rows(timeline.pool_grid(spark, data_dir), "n_events", "util_max", "plan_mean") == [
         pytest.approx((pairs, (pairs - 1) / 2, (pairs - 1) / 2), rel=1e-11),
@@ -175,6 +227,18 @@ def n_shuffles(frame):
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(frame), re.MULTILINE))
 
 
+@pytest.mark.parametrize("job", [timeline.bucket_stats, timeline.pool_levels])
+def test_events_are_shuffled_once(spark, job):
+    with executed_plans(spark) as plans:
+        job(spark, sample_dir("sf0.001")).write.format("noop").mode("append").save()
+    n_event_shuffles = 0
+    for plan in plans:
+        ran = re.findall(r"\bExchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+        inputs = dict(re.findall(r"\((\d+)\) Exchange\nInput (.*)", plan))
+        n_event_shuffles += sum("event_time" in inputs[number] for number in ran)
+    assert n_event_shuffles == 1
+
+
 @pytest.mark.parametrize("job", [fleet.saturation_box, fleet.underuse_spells])
 def test_series_reports_shuffle_nothing_beyond_the_grid_and_the_machines(spark, as_if_large, job):
     data_dir = sample_dir("sf0.001")
@@ -229,9 +293,17 @@ def test_settings_that_the_user_chose_are_kept(spark, configure):
     assert apply_defaults(spark).conf.get(factor) == "9"
 
 
+def test_a_job_leaves_the_settings_of_a_foreign_session_alone(spark):
+    foreign = spark.newSession()
+    foreign.conf.unset("spark.sql.shuffle.partitions")
+    before = foreign.conf.getAll
+    traces.stream_queue_depth(foreign, sample_dir("sf0.001"))
+    assert foreign.conf.getAll == before
+
+
 def test_shuffles_grow_with_the_largest_table_unless_their_number_was_chosen(spark, monkeypatch):
     monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", 1000)
-    data_dir, unsized = sample_dir("sf0.001"), spark.newSession()
+    data_dir, unsized = sample_dir("sf0.001"), apply_defaults(spark.newSession())
     unsized.conf.unset("spark.sql.shuffle.partitions")
     for session in (spark, unsized):
         instances, _ = (Tables(session, data_dir)[t] for t in ("trace_instances", "gpu_prices"))

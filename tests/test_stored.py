@@ -14,9 +14,11 @@ from tests.support import (
     Stopped,
     assert_same,
     file_versions,
+    plan_of,
     rows,
     run_sql,
     stop_at,
+    write_tables,
 )
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
@@ -129,6 +131,32 @@ def test_the_grid_is_right_whatever_the_loads_and_stops(spark, as_if_large, inve
     assert_same(table.read(), run_sql(POOL_GRID, invented_dir))
 
 
+def test_a_refresh_follows_its_input_as_it_grows_and_shrinks(
+    spark, invented, invented_dir, tmp_path
+):
+    early = [row for row in invented["trace_instances"] if (row["end_time"] or 0) < MONDAY + 3e5]
+    fewer = {**invented, "trace_instances": early, "trace_tasks": invented["trace_tasks"][::9]}
+    part_dir, folder = write_tables(tmp_path / "part", **fewer), tmp_path / "out"
+    with stop_at("pool_grid", "recent"), pytest.raises(Stopped):
+        incremental.incremental_grid_refresh(spark, part_dir, str(folder))
+    for data_dir in (invented_dir, part_dir):
+        refreshed = incremental.incremental_grid_refresh(spark, data_dir, str(folder))
+        assert_same(refreshed, run_sql(POOL_GRID, data_dir))
+    written = file_versions(folder)
+    incremental.incremental_grid_refresh(spark, part_dir, str(folder))
+    assert file_versions(folder) == written
+
+
+def test_a_partitioned_log_merges_its_folders_and_prunes_its_partitions(spark, batch, tmp_path):
+    log = stored.PartitionedLog(spark, str(tmp_path), SCHEMA, F.col("value") % 2)
+    for number in (0, 1, 2, 3, 4, 5, 0):
+        log.write(batch(("a", number)), f"b{number}")
+    assert log.labels() == [f"b{number}" for number in range(6)]
+    assert len({path.split("/")[-3] for path in log.read().inputFiles()}) == 3
+    odd = log.read(partitions_of=batch(("z", 9)), before="b5")
+    assert rows(odd) == [("a", 1), ("a", 3)] and "PartitionFilters" in plan_of(odd)
+
+
 def test_a_late_run_rewrites_only_the_buckets_it_changes(spark, invented_dir, tmp_path):
     tables = Tables(spark, invented_dir)
     table = incremental.PoolGridTable(spark, str(tmp_path))

@@ -1,7 +1,5 @@
 """Each stream gets its rows in random order and three instalments, and is stopped in the second."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +7,7 @@ from crestcast.catalog import JOBS
 from crestcast.operators.features import FEATURES
 from crestcast.plans.feature_build_sql import CALENDAR
 from crestcast.plans.forecasting import linear_quantile_fit
+from crestcast.sources.stored import PartitionedLog
 from crestcast.sources.tables import Tables
 from crestcast.streaming import readings, readings_sql, traces_sql
 from tests.support import add_file, assert_same, bucket, rows, run_sql, stop_at, write_tables
@@ -52,16 +51,31 @@ def test_the_final_table_is_that_of_one_pass(
     assert_same(result, run_sql(sql, invented_dir))
 
 
-def test_a_stated_delay_bounds_the_state_and_loses_no_reading_within_it(spark, tmp_path):
+def test_a_reading_counts_however_late_it_comes(spark, tmp_path):
     data_dir, series = write_tables(tmp_path), {"cluster_id": 1, "gpu_type": "T4"}
-    # Bucket 351 comes a batch late, exactly one day behind the newest.
-    for numbers in (set(range(400)) - {351}, [351, *range(400, 800)]):
+    for numbers in (set(range(400)) - {60}, range(400, 800), [60]):
         peaks = [{**series, "bucket_start": bucket(n), "util_max": n} for n in numbers]
         add_file(tmp_path, "pool_readings", peaks)
-        feed = Tables(spark, data_dir).stream("pool_readings")
-        live = readings.day_ahead_labels(feed, str(tmp_path / "out"), timedelta(days=1))
-        assert_same(live.catch_up(), run_sql(readings_sql.STREAM_DAY_AHEAD_LABELS, data_dir))
-    assert spark.read.format("statestore").load(f"{live.table.path}/_progress").count() < 4 * 48
+        labelled = readings.stream_day_ahead_labels(spark, data_dir, str(tmp_path / "out"))
+    assert_same(labelled, run_sql(readings_sql.STREAM_DAY_AHEAD_LABELS, data_dir))
+
+
+def test_twenty_micro_batches_each_read_only_a_few_folders(spark, invented, tmp_path, monkeypatch):
+    n_folders, scan = [], PartitionedLog._scan
+
+    def counted(log, folders, *wanted):
+        n_folders.append(len(folders))
+        return scan(log, folders, *wanted)
+
+    monkeypatch.setattr(PartitionedLog, "_scan", counted)
+    for instalment in range(20):
+        for feed in ("trace_instances", "trace_sensors"):
+            add_file(tmp_path, feed, invented[feed][instalment::20][:12])
+    join = JOBS["stream_instance_sensor_join"]
+    matches = join(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert_same(matches, run_sql(traces_sql.STREAM_INSTANCE_SENSOR_JOIN, str(tmp_path)))
+    assert len(list(tmp_path.glob("out/measured_runs/*-batch-*"))) == 20
+    assert matches.count() > 0 and max(n_folders) <= 7
 
 
 def test_a_worker_with_very_many_runs_is_matched_like_any_other(spark, as_if_large, tmp_path):

@@ -14,7 +14,7 @@ from crestcast.plans.ingest import ingest_traces, load_trace_files
 from crestcast.schemas import TABLES, TRACES
 from crestcast.sources.tables import Tables
 from crestcast.sources.trace_files import TraceFiles, accepted_rows, land_traces, rejected_lines
-from tests.support import SPARK_ERRORS, assert_same, file_versions, rows, write_tables
+from tests.support import SPARK_ERRORS, add_file, assert_same, file_versions, rows, write_tables
 
 ONE_LINE_EACH = {
     "jobs": "j,i,u,done,1,2",
@@ -149,3 +149,15 @@ def test_ingesting_a_delivery_again_changes_nothing(spark, invented_dir, tmp_pat
     written = file_versions(tmp_path)
     assert_same(ingest_traces(spark, invented_dir, str(tmp_path)), first)
     assert file_versions(tmp_path) == written
+
+
+def test_a_grown_delivery_is_loaded_anew_and_a_failed_kind_is_raised(spark, tmp_path):
+    line = {"line_id": 1, "file_kind": "machines", "line_text": ONE_LINE_EACH["machines"]}
+    data_dir, output = write_tables(tmp_path, landed_lines=[line]), tmp_path / "out"
+    output.mkdir()
+    (output / "trace_jobs.parquet").write_text("somebody else's")
+    for n_machines in (1, 2):
+        with pytest.raises(ExceptionGroup, match="not loaded: jobs"):
+            ingest_traces(spark, data_dir, str(output))
+        assert Tables(spark, str(output))["trace_machines"].count() == n_machines
+        add_file(tmp_path, "landed_lines", [{**line, "line_id": 1 + n_machines}])
