@@ -4,7 +4,7 @@ Every operator takes a DataFrame of documents with a ``doc_id`` and a ``text``.
 says otherwise, it returns each input row once, with all its columns, and adds its results. A result
 replaces an input column of the same name; no other column name is reserved.
 
-Where order matters, the smaller ``doc_id`` is the earlier document and null ids come last. Rows with
-the same id and text are one document listed twice, and get the same result. Rows with the same id
-and different texts are different documents, ordered by a hash of the text.
+Where order matters, the smaller ``doc_id`` is the earlier document and null ids come last. Rows
+with the same id and text are one document listed twice, and get the same result. Rows with the same
+id and different texts are different documents, ordered by a hash of the text.
 """

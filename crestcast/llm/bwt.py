@@ -2,8 +2,8 @@
 
 This follows Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction for next-generation
 sequencing datasets" (2012). Every round extends each string's newest suffix by one symbol to the
-left. The rows built so far, one per suffix in sorted order, live in a file: a round scans it to rank
-the new suffixes, and then copies it to a second file with their rows merged in.
+left. The rows built so far, one per suffix in sorted order, live in a file: a round scans it to
+rank the new suffixes, and then copies it to a second file with their rows merged in.
 
 The strings are aligned at their starts, so a short one joins late and all end in the same round. No
 byte value is therefore needed as an end marker. The files belong to one task and vanish with it.
@@ -94,7 +94,9 @@ def build_transform(data: np.ndarray, bounds: np.ndarray) -> Transform:
             newest_rows = np.r_[np.arange(len(strings), n_strings), changes.new_rows]
             by_row = np.argsort(newest_rows)
             newest_rows, strings = newest_rows[by_row], np.r_[joining, strings][by_row]
-            symbols = data[bounds[strings] + column - 1] if column else np.zeros(n_strings, np.uint8)
+            symbols = (
+                data[bounds[strings] + column - 1] if column else np.zeros(n_strings, np.uint8)
+            )
             _merge(current, following, changes._replace(new_rows=newest_rows), symbols)
             current, following = following, current
         _, symbols, prefixes = zip(*current.pages())

@@ -1,9 +1,9 @@
 """Finding benchmark passages in a corpus by Wu and Manber's multi-pattern search (1994).
 
 The symbols are words and the patterns are the windows of the benchmark items. A cursor looks at the
-block of words that ends under it, and a shift table says how far it may jump without passing the end
-of any pattern, so most words are never hashed. Where the shift is zero, the hashes of that block and
-of the window's first block select a bucket of patterns, which are compared byte for byte.
+block of words that ends under it, and a shift table says how far it may jump without passing the
+end of any pattern, so most words are never hashed. Where the shift is zero, the hashes of that
+block and of the window's first block select a bucket of patterns, which are compared byte for byte.
 """
 
 import math
@@ -132,14 +132,15 @@ def find_contamination(
 ) -> DataFrame:
     """Mark the words of each ``text`` that lie in a window of a ``benchmark`` item.
 
-    ``benchmark`` has an ``item_id`` and a ``text``. A window is ``window_words`` consecutive words of
-    an item, or a whole item that has fewer. Case of A to Z, spacing and ASCII punctuation are ignored.
+    ``benchmark`` has an ``item_id`` and a ``text``. A window is ``window_words`` consecutive words
+    of an item, or a whole item that has fewer. Case of A to Z, spacing and ASCII punctuation are
+    ignored.
 
     Adds ``n_words``; ``hit_spans``, the merged half-open ranges of hit words, counted from 0;
     ``n_hit``; ``item_ids``, the sorted ids as strings of the items found; and ``contaminated``.
-    A null text has no words, on either side. An item without an id hits words but is not listed, and
-    a repeated id is listed once. Repeated documents get the same result. An empty benchmark hits
-    nothing.
+    A null text has no words, on either side. An item without an id hits words but is not listed,
+    and a repeated id is listed once. Repeated documents get the same result. An empty benchmark
+    hits nothing.
 
     The corpus is never shuffled. The benchmark is measured and broadcast in blocks of about
     ``block_bytes``, with one pass over the corpus for each.
@@ -170,5 +171,7 @@ def find_contamination(
 
 def _search(items: DataFrame, window_words: int) -> Column:
     item_ids, texts = items.toArrow().to_pydict().values()
-    searcher = once_per_worker(items.sparkSession, partial(_Searcher, item_ids, texts, window_words))
+    searcher = once_per_worker(
+        items.sparkSession, partial(_Searcher, item_ids, texts, window_words)
+    )
     return per_text(lambda *columns: searcher().search(*columns), _FOUND, F.col("found"))

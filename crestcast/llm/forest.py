@@ -97,7 +97,8 @@ class Forest:
 
 
 def _sorted(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartitionByRange(task_count(rows.sparkSession), *order).sortWithinPartitions(order[0])
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return ranged.sortWithinPartitions(order[0])
 
 
 def _agrees_with_next(strings: pa.Array) -> np.ndarray:

@@ -94,7 +94,8 @@ class LanguageModel:
 
 
 def _sum_rows(table: np.ndarray, rows: np.ndarray, step: int = 8192) -> np.ndarray:
-    return sum(np.einsum("ij->j", table.take(rows[i : i + step], 0)) for i in range(0, len(rows), step))
+    pieces = (table.take(rows[start : start + step], 0) for start in range(0, len(rows), step))
+    return sum(np.einsum("ij->j", piece) for piece in pieces)
 
 
 def coded_form(text: bytes, order: int) -> bytes:
@@ -156,11 +157,12 @@ def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``bits_per_byte`` from the whole ``text``, without a shuffle.
+    """Add ``lang_pred``, ``score`` and ``bits_per_byte`` from the whole ``text``, with no shuffle.
 
-    ``score`` is the winner's probability among the learned languages, all equally likely beforehand.
-    It nears 1 for any long text, so a language that was never learned shows in ``bits_per_byte``
-    instead. A tie goes to the first language by name. Repeated rows get the same result.
+    ``score`` is the winner's probability among the learned languages, all equally likely
+    beforehand. It nears 1 for any long text, so a language that was never learned shows in
+    ``bits_per_byte`` instead. A tie goes to the first language by name. Repeated rows get the same
+    result.
 
     A null text, a text without a letter, and any text under a model without languages get ``und``,
     a score of 0 and null bits.

@@ -9,18 +9,18 @@ from crestcast.llm.frames import document_key, let, text_or_empty, unwrapped, wr
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """Remove every line that lies in a later occurrence of ``window_lines`` consecutive lines.
 
-    Lines end at ``\\n`` and compare exactly. Blank lines are passed over: they neither break a window
-    nor count in it, and go only from inside a removed run. Windows overlap, never cross documents,
-    and are judged on the input. The earliest occurrence, by document and then by line, is not a
-    repeat.
+    Lines end at ``\\n`` and compare exactly. Blank lines are passed over: they neither break a
+    window nor count in it, and go only from inside a removed run. Windows overlap, never cross
+    documents, and are judged on the input. The earliest occurrence, by document and then by line,
+    is not a repeat.
 
     ``text`` becomes the remaining lines. ``removed_lines`` lists the merged runs that went, as
     half-open ranges of the input's line numbers from 0, and ``n_removed_lines`` counts their lines.
     A null text stays null, and a text with fewer lines than a window stays as it is. A repeated row
     is not a repeat of itself.
 
-    Only the first occurrence of each window comes back from the aggregation; all others are repeats.
-    So no occurrence is joined by its window, and a line in every document crowds no task.
+    Only the first occurrence of each window comes back from the aggregation; all others are
+    repeats. So no occurrence is joined by its window, and a line in every document crowds no task.
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")

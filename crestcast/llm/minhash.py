@@ -66,7 +66,8 @@ def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndar
     if len(left) * len(right) <= 4:
         sizes = [[len(np.intersect1d(one, other, True)) for other in right] for one in left]
         return np.array(sizes)
-    (ours, our_owners, our_bounds), (theirs, their_owners, their_bounds) = map(_inverted, (left, right))
+    ours, our_owners, our_bounds = _inverted(left)
+    theirs, their_owners, their_bounds = _inverted(right)
     _, in_ours, in_theirs = np.intersect1d(ours, theirs, assume_unique=True, return_indices=True)
     our_firsts, n_ours = our_bounds[in_ours], np.diff(our_bounds)[in_ours]
     their_firsts, n_theirs = their_bounds[in_theirs], np.diff(their_bounds)[in_theirs]
@@ -99,7 +100,9 @@ def _inverted(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
     return members[in_order[firsts]], owners, np.append(firsts, len(members))
 
 
-def _incidence(owners: np.ndarray, firsts: np.ndarray, counts: np.ndarray, n_sets: int) -> np.ndarray:
+def _incidence(
+    owners: np.ndarray, firsts: np.ndarray, counts: np.ndarray, n_sets: int
+) -> np.ndarray:
     holds = np.zeros((len(firsts), n_sets), np.float32)
     holds[np.repeat(np.arange(len(firsts)), counts), owners[ranges(firsts, counts)]] = 1
     return holds

@@ -92,17 +92,23 @@ def _numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0, without an array of that length."""
     firsts = F.sequence(F.lit(0), count - 1, F.lit(_NUMBERS_PER_ARRAY))
     last = F.least(F.col(name) + _NUMBERS_PER_ARRAY, count) - 1
-    return rows.withColumn(name, F.explode(firsts)).withColumn(name, F.explode(F.sequence(name, last)))
+    stretches = rows.withColumn(name, F.explode(firsts))
+    return stretches.withColumn(name, F.explode(F.sequence(name, last)))
 
 
 def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
     pieces = pieces.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE)])
     sizes = [size for size in pieces["n_tokens"].to_pylist() if size]
     placed = list(best_fit(zip(sizes, _bits(pieces["source"]), _bits(pieces["cluster"])), capacity))
-    first_id, unplaced = pieces["group"][0].as_py() * _BINS_PER_GROUP, [None] * (len(pieces) - len(sizes))
+    first_id = pieces["group"][0].as_py() * _BINS_PER_GROUP
+    unplaced = [None] * (len(pieces) - len(sizes))
     bin_ids = pa.array([first_id + number for number, _ in placed] + unplaced, pa.int64())
     offsets = pa.array([offset for _, offset in placed] + unplaced, pa.int64())
-    return pieces.drop_columns("group").append_column("bin_id", bin_ids).append_column("bin_offset", offsets)
+    return (
+        pieces.drop_columns("group")
+        .append_column("bin_id", bin_ids)
+        .append_column("bin_offset", offsets)
+    )
 
 
 def _bits(values: pa.ChunkedArray) -> Iterator[int]:

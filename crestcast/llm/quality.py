@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs come with a guarantee on the good documents that they reject.
 
 The cutoffs of all rules tighten together along a fixed ladder. On labelled good documents, which
-played no part in drawing the ladder, each level gets an exact binomial test of "it rejects more than
-the allowed share". A stratum climbs until a test fails, which spends no confidence on the number of
-levels, and the confidence is divided among the strata (Learn then Test; Angelopoulos et al., 2021).
-Everything runs in Spark's own functions.
+played no part in drawing the ladder, each level gets an exact binomial test of "it rejects more
+than the allowed share". A stratum climbs until a test fails, which spends no confidence on the
+number of levels, and the confidence is divided among the strata (Learn then Test; Angelopoulos et
+al., 2021). Everything runs in Spark's own functions.
 """
 
 from typing import NamedTuple
@@ -50,11 +50,11 @@ RULES = {
 def measure_quality(docs: DataFrame) -> DataFrame:
     """Add the counts that the rules use, from the whole ``text`` and without a shuffle.
 
-    Words are what stands between ASCII white space. The counts are ``n_words``; ``word_chars``, their
-    code points; ``n_capitals``; ``n_symbols``, the characters among ``#*$%&|<>``; ``n_lines`` that
-    hold a word; ``n_dup_lines``, those equal to an earlier one; and ``n_repeat_words``, the words in
-    any 8-word window that the text holds twice. ``base_failed`` marks texts under 20 words or over
-    30 % repeated. A null text is empty: it has all counts 0, and fails.
+    Words are what stands between ASCII white space. The counts are ``n_words``; ``word_chars``,
+    their code points; ``n_capitals``; ``n_symbols``, the characters among ``#*$%&|<>``; ``n_lines``
+    that hold a word; ``n_dup_lines``, those equal to an earlier one; and ``n_repeat_words``, the
+    words in any 8-word window that the text holds twice. ``base_failed`` marks texts under 20 words
+    or over 30 % repeated. A null text is empty: it has all counts 0, and fails.
     """
     text = text_or_empty()
     spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
@@ -129,7 +129,9 @@ def calibrate_cutoffs(
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("max_false_rejection and confidence must lie strictly between 0 and 1")
-    verdicts = labels.dropna(subset=["doc_id"]).groupBy("doc_id").agg(F.min("quality").alias("least"))
+    verdicts = (
+        labels.dropna(subset=["doc_id"]).groupBy("doc_id").agg(F.min("quality").alias("least"))
+    )
     levels = F.sequence(F.lit(0), F.lit(N_LEVELS - 1))
     n_passed = F.size(F.filter(levels, lambda level: ~_breaks_rule(F.col("doc"), _cutoffs(level))))
     good = (
@@ -138,7 +140,9 @@ def calibrate_cutoffs(
         .agg(F.min(n_passed).alias("n_passed"))
         .join(verdicts.where(F.col("least") == 1), "doc_id", "left_semi")
     )
-    tallies = good.groupBy("stratum", "n_passed").count().withColumn("level", each_of(range(N_LEVELS)))
+    tallies = (
+        good.groupBy("stratum", "n_passed").count().withColumn("level", each_of(range(N_LEVELS)))
+    )
     rejected = F.when(F.col("n_passed") <= F.col("level"), F.col("count")).otherwise(0)
     tests = materialize(
         tallies.groupBy("stratum", "level").agg(
@@ -148,11 +152,12 @@ def calibrate_cutoffs(
 
     n_strata = max(tests.count() // N_LEVELS, 1)
     p_value = binomial_cdf(F.col("n_rejected"), F.col("n_good"), max_false_rejection)
-    # Rejections only grow along the ladder, so the levels that pass are those before the first failure.
-    passed = tests.withColumn("p_value", p_value).where(F.col("p_value") <= (1 - confidence) / n_strata)
+    # Rejections only grow along the ladder, so no level passes after the first failure.
+    significance = (1 - confidence) / n_strata
+    passed = tests.withColumn("p_value", p_value).where(F.col("p_value") <= significance)
     strictest = F.max(F.struct("level", "n_good", "n_rejected", "p_value")).alias("strictest")
     chosen = passed.groupBy("stratum").agg(strictest).select("stratum", "strictest.*")
-    return chosen.withColumn("cutoffs", _cutoffs(F.col("level"))).select(*chosen.columns, "cutoffs.*")
+    return chosen.withColumns({name: rule.cutoff(F.col("level")) for name, rule in RULES.items()})
 
 
 def binomial_cdf(k: Column, n: Column, p: float) -> Column:
@@ -165,7 +170,8 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
         return F.struct(term.alias("term"), total.alias("total"))
 
     def add_terms(state: Column, first: Column) -> Column:
-        return F.aggregate(F.sequence(first, F.least(first + _TERMS_PER_ARRAY - 1, k)), state, add_term)
+        last = F.least(first + _TERMS_PER_ARRAY - 1, k)
+        return F.aggregate(F.sequence(first, last), state, add_term)
 
     none = n * F.log1p(F.lit(-p))
     firsts = F.when(k > 0, F.sequence(F.lit(1), k, F.lit(_TERMS_PER_ARRAY))).otherwise(F.array())
@@ -191,5 +197,7 @@ def _cutoffs(level: Column) -> Column:
 
 
 def _breaks_rule(counts: Column, cutoffs: Column) -> Column:
-    broken = (counts[rule.part] > cutoffs[name] * counts[rule.whole] for name, rule in RULES.items())
+    broken = (
+        counts[rule.part] > cutoffs[name] * counts[rule.whole] for name, rule in RULES.items()
+    )
     return F.greatest(*broken)

@@ -78,7 +78,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, "lang_pred", "score", "bits_per_byte")
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context of 4,096 tokens."""
     counted = count_tokens(_documents(spark, data_dir), tokenizer_file(tokenizer_path))
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
@@ -98,7 +100,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = staged(measure_quality(_documents(spark, data_dir, "lang")).drop("text"))
     cutoffs = calibrate_cutoffs(measured, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return apply_cutoffs(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept", "level")
+    judged = apply_cutoffs(measured, cutoffs)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "level")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +144,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of the benchmark's items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    docs, benchmark = _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of the corpus queries that SQL can state, for the tests to compare with."""
+"""The exact results of some corpus queries in DuckDB SQL, for tables with unique ids."""
 
 DEDUPLICATED_LINES = r"""
 WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents),

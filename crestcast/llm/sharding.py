@@ -1,9 +1,9 @@
 """Sharding linked documents by balanced label propagation (Ugander and Backstrom, 2013).
 
 Linked documents start spread evenly. In each round a document counts its neighbours by shard and
-asks to move where most of them are. Requests are granted by gain, within quotas that keep every shard
-under its capacity. Unlinked documents then fill the room that is left. Everything runs in Spark's own
-functions, and the driver sees only one count per shard.
+asks to move where most of them are. Requests are granted by gain, within quotas that keep every
+shard under its capacity. Unlinked documents then fill the room that is left. Everything runs in
+Spark's own functions, and only one count per shard is ever collected.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,9 @@ def link_groups(docs: DataFrame, group: str) -> DataFrame:
     """Link each ``doc_id`` to a ``neighbour``, the least id with the same non-null ``group``."""
     members = docs.select("doc_id", F.col(group).alias("group")).dropna()
     hubs = members.groupBy("group").agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("n"))
-    links = salted_join(members, hubs.where(F.col("n") > 1), ["group"], "inner", right_is_unique=True)
+    links = salted_join(
+        members, hubs.where(F.col("n") > 1), ["group"], "inner", right_is_unique=True
+    )
     return links.where(F.col("doc_id") != F.col("neighbour")).select("doc_id", "neighbour")
 
 
@@ -38,17 +40,19 @@ def assign_shards(
     therefore fills one, and the rest of it stays spread.
 
     ``links`` has a ``doc_id`` and a ``neighbour``. Their direction and repeats do not matter; links
-    to oneself, to null or to an unknown id are ignored. Every row gets a place of its own. One row of
-    a repeated id follows its links, and the others count as unlinked, as do rows with a null id.
-    Ties between shards go to the higher one, and ties between documents are drawn by a hash of the id.
-    ``docs`` is written to scratch space once, so pass only the columns that you need.
+    to oneself, to null or to an unknown id are ignored. Every row gets a place of its own. One row
+    of a repeated id follows its links, and the others count as unlinked, as do rows with a null id.
+    Ties between shards go to the higher one, and ties between documents are drawn by a hash of the
+    id. ``docs`` is written to scratch space once, so pass only the columns that you need.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     rows = staged(wrapped(docs, "doc_id", F.monotonically_increasing_id().alias("row_no")))
     per_shard, n_larger = divmod(rows.count(), n_shards)
     capacities = [per_shard + (shard < n_larger) for shard in range(n_shards)]
-    nodes = staged(rows.dropna(subset=["doc_id"]).groupBy("doc_id").agg(F.min("row_no").alias("row_no")))
+    nodes = staged(
+        rows.dropna(subset=["doc_id"]).groupBy("doc_id").agg(F.min("row_no").alias("row_no"))
+    )
     edges = staged(_undirected_edges(links, nodes))
 
     linked = edges.select("doc_id").distinct().withColumn("draw", F.xxhash64("doc_id"))
@@ -56,8 +60,8 @@ def assign_shards(
     placed = staged(_ranked(linked, [], [], "doc_id").select("doc_id", dealt))
     placed = _propagate(placed, edges, capacities, max_rounds)
 
-    known = nodes.join(placed, "doc_id", "left").select("row_no", "shard", F.xxhash64("doc_id").alias("draw"))
-    everyone = rows.select("row_no").join(known, "row_no", "left")
+    known = nodes.join(placed, "doc_id", "left").withColumn("draw", F.xxhash64("doc_id"))
+    everyone = rows.select("row_no").join(known.drop("doc_id"), "row_no", "left")
     everyone = everyone.withColumn("draw", F.coalesce("draw", F.xxhash64("row_no", F.lit(0))))
     filled = _fill(staged(everyone), _room(placed, capacities))
     slots = _ranked(staged(filled.withColumn("draw", F.xxhash64("draw"))), ["shard"], [], "row_no")
@@ -69,7 +73,9 @@ def _undirected_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     edges = sources = staged(edges)
     for end in ("doc_id", "neighbour"):
         ids = nodes.select(F.col("doc_id").alias(end))
-        edges = salted_join(edges, ids, [end], "inner", left_sources=[sources], right_is_unique=True)
+        edges = salted_join(
+            edges, ids, [end], "inner", left_sources=[sources], right_is_unique=True
+        )
     one, other = F.col("doc_id"), F.col("neighbour")
     both_ways = rows_of({"doc_id": one, "neighbour": other}, {"doc_id": other, "neighbour": one})
     return edges.select(both_ways).distinct()
@@ -102,7 +108,9 @@ def _wishes(placed: DataFrame, edges: DataFrame, follow_smaller_ids: bool) -> Da
     theirs = placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
     leads = (F.col("neighbour") < F.col("doc_id")) == follow_smaller_ids
     votes = salted_join(edges, theirs, ["neighbour"], "inner", right_is_unique=True)
-    votes = votes.groupBy("doc_id", "target").agg(F.count("*").alias("n"), F.max(leads).alias("leads"))
+    votes = votes.groupBy("doc_id", "target").agg(
+        F.count("*").alias("n"), F.max(leads).alias("leads")
+    )
     is_home = F.col("target") == F.col("shard")
     tallied = votes.join(placed, "doc_id").groupBy("doc_id", "shard").agg(
         F.max(F.when(is_home, F.col("n")).otherwise(0)).alias("at_home"),
@@ -115,7 +123,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, follow_smaller_ids: bool) -> Da
 
 
 def _granted(wishes: DataFrame, room: Sequence[int]) -> DataFrame:
-    """Two shards trade as many documents as both offer. Further moves take the target's free room."""
+    """Two shards trade as many documents as both offer. Further moves need free room."""
     route = ["shard", "target"]
     between = Window.partitionBy(F.least(*route), F.greatest(*route))
     flows = wishes.groupBy(*route).agg(F.count("*").alias("n"))
@@ -124,7 +132,8 @@ def _granted(wishes: DataFrame, room: Sequence[int]) -> DataFrame:
     taken = F.coalesce(F.sum(surplus).over(before_row(["target"], ["shard"])), F.lit(0))
     free = F.greatest(F.lit(list(room))[F.col("target")] - taken, F.lit(0))
     quotas = flows.select(*route, (F.col("traded") + F.least(surplus, free)).alias("quota"))
-    queued = _ranked(wishes.withColumn("draw", F.xxhash64("doc_id")), route, ["loss"], "doc_id", quotas)
+    drawn = wishes.withColumn("draw", F.xxhash64("doc_id"))
+    queued = _ranked(drawn, route, ["loss"], "doc_id", quotas)
     return queued.where(F.col("rank") < F.col("quota")).select("doc_id", "target")
 
 
@@ -145,7 +154,8 @@ def _interval_of(value: Column, ends: Sequence[int], first: int = 0) -> Column:
     half = len(ends) // 2
     if not half:
         return F.lit(first)
-    lower, upper = _interval_of(value, ends[:half], first), _interval_of(value, ends[half:], first + half)
+    lower = _interval_of(value, ends[:half], first)
+    upper = _interval_of(value, ends[half:], first + half)
     return F.when(value < ends[half - 1], lower).otherwise(upper)
 
 
@@ -158,8 +168,9 @@ def _ranked(
 ) -> DataFrame:
     """Add a key's ``rank`` from 0, by ``priority`` and then by the uniform 64-bit ``draw``.
 
-    A key is numbered in bands of the draw, each lifted by the sizes of those before, so no task holds
-    a whole key. The columns of ``per_key`` reach the rows by way of the bands for the same reason.
+    A key is numbered in bands of the draw, each lifted by the sizes of those before, so no task
+    holds a whole key. The columns of ``per_key`` reach the rows by way of the bands for the same
+    reason.
     """
     band_bits = (_BANDS_PER_TASK * task_count(rows.sparkSession)).bit_length()
     banded = rows.withColumn("band", F.shiftright("draw", 64 - band_bits))

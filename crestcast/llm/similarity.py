@@ -4,8 +4,8 @@
 2. An LSH forest (see ``forest``) names the branches that each node shares with others.
 3. Nodes are packed into bounded *blocks* by their largest branch, so that a family of near copies
    travels together. Two blocks that meet in a branch form a *tile*.
-4. A task verifies a tile exactly. Each pair of nodes lies in one tile at most, so the task need only
-   report link counts and a spanning forest, never the pairs.
+4. A task verifies a tile exactly. Each pair of nodes lies in one tile at most, so the task need
+   only report link counts and a spanning forest, never the pairs.
 5. The forests of all tiles are merged into classes.
 """
 
@@ -53,16 +53,17 @@ def find_near_duplicates(
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Adds ``class_id``, the id of the earliest document that links lead to; ``class_size``, in rows;
-    ``n_links``, the other rows that this one is linked to directly; and ``is_first``, which marks that
-    earliest document. Every link is verified, and a share ``target_recall`` of all links is expected
-    to be found.
+    ``n_links``, the other rows that this one is linked to directly; and ``is_first``, which marks
+    that earliest document. Every link is verified, and a share ``target_recall`` of all links is
+    expected to be found.
 
     Words are lower-cased and end at white space. A text under ``shingle_words`` words is a single
-    shingle. A null text or one without words has no links and is a class of its own. Repeated rows are
-    linked to each other and get the same result. A class in which every id is null has a null id.
+    shingle. A null text or one without words has no links and is a class of its own. Repeated rows
+    are linked to each other and get the same result. A class in which every id is null has a null
+    id.
 
-    Copies cost nothing, however many. Counting the links among *different* texts of one family takes
-    time in the square of its size, which is spread over tiles of bounded size.
+    Copies cost nothing, however many. Counting the links among *different* texts of one family
+    takes time in the square of its size, which is spread over tiles of bounded size.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
@@ -84,7 +85,7 @@ def find_near_duplicates(
     texts = docs.select(document_key().alias("node"), text_or_empty().cast("binary").alias("text"))
     found = staged(_verify(_tiles(leaves, blocks), blocks, texts, threshold, shingle_words))
 
-    results = _with_unique(members.select("doc_key", "set_hash"), _classes(sets, found), ["set_hash"], "inner")
+    results = _with_unique(members, _classes(sets, found), ["set_hash"], "inner")
     results = results.select("doc_key", "root", "class_size", "n_links").distinct()
     first = F.coalesce("root", "doc_key")
     return unwrapped(
@@ -97,9 +98,11 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep one row of each class of ``find_near_duplicates``: its earliest document, listed once."""
+    """Keep one row of each class of ``find_near_duplicates``: its earliest document, once."""
     classed = find_near_duplicates(wrapped(docs, "doc_id", "text"), **options)
-    firsts = classed.where(F.col("is_first")).groupBy(document_key()).agg(F.first("doc").alias("doc"))
+    firsts = (
+        classed.where(F.col("is_first")).groupBy(document_key()).agg(F.first("doc").alias("doc"))
+    )
     return unwrapped(firsts)
 
 
@@ -125,7 +128,9 @@ def _tiles(leaves: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each ``block`` with its ``partners``: itself and the blocks that it meets in a branch."""
     present = staged(leaves.join(blocks, "node").select("branch", "block").distinct())
     others = present.withColumnRenamed("block", "partner")
-    met = salted_join(present, others, ["branch"], "inner", spread_by=["block"], right_is_unique=True)
+    met = salted_join(
+        present, others, ["branch"], "inner", spread_by=["block"], right_is_unique=True
+    )
     return met.groupBy("block").agg(F.collect_set("partner").alias("partners"))
 
 
@@ -148,8 +153,8 @@ def _verify(
             yield _links_in_tiles(some_tiles, threshold, shingle_words)
 
     dealt = sent.repartition(task_count(sent.sparkSession), "tile")
-    schema = sent.select("node", F.col("node").alias("root"), F.col("n_rows").alias("n_links")).schema
-    return dealt.sortWithinPartitions("tile", "node").mapInArrow(verify, schema)
+    found = sent.select("node", F.col("node").alias("root"), F.col("n_rows").alias("n_links"))
+    return dealt.sortWithinPartitions("tile", "node").mapInArrow(verify, found.schema)
 
 
 def _links_in_tiles(rows: pa.RecordBatch, threshold: float, shingle_words: int) -> pa.RecordBatch:
@@ -189,6 +194,8 @@ def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
     outside = found.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
     joined = sets.join(roots, "node", "left").join(outside, "node", "left")
     n_links = (F.col("n_rows") - 1 + F.coalesce("n_outside", F.lit(0))).alias("n_links")
-    classed = staged(joined.select("set_hash", "n_rows", F.coalesce("root", "node").alias("root"), n_links))
+    classed = staged(
+        joined.select("set_hash", "n_rows", F.coalesce("root", "node").alias("root"), n_links)
+    )
     sizes = classed.groupBy("root").agg(F.sum("n_rows").alias("class_size"))
     return _with_unique(classed, sizes, ["root"], "inner").drop("salt")

@@ -1,16 +1,16 @@
 """Removing every long byte string that occurred earlier in the corpus, by sorted suffixes.
 
-One suffix order over a whole corpus fits no machine, so Spark deals the corpus into collections that
-can be sorted apart. A *window* is a string of the least length that counts as a repeat, and its
-*anchor* is the least hash among its shorter substrings. Equal windows have equal anchors. So:
+One suffix order over a whole corpus fits no machine, so Spark deals the corpus into collections
+that can be sorted apart. A *window* is a string of the least length that counts as a repeat, and
+its *anchor* is the least hash among its shorter substrings. Equal windows have equal anchors. So:
 
 1. Consecutive windows with one anchor form a *run*. A run whose anchor occurs only once in the
    corpus holds no repeat, and is settled without moving any text.
 2. The other runs are cut out and grouped by anchor. An anchor with too many different runs is split
    by anchoring on longer substrings, at last on the whole window.
 3. Each collection of runs gets its Burrows-Wheeler transform and common prefixes (see ``bwt``).
-   Neighbouring suffixes that share a window's length are occurrences of one window, and the earliest
-   is reported. Every other window of those runs is a repeat.
+   Neighbouring suffixes that share a window's length are occurrences of one window, and the
+   earliest is reported. Every other window of those runs is a repeat.
 """
 
 from collections.abc import Iterator, Sequence
@@ -55,8 +55,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
 
     Adds ``removed_spans``, the maximal half-open ranges of removed UTF-8 bytes; ``n_removed``; and
     ``kept``, the remaining bytes, which is binary because a cut may fall inside a character. A null
-    text counts as empty, and a text under ``min_bytes`` is kept whole. A repeated row is not a repeat
-    of itself.
+    text counts as empty, and a text under ``min_bytes`` is kept whole. A repeated row is not a
+    repeat of itself.
     """
     if not 1 <= min_bytes <= LONGEST_PREFIX:
         raise ValueError(f"min_bytes must lie between 1 and {LONGEST_PREFIX}")
@@ -104,7 +104,7 @@ def _suspect_runs(texts: DataFrame, anchor_length: int, width: int) -> DataFrame
 
 
 def _anchored_runs(anchor_length: int, width: int) -> Column:
-    """The runs of ``bytes``, as ranges of window starts. ``recurs`` if the anchor does within one."""
+    """The runs of ``bytes`` as ranges of window starts, and whether the anchor recurs within."""
 
     def find(texts: pa.Array) -> pa.Array:
         found = [np.empty((5, 0), np.int64)]
@@ -145,7 +145,7 @@ def _runs_in_block(block: Block, anchor_length: int, width: int) -> np.ndarray:
     to_text = (block.text_offset - block.bounds[:-1])[parts]
     starts, ends = starts + to_text, ends + to_text
 
-    # In periodic text the same anchor is taken up again and again. Such runs are joined, in stretches.
+    # Periodic text takes up one anchor again and again. Such runs are joined, in bounded stretches.
     identity = np.stack([anchors, parts, starts // choices])
     first = np.flatnonzero(np.r_[True, (identity[:, 1:] != identity[:, :-1]).any(axis=0)])
     last = np.r_[first[1:], len(starts)] - 1
@@ -154,7 +154,7 @@ def _runs_in_block(block: Block, anchor_length: int, width: int) -> np.ndarray:
 
 
 def _distinct_runs(runs: DataFrame, width: int) -> DataFrame:
-    """Cut runs out of ``bytes``, which begins at ``offset``. Of equal ones, the earliest will do."""
+    """Cut runs out of ``bytes``, which begins at ``offset``. Of equal ones, keep the earliest."""
     length = F.col("end") - F.col("start") + width - 1
     own_bytes = F.substring("bytes", F.col("start") + 1, length).alias("bytes")
     place = F.struct("doc_key", (F.col("offset") + F.col("start")).alias("offset")).alias("place")
@@ -190,8 +190,9 @@ def _first_occurrences(runs: DataFrame, width: int) -> DataFrame:
             sizes = np.diff(run_starts(collection["anchor"].to_numpy()), append=len(collection))
             has_rival = np.repeat(sizes > 1, sizes) | collection["recurs"].to_numpy(False)
             alone = collection.filter(~has_rival)
-            starts, lengths = alone["offset"].to_numpy(), pc.binary_length(alone["bytes"]).to_numpy()
-            yield _as_bounds(alone["doc_key"], starts, starts + lengths - width + 1)
+            starts = alone["offset"].to_numpy()
+            ends = starts + pc.binary_length(alone["bytes"]).to_numpy() - width + 1
+            yield _as_bounds(alone["doc_key"], starts, ends)
             if has_rival.any():
                 yield _firsts_in_collection(collection.filter(has_rival), width)
 
@@ -202,7 +203,7 @@ def _first_occurrences(runs: DataFrame, width: int) -> DataFrame:
 
 def _firsts_in_collection(runs: pa.RecordBatch, width: int) -> pa.RecordBatch:
     # Runs of one document never share a window start, so the order of the runs orders all starts.
-    places = pa.table([*runs["doc_key"].flatten(), runs["offset"]], [*runs["doc_key"].type.names, "offset"])
+    places = pa.Table.from_struct_array(runs["doc_key"]).append_column("offset", runs["offset"])
     runs = runs.take(pc.sort_indices(places, [(name, "ascending") for name in places.column_names]))
     lengths = pc.binary_length(runs["bytes"]).to_numpy()
     data = np.frombuffer(b"".join(runs["bytes"].to_numpy(False)), np.uint8)
@@ -236,8 +237,8 @@ def _cut_repeats(texts: list[bytes], bounds: list[list[int] | None], width: int)
     results = []
     for text, own_bounds in zip(texts, bounds):
         edges = sorted(own_bounds or ())
-        repeats = ((low, high + width - 1) for low, high in zip(edges[::2], edges[1::2]) if low < high)
-        spans = merge_spans(repeats)
+        repeats = zip(edges[::2], edges[1::2])
+        spans = merge_spans((low, high + width - 1) for low, high in repeats if low < high)
         cuts = [0, *(edge for span in spans for edge in span), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
         results.append((spans, len(text) - len(kept), kept))

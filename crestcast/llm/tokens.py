@@ -132,8 +132,8 @@ def _cut_before_words(
 ) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """Cut at each space that follows a visible character and does not end its text.
 
-    Every text gets at least one span. Leaving out a cut is always safe, so the few blocks of Unicode
-    that hold white space or the word mark are simply taken as invisible.
+    Every text gets at least one span. Leaving out a cut is always safe, so the few blocks of
+    Unicode that hold white space or the word mark are simply taken as invisible.
     """
     data = b"\n".join([b"\n\n", *texts, b""])
     codes = np.frombuffer(data, np.uint8)
@@ -154,8 +154,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, sample_docs: int = 20_000
     """Add ``n_tokens``, the length of the whole ``text`` as the tokenizer's own library encodes it.
 
     The tokenizer is a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file, anywhere that
-    Spark can read. No begin, end or padding token is added. One that merges across words is refused.
-    A null or empty text has 0 tokens, and repeated rows get the same count.
+    Spark can read. No begin, end or padding token is added. One that merges across words is
+    refused. A null or empty text has 0 tokens, and repeated rows get the same count.
 
     The table of frequent pre-tokens is filled from about ``sample_docs`` documents.
     """
@@ -177,15 +177,15 @@ def _read_tokenizer(spark: SparkSession, path: str) -> tuple[str, bytes]:
 
 
 def _frequent_lengths(docs: DataFrame, kind: str, content: bytes, sample_docs: int) -> LengthTable:
-    """A few tasks each send their most frequent pre-tokens, so the driver gets a bounded number."""
+    """A few tasks each send their most frequent pre-tokens, so a bounded number is collected."""
 
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, tallies = TokenCounter(kind, content, LengthTable(_FREQUENT_SLOTS)), []
         for batch in filter(len, batches):
             for start, end in chunk_bounds(pc.binary_length(batch["text"]).to_numpy()):
                 hashes, lengths, _ = counter.pre_tokens(batch["text"][start:end].to_pylist())
-                seen = {"hash": hashes.view(np.int64), "length": lengths, "n": np.ones_like(lengths)}
-                tallies.append(_most_frequent(pa.table(seen)))
+                seen = [hashes.view(np.int64), lengths, np.ones_like(lengths)]
+                tallies.append(_most_frequent(pa.table(seen, ["hash", "length", "n"])))
             tallies = [_most_frequent(pa.concat_tables(tallies))]
         for tally in tallies:
             yield from tally.to_batches()

@@ -1,14 +1,15 @@
 """A toxicity classifier that is kept from blaming the mention of a group.
 
-Abuse often names a group, so a plain classifier learns to flag the name. Here each labelled sentence
-that holds an identity term is paired with copies that name other groups, and the squared change of
-the score's logit is penalised (counterfactual logit pairing; Garg et al., 2019). The classifier is a
-logistic regression on how densely a text uses certain words and word beginnings.
+Abuse often names a group, so a plain classifier learns to flag the name. Here each labelled
+sentence that holds an identity term is paired with copies that name other groups, and the squared
+change of the score's logit is penalised (counterfactual logit pairing; Garg et al., 2019). The
+classifier is a logistic regression on how densely a text uses certain words and word beginnings.
 """
 
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ from crestcast.runtime import task_count
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "sikh", "catholic", "atheist"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "sikhs", "catholics", "atheists"),
-    ("gay", "lesbian", "bisexual", "straight", "heterosexual", "homosexual", "queer", "transgender"),
+    ("gay", "lesbian", "bisexual", "straight", "heterosexual", "queer", "transgender"),
     ("black", "white", "asian", "african", "european", "arab", "hispanic", "latino", "indigenous"),
     ("american", "mexican", "chinese", "indian", "russian", "nigerian", "german", "french"),
     ("woman", "man", "girl", "boy"),
@@ -91,10 +92,16 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _feature_counts(
-    texts: Sequence[bytes], known: np.ndarray | None = None
-) -> tuple[_Sparse, np.ndarray, np.ndarray]:
-    """How often each text uses each ``known`` feature, or each of all; those; the texts' lengths."""
+class _Counts(NamedTuple):
+    """How often each text, by row, uses each of ``features``, by column."""
+
+    uses: _Sparse
+    features: np.ndarray
+    n_words: np.ndarray
+
+
+def _feature_counts(texts: Sequence[bytes], known: np.ndarray | None = None) -> _Counts:
+    """Count the ``known`` features, or else all. Features are derived once per distinct word."""
     words = find_words([lower_case(text) for text in texts], _WORD_BYTES)
     encoded = pa.array(hash_spans(words.data, words.starts, words.ends)).dictionary_encode()
     type_of, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
@@ -112,11 +119,13 @@ def _feature_counts(
 
     n_of_type, n_words = np.bincount(types, minlength=len(example)), np.diff(words.first)
     uses = np.flatnonzero(n_of_type[type_of])
-    n_of_use, first_of_use = n_of_type[type_of[uses]], (np.cumsum(n_of_type) - n_of_type)[type_of[uses]]
+    n_of_use = n_of_type[type_of[uses]]
+    first_of_use = (np.cumsum(n_of_type) - n_of_type)[type_of[uses]]
     rows = np.repeat(np.searchsorted(words.first, uses, "right") - 1, n_of_use)
     columns = columns[np.argsort(types)][ranges(first_of_use, n_of_use)]
     cells, counts = np.unique(rows << 32 | columns, return_counts=True)
-    return _Sparse(cells >> 32, cells & 0xFFFFFFFF, counts, (len(texts), len(features))), features, n_words
+    shape = len(texts), len(features)
+    return _Counts(_Sparse(cells >> 32, cells & 0xFFFFFFFF, counts, shape), features, n_words)
 
 
 def _encode(texts: Sequence[bytes], features: np.ndarray) -> _Sparse:
@@ -130,14 +139,16 @@ def counterfactuals(text: bytes, groups: dict[bytes, Sequence[bytes]]) -> list[t
 
     ``groups`` gives each identity term the terms that it belongs with.
     """
-    sentences = (part.translate(_WORD_BYTES).split() for part in _SENTENCE_END.split(lower_case(text)))
-    words = [word for sentence in sentences if not groups.keys().isdisjoint(sentence) for word in sentence]
-    first_turn = xxhash.xxh32_intdigest(text)
+    words = []
+    for sentence in _SENTENCE_END.split(lower_case(text)):
+        if not groups.keys().isdisjoint(own := sentence.translate(_WORD_BYTES).split()):
+            words += own
 
     def swapped(word: bytes, turn: int) -> bytes:
-        terms = groups.get(word)
-        return terms[(terms.index(word) + 1 + turn % (len(terms) - 1)) % len(terms)] if terms else word
+        others = [term for term in groups.get(word, ()) if term != word]
+        return others[turn % len(others)] if others else word
 
+    first_turn = xxhash.xxh32_intdigest(text)
     turns = range(first_turn, first_turn + _SWAPS_PER_EXAMPLE) if words else ()
     return [(b" ".join(words), b" ".join(swapped(word, turn) for word in words)) for turn in turns]
 
@@ -154,23 +165,17 @@ def fit_toxicity(
 
     ``pairing_weight`` is the cost of a squared change of logit under a swap of single-word
     ``identity_terms``, where one example's log loss costs 1. At most ``max_examples`` labelled ids
-    are drawn, by hash. Spark chooses at most ``max_features`` features and encodes the examples, and
-    the driver solves for the weights on that bounded matrix.
+    are drawn, by hash. Spark chooses at most ``max_features`` features and encodes the examples,
+    and only that bounded matrix is collected to solve for the weights.
 
     Null ids and labels teach nothing, and a null text is empty. An id counts once, with its least
     text, and so does a text; either is toxic if any of its labels says so. Without examples every
     score is 0.5, and with one class only, every text is put in that class.
     """
-    verdicts = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
-    drawn = verdicts.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-    labelled = texts.join(F.broadcast(drawn.limit(max_examples)), "doc_id").groupBy("doc_id", "toxic")
-    distinct = labelled.agg(F.min("text").alias("text")).repartition(task_count(docs.sparkSession), "text")
-    examples = staged(distinct.groupBy("text").agg((F.max("toxic") > 0).alias("toxic")))
-
+    examples = staged(_draw_examples(docs, labels, max_examples))
     features = _choose_features(examples, max_features)
     encoded_terms = [[term.lower().encode() for term in terms] for terms in identity_terms]
-    groups = {term: terms for terms in encoded_terms if len(terms) > 1 for term in terms}
+    groups = {term: terms for terms in encoded_terms for term in terms}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, is_toxic in _chunks(batches):
@@ -179,13 +184,29 @@ def fit_toxicity(
                 given, swapped = (_encode(side, features) for side in zip(*pairs))
                 yield _as_batch(_difference(given, swapped), [None] * len(pairs))
 
-    rows = examples.mapInArrow(encode, "toxic boolean, columns array<int>, values array<float>").toArrow()
+    schema = "toxic boolean, columns array<int>, values array<float>"
+    rows = examples.mapInArrow(encode, schema).toArrow()
     known, pairs = rows.filter(rows["toxic"].is_valid()), rows.filter(rows["toxic"].is_null())
-    examples, changes = (_as_matrix(table, len(features)) for table in (known, pairs))
-    weights = _solve(examples, known["toxic"].to_numpy().astype(float), changes, pairing_weight)
+    matrix, changes = (_as_matrix(table, len(features)) for table in (known, pairs))
+    weights = _solve(matrix, known["toxic"].to_numpy().astype(float), changes, pairing_weight)
     return ToxicityModel(features, weights[:-1], float(weights[-1]))
 
 
+def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    return (
+        docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
+        .join(drawn, "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+        .repartition(task_count(docs.sparkSession), "text")
+        .groupBy("text")
+        .agg((F.max("toxic") > 0).alias("toxic"))
+    )
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     for batch in batches:
         for start, end in chunk_bounds(pc.binary_length(batch["text"]).to_numpy()):
@@ -199,7 +220,8 @@ def _choose_features(examples: DataFrame, max_features: int) -> np.ndarray:
         for texts, is_toxic in _chunks(batches):
             counts, features, _ = _feature_counts(texts)
             holds = counts._replace(values=1)
-            n_toxic, n_clean = (holds.transposed_times(side).astype(int) for side in (is_toxic, ~is_toxic))
+            n_toxic = holds.transposed_times(is_toxic).astype(int)
+            n_clean = holds.transposed_times(~is_toxic).astype(int)
             yield pa.record_batch({"feature": features, "n_toxic": n_toxic, "n_clean": n_clean})
 
     def information(*counts: Column) -> Column:
@@ -242,7 +264,9 @@ def _as_matrix(table: pa.Table, n_features: int) -> _Sparse:
     return _Sparse(rows, columns, values, (len(table), n_features + 1))
 
 
-def _solve(examples: _Sparse, labels: np.ndarray, changes: _Sparse, pairing_weight: float) -> np.ndarray:
+def _solve(
+    examples: _Sparse, labels: np.ndarray, changes: _Sparse, pairing_weight: float
+) -> np.ndarray:
     """Minimise log loss and both penalties by Newton's method. The last weight is the bias."""
     is_bias = np.arange(examples.shape[1]) == examples.shape[1] - 1
     decay = np.where(is_bias, _BIAS_DECAY, _WEIGHT_DECAY)
@@ -254,7 +278,11 @@ def _solve(examples: _Sparse, labels: np.ndarray, changes: _Sparse, pairing_weig
         return examples.transposed_times(residuals) + is_bias * residuals.sum()
 
     def penalty_slope(weights: np.ndarray) -> np.ndarray:
-        return decay * weights + 2 * pairing_weight * changes.transposed_times(changes.times(weights))
+        pairing = changes.transposed_times(changes.times(weights))
+        return decay * weights + 2 * pairing_weight * pairing
+
+    def curvature(scores: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return pulled_back(scores * (1 - scores) * logits(direction)) + penalty_slope(direction)
 
     def loss(weights: np.ndarray) -> float:
         log_loss = np.logaddexp(0, (1 - 2 * labels) * logits(weights)).sum()
@@ -266,8 +294,7 @@ def _solve(examples: _Sparse, labels: np.ndarray, changes: _Sparse, pairing_weig
         slope = pulled_back(scores - labels) + penalty_slope(weights)
         if np.abs(slope).max() < 1e-6:
             break
-        spread = scores * (1 - scores)
-        step = _conjugate_gradient(lambda v: pulled_back(spread * logits(v)) + penalty_slope(v), slope)
+        step = _conjugate_gradient(partial(curvature, scores), slope)
         before = loss(weights)
         while loss(weights - step) > before:
             step /= 2
@@ -275,7 +302,9 @@ def _solve(examples: _Sparse, labels: np.ndarray, changes: _Sparse, pairing_weig
     return weights
 
 
-def _conjugate_gradient(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+def _conjugate_gradient(
+    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+) -> np.ndarray:
     """Nearly solve ``apply(x) = target`` for a positive definite linear map."""
     solution, residual, direction = np.zeros_like(target), target, target
     for _ in range(_INNER_STEPS):

@@ -76,7 +76,14 @@ def quality_counts(text):
     repeated = {at + i for at, window in enumerate(windows) if counts[window] > 1 for i in range(8)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     fails = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated), fails
+    return (
+        len(words),
+        len("".join(words)),
+        n_symbols,
+        len(lines) - len(set(lines)),
+        len(repeated),
+        fails,
+    )
 
 
 def contamination(text, items, width=10):

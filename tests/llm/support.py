@@ -16,9 +16,9 @@ _SYLLABLES = {
 
 # Names that the operators use for their own columns, in their results or along the way.
 CLASHING_NAMES = (
-    "doc doc_key result Score lang_pred n_tokens n_words kept level stratum cutoffs shard slot rank "
-    "row_no draw band lines spans firsts window windows node root class_id n_links is_first count "
-    "salt bounds cut bytes anchor found contaminated group cluster piece_no base_failed odd.name"
+    "doc doc_key result Score lang_pred n_tokens n_words kept level stratum cutoffs shard slot "
+    "rank row_no draw band lines spans firsts window windows node root class_id n_links is_first "
+    "count salt bounds cut bytes anchor found contaminated group cluster base_failed odd.name"
 ).split()
 
 

@@ -50,7 +50,9 @@ def test_code_lengths_are_those_of_the_textbook_coder(model):
     bits, _ = model.code_lengths([text.encode() for text in texts])
     for column, lang in enumerate(LANGS):
         training = [text for _, text, own in TRAINING if own == lang]
-        assert bits[:, column] == pytest.approx([textbook_bits(training, text, 4) for text in texts])
+        assert bits[:, column] == pytest.approx(
+            [textbook_bits(training, text, 4) for text in texts]
+        )
 
 
 @pytest.mark.parametrize("max_nodes", [200, 10**6])
@@ -77,11 +79,17 @@ def test_odd_rows(spark, model):
 
 def test_a_tie_goes_to_the_first_name(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")])
-    assert listed(identify_languages(docs, fit_languages(docs)), "lang_pred", "score") == [("aa", 0.5)] * 2
+    assert (
+        listed(
+            identify_languages(docs, fit_languages(docs)), "lang_pred", "score"
+        ) == [("aa", 0.5)] * 2
+    )
 
 
 def test_other_columns_and_empty_tables(spark, model):
     docs, empty = with_clashing_columns(documents(spark, TRAINING[:1])), documents(spark, [])
     assert_columns_survive(identify_languages(docs, fit_languages(docs)), "score", "lang_pred")
-    assert listed(identify_languages(docs, fit_languages(empty)), "lang_pred", "score") == [("und", 0)]
+    assert (
+        listed(identify_languages(docs, fit_languages(empty)), "lang_pred", "score") == [("und", 0)]
+    )
     assert identify_languages(empty, model).count() == 0

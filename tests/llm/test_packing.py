@@ -38,16 +38,23 @@ def checked_bins(result, rows, capacity):
     """The pieces by bin, once every token is seen to be placed once and no bin to break a rule."""
     bins, by_document = defaultdict(list), defaultdict(list)
     for piece in result.orderBy("bin_offset").collect():
-        by_document[piece.doc_id, piece.doc_tokens, piece.source, piece.cluster, piece.copy_no].append(piece)
+        by_document[
+            piece.doc_id, piece.doc_tokens, piece.source, piece.cluster, piece.copy_no
+        ].append(piece)
         assert (piece.bin_id is None) == (piece.n_tokens == 0)
         if piece.n_tokens:
             assert piece.bin_offset == sum(other.n_tokens for other in bins[piece.bin_id])
             assert piece.bin_offset + piece.n_tokens <= capacity
             bins[piece.bin_id].append(piece)
-    assert Counter(key[:4] for key in by_document) == Counter((r[0], r[1] or 0, *r[2:]) for r in rows)
+    assert Counter(key[:4] for key in by_document) == Counter(
+        (r[0], r[1] or 0, *r[2:]) for r in rows
+    )
     for (_, n_tokens, *_), pieces in by_document.items():
         tokens = [piece.token_start + i for piece in pieces for i in range(piece.n_tokens)]
-        assert sorted(tokens) == list(range(n_tokens)) and len(pieces) == max(-(-n_tokens // capacity), 1)
+        assert (
+            sorted(tokens) == list(range(n_tokens))
+            and len(pieces) == max(-(-n_tokens // capacity), 1)
+        )
     for pieces in bins.values():
         for label in ("source", "cluster"):
             present = [piece[label] for piece in pieces if piece[label] is not None]
@@ -61,7 +68,9 @@ def test_a_corpus_with_a_hot_source_and_cluster_packs_tightly(spark):
     def a_third_hot(n_values):
         return 0 if draw.random() < 1 / 3 else draw.randrange(n_values)
 
-    rows = [(no, draw.randint(1, 150), f"s{a_third_hot(20)}", a_third_hot(2000)) for no in range(3000)]
+    rows = [
+        (no, draw.randint(1, 150), f"s{a_third_hot(20)}", a_third_hot(2000)) for no in range(3000)
+    ]
     docs = spark.createDataFrame(rows, SIZES)
     result = pack_documents(docs, 100, group_pieces=1000)
     assert sum(row[1] for row in rows) / (100 * len(checked_bins(result, rows, 100))) > 0.93
@@ -75,8 +84,12 @@ def test_thousands_of_repeats_of_a_row_are_spread_over_groups(spark):
 
 
 def test_odd_rows_other_columns_and_an_empty_table(spark):
-    rows = [(1, 0, "a", 1), (2, None, "a", 2), (None, 5, None, None), (3, 100, "a", 3), (3, 7, "b", 3)]
+    rows = [
+        (1, 0, "a", 1), (2, None, "a", 2), (None, 5, None, None), (3, 100, "a", 3), (3, 7, "b", 3)
+    ]
     rows += [(4, 40, "c", 4)] * 2 + [(5, 50_001, "c", 5), (None, None, None, None)]
     extra = {name: F.lit("mine") for name in ("group", "count", "bin_id", "piece_no", "doc_tokens")}
-    checked_bins(pack_documents(spark.createDataFrame(rows, SIZES).withColumns(extra), 100), rows, 100)
+    checked_bins(
+        pack_documents(spark.createDataFrame(rows, SIZES).withColumns(extra), 100), rows, 100
+    )
     assert pack_documents(spark.createDataFrame([], SIZES)).count() == 0

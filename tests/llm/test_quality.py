@@ -31,7 +31,13 @@ def test_counts_on_random_and_odd_texts(spark):
     draw = random.Random(0)
     parts = ["a ", "a ", "a ", "b ", "a\n", "\n", " \n", "\t", "\r", "\v", "#|", "é😀 ", "\xa0"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(90))) for _ in range(300)]
-    texts += ["a " * 8, "a " * 9, prose(0, 19), prose(0, 20), f"{prose(1, 9)} {prose(2, 42)} {prose(1, 9)}"]
+    texts += [
+        "a " * 8,
+        "a " * 9,
+        prose(0, 19),
+        prose(0, 20),
+        f"{prose(1, 9)} {prose(2, 42)} {prose(1, 9)}",
+    ]
     rows = [*enumerate(texts, 100), *odd_rows()]
     expected = [(row[0], *quality_counts(row[1])) for row in rows]
     assert listed(measure_quality(documents(spark, rows)), "doc_id", *COUNTS) == in_order(expected)
@@ -40,16 +46,20 @@ def test_counts_on_random_and_odd_texts(spark):
 def test_the_binomial_sum_is_exact(spark):
     cases = [(0, 1), (0, 90), (3, 200), (60, 1000), (40, 40), (9_999, 200_000)]
     table = spark.createDataFrame(cases, "k long, n long")
-    found = [p for (p,) in table.select(quality.binomial_cdf(F.col("k"), F.col("n"), 0.05)).collect()]
+    found = [
+        p for (p,) in table.select(quality.binomial_cdf(F.col("k"), F.col("n"), 0.05)).collect()
+    ]
     assert found[:-1] == pytest.approx([exact_cdf(*case) for case in cases[:-1]], rel=1e-9)
     assert found[-1] == pytest.approx(0.4986, abs=1e-3)
 
 
 def good_documents(spark, sizes):
-    """Counts of documents whose symbols per word are uniform up to 0.5, in strata of given sizes."""
+    """Measured documents with 0 to 0.5 symbols per word, uniformly, in strata of given sizes."""
     draw = random.Random(0)
     rows = [(lang, draw.randrange(5000)) for lang, size in sizes.items() for _ in range(size)]
-    table = spark.createDataFrame([(no, *row) for no, row in enumerate(rows)], "doc_id long, lang string, n_symbols long")
+    table = spark.createDataFrame(
+        [(no, *row) for no, row in enumerate(rows)], "doc_id long, lang string, n_symbols long"
+    )
     fixed = dict(n_words=10_000, word_chars=50_000, n_capitals=0, n_lines=1, n_dup_lines=0)
     fixed |= dict(n_repeat_words=0, base_failed=False, quality=1)
     return table.withColumns({name: F.lit(value) for name, value in fixed.items()})
@@ -63,17 +73,23 @@ def test_each_stratum_gets_the_strictest_level_that_its_corrected_test_allows(sp
         ratio = (rule.strictest / rule.most_lenient) ** (1 / (quality.N_LEVELS - 1))
         cutoffs = [rule.most_lenient * ratio**level for level in range(quality.N_LEVELS)]
         rejections = [sum(share > cutoff for share in shares) for cutoff in cutoffs]
-        certified = [k for k in rejections if k < 0.05 * len(shares) and exact_cdf(k, len(shares)) <= 0.1 / 3]
+        certified = [
+            k for k in rejections if k < 0.05 * len(shares) and exact_cdf(k, len(shares)) <= 0.1 / 3
+        ]
         expected.append((lang, len(certified) - 1, certified[-1]))
     cutoffs = calibrate_cutoffs(measured, measured.select("doc_id", "quality"))
     assert listed(cutoffs, "stratum", "level", "n_rejected") == expected
-    rejected = apply_cutoffs(measured, cutoffs).groupBy("lang", "level").agg(F.count_if(~F.col("kept")))
+    rejected = (
+        apply_cutoffs(measured, cutoffs).groupBy("lang", "level").agg(F.count_if(~F.col("kept")))
+    )
     assert listed(rejected, "*") == in_order([*expected, ("small", None, 0)])
 
 
 def test_the_true_false_rejection_stays_within_the_limit_in_many_strata(spark):
     measured = good_documents(spark, {f"lang{no}": 400 for no in range(40)})
-    cutoffs = calibrate_cutoffs(measured, measured.select("doc_id", "quality"), max_false_rejection=0.28)
+    cutoffs = calibrate_cutoffs(
+        measured, measured.select("doc_id", "quality"), max_false_rejection=0.28
+    )
     risks = [1 - 2 * row.max_symbols_per_word for row in cutoffs.collect()]
     assert len(risks) == 40 and 0.1 < max(risks) <= 0.28
 
@@ -81,9 +97,13 @@ def test_the_true_false_rejection_stays_within_the_limit_in_many_strata(spark):
 def test_junk_goes_once_cutoffs_are_certified(spark):
     # The junk is made up: prose with symbols for spaces, and prose in capitals.
     junk = [(-1, prose("junk", 50).replace(" ", " | ")), (-2, prose("loud", 50).upper())]
-    measured = measure_quality(documents(spark, [*((no, prose(no, 50)) for no in range(80)), *junk]))
+    measured = measure_quality(
+        documents(spark, [*((no, prose(no, 50)) for no in range(80)), *junk])
+    )
     odd_labels = [(None, 1), (0, None), (1, 1), (-1, 0), (-1, 1), (999, 1)]
-    labels = spark.createDataFrame([*((no, 1) for no in range(80)), *odd_labels], "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [*((no, 1) for no in range(80)), *odd_labels], "doc_id long, quality int"
+    )
     cutoffs = calibrate_cutoffs(measured, labels)
     assert listed(cutoffs, "n_good") == [(80,)]
     assert listed(apply_cutoffs(measured, cutoffs).where("not kept"), "doc_id") == [(-2,), (-1,)]
@@ -94,6 +114,8 @@ def test_without_labels_only_the_base_rules_reject(spark, rows):
     measured = measure_quality(with_clashing_columns(documents(spark, rows)))
     cutoffs = calibrate_cutoffs(measured, spark.createDataFrame([], "doc_id long, quality int"))
     result = apply_cutoffs(measured, cutoffs)
-    assert listed(result, "doc_id", "kept") == in_order((r[0], not quality_counts(r[1])[-1]) for r in rows)
+    assert listed(result, "doc_id", "kept") == in_order(
+        (r[0], not quality_counts(r[1])[-1]) for r in rows
+    )
     if rows:
         assert_columns_survive(result, "n_words", "base_failed", "kept", "level")

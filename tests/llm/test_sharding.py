@@ -47,13 +47,17 @@ def test_communities_are_found_with_no_room_to_spare(spark):
 
 def test_the_result_does_not_depend_on_the_partitioning(spark):
     links = spark.createDataFrame([(no, no + 1) for no in range(0, 40, 2)], LINKS)
-    one, other = (assign_shards(spark.range(100, numPartitions=n).toDF("doc_id"), links, 3) for n in (1, 7))
+    one, other = (
+        assign_shards(spark.range(100, numPartitions=n).toDF("doc_id"), links, 3) for n in (1, 7)
+    )
     assert listed(one, "*") == listed(other, "*")
 
 
 def test_odd_rows_and_odd_links(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    links = spark.createDataFrame([(1, 2), (2, 1), (1, 2), (3, 3), (4, None), (5, 99), (7, 8)], LINKS)
+    links = spark.createDataFrame(
+        [(1, 2), (2, 1), (1, 2), (3, 3), (4, None), (5, 99), (7, 8)], LINKS
+    )
     result = assign_shards(docs, links, 3)
     shards = checked_shards(result, len(odd_rows()), 3)
     assert shards[1] == shards[2]

@@ -31,7 +31,9 @@ def edited(text, seed, n_edits):
 def assert_like_brute_force(spark, rows):
     result = find_near_duplicates(documents(spark, rows))
     expected = similarity_classes([row[:2] for row in rows])
-    assert listed(result, "doc_id", "text", "class_id", "class_size", "n_links") == in_order(expected)
+    assert (
+        listed(result, "doc_id", "text", "class_id", "class_size", "n_links") == in_order(expected)
+    )
 
 
 def test_a_similarity_of_exactly_the_threshold_is_a_link(spark):
@@ -86,7 +88,9 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     pairs = [(prose(no, 200), edited(prose(no, 200), no, 5)) for no in range(60)]
     sets = minhash.shingle_sets([text.encode() for pair in pairs for text in pair], 5)
     signatures = minhash.signatures(sets, 192)
-    exact = [len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for a, b in zip(sets[::2], sets[1::2])]
+    exact = [
+        len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for a, b in zip(sets[::2], sets[1::2])
+    ]
     errors = (signatures[::2] == signatures[1::2]).mean(axis=1) - exact
     assert abs(errors.mean()) < 0.012 and errors.std() < 0.04
 

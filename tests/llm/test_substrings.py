@@ -30,7 +30,9 @@ def assert_transform_sorts(strings):
     data = np.frombuffer(b"".join(strings), np.uint8)
     transform = bwt.build_transform(data, np.r_[0, lengths.cumsum()])
     suffixes = sorted(string[start:] for string in strings for start in range(len(string) + 1))
-    shared = [min(len(os.path.commonprefix(pair)), bwt.LONGEST_PREFIX) for pair in pairwise(suffixes)]
+    shared = [
+        min(len(os.path.commonprefix(pair)), bwt.LONGEST_PREFIX) for pair in pairwise(suffixes)
+    ]
     assert transform.prefixes.tolist() == [0, *shared]
     found = [suffixes[row] for row in transform.suffix_rows(lengths)]
     assert found == [string[start:] for string in strings for start in range(len(string))]
@@ -45,7 +47,9 @@ def test_the_transform_sorts_all_suffixes_across_many_pages(strings):
 
 def test_the_transform_handles_rare_symbols_and_long_prefixes():
     common = b"a" * 300
-    assert_transform_sorts([b"x" + common, b"x" + common[:20] + b"b", *[common] * 12, b"y" + common])
+    assert_transform_sorts(
+        [b"x" + common, b"x" + common[:20] + b"b", *[common] * 12, b"y" + common]
+    )
 
 
 def assert_like_brute_force(spark, rows, width):

@@ -1,4 +1,4 @@
-"""The toxicity classifier and its counterfactual penalty. All sentences are made up for the test."""
+"""The toxicity classifier and its counterfactual penalty. All sentences are made up."""
 
 import random
 
@@ -56,7 +56,9 @@ def test_the_examples_are_bounded(skewed):
 
 def test_odd_rows_and_odd_labels(spark, skewed):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    odd_labels = labels(spark, [(1, 0), (1, 1), (3, 0), (7, None), (None, 1), (8, 0), (-9, 0), (99, 1)])
+    odd_labels = labels(
+        spark, [(1, 0), (1, 1), (3, 0), (7, None), (None, 1), (8, 0), (-9, 0), (99, 1)]
+    )
     for model in (fit_toxicity(docs, odd_labels), fit_toxicity(*skewed)):
         result = score_toxicity(docs, model)
         assert_columns_survive(result, "score")
