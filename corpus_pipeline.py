@@ -63,7 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence. A text without tokens gets a null ``bin_id``."""
+    """Place every token of every row in a sequence. A text without any gets a null ``bin_id``."""
     return pack_texts(spread(docs))
 
 
