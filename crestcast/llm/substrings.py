@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from crestcast.llm.bwt import LONGEST_PREFIX, build_transform
 from crestcast.llm.frames import (
     document_key,
+    mounted_scratch,
     per_text,
     staged,
     text_or_empty,
@@ -183,6 +184,7 @@ def _split_crowded(runs: DataFrame, anchor_lengths: Sequence[int], width: int) -
 
 def _first_occurrences(runs: DataFrame, width: int) -> DataFrame:
     """The ``bounds`` of the ranges of window starts at which a window occurs for the first time."""
+    folder = mounted_scratch(runs.sparkSession)
 
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in whole_groups(batches, "anchor", COLLECTION_RUNS):
@@ -194,20 +196,20 @@ def _first_occurrences(runs: DataFrame, width: int) -> DataFrame:
             ends = starts + pc.binary_length(alone["bytes"]).to_numpy() - width + 1
             yield _as_bounds(alone["doc_key"], starts, ends)
             if has_rival.any():
-                yield _firsts_in_collection(collection.filter(has_rival), width)
+                yield _firsts_in_collection(collection.filter(has_rival), width, folder)
 
     dealt = runs.repartition(task_count(runs.sparkSession), "anchor").sortWithinPartitions("anchor")
     schema = runs.select("doc_key", F.array("offset").alias("bounds")).schema
     return dealt.mapInArrow(sort_collections, schema.toNullable())
 
 
-def _firsts_in_collection(runs: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _firsts_in_collection(runs: pa.RecordBatch, width: int, folder: str | None) -> pa.RecordBatch:
     # Runs of one document never share a window start, so the order of the runs orders all starts.
     places = pa.Table.from_struct_array(runs["doc_key"]).append_column("offset", runs["offset"])
     runs = runs.take(pc.sort_indices(places, [(name, "ascending") for name in places.column_names]))
     lengths = pc.binary_length(runs["bytes"]).to_numpy()
     data = np.frombuffer(b"".join(runs["bytes"].to_numpy(False)), np.uint8)
-    transform = build_transform(data, np.r_[0, np.cumsum(lengths)])
+    transform = build_transform(data, np.r_[0, np.cumsum(lengths)], folder)
 
     n_starts = lengths - width + 1
     window_of_row = np.cumsum(transform.prefixes < width, dtype=np.int32)

@@ -25,10 +25,10 @@ from tests.llm.support import (
 )
 
 
-def assert_transform_sorts(strings):
+def assert_transform_sorts(strings, folder=None):
     lengths = np.array([len(string) for string in strings])
     data = np.frombuffer(b"".join(strings), np.uint8)
-    transform = bwt.build_transform(data, np.r_[0, lengths.cumsum()])
+    transform = bwt.build_transform(data, np.r_[0, lengths.cumsum()], folder)
     suffixes = sorted(string[start:] for string in strings for start in range(len(string) + 1))
     shared = [
         min(len(os.path.commonprefix(pair)), bwt.LONGEST_PREFIX) for pair in pairwise(suffixes)
@@ -45,11 +45,11 @@ def test_the_transform_sorts_all_suffixes_across_many_pages(strings):
         assert_transform_sorts(strings)
 
 
-def test_the_transform_handles_rare_symbols_and_long_prefixes():
+def test_the_transform_handles_rare_symbols_and_long_prefixes_and_leaves_no_file(tmp_path):
     common = b"a" * 300
-    assert_transform_sorts(
-        [b"x" + common, b"x" + common[:20] + b"b", *[common] * 12, b"y" + common]
-    )
+    strings = [b"x" + common, b"x" + common[:20] + b"b", *[common] * 12, b"y" + common]
+    assert_transform_sorts(strings, str(tmp_path))
+    assert not list(tmp_path.iterdir())
 
 
 def assert_like_brute_force(spark, rows, width):
