@@ -68,6 +68,16 @@ def assign_shards(
     return unwrapped(rows.join(slots, "row_no"), shard=F.col("shard"), slot=F.col("rank"))
 
 
+def write_shards(sharded: DataFrame, path: str, rows_per_part: int = 100_000) -> None:
+    """Write the rows of ``assign_shards`` to a new folder, as ``shard=<n>/part=<n>`` in slot order.
+
+    A shard is cut into parts of consecutive slots, so that no task writes a whole one.
+    """
+    parts = sharded.withColumn("part", F.floor(F.col("slot") / rows_per_part))
+    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
+    ordered.write.partitionBy("shard", "part").parquet(path)
+
+
 def _undirected_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     edges = links.select("doc_id", "neighbour").where(F.col("doc_id") != F.col("neighbour"))
     edges = sources = staged(edges)

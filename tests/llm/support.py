@@ -1,5 +1,7 @@
 """Small corpora for the tests. Every text here is made up."""
 
+import hashlib
+import os
 import random
 from collections.abc import Iterable
 
@@ -22,6 +24,18 @@ CLASHING_NAMES = (
 ).split()
 
 
+def tokenizer_path(name: str) -> str:
+    """One of the public tokenizer files."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError("set TOKENIZER_DIR to the folder that holds the tokenizer files")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def sha256(data: bytes) -> str:
+    """A digest as Spark spells it."""
+    return hashlib.sha256(data).hexdigest()
+
+
 def prose(seed: object, n_words: int, lang: str = "xa") -> str:
     """Invented words on one line. Different seeds share no long passage."""
     draw = random.Random(str(seed))

@@ -3,9 +3,10 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from crestcast.llm.sharding import assign_shards, link_groups
+from crestcast.llm.sharding import assign_shards, link_groups, write_shards
 from tests.llm.support import (
     assert_columns_survive,
     documents,
@@ -67,3 +68,11 @@ def test_odd_rows_and_odd_links(spark):
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     assert assign_shards(empty, link_groups(empty, "text")).count() == 0
+
+
+def test_shards_are_written_in_parts_of_consecutive_slots(spark, tmp_path):
+    places = [(no, no % 2, 9 - no // 2) for no in range(20)]
+    write_shards(spark.createDataFrame(places, ["doc_id", "shard", "slot"]), f"{tmp_path}/out", 4)
+    files = sorted(tmp_path.glob("out/shard=1/*/*.parquet"))
+    slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files]
+    assert slots == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]

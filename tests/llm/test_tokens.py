@@ -1,6 +1,5 @@
 """Token counts against the tokenizers' own libraries."""
 
-import os
 import random
 
 import numpy as np
@@ -15,6 +14,7 @@ from tests.llm.support import (
     in_order,
     listed,
     odd_rows,
+    tokenizer_path,
     with_clashing_columns,
 )
 from tests.support import plan_of
@@ -29,21 +29,17 @@ AWKWARD = [
 ]
 
 
-def path_of(name):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def library_count(name):
     if name.endswith(".model"):
-        model = sentencepiece.SentencePieceProcessor(model_file=path_of(name))
+        model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(name))
         return lambda text: len(model.encode(text))
-    model = tokenizers.Tokenizer.from_file(path_of(name))
+    model = tokenizers.Tokenizer.from_file(tokenizer_path(name))
     return lambda text: len(model.encode(text, add_special_tokens=False))
 
 
 def assert_like_the_library(spark, rows, name, **options):
     count = library_count(name)
-    result = count_tokens(documents(spark, rows), path_of(name), **options)
+    result = count_tokens(documents(spark, rows), tokenizer_path(name), **options)
     expected = [(doc_id, text, count(text or "")) for doc_id, text, *_ in rows]
     assert listed(result, "doc_id", "text", "n_tokens") == in_order(expected)
 
@@ -60,10 +56,12 @@ def test_odd_rows_and_a_word_too_long_to_remember(spark):
 
 
 def test_other_columns_an_empty_table_and_no_shuffle(spark):
-    result = count_tokens(with_clashing_columns(documents(spark, odd_rows()[:4])), path_of(PIECES))
+    result = count_tokens(
+        with_clashing_columns(documents(spark, odd_rows()[:4])), tokenizer_path(PIECES)
+    )
     assert_columns_survive(result, "n_tokens")
     assert "Exchange" not in plan_of(result)
-    assert count_tokens(documents(spark, []), path_of(PIECES)).count() == 0
+    assert count_tokens(documents(spark, []), tokenizer_path(PIECES)).count() == 0
 
 
 def test_a_slot_answers_only_for_its_own_hash():
