@@ -9,6 +9,7 @@ text's code length is an exact sum over its bytes. The language with the shortes
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from crestcast.llm.frames import once_per_worker, per_text, staged, with_fields
 from crestcast.llm.texts import Block, blocks, eight_bytes_at, find_sorted, lower_case, spaces_for
+from crestcast.operators.quantiles import value_band
+from crestcast.runtime import broadcast_if_small
 
 UNDETERMINED = "und"
 
@@ -134,10 +137,9 @@ def fit_languages(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -
     suffixes = F.array(*(F.col("gram").bitwiseAND(marker - 1) + marker for marker in markers))
     nodes = grams.select("lang", F.explode(suffixes).alias("key"), "n")
     nodes = nodes.groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
-    # A node's suffix is at least as frequent and has a smaller key, so no node outlives its suffix.
-    ranked = nodes.join(totals, "lang").orderBy(F.desc(F.col("n") / F.col("total")), "key", "lang")
-    kept = ranked.limit(max_nodes).select("lang", "key", "n").toArrow()
+    totals = broadcast_if_small(grams.groupBy("lang").agg(F.sum("n").alias("total")))
+    nodes = nodes.join(totals, "lang").withColumn("band", value_band(F.col("n") / F.col("total")))
+    kept = _most_frequent(staged(nodes), max_nodes).select("lang", "key", "n").toArrow()
 
     trees = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):
@@ -146,6 +148,15 @@ def fit_languages(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -
     return LanguageModel(order, trees)
 
 
+def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """The highest bands of frequency that fit. No node is more frequent than its own suffix."""
+    sizes = sorted(nodes.groupBy("band").count().collect(), reverse=True)
+    for (band, _), n_nodes in zip(sizes, accumulate(size for _, size in sizes)):
+        if n_nodes > max_nodes:
+            return nodes.where(F.col("band") > band)
+    return nodes
+
+
 def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
