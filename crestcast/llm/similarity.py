@@ -34,6 +34,10 @@ from crestcast.llm.texts import chunk_bounds, run_starts
 from crestcast.operators.skew import salted_join
 from crestcast.runtime import task_count
 
+THRESHOLD = 0.8
+SHINGLE_WORDS = 5
+TARGET_RECALL = 0.99999
+
 # A block is filled up to about this many shingles or this many nodes.
 BLOCK_SHINGLES = 1 << 18
 BLOCK_NODES = 512
@@ -45,9 +49,9 @@ _with_unique = partial(salted_join, right_is_unique=True)
 
 def find_near_duplicates(
     docs: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    target_recall: float = 0.99999,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    target_recall: float = TARGET_RECALL,
     forest: Forest = Forest(),
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -65,6 +69,35 @@ def find_near_duplicates(
     Copies cost nothing, however many. Counting the links among *different* texts of one family
     takes time in the square of its size, which is spread over tiles of bounded size.
     """
+    classes = _document_classes(docs, threshold, shingle_words, target_recall, forest)
+    first = F.coalesce("root", "doc_key")
+    return unwrapped(
+        wrapped(docs, document_key()).join(classes, "doc_key", "left"),
+        class_id=first["doc_id"],
+        class_size=F.coalesce("class_size", F.lit(1)),
+        n_links=F.coalesce("n_links", F.lit(0)),
+        is_first=first == F.col("doc_key"),
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    target_recall: float = TARGET_RECALL,
+    forest: Forest = Forest(),
+) -> DataFrame:
+    """Keep one row of each class of ``find_near_duplicates``: its earliest document, once."""
+    classes = _document_classes(docs, threshold, shingle_words, target_recall, forest)
+    later = classes.where(F.col("root") != F.col("doc_key"))
+    once = wrapped(docs, document_key()).dropDuplicates(["doc_key"])
+    return unwrapped(once.join(later, "doc_key", "left").where(F.col("root").isNull()))
+
+
+def _document_classes(
+    docs: DataFrame, threshold: float, shingle_words: int, target_recall: float, forest: Forest
+) -> DataFrame:
+    """The ``root``, ``class_size`` and ``n_links`` of each ``doc_key`` that has a word."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
     sketch = partial(_sketches, shingle_words=shingle_words, n_hashes=forest.n_hashes)
@@ -86,24 +119,7 @@ def find_near_duplicates(
     found = staged(_verify(_tiles(leaves, blocks), blocks, texts, threshold, shingle_words))
 
     results = _with_unique(members, _classes(sets, found), ["set_hash"], "inner")
-    results = results.select("doc_key", "root", "class_size", "n_links").distinct()
-    first = F.coalesce("root", "doc_key")
-    return unwrapped(
-        wrapped(docs, document_key()).join(results, "doc_key", "left"),
-        class_id=first["doc_id"],
-        class_size=F.coalesce("class_size", F.lit(1)),
-        n_links=F.coalesce("n_links", F.lit(0)),
-        is_first=first == F.col("doc_key"),
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep one row of each class of ``find_near_duplicates``: its earliest document, once."""
-    classed = find_near_duplicates(wrapped(docs, "doc_id", "text"), **options)
-    firsts = (
-        classed.where(F.col("is_first")).groupBy(document_key()).agg(F.first("doc").alias("doc"))
-    )
-    return unwrapped(firsts)
+    return results.select("doc_key", "root", "class_size", "n_links").distinct()
 
 
 def _sketches(texts: list[bytes], shingle_words: int, n_hashes: int) -> tuple[Sequence, ...]:
