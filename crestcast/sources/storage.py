@@ -4,9 +4,8 @@ Paths go through Hadoop's file system API, so any store that Spark can write to
 """
 
 import hashlib
-import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,17 +31,25 @@ def version_of(*inputs: object) -> str:
     its rows if it has no files.
     """
 
-    def described(table: DataFrame) -> tuple:
+    def described(table: DataFrame) -> list:
         if files := table.inputFiles():
-            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
-            table = table.sparkSession.read.format("binaryFile").load(paths).drop("content")
-        hashes = F.xxhash64("*").cast("decimal(38, 0)")
-        return tuple(table.agg(F.count("*"), F.sum(hashes)).first())
+            return sorted(_file_facts(table.sparkSession, files))
+        return list(table.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first())
 
     facts = [described(given) if isinstance(given, DataFrame) else given for given in inputs]
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 
+def _file_facts(spark: SparkSession, uris: Sequence[str]) -> Iterator[tuple[str, str, int, int]]:
+    """The folder, name, size and time of each file, from one listing per folder."""
+    wanted = {tuple(unquote(uri).rsplit("/", 1)) for uri in uris}
+    for folder in {folder for folder, _ in wanted}:
+        file_system, location = _locate(spark, folder)
+        for status in file_system.listStatus(location):
+            if (place := (folder, status.getPath().getName())) in wanted:
+                yield *place, status.getLen(), status.getModificationTime()
+
+
 def is_finished(spark: SparkSession, folder: str, version: str | None = None) -> bool:
     """Whether a write to ``folder`` ran to its end and, if a ``version`` is given, was of that."""
     name = "_SUCCESS" if version is None else f"_VERSION-{version}"
