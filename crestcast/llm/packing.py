@@ -89,10 +89,11 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, group_pieces: int = 40
 
 
 def _numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
-    """Repeat each row ``count`` times, numbered from 0, without an array of that length."""
+    """Repeat each row ``count`` times, numbered from 0. Many tasks share a large count."""
     firsts = F.sequence(F.lit(0), count - 1, F.lit(_NUMBERS_PER_ARRAY))
     last = F.least(F.col(name) + _NUMBERS_PER_ARRAY, count) - 1
     stretches = rows.withColumn(name, F.explode(firsts))
+    stretches = stretches.repartition(task_count(rows.sparkSession), *stretches.columns)
     return stretches.withColumn(name, F.explode(F.sequence(name, last)))
 
 
