@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.units import pool_name
-from crestcast.operators.skew import salted_join, select_folded
+from crestcast.operators.skew import KeptSample, salted_join, select_folded
 
 TASK_KEY = ["job_name", "task_name"]
 UNKNOWN_USER = "unknown"
@@ -24,23 +24,28 @@ def _measures(fold_copies: bool) -> list[str]:
 
 
 def instance_usage(
-    instances: DataFrame, sensors: DataFrame, fold_copies: bool = False
+    instances: DataFrame,
+    sensors: DataFrame,
+    fold_copies: bool = False,
+    samples: tuple[KeptSample, KeptSample] | None = None,
 ) -> DataFrame:
     """The instances that have both times, with their measurements. Unmeasured ones drop out."""
     complete = instances.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
     measurements = sensors.select("worker_name", *_measures(fold_copies))
+    of_instances, of_sensors = samples or (instances, None)
     return salted_join(
         complete,
         measurements,
         ["worker_name"],
         "inner",
-        left_sources=[instances],
+        left_sources=[of_instances],
+        right_source=of_sensors,
         fold_copies=fold_copies,
     )
 
 
 def instance_plans(
-    rows: DataFrame, plans: DataFrame, *sources: DataFrame, fold_copies: bool = False
+    rows: DataFrame, plans: DataFrame, *sources: DataFrame | KeptSample, fold_copies: bool = False
 ) -> DataFrame:
     """Add its task's ``plans``, or nulls, to each row of a salted join of the ``sources``."""
     return salted_join(
@@ -63,8 +68,10 @@ def gpu_runs(
 ) -> DataFrame:
     """The measured instances with both times that reserved or used a GPU. Amounts keep nulls."""
     plans = tasks.select(*TASK_KEY, "plan_gpu", "gpu_type", *task_columns)
-    measured = instance_usage(instances, sensors, fold_copies)
-    planned = instance_plans(measured, plans, instances, sensors, fold_copies=fold_copies)
+    keys = ["worker_name", *TASK_KEY]
+    samples = KeptSample(instances, keys), KeptSample(sensors, keys)
+    measured = instance_usage(instances, sensors, fold_copies, samples)
+    planned = instance_plans(measured, plans, *samples, fold_copies=fold_copies)
     return select_folded(
         planned.where((F.col("plan_gpu") > 0) | (F.col("gpu_wrk_util") > 0)),
         *TASK_KEY,

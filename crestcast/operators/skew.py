@@ -6,14 +6,14 @@ it judges partitions by their compressed size, in which repeated rows barely sho
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crestcast.runtime import estimated_bytes, run_together, task_count
+from crestcast.runtime import estimated_bytes, materialize, run_together, task_count
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,18 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLED
     return crowded.select(*keys).collect()
 
 
+class KeptSample:
+    """A sample of some columns that is drawn when first needed, so several joins share one scan."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._source = rows.select(*columns)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The sampled rows."""
+        return materialize(self._source.sample(SAMPLED_ROWS, seed=0))
+
+
 def copies_of(rows: DataFrame) -> Column:
     """How many rows each row stands for: one, unless the frame is folded."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("long")
@@ -53,7 +65,8 @@ def salted_join(
     how: str,
     *,
     spread_by: Sequence[str] = (),
-    left_sources: Sequence[DataFrame] = (),
+    left_sources: Sequence[DataFrame | KeptSample] = (),
+    right_source: KeptSample | None = None,
     right_is_unique: bool = False,
     fold_copies: bool = False,
 ) -> DataFrame:
@@ -67,18 +80,25 @@ def salted_join(
     It is the result's last column, ``salt``, for a following join to spread by.
 
     Sampling a derived side would run its shuffles twice. To spare that, name ``left_sources`` with
-    much the same keys, or state that the ``right_is_unique``.
+    much the same keys, or state that the ``right_is_unique``. ``right_source`` must be a sample of
+    the right side itself.
 
     With ``fold_copies`` the result is folded: identical right rows are counted and joined once,
     instead of each being paired with every left row. That holds for every key, sampled or not, and
     happens within the shuffle that the join needs anyway.
     """
+
+    def crowded(source: DataFrame | KeptSample) -> list[Row]:
+        is_kept = isinstance(source, KeptSample)
+        return crowded_keys(source.rows, keys, 1.0) if is_kept else crowded_keys(source, keys)
+
     of_left = of_right = []
     if not _will_be_broadcast(_folded(right, keys) if fold_copies else right):
         lefts = list(left_sources) or [left]
-        rights = [] if right_is_unique else [right.dropna(subset=list(keys))]
-        found = run_together(left.sparkSession, partial(crowded_keys, keys=keys), lefts + rights)
-        of_left, of_right = list(chain(*found[: len(lefts)])), list(chain(*found[len(lefts) :]))
+        rights = [] if right_is_unique else [right_source or right]
+        found = run_together(left.sparkSession, crowded, lefts + rights)
+        of_left = list(chain(*found[: len(lefts)]))
+        of_right = [key for key in chain(*found[len(lefts) :]) if None not in tuple(key)]
 
     def join(rows: DataFrame, matches: DataFrame, on: list[str]) -> DataFrame:
         if not fold_copies:

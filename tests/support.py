@@ -87,11 +87,12 @@ def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
 def planned_as_if_crowded(spark: SparkSession) -> Iterator[None]:
     """Salt and fold the most repeated keys of every join, which a small sample would overlook."""
 
-    def most_repeated_keys(table, keys):
+    def most_repeated_keys(table, keys, fraction=None):
         repeats = table.groupBy(table.columns).count().orderBy(F.desc("count"), *keys)
         return repeats.select(keys).take(12)
 
-    with planned_as_if_large(spark), patch.object(skew, "crowded_keys", most_repeated_keys):
+    whole_tables = patch.multiple(skew, crowded_keys=most_repeated_keys, SAMPLED_ROWS=1.0)
+    with planned_as_if_large(spark), whole_tables:
         yield
 
 
