@@ -8,7 +8,7 @@ text's code length is an exact sum over its bytes. The language with the shortes
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -75,10 +75,15 @@ def _without_oldest(keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each learned language."""
+    """For each learned language, a row of node keys above a row of their counts."""
 
     order: int
-    trees: dict[str, ContextTree]
+    nodes: dict[str, np.ndarray]
+
+    @cached_property
+    def trees(self) -> dict[str, ContextTree]:
+        """The context trees. They are built where they are used, so only the counts travel."""
+        return {lang: ContextTree(*own) for lang, own in self.nodes.items()}
 
     def code_lengths(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The bits of each text under each language, and the number of bytes that they code."""
@@ -139,13 +144,15 @@ def fit_languages(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -
     nodes = nodes.groupBy("lang", "key").agg(F.sum("n").alias("n"))
     totals = broadcast_if_small(grams.groupBy("lang").agg(F.sum("n").alias("total")))
     nodes = nodes.join(totals, "lang").withColumn("band", value_band(F.col("n") / F.col("total")))
-    kept = _most_frequent(staged(nodes), max_nodes).select("lang", "key", "n").toArrow()
+    kept = _most_frequent(staged(nodes), max_nodes).select("lang", "key", "n")
+    packed = kept.groupBy("lang").applyInArrow(_packed, "lang string, pairs binary").collect()
+    pairs = {lang: np.frombuffer(own, "<i8").reshape(2, -1) for lang, own in sorted(packed)}
+    return LanguageModel(order, pairs)
+
 
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree(own["key"].to_numpy(), own["n"].to_numpy())
-    return LanguageModel(order, trees)
+def _packed(nodes: pa.Table) -> pa.Table:
+    pairs = np.array([nodes["key"].to_numpy(), nodes["n"].to_numpy()], "<i8")
+    return pa.table({"lang": nodes["lang"][:1], "pairs": [pairs.tobytes()]})
 
 
 def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
@@ -179,7 +186,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     a score of 0 and null bits.
     """
     shared = once_per_worker(docs.sparkSession, lambda: model)
-    names = np.array([*model.trees], object)
+    names = np.array([*model.nodes], object)
 
     def identify(texts: list[bytes], has_letter: list[bool | None]) -> tuple[Sequence, ...]:
         langs = np.full(len(texts), UNDETERMINED, object)

@@ -22,7 +22,6 @@ from crestcast.llm.texts import chunk_bounds, hash_spans
 # Slots of eight bytes: 4 MB to broadcast, and 32 MB in each worker.
 _FREQUENT_SLOTS = 1 << 19
 _CACHED_SLOTS = 1 << 22
-_SAMPLING_TASKS = 4
 
 _LENGTH_BITS = np.uint64(0xFFFF)
 
@@ -55,6 +54,18 @@ class LengthTable:
         hashes, stored = hashes[fits], lengths[fits].astype(np.uint64) + np.uint64(1)
         self.slots[self._slot_of(hashes)] = hashes & ~_LENGTH_BITS | stored
 
+    def vote(self, hashes: np.ndarray, lengths: np.ndarray, leads: np.ndarray) -> None:
+        """Let pre-tokens compete for the slots, so that each ends up with its most frequent one.
+
+        ``leads`` counts by how many uses each slot's holder is ahead of its rivals. A holder that
+        falls behind gives way (the majority vote of Boyer and Moore).
+        """
+        slots = self._slot_of(hashes)
+        np.add.at(leads, slots, np.where(self.get(hashes) < 0, -1, 1))
+        takes_over = leads[slots] < 0
+        self.put(hashes[takes_over], lengths[takes_over])
+        leads[slots[takes_over]] = 0
+
 
 class _PieceEncoder:
     """A SentencePiece model. It puts a space before any text, so pre-tokens go without theirs."""
@@ -150,7 +161,7 @@ def _cut_before_words(
     return data, starts, cuts[1:], first
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, sample_docs: int = 20_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, sample_docs: int = 4000) -> DataFrame:
     """Add ``n_tokens``, the length of the whole ``text`` as the tokenizer's own library encodes it.
 
     The tokenizer is a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file, anywhere that
@@ -177,29 +188,20 @@ def _read_tokenizer(spark: SparkSession, path: str) -> tuple[str, bytes]:
 
 
 def _frequent_lengths(docs: DataFrame, kind: str, content: bytes, sample_docs: int) -> LengthTable:
-    """A few tasks each send their most frequent pre-tokens, so a bounded number is collected."""
+    """Fill the table in one task, from a bounded sample. Only the finished table is collected."""
 
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, tallies = TokenCounter(kind, content, LengthTable(_FREQUENT_SLOTS)), []
-        for batch in filter(len, batches):
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, leads = LengthTable(_FREQUENT_SLOTS), np.zeros(_FREQUENT_SLOTS, np.int64)
+        counter = TokenCounter(kind, content, table)
+        for batch in batches:
             for start, end in chunk_bounds(pc.binary_length(batch["text"]).to_numpy()):
                 hashes, lengths, _ = counter.pre_tokens(batch["text"][start:end].to_pylist())
-                seen = [hashes.view(np.int64), lengths, np.ones_like(lengths)]
-                tallies.append(_most_frequent(pa.table(seen, ["hash", "length", "n"])))
-            tallies = [_most_frequent(pa.concat_tables(tallies))]
-        for tally in tallies:
-            yield from tally.to_batches()
+                table.vote(hashes, lengths, leads)
+        yield pa.record_batch({"slots": [table.slots.tobytes()]})
 
     texts = docs.select(text_or_empty().cast("binary").alias("text"))
     sample = texts.sample(min(sample_docs / max(texts.count(), 1), 1.0), seed=0)
-    schema = "hash long, length long, n long"
-    tally = sample.repartition(_SAMPLING_TASKS).mapInArrow(most_frequent, schema).toArrow()
-    rarest_first = _most_frequent(tally)[::-1]
-    table = LengthTable(_FREQUENT_SLOTS)
-    table.put(rarest_first["hash"].to_numpy().view(np.uint64), rarest_first["length"].to_numpy())
-    return table
-
-
-def _most_frequent(seen: pa.Table) -> pa.Table:
-    sums = seen.group_by(["hash", "length"], use_threads=False).aggregate([("n", "sum")])
-    return sums.rename_columns({"n_sum": "n"}).sort_by([("n", "descending")])[:_FREQUENT_SLOTS]
+    frequent = LengthTable(_FREQUENT_SLOTS)
+    for (slots,) in sample.repartition(1).mapInArrow(fill, "slots binary").collect():
+        frequent.slots = np.frombuffer(slots, np.uint64)
+    return frequent
