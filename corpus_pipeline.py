@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = spread(docs)
     model = fit_languages(docs)
-    if not model.trees:
+    if not model.nodes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(wrapped(docs, "text"), model)
     is_claimed = F.col("score") >= LEAST_LANGUAGE_SCORE
