@@ -85,7 +85,7 @@ def salted_join(
 
     With ``fold_copies`` the result is folded: identical right rows are counted and joined once,
     instead of each being paired with every left row. That holds for every key, sampled or not, and
-    happens within the shuffle that the join needs anyway.
+    costs a shuffled join no shuffle more.
     """
 
     def crowded(source: DataFrame | KeptSample) -> list[Row]:
@@ -93,7 +93,8 @@ def salted_join(
         return crowded_keys(source.rows, keys, 1.0) if is_kept else crowded_keys(source, keys)
 
     of_left = of_right = []
-    if not _will_be_broadcast(_folded(right, keys) if fold_copies else right):
+    is_broadcast = _will_be_broadcast(_folded(right) if fold_copies else right)
+    if not is_broadcast:
         lefts = list(left_sources) or [left]
         rights = [] if right_is_unique else [right_source or right]
         found = run_together(left.sparkSession, crowded, lefts + rights)
@@ -103,7 +104,9 @@ def salted_join(
     def join(rows: DataFrame, matches: DataFrame, on: list[str]) -> DataFrame:
         if not fold_copies:
             return rows.join(matches, on, how)
-        counted = _folded(matches, on).withColumnRenamed(COPIES, "n_matches")
+        # Without salt, a crowded key has to be counted before it is shuffled.
+        placed = matches if is_broadcast else matches.repartition(*on)
+        counted = _folded(placed).withColumnRenamed(COPIES, "n_matches")
         copies = copies_of(rows) * F.coalesce("n_matches", F.lit(1))
         return rows.join(counted, on, how).withColumn(COPIES, copies).drop("n_matches")
 
@@ -135,15 +138,14 @@ def salted_join(
     return kept.select(*kept.drop("salt", "matched").columns, "salt")
 
 
-def _folded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One of each row with its ``COPIES``, partitioned for a join on ``keys``."""
-    distinct = rows.repartition(*keys).groupBy(*rows.drop(COPIES).columns)
-    return distinct.agg(F.sum(copies_of(rows)).alias(COPIES))
+def _folded(rows: DataFrame) -> DataFrame:
+    """One of each row, with its ``COPIES``."""
+    return rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(copies_of(rows)).alias(COPIES))
 
 
 def _count_copies(rows: DataFrame, is_counted: Column) -> DataFrame:
     """Fold the chosen rows before they are repeated for every salt. No others are shuffled."""
-    counted = rows.where(is_counted).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    counted = _folded(rows.where(is_counted))
     return rows.where(~is_counted).withColumn(COPIES, copies_of(rows)).unionByName(counted)
 
 
