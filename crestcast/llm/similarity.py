@@ -1,9 +1,10 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal shingle sets become one *node*.
-2. An LSH forest (see ``forest``) names the branches that each node shares with others.
-3. Nodes are packed into bounded *blocks* by their largest branch, so that a family of near copies
-   travels together. Two blocks that meet in a branch form a *tile*.
+2. An LSH forest (see ``forest``) names the branches that each node shares with others. A
+   crowded branch, as a common passage makes, is split without loss by its nodes' rarest shingles.
+3. Nodes are packed into bounded *blocks* by the largest branch near them, so that a family of near
+   copies travels together. Two blocks that meet in a branch form a *tile*.
 4. A task verifies a tile exactly. Each pair of nodes lies in one tile at most, so the task need
    only report link counts and a spanning forest, never the pairs.
 5. The forests of all tiles are merged into classes.
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestcast.llm import minhash
@@ -32,7 +33,7 @@ from crestcast.llm.frames import (
 )
 from crestcast.llm.texts import chunk_bounds, run_starts
 from crestcast.operators.skew import salted_join
-from crestcast.runtime import task_count
+from crestcast.runtime import broadcast_if_small, key_filter, task_count
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -42,6 +43,9 @@ TARGET_RECALL = 0.99999
 BLOCK_SHINGLES = 1 << 18
 BLOCK_NODES = 512
 
+# Beyond about eight blocks, counting the shingles of a branch costs less than verifying its tiles.
+CROWDED_NODES = 4096
+
 _ROWS_SHINGLED_TOGETHER = 128
 
 _with_unique = partial(salted_join, right_is_unique=True)
@@ -114,8 +118,9 @@ def _document_classes(
     )
 
     leaves = staged(forest.branches(sets, forest.adapted_depth(sets, threshold, target_recall)))
-    blocks = staged(_blocks(leaves, sets))
     texts = docs.select(document_key().alias("node"), text_or_empty().cast("binary").alias("text"))
+    leaves = _split_crowded(leaves, texts, threshold, shingle_words)
+    blocks = staged(_blocks(leaves, sets))
     found = staged(_verify(_tiles(leaves, blocks), blocks, texts, threshold, shingle_words))
 
     results = _with_unique(members, _classes(sets, found), ["set_hash"], "inner")
@@ -128,34 +133,77 @@ def _sketches(texts: list[bytes], shingle_words: int, n_hashes: int) -> tuple[Se
     return [xxhash.xxh3_128_hexdigest(own) for own in sets], [len(own) for own in sets], signatures
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return key_filter(nodes, ["node"])(texts).dropDuplicates(["node"])
+
+
+def _split_crowded(
+    leaves: DataFrame, texts: DataFrame, threshold: float, shingle_words: int
+) -> DataFrame:
+    """Replace the crowded branches by one for each of the rarest shingles of their nodes.
+
+    A linked node lacks at most a share ``1 - threshold`` of another's shingles, so the two meet
+    among that many of their rarest, plus one. A common passage is then no longer a reason to meet.
+    """
+    sizes = leaves.groupBy("branch").count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > CROWDED_NODES).select("branch"))
+    if crowded.isEmpty():
+        return leaves
+
+    def shingled(some_texts: list[bytes]) -> list[list[np.ndarray]]:
+        return [[own.view(np.int64) for own in minhash.shingle_sets(some_texts, shingle_words)]]
+
+    nodes = _texts_of(leaves.join(crowded, "branch", "left_semi"), texts)
+    nodes = nodes.select("node", per_text(shingled, "shingles array<long>").alias("set"))
+    size, shingle = F.size("set.shingles").alias("size"), F.explode("set.shingles").alias("branch")
+    held = staged(nodes.select("node", size, shingle))
+    counted = _with_unique(held, held.groupBy("branch").count(), ["branch"], "inner")
+    rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "branch"))
+    is_rare = F.col("rarity") <= F.col("size") - F.floor(F.col("size") * threshold) + 1
+    rarest = counted.withColumn("rarity", rarity).where(is_rare & (F.col("count") > 1))
+    return staged(
+        leaves.join(crowded, "branch", "left_anti").unionByName(rarest.select(*leaves.columns))
+    )
+
+
 def _blocks(leaves: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``block`` of each node that shares a branch."""
+    """The ``block`` of each node that shares a branch.
+
+    A node's ``home`` is its largest branch, and its ``region`` the largest home that it meets. The
+    homes of a region are cut or gathered into full blocks, as every block more costs its partners a
+    copy of their texts.
+    """
     sizes = leaves.groupBy("branch").count().where(F.col("count") > 1)
-    largest = F.max(F.struct("count", "branch"))["branch"].alias("home")
+    largest = F.max(F.struct("count", "branch")).alias("home")
     homes = _with_unique(leaves, sizes, ["branch"], "inner").groupBy("node").agg(largest)
     share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES)).alias("share")
     homes = staged(homes.join(sets.select("node", "n_rows", share), "node"))
-    n_blocks = homes.groupBy("home").agg(F.ceil(F.sum("share")).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("n_blocks"))).alias("block")
-    return _with_unique(homes, n_blocks, ["home"], "inner").select("node", "n_rows", block)
+
+    met = leaves.join(homes, "node").groupBy("branch").agg(F.max("home").alias("met"))
+    region = F.max("met")["branch"].alias("region")
+    regions = _with_unique(leaves, met, ["branch"], "inner").groupBy("node").agg(region)
+    placed = staged(regions.join(homes, "node"))
+
+    n_blocks = placed.groupBy("region").agg(F.ceil(F.sum("share")).alias("n_blocks"))
+    piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.count") * F.col("share")))
+    block = F.xxhash64("region", F.pmod(F.xxhash64("home", piece), F.col("n_blocks")))
+    sized = _with_unique(placed, n_blocks, ["region"], "inner")
+    return sized.select("node", "n_rows", block.alias("block"))
 
 
 def _tiles(leaves: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each ``block`` with its ``partners``: itself and the blocks that it meets in a branch."""
+    """Each ``block`` with every ``partner``: itself and the blocks that it meets in a branch."""
     present = staged(leaves.join(blocks, "node").select("branch", "block").distinct())
     others = present.withColumnRenamed("block", "partner")
-    met = salted_join(
-        present, others, ["branch"], "inner", spread_by=["block"], right_is_unique=True
-    )
-    return met.groupBy("block").agg(F.collect_set("partner").alias("partners"))
+    met = salted_join(present, others, ["branch"], "inner", spread_by=["block"])
+    return met.select("block", "partner").distinct()
 
 
 def _verify(
     tiles: DataFrame, blocks: DataFrame, texts: DataFrame, threshold: float, shingle_words: int
 ) -> DataFrame:
     """For each linked ``node`` of each tile, the rows it links to there and its ``root`` there."""
-    sent = texts.join(blocks.join(tiles, "block"), "node").dropDuplicates(["node"])
-    sent = sent.withColumn("partner", F.explode("partners")).select(
+    sent = _texts_of(blocks, texts).join(blocks.join(tiles, "block"), "node").select(
         F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
         (F.col("block") <= F.col("partner")).alias("is_left"),
         (F.col("block") >= F.col("partner")).alias("is_right"),

@@ -56,7 +56,9 @@ def test_a_similarity_of_exactly_the_threshold_is_a_link(spark):
     ]
 
 
-def test_families_chains_and_boilerplate_over_many_tiles(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize("crowded", [10, 4096])
+def test_families_chains_and_boilerplate_over_many_tiles(spark, as_if_large, monkeypatch, crowded):
+    monkeypatch.setattr(similarity, "CROWDED_NODES", crowded)
     monkeypatch.setattr(similarity, "BLOCK_NODES", 25)
     family = [edited(prose("family", 150), no, no % 4) for no in range(160)]
     chain = [" ".join(prose("chain", 600).split()[at : at + 100]) for at in range(0, 400, 8)]
@@ -67,6 +69,23 @@ def test_families_chains_and_boilerplate_over_many_tiles(spark, as_if_large, mon
     assert_like_brute_force(spark, list(enumerate(texts)))
 
 
+def test_documents_that_share_only_a_common_passage_are_not_compared(spark, monkeypatch):
+    notice, verify, n_verified = prose("notice", 70), similarity._verify, []
+
+    def measured(tiles, blocks, *others):
+        n_verified.append(blocks.count())
+        return verify(tiles, blocks, *others)
+
+    monkeypatch.setattr(similarity, "CROWDED_NODES", 1)
+    monkeypatch.setattr(similarity, "_verify", measured)
+    own_words = [" ".join(f"w{no}x{i}" for i in range(30)) for no in range(3000)]
+    rows = [
+        (no, f"{notice} {words}") for no, words in enumerate([*own_words, f"{own_words[7]} too"])
+    ]
+    linked = find_near_duplicates(documents(spark, rows)).where("n_links > 0")
+    assert listed(linked, "doc_id", "class_id") == [(7, 7), (3000, 7)] and n_verified == [2]
+
+
 def test_odd_rows(spark):
     assert_like_brute_force(spark, odd_rows())
 
