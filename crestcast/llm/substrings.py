@@ -13,7 +13,7 @@ its *anchor* is the least hash among its shorter substrings. Equal windows have
    earliest is reported. Every other window of those runs is a repeat.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -33,7 +33,16 @@ from crestcast.llm.frames import (
     whole_groups,
     wrapped,
 )
-from crestcast.llm.texts import Block, blocks, chain_hashes, merge_spans, mix, ranges, run_starts
+from crestcast.llm.texts import (
+    Block,
+    blocks,
+    chain_hashes,
+    eight_bytes_at,
+    merge_spans,
+    mix,
+    ranges,
+    run_starts,
+)
 from crestcast.operators.skew import SAMPLED_ROWS, crowded_keys
 from crestcast.runtime import broadcast_if_small, task_count
 
@@ -61,7 +70,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
     """
     if not 1 <= min_bytes <= LONGEST_PREFIX:
         raise ValueError(f"min_bytes must lie between 1 and {LONGEST_PREFIX}")
-    first_length, *finer_lengths = sorted({max(round(min_bytes * s), 1) for s in _ANCHOR_SHARES})
+    first_length, *finer_lengths = _anchor_lengths(min_bytes)
     texts = docs.select(document_key(), text_or_empty().cast("binary").alias("bytes"))
 
     suspects = staged(_suspect_runs(texts, first_length, min_bytes))
@@ -84,6 +93,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
     )
 
 
+def _anchor_lengths(width: int) -> list[int]:
+    return [max(round(width * share), 1) for share in _ANCHOR_SHARES]
+
+
 def _suspect_runs(texts: DataFrame, anchor_length: int, width: int) -> DataFrame:
     """For each document, the runs whose anchor occurs more than once.
 
@@ -108,10 +121,7 @@ def _anchored_runs(anchor_length: int, width: int) -> Column:
     """The runs of ``bytes`` as ranges of window starts, and whether the anchor recurs within."""
 
     def find(texts: pa.Array) -> pa.Array:
-        found = [np.empty((5, 0), np.int64)]
-        for block in blocks(texts.to_pylist(), width, _BLOCK_BYTES):
-            found.append(_runs_in_block(block, anchor_length, width))
-        text_no, anchor, start, end, recurs = np.concatenate(found, axis=1)
+        text_no, anchor, start, end, recurs = _runs_in(texts.to_pylist(), anchor_length, width)
         runs = pa.StructArray.from_arrays(
             [anchor, start.astype(np.int32), end.astype(np.int32), recurs.astype(bool)],
             ["anchor", "start", "end", "recurs"],
@@ -122,9 +132,14 @@ def _anchored_runs(anchor_length: int, width: int) -> Column:
     return F.arrow_udf(find, schema).asNondeterministic()("bytes")
 
 
-def _over_widths(values: np.ndarray, width: int, combine) -> np.ndarray:
-    """Combine each ``width`` consecutive values, by doubling the width that is covered."""
-    covered = 1
+def _runs_in(texts: Sequence[bytes], anchor_length: int, width: int) -> np.ndarray:
+    """Five rows: each run's text, anchor, first and last start plus one, and whether it recurs."""
+    found = (_runs_in_block(b, anchor_length, width) for b in blocks(texts, width, _BLOCK_BYTES))
+    return np.concatenate([np.empty((5, 0), np.int64), *found], axis=1)
+
+
+def _over_widths(values: np.ndarray, covered: int, width: int, combine: Callable) -> np.ndarray:
+    """Extend values that each cover ``covered`` positions to ``width`` positions, by doubling."""
     while step := min(covered, width - covered):
         values, covered = combine(values[:-step], values[step:]), covered + step
     return values
@@ -132,11 +147,12 @@ def _over_widths(values: np.ndarray, width: int, combine) -> np.ndarray:
 
 def _runs_in_block(block: Block, anchor_length: int, width: int) -> np.ndarray:
     choices = width - anchor_length + 1
-    codes = np.frombuffer(block.data, np.uint8).astype(np.uint64)
-    hashes = mix(_over_widths(codes, anchor_length, chain_hashes))
+    covered = min(anchor_length, 8)
+    codes = eight_bytes_at(block.data)[:-covered] << np.uint64(64 - 8 * covered)
+    hashes = mix(_over_widths(codes, covered, anchor_length, chain_hashes))
     # With its position in the low bits, the least hash of a window also tells where it is.
     placed = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-    least = _over_widths(placed, choices, np.minimum)
+    least = _over_widths(placed, 1, choices, np.minimum)
 
     starts = np.union1d(run_starts(least), block.bounds[:-1])
     parts = np.searchsorted(block.bounds, starts, "right") - 1
@@ -188,21 +204,39 @@ def _first_occurrences(runs: DataFrame, width: int) -> DataFrame:
 
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in whole_groups(batches, "anchor", COLLECTION_RUNS):
-            # With its copies gone, a run may be the only one left of its anchor.
-            sizes = np.diff(run_starts(collection["anchor"].to_numpy()), append=len(collection))
-            has_rival = np.repeat(sizes > 1, sizes) | collection["recurs"].to_numpy(False)
-            alone = collection.filter(~has_rival)
-            starts = alone["offset"].to_numpy()
-            ends = starts + pc.binary_length(alone["bytes"]).to_numpy() - width + 1
-            yield _as_bounds(alone["doc_key"], starts, ends)
-            if has_rival.any():
-                yield _firsts_in_collection(collection.filter(has_rival), width, folder)
+            yield from _settle(collection, width, folder)
 
     dealt = runs.repartition(task_count(runs.sparkSession), "anchor").sortWithinPartitions("anchor")
     schema = runs.select("doc_key", F.array("offset").alias("bounds")).schema
     return dealt.mapInArrow(sort_collections, schema.toNullable())
 
 
+def _settle(runs: pa.RecordBatch, width: int, folder: str | None) -> Iterator[pa.RecordBatch]:
+    """Sort the stretches of a collection that may hold a repeat. All other windows are firsts.
+
+    Runs often meet under an anchor without sharing a whole window. A longer anchor that occurs only
+    once shows that, at a thirtieth of the cost of sorting.
+    """
+    texts, offsets = runs["bytes"].to_pylist(), runs["offset"].to_numpy()
+    run_nos, anchors, starts, ends, recurs = _runs_in(texts, _anchor_lengths(width)[1], width)
+    _, anchor_of, n_uses = np.unique(anchors, return_inverse=True, return_counts=True)
+    is_suspect = (n_uses[anchor_of] > 1) | (recurs > 0)
+    n_starts = pc.binary_length(runs["bytes"]).to_numpy().astype(np.int64) - width + 1
+    low, high = n_starts.copy(), np.zeros_like(n_starts)
+    np.minimum.at(low, run_nos[is_suspect], starts[is_suspect])
+    np.maximum.at(high, run_nos[is_suspect], ends[is_suspect])
+
+    for start, end in ((0, low), (np.maximum(low, high), n_starts)):
+        yield _as_bounds(runs["doc_key"], offsets + start, offsets + end).filter(start < end)
+    if len(left := np.flatnonzero(low < high)):
+        stretches = {
+            "doc_key": runs["doc_key"].take(left),
+            "offset": (offsets + low)[left],
+            "bytes": [texts[no][low[no] : high[no] + width - 1] for no in left],
+        }
+        yield _firsts_in_collection(pa.record_batch(stretches), width, folder)
+
+
 def _firsts_in_collection(runs: pa.RecordBatch, width: int, folder: str | None) -> pa.RecordBatch:
     # Runs of one document never share a window start, so the order of the runs orders all starts.
     places = pa.Table.from_struct_array(runs["doc_key"]).append_column("offset", runs["offset"])
