@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crestcast.runtime import estimated_bytes, materialize, run_together, task_count
+from crestcast.runtime import estimated_bytes, in_fewer_tasks, materialize, run_together, task_count
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLED
     There cannot be more than two such keys per task, which bounds the list.
     """
     sample = rows.select(*keys).sample(fraction, seed=0)
-    counts = sample.groupBy(*keys).agg(F.count("*").alias("n_sampled"))
+    counts = in_fewer_tasks(sample.groupBy(*keys).agg(F.count("*").alias("n_sampled")))
     half_a_task = counts.agg(F.sum("n_sampled") / task_count(rows.sparkSession) / 2).scalar()
     crowded = counts.where(F.col("n_sampled") > F.greatest(half_a_task, F.lit(1)))
     return crowded.select(*keys).collect()

@@ -23,6 +23,8 @@ _SIZED_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Beyond this, tracking a shuffle's blocks costs more than letting its tasks spill.
 _MOST_SIZED_PARTITIONS = 100_000
 
+_PARTITIONS_PER_LIGHT_TASK = 16
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -126,6 +128,16 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions or 0), spark.sparkContext.defaultParallelism)
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Finish a table that is a small fraction of the input, such as its ids, in fewer tasks.
+
+    Shuffles are sized for the input itself, and would leave such a table in countless tiny parts.
+    """
+    spark = rows.sparkSession
+    n_tasks = task_count(spark) // _PARTITIONS_PER_LIGHT_TASK
+    return rows.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
