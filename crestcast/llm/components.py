@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.llm.frames import staged
+from crestcast.llm.frames import staged_narrow
 from crestcast.operators.relations import rows_of
 from crestcast.operators.skew import salted_join
+from crestcast.runtime import in_fewer_tasks
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,9 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = staged(oriented.where(F.col("node") != F.col("root")).distinct())
+    edges = staged_narrow(oriented.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = staged(_small_star(staged(_large_star(edges))))
+        edges = staged_narrow(_small_star(staged_narrow(_large_star(edges))))
     return edges
 
 
@@ -26,7 +27,7 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two roots, or has one and is one."""
     roles = edges.select(rows_of({"end": F.col("node"), "up": 1}, {"end": F.col("root"), "up": 0}))
     counts = roles.groupBy("end").agg(F.sum("up").alias("n_up"), F.count("*").alias("n"))
-    return counts.where((F.col("n_up") > 0) & (F.col("n") > 1)).count() == 0
+    return in_fewer_tasks(counts).where((F.col("n_up") > 0) & (F.col("n") > 1)).count() == 0
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from crestcast.llm.texts import chunk_bounds
-from crestcast.runtime import checkpoint_root, configured
+from crestcast.runtime import checkpoint_root, configured, in_fewer_tasks
 from crestcast.sources.storage import output_folder
 
 Value = TypeVar("Value")
@@ -36,6 +36,11 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def staged_narrow(rows: DataFrame) -> DataFrame:
+    """``staged`` for a table of ids and counts, which needs far fewer files than the texts."""
+    return staged(in_fewer_tasks(rows))
+
+
 def mounted_scratch(spark: SparkSession) -> str | None:
     """The shared scratch folder as a path that tasks can open, unless it is a remote store."""
     location = urlparse(checkpoint_root(spark))

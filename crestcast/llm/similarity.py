@@ -26,6 +26,7 @@ from crestcast.llm.frames import (
     document_key,
     per_text,
     staged,
+    staged_narrow,
     text_or_empty,
     unwrapped,
     whole_groups,
@@ -33,7 +34,7 @@ from crestcast.llm.frames import (
 )
 from crestcast.llm.texts import chunk_bounds, run_starts
 from crestcast.operators.skew import salted_join
-from crestcast.runtime import broadcast_if_small, key_filter, task_count
+from crestcast.runtime import broadcast_if_small, in_fewer_tasks, task_count
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -117,10 +118,11 @@ def _document_classes(
         )
     )
 
-    leaves = staged(forest.branches(sets, forest.adapted_depth(sets, threshold, target_recall)))
+    depth = forest.adapted_depth(sets, threshold, target_recall)
+    leaves = staged_narrow(forest.branches(sets, depth))
     texts = docs.select(document_key().alias("node"), text_or_empty().cast("binary").alias("text"))
     leaves = _split_crowded(leaves, texts, threshold, shingle_words)
-    blocks = staged(_blocks(leaves, sets))
+    blocks = staged_narrow(_blocks(leaves, sets))
     found = staged(_verify(_tiles(leaves, blocks), blocks, texts, threshold, shingle_words))
 
     results = _with_unique(members, _classes(sets, found), ["set_hash"], "inner")
@@ -134,7 +136,8 @@ def _sketches(texts: list[bytes], shingle_words: int, n_hashes: int) -> tuple[Se
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    return key_filter(nodes, ["node"])(texts).dropDuplicates(["node"])
+    wanted = broadcast_if_small(nodes.select("node"))
+    return texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _split_crowded(
@@ -145,7 +148,7 @@ def _split_crowded(
     A linked node lacks at most a share ``1 - threshold`` of another's shingles, so the two meet
     among that many of their rarest, plus one. A common passage is then no longer a reason to meet.
     """
-    sizes = leaves.groupBy("branch").count()
+    sizes = in_fewer_tasks(leaves.groupBy("branch").count())
     crowded = broadcast_if_small(sizes.where(F.col("count") > CROWDED_NODES).select("branch"))
     if crowded.isEmpty():
         return leaves
@@ -153,7 +156,7 @@ def _split_crowded(
     def shingled(some_texts: list[bytes]) -> list[list[np.ndarray]]:
         return [[own.view(np.int64) for own in minhash.shingle_sets(some_texts, shingle_words)]]
 
-    nodes = _texts_of(leaves.join(crowded, "branch", "left_semi"), texts)
+    nodes = _texts_of(leaves.join(crowded, "branch", "left_semi").select("node").distinct(), texts)
     nodes = nodes.select("node", per_text(shingled, "shingles array<long>").alias("set"))
     size, shingle = F.size("set.shingles").alias("size"), F.explode("set.shingles").alias("branch")
     held = staged(nodes.select("node", size, shingle))
@@ -177,12 +180,12 @@ def _blocks(leaves: DataFrame, sets: DataFrame) -> DataFrame:
     largest = F.max(F.struct("count", "branch")).alias("home")
     homes = _with_unique(leaves, sizes, ["branch"], "inner").groupBy("node").agg(largest)
     share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES)).alias("share")
-    homes = staged(homes.join(sets.select("node", "n_rows", share), "node"))
+    homes = staged_narrow(homes.join(sets.select("node", "n_rows", share), "node"))
 
     met = leaves.join(homes, "node").groupBy("branch").agg(F.max("home").alias("met"))
     region = F.max("met")["branch"].alias("region")
     regions = _with_unique(leaves, met, ["branch"], "inner").groupBy("node").agg(region)
-    placed = staged(regions.join(homes, "node"))
+    placed = staged_narrow(regions.join(homes, "node"))
 
     n_blocks = placed.groupBy("region").agg(F.ceil(F.sum("share")).alias("n_blocks"))
     piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.count") * F.col("share")))
@@ -193,7 +196,7 @@ def _blocks(leaves: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _tiles(leaves: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each ``block`` with every ``partner``: itself and the blocks that it meets in a branch."""
-    present = staged(leaves.join(blocks, "node").select("branch", "block").distinct())
+    present = staged_narrow(leaves.join(blocks, "node").select("branch", "block").distinct())
     others = present.withColumnRenamed("block", "partner")
     met = salted_join(present, others, ["branch"], "inner", spread_by=["block"])
     return met.select("block", "partner").distinct()
@@ -258,7 +261,7 @@ def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
     outside = found.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
     joined = sets.join(roots, "node", "left").join(outside, "node", "left")
     n_links = (F.col("n_rows") - 1 + F.coalesce("n_outside", F.lit(0))).alias("n_links")
-    classed = staged(
+    classed = staged_narrow(
         joined.select("set_hash", "n_rows", F.coalesce("root", "node").alias("root"), n_links)
     )
     sizes = classed.groupBy("root").agg(F.sum("n_rows").alias("class_size"))
