@@ -12,11 +12,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestcast.llm.frames import staged, unwrapped, wrapped
+from crestcast.llm.frames import staged, staged_narrow, unwrapped, wrapped
 from crestcast.operators.relations import rows_of
 from crestcast.operators.running import before_row
 from crestcast.operators.skew import salted_join
-from crestcast.runtime import task_count
+from crestcast.runtime import in_fewer_tasks, task_count
 
 _BANDS_PER_TASK = 8
 
@@ -50,21 +50,22 @@ def assign_shards(
     rows = staged(wrapped(docs, "doc_id", F.monotonically_increasing_id().alias("row_no")))
     per_shard, n_larger = divmod(rows.count(), n_shards)
     capacities = [per_shard + (shard < n_larger) for shard in range(n_shards)]
-    nodes = staged(
+    nodes = staged_narrow(
         rows.dropna(subset=["doc_id"]).groupBy("doc_id").agg(F.min("row_no").alias("row_no"))
     )
-    edges = staged(_undirected_edges(links, nodes))
+    edges = staged_narrow(_undirected_edges(links, nodes))
 
     linked = edges.select("doc_id").distinct().withColumn("draw", F.xxhash64("doc_id"))
     dealt = (F.col("rank") % n_shards).cast("int").alias("shard")
-    placed = staged(_ranked(linked, [], [], "doc_id").select("doc_id", dealt))
+    placed = staged_narrow(_ranked(linked, [], [], "doc_id").select("doc_id", dealt))
     placed = _propagate(placed, edges, capacities, max_rounds)
 
     known = nodes.join(placed, "doc_id", "left").withColumn("draw", F.xxhash64("doc_id"))
     everyone = rows.select("row_no").join(known.drop("doc_id"), "row_no", "left")
     everyone = everyone.withColumn("draw", F.coalesce("draw", F.xxhash64("row_no", F.lit(0))))
-    filled = _fill(staged(everyone), _room(placed, capacities))
-    slots = _ranked(staged(filled.withColumn("draw", F.xxhash64("draw"))), ["shard"], [], "row_no")
+    filled = _fill(staged_narrow(everyone), _room(placed, capacities))
+    redrawn = staged_narrow(filled.withColumn("draw", F.xxhash64("draw")))
+    slots = _ranked(redrawn, ["shard"], [], "row_no")
     return unwrapped(rows.join(slots, "row_no"), shard=F.col("shard"), slot=F.col("rank"))
 
 
@@ -80,7 +81,7 @@ def write_shards(sharded: DataFrame, path: str, rows_per_part: int = 100_000) ->
 
 def _undirected_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     edges = links.select("doc_id", "neighbour").where(F.col("doc_id") != F.col("neighbour"))
-    edges = sources = staged(edges)
+    edges = sources = staged_narrow(edges)
     for end in ("doc_id", "neighbour"):
         ids = nodes.select(F.col("doc_id").alias(end))
         edges = salted_join(
@@ -96,16 +97,16 @@ def _propagate(
 ) -> DataFrame:
     was_idle = False
     for round_no in range(max_rounds):
-        wishes = staged(_wishes(placed, edges, follow_smaller_ids=round_no % 2 == 0))
+        wishes = staged_narrow(_wishes(placed, edges, follow_smaller_ids=round_no % 2 == 0))
         if wishes.isEmpty():
             break
-        moves = staged(_granted(wishes.where(F.col("loss") < 0), _room(placed, capacities)))
+        moves = staged_narrow(_granted(wishes.where(F.col("loss") < 0), _room(placed, capacities)))
         is_idle = moves.isEmpty()
         if is_idle and was_idle:
             break
         was_idle = is_idle
         moved = placed.join(moves, "doc_id", "left")
-        placed = staged(moved.select("doc_id", F.coalesce("target", "shard").alias("shard")))
+        placed = staged_narrow(moved.select("doc_id", F.coalesce("target", "shard").alias("shard")))
     return placed
 
 
@@ -148,7 +149,7 @@ def _granted(wishes: DataFrame, room: Sequence[int]) -> DataFrame:
 
 
 def _room(placed: DataFrame, capacities: Sequence[int]) -> list[int]:
-    sizes = dict(placed.groupBy("shard").count().collect())
+    sizes = dict(in_fewer_tasks(placed.groupBy("shard").count()).collect())
     return [capacity - sizes.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
