@@ -201,9 +201,9 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         .join(drawn, "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
-        .repartition(task_count(docs.sparkSession), "text")
         .groupBy("text")
         .agg((F.max("toxic") > 0).alias("toxic"))
+        .repartition(task_count(docs.sparkSession), F.xxhash64("text"))
     )
 
 
