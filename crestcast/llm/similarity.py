@@ -119,7 +119,7 @@ def _document_classes(
     )
 
     depth = forest.adapted_depth(sets, threshold, target_recall)
-    leaves = staged_narrow(forest.branches(sets, depth))
+    leaves = staged(forest.branches(sets, depth))
     texts = docs.select(document_key().alias("node"), text_or_empty().cast("binary").alias("text"))
     leaves = _split_crowded(leaves, texts, threshold, shingle_words)
     blocks = staged_narrow(_blocks(leaves, sets))
