@@ -61,6 +61,12 @@ def signatures(sets: Sequence[np.ndarray], n_hashes: int) -> np.ndarray:
     return (mix(least.T.astype(np.uint64)) >> 48).astype("<u2", order="C")
 
 
+def jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    """The exact similarity of two sets that are not both empty."""
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared / (len(one) + len(other) - shared)
+
+
 def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The exact number of members that each left set shares with each right set."""
     if len(left) * len(right) <= 4:

@@ -3,11 +3,14 @@
 1. Documents with equal shingle sets become one *node*.
 2. An LSH forest (see ``forest``) names the branches that each node shares with others. A
    crowded branch, as a common passage makes, is split without loss by its nodes' rarest shingles.
-3. Nodes are packed into bounded *blocks* by the largest branch near them, so that a family of near
-   copies travels together. Two blocks that meet in a branch form a *tile*.
-4. A task verifies a tile exactly. Each pair of nodes lies in one tile at most, so the task need
+3. Nodes gather in *regions* by the largest branch near them, so that near copies travel together.
+   In a large region each is compared with one *pivot*. Those close to it are a *family*, whose
+   links among themselves follow without comparing them.
+4. Nodes are packed into bounded *blocks*. Two blocks that meet in a branch form a *tile*, unless
+   they belong to one family.
+5. A task verifies a tile exactly. Each pair of nodes lies in one tile at most, so the task need
    only report link counts and a spanning forest, never the pairs.
-5. The forests of all tiles are merged into classes.
+6. The families and the forests of all tiles are merged into classes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -47,6 +50,11 @@ BLOCK_NODES = 512
 # Beyond about eight blocks, counting the shingles of a branch costs less than verifying its tiles.
 CROWDED_NODES = 4096
 
+# Beyond this many blocks, comparing a region with its pivot costs less than verifying its tiles.
+FAMILY_BLOCKS = 4
+
+_NO_FAMILY = 0
+_ROUNDING_MARGIN = 1e-9
 _ROWS_SHINGLED_TOGETHER = 128
 
 _with_unique = partial(salted_join, right_is_unique=True)
@@ -71,10 +79,12 @@ def find_near_duplicates(
     are linked to each other and get the same result. A class in which every id is null has a null
     id.
 
-    Copies cost nothing, however many. Counting the links among *different* texts of one family
-    takes time in the square of its size, which is spread over tiles of bounded size.
+    Copies cost nothing, however many. Near copies within half the allowed distance of their pivot
+    cost one comparison each: Jaccard distance obeys the triangle inequality, so all are linked.
+    Looser ones are counted pair by pair, in tiles of bounded size.
     """
-    classes = _document_classes(docs, threshold, shingle_words, target_recall, forest)
+    closeness = (1 + threshold) / 2 + _ROUNDING_MARGIN
+    classes = _document_classes(docs, threshold, closeness, shingle_words, target_recall, forest)
     first = F.coalesce("root", "doc_key")
     return unwrapped(
         wrapped(docs, document_key()).join(classes, "doc_key", "left"),
@@ -92,17 +102,28 @@ def drop_near_duplicates(
     target_recall: float = TARGET_RECALL,
     forest: Forest = Forest(),
 ) -> DataFrame:
-    """Keep one row of each class of ``find_near_duplicates``: its earliest document, once."""
-    classes = _document_classes(docs, threshold, shingle_words, target_recall, forest)
+    """Keep one row of each class of ``find_near_duplicates``: its earliest document, once.
+
+    No link is counted here, so no two texts that are linked to the same pivot are compared.
+    """
+    classes = _document_classes(docs, threshold, threshold, shingle_words, target_recall, forest)
     later = classes.where(F.col("root") != F.col("doc_key"))
     once = wrapped(docs, document_key()).dropDuplicates(["doc_key"])
     return unwrapped(once.join(later, "doc_key", "left").where(F.col("root").isNull()))
 
 
 def _document_classes(
-    docs: DataFrame, threshold: float, shingle_words: int, target_recall: float, forest: Forest
+    docs: DataFrame,
+    threshold: float,
+    closeness: float,
+    shingle_words: int,
+    target_recall: float,
+    forest: Forest,
 ) -> DataFrame:
-    """The ``root``, ``class_size`` and ``n_links`` of each ``doc_key`` that has a word."""
+    """The ``root``, ``class_size`` and ``n_links`` of each ``doc_key`` that has a word.
+
+    Texts with a similarity of ``closeness`` to the same pivot count as linked to each other.
+    """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
     sketch = partial(_sketches, shingle_words=shingle_words, n_hashes=forest.n_hashes)
@@ -122,8 +143,10 @@ def _document_classes(
     leaves = staged(forest.branches(sets, depth))
     texts = docs.select(document_key().alias("node"), text_or_empty().cast("binary").alias("text"))
     leaves = _split_crowded(leaves, texts, threshold, shingle_words)
-    blocks = staged_narrow(_blocks(leaves, sets))
-    found = staged(_verify(_tiles(leaves, blocks), blocks, texts, threshold, shingle_words))
+    placed = _with_pivots(_regions(leaves, sets), texts, closeness, shingle_words)
+    blocks = staged_narrow(_blocks(placed))
+    verified = staged(_verify(_tiles(leaves, blocks), blocks, texts, threshold, shingle_words))
+    found = verified.unionByName(_links_in_families(blocks))
 
     results = _with_unique(members, _classes(sets, found), ["set_hash"], "inner")
     return results.select("doc_key", "root", "class_size", "n_links").distinct()
@@ -169,37 +192,98 @@ def _split_crowded(
     )
 
 
-def _blocks(leaves: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``block`` of each node that shares a branch.
+def _regions(leaves: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``region`` of each node that shares a branch, and the ``share`` of a block that it fills.
 
-    A node's ``home`` is its largest branch, and its ``region`` the largest home that it meets. The
-    homes of a region are cut or gathered into full blocks, as every block more costs its partners a
-    copy of their texts.
+    A node's ``home`` is its largest branch, and its ``region`` the largest home that it meets. Its
+    ``company`` is the size of all its branches together.
     """
     sizes = leaves.groupBy("branch").count().where(F.col("count") > 1)
-    largest = F.max(F.struct("count", "branch")).alias("home")
-    homes = _with_unique(leaves, sizes, ["branch"], "inner").groupBy("node").agg(largest)
+    largest, company = F.max(F.struct("count", "branch")), F.sum("count")
+    homes = _with_unique(leaves, sizes, ["branch"], "inner").groupBy("node")
+    homes = homes.agg(largest.alias("home"), company.alias("company"))
     share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES)).alias("share")
-    homes = staged_narrow(homes.join(sets.select("node", "n_rows", share), "node"))
+    homes = staged_narrow(homes.join(sets.select("node", "n_rows", "n_shingles", share), "node"))
 
     met = leaves.join(homes, "node").groupBy("branch").agg(F.max("home").alias("met"))
     region = F.max("met")["branch"].alias("region")
     regions = _with_unique(leaves, met, ["branch"], "inner").groupBy("node").agg(region)
-    placed = staged_narrow(regions.join(homes, "node"))
+    return staged_narrow(regions.join(homes, "node"))
+
+
+def _with_pivots(
+    placed: DataFrame, texts: DataFrame, closeness: float, shingle_words: int
+) -> DataFrame:
+    """Add the ``pivot`` of a large region to the nodes whose similarity to it is ``closeness``.
 
-    n_blocks = placed.groupBy("region").agg(F.ceil(F.sum("share")).alias("n_blocks"))
+    The pivot is the node with the most company, which tends to lie amid its near copies. A poor one
+    only leaves more nodes to the tiles.
+    """
+    central = F.max(F.struct("company", "node", F.col("n_shingles").alias("pivot_shingles")))
+    regions = placed.groupBy("region").agg(central.alias("central"), F.sum("share").alias("size"))
+    large = regions.where(F.col("size") > FAMILY_BLOCKS)
+    pivots = staged_narrow(large.select("region", "central.*"))
+    if pivots.isEmpty():
+        return placed.withColumn("pivot", F.lit(None).cast(placed.schema["node"].dataType))
+
+    sizes = ["n_shingles", "pivot_shingles"]
+    sized = _with_unique(placed, pivots.select("region", "pivot_shingles"), ["region"], "inner")
+    may_be_close = F.least(*sizes) / F.greatest(*sizes) >= closeness
+    candidates = staged_narrow(sized.where(may_be_close).select("node", "region"))
+    candidates = staged(_texts_of(candidates, texts).join(candidates, "node"))
+    pivots = candidates.join(broadcast_if_small(pivots.select("node")), "node", "left_semi")
+    pivots = staged_narrow(pivots.withColumnsRenamed({"node": "pivot", "text": "pivot_text"}))
+
+    compare = partial(_similarities, shingle_words=shingle_words)
+    compared = per_text(compare, "similarity double", F.col("pivot_text"))
+    paired = _with_unique(candidates, pivots, ["region"], "inner").withColumn("compared", compared)
+    close = paired.where(F.col("compared.similarity") >= closeness).select("node", "pivot")
+    return staged_narrow(placed.join(close, "node", "left"))
+
+
+def _similarities(texts: list[bytes], others: list[bytes], shingle_words: int) -> list[list[float]]:
+    distinct = list({*texts, *others})
+    sets = dict(zip(distinct, minhash.shingle_sets(distinct, shingle_words)))
+    return [[minhash.jaccard(sets[text], sets[other]) for text, other in zip(texts, others)]]
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """The ``block`` of each node. A family leaves its region, and so has its blocks to itself.
+
+    The homes of a region are cut or gathered into full blocks, as every block more costs its
+    partners a copy of their texts.
+    """
+    placed = placed.withColumn("region", F.xxhash64("region", "pivot"))
+    totals = placed.groupBy("region").agg(
+        F.ceil(F.sum("share")).alias("n_blocks"), F.sum("n_rows").alias("region_rows")
+    )
     piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.count") * F.col("share")))
     block = F.xxhash64("region", F.pmod(F.xxhash64("home", piece), F.col("n_blocks")))
-    sized = _with_unique(placed, n_blocks, ["region"], "inner")
-    return sized.select("node", "n_rows", block.alias("block"))
+    sized = _with_unique(placed, totals, ["region"], "inner")
+    return sized.select("node", "n_rows", "pivot", "region_rows", block.alias("block"))
+
+
+def _links_in_families(blocks: DataFrame) -> DataFrame:
+    """Each ``node`` of a family, linked to all its other rows and with the pivot as ``root``."""
+    n_links = (F.col("region_rows") - F.col("n_rows")).alias("n_links")
+    members = blocks.where(F.col("pivot").isNotNull())
+    return members.select("node", F.col("pivot").alias("root"), n_links)
 
 
 def _tiles(leaves: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each ``block`` with every ``partner``: itself and the blocks that it meets in a branch."""
-    present = staged_narrow(leaves.join(blocks, "node").select("branch", "block").distinct())
-    others = present.withColumnRenamed("block", "partner")
-    met = salted_join(present, others, ["branch"], "inner", spread_by=["block"])
-    return met.select("block", "partner").distinct()
+    """Each ``block`` with every ``partner`` outside its family that it meets in a branch.
+
+    A block of no family meets itself too. Blocks first meet the families of a branch and only then
+    their blocks, so the pairs within a family are never formed.
+    """
+    family = F.when(F.col("pivot").isNull(), _NO_FAMILY).otherwise(F.xxhash64("pivot"))
+    present = leaves.join(blocks, "node").select("branch", "block", family.alias("family"))
+    present = staged_narrow(present.distinct())
+    others, keys = present.toDF("branch", "partner", "other"), ["branch", "other"]
+    join = partial(salted_join, how="inner", spread_by=["block"], left_sources=[others])
+    offered = join(present, others.select(*keys).distinct(), ["branch"])
+    is_open = (F.col("family") != F.col("other")) | (F.col("family") == _NO_FAMILY)
+    return join(offered.where(is_open), others, keys).select("block", "partner").distinct()
 
 
 def _verify(

@@ -86,6 +86,33 @@ def test_documents_that_share_only_a_common_passage_are_not_compared(spark, monk
     assert listed(linked, "doc_id", "class_id") == [(7, 7), (3000, 7)] and n_verified == [2]
 
 
+@pytest.fixture
+def tile_counts(monkeypatch):
+    """How many tiles each join verifies, with blocks of ten nodes."""
+    verify, counts = similarity._verify, []
+
+    def measured(tiles, *others):
+        counts.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(similarity, "BLOCK_NODES", 10)
+    monkeypatch.setattr(similarity, "_verify", measured)
+    return counts
+
+
+def test_the_links_of_a_close_family_are_counted_without_a_tile(spark, tile_counts):
+    rows = [(no, f"{prose('family', 100)} page{no % 150}") for no in range(200)]
+    assert_like_brute_force(spark, [*rows, rows[0], (None, rows[1][1]), (200, prose("lone", 50))])
+    assert tile_counts == [0]
+
+
+def test_a_loose_family_is_dropped_without_a_tile(spark, tile_counts):
+    original = prose("family", 100)
+    texts = [*(edited(original, no, 2) for no in range(200)), original, prose("lone", 50)]
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)))
+    assert listed(kept, "doc_id") == [(0,), (201,)] and tile_counts == [0]
+
+
 def test_odd_rows(spark):
     assert_like_brute_force(spark, odd_rows())
 
