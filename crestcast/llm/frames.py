@@ -1,6 +1,7 @@
 """DataFrame plumbing that the corpus operators share."""
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -16,21 +17,21 @@ from pyspark.sql.types import StructType
 
 from crestcast.llm.texts import chunk_bounds
 from crestcast.runtime import checkpoint_root, configured, in_fewer_tasks
-from crestcast.sources.storage import output_folder
+from crestcast.sources.storage import is_finished, names_matching, output_folder
 
 Value = TypeVar("Value")
 
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a new Parquet table under ``spark.checkpoint.dir``.
+def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a new Parquet table, by default under ``spark.checkpoint.dir``.
 
     Like a checkpoint, the table outlives any executor. It is also compressed, its readers can prune
     columns, and Spark may drop the shuffle files behind it as soon as it is written.
     """
     spark = rows.sparkSession
-    path = output_folder(spark, None)
+    path = output_folder(spark, path)
     with configured(spark, _DROP_FINISHED_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
@@ -41,6 +42,19 @@ def staged_narrow(rows: DataFrame) -> DataFrame:
     return staged(in_fewer_tasks(rows))
 
 
+def staged_once(
+    spark: SparkSession, build: Callable[[], DataFrame], folder: str, version: str
+) -> DataFrame:
+    """Read this ``version`` of a table from ``folder``, building it unless a write of it finished.
+
+    Every attempt gets a subfolder of its own, so nothing is replaced under a reader.
+    """
+    for attempt in names_matching(spark, f"{folder}/{version}-*"):
+        if is_finished(spark, f"{folder}/{attempt}"):
+            return spark.read.parquet(f"{folder}/{attempt}")
+    return staged(build(), f"{folder}/{version}-{uuid.uuid4().hex}")
+
+
 def mounted_scratch(spark: SparkSession) -> str | None:
     """The shared scratch folder as a path that tasks can open, unless it is a remote store."""
     location = urlparse(checkpoint_root(spark))
