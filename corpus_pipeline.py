@@ -4,15 +4,21 @@ Each stage takes what the one before kept, and all but the last return the colum
 extra ones included. An empty table passes through all of them as an empty table.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.llm.decontamination import find_contamination
-from crestcast.llm.frames import staged, unwrapped, wrapped
+from crestcast.llm.frames import staged, staged_once, unwrapped, wrapped
 from crestcast.llm.language import fit_languages, identify_languages
 from crestcast.llm.lines import remove_repeated_lines
-from crestcast.llm.queries import pack_texts, read_table, spread
+from crestcast.llm.queries import pack_texts, read_table, spread, tokenizer_file
 from crestcast.llm.similarity import drop_near_duplicates
+from crestcast.session import build_session
+from crestcast.sources.storage import version_of
 
 # A document's language must be likelier than all others together, and must compress its bytes.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -82,3 +88,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """``run``, keeping each stage's result under its name in ``output_dir`` and returning them all.
+
+    A stage that has finished on the same input files is read instead of run. So a stopped run goes
+    on where it was, and a new benchmark repeats only the last two stages. Changes to the code are
+    not noticed: give those a new folder.
+    """
+    also_reads = {
+        drop_contaminated: read_table(spark, sf_dir, "benchmark"),
+        pack_sequences: spark.read.format("binaryFile").load(tokenizer_file(None)),
+    }
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        build = partial(stage, spark, docs, sf_dir)
+        version = version_of(docs, also_reads.get(stage))
+        docs = results[name] = staged_once(spark, build, f"{output_dir}/{name}", version)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of <table>.parquet tables")
+    parser.add_argument("--output", required=True, help="folder for the stages' results")
+    options = parser.parse_args(arguments)
+    spark = build_session("crestcast corpus pipeline")
+    for name, result in run_resumably(spark, options.data, options.output).items():
+        folder = result.inputFiles()[0].rpartition("/")[0]
+        print(f"{name}: {result.count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
