@@ -59,6 +59,32 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     assert listed(corpus_pipeline.run(spark, data_dir), "*") == listed(packed, "*")
 
 
+def test_a_run_repeats_only_the_stages_that_stopped_or_whose_input_changed(
+    spark, data_dir, tmp_path, monkeypatch, capsys
+):
+    rows = [(1, prose(1, 40)), (2, f"{prose(2, 40)} {QUESTION}"), (3, prose(3, 40))]
+    documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
+    output, (*earlier, (last, _)) = tmp_path / "output", corpus_pipeline.STAGES
+
+    def attempts():
+        return [len(list((output / name).iterdir())) for name, _ in corpus_pipeline.STAGES]
+
+    def stopping(spark, docs, data_dir):
+        return docs.selectExpr("cast(raise_error('stopped') AS long) AS doc_id")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(corpus_pipeline, "STAGES", [*earlier, (last, stopping)])
+        corpus_pipeline.run_resumably(spark, data_dir, str(output))
+    assert ids(corpus_pipeline.run_resumably(spark, data_dir, str(output))[last]) == [1, 3]
+    assert attempts() == [1, 1, 1, 1, 2]
+
+    item = spark.createDataFrame([(3, prose(3, 12))], "item_id long, text string")
+    item.write.parquet(f"{data_dir}/benchmark.parquet", mode="append")
+    corpus_pipeline.main(["--data", data_dir, "--output", str(output)])
+    assert f"{last}: 1 rows" in capsys.readouterr().out
+    assert attempts() == [1, 1, 1, 2, 3]
+
+
 def test_odd_rows_with_clashing_columns(spark, data_dir):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     *filtered, packed = stage_results(spark, docs, data_dir)
