@@ -9,7 +9,7 @@ text's code length is an exact sum over its bytes. The language with the shortes
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -145,14 +145,29 @@ def fit_languages(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -
     totals = broadcast_if_small(grams.groupBy("lang").agg(F.sum("n").alias("total")))
     nodes = nodes.join(totals, "lang").withColumn("band", value_band(F.col("n") / F.col("total")))
     kept = _most_frequent(staged(nodes), max_nodes).select("lang", "key", "n")
-    packed = kept.groupBy("lang").applyInArrow(_packed, "lang string, pairs binary").collect()
-    pairs = {lang: np.frombuffer(own, "<i8").reshape(2, -1) for lang, own in sorted(packed)}
-    return LanguageModel(order, pairs)
+    return LanguageModel(order, _collected(kept))
 
 
-def _packed(nodes: pa.Table) -> pa.Table:
-    pairs = np.array([nodes["key"].to_numpy(), nodes["n"].to_numpy()], "<i8")
-    return pa.table({"lang": nodes["lang"][:1], "pairs": [pairs.tobytes()]})
+def _collected(nodes: DataFrame) -> dict[str, np.ndarray]:
+    """Each language's nodes in order of key. Tasks pack them where they lie, without a shuffle."""
+    parcels = sorted(nodes.mapInArrow(_packed, "lang string, pairs binary").collect())
+    collected = {}
+    for lang, own in groupby(parcels, lambda parcel: parcel.lang):
+        pairs = np.hstack([np.frombuffer(parcel.pairs, "<i8").reshape(2, -1) for parcel in own])
+        collected[lang] = pairs[:, np.argsort(pairs[0])]
+    return collected
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, nodes in _by_language(batches):
+        pairs = np.array([nodes["key"].to_numpy(), nodes["n"].to_numpy()], "<i8")
+        yield pa.record_batch({"lang": [lang], "pairs": [pairs.tobytes()]})
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        for lang in batch["lang"].unique():
+            yield lang.as_py(), batch.filter(pc.equal(batch["lang"], lang))
 
 
 def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
@@ -165,13 +180,11 @@ def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
 
 
 def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
-            for _, grams in _grams(texts, order):
-                distinct, counts = np.unique(grams, return_counts=True)
-                columns = {"lang": pa.repeat(lang, len(counts)), "gram": distinct, "n": counts}
-                yield pa.record_batch(columns)
+    for lang, rows in _by_language(batches):
+        for _, grams in _grams(rows["text"].to_pylist(), order):
+            distinct, counts = np.unique(grams, return_counts=True)
+            columns = {"lang": pa.repeat(lang, len(counts)), "gram": distinct, "n": counts}
+            yield pa.record_batch(columns)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

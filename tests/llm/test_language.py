@@ -64,6 +64,15 @@ def test_the_next_byte_has_total_probability_one_even_when_pruned(spark, max_nod
         assert np.exp2(-trees["xa"].code_lengths(grams, 4)).sum() == pytest.approx(1)
 
 
+def test_the_model_is_the_same_however_its_rows_are_dealt(spark, model, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    dealt = fit_languages(documents(spark, TRAINING[::-1]).repartition(3))
+    assert tuple(dealt.nodes) == LANGS
+    for lang in LANGS:
+        assert dealt.nodes[lang].shape[1] > 100
+        np.testing.assert_array_equal(dealt.nodes[lang], model.nodes[lang])
+
+
 def test_the_whole_text_decides(spark, model):
     text = f"{prose('opening', 3000, 'xb')} {prose('body', 200_000, 'xa')}"
     assert identify_languages(documents(spark, [(1, text, "xc")]), model).first().lang_pred == "xa"
