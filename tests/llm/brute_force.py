@@ -1,10 +1,11 @@
 """The plainest ways to get the operators' results, for inputs that fit in memory."""
 
+import heapq
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
-from tests.llm.support import in_order
+from tests.llm.support import in_order, sha256
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -102,3 +103,74 @@ def contamination(text, items, width=10):
                 hit.update(range(at, at + size))
                 found.add(item_id)
     return len(words), len(hit), sorted(str(item_id) for item_id in found - {None})
+
+
+def periodic_runs(words, min_repeats=4, min_words=6):
+    """The (start, length, period) of every run, and the words that stay."""
+    runs, dropped = [], set()
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for is_equal, stretch in groupby(a == b for a, b in zip(words, words[period:])):
+            length = len(list(stretch)) + period
+            if is_equal and length >= max(min_words, min_repeats * period):
+                own = words[start : start + length]
+                if not any(own[:-shorter] == own[shorter:] for shorter in range(1, period)):
+                    runs.append((start, length, period))
+                    dropped.update(range(start + period, start + length))
+            start += length - period
+    kept = [word for at, word in enumerate(words) if at not in dropped]
+    return sorted(runs, key=lambda run: (run[0], run[2])), kept
+
+
+def run_description(words):
+    """The columns of ``describe_periodic_runs`` after the id."""
+    runs, kept = periodic_runs(words)
+    longest = min(runs, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    figures = (*longest, 1000 * longest[1] // longest[2]) if longest else (None,) * 4
+    lines = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    return len(runs), *figures, sha256(lines.encode()), sha256(" ".join(kept).encode())
+
+
+def conversation_audit(rows):
+    """The columns of ``audit_conversations`` after the id, for (turn, role, text) rows.
+
+    Tries all edits in order of cost and then of their initials, until the roles fit the pattern.
+    """
+    rows = [(turn, role, text or "") for turn, role, text in rows]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    faults = []
+    for at, (_, role, text) in enumerate(rows):
+        ending = "".join(WORD.findall(text))[-1:]
+        is_seen = (role, text) in [row[1:] for row in rows[:at]]
+        found = {"blank": not ending, "duplicate": is_seen, "truncated": ending not in ".!?"}
+        faults.append(next(filter(found.get, found), None))
+
+    queue, tried = [(0, "", 0, "", ())], set()
+    while True:
+        cost, audit, at, initials, lines = heapq.heappop(queue)
+        if at == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            break
+        if (at, initials) in tried or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        tried.add((at, initials))
+        options = [("I", 3, 0, role, "") for role in ("user", "assistant")]
+        if at < len(rows):
+            heapq.heappush(queue, (cost + 4, audit + "D", at + 1, initials, lines))
+            if faults[at] in (None, "truncated"):
+                extra, (_, given, text) = 3 * (faults[at] is not None), rows[at]
+                options += [("R", 3 + extra, 1, role, text) for role in ("user", "assistant")]
+                options.append(("K", extra, 1, given or "?", text))
+        for edit, price, step, role, text in options:
+            longer = initials + role[0], (*lines, f"{role}:{text}")
+            heapq.heappush(queue, (cost + price, audit + edit, at + step, *longer))
+
+    turns = {turn for turn, _, _ in rows} - {None}
+    given = [(role or "?")[0] for _, role, _ in rows]
+    return (
+        max(turns) - min(turns) + 1 - len(turns) if turns else 0,
+        *map(faults.count, ("blank", "duplicate", "truncated")),
+        sum(a + b not in ("su", "ua", "au") for a, b in zip(given, given[1:])),
+        cost,
+        audit,
+        sha256("\n".join(lines).encode()),
+    )
