@@ -8,9 +8,11 @@ from crestcast.session import build_session
 from crestcast.sources.storage import write_table
 
 _JOBS = (
+    queries.page_articles,
     queries.document_languages,
     queries.quality_verdicts,
     queries.toxicity_scores,
+    queries.periodic_runs,
     queries.deduplicated_lines,
     queries.near_duplicate_classes,
     queries.repeated_substrings,
@@ -18,6 +20,8 @@ _JOBS = (
     queries.token_counts,
     queries.packed_sequences,
     queries.document_shards,
+    queries.conversation_audits,
+    queries.repaired_conversations,
 )
 
 

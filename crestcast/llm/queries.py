@@ -1,15 +1,18 @@
-"""Each operator with its production settings, on the ``documents`` of a data folder."""
+"""Each operator with its production settings, on its table of a data folder."""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestcast.llm.articles import extract_articles
+from crestcast.llm.conversations import audit_conversations, repair_conversations, repaired_turns
 from crestcast.llm.decontamination import find_contamination
 from crestcast.llm.frames import staged, text_or_empty
 from crestcast.llm.language import fit_languages, identify_languages
 from crestcast.llm.lines import remove_repeated_lines
 from crestcast.llm.packing import pack_documents
+from crestcast.llm.periodic import collapse_periodic_runs
 from crestcast.llm.quality import apply_cutoffs, calibrate_cutoffs, measure_quality
 from crestcast.llm.sharding import assign_shards, link_groups
 from crestcast.llm.similarity import find_near_duplicates
@@ -22,6 +25,8 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 TOXIC_SCORE = 0.7
 
+_RUN = ("start", "length", "period")
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``<table>.parquet`` of a data folder, with shuffle partitions enough for it."""
@@ -153,3 +158,43 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    articles = extract_articles(spread(read_table(spark, data_dir, "pages")))
+    return articles.select("page_id", "url", "text", "n_chars")
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its roles take turns."""
+    return audit_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations' rows after the cheapest edits that make their roles take turns."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def describe_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest, and digests of all runs and of what they leave.
+
+    Of equally long runs the earliest is described. Without a run its four figures are null.
+    """
+    runs = F.col("runs")
+    ranked = F.transform(runs, lambda run: F.struct((-run.length).alias("rank"), run.alias("run")))
+    lines = F.transform(runs, lambda run: F.format_string("%s,%s,%s\n", *(run[f] for f in _RUN)))
+    found = collapse_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *(F.col("longest")[field].alias(field) for field in _RUN),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loops in each document: words that repeat four times or more in a row."""
+    return describe_periodic_runs(_documents(spark, data_dir))
