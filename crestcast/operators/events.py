@@ -5,10 +5,15 @@ deltas. Bucket figures come from *summaries*: for a stretch of consecutive event
 ``n`` events that change it, their ``net`` change, and the ``sum`` and ``peak`` of the levels after
 them, counted from the stretch's own start. Consecutive summaries combine into one, so events are
 ordered only within small slices, and a late event changes no summary but that of its own bucket.
+
+Events may be folded, except where each is listed. Unless ``slicer_from_scans`` has given them their
+slices, they are stored and sampled first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +27,27 @@ from crestcast.functions.units import (
 )
 from crestcast.operators.relations import each_of, rows_of, sums_of
 from crestcast.operators.running import before_row, running_sums, sums_within_slices
-from crestcast.operators.skew import COPIES, copies_of, select_folded
+from crestcast.operators.runs import TASK_KEY, TraceSamples, gpu_tasks
+from crestcast.operators.skew import copies_of, select_folded
+from crestcast.operators.slicing import SLICE, Slicing, sampled_share, stored_in_slices
 from crestcast.schemas import INSTANT, LONG, NUMBER, TEXT, schema_of
 
 # Events of the same instant are applied in this order.
 EVENT_KINDS = ("start", "end", "enqueue", "dequeue")
+_kind_no = EVENT_KINDS.index
 
 # Each level, and the column that holds an event's change to it.
 DELTAS = {"gpu_util": "d_gpu_util", "gpu_plan": "d_gpu_plan", "gpu_queue": "d_queue"}
 
+# Only identical events tie in this order, so that no result depends on the order of the input.
+EVENT_ORDER = ["event_time", "kind_no", "worker_name", "job_name", "task_name", *DELTAS.values()]
+
 POOL_BUCKET = ["gpu_type", "bucket_start"]
 
+# Rows are sampled by the size of their files. Erring high here only draws more than is needed.
+_MOST_ROW_BYTES = 256
+_FEW_DRAWS = 8
+
 _NET_PARTS = part_names(*(f"{level}_net" for level in DELTAS))
 
 SUMMARY_SCHEMA = schema_of(
@@ -64,7 +79,7 @@ def _event_pair(times: dict[str, str], deltas: dict[str, Column]) -> Column:
     undone = {name: 0.0 - delta for name, delta in deltas.items()}
     return rows_of(
         *(
-            {"event_time": F.col(time), "kind_no": EVENT_KINDS.index(kind), **change}
+            {"event_time": F.col(time), "kind_no": _kind_no(kind), **change}
             for (kind, time), change in zip(times.items(), (deltas, undone))
         )
     )
@@ -75,10 +90,38 @@ def event_timeline(runs: DataFrame, spans: DataFrame) -> DataFrame:
     return usage_events(runs).unionByName(queue_events(spans), allowMissingColumns=True)
 
 
-def event_order() -> list[Column]:
-    """An order in which only identical events tie, so that no result depends on input order."""
-    names = ["event_time", "kind_no", "worker_name", "job_name", "task_name", *DELTAS.values()]
-    return [F.asc_nulls_last(name) for name in names]
+def slicer_from_scans(samples: TraceSamples) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``slice_no`` to the traces' ``event_timeline``, found without its joins.
+
+    A row of a trace already says when its events fall and how they sort within that instant, so a
+    sample of the scans stands in for one of the events. That fails only where one worker or job has
+    so many rows that its events alone would crowd a slice: how those sort, and how often a join
+    repeats them, shows only afterwards. Such events are stored, and sampled themselves.
+    """
+    spark = samples.instances.source.sparkSession
+    share = sampled_share(spark, samples.n_bytes() / _MOST_ROW_BYTES)
+    instances, sensors, tasks, jobs = (sample.thinned(share) for sample in samples)
+
+    def stand_ins(rows: DataFrame, names: Sequence[str], **times: str) -> DataFrame:
+        moments = [{"event_time": F.col(at), "kind_no": _kind_no(k)} for k, at in times.items()]
+        return rows.select(rows_of(*moments), *names)
+
+    complete = instances.dropna(subset=["worker_name", "start_time", "end_time"])
+    parts = [
+        stand_ins(complete, ["worker_name", *TASK_KEY], start="start_time", end="end_time"),
+        stand_ins(jobs.dropna(subset="job_name"), ["job_name"], enqueue="start_time"),
+        stand_ins(gpu_tasks(tasks), TASK_KEY, dequeue="start_time"),
+        sensors.select("worker_name").dropna(),
+    ]
+    sample = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    name = F.coalesce("worker_name", "job_name", F.col("event_time").cast("string"))
+    owner = F.when(name.isNotNull(), F.xxhash64("kind_no", name)).alias("owner")
+    slicing = Slicing(sample, EVENT_ORDER, owner)
+    _, n_drawn = np.unique(slicing.drawn["owner"].drop_null(), return_counts=True)
+    half_a_slice = max(len(slicing.drawn) / slicing.n_slices / 2, _FEW_DRAWS)
+    if n_drawn.max(initial=0) > half_a_slice:
+        return partial(stored_in_slices, order=EVENT_ORDER)
+    return slicing.number
 
 
 def event_columns() -> list[Column | str]:
@@ -87,9 +130,9 @@ def event_columns() -> list[Column | str]:
     return ["event_time", kind, "job_name", "task_name", "worker_name", *DELTAS.values()]
 
 
-def _changes(times: Column | int) -> dict[str, Column]:
+def _changes() -> dict[str, Column]:
     """The exact parts of an event's change to each level."""
-    parts = [exact_parts(level, F.col(delta), times) for level, delta in DELTAS.items()]
+    parts = [exact_parts(level, F.col(delta)) for level, delta in DELTAS.items()]
     return {name: part for of_level in parts for name, part in of_level.items()}
 
 
@@ -98,7 +141,7 @@ def levels_after_events(events: DataFrame) -> DataFrame:
 
     A level is null on an event that does not touch it. Events must not be folded.
     """
-    summed = running_sums(events, ["gpu_type"], event_order(), {"seq": F.lit(1), **_changes(1)})
+    summed = running_sums(events, ["gpu_type"], EVENT_ORDER, {"seq": F.lit(1), **_changes()})
     levels = [
         F.when(F.col(delta).isNotNull(), parts_to_gpus(level)).alias(level)
         for level, delta in DELTAS.items()
@@ -106,31 +149,41 @@ def levels_after_events(events: DataFrame) -> DataFrame:
     return summed.select("gpu_type", "seq", *event_columns(), *levels)
 
 
-def bucket_summaries(events: DataFrame, width: int = BUCKET_SECONDS) -> DataFrame:
-    """One summary per pool and epoch-aligned bucket that holds an event. Events may be folded."""
-    keys = ["bucket_start", "gpu_type"]
-    bucketed = events.withColumn("bucket_start", bucket_of(F.col("event_time"), width))
-    carried = [*DELTAS.values(), copies_of(events).alias(COPIES)]
-    summed = sums_within_slices(bucketed, keys, event_order(), _changes(copies_of(events)), carried)
-    copies = F.col(COPIES)
-    by_all, by_later = _changes(copies), _changes(copies - 1)
-    figures = [F.sum(copies).alias("n_events")]
+def _segment_summaries(events: DataFrame, width: int) -> DataFrame:
+    """One summary per pool, bucket and slice, in a task per pool."""
+    keys, copies, changes = ["bucket_start", "gpu_type"], copies_of(events), _changes()
+    sliced = events if SLICE in events.columns else stored_in_slices(events, EVENT_ORDER)
+    bucketed = sliced.withColumn("bucket_start", bucket_of(F.col("event_time"), width))
+    terms = {part: change * copies for part, change in changes.items()}
+    summed = sums_within_slices(bucketed, keys, EVENT_ORDER, terms)
+    summed = summed.select("*", *(change.alias(f"own_{part}") for part, change in changes.items()))
+
+    def after_first_copy(part: str) -> Column:
+        return F.col(part) - F.col(f"own_{part}") * (copies - 1)
+
+    ends, figures = [], [F.sum(copies).alias("n_events")]
     for level, delta in DELTAS.items():
         is_touched = F.col(delta).isNotNull()
+        ends += [
+            parts_to_grains(level, after_first_copy).alias(f"{level}_first"),
+            F.when(is_touched, parts_to_grains(level)).alias(f"{level}_last"),
+        ]
         # Copies of an event follow one another, so the levels that they leave are evenly spaced.
-        after_first = parts_to_grains(level, lambda part: F.col(part) - by_later[part])
-        after_last = F.when(is_touched, parts_to_grains(level))
-        nets = zip(part_names(level), part_names(f"{level}_net"))
+        first, last = F.col(f"{level}_first"), F.col(f"{level}_last")
+        nets = zip(part_names(f"own_{level}"), part_names(f"{level}_net"))
         figures += [
             F.sum(F.when(is_touched, copies).otherwise(0)).alias(f"{level}_n"),
-            F.sum((after_first + after_last) / 2 * copies).alias(f"{level}_sum"),
-            F.max(F.greatest(after_first, after_last)).alias(f"{level}_peak"),
-            *(F.sum(by_all[part]).alias(net) for part, net in nets),
+            F.sum((first + last) / 2 * copies).alias(f"{level}_sum"),
+            F.max(F.greatest(first, last)).alias(f"{level}_peak"),
+            *(F.sum(F.col(own) * copies).alias(net) for own, net in nets),
         ]
-    segments = summed.groupBy("slice_no", *keys).agg(*figures)
     # From here on a pool has a row per bucket and slice, no longer per event.
-    chained = _chain(segments.repartition("gpu_type"), POOL_BUCKET, "slice_no")
-    return _combine(chained, POOL_BUCKET)
+    return summed.select("*", *ends).groupBy(SLICE, *keys).agg(*figures).repartition("gpu_type")
+
+
+def bucket_summaries(events: DataFrame, width: int = BUCKET_SECONDS) -> DataFrame:
+    """One summary per pool and epoch-aligned bucket that holds an event, to be stored."""
+    return _combine(_chain(_segment_summaries(events, width), POOL_BUCKET, SLICE), POOL_BUCKET)
 
 
 def bucket_stats(summaries: DataFrame) -> DataFrame:
@@ -142,6 +195,11 @@ def bucket_stats(summaries: DataFrame) -> DataFrame:
     return _chain(summaries, ["gpu_type"], "bucket_start").select(*POOL_BUCKET, *_stats())
 
 
+def swept_stats(events: DataFrame) -> DataFrame:
+    """``bucket_stats`` straight from the events, which takes one window less."""
+    return _combine(_swept(events, BUCKET_SECONDS), POOL_BUCKET).select(*POOL_BUCKET, *_stats())
+
+
 def multi_width_stats(events: DataFrame, widths: Sequence[int], utc_offset: int) -> DataFrame:
     """``bucket_stats`` at several widths from one sweep, aligned to midnight at ``utc_offset``."""
     finest = min(widths)
@@ -149,7 +207,7 @@ def multi_width_stats(events: DataFrame, widths: Sequence[int], utc_offset: int)
         raise ValueError(f"every width and the offset must be a multiple of {finest} seconds")
     coarse_start = bucket_of(F.unix_seconds("bucket_start"), F.col("width_seconds"), utc_offset)
     widened = (
-        _chain(bucket_summaries(events, finest), ["gpu_type"], "bucket_start")
+        _swept(events, finest)
         .withColumn("width_seconds", each_of(widths))
         .withColumn("bucket_start", coarse_start)
     )
@@ -157,15 +215,19 @@ def multi_width_stats(events: DataFrame, widths: Sequence[int], utc_offset: int)
     return _combine(widened, keys).select(*keys, *_stats())
 
 
-def _chain(summaries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _swept(events: DataFrame, width: int) -> DataFrame:
+    return _chain(_segment_summaries(events, width), ["gpu_type"], "bucket_start", SLICE)
+
+
+def _chain(summaries: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Count each summary's levels from the start of its key's first summary."""
-    earlier, lifted = before_row(keys, [order]), {}
+    earlier, lifted = before_row(keys, order), {}
+    before = (F.sum(part).over(earlier).alias(f"before_{part}") for part in _NET_PARTS)
     for level in DELTAS:
-        before = parts_to_grains(f"{level}_net", lambda part: F.sum(part).over(earlier))
-        opening = F.coalesce(before, F.lit(0.0))
+        opening = F.coalesce(parts_to_grains(f"before_{level}_net"), F.lit(0.0))
         lifted[f"{level}_sum"] = F.col(f"{level}_sum") + opening * F.col(f"{level}_n")
         lifted[f"{level}_peak"] = F.col(f"{level}_peak") + opening
-    return summaries.withColumns(lifted)
+    return summaries.select("*", *before).withColumns(lifted)
 
 
 def _combine(chained: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ are empty, and the fleet, where ``cluster_id`` is part of both.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestcast.functions import clock
@@ -88,6 +88,29 @@ def cluster_load(rows: DataFrame, cluster: Sequence[str]) -> DataFrame:
     )
 
 
+def with_cluster_load(rows: DataFrame, cluster: Sequence[str]) -> DataFrame:
+    """Add to each row the ``load`` that ``cluster_load`` gives its bucket."""
+    same_bucket = Window.partitionBy(*cluster, "bucket_start")
+    return rows.withColumn("load", F.sum("util_mean").over(same_bucket))
+
+
+def window_figures(
+    capacity: Column, warmup_share: float = WARMUP_SHARE, warmdown_days: int = WARMDOWN_DAYS
+) -> dict[str, Column]:
+    """Aggregates over a cluster's ``load``: its usable history, ``steady_from`` to ``steady_to``.
+
+    Both ends are included. It starts when the load first exceeds ``warmup_share`` of capacity, or
+    at the first bucket if it never does. Later dips do not matter.
+    """
+    first_warm = F.min(F.when(F.col("load") > capacity * warmup_share, F.col("bucket_start")))
+    return {
+        "peak_load": F.max("load"),
+        "warmed_up": first_warm.isNotNull(),
+        "steady_from": F.coalesce(first_warm, F.min("bucket_start")),
+        "steady_to": clock.shift_time(F.max("bucket_start"), -warmdown_days * clock.DAY_SECONDS),
+    }
+
+
 def steady_window(
     load: DataFrame,
     capacity: DataFrame,
@@ -95,26 +118,11 @@ def steady_window(
     warmup_share: float = WARMUP_SHARE,
     warmdown_days: int = WARMDOWN_DAYS,
 ) -> DataFrame:
-    """Each cluster's usable history, from ``steady_from`` to ``steady_to``, both included.
-
-    It starts when the load first exceeds ``warmup_share`` of capacity, or at the first bucket if
-    it never does. Later dips do not matter.
-    """
-    is_warm = F.col("load") > F.col("total_capacity") * warmup_share
-    first_warm = F.min(F.when(is_warm, F.col("bucket_start")))
-    last_usable = clock.shift_time(F.max("bucket_start"), -warmdown_days * clock.DAY_SECONDS)
-    return (
-        attach(load, capacity, cluster)
-        .fillna({"total_capacity": 0.0})
-        .groupBy(*cluster)
-        .agg(
-            F.max("total_capacity").alias("total_capacity"),
-            F.max("load").alias("peak_load"),
-            first_warm.isNotNull().alias("warmed_up"),
-            F.coalesce(first_warm, F.min("bucket_start")).alias("steady_from"),
-            last_usable.alias("steady_to"),
-        )
-    )
+    """Each cluster's ``total_capacity`` and ``window_figures``."""
+    figures = window_figures(F.col("total_capacity"), warmup_share, warmdown_days)
+    named = [figure.alias(name) for name, figure in figures.items()]
+    sized = attach(load, capacity, cluster).fillna({"total_capacity": 0.0})
+    return sized.groupBy(*cluster).agg(F.max("total_capacity").alias("total_capacity"), *named)
 
 
 def steady_rows(

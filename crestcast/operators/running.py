@@ -1,20 +1,17 @@
 """Running sums over keys that are too large for one task.
 
 A window partitioned by pool would pass a whole trace through a handful of tasks. Instead the rows
-are cut into consecutive slices of equal size, summed within each slice, and lifted by the totals of
-the slices before. A window cannot tell that the slices already lie in a task each, and would
-shuffle every row again, so the sums within a slice are taken over its Arrow batches.
+are cut into consecutive slices (see ``slicing``), summed by a window within each slice, and lifted
+by the totals of the slices before. The rows are shuffled once and never leave the JVM.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crestcast.runtime import broadcast_if_small, materialize, task_count
+from crestcast.operators.slicing import SLICE, ascending, stored_in_slices
+from crestcast.runtime import broadcast_if_small, task_count
 
 
 def up_to_row(keys: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
@@ -27,69 +24,37 @@ def before_row(keys: Sequence[Column | str], order: Sequence[Column | str]) -> W
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``slice_no``, which never falls along ``order`` and divides the rows evenly.
-
-    Cuts fall wherever the rows are, so a crowded half-hour or second is spread like any other.
-    Even exact copies are, as the task that they came from breaks the last tie. Spark chooses the
-    cuts anew for each action: read the result once, or materialize it.
-    """
-    tagged = rows.withColumn("slice_no", F.spark_partition_id())
-    # A stated number keeps Spark from merging slices of copies, which compress to almost nothing.
-    ranged = tagged.repartitionByRange(task_count(rows.sparkSession), *order, "slice_no")
-    return ranged.withColumn("slice_no", F.spark_partition_id())
-
-
 def sums_within_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    terms: Mapping[str, Column],
-    carried: Sequence[Column | str],
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], terms: Mapping[str, Column]
 ) -> DataFrame:
-    """Each term's sum over the key's rows of the same slice, up to this one, in a single shuffle.
+    """Add each term's sum over the key's rows of the same slice, up to this one.
 
-    Returns ``slice_no``, the keys, the ``carried`` columns and the sums. Null terms add nothing.
-    Keys must not be null.
+    Each slice goes to a task of its own, which hashing could not promise. Whatever is then grouped
+    by ``slice_no`` needs no further shuffle. Null terms add nothing.
     """
-    segment, names = ["slice_no", *keys], list(terms)
-    ordered = with_slices(rows, order).sortWithinPartitions(*keys, *order)
-    filled = [F.coalesce(term, F.lit(0)).alias(name) for name, term in terms.items()]
-    addends = ordered.select(*segment, *carried, *filled)
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = dict.fromkeys(segment)
-        for batch in filter(len, batches):
-            differs = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in segment]
-            last_rows = np.flatnonzero(np.any(differs, axis=0))
-            sizes = np.diff(np.r_[-1, last_rows, len(batch) - 1])
-            goes_on = all(batch[key][0] == last[key] for key in segment)
-            sums = []
-            for name in names:
-                totals = batch[name].to_numpy().cumsum() + (last[name].as_py() if goes_on else 0)
-                sums.append(totals - np.repeat(np.r_[0, totals[last_rows]], sizes))
-            summed = pa.record_batch([*batch.columns[: -len(names)], *sums], schema=batch.schema)
-            last = {name: summed[name][-1] for name in (*segment, *names)}
-            yield summed
-
-    return addends.mapInArrow(accumulate, addends.schema)
+    so_far = up_to_row([*keys, SLICE], ascending(order))
+    dealt = sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
+    return dealt.withColumns({name: _total(term).over(so_far) for name, term in terms.items()})
 
 
 def running_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    terms: Mapping[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], terms: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name of ``terms``, that term's sum over the key's rows up to this one.
 
-    Null terms add nothing. Keys must not be null.
+    ``rows`` is computed once. Null terms add nothing. Keys must not be null.
     """
-    local = materialize(sums_within_slices(rows, keys, order, terms, rows.drop(*keys).columns))
-    segment = ["slice_no", *keys]
-    totals = local.groupBy(*segment).agg(*(F.sum(t).alias(name) for name, t in terms.items()))
-    earlier = before_row(keys, ["slice_no"])
-    carried = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in terms]
-    openings = totals.select(*segment, F.struct(*carried).alias("opening"))
-    lifted = [(F.col(name) + F.col("opening")[name]).alias(name) for name in terms]
-    return local.join(broadcast_if_small(openings), segment).select(*rows.columns, *lifted)
+    sliced, segment = stored_in_slices(rows, order), [SLICE, *keys]
+    totals = sliced.groupBy(*segment).agg(*(_total(t).alias(name) for name, t in terms.items()))
+    earlier = before_row(keys, [SLICE])
+    carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms))
+    # Only a key that began in an earlier slice is lifted, so many small keys leave few openings.
+    opening = F.when(F.count("*").over(earlier) > 0, carried).alias("opening")
+    openings = broadcast_if_small(totals.select(*segment, opening).dropna(subset="opening"))
+    lifted = [(F.col(n) + F.coalesce(F.col("opening")[n], F.lit(0))).alias(n) for n in terms]
+    local = sums_within_slices(sliced, keys, order, terms)
+    return local.join(openings, segment, "left").select(*rows.columns, *lifted)
+
+
+def _total(term: Column) -> Column:
+    return F.sum(F.coalesce(term, F.lit(0)))

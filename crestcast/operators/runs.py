@@ -3,49 +3,91 @@
 Keys compare exactly and null keys match nothing. Nothing is deduplicated, so repeated keys multiply
 rows; ``audit`` counts how often. One job or one repeated row can make up much of a trace, so every
 join is salted where it needs to be. ``fold_copies`` is as in ``skew.salted_join``, for callers that
-can weigh a row by its copies.
+can weigh a row by its copies. Two traces that are both ``Bucketed`` are joined where they lie.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.functions.units import pool_name
-from crestcast.operators.skew import KeptSample, salted_join, select_folded
+from crestcast.operators.skew import (
+    Bucketed,
+    KeptSample,
+    all_rows,
+    bucketed_join,
+    salted_join,
+    select_folded,
+)
+from crestcast.runtime import estimated_bytes
 
 TASK_KEY = ["job_name", "task_name"]
+MEASURES = ("cpu_usage", "gpu_wrk_util")
 UNKNOWN_USER = "unknown"
 
+Trace = DataFrame | Bucketed
 
-def _measures(fold_copies: bool) -> list[str]:
-    """Folding must read every column that it keeps, so folded runs go without their CPU usage."""
-    return ["gpu_wrk_util"] if fold_copies else ["cpu_usage", "gpu_wrk_util"]
+# A sample of each trace of a join, in the order of the traces.
+Samples = Sequence[KeptSample]
+
+_WORKER_AND_TASK = ["worker_name", *TASK_KEY]
+
+
+class TraceSamples(NamedTuple):
+    """One sample of each joined trace, which shows both its crowded keys and its busy times."""
+
+    instances: KeptSample
+    sensors: KeptSample
+    tasks: KeptSample
+    jobs: KeptSample
+
+    @classmethod
+    def of(cls, instances: Trace, sensors: Trace, tasks: Trace, jobs: Trace) -> "TraceSamples":
+        """Prepare the samples. None is drawn until it is needed."""
+        return cls(
+            KeptSample(all_rows(instances), [*_WORKER_AND_TASK, "start_time", "end_time"]),
+            KeptSample(all_rows(sensors), _WORKER_AND_TASK),
+            KeptSample(all_rows(tasks), [*TASK_KEY, "start_time", "plan_gpu", "gpu_type"]),
+            KeptSample(all_rows(jobs), ["job_name", "start_time"]),
+        )
+
+    def n_bytes(self) -> int:
+        """The size of the traces' files."""
+        return sum(estimated_bytes(sample.source) for sample in self)
+
+
+def _join(
+    left: Trace, right: Trace, key: str, how: str, fold_copies: bool, samples: Samples | None
+) -> DataFrame:
+    if isinstance(left, Bucketed) and isinstance(right, Bucketed):
+        return bucketed_join(left, right, how, fold_copies)
+    sources = {"left_sources": samples[:1], "right_source": samples[1]} if samples else {}
+    left, right = all_rows(left), all_rows(right)
+    return salted_join(left, right, [key], how, fold_copies=fold_copies, **sources)
 
 
 def instance_usage(
-    instances: DataFrame,
-    sensors: DataFrame,
+    instances: Trace,
+    sensors: Trace,
     fold_copies: bool = False,
-    samples: tuple[KeptSample, KeptSample] | None = None,
+    samples: Samples | None = None,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """The instances that have both times, with their measurements. Unmeasured ones drop out."""
-    complete = instances.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
-    measurements = sensors.select("worker_name", *_measures(fold_copies))
-    of_instances, of_sensors = samples or (instances, None)
-    return salted_join(
-        complete,
-        measurements,
-        ["worker_name"],
-        "inner",
-        left_sources=[of_instances],
-        right_source=of_sensors,
-        fold_copies=fold_copies,
-    )
+    has_times = F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+    complete = instances.transform(lambda rows: rows.where(has_times))
+    measured = sensors.transform(lambda rows: rows.select("worker_name", *measures))
+    return _join(complete, measured, "worker_name", "inner", fold_copies, samples)
 
 
 def instance_plans(
-    rows: DataFrame, plans: DataFrame, *sources: DataFrame | KeptSample, fold_copies: bool = False
+    rows: DataFrame,
+    plans: DataFrame,
+    *sources: DataFrame | KeptSample,
+    plan_sample: KeptSample | None = None,
+    fold_copies: bool = False,
 ) -> DataFrame:
     """Add its task's ``plans``, or nulls, to each row of a salted join of the ``sources``."""
     return salted_join(
@@ -55,23 +97,35 @@ def instance_plans(
         "left",
         spread_by=["worker_name", "salt"],
         left_sources=sources,
+        right_source=plan_sample,
         fold_copies=fold_copies,
     )
 
 
 def gpu_runs(
-    instances: DataFrame,
-    sensors: DataFrame,
-    tasks: DataFrame,
+    instances: Trace,
+    sensors: Trace,
+    tasks: Trace,
     task_columns: Sequence[str] = (),
     fold_copies: bool = False,
+    samples: Samples | None = None,
+    measures: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The measured instances with both times that reserved or used a GPU. Amounts keep nulls."""
-    plans = tasks.select(*TASK_KEY, "plan_gpu", "gpu_type", *task_columns)
-    keys = ["worker_name", *TASK_KEY]
-    samples = KeptSample(instances, keys), KeptSample(sensors, keys)
-    measured = instance_usage(instances, sensors, fold_copies, samples)
-    planned = instance_plans(measured, plans, *samples, fold_copies=fold_copies)
+    """The measured instances with both times that reserved or used a GPU. Amounts keep nulls.
+
+    Folding must read every column that it keeps, so folded runs go without their CPU usage unless
+    ``measures`` asks for it.
+    """
+    measures = measures or (["gpu_wrk_util"] if fold_copies else MEASURES)
+    plans = all_rows(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type", *task_columns)
+    if samples is None:
+        samples = [KeptSample(all_rows(trace), _WORKER_AND_TASK) for trace in (instances, sensors)]
+        samples.append(KeptSample(plans, TASK_KEY))
+    *sources, of_tasks = samples
+    measured = instance_usage(instances, sensors, fold_copies, sources, measures)
+    planned = instance_plans(
+        measured, plans, *sources, plan_sample=of_tasks, fold_copies=fold_copies
+    )
     return select_folded(
         planned.where((F.col("plan_gpu") > 0) | (F.col("gpu_wrk_util") > 0)),
         *TASK_KEY,
@@ -81,7 +135,7 @@ def gpu_runs(
         "start_time",
         "end_time",
         "plan_gpu",
-        *_measures(fold_copies),
+        *measures,
         *task_columns,
     )
 
@@ -97,16 +151,18 @@ def gpu_tasks(tasks: DataFrame) -> DataFrame:
     return tasks.where(F.col("plan_gpu") > 0).withColumn("gpu_type", pool_name())
 
 
-def queue_spans(tasks: DataFrame, jobs: DataFrame, fold_copies: bool = False) -> DataFrame:
+def queue_spans(
+    tasks: Trace, jobs: Trace, fold_copies: bool = False, samples: Samples | None = None
+) -> DataFrame:
     """Each GPU task's stay in the queue, from its job's submission to its own start.
 
     Either time may be unknown, and a start before the submission gives a negative wait.
     """
-    submissions = jobs.select("job_name", F.col("start_time").alias("submit_time"))
+    submit_time = F.col("start_time").alias("submit_time")
+    submissions = jobs.transform(lambda rows: rows.select("job_name", submit_time))
     wait = (F.col("start_time") - F.col("submit_time")).alias("wait_seconds")
-    submitted = salted_join(
-        gpu_tasks(tasks), submissions, ["job_name"], "left", fold_copies=fold_copies
-    )
+    requests = tasks.transform(gpu_tasks)
+    submitted = _join(requests, submissions, "job_name", "left", fold_copies, samples)
     return select_folded(
         submitted, *TASK_KEY, "gpu_type", "plan_gpu", "submit_time", "start_time", wait
     )

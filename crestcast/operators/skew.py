@@ -5,9 +5,10 @@ it judges partitions by their compressed size, in which repeated rows barely sho
 """
 
 import logging
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Sequence
 from itertools import chain
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ COPIES = "n_copies"
 
 SAMPLED_ROWS = 0.01
 _SALTS_PER_TASK = 8
+_COPIES_PER_ARRAY = 1 << 16
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLED_ROWS) -> list[Row]:
@@ -40,12 +42,52 @@ class KeptSample:
     """A sample of some columns that is drawn when first needed, so several joins share one scan."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self._source = rows.select(*columns)
+        self.source, self._columns = rows, columns
+        self._kept, self._drawing = None, Lock()
 
-    @cached_property
+    @property
     def rows(self) -> DataFrame:
         """The sampled rows."""
-        return materialize(self._source.sample(SAMPLED_ROWS, seed=0))
+        with self._drawing:
+            if self._kept is None:
+                self._kept = materialize(self._sampled(SAMPLED_ROWS))
+            return self._kept
+
+    def thinned(self, fraction: float) -> DataFrame:
+        """That fraction of the source. A large source, of which little is asked, is not reread."""
+        if fraction < SAMPLED_ROWS:
+            return self.rows.sample(fraction / SAMPLED_ROWS, seed=1)
+        return self._sampled(fraction)
+
+    def _sampled(self, fraction: float) -> DataFrame:
+        return self.source.select(*self._columns).sample(fraction, seed=0)
+
+
+class Bucketed(NamedTuple):
+    """A table that is stored in buckets by ``key``, but for the rows of its ``crowded`` values.
+
+    ``rows`` is the whole table as a plain scan, and ``even`` the part that lies in buckets.
+    """
+
+    rows: DataFrame
+    even: DataFrame
+    key: str
+    crowded: Sequence[str | None]
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Bucketed":
+        """The table after a step that works row by row and keeps the key."""
+        return self._replace(rows=step(self.rows), even=step(self.even))
+
+
+def all_rows(table: DataFrame | Bucketed) -> DataFrame:
+    """A table's rows, however it is stored."""
+    return table.rows if isinstance(table, Bucketed) else table
+
+
+def has_value_in(key: str, values: Collection[str | None]) -> Column:
+    """Whether ``key`` is one of ``values``, which may include null. The answer is never null."""
+    is_listed = F.col(key).isin(sorted(value for value in values if value is not None))
+    return F.col(key).isNull() | is_listed if None in values else F.col(key).isNotNull() & is_listed
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -93,7 +135,7 @@ def salted_join(
         return crowded_keys(source.rows, keys, 1.0) if is_kept else crowded_keys(source, keys)
 
     of_left = of_right = []
-    is_broadcast = _will_be_broadcast(_folded(right) if fold_copies else right)
+    is_broadcast = is_small(right.withColumn(COPIES, copies_of(right)) if fold_copies else right)
     if not is_broadcast:
         lefts = list(left_sources) or [left]
         rights = [] if right_is_unique else [right_source or right]
@@ -104,11 +146,9 @@ def salted_join(
     def join(rows: DataFrame, matches: DataFrame, on: list[str]) -> DataFrame:
         if not fold_copies:
             return rows.join(matches, on, how)
-        # Without salt, a crowded key has to be counted before it is shuffled.
-        placed = matches if is_broadcast else matches.repartition(*on)
-        counted = _folded(placed).withColumnRenamed(COPIES, "n_matches")
-        copies = copies_of(rows) * F.coalesce("n_matches", F.lit(1))
-        return rows.join(counted, on, how).withColumn(COPIES, copies).drop("n_matches")
+        # Either way the copies are counted where the join needs them, with no shuffle of their own.
+        placed = matches.coalesce(1) if is_broadcast else matches.repartition(*on)
+        return _folding_join(rows, placed, on, how)
 
     if not of_left and not of_right:
         return join(left, right, list(keys)).withColumn("salt", F.lit(0))
@@ -138,14 +178,60 @@ def salted_join(
     return kept.select(*kept.drop("salt", "matched").columns, "salt")
 
 
-def _folded(rows: DataFrame) -> DataFrame:
+def bucketed_join(
+    left: Bucketed, right: Bucketed, how: str, fold_copies: bool = False
+) -> DataFrame:
+    """``salted_join`` for two tables that are stored in buckets by the key that joins them.
+
+    Bucket meets bucket where they lie, without a shuffle or a sample. Only the keys that either
+    table lists as crowded are shuffled, and salted.
+    """
+    keys, crowded = [left.key], {*left.crowded, *right.crowded}
+    is_crowded = has_value_in(left.key, crowded)
+    even = left.even.where(~is_crowded) if crowded else left.even
+    joined = (_folding_join if fold_copies else _plain_join)(even, right.even, keys, how)
+    joined = joined.withColumn("salt", F.lit(0))
+    if not crowded:
+        return joined
+    apart = (side.rows.where(is_crowded) for side in (left, right))
+    return joined.unionByName(salted_join(*apart, keys, how, fold_copies=fold_copies))
+
+
+def _plain_join(rows: DataFrame, matches: DataFrame, on: list[str], how: str) -> DataFrame:
+    return rows.join(matches, on, how)
+
+
+def _folding_join(rows: DataFrame, matches: DataFrame, on: list[str], how: str) -> DataFrame:
+    counted = folded(matches).withColumnRenamed(COPIES, "n_matches")
+    copies = copies_of(rows) * F.coalesce("n_matches", F.lit(1))
+    return rows.join(counted, on, how).withColumn(COPIES, copies).drop("n_matches")
+
+
+def folded(rows: DataFrame) -> DataFrame:
     """One of each row, with its ``COPIES``."""
     return rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(copies_of(rows)).alias(COPIES))
 
 
+def unfolded(rows: DataFrame) -> DataFrame:
+    """Each row as often as its positive ``COPIES`` say, counted out in arrays of bounded size."""
+    n_left = F.explode(F.sequence(F.col(COPIES), F.lit(1), F.lit(-_COPIES_PER_ARRAY)))
+    copy_no = F.explode(F.sequence(F.lit(1), F.least(COPIES, F.lit(_COPIES_PER_ARRAY))))
+    return rows.withColumn(COPIES, n_left).withColumn(COPIES, copy_no).drop(COPIES)
+
+
+def negated(rows: DataFrame) -> DataFrame:
+    """Folded rows that take back the given ones."""
+    return rows.withColumn(COPIES, -copies_of(rows))
+
+
+def netted(rows: DataFrame) -> DataFrame:
+    """Each distinct row with the sum of its copies, unless they cancel."""
+    return folded(rows).where(F.col(COPIES) != 0)
+
+
 def _count_copies(rows: DataFrame, is_counted: Column) -> DataFrame:
     """Fold the chosen rows before they are repeated for every salt. No others are shuffled."""
-    counted = _folded(rows.where(is_counted))
+    counted = folded(rows.where(is_counted))
     return rows.where(~is_counted).withColumn(COPIES, copies_of(rows)).unionByName(counted)
 
 
@@ -158,6 +244,6 @@ def _literal(value: object) -> Column:
     return F.struct(*map(_literal, value)) if isinstance(value, Row) else F.lit(value)
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size check lets it join ``rows`` without shuffling by key."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -17,9 +17,8 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _owned_runs(tables: Tables) -> DataFrame:
     # Only runs with a task hold a reservation, so owners are joined to the far fewer tasks.
     owned = materialize(runs.owned_gpu_tasks(tables["trace_tasks"], tables["trace_jobs"]))
-    held = runs.gpu_runs(
-        tables["trace_instances"], tables["trace_sensors"], owned, ["user_name"], fold_copies=True
-    )
+    instances, sensors = tables.join_side("trace_instances"), tables.join_side("trace_sensors")
+    held = runs.gpu_runs(instances, sensors, owned, ["user_name"], fold_copies=True)
     return runs.lasting_runs(held)
 
 

@@ -1,6 +1,7 @@
 """The feature build: five raw traces in, one half-hourly table for the forecasters out."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 from crestcast.functions.clock import LOCAL_ZONE, local_text
 from crestcast.operators import features
 from crestcast.operators.capacity import total_capacity
-from crestcast.operators.relations import attach
 from crestcast.plans.timeline import stats_of
-from crestcast.runtime import materialize
+from crestcast.runtime import materialize, materialize_and_measure, observing, side_by_side
 from crestcast.schemas import POOL
 from crestcast.sources.feature_files import VALUE_COLUMNS, scan_features, write_features
 from crestcast.sources.storage import output_folder
@@ -34,40 +34,61 @@ class FeatureBuild(NamedTuple):
 
 
 class SteadyFeatures(NamedTuple):
-    """The feature rows, and the one-row ``features.steady_window`` that they were trimmed to."""
+    """The feature rows, the GPUs by which their warm-up was judged, and whether it ever ended."""
 
     rows: DataFrame
-    window: DataFrame
+    total_capacity: float
+    warmed_up: bool
 
 
 def _labelled_rows(traces: Tables, grid: DataFrame | None = None) -> DataFrame:
     grid = features.pool_grid(stats_of(traces)) if grid is None else grid
-    return materialize(features.labelled_rows(grid, POOL))
+    return features.labelled_rows(grid, POOL)
+
+
+def _capacity(traces: Tables) -> float:
+    return total_capacity(traces["trace_machines"], ONE_CLUSTER).first().total_capacity
 
 
 def steady_features(
     traces: Tables, zone: str = LOCAL_ZONE, grid: DataFrame | None = None
 ) -> SteadyFeatures:
-    """Sweep the traces, unless their ``grid`` is at hand, and trim it to the steady state."""
-    labelled = _labelled_rows(traces, grid)
-    load = features.cluster_load(labelled, ONE_CLUSTER)
-    capacity = total_capacity(traces["trace_machines"], ONE_CLUSTER)
-    window = materialize(features.steady_window(load, capacity, ONE_CLUSTER))
-    return SteadyFeatures(features.steady_rows(labelled, window, ONE_CLUSTER, zone), window)
+    """Sweep the traces, unless their ``grid`` is at hand, and trim it to the steady state.
+
+    The bounds of the trim are observed while the labelled rows are stored. With a single cluster
+    they are two constants, so trimming is a filter and costs neither a job nor a join.
+    """
+    capacity, labelled = side_by_side(
+        traces.spark, partial(_capacity, traces), partial(_labelled_rows, traces, grid)
+    )
+    figures = features.window_figures(F.lit(capacity))
+    stored, window = materialize_and_measure(
+        features.with_cluster_load(labelled, ONE_CLUSTER),
+        warmed_up=figures["warmed_up"],
+        first=F.unix_seconds(figures["steady_from"]),
+        last=F.unix_seconds(figures["steady_to"]),
+    )
+    steady = stored.where(F.unix_seconds("bucket_start").between(window["first"], window["last"]))
+    rows = features.with_calendar(steady.drop("load"), zone)
+    return SteadyFeatures(rows, capacity, window["warmed_up"])
 
 
 def build_feature_file(
     traces: Tables, output_dir: str, zone: str = LOCAL_ZONE, grid: DataFrame | None = None
 ) -> FeatureBuild:
-    """Write ``features.csv`` into ``output_dir`` from trace tables or files, and report on it."""
-    rows, window = steady_features(traces, zone, grid)
+    """Write ``features.csv`` into ``output_dir`` from trace tables or files, and report on it.
+
+    The report counts the very rows that are written, as they pass.
+    """
+    rows, capacity, warmed_up = steady_features(traces, zone, grid)
+    rows, written = observing(
+        rows.sortWithinPartitions(*POOL, "bucket_start"),
+        n_rows=F.count("*"),
+        first_second=F.min(F.unix_seconds("bucket_start")),
+    )
     path = write_features(rows, output_dir, zone=zone)
-    first_second = F.min(F.unix_seconds("bucket_start")).alias("first_second")
-    facts = rows.agg(F.count("*").alias("n_rows"), first_second)
-    facts = attach(facts, total_capacity(traces["trace_machines"], ONE_CLUSTER), ONE_CLUSTER)
-    facts = attach(facts, window.select("warmed_up"), ONE_CLUSTER).first()
-    first_kept = local_text(facts.first_second, zone)
-    build = FeatureBuild(path, facts.total_capacity, facts.warmed_up, first_kept, facts.n_rows)
+    n_rows, first_second = written.get.values()
+    build = FeatureBuild(path, capacity, warmed_up, local_text(first_second, zone), n_rows)
     if not build.warmed_up:
         share = features.WARMUP_SHARE * 100
         log.warning("the load never passed %.1f%% of capacity, so no warm-up was trimmed", share)
@@ -90,7 +111,7 @@ def cluster_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def steady_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the traced cluster warmed up, where its usable history ends and what the trims cost."""
-    load = cluster_load(spark, data_dir)
+    load = materialize(cluster_load(spark, data_dir))
     capacity = total_capacity(Tables(spark, data_dir)["trace_machines"], ONE_CLUSTER)
     window = features.steady_window(load, capacity, ONE_CLUSTER)
     return features.with_trim_counts(window, load, ONE_CLUSTER)

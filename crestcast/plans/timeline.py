@@ -4,31 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.functions.clock import BUCKET_SECONDS, DAY_SECONDS, HOUR_SECONDS
 from crestcast.operators import events, features, runs
+from crestcast.runtime import side_by_side
 from crestcast.sources.tables import Tables
 
 BURST_WIDTHS = (300, BUCKET_SECONDS, DAY_SECONDS)
 BURST_UTC_OFFSET = 8 * HOUR_SECONDS
 
+_RUN_KINDS = ("instances", "sensors", "tasks")
+
 
 def runs_of(traces: Tables, fold_copies: bool = False) -> DataFrame:
     """``runs.gpu_runs`` of a set of traces."""
-    tables = traces["trace_instances"], traces["trace_sensors"], traces["trace_tasks"]
-    return runs.gpu_runs(*tables, fold_copies=fold_copies)
+    return runs.gpu_runs(*_join_sides(traces, *_RUN_KINDS), fold_copies=fold_copies)
 
 
 def spans_of(traces: Tables, fold_copies: bool = False) -> DataFrame:
     """``runs.queue_spans`` of a set of traces."""
-    return runs.queue_spans(traces["trace_tasks"], traces["trace_jobs"], fold_copies)
+    return runs.queue_spans(*_join_sides(traces, "tasks", "jobs"), fold_copies)
+
+
+def events_of(traces: Tables, fold_copies: bool = False, sliced: bool = False) -> DataFrame:
+    """``events.event_timeline`` of a set of traces, ``sliced`` for a sweep or not."""
+    instances, sensors, tasks, jobs = _join_sides(traces, *_RUN_KINDS, "jobs")
+    samples = runs.TraceSamples.of(instances, sensors, tasks, jobs)
 
+    def joined() -> DataFrame:
+        return events.event_timeline(
+            runs.gpu_runs(instances, sensors, tasks, fold_copies=fold_copies, samples=samples[:3]),
+            runs.queue_spans(tasks, jobs, fold_copies, samples[2:]),
+        )
 
-def events_of(traces: Tables, fold_copies: bool = False) -> DataFrame:
-    """``events.event_timeline`` of a set of traces."""
-    return events.event_timeline(runs_of(traces, fold_copies), spans_of(traces, fold_copies))
+    if not sliced:
+        return joined()
+    timeline, slicer = side_by_side(traces.spark, joined, lambda: events.slicer_from_scans(samples))
+    return slicer(timeline)
 
 
 def stats_of(traces: Tables) -> DataFrame:
     """``events.bucket_stats`` of a set of traces."""
-    return events.bucket_stats(events.bucket_summaries(events_of(traces, fold_copies=True)))
+    return events.swept_stats(events_of(traces, fold_copies=True, sliced=True))
+
+
+def _join_sides(traces: Tables, *kinds: str) -> list[runs.Trace]:
+    return [traces.join_side(f"trace_{kind}") for kind in kinds]
 
 
 def gpu_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +81,5 @@ def pool_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_width_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool levels per five minutes, half-hour and day, to show what each width hides of a burst."""
-    timeline = events_of(Tables(spark, data_dir), fold_copies=True)
+    timeline = events_of(Tables(spark, data_dir), fold_copies=True, sliced=True)
     return events.multi_width_stats(timeline, BURST_WIDTHS, BURST_UTC_OFFSET)

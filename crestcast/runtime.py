@@ -1,5 +1,6 @@
 """Steering how Spark runs a job: lineage cuts, broadcasts, task counts and concurrent actions."""
 
+import operator
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -71,16 +72,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with aggregates over all rows that are taken on the way and cost no job."""
+    observed, measured = observing(rows, **figures)
+    return materialize(observed), measured.get
+
+
+def observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and the named aggregates that the first action on them will fill in."""
+    measured = Observation()
+    return rows.observe(measured, *(value.alias(name) for name, value in figures.items())), measured
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Compute and measure a join side, and mark it for broadcast only if it proves small.
 
     Left to itself, Spark learns a derived table's size only after it has begun to shuffle the large
     side too. A summary beyond ``BROADCAST_BYTES`` comes back unmarked, for a shuffled join.
     """
-    measured = Observation()
-    size = F.sum(F.octet_length(F.to_json(F.struct(*summary.columns)))).alias("size")
-    stored = materialize(summary.observe(measured, size))
-    return F.broadcast(stored) if (measured.get["size"] or 0) <= BROADCAST_BYTES else stored
+    size = F.sum(F.octet_length(F.to_json(F.struct(*summary.columns))))
+    stored, measured = materialize_and_measure(summary, size=size)
+    return F.broadcast(stored) if (measured["size"] or 0) <= BROADCAST_BYTES else stored
 
 
 def key_filter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -145,3 +157,8 @@ def run_together(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as threads:
         started = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """``run_together`` for steps that differ, such as a small job and the planning of another."""
+    return run_together(spark, operator.call, steps)

@@ -16,6 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Joins on long names skip their two sorts once every build partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Traces that were loaded at different times may differ in their number of buckets.
+    "spark.sql.bucketing.coalesceBucketsInJoin.enabled": "true",
     # Sketches are kept per pool and day: a few hundred groups, more than the 128 Spark expects.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Spark's default encoding of timestamps has no statistics by which a reader could skip data.

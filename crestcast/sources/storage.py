@@ -4,8 +4,10 @@ Paths go through Hadoop's file system API, so any store that Spark can write to
 """
 
 import hashlib
+import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -24,6 +26,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its store and its working folder spelled out."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def version_of(*inputs: object) -> str:
     """A short name for what an output is made from: scanned tables, other versions or settings.
 
@@ -63,6 +71,22 @@ def mark_version(spark: SparkSession, folder: str, version: str) -> None:
     file_system.createNewFile(marker)
 
 
+def write_note(spark: SparkSession, path: str, note: Mapping) -> None:
+    """Keep a few facts about an output as a JSON file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What ``write_note`` left at ``path``, if anything."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return json.loads(bytes(file.readAllBytes()) or "null")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, rather than a folder or nothing."""
     file_system, location = _locate(spark, path)

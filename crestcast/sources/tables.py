@@ -4,8 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crestcast.operators.skew import Bucketed
 from crestcast.runtime import size_shuffles
 from crestcast.schemas import TABLES
+from crestcast.sources import buckets
 from crestcast.sources.storage import is_file
 
 # A backlog is worked off in micro-batches of this many files, so a failure redoes only one of them.
@@ -27,8 +29,17 @@ class Tables:
         size_shuffles(rows)
         return rows
 
+    def join_side(self, table: str) -> DataFrame | Bucketed:
+        """A table for ``operators.runs`` to join: with its buckets, if it is stored in any."""
+        rows = self[table]
+        return self._buckets(rows, table) or rows
+
     def _scan(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        rows = self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+        return rows.drop(buckets.CROWDED)
+
+    def _buckets(self, rows: DataFrame, table: str) -> Bucketed | None:
+        return buckets.read_bucketed(rows, f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Read a table's files as a stream, at most ``files_per_batch`` in a micro-batch."""
@@ -37,7 +48,8 @@ class Tables:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = f"{self.folder}/{table}.parquet"
         # The file source takes a single file only if its path looks like a pattern.
-        return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(self.spark, path) else path)
+        rows = reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(self.spark, path) else path)
+        return rows.drop(buckets.CROWDED)
 
 
 def price_list(spark: SparkSession, prices: Mapping[str, float]) -> DataFrame:

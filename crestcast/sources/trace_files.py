@@ -35,6 +35,9 @@ class TraceFiles(Tables):
             return _scan_export(self.spark, self.folder, kind)
         return scan_trace(self.spark, self.folder, kind)
 
+    def _buckets(self, rows: DataFrame, table: str) -> None:
+        """Files have no buckets, even if tables that were loaded from them lie beside them."""
+
 
 def read_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The lines of one kind of trace, as ``file_kind`` and ``line_text``.

@@ -40,6 +40,11 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def twelve_tasks(as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "12"})
+
+
 @pytest.fixture(scope="session")
 def invented():
     return invented_tables()

@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -153,6 +154,16 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(entry.get().physicalPlanDescription() for entry in found if entry.isDefined())
 
 
+def shuffles_of(plans: Iterable[str]) -> list[str]:
+    """The columns and the partitioning of every shuffle that ran in ``executed_plans``."""
+    shuffles = []
+    for plan in plans:
+        ran = re.findall(r"\bExchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+        described = dict(re.findall(r"\((\d+)\) Exchange\n(Input .*\nArguments: .*)", plan))
+        shuffles += [described[number] for number in ran]
+    return shuffles
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or the given columns of them, sorted. Instants come in UTC."""
     table = _sorted(frame.select(*columns or frame.columns).toArrow())

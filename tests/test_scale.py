@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from crestcast import runtime
-from crestcast.operators import intervals, relations, running, runs, skew
+from crestcast.operators import intervals, relations, runs, skew
+from crestcast.operators.slicing import stored_in_slices
 from crestcast.plans import demand, fleet, forecasting, timeline
-from crestcast.runtime import checkpoint_root, key_filter, materialize
-from crestcast.schemas import TABLES
+from crestcast.runtime import checkpoint_root, key_filter
 from crestcast.session import apply_defaults
 from crestcast.sources import storage
 from crestcast.sources.stored import KeyedTable
 from crestcast.sources.tables import Tables
 from crestcast.streaming import traces
+from tests.crowding import N_ROWS, a_third_hot, assert_even, largest_share, one_row_per_key
 from tests.support import (
     add_file,
     assert_same,
@@ -26,19 +27,10 @@ from tests.support import (
     plan_of,
     rows,
     sample_dir,
+    shuffles_of,
     write_tables,
 )
 
-N_ROWS = 60_000
-
-
-def a_third_hot(hot, other):
-    return F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(other)
-
-
-def largest_share(frame, *keys):
-    return frame.groupBy(*keys).count().agg(F.max("count") / F.sum("count")).first()[0]
-
 
 @pytest.mark.parametrize("are_copies", [False, True])
 def test_slices_divide_one_crowded_instant(spark, configure, are_copies):
@@ -47,7 +39,7 @@ def test_slices_divide_one_crowded_instant(spark, configure, are_copies):
         a_third_hot(5, F.col("id")).alias("time"),
         (a_third_hot(0, F.col("id")) if are_copies else F.col("id")).alias("worker"),
     )
-    assert largest_share(running.with_slices(changes, ["time", "worker"]), "slice_no") < 0.11
+    assert largest_share(stored_in_slices(changes, ["time", "worker"]), "slice_no") < 0.11
 
 
 def test_stacking_leaves_a_period_no_more_steps_than_seconds(spark):
@@ -63,24 +55,6 @@ def test_stacking_leaves_a_period_no_more_steps_than_seconds(spark):
     assert per_period.agg(F.max("count")).first()[0] <= 500
 
 
-def one_row_per_key(spark, table, copies=False):
-    """A trace table with every key once, or with a third of its rows being copies of one."""
-    number = a_third_hot(0, F.col("id")) if copies else F.col("id")
-    columns = [(number + 1).cast(column.dataType).alias(column.name) for column in TABLES[table]]
-    return spark.range(N_ROWS, numPartitions=48).select(columns)
-
-
-def assert_even(joined, n_rows):
-    tasks = materialize(joined).select(F.spark_partition_id().alias("task"))
-    assert tasks.count() == n_rows
-    assert largest_share(tasks, "task") < 0.15
-
-
-@pytest.fixture
-def twelve_tasks(as_if_large, configure):
-    configure({"spark.sql.shuffle.partitions": "12"})
-
-
 def test_a_burst_on_a_clock_finer_than_seconds_is_stacked_by_many_tasks(spark, twelve_tasks):
     start = F.col("id") / 128
     spans = spark.range(N_ROWS).select(
@@ -231,12 +205,7 @@ def n_shuffles(frame):
 def test_events_are_shuffled_once(spark, job):
     with executed_plans(spark) as plans:
         job(spark, sample_dir("sf0.001")).write.format("noop").mode("append").save()
-    n_event_shuffles = 0
-    for plan in plans:
-        ran = re.findall(r"\bExchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
-        inputs = dict(re.findall(r"\((\d+)\) Exchange\nInput (.*)", plan))
-        n_event_shuffles += sum("event_time" in inputs[number] for number in ran)
-    assert n_event_shuffles == 1
+    assert sum("event_time" in shuffle for shuffle in shuffles_of(plans)) == 1
 
 
 @pytest.mark.parametrize("job", [fleet.saturation_box, fleet.underuse_spells])
