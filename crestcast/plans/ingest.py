@@ -1,6 +1,8 @@
 """Loading delivered trace files, and checking the traces that are already loaded."""
 
 import logging
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -9,11 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestcast.operators import audit
+from crestcast.operators import audit, skew
 from crestcast.operators.relations import attach
-from crestcast.runtime import run_together
+from crestcast.operators.skew import is_small
+from crestcast.plans.timeline import runs_of, spans_of
+from crestcast.runtime import run_together, side_by_side
 from crestcast.schemas import TRACES
-from crestcast.sources import storage, trace_files
+from crestcast.sources import buckets, storage, trace_files
 from crestcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -29,8 +33,9 @@ class Ingest(NamedTuple):
 def load_trace_files(spark: SparkSession, files_dir: str, output_dir: str) -> Ingest:
     """Load a folder of trace files into ``output_dir``, where ``Tables`` can then read them.
 
-    Rejected lines go to ``quarantine/<kind>.parquet``. A kind that fails does not stop the others,
-    and a rerun loads only the kinds that are still missing or whose files have changed.
+    Instances and sensors are stored in buckets by worker, and tasks and jobs by job. Rejected lines
+    go to ``quarantine/<kind>.parquet``. A kind that fails does not stop the others, and a rerun
+    loads only the kinds that are still missing or whose files have changed.
     """
     profiles, failures = {}, {}
 
@@ -48,15 +53,71 @@ def load_trace_files(spark: SparkSession, files_dir: str, output_dir: str) -> In
 
 
 def _load_kind(spark: SparkSession, files_dir: str, output_dir: str, kind: str) -> DataFrame:
-    lines = trace_files.read_lines(spark, files_dir, kind)
-    write = partial(storage.write_once, spark, version=storage.version_of(lines))
-    quarantine = f"{output_dir}/quarantine"
-    rejected = write(lambda: trace_files.rejected_lines(lines, [kind]), quarantine, kind)
-    loaded = write(lambda: trace_files.accepted_rows(lines, kind), output_dir, f"trace_{kind}")
+    read = partial(trace_files.read_lines, spark, files_dir)
+    lines = read(kind)
+    version, quarantine = storage.version_of(lines), f"{output_dir}/quarantine"
+    faulty = partial(trace_files.rejected_lines, lines, [kind])
+    rejected, loaded = side_by_side(
+        spark,
+        partial(storage.write_once, spark, faulty, quarantine, kind, version),
+        partial(_store, read, kind, output_dir, partial(trace_files.accepted_rows, kind=kind)),
+    )
     profile = audit.column_profile(loaded).select(F.lit(kind).alias("file_kind"), "*")
     return attach(profile, rejected.agg(F.count("*").alias("n_rejected")), ())
 
 
+def _store(
+    read: Callable[[str], DataFrame],
+    kind: str,
+    folder: str,
+    typed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Store what ``read`` gives for a kind, in buckets if it is joined, unless that is current."""
+    source, name = read(kind), f"trace_{kind}"
+    spark, path = source.sparkSession, f"{folder}/{name}.parquet"
+    if not storage.is_finished(spark, path, version := storage.version_of(source)):
+        if key := buckets.BUCKET_KEYS.get(kind):
+            partners = []
+            for partner in buckets.JOINED_KINDS[key]:
+                with suppress(FileNotFoundError):
+                    partners.append(read(partner))
+            n_buckets = buckets.bucket_count(spark, *partners)
+            sample = None if is_small(source) else typed(source.sample(skew.SAMPLED_ROWS, seed=0))
+            buckets.write_bucketed(typed(source), folder, name, key, n_buckets, sample)
+        else:
+            storage.write_table(typed(source), folder, name)
+        storage.mark_version(spark, path, version)
+    return Tables(spark, folder)[name]
+
+
+def bucket_traces(traces: Tables, output_dir: str, kinds: Sequence[str] = tuple(TRACES)) -> Tables:
+    """Copy traces that are tables already into the layout of ``load_trace_files``.
+
+    This one shuffle spares every later job those of two joins. A rerun copies only what changed.
+    """
+    store = partial(_store, lambda kind: traces[f"trace_{kind}"], folder=output_dir)
+    run_together(traces.spark, store, kinds)
+    return Tables(traces.spark, output_dir)
+
+
+def _bucketed(spark: SparkSession, data_dir: str, output_dir: str | None, *kinds: str) -> Tables:
+    return bucket_traces(Tables(spark, data_dir), storage.output_folder(spark, output_dir), kinds)
+
+
+def bucketed_gpu_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store instances and sensors in buckets by worker, and list the GPU runs from those."""
+    return runs_of(_bucketed(spark, data_dir, output_dir, "instances", "sensors", "tasks"))
+
+
+def bucketed_queue_spans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store tasks and jobs in buckets by job, and list the stays in the queue from those."""
+    return spans_of(_bucketed(spark, data_dir, output_dir, "tasks", "jobs"))
+
+
 def ingest_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the delivered lines as files, load them into five typed tables and profile those.
 

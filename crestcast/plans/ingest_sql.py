@@ -1,6 +1,7 @@
 """The results of ``ingest`` in DuckDB SQL."""
 
 from crestcast.operators.audit import INTENDED_KEYS, PARENTS
+from crestcast.plans.timeline_sql import GPU_RUNS, TASK_QUEUE_SPANS
 from crestcast.schemas import NUMBER, TABLES, TRACES
 
 # A comma separates two fields if the quotes before it are balanced.
@@ -73,6 +74,10 @@ PARSE_INSTANCE_LINES = _parsed("instances")
 PARSE_SENSOR_LINES = _parsed("sensors")
 PARSE_MACHINE_LINES = _parsed("machines")
 
+# How the traces are stored changes no row.
+BUCKETED_GPU_RUNS = GPU_RUNS
+BUCKETED_QUEUE_SPANS = TASK_QUEUE_SPANS
+
 REJECTED_LINES = " UNION ALL ".join(
     f"""SELECT line_id, file_kind, line_text, n_fields, reason, bad_column
         FROM ({_judged(kind)}) WHERE reason IS NOT NULL"""
