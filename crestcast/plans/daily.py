@@ -13,7 +13,7 @@ from crestcast.operators.costs import with_prices
 from crestcast.operators.features import LABEL, LOAD_FEATURES
 from crestcast.plans.feature_build import build_feature_file
 from crestcast.plans.incremental import StoredTraces
-from crestcast.plans.timeline import stats_of
+from crestcast.plans.maintained import refreshed_grid
 from crestcast.runtime import materialize, run_together
 from crestcast.schemas import POOL
 from crestcast.sources import storage
@@ -31,16 +31,17 @@ def run_daily_forecast(
     """Merge delivered lines into the traces, and renew the feature file, models and forecasts.
 
     The first run copies ``traces`` to ``<output_dir>/traces``, where later deliveries build on what
-    earlier ones left. A delivery that comes again changes nothing, so after a stop it is enough to
-    run once more. Both models learn from all feature rows, and are applied as stored to each pool's
-    last day, which the feature file has trimmed away.
+    earlier ones left: they rejoin only the keys and sweep only the half-hours that they change. A
+    delivery that comes again changes nothing, so after a stop it is enough to run once more. Both
+    models learn from all feature rows, and are applied as stored to each pool's last day, which the
+    feature file has trimmed away.
     """
     spark, level_pct = traces.spark, checked_level(level_pct)
     merged = StoredTraces(spark, f"{output_dir}/traces")
     merged.start(traces)
     merged.merge(delivery)
 
-    grid = materialize(features.pool_grid(stats_of(merged)))
+    grid = materialize(refreshed_grid(merged, f"{output_dir}/history"))
     feature_path = build_feature_file(merged, output_dir, grid=grid).path
     history = with_prices(scan_features(spark, feature_path), prices)
     neighboured = features.with_day_neighbours(grid, POOL)

@@ -4,6 +4,7 @@ Every batch has a label. Applying a label again changes nothing, so after a stop
 apply the same batches once more.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from crestcast.operators import audit, events, features, runs
 from crestcast.operators.costs import FORECAST_KEY, forecasts_in_force
 from crestcast.operators.events import POOL_BUCKET
 from crestcast.operators.relations import greatest_per_key
-from crestcast.operators.skew import COPIES, copies_of
+from crestcast.operators.skew import COPIES, copies_of, negated, netted
 from crestcast.plans.timeline import events_of, spans_of
 from crestcast.runtime import key_filter, materialize, run_together
 from crestcast.schemas import INSTANT, INT, LONG, NUMBER, TABLES, TEXT, TRACES, schema_of
@@ -126,8 +127,8 @@ class PoolGridTable:
 
     def reconcile(self, all_events: DataFrame, load: str) -> None:
         """Add those of ``all_events`` that are not stored yet, and take back any stored others."""
-        undone = self.events.read().withColumn(COPIES, -F.col(COPIES))
-        self.apply(_netted(self._as_stored(all_events).unionByName(undone)), load)
+        undone = negated(self.events.read())
+        self.apply(netted(self._as_stored(all_events).unionByName(undone)), load)
 
     def resume(self) -> None:
         """Bring the series up to the stored events, if the last load stopped between the two."""
@@ -139,7 +140,7 @@ class PoolGridTable:
         else:
             touched = materialize(self.events.batch(load).select(*POOL_BUCKET).distinct())
             affected = key_filter(touched, POOL_BUCKET)(self.events.read(partitions_of=touched))
-            swept = events.bucket_summaries(_netted(affected))
+            swept = events.bucket_summaries(netted(affected))
             summaries = touched.join(swept, POOL_BUCKET, "left")
         self.summaries.write(summaries, load)
 
@@ -158,28 +159,27 @@ class PoolGridTable:
         return timeline.withColumns(added).select(*self._EVENTS.names)
 
 
-def _netted(rows: DataFrame) -> DataFrame:
-    """Each distinct row with the sum of its copies, unless they cancel."""
-    summed = rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
-    return summed.where(F.col(COPIES) != 0)
-
-
 class StoredTraces(Tables):
-    """The five traces as deliveries have left them, read like any other folder of traces.
+    """The traces of some ``kinds`` as deliveries have left them, read like any other traces.
 
     A delivered record replaces all rows of its key. Other rows stay as they are, repeats included.
     """
 
     _SET_ASIDE = schema_of(line_id=LONG, file_kind=TEXT, line_text=TEXT, reason=TEXT)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, kinds: Sequence[str] = tuple(TRACES)):
         super().__init__(spark, folder)
+        self.kinds = kinds
         self.set_aside = BatchLog(spark, f"{folder}/set_aside", self._SET_ASIDE)
         self._tables = {
-            name: KeyedTable(spark, f"{folder}/{name}", TABLES[name], keys)
-            for name, keys in audit.INTENDED_KEYS.items()
+            name: KeyedTable(spark, f"{folder}/{name}", TABLES[name], audit.INTENDED_KEYS[name])
+            for name in (f"trace_{kind}" for kind in kinds)
         }
 
+    def table(self, kind: str) -> KeyedTable:
+        """The stored table of one kind."""
+        return self._tables[f"trace_{kind}"]
+
     def start(self, traces: Tables) -> None:
         """Begin, once, with a copy of ``traces``."""
         missing = [name for name, table in self._tables.items() if table.is_empty()]
@@ -193,16 +193,14 @@ class StoredTraces(Tables):
         with_copy = lines.withColumn("line", F.struct(*TABLES["landed_lines"].names))
 
         def merge_kind(kind: str) -> DataFrame:
-            table, records = self._tables[f"trace_{kind}"], trace_files.accepted_rows(
-                with_copy, kind
-            )
+            table, records = self.table(kind), trace_files.accepted_rows(with_copy, kind)
             keyed = records.dropna(subset=table.keys).drop("line")
             table.write(greatest_per_key(keyed, table.keys, ["line_id"]), label)
             keyless = records.where(F.exists(F.array(*table.keys), lambda key: key.isNull()))
             return keyless.select("line.*", F.lit("no_key").alias("reason"))
 
-        unreadable = trace_files.rejected_lines(lines).select(self._SET_ASIDE.names)
-        keyless = run_together(self.spark, merge_kind, TRACES)
+        unreadable = trace_files.rejected_lines(lines, self.kinds).select(self._SET_ASIDE.names)
+        keyless = run_together(self.spark, merge_kind, self.kinds)
         self.set_aside.write(reduce(DataFrame.unionByName, keyless, unreadable), label)
 
     def _scan(self, table: str) -> DataFrame:
@@ -214,6 +212,16 @@ def delivery_name(lines: DataFrame) -> str:
     return "{}_{}".format(*lines.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
 
 
+def id_batches(rows: DataFrame, id_column: str, n_batches: int) -> Iterator[tuple[str, DataFrame]]:
+    """Cut a table into at most ``n_batches`` ranges of rising id, each with a label."""
+    first, last = rows.agg(F.min(id_column), F.max(id_column)).first()
+    if first is not None:
+        size = (last - first) // n_batches + 1
+        for low in range(first, last + 1, size):
+            high = min(low + size - 1, last)
+            yield f"ids_{low}_{high}", rows.where(F.col(id_column).between(low, high))
+
+
 class ForecastTable:
     """The forecasts in force, as revisions, repeats and overtaken forecasts keep arriving."""
 
@@ -284,11 +292,6 @@ def current_forecast_upsert(
     """The table of forecasts in force, after applying the log in batches of rising id."""
     forecasts = Tables(spark, data_dir)["forecast_log"]
     stored = ForecastTable(spark, storage.output_folder(spark, output_dir))
-    first, last = forecasts.agg(F.min("forecast_id"), F.max("forecast_id")).first()
-    if first is not None:
-        size = (last - first) // n_batches + 1
-        for low in range(first, last + 1, size):
-            high = min(low + size - 1, last)
-            batch = forecasts.where(F.col("forecast_id").between(low, high))
-            stored.apply(batch, f"ids_{low}_{high}")
+    for label, batch in id_batches(forecasts, "forecast_id", n_batches):
+        stored.apply(batch, label)
     return stored.read()

@@ -9,11 +9,13 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from crestcast.operators.skew import salted_join
 from crestcast.runtime import key_filter, materialize
 from crestcast.sources import storage
 
@@ -55,6 +57,11 @@ class BatchLog:
         """The table as it stands now. Later batches do not change the returned frame."""
         return self._scan(self._finished())
 
+    def after(self, n_batches: int) -> DataFrame:
+        """The rows that all but the first ``n_batches`` batches wrote."""
+        folders = [folder for folder in self._finished() if _is_batch_label(_label_of(folder))]
+        return self._scan(folders[n_batches:])
+
     def is_empty(self) -> bool:
         """Whether no batch has been written yet."""
         return not any(map(self._is_finished, self._folders()))
@@ -141,9 +148,10 @@ class PartitionedLog(BatchLog):
 class KeyedTable(BatchLog):
     """A table of upserts: a batch replaces all earlier rows of the keys that it holds.
 
-    Keys are never null. Every ``BATCHES_PER_SNAPSHOT`` batches the table is written out whole,
-    and ``read`` no longer opens the folders before that snapshot. It is sorted by the last key
-    first, so where that is a time, a lookup of recent keys reads little of it.
+    A key may have any number of rows, and a row with a null in its key is never replaced. Every
+    ``BATCHES_PER_SNAPSHOT`` batches the table is written out whole, and ``read`` no longer opens
+    the folders before that snapshot. It is sorted by the last key first, so where that is a time, a
+    lookup of recent keys reads little of it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
@@ -166,18 +174,23 @@ class KeyedTable(BatchLog):
         self.write(combine(rows), label)
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key occurs in ``keys_of``."""
+        """The current rows: all, or those that match ``keys_of`` in the key columns it has."""
         scans = [self._scan([folder]) for folder in self._since_snapshot()] or [self._scan([])]
         if keys_of is not None:
-            scans = list(map(key_filter(keys_of, self.keys), scans))
-        base, *batches = scans
-        if not batches:
-            return base
-        numbered = [rows.withColumn("batch_no", F.lit(no)) for no, rows in enumerate(batches)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = changes.withColumn("newest", F.max("batch_no").over(Window.partitionBy(self.keys)))
-        changed = newest.where(F.col("batch_no") == F.col("newest")).select(*self.schema.names)
-        return changed.unionByName(base.join(changes, self.keys, "left_anti"))
+            given = [key for key in self.keys if key in keys_of.columns]
+            scans = list(map(key_filter(keys_of, given), scans))
+        if len(scans) == 1:
+            return scans[0]
+        base, *batches = (rows.withColumn("batch_no", F.lit(no)) for no, rows in enumerate(scans))
+        changes = reduce(DataFrame.union, batches)
+        newest = changes.groupBy(*self.keys).agg(F.max("batch_no").alias("newest"))
+        dated = salted_join(base.union(changes), newest, self.keys, "left", right_is_unique=True)
+        is_current = F.col("batch_no") == F.coalesce("newest", "batch_no")
+        return dated.where(is_current).select(*self.schema.names)
+
+    def with_replaced_rows(self) -> DataFrame:
+        """The current rows and some that they replaced: a plain scan, to search by any column."""
+        return self._scan(self._since_snapshot())
 
     def _since_snapshot(self) -> list[str]:
         live = []
@@ -188,6 +201,27 @@ class KeyedTable(BatchLog):
         return live[::-1]
 
 
+class News(NamedTuple):
+    """The ``rows`` of each source that a table has not seen, and the label to write them under."""
+
+    label: str
+    rows: list[DataFrame]
+    is_first: bool
+
+
+def news_for(table: BatchLog, *sources: BatchLog) -> News | None:
+    """What a table that is derived from ``sources`` has to catch up with, if anything.
+
+    All its batches must carry labels from here, which count the batches seen of each source.
+    """
+    label = "-".join(["after", *(str(len(source.labels())) for source in sources)])
+    written = table.labels()
+    if label in written:
+        return None
+    n_seen = map(int, written[-1].split("-")[1:]) if written else [0] * len(sources)
+    return News(label, [source.after(n) for source, n in zip(sources, n_seen)], not written)
+
+
 def new_label() -> str:
     """A label for a batch that is to be applied whatever the table holds."""
     return uuid.uuid4().hex
