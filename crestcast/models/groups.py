@@ -50,6 +50,14 @@ def matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarr
     return np.column_stack([np.asarray(table[name], dtype=float) for name in columns])
 
 
+def by_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each batch's rows for each value of a text column that has few values and no null."""
+    for batch in batches:
+        encoded = batch[key].dictionary_encode()
+        for index, group in enumerate(encoded.dictionary.to_pylist()):
+            yield group, batch.filter(np.asarray(encoded.indices) == index)
+
+
 def fit_each(
     train: DataFrame,
     keys: Sequence[str],

@@ -43,12 +43,19 @@ def fit(
 
 
 def predict(
-    models: DataFrame, rows: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES
+    models: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str] = FEATURES,
+    how: str = "inner",
 ) -> DataFrame:
-    """Each row once per model of its key, with that model's description and ``forecast``."""
+    """Each row once per model of its key, with that model's description and ``forecast``.
+
+    ``how`` is the kind of join: with "left", a row without a model stays and gets nulls.
+    """
     means, scales, weights = F.col("means"), F.col("scales"), F.col("weights")
     terms = (weights[i] * (F.col(name) - means[i]) / scales[i] for i, name in enumerate(features))
-    scored = rows.join(models, list(keys)).withColumn("forecast", sum(terms, F.col("bias")))
+    scored = rows.join(models, list(keys), how).withColumn("forecast", sum(terms, F.col("bias")))
     return scored.drop("means", "scales", "bias", "weights")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from crestcast.models import boosted, trees
 from crestcast.models.boosted import Boosting, Ensemble
-from crestcast.models.groups import matrix
+from crestcast.models.groups import by_group, matrix
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.operators.quantiles import band_totals, values_at_ranks
 from crestcast.runtime import materialize, task_count
@@ -83,7 +83,7 @@ def predict(
     by_key = {model[key]: model for model in boosted.as_mappings(models.toArrow())}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, part in _by_group(batches, key):
+        for group, part in by_group(batches, key):
             if group in by_key:
                 forecast = boosted.evaluate(by_key[group], matrix(part, features))
                 yield part.append_column("forecast", pa.array(forecast))
@@ -91,13 +91,6 @@ def predict(
     return rows.mapInArrow(score, StructType([*rows.schema, *schema_of(forecast=NUMBER)]))
 
 
-def _by_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in batches:
-        encoded = batch[key].dictionary_encode()
-        for index, group in enumerate(encoded.dictionary.to_pylist()):
-            yield group, batch.filter(np.asarray(encoded.indices) == index)
-
-
 def _batch(schema: StructType, *rows: tuple) -> pa.RecordBatch:
     records = [dict(zip(schema.names, row)) for row in rows]
     return pa.RecordBatch.from_pylist(records, to_arrow_schema(schema))
@@ -133,7 +126,7 @@ def _pack(
     """Pack the rows into blocks of bins and residuals, which Python reads without conversion."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, part in _by_group(batches, "group"):
+        for group, part in by_group(batches, "group"):
             bins = trees.to_bins(matrix(part, features), ensembles[group].edges)
             residuals = np.asarray(part[label], dtype=float) - ensembles[group].base
             yield _batch(_BLOCK, (group, bins.tobytes(), residuals.tobytes()))

@@ -1,18 +1,55 @@
-"""What tasks met in the queue. Both functions take ``runs.queue_spans``."""
+"""What tasks met in the queue. All functions take ``runs.queue_spans``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crestcast.functions.clock import LOCAL_ZONE, bucket_of
 from crestcast.functions.units import exact_parts, parts_to_gpus
+from crestcast.operators.features import CALENDAR_FEATURES, with_calendar
 from crestcast.operators.quantiles import interpolated_quantiles
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import running_sums
+from crestcast.operators.series import TRAIN_PCT
 from crestcast.operators.skew import copies_of
-from crestcast.runtime import materialize
+from crestcast.runtime import broadcast_if_small, materialize
+
+_STAY = ("job_name", "task_name", "gpu_type", "submit_time")
+_BACKLOG = ("tasks_ahead", "gpus_ahead")
+
+# What is known of a task when its job is submitted.
+WAIT_FEATURES = ("plan_gpu", *_BACKLOG, *CALENDAR_FEATURES)
 
 
 def backlog_at_submission(spans: DataFrame) -> DataFrame:
-    """Give each stay the tasks and GPUs that were already waiting in its pool when it began.
+    """Give each stay the tasks and GPUs that were already waiting in its pool when it began."""
+    return _with_backlog(spans).select(*_STAY, *_BACKLOG, "wait_seconds")
+
+
+def wait_examples(
+    spans: DataFrame, train_pct: int = TRAIN_PCT, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Each stay of ``backlog_at_submission`` with its ``WAIT_FEATURES``, split by time.
+
+    A pool's cutoff is the submission that follows its first ``train_pct`` percent. Stays submitted
+    from then on have ``is_test``. Of the others, ``is_train`` marks those that had started before
+    the cutoff, since no other wait was known yet. The time of day ignores seconds.
+    """
+    stays = materialize(_with_backlog(spans))
+    n_early = F.floor(F.count("*") * train_pct / 100).alias("n_early")
+    sized = stays.join(broadcast_if_small(stays.groupBy("gpu_type").agg(n_early)), "gpu_type")
+    at_cutoff = sized.where(F.col("position") == F.col("n_early") + 1)
+    cutoffs = broadcast_if_small(at_cutoff.select("gpu_type", F.col("submit_time").alias("cutoff")))
+
+    is_test = F.coalesce(F.col("submit_time") >= F.col("cutoff"), F.lit(False))
+    is_train = ~is_test & F.coalesce(F.col("start_time") < F.col("cutoff"), F.lit(False))
+    by_minute = stays.withColumn("bucket_start", bucket_of(F.col("submit_time"), 60))
+    return with_calendar(by_minute.join(cutoffs, "gpu_type", "left"), zone).select(
+        *_STAY, *WAIT_FEATURES, "wait_seconds", is_train.alias("is_train"), is_test.alias("is_test")
+    )
+
+
+def _with_backlog(spans: DataFrame) -> DataFrame:
+    """The stays that have a submission, with their backlog and their ``position`` in their pool.
 
     Instead of comparing stays in pairs, each one leaves the queue (-1), looks at it (0) and joins
     it (+1) in a single running sum. Within an instant that is also their order, so that neither a
@@ -26,30 +63,29 @@ def backlog_at_submission(spans: DataFrame) -> DataFrame:
         {"move_time": F.when(ever_waits, submitted), "move": 1},
     )
     looks = F.col("move") == 0
+    stay = F.struct("job_name", "task_name", "start_time", "wait_seconds")
     timeline = (
         spans.where(submitted.isNotNull())
         .select("*", moves)
         .where(F.col("move_time").isNotNull())
-        .select(
-            "gpu_type",
-            "move_time",
-            "move",
-            "plan_gpu",
-            F.when(looks, F.struct("job_name", "task_name", "wait_seconds")).alias("stay"),
-        )
+        .select("gpu_type", "move_time", "move", "plan_gpu", F.when(looks, stay).alias("stay"))
     )
-    terms = {"tasks": F.col("move"), **exact_parts("ahead", F.col("plan_gpu"), F.col("move"))}
+    terms = {
+        "position": looks.cast("int"),
+        "tasks_ahead": F.col("move"),
+        **exact_parts("ahead", F.col("plan_gpu"), F.col("move")),
+    }
     return (
         running_sums(timeline, ["gpu_type"], ["move_time", "move"], terms)
         .where(looks)
         .select(
-            "stay.job_name",
-            "stay.task_name",
+            "stay.*",
             "gpu_type",
+            "plan_gpu",
             F.col("move_time").alias("submit_time"),
-            F.col("tasks").alias("tasks_ahead"),
+            "position",
+            "tasks_ahead",
             parts_to_gpus("ahead").alias("gpus_ahead"),
-            "stay.wait_seconds",
         )
     )
 
