@@ -13,14 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from crestcast.functions.cost import SERVICE_LEVEL_PCT
 from crestcast.models import trees
-from crestcast.models.groups import Sample, fit_each, matrix
+from crestcast.models.groups import Sample, fit_each
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.schemas import INT, NUMBER, schema_of
 
@@ -89,18 +88,31 @@ def fit(
 def predict(
     models: DataFrame, rows: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """The rows whose key has a model, with its ``forecast``. They meet it in one task per key."""
-    schema = StructType([*rows.schema, *schema_of(forecast=NUMBER)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def score(own_rows: pa.Table, own_models: pa.Table) -> pa.Table:
-        if not len(own_rows) or not len(own_models):
-            return arrow_schema.empty_table()
-        [model] = as_mappings(own_models)
-        forecast = pa.array(evaluate(model, matrix(own_rows, features)))
-        return own_rows.append_column("forecast", forecast).cast(arrow_schema)
-
-    return rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(score, schema)
+    """The rows whose key has a model, with its ``forecast``: to the last bit that of ``evaluate``.
+
+    The trees are walked by Spark's own expressions after an ordinary join. So no Python runs, no
+    task has to hold all rows of a key, and ``rows`` may be a stream.
+    """
+    walked = F.struct("n_trees", "max_depth", "base", "split_features", "thresholds", "leaves")
+    inputs = F.array(*(F.col(name).cast("double") for name in features)).alias("model_inputs")
+    paired = rows.select("*", inputs).join(models.select(*keys, walked.alias("model")), list(keys))
+    forecast = _walk(F.col("model"), F.col("model_inputs"))
+    return paired.select(*rows.columns, forecast.alias("forecast"))
+
+
+def _walk(model: Column, inputs: Column) -> Column:
+    """A model's value. A missing input goes left at every split."""
+    n_inner = F.call_function("shiftleft", F.lit(1), model.max_depth) - 1
+
+    def add_tree(total: Column, tree: Column) -> Column:
+        def descend(node: Column, root: Column) -> Column:
+            goes_right = inputs[model.split_features[root + node]] >= model.thresholds[root + node]
+            return 2 * node + F.when(goes_right, 2).otherwise(1)
+
+        node = F.aggregate(F.array_repeat(tree * n_inner, model.max_depth), F.lit(0), descend)
+        return total + model.leaves[tree * (n_inner + 1) + node - n_inner]
+
+    return model.base + F.aggregate(F.sequence(F.lit(0), model.n_trees - 1), F.lit(0.0), add_tree)
 
 
 def as_mappings(models: pa.Table) -> list[dict]:

@@ -1,7 +1,11 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pytest import approx
 
 from crestcast.models import boosted, linear, shared
@@ -9,7 +13,7 @@ from crestcast.models.boosted import Boosting
 from crestcast.operators.series import standardize
 from crestcast.runtime import materialize
 from tests.losses import best_constant, least_loss_by_enumeration, pinball, with_intercept
-from tests.support import bucket, rows
+from tests.support import bucket, plan_of, rows
 
 COLUMNS = ["a", "b", "noise"]
 
@@ -116,6 +120,24 @@ def test_a_model_ignores_row_order_and_the_other_series(spark, configure, rows_p
     assert among.where("key = 'k'").collect() == alone.collect()
 
 
+def test_spark_expressions_walk_the_trees_to_the_same_bits(spark):
+    shapes = {"deep": Boosting(), "stumps": Boosting(n_trees=3, max_depth=1)}
+    fits = (
+        boosted.fit(spark.createDataFrame(stepped_rows(400, 0, key)), ["key"], own, COLUMNS, "y")
+        for key, own in shapes.items()
+    )
+    models = materialize(DataFrame.union(*fits))
+    table = pd.concat([stepped_rows(300, 1, key) for key in (*shapes, "unknown")])
+    unseen = spark.createDataFrame(table).withColumn("a", F.when(F.col("b") > 0.1, F.col("a")))
+    scored = boosted.predict(models, unseen, ["key"], COLUMNS)
+    assert not re.findall("Python|InArrow|InPandas", plan_of(scored).replace("ToPythonRDD", ""))
+    found = scored.toArrow().to_pandas()
+    assert list(found) == [*table, "forecast"] and len(found) == 600
+    for model in boosted.as_mappings(models.toArrow()):
+        own = found[found.key == model["key"]]
+        assert list(own.forecast) == list(boosted.evaluate(model, own[COLUMNS].to_numpy()))
+
+
 def test_rounding_error_in_a_feature_changes_no_boosted_forecast(spark):
     table = stepped_rows(300, seed=1).round(1)
     fitted = boosted.fit(spark.createDataFrame(table), ["key"], Boosting(20), COLUMNS, "y")
