@@ -82,10 +82,15 @@ def reservation_waste(series: DataFrame) -> DataFrame:
     return series.withColumns({"is_waste": reserved > peak, "waste_gpus": excess(reserved, peak)})
 
 
+def _with_peak_quartiles(sized: DataFrame, keys: Sequence[str]) -> DataFrame:
+    one_percent = F.coalesce("total_capacity", F.lit(0.0)) / 100
+    return distributions.with_quartiles(sized, keys, "util_max", one_percent)
+
+
 def saturation_box(sized: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each series' box plot of peak saturation, and its buckets above capacity."""
     box = (
-        distributions.with_quartiles(sized, keys, "util_max")
+        _with_peak_quartiles(sized, keys)
         .groupBy(*keys, "total_capacity")
         .agg(
             F.count("*").alias("n_buckets"),
@@ -106,7 +111,7 @@ def saturation_box(sized: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def saturation_outliers(sized: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The buckets whose peak saturation lies beyond the whiskers of ``saturation_box``."""
-    boxed = distributions.with_quartiles(sized.where(F.col("total_capacity") > 0), keys, "util_max")
+    boxed = _with_peak_quartiles(sized.where(F.col("total_capacity") > 0), keys)
     peak_pct = pct_of_capacity("util_max").alias("util_max_pct")
     return boxed.where("is_outlier").select(*keys, "bucket_start", peak_pct)
 

@@ -26,17 +26,22 @@ Z_95 = 1.959964
 Z_99 = 2.575829
 
 # A value exactly on a fence is inside it, and stays so when the fence is computed in doubles.
-_FENCE_SLACK = 1e-11
+FENCE_SLACK = 1e-9
 
 _BINS_PER_BANDWIDTH = 64
 _BINS_PER_CHUNK = 2048
 
 
-def with_quartiles(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add the series' ``q1``, ``median`` and ``q3``, and ``is_outlier`` beyond the fences."""
+def with_quartiles(
+    series: DataFrame, keys: Sequence[str], value: str, unit: Column | float = 1.0
+) -> DataFrame:
+    """Add the series' ``q1``, ``median`` and ``q3``, and ``is_outlier`` beyond the fences.
+
+    The fences have a slack of ``FENCE_SLACK`` times the ``unit`` in which the value is reported.
+    """
     quartiles = F.percentile(value, [0.25, 0.5, 0.75]).over(Window.partitionBy(*keys))
     q1, median, q3 = (F.col("quartiles")[index] for index in range(3))
-    reach = (q3 - q1) * (WHISKER_IQRS + _FENCE_SLACK)
+    reach = (q3 - q1) * WHISKER_IQRS + unit * FENCE_SLACK
     return series.withColumn("quartiles", quartiles).select(
         *series.columns,
         q1.alias("q1"),

@@ -44,7 +44,7 @@ FROM head JOIN spread USING ({keys}) LEFT JOIN products USING ({keys}, t)
 def boxed(values: str, keys: str) -> str:
     """The query ``values`` with the quartiles of its column ``v`` and whether it is an outlier."""
     return f"""
-SELECT *, round(greatest(q1_pct - v, v - q3_pct) - 1.5 * (q3_pct - q1_pct), 10) > 0 AS is_outlier
+SELECT *, greatest(q1_pct - v, v - q3_pct) > 1.5 * (q3_pct - q1_pct) + 1e-9 AS is_outlier
 FROM (
     SELECT *, quantile_cont(v, 0.25) OVER whole AS q1_pct,
            quantile_cont(v, 0.5) OVER whole AS median_pct,
