@@ -15,8 +15,10 @@ from crestcast.plans import (
     forecasting,
     incremental,
     ingest,
+    maintained,
     planners,
     timeline,
+    waits,
 )
 from crestcast.streaming import readings, traces
 
@@ -27,7 +29,9 @@ _MODULES = (
     backtest,
     diagnostics,
     demand,
+    waits,
     incremental,
+    maintained,
     daily,
     fleet,
     planners,
