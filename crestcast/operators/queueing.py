@@ -10,8 +10,8 @@ from crestcast.operators.quantiles import interpolated_quantiles
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import running_sums
 from crestcast.operators.series import TRAIN_PCT
-from crestcast.operators.skew import copies_of
-from crestcast.runtime import broadcast_if_small, materialize
+from crestcast.operators.skew import copies_of, join_summary
+from crestcast.runtime import materialize
 
 _STAY = ("job_name", "task_name", "gpu_type", "submit_time")
 _BACKLOG = ("tasks_ahead", "gpus_ahead")
@@ -36,14 +36,14 @@ def wait_examples(
     """
     stays = materialize(_with_backlog(spans))
     n_early = F.floor(F.count("*") * train_pct / 100).alias("n_early")
-    sized = stays.join(broadcast_if_small(stays.groupBy("gpu_type").agg(n_early)), "gpu_type")
+    sized = join_summary(stays, stays.groupBy("gpu_type").agg(n_early), ["gpu_type"])
     at_cutoff = sized.where(F.col("position") == F.col("n_early") + 1)
-    cutoffs = broadcast_if_small(at_cutoff.select("gpu_type", F.col("submit_time").alias("cutoff")))
+    cutoffs = at_cutoff.select("gpu_type", F.col("submit_time").alias("cutoff"))
 
     is_test = F.coalesce(F.col("submit_time") >= F.col("cutoff"), F.lit(False))
     is_train = ~is_test & F.coalesce(F.col("start_time") < F.col("cutoff"), F.lit(False))
     by_minute = stays.withColumn("bucket_start", bucket_of(F.col("submit_time"), 60))
-    return with_calendar(by_minute.join(cutoffs, "gpu_type", "left"), zone).select(
+    return with_calendar(join_summary(by_minute, cutoffs, ["gpu_type"], "left"), zone).select(
         *_STAY, *WAIT_FEATURES, "wait_seconds", is_train.alias("is_train"), is_test.alias("is_test")
     )
 

@@ -9,8 +9,7 @@ from crestcast.functions.units import percent_to_gpus
 from crestcast.operators.costs import with_prices
 from crestcast.operators.quantiles import values_at_ranks
 from crestcast.operators.running import running_sums
-from crestcast.operators.skew import COPIES, copies_of
-from crestcast.runtime import broadcast_if_small
+from crestcast.operators.skew import COPIES, copies_of, join_summary
 
 CALIBRATION_PCT = 80
 
@@ -32,16 +31,16 @@ def suggest_requests(
     copies = F.col(COPIES)
     numbered = running_sums(priced, _REQUEST, [*_REQUEST, *_RUN_ORDER], {"position": copies})
     n_train = F.floor(F.sum(copies) * CALIBRATION_PCT / 100).alias("n_train")
-    sizes = broadcast_if_small(numbered.groupBy(*_REQUEST).agg(n_train))
+    sizes = numbered.groupBy(*_REQUEST).agg(n_train)
     # The border may fall among the copies of one run.
     n_held_out = F.greatest(F.least(F.col("position") - F.col("n_train"), copies), F.lit(0))
-    split = numbered.join(sizes, _REQUEST).withColumn("n_test", n_held_out)
+    split = join_summary(numbered, sizes, _REQUEST).withColumn("n_test", n_held_out)
 
     calibrating = split.where(F.col("n_test") < copies)
     tally = calibrating.groupBy(*_REQUEST, F.col("gpu_wrk_util").alias("value"))
     tally = tally.agg(F.sum(copies - F.col("n_test")).alias("weight"))
     rank = F.ceil(F.col("total") * level_pct / 100)
-    suggested = broadcast_if_small(values_at_ranks(tally, _REQUEST, {"suggested_gpu": rank}))
+    suggested = values_at_ranks(tally, _REQUEST, {"suggested_gpu": rank})
 
     def cost(request: str) -> Column:
         pair = F.col("gpu_wrk_util"), F.col(request)
@@ -51,7 +50,7 @@ def suggest_requests(
         n_buckets = (F.col("end_time") - F.col("start_time")) / BUCKET_SECONDS
         return F.sum(rate * n_buckets * F.col("n_test"))
 
-    held_out = split.where(F.col("n_test") > 0).join(suggested, _REQUEST)
+    held_out = join_summary(split.where(F.col("n_test") > 0), suggested, _REQUEST)
     return held_out.groupBy(*_REQUEST, "n_train").agg(
         F.sum("n_test").alias("n_test"),
         F.max("suggested_gpu").alias("suggested_gpu"),

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crestcast.runtime import estimated_bytes, in_fewer_tasks, materialize, run_together, task_count
+from crestcast.runtime import (
+    estimated_bytes,
+    in_fewer_tasks,
+    materialize,
+    run_together,
+    task_count,
+    weighed,
+)
 
 log = logging.getLogger(__name__)
 
@@ -178,6 +185,16 @@ def salted_join(
     return kept.select(*kept.drop("salt", "matched").columns, "salt")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table that has one row per key: by broadcast if it proves small, or else salted."""
+    stored, fits = weighed(summary)
+    if fits:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how, right_is_unique=True).drop("salt")
+
+
 def bucketed_join(
     left: Bucketed, right: Bucketed, how: str, fold_copies: bool = False
 ) -> DataFrame:

@@ -90,9 +90,15 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     Left to itself, Spark learns a derived table's size only after it has begun to shuffle the large
     side too. A summary beyond ``BROADCAST_BYTES`` comes back unmarked, for a shuffled join.
     """
+    stored, fits = weighed(summary)
+    return F.broadcast(stored) if fits else stored
+
+
+def weighed(summary: DataFrame) -> tuple[DataFrame, bool]:
+    """A join side, computed once, and whether it is small enough to broadcast."""
     size = F.sum(F.octet_length(F.to_json(F.struct(*summary.columns))))
     stored, measured = materialize_and_measure(summary, size=size)
-    return F.broadcast(stored) if (measured["size"] or 0) <= BROADCAST_BYTES else stored
+    return stored, (measured["size"] or 0) <= BROADCAST_BYTES
 
 
 def key_filter(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
