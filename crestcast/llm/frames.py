@@ -70,6 +70,11 @@ def document_key() -> Column:
     ).alias("doc_key")
 
 
+def text_key() -> Column:
+    """``text_key``, by which a result that depends on the text alone finds its rows again."""
+    return F.unhex(F.sha2(text_or_empty(), 256)).alias("text_key")
+
+
 def text_or_empty() -> Column:
     """The ``text``, with null as the empty string."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -6,21 +6,31 @@ coded in its longest known context; where it never followed, an escape leads to
 text's code length is an exact sum over its bytes. The language with the shortest code wins.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import accumulate, groupby
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.llm.frames import once_per_worker, per_text, staged, with_fields
+from crestcast.llm.frames import (
+    once_per_worker,
+    per_text,
+    staged,
+    staged_narrow,
+    text_key,
+    unwrapped,
+    wrapped,
+)
 from crestcast.llm.texts import Block, blocks, eight_bytes_at, find_sorted, lower_case, spaces_for
-from crestcast.operators.quantiles import value_band
-from crestcast.runtime import broadcast_if_small
+from crestcast.operators.skew import join_summary
+from crestcast.runtime import in_fewer_tasks
 
 UNDETERMINED = "und"
 
@@ -30,6 +40,10 @@ _ONLY_LETTERS = spaces_for(bytes(byte for byte in range(128) if not chr(byte).is
 _ROOT = 1
 _LONGEST_ORDER = 6
 
+# The nodes that are broadcast at once: 16 MB on the way, and about three times that in a worker.
+WORKER_NODES = 1_000_000
+_SCATTER = 40_503
+
 
 class ContextTree:
     """One language's frozen counts, as the bits that each byte and each escape costs."""
@@ -73,34 +87,87 @@ def _without_oldest(keys: np.ndarray) -> np.ndarray:
     return keys & (marker - 1) | marker
 
 
+class Part(NamedTuple):
+    """One of ``n_parts`` of a language's tree: the contexts that end in certain pairs of bytes.
+
+    All contexts of a byte end alike, so one part codes it alone. Each has the few shorter contexts.
+    """
+
+    lang: str
+    number: int
+    n_parts: int
+
+    def codes(self, grams: np.ndarray) -> np.ndarray:
+        """Which grams are coded in this part."""
+        return (grams >> 8 & 0xFFFF) * _SCATTER // 256 % self.n_parts == self.number
+
+    def holds_node(self) -> Column:
+        """Whether a row of ``LanguageModel.nodes`` belongs to this part."""
+        ending = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+        is_own = F.shiftright(ending * _SCATTER, 8) % self.n_parts == self.number
+        return (F.col("lang") == self.lang) & (is_own | (F.col("key") < _ROOT << 24))
+
+
 @dataclass(frozen=True)
-class LanguageModel:
-    """For each learned language, a row of node keys above a row of their counts."""
+class Trees:
+    """What one worker holds: for each part, a row of node keys above a row of their counts."""
 
     order: int
-    nodes: dict[str, np.ndarray]
+    nodes: dict[Part, np.ndarray]
 
     @cached_property
-    def trees(self) -> dict[str, ContextTree]:
+    def trees(self) -> dict[Part, ContextTree]:
         """The context trees. They are built where they are used, so only the counts travel."""
-        return {lang: ContextTree(*own) for lang, own in self.nodes.items()}
+        return {part: ContextTree(*own) for part, own in self.nodes.items()}
 
     def code_lengths(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The bits of each text under each language, and the number of bytes that they code."""
+        """The bits of each text in each part, and the number of its coded bytes."""
         bits, n_coded = np.zeros((len(texts), len(self.trees))), np.zeros(len(texts))
         for block, grams in _grams(texts, self.order):
             encoded = pa.array(grams).dictionary_encode()
             distinct, gram_of = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-            in_order, costs = np.argsort(distinct), np.empty((len(distinct), len(self.trees)))
-            for column, tree in enumerate(self.trees.values()):
-                costs[in_order, column] = tree.code_lengths(distinct[in_order], self.order)
+            in_order, costs = np.argsort(distinct), np.zeros((len(distinct), len(self.trees)))
+            for column, (part, tree) in enumerate(self.trees.items()):
+                own = in_order[part.codes(distinct[in_order])]
+                costs[own, column] = tree.code_lengths(distinct[own], self.order)
             sizes = np.diff(block.bounds) - self.order
-            for text_no, part in zip(block.text_no, np.split(gram_of, np.cumsum(sizes[:-1]))):
-                bits[text_no] += _sum_rows(costs, part)
-                n_coded[text_no] += len(part)
+            for text_no, piece in zip(block.text_no, np.split(gram_of, np.cumsum(sizes[:-1]))):
+                bits[text_no] += _sum_rows(costs, piece)
+                n_coded[text_no] += len(piece)
         return bits, n_coded
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """Every learned node, in a stored table of ``lang``, ``key`` and ``n``, and their numbers."""
+
+    order: int
+    nodes: DataFrame
+    sizes: dict[str, int]
+
+    def portions(self, worker_nodes: int = WORKER_NODES) -> list[list[Part]]:
+        """All parts of all languages, in portions of about ``worker_nodes`` at most."""
+        portions, room = [[]], worker_nodes
+        for lang, size in self.sizes.items():
+            n_parts = math.ceil(size / worker_nodes)
+            for number in range(n_parts):
+                if size / n_parts > room:
+                    portions.append([])
+                    room = worker_nodes
+                portions[-1].append(Part(lang, number, n_parts))
+                room -= size / n_parts
+        return portions
+
+    def fetch(self, parts: Sequence[Part]) -> Trees:
+        """Collect one portion, in which no language comes twice. Tasks pack it where it lies."""
+        is_wanted = F.array(F.lit(False), *(part.holds_node() for part in parts))
+        wanted = self.nodes.where(F.array_max(is_wanted))
+        parcels = defaultdict(list)
+        for lang, pairs in wanted.mapInArrow(_packed, "lang string, pairs binary").collect():
+            parcels[lang].append(np.frombuffer(pairs, "<i8").reshape(2, -1))
+        return Trees(self.order, {part: np.hstack(parcels[part.lang]) for part in parts})
+
+
 def _sum_rows(table: np.ndarray, rows: np.ndarray, step: int = 8192) -> np.ndarray:
     pieces = (table.take(rows[start : start + step], 0) for start in range(0, len(rows), step))
     return sum(np.einsum("ij->j", piece) for piece in pieces)
@@ -122,40 +189,27 @@ def _grams(texts: Sequence[bytes], order: int) -> Iterator[tuple[Block, np.ndarr
         yield block, np.delete(grams, across_parts).view(np.int64)
 
 
-def fit_languages(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, order: int = 4) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every ``text``, by its ``lang``.
 
     Rows with a null ``lang`` or without words teach nothing, and a repeated row counts each time.
     An empty table gives a model without languages.
 
-    All texts are counted whole, and tasks shuffle only their counts. ``max_nodes`` bounds the model
-    that is collected and broadcast: beyond it, the nodes that are rarest within their language are
-    pruned, and their bytes are coded through an escape.
+    All texts are counted whole, and tasks shuffle only their counts. Every context is kept, so a
+    language's code lengths depend on its own texts alone.
     """
     if not 0 <= order <= _LONGEST_ORDER:
         raise ValueError(f"order must lie between 0 and {_LONGEST_ORDER}")
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("binary")).dropna()
     tallies = labelled.mapInArrow(partial(_tally, order=order), "lang string, gram long, n long")
-    grams = staged(tallies.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    grams = tallies.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
     markers = [1 << 8 * length for length in range(1, order + 2)]
     suffixes = F.array(*(F.col("gram").bitwiseAND(marker - 1) + marker for marker in markers))
     nodes = grams.select("lang", F.explode(suffixes).alias("key"), "n")
-    nodes = nodes.groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    totals = broadcast_if_small(grams.groupBy("lang").agg(F.sum("n").alias("total")))
-    nodes = nodes.join(totals, "lang").withColumn("band", value_band(F.col("n") / F.col("total")))
-    kept = _most_frequent(staged(nodes), max_nodes).select("lang", "key", "n")
-    return LanguageModel(order, _collected(kept))
-
-
-def _collected(nodes: DataFrame) -> dict[str, np.ndarray]:
-    """Each language's nodes in order of key. Tasks pack them where they lie, without a shuffle."""
-    parcels = sorted(nodes.mapInArrow(_packed, "lang string, pairs binary").collect())
-    collected = {}
-    for lang, own in groupby(parcels, lambda parcel: parcel.lang):
-        pairs = np.hstack([np.frombuffer(parcel.pairs, "<i8").reshape(2, -1) for parcel in own])
-        collected[lang] = pairs[:, np.argsort(pairs[0])]
-    return collected
+    nodes = staged_narrow(nodes.groupBy("lang", "key").agg(F.sum("n").alias("n")))
+    sizes = in_fewer_tasks(nodes.groupBy("lang").count()).collect()
+    return LanguageModel(order, nodes, dict(sorted(sizes)))
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,15 +224,6 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
             yield lang.as_py(), batch.filter(pc.equal(batch["lang"], lang))
 
 
-def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """The highest bands of frequency that fit. No node is more frequent than its own suffix."""
-    sizes = sorted(nodes.groupBy("band").count().collect(), reverse=True)
-    for (band, _), n_nodes in zip(sizes, accumulate(size for _, size in sizes)):
-        if n_nodes > max_nodes:
-            return nodes.where(F.col("band") > band)
-    return nodes
-
-
 def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for lang, rows in _by_language(batches):
         for _, grams in _grams(rows["text"].to_pylist(), order):
@@ -187,31 +232,69 @@ def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
             yield pa.record_batch(columns)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``bits_per_byte`` from the whole ``text``, with no shuffle.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, worker_nodes: int = WORKER_NODES
+) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``bits_per_byte`` from the whole ``text``, however long.
 
     ``score`` is the winner's probability among the learned languages, all equally likely
     beforehand. It nears 1 for any long text, so a language that was never learned shows in
     ``bits_per_byte`` instead. A tie goes to the first language by name. Repeated rows get the same
-    result.
+    result, and an empty table gives no rows.
 
     A null text, a text without a letter, and any text under a model without languages get ``und``,
     a score of 0 and null bits.
+
+    A model of up to ``worker_nodes`` is applied in one pass, with no shuffle. A larger one gives
+    the same code lengths in a pass per portion, of which only the sums are stored and joined back.
     """
-    shared = once_per_worker(docs.sparkSession, lambda: model)
-    names = np.array([*model.nodes], object)
-
-    def identify(texts: list[bytes], has_letter: list[bool | None]) -> tuple[Sequence, ...]:
-        langs = np.full(len(texts), UNDETERMINED, object)
-        scores, rates = np.zeros(len(texts)), np.full(len(texts), None)
-        judged = np.flatnonzero(has_letter)
-        if len(names) and len(judged):
-            bits, n_coded = shared().code_lengths([texts[no] for no in judged])
-            shortest = bits.min(axis=1)
-            langs[judged] = names[bits.argmin(axis=1)]
-            scores[judged] = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
-            rates[judged] = shortest / n_coded
-        return langs, scores, rates
-
-    schema = "lang_pred string, score double, bits_per_byte double"
-    return with_fields(docs, per_text(identify, schema, F.col("text").rlike(r"\p{L}")))
+    langs, portions = list(model.sizes), model.portions(worker_nodes)
+    rows = wrapped(docs, "text")
+    if len(portions) == 1:
+        rows = rows.withColumn("code", _coded_by(docs, model.fetch(portions[0])))
+    else:
+        sums = _summed_over_portions(docs, model, portions)
+        rows = join_summary(rows.select("*", text_key()), sums, ["text_key"])
+
+    bits, shortest = F.col("code.bits"), F.col("shortest")
+    is_judged = F.col("text").rlike(r"\p{L}")
+    rows = rows.withColumn("shortest", F.when(is_judged, F.array_min(bits)))
+    winner = F.get(F.lit(langs), F.array_position(bits, shortest).cast("int") - 1)
+    odds = F.aggregate(bits, F.lit(0.0), lambda total, own: total + F.pow(2.0, shortest - own))
+    return unwrapped(
+        rows,
+        lang_pred=F.coalesce(winner, F.lit(UNDETERMINED)),
+        score=F.coalesce(F.try_divide(F.lit(1.0), odds), F.lit(0.0)),
+        bits_per_byte=F.try_divide(shortest, F.col("code.n_coded")),
+    )
+
+
+def _coded_by(docs: DataFrame, trees: Trees) -> Column:
+    shared = once_per_worker(docs.sparkSession, lambda: trees)
+
+    def code(texts: list[bytes]) -> tuple[Sequence, ...]:
+        bits, n_coded = shared().code_lengths(texts)
+        return bits.tolist(), n_coded
+
+    return per_text(code, "bits array<double>, n_coded double")
+
+
+def _summed_over_portions(
+    docs: DataFrame, model: LanguageModel, portions: Sequence[Sequence[Part]]
+) -> DataFrame:
+    """The ``code`` of each ``text_key``, with its bits in the order of the languages."""
+    passes = []
+    for number, parts in enumerate(portions):
+        places = {part.lang: place for place, part in enumerate(parts)}
+        wanted = F.lit([places.get(lang, len(parts)) for lang in model.sizes])
+        bits = F.transform(wanted, lambda place: F.zeroifnull(F.get("code.bits", place)))
+        coded = staged(docs.select(text_key(), _coded_by(docs, model.fetch(parts)).alias("code")))
+        term = F.struct(F.lit(number).alias("pass_no"), bits.alias("bits")).alias("term")
+        passes.append(coded.select("text_key", "code.n_coded", term))
+
+    def add(totals: Column, term: Column) -> Column:
+        return F.zip_with(totals, term.bits, lambda total, own: total + own)
+
+    bits = F.aggregate(F.sort_array(F.collect_set("term")), F.lit([0.0] * len(model.sizes)), add)
+    code = F.struct(bits.alias("bits"), F.max("n_coded").alias("n_coded")).alias("code")
+    return reduce(DataFrame.union, passes).groupBy("text_key").agg(code)

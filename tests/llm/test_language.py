@@ -1,12 +1,14 @@
 """Language identification against a symbol-by-symbol coder, and on odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from crestcast.llm.language import coded_form, fit_languages, identify_languages
+from crestcast.llm.language import WORKER_NODES, coded_form, fit_languages, identify_languages
+from crestcast.llm.language_filter import keep_languages
 from tests.llm.support import (
     assert_columns_survive,
     documents,
@@ -15,6 +17,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
+from tests.support import assert_same
 
 LANGS = ("xa", "xb", "xc")
 TRAINING = [(no, prose(no, 60, LANGS[no % 3]), LANGS[no % 3]) for no in range(30)]
@@ -47,7 +50,7 @@ def textbook_bits(training, text, order):
 
 def test_code_lengths_are_those_of_the_textbook_coder(model):
     texts = [prose("new", 30), prose("new", 30, "xc"), "Zzyzx, 漢字 and QUEAU!", "a"]
-    bits, _ = model.code_lengths([text.encode() for text in texts])
+    bits, _ = model.fetch(*model.portions()).code_lengths([text.encode() for text in texts])
     for column, lang in enumerate(LANGS):
         training = [text for _, text, own in TRAINING if own == lang]
         assert bits[:, column] == pytest.approx(
@@ -55,22 +58,51 @@ def test_code_lengths_are_those_of_the_textbook_coder(model):
         )
 
 
-@pytest.mark.parametrize("max_nodes", [200, 10**6])
-def test_the_next_byte_has_total_probability_one_even_when_pruned(spark, max_nodes):
-    trees = fit_languages(documents(spark, TRAINING), max_nodes=max_nodes).trees
-    assert sum(len(tree.keys) for tree in trees.values()) <= max_nodes and len(trees) == 3
-    for context in (b"    ", b"thin", b"zzng", b"\xff\xff\xff\xff"):
-        grams = (int.from_bytes(context) << 8) + np.arange(256)
-        assert np.exp2(-trees["xa"].code_lengths(grams, 4)).sum() == pytest.approx(1)
+def test_the_next_byte_has_total_probability_one(model):
+    for tree in model.fetch(*model.portions()).trees.values():
+        for context in (b"    ", b"thin", b"zzng", b"\xff\xff\xff\xff"):
+            grams = (int.from_bytes(context) << 8) + np.arange(256)
+            assert np.exp2(-tree.code_lengths(grams, 4)).sum() == pytest.approx(1)
+
+
+def test_a_model_in_portions_gives_the_same_results(spark, model):
+    worker_nodes = max(model.sizes.values()) // 2
+    assert len(model.portions(worker_nodes)) > len(LANGS)
+    docs = documents(spark, odd_rows()[:-1]).coalesce(1)
+    assert_same(identify_languages(docs, model, worker_nodes), identify_languages(docs, model))
+
+
+def test_a_language_of_over_a_million_nodes_is_exact_and_changes_no_other(spark):
+    draw, characters = random.Random(0), [chr(code) for code in range(0x4E00, 0x9FA5)]
+    added = ["".join(draw.choices(characters, k=1000)) for _ in range(200)]
+    rows = [*TRAINING, *((no, text, "xd") for no, text in enumerate(added, 100))]
+    grown = fit_languages(documents(spark, rows))
+    assert grown.sizes["xd"] > WORKER_NODES
+    texts = {"xa": prose("new", 30), "xd": added[0][:20] + added[1][:20]}
+    for found in identify_languages(documents(spark, enumerate(texts.values())), grown).collect():
+        assert found.text == texts[found.lang_pred]
+        training = [text for _, text, lang in rows if lang == found.lang_pred]
+        n_bits = found.bits_per_byte * len(coded_form(found.text.encode(), 0))
+        assert n_bits == pytest.approx(textbook_bits(training, found.text, 4))
+
+
+def test_the_filter_drops_labelled_junk_and_unwanted_languages_and_mends_labels(spark):
+    draw = random.Random(0)
+    clean = [(no, prose(no, 3 + no % 90, LANGS[no % 3]), LANGS[no % 3]) for no in range(600)]
+    junk = [(no, "".join(draw.choices("thanerio ", k=400)), "xa") for no in range(600, 606)]
+    mislabelled = [(700, prose(700, 40, "xb"), "xa"), (701, prose(701, 40, "xa"), None)]
+    kept = keep_languages(documents(spark, clean + junk + mislabelled), ["xa", "xb"])
+    expected = [(no, lang) for no, _, lang in clean if lang != "xc"] + [(700, "xb"), (701, "xa")]
+    assert listed(kept, "doc_id", "lang") == expected
 
 
 def test_the_model_is_the_same_however_its_rows_are_dealt(spark, model, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     dealt = fit_languages(documents(spark, TRAINING[::-1]).repartition(3))
-    assert tuple(dealt.nodes) == LANGS
-    for lang in LANGS:
-        assert dealt.nodes[lang].shape[1] > 100
-        np.testing.assert_array_equal(dealt.nodes[lang], model.nodes[lang])
+    assert tuple(dealt.sizes) == LANGS and min(dealt.sizes.values()) > 100
+    one, other = (own.fetch(*own.portions()).trees.values() for own in (dealt, model))
+    for tree, same in zip(one, other, strict=True):
+        np.testing.assert_array_equal([tree.keys, tree.byte_bits], [same.keys, same.byte_bits])
 
 
 def test_the_whole_text_decides(spark, model):
@@ -83,7 +115,7 @@ def test_odd_rows(spark, model):
     expected = ["xa", "xa", "xa", "und", "und", "und", "und", "xb", "xb", "xc", "xc", "und", "xa"]
     found = listed(result, "doc_id", "lang_pred", "score")
     assert [row[1:] for row in found] == [(lang, float(lang != "und")) for lang in expected]
-    assert set(fit_languages(documents(spark, odd_rows())).trees) == set(LANGS)
+    assert set(fit_languages(documents(spark, odd_rows())).sizes) == set(LANGS)
 
 
 def test_a_tie_goes_to_the_first_name(spark):
