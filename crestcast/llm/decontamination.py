@@ -7,14 +7,14 @@ block and of the window's first block select a bucket of patterns, which are com
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.llm.frames import once_per_worker, per_text, staged, unwrapped, wrapped
+from crestcast.llm.frames import once_per_worker, per_text, staged, text_key, unwrapped, wrapped
 from crestcast.llm.texts import (
     Words,
     chain_hashes,
@@ -24,6 +24,7 @@ from crestcast.llm.texts import (
     ranges,
     spaces_for,
 )
+from crestcast.operators.skew import join_summary
 
 # Words are made of ASCII letters and digits and of any other script. Only A to Z are lower-cased.
 _WORD_BYTES = spaces_for(bytes(byte for byte in range(128) if not chr(byte).isalnum())).lower()
@@ -33,6 +34,9 @@ _LANE_WORDS = 64
 
 _FOUND = "n_words long, spans array<struct<start: long, end: long>>, item_ids array<string>"
 
+# The ids and the texts of a block of items.
+_Items = tuple[list[str | None], list[bytes]]
+
 
 class _Patterns:
     """The search tables for the windows of one length."""
@@ -98,37 +102,44 @@ class _Patterns:
 
 
 class _Searcher:
-    """Searches for a block of items. Short items get tables of their own, to keep shifts long."""
-
-    def __init__(self, item_ids: list[str | None], texts: list[bytes], window_words: int):
-        self.item_ids, self.tables = item_ids, []
-        items = find_words(texts, _WORD_BYTES)
-        n_words = np.diff(items.first)
-        lengths = np.minimum(n_words, window_words)
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            chosen = np.flatnonzero(lengths == length)
-            first_words = ranges(items.first[chosen], n_words[chosen] - length + 1)
-            self.tables.append(_Patterns(items, first_words, length))
-
-    def search(self, texts: list[bytes], earlier: list[dict | None]) -> tuple[Sequence, ...]:
-        """What the texts hold of these items, merged with what ``earlier`` blocks found."""
+    """Searches for blocks of items. Short items get tables of their own, to keep shifts long."""
+
+    def __init__(self, blocks: Iterable[_Items], window_words: int):
+        self.tables = []
+        for item_ids, texts in blocks:
+            items = find_words(texts, _WORD_BYTES)
+            n_words = np.diff(items.first)
+            lengths = np.minimum(n_words, window_words)
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                chosen = np.flatnonzero(lengths == length)
+                first_words = ranges(items.first[chosen], n_words[chosen] - length + 1)
+                self.tables.append((item_ids, _Patterns(items, first_words, length)))
+
+    def search(self, texts: list[bytes], earlier: list[list[dict] | None]) -> tuple[Sequence, ...]:
+        """What the texts hold of these items, merged with what ``earlier`` passes found."""
         words = find_words(texts, _WORD_BYTES)
-        earlier = [found or {"spans": [], "item_ids": []} for found in earlier]
-        spans = [[(span["start"], span["end"]) for span in found["spans"]] for found in earlier]
-        owners = [set() for _ in texts]
-        for table in self.tables:
+        spans, found_ids = [[] for _ in texts], [set() for _ in texts]
+        for text_no, passes in enumerate(earlier):
+            for found in passes or ():
+                spans[text_no] += [(span["start"], span["end"]) for span in found["spans"]]
+                found_ids[text_no].update(found["item_ids"])
+        for item_ids, table in self.tables:
+            owners = set()
             for text_no, start, item_nos in table.occurrences(words):
                 spans[text_no].append((start, start + table.length))
-                owners[text_no].add(item_nos)
-        item_ids = [
-            sorted({*found["item_ids"], *(self.item_ids[no] for nos in own for no in nos)} - {None})
-            for found, own in zip(earlier, owners)
-        ]
-        return np.diff(words.first), [merge_spans(found) for found in spans], item_ids
+                owners.add((text_no, item_nos))
+            for text_no, item_nos in owners:
+                found_ids[text_no].update(item_ids[no] for no in item_nos)
+        listed = [sorted(ids - {None}) for ids in found_ids]
+        return np.diff(words.first), [merge_spans(own) for own in spans], listed
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_bytes: int = 4 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    block_bytes: int = 4 << 20,
+    blocks_per_pass: int = 8,
 ) -> DataFrame:
     """Mark the words of each ``text`` that lie in a window of a ``benchmark`` item.
 
@@ -140,10 +151,12 @@ def find_contamination(
     ``n_hit``; ``item_ids``, the sorted ids as strings of the items found; and ``contaminated``.
     A null text has no words, on either side. An item without an id hits words but is not listed,
     and a repeated id is listed once. Repeated documents get the same result. An empty benchmark
-    hits nothing.
+    hits nothing, and an empty corpus gives no rows. A text of any length is searched whole, in
+    about eight times its size of memory.
 
-    The corpus is never shuffled. The benchmark is measured and broadcast in blocks of about
-    ``block_bytes``, with one pass over the corpus for each.
+    The benchmark is measured and cut into blocks of about ``block_bytes``, of which a worker holds
+    ``blocks_per_pass``. A larger one costs further scans of the corpus. Those store only their
+    hits, never a text, and the corpus is shuffled only if the hits are too many to broadcast.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -151,12 +164,25 @@ def find_contamination(
     items = items.where(F.col("text").isNotNull()).distinct()
     n_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = max(math.ceil(n_bytes / block_bytes), 1)
-
-    rows = wrapped(docs, F.lit(None).cast(f"struct<{_FOUND}>").alias("found"))
-    for block_no in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block_no)
-        rows = (staged(rows) if block_no else rows).withColumn("text", F.col("doc.text"))
-        rows = rows.select("doc", _search(block, window_words).alias("found"))
+    block_no = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+
+    def searched(rows: DataFrame, first_block: int) -> DataFrame:
+        numbers = range(first_block, min(first_block + blocks_per_pass, n_blocks))
+        blocks = [tuple(items.where(block_no == n).toArrow().to_pydict().values()) for n in numbers]
+        searcher = once_per_worker(docs.sparkSession, partial(_Searcher, blocks, window_words))
+        found = per_text(lambda *columns: searcher().search(*columns), _FOUND, F.col("earlier"))
+        return rows.withColumn("found", found)
+
+    rows = wrapped(docs, "text", F.lit(None).cast(f"array<struct<{_FOUND}>>").alias("earlier"))
+    hits = [
+        staged(searched(rows, first).where(F.size("found.spans") > 0).select(text_key(), "found"))
+        for first in range(blocks_per_pass, n_blocks, blocks_per_pass)
+    ]
+    if hits:
+        by_text = reduce(DataFrame.union, hits).groupBy("text_key")
+        earlier = by_text.agg(F.collect_set("found").alias("earlier"))
+        rows = join_summary(rows.select("doc", "text", text_key()), earlier, ["text_key"], "left")
+    rows = searched(rows, 0)
 
     spans = F.col("found.spans")
     return unwrapped(
@@ -167,11 +193,3 @@ def find_contamination(
         item_ids=F.col("found.item_ids"),
         contaminated=F.size(spans) > 0,
     )
-
-
-def _search(items: DataFrame, window_words: int) -> Column:
-    item_ids, texts = items.toArrow().to_pydict().values()
-    searcher = once_per_worker(
-        items.sparkSession, partial(_Searcher, item_ids, texts, window_words)
-    )
-    return per_text(lambda *columns: searcher().search(*columns), _FOUND, F.col("found"))

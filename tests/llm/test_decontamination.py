@@ -1,6 +1,7 @@
 """Benchmark passages in documents, against brute force."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -45,7 +46,7 @@ def test_case_and_punctuation_do_not_hide_a_passage(spark):
     ]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
+@pytest.mark.parametrize("block_bytes", [1 << 20, 200, 40])
 def test_items_of_every_length_in_one_block_or_many(spark, block_bytes):
     draw = random.Random(0)
 
@@ -57,6 +58,14 @@ def test_items_of_every_length_in_one_block_or_many(spark, block_bytes):
     assert_like_brute_force(spark, rows, items, block_bytes=block_bytes)
 
 
+def test_further_passes_store_their_hits_and_no_text(spark, as_if_large):
+    items = [(no, prose(("first", no), 20)) for no in range(5)]
+    with patch.object(decontamination, "staged", wraps=decontamination.staged) as store:
+        assert_like_brute_force(spark, odd_rows()[:-1], items, block_bytes=200, blocks_per_pass=1)
+    stored = [call.args[0] for call in store.call_args_list]
+    assert len(stored) > 1 and all(table.columns == ["text_key", "found"] for table in stored)
+
+
 def test_odd_rows_and_odd_items(spark):
     shared = paragraphs("twice", 1, "xb")
     items = [(1, shared), (1, shared), (2, shared), (3, None), (4, "?!"), (None, "345")]
@@ -72,7 +81,7 @@ def test_other_columns_and_empty_tables(spark):
 
 
 def test_shifts_skip_most_words(monkeypatch):
-    searcher, n_hashed = decontamination._Searcher(["1"], [prose("item", 50).encode()], 10), []
+    searcher, n_hashed = decontamination._Searcher([(["1"], [prose("item", 50).encode()])], 10), []
 
     def counted(data, starts, ends):
         n_hashed.append(len(starts))
