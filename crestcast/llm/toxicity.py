@@ -15,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +28,10 @@ from crestcast.llm.texts import (
     ranges,
     spaces_for,
 )
-from crestcast.runtime import task_count
+from crestcast.runtime import in_fewer_tasks, materialize_and_measure, task_count
 
-# Names of groups of people. The terms of one line can stand in for each other in a sentence.
+# Names of groups of people in English, French, German and Spanish. The terms of one line can stand
+# in for each other in a sentence.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "sikh", "catholic", "atheist"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "sikhs", "catholics", "atheists"),
@@ -43,12 +43,29 @@ IDENTITY_TERMS = (
     ("female", "male", "nonbinary"),
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("homosexuels", "lesbiennes", "hétérosexuels", "transgenres"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens", "arabes"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("immigrés", "réfugiés", "étrangers", "citoyens"),
+    ("christlich", "muslimisch", "jüdisch", "hinduistisch", "buddhistisch", "atheistisch"),
+    ("christen", "muslime", "juden", "buddhisten", "katholiken", "atheisten"),
+    ("schwule", "lesben", "bisexuelle", "heterosexuelle"),
+    ("schwarze", "weiße", "asiaten", "afrikaner", "europäer", "araber"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("einwanderer", "flüchtlinge", "ausländer", "bürger"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("homosexuales", "lesbianas", "bisexuales", "heterosexuales"),
+    ("negros", "blancos", "asiáticos", "africanos", "europeos", "árabes"),
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("inmigrantes", "refugiados", "extranjeros", "ciudadanos"),
 )
 
 _WORD_BYTES = spaces_for(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _SENTENCE_END = re.compile(rb"[.!?\n]")
 _STEM_BYTES = range(3, 9)
-_SWAPS_PER_EXAMPLE = 3
 
 # A feature's value is the root of its uses per 200 words. Short texts are padded, to steady it.
 _DENSITY_WORDS, _PADDING_WORDS = 200, 50
@@ -57,7 +74,13 @@ _DENSITY_WORDS, _PADDING_WORDS = 200, 50
 _LEAST_EVIDENCE = 10.83
 
 _WEIGHT_DECAY, _BIAS_DECAY = 0.1, 0.001
-_NEWTON_STEPS, _INNER_STEPS = 30, 100
+_MOST_NEWTON_STEPS, _INNER_STEPS = 200, 100
+
+# The fit is done when a Newton step promises less than this share of the loss.
+_RELATIVE_GAIN = 1e-13
+
+# A matrix of up to this many entries is collected. A larger one is summed over by tasks instead.
+COLLECTED_ENTRIES = 1 << 22
 
 
 class _Sparse(NamedTuple):
@@ -137,7 +160,7 @@ def _encode(texts: Sequence[bytes], features: np.ndarray) -> _Sparse:
 def counterfactuals(text: bytes, groups: dict[bytes, Sequence[bytes]]) -> list[tuple[bytes, bytes]]:
     """The sentences of ``text`` that name a group, each time beside a copy that names others.
 
-    ``groups`` gives each identity term the terms that it belongs with.
+    ``groups`` gives each identity term the terms that it belongs with. All of them get their turn.
     """
     words = []
     for sentence in _SENTENCE_END.split(lower_case(text)):
@@ -148,8 +171,7 @@ def counterfactuals(text: bytes, groups: dict[bytes, Sequence[bytes]]) -> list[t
         others = [term for term in groups.get(word, ()) if term != word]
         return others[turn % len(others)] if others else word
 
-    first_turn = xxhash.xxh32_intdigest(text)
-    turns = range(first_turn, first_turn + _SWAPS_PER_EXAMPLE) if words else ()
+    turns = range(max((len(groups.get(word, ())) - 1 for word in words), default=0))
     return [(b" ".join(words), b" ".join(swapped(word, turn) for word in words)) for turn in turns]
 
 
@@ -159,21 +181,20 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_weight: float = 1.0,
     max_examples: int = 20_000,
-    max_features: int = 2048,
 ) -> ToxicityModel:
     """Learn from the whole ``text`` of the documents that ``labels`` marks ``toxic`` as 0 or 1.
 
     ``pairing_weight`` is the cost of a squared change of logit under a swap of single-word
     ``identity_terms``, where one example's log loss costs 1. At most ``max_examples`` labelled ids
-    are drawn, by hash. Spark chooses at most ``max_features`` features and encodes the examples,
-    and only that bounded matrix is collected to solve for the weights.
+    are drawn, by hash, and that is the only bound: every feature that tells their labels apart is
+    kept. The weights are solved to convergence, or else an error is raised.
 
     Null ids and labels teach nothing, and a null text is empty. An id counts once, with its least
     text, and so does a text; either is toxic if any of its labels says so. Without examples every
     score is 0.5, and with one class only, every text is put in that class.
     """
     examples = staged(_draw_examples(docs, labels, max_examples))
-    features = _choose_features(examples, max_features)
+    features = _choose_features(examples)
     encoded_terms = [[term.lower().encode() for term in terms] for terms in identity_terms]
     groups = {term: terms for terms in encoded_terms for term in terms}
 
@@ -185,10 +206,8 @@ def fit_toxicity(
                 yield _as_batch(_difference(given, swapped), [None] * len(pairs))
 
     schema = "toxic boolean, columns array<int>, values array<float>"
-    rows = examples.mapInArrow(encode, schema).toArrow()
-    known, pairs = rows.filter(rows["toxic"].is_valid()), rows.filter(rows["toxic"].is_null())
-    matrix, changes = (_as_matrix(table, len(features)) for table in (known, pairs))
-    weights = _solve(matrix, known["toxic"].to_numpy().astype(float), changes, pairing_weight)
+    total = _summing_over(examples.mapInArrow(encode, schema), len(features), pairing_weight)
+    weights = _solve(total, len(features))
     return ToxicityModel(features, weights[:-1], float(weights[-1]))
 
 
@@ -213,8 +232,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np
             yield batch["text"][start:end].to_pylist(), batch["toxic"][start:end].to_numpy(False)
 
 
-def _choose_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose presence in a text says most about its label."""
+def _choose_features(examples: DataFrame) -> np.ndarray:
+    """The features whose presence in a text says something about its label."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, is_toxic in _chunks(batches):
@@ -234,8 +253,7 @@ def _choose_features(examples: DataFrame, max_features: int) -> np.ndarray:
     evidence = (2 * (apart - information(all_toxic, all_clean))).alias("evidence")
     tallies = examples.mapInArrow(tally, "feature long, n_toxic long, n_clean long")
     telling = tallies.groupBy("feature").agg(evidence).where(F.col("evidence") > _LEAST_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()
-    return np.array([row.feature for row in best], np.int64)
+    return np.sort(in_fewer_tasks(telling).select("feature").toArrow()["feature"].to_numpy())
 
 
 def _difference(one: _Sparse, other: _Sparse) -> _Sparse:
@@ -264,42 +282,81 @@ def _as_matrix(table: pa.Table, n_features: int) -> _Sparse:
     return _Sparse(rows, columns, values, (len(table), n_features + 1))
 
 
-def _solve(
-    examples: _Sparse, labels: np.ndarray, changes: _Sparse, pairing_weight: float
-) -> np.ndarray:
-    """Minimise log loss and both penalties by Newton's method. The last weight is the bias."""
-    is_bias = np.arange(examples.shape[1]) == examples.shape[1] - 1
-    decay = np.where(is_bias, _BIAS_DECAY, _WEIGHT_DECAY)
+class _Objective:
+    """Log loss and pairing penalty of some encoded rows. The last weight is the bias."""
 
-    def logits(weights: np.ndarray) -> np.ndarray:
-        return examples.times(weights) + weights[-1]
+    def __init__(self, rows: pa.Table, n_features: int, pairing_weight: float):
+        known, pairs = rows.filter(rows["toxic"].is_valid()), rows.filter(rows["toxic"].is_null())
+        self.examples, self.changes = _as_matrix(known, n_features), _as_matrix(pairs, n_features)
+        self.labels, self.pairing_weight = known["toxic"].to_numpy().astype(float), pairing_weight
 
-    def pulled_back(residuals: np.ndarray) -> np.ndarray:
-        return examples.transposed_times(residuals) + is_bias * residuals.sum()
+    def loss_and_slope(self, weights: np.ndarray) -> np.ndarray:
+        """The loss, followed by its gradient."""
+        logits, pairing = self._logits(weights), self._pairing_slope(weights)
+        loss = np.logaddexp(0, (1 - 2 * self.labels) * logits).sum() + weights @ pairing / 2
+        return np.r_[loss, self._pulled_back(_sigmoid(logits) - self.labels) + pairing]
 
-    def penalty_slope(weights: np.ndarray) -> np.ndarray:
-        pairing = changes.transposed_times(changes.times(weights))
-        return decay * weights + 2 * pairing_weight * pairing
+    def curvature(self, weights: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        """How the gradient changes along a direction."""
+        scores = _sigmoid(self._logits(weights))
+        bend = self._pulled_back(scores * (1 - scores) * self._logits(direction))
+        return bend + self._pairing_slope(direction)
 
-    def curvature(scores: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        return pulled_back(scores * (1 - scores) * logits(direction)) + penalty_slope(direction)
+    def _logits(self, weights: np.ndarray) -> np.ndarray:
+        return self.examples.times(weights) + weights[-1]
 
-    def loss(weights: np.ndarray) -> float:
-        log_loss = np.logaddexp(0, (1 - 2 * labels) * logits(weights)).sum()
-        return log_loss + weights @ penalty_slope(weights) / 2
+    def _pulled_back(self, residuals: np.ndarray) -> np.ndarray:
+        return np.r_[self.examples.transposed_times(residuals)[:-1], residuals.sum()]
 
-    weights = np.zeros(examples.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        scores = _sigmoid(logits(weights))
-        slope = pulled_back(scores - labels) + penalty_slope(weights)
-        if np.abs(slope).max() < 1e-6:
-            break
-        step = _conjugate_gradient(partial(curvature, scores), slope)
-        before = loss(weights)
-        while loss(weights - step) > before:
+    def _pairing_slope(self, weights: np.ndarray) -> np.ndarray:
+        return 2 * self.pairing_weight * self.changes.transposed_times(self.changes.times(weights))
+
+
+# Adds up a vector that is computed from the objective of each portion of the rows.
+_Total = Callable[[Callable[[_Objective], np.ndarray]], np.ndarray]
+
+
+def _summing_over(encoded: DataFrame, n_features: int, pairing_weight: float) -> _Total:
+    """Sum in place if the encoded rows prove few, and in tasks if not. The sums are the same."""
+    objective = partial(_Objective, n_features=n_features, pairing_weight=pairing_weight)
+    stored, measured = materialize_and_measure(encoded, n_entries=F.sum(F.size("columns")))
+    if (measured["n_entries"] or 0) <= COLLECTED_ENTRIES:
+        whole = objective(in_fewer_tasks(stored).toArrow())
+        return lambda vector_of: vector_of(whole)
+
+    def total(vector_of: Callable[[_Objective], np.ndarray]) -> np.ndarray:
+        def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vector = vector_of(objective(pa.table(batch)))
+                yield pa.record_batch({"cell": np.arange(len(vector)), "value": vector})
+
+        sums = stored.mapInArrow(sum_up, "cell long, value double").groupBy("cell").sum("value")
+        return sums.toArrow().sort_by("cell")[1].to_numpy()
+
+    return total
+
+
+def _solve(total: _Total, n_features: int) -> np.ndarray:
+    """Minimise the objective of all rows, plus a decay of the weights, by Newton's method."""
+    decay = np.r_[np.full(n_features, _WEIGHT_DECAY), _BIAS_DECAY]
+
+    def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = total(lambda rows: rows.loss_and_slope(weights))
+        return sums[0] + weights @ (decay * weights) / 2, sums[1:] + decay * weights
+
+    def curvature(weights: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return total(lambda rows: rows.curvature(weights, direction)) + decay * direction
+
+    weights = np.zeros(n_features + 1)
+    loss, slope = loss_and_slope(weights)
+    for _ in range(_MOST_NEWTON_STEPS):
+        step = _conjugate_gradient(partial(curvature, weights), slope)
+        if step @ slope <= _RELATIVE_GAIN * max(loss, 1):
+            return weights - step
+        while (reached := loss_and_slope(weights - step))[0] > loss:
             step /= 2
-        weights = weights - step
-    return weights
+        weights, (loss, slope) = weights - step, reached
+    raise ArithmeticError(f"the classifier did not converge in {_MOST_NEWTON_STEPS} steps")
 
 
 def _conjugate_gradient(
@@ -321,7 +378,9 @@ def _conjugate_gradient(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, without a shuffle.
 
-    A null or empty text gets the score of a text with no telling word. Repeated rows score alike.
+    A null or empty text gets the score of a text with no telling word. Repeated rows score alike,
+    and an empty table gives no rows. A text of any length is scored whole, in about fifteen times
+    its size of memory.
     """
     shared = once_per_worker(docs.sparkSession, lambda: model)
     return with_fields(docs, per_text(lambda texts: [shared().scores(texts)], "score double"))

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from crestcast.llm.toxicity import counterfactuals, fit_toxicity, score_toxicity
+from crestcast.llm import toxicity
+from crestcast.llm.toxicity import IDENTITY_TERMS, counterfactuals, fit_toxicity, score_toxicity
 from tests.llm.support import assert_columns_survive, documents, odd_rows, with_clashing_columns
 
 # Invented groups, of which the skewed labels below pick on the first.
@@ -51,7 +52,44 @@ def test_only_sentences_with_a_group_are_swapped():
 
 def test_the_examples_are_bounded(skewed):
     assert len(fit_toxicity(*skewed, max_examples=4).features) == 0
-    assert len(fit_toxicity(*skewed, max_features=3).features) == 3
+
+
+def test_thousands_of_telling_features_are_all_kept(spark):
+    draw = random.Random(0)
+    words = [f"{no:04}x" for no in range(3000)]
+    toxic = [" ".join(draw.sample(words, 1500)) for _ in range(80)]
+    texts = list(enumerate([*toxic, *(f"harmless note {no}" for no in range(80))]))
+    known = labels(spark, [(no, int(no < 80)) for no, _ in texts])
+    model = fit_toxicity(documents(spark, texts), known)
+    assert (model.scores([word.encode() for word in words]) > model.scores([b"unseen"])).all()
+
+
+@pytest.mark.parametrize("collected_entries", [0, toxicity.COLLECTED_ENTRIES])
+def test_the_weights_are_those_of_a_dense_solver(spark, monkeypatch, collected_entries):
+    monkeypatch.setattr(toxicity, "COLLECTED_ENTRIES", collected_entries)
+    # "aa" names a group and "zz" is an insult. Both are too short to have word beginnings.
+    rows = [("aa zz", 1)] * 20 + [("aa zz", 0), ("zz zz", 1), ("aa", 1), ("", 1)] * 4
+    rows += [("aa", 0), ("", 0), ("", 0), ("", 0), ("", 0)] * 9
+    texts = [(no, f"{text} {no}") for no, (text, _) in enumerate(rows)]
+    known = labels(spark, [(no, label) for no, (_, label) in enumerate(rows)])
+    model = fit_toxicity(documents(spark, texts), known, [("aa", "bb", "cc")], 0.05)
+
+    words, y = [text.split() for _, text in texts], np.array([label for _, label in rows])
+    x = np.sqrt([[200 * own.count(w) / (len(own) + 50) for w in ("aa", "zz")] for own in words])
+    x = np.c_[x, np.ones(len(x))]
+    penalty, weights = np.diag([0.1 + 2 * 0.05 * 2 * x[:, 0] @ x[:, 0], 0.1, 0.001]), np.zeros(3)
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-x @ weights))
+        curvature = (x.T * scores * (1 - scores)) @ x + penalty
+        weights -= np.linalg.solve(curvature, x.T @ (scores - y) + penalty @ weights)
+    assert model.scores([text.encode() for _, text in texts]) == pytest.approx(scores, abs=1e-6)
+
+
+def test_every_other_term_of_a_line_stands_in():
+    groups = {term.encode(): [t.encode() for t in line] for line in IDENTITY_TERMS for term in line}
+    assert len(groups) == sum(map(len, IDENTITY_TERMS))
+    for term, line in groups.items():
+        assert {other for _, other in counterfactuals(term, groups)} == set(line) - {term}
 
 
 def test_odd_rows_and_odd_labels(spark, skewed):
