@@ -1,11 +1,14 @@
 """Sharding linked documents by balanced label propagation (Ugander and Backstrom, 2013).
 
-Linked documents start spread evenly. In each round a document counts its neighbours by shard and
-asks to move where most of them are. Requests are granted by gain, within quotas that keep every
-shard under its capacity. Unlinked documents then fill the room that is left. Everything runs in
-Spark's own functions, and only one count per shard is ever collected.
+Each linked document first takes the least id around it as its label. The documents of one label
+are contracted to a weighted node, and those nodes are dealt into the shards whole. In each round
+after that, a document counts its neighbours by shard and asks to move where most of them are.
+Requests are granted by gain, within quotas that keep every shard under its capacity. Unlinked
+documents then fill the room that is left. Everything runs in Spark's own functions, and only one
+count per shard and one per weight are ever collected.
 """
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -13,12 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestcast.llm.frames import staged, staged_narrow, unwrapped, wrapped
+from crestcast.llm.quotas import weighted_quotas
 from crestcast.operators.relations import rows_of
 from crestcast.operators.running import before_row
 from crestcast.operators.skew import salted_join
 from crestcast.runtime import in_fewer_tasks, task_count
 
 _BANDS_PER_TASK = 8
+_QUOTAS = "array<struct<weight: long, shards: array<int>, ends: array<long>>>"
 
 
 def link_groups(docs: DataFrame, group: str) -> DataFrame:
@@ -32,18 +37,20 @@ def link_groups(docs: DataFrame, group: str) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, n_shards: int = 16, max_rounds: int = 10
+    docs: DataFrame, links: DataFrame, n_shards: int = 16, least_gain: float = 0.0
 ) -> DataFrame:
     """Add a ``shard`` that cuts few ``links``, and a gapless ``slot`` from 0 in shuffled order.
 
-    The shards' row counts are at most one apart, whatever the links. A group that exceeds a shard
-    therefore fills one, and the rest of it stays spread.
+    The shards' row counts are at most one apart, whatever the links. A group of ``link_groups`` is
+    cut only if no shard has room for it once the larger groups are placed. Documents move until the
+    cut no longer falls, or no longer by more than the share ``least_gain`` a round.
 
     ``links`` has a ``doc_id`` and a ``neighbour``. Their direction and repeats do not matter; links
     to oneself, to null or to an unknown id are ignored. Every row gets a place of its own. One row
     of a repeated id follows its links, and the others count as unlinked, as do rows with a null id.
     Ties between shards go to the higher one, and ties between documents are drawn by a hash of the
-    id. ``docs`` is written to scratch space once, so pass only the columns that you need.
+    id. An empty table gives no rows, and no text is read. ``docs`` is written to scratch space
+    once, so pass only the columns that you need.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -55,10 +62,7 @@ def assign_shards(
     )
     edges = staged_narrow(_undirected_edges(links, nodes))
 
-    linked = edges.select("doc_id").distinct().withColumn("draw", F.xxhash64("doc_id"))
-    dealt = (F.col("rank") % n_shards).cast("int").alias("shard")
-    placed = staged_narrow(_ranked(linked, [], [], "doc_id").select("doc_id", dealt))
-    placed = _propagate(placed, edges, capacities, max_rounds)
+    placed = _propagate(staged_narrow(_start(edges, capacities)), edges, capacities, least_gain)
 
     known = nodes.join(placed, "doc_id", "left").withColumn("draw", F.xxhash64("doc_id"))
     everyone = rows.select("row_no").join(known.drop("doc_id"), "row_no", "left")
@@ -72,11 +76,15 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str, rows_per_part: int = 100_000) -> None:
     """Write the rows of ``assign_shards`` to a new folder, as ``shard=<n>/part=<n>`` in slot order.
 
-    A shard is cut into parts of consecutive slots, so that no task writes a whole one.
+    A shard is cut into parts of consecutive slots, so that no task writes a whole one. If the rows
+    have a ``part`` of their own, it is kept, and the folders are named ``part_``.
     """
-    parts = sharded.withColumn("part", F.floor(F.col("slot") / rows_per_part))
-    ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    ordered.write.partitionBy("shard", "part").parquet(path)
+    part = "part"
+    while part in map(str.lower, sharded.columns):
+        part += "_"
+    parts = sharded.withColumn(part, F.floor(F.col("slot") / rows_per_part))
+    ordered = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    ordered.write.partitionBy("shard", part).parquet(path)
 
 
 def _undirected_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -92,46 +100,87 @@ def _undirected_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.select(both_ways).distinct()
 
 
+def _start(edges: DataFrame, capacities: Sequence[int]) -> DataFrame:
+    """A first ``shard`` for each linked ``doc_id``, which it shares with the others of its label.
+
+    The documents of all nodes of one weight are numbered node after node, and that line is cut
+    where the weight's quota in a shard ends.
+    """
+    label = F.least(F.min("neighbour"), "doc_id").alias("label")
+    members = staged_narrow(edges.groupBy("doc_id").agg(label))
+    nodes = staged_narrow(members.groupBy("label").agg(F.count("*").alias("weight")))
+    n_nodes = dict(in_fewer_tasks(nodes.groupBy("weight").count()).collect())
+    listed = [
+        {"weight": weight, "shards": [s for s, _ in own], "ends": [*accumulate(n for _, n in own)]}
+        for weight, own in weighted_quotas(n_nodes, capacities).items()
+    ]
+    quotas = F.inline(F.from_json(F.lit(json.dumps(listed)), _QUOTAS))
+    quotas = edges.sparkSession.range(1, numPartitions=1).select(quotas)
+
+    nodes = _ranked(nodes.withColumn("draw", F.xxhash64("label")), ["weight"], [], "label", quotas)
+    first = (F.col("rank") * F.col("weight")).alias("first")
+    nodes = staged_narrow(nodes.select("label", "shards", "ends", first))
+    drawn = members.withColumn("draw", F.xxhash64("doc_id"))
+    n_ended = F.size(F.filter("ends", lambda end: end <= F.col("first") + F.col("rank")))
+    shard = F.col("shards")[n_ended].alias("shard")
+    return _ranked(drawn, ["label"], [], "doc_id", nodes).select("doc_id", shard)
+
+
 def _propagate(
-    placed: DataFrame, edges: DataFrame, capacities: Sequence[int], max_rounds: int
+    placed: DataFrame, edges: DataFrame, capacities: Sequence[int], least_gain: float
 ) -> DataFrame:
-    was_idle = False
-    for round_no in range(max_rounds):
-        wishes = staged_narrow(_wishes(placed, edges, follow_smaller_ids=round_no % 2 == 0))
-        if wishes.isEmpty():
-            break
-        moves = staged_narrow(_granted(wishes.where(F.col("loss") < 0), _room(placed, capacities)))
-        is_idle = moves.isEmpty()
-        if is_idle and was_idle:
-            break
-        was_idle = is_idle
+    """Move documents until a round of each kind has failed. Every kept round lowers the cut.
+
+    Two neighbours that moved at once would only trade places. So a document follows its smaller
+    neighbours in one round and its larger ones in the next.
+    """
+    wishes, n_cut = _wishes(placed, edges)
+    followed, other, n_failed = "smaller", "larger", 0
+    while n_cut and n_failed < 2:
+        gaining = wishes.select("doc_id", "shard", f"{followed}.*").where(F.col("loss") < 0)
+        followed, other, n_failed = other, followed, n_failed + 1
+        if gaining.isEmpty():
+            continue
+        moves = staged_narrow(_granted(gaining, _room(placed, capacities)))
+        if moves.isEmpty():
+            continue
         moved = placed.join(moves, "doc_id", "left")
-        placed = staged_narrow(moved.select("doc_id", F.coalesce("target", "shard").alias("shard")))
+        moved = staged_narrow(moved.select("doc_id", F.coalesce("target", "shard").alias("shard")))
+        next_wishes, next_cut = _wishes(moved, edges)
+        if next_cut < n_cut * (1 - least_gain):
+            placed, wishes, n_cut, n_failed = moved, next_wishes, next_cut, 0
     return placed
 
 
-def _wishes(placed: DataFrame, edges: DataFrame, follow_smaller_ids: bool) -> DataFrame:
-    """The documents with more neighbours elsewhere, each with its best ``target`` of this round.
+def _wishes(placed: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
+    """The documents with a neighbour elsewhere, and the number of cut edges that they see.
 
-    Two neighbours that moved at once would only trade places. So a document follows its smaller
-    neighbours in one round and its larger ones in the next. ``loss`` is the change in cut edges.
+    ``smaller`` and ``larger`` name the best ``target`` among the shards of such neighbours, with
+    its ``loss``, the change in cut edges.
     """
     theirs = placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
-    leads = (F.col("neighbour") < F.col("doc_id")) == follow_smaller_ids
+    is_smaller = F.col("neighbour") < F.col("doc_id")
     votes = salted_join(edges, theirs, ["neighbour"], "inner", right_is_unique=True)
     votes = votes.groupBy("doc_id", "target").agg(
-        F.count("*").alias("n"), F.max(leads).alias("leads")
+        F.count("*").alias("n"),
+        F.max(is_smaller).alias("smaller"),
+        F.max(~is_smaller).alias("larger"),
     )
-    is_home = F.col("target") == F.col("shard")
+    is_home, sides = F.col("target") == F.col("shard"), ("smaller", "larger")
     tallied = votes.join(placed, "doc_id").groupBy("doc_id", "shard").agg(
         F.max(F.when(is_home, F.col("n")).otherwise(0)).alias("at_home"),
-        F.max("n").alias("most"),
-        F.max(F.when(F.col("leads"), F.struct("n", "target"))).alias("best"),
-    )
-    return tallied.where(F.col("most") > F.col("at_home")).select(
-        "doc_id", "shard", "best.target", (F.col("at_home") - F.col("best.n")).alias("loss")
+        F.sum(F.when(~is_home, F.col("n"))).alias("n_cut"),
+        *(F.max(F.when(F.col(side), F.struct("n", "target"))).alias(side) for side in sides),
     )
 
+    def move(side: str) -> Column:
+        loss = (F.col("at_home") - F.col(f"{side}.n")).alias("loss")
+        return F.struct(F.col(f"{side}.target").alias("target"), loss).alias(side)
+
+    torn = tallied.where(F.col("n_cut") > 0)
+    wishes = staged_narrow(torn.select("doc_id", "shard", "n_cut", *map(move, sides)))
+    return wishes, wishes.agg(F.sum("n_cut")).first()[0] or 0
+
 
 def _granted(wishes: DataFrame, room: Sequence[int]) -> DataFrame:
     """Two shards trade as many documents as both offer. Further moves need free room."""

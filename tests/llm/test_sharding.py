@@ -2,10 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pyarrow.parquet as pq
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from crestcast.llm.quotas import weighted_quotas
 from crestcast.llm.sharding import assign_shards, link_groups, write_shards
 from tests.llm.support import (
     assert_columns_survive,
@@ -35,7 +40,43 @@ def test_small_groups_stay_together_and_a_huge_one_fills_a_shard(spark, as_if_la
     shards = checked_shards(assign_shards(docs, link_groups(docs, "family"), 8), 3001, 8)
     assert max(Counter(shards[no] for no in range(1000)).values()) > 300
     n_whole = sum(len({shards[no + i] for i in range(4)}) == 1 for no in range(1000, 1600, 4))
-    assert n_whole >= 130
+    assert n_whole == 150
+
+
+@pytest.mark.parametrize("size, n_grouped", [(3, 4800), (100, 3200)])
+def test_no_group_is_cut_where_all_can_stay_whole(spark, size, n_grouped):
+    group = F.when(F.col("id") < n_grouped, F.col("id") % (n_grouped // size))
+    docs = spark.range(4800).select(F.col("id").alias("doc_id"), group.alias("family"))
+    shards = checked_shards(assign_shards(docs, link_groups(docs, "family")), 4800, 16)
+    assert all(shards[no] == shards[no % (n_grouped // size)] for no in range(n_grouped))
+
+
+@pytest.mark.parametrize(
+    "links",
+    [
+        [(0, 1), (0, 2), (3, 4), (3, 5), (6, 7), (8, 9), (10, 11)],
+        [*combinations([0, 2, 4, 6], 2), *combinations([1, 3, 5, 7], 2), (0, 7)],
+    ],
+    ids=["tight stars", "bridged cliques"],
+)
+def test_small_graphs_get_the_least_cut_of_all_even_placements(spark, links):
+    docs = spark.range(12).toDF("doc_id")
+    shards = checked_shards(assign_shards(docs, spark.createDataFrame(links, LINKS), 2), 12, 2)
+    halves = map(set, combinations(range(12), 6))
+    least = min(sum((one in half) != (other in half) for one, other in links) for half in halves)
+    assert sum(shards[one] != shards[other] for one, other in links) == least
+
+
+@given(st.lists(st.integers(1, 12)), st.integers(1, 5), st.integers(0, 40))
+def test_quotas_place_every_row_within_the_capacities(weights, n_shards, n_spare):
+    per_shard, n_larger = divmod(sum(weights) + n_spare, n_shards)
+    room = [per_shard + (shard < n_larger) for shard in range(n_shards)]
+    for weight, own in weighted_quotas(Counter(weights), room).items():
+        assert sum(n_rows for _, n_rows in own) == weight * weights.count(weight)
+        for shard, n_rows in own:
+            room[shard] -= n_rows
+            assert n_rows % weight == 0 or n_spare < n_shards * weight
+    assert min(room) >= 0
 
 
 def test_communities_are_found_with_no_room_to_spare(spark):
@@ -76,3 +117,9 @@ def test_shards_are_written_in_parts_of_consecutive_slots(spark, tmp_path):
     files = sorted(tmp_path.glob("out/shard=1/*/*.parquet"))
     slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files]
     assert slots == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+
+
+def test_a_column_named_part_survives_the_write(spark, tmp_path):
+    sharded = spark.createDataFrame([(1, "intro", 0, 0)], ["doc_id", "Part", "shard", "slot"])
+    write_shards(sharded, f"{tmp_path}/out")
+    assert listed(spark.read.parquet(f"{tmp_path}/out"), "Part", "part_") == [("intro", 0)]
