@@ -36,6 +36,7 @@ from crestcast.llm.frames import (
     wrapped,
 )
 from crestcast.llm.texts import chunk_bounds, run_starts
+from crestcast.operators.running import running_sums
 from crestcast.operators.skew import salted_join
 from crestcast.runtime import broadcast_if_small, in_fewer_tasks, task_count
 
@@ -43,7 +44,7 @@ THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 TARGET_RECALL = 0.99999
 
-# A block is filled up to about this many shingles or this many nodes.
+# A block takes no further node once it has this many shingles or this many nodes.
 BLOCK_SHINGLES = 1 << 18
 BLOCK_NODES = 512
 
@@ -77,7 +78,8 @@ def find_near_duplicates(
     Words are lower-cased and end at white space. A text under ``shingle_words`` words is a single
     shingle. A null text or one without words has no links and is a class of its own. Repeated rows
     are linked to each other and get the same result. A class in which every id is null has a null
-    id.
+    id, and an empty table gives no rows. A text of any length is shingled whole, in about fifteen
+    times its size of memory.
 
     Copies cost nothing, however many. Near copies within half the allowed distance of their pivot
     cost one comparison each: Jaccard distance obeys the triangle inequality, so all are linked.
@@ -250,17 +252,17 @@ def _similarities(texts: list[bytes], others: list[bytes], shingle_words: int) -
 def _blocks(placed: DataFrame) -> DataFrame:
     """The ``block`` of each node. A family leaves its region, and so has its blocks to itself.
 
-    The homes of a region are cut or gathered into full blocks, as every block more costs its
-    partners a copy of their texts.
+    A region's nodes are laid out home after home, and cut wherever a block is full. So no block
+    exceeds its size by more than its last node, and only a region's last one has room to spare:
+    every block more would cost its partners a copy of their texts.
     """
     placed = placed.withColumn("region", F.xxhash64("region", "pivot"))
-    totals = placed.groupBy("region").agg(
-        F.ceil(F.sum("share")).alias("n_blocks"), F.sum("n_rows").alias("region_rows")
-    )
-    piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.count") * F.col("share")))
-    block = F.xxhash64("region", F.pmod(F.xxhash64("home", piece), F.col("n_blocks")))
+    totals = placed.groupBy("region").agg(F.sum("n_rows").alias("region_rows"))
     sized = _with_unique(placed, totals, ["region"], "inner")
-    return sized.select("node", "n_rows", "pivot", "region_rows", block.alias("block"))
+    shares = {"filled": F.col("share")}
+    laid_out = running_sums(in_fewer_tasks(sized), ["region"], ["region", "home", "node"], shares)
+    block = F.xxhash64("region", F.floor(F.col("filled") - F.col("share") + _ROUNDING_MARGIN))
+    return laid_out.select("node", "n_rows", "pivot", "region_rows", block.alias("block"))
 
 
 def _links_in_families(blocks: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The similarity join and its parts, against brute force."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -66,7 +67,10 @@ def test_families_chains_and_boilerplate_over_many_tiles(spark, as_if_large, mon
     pairs = [edited(prose(("pair", no // 2), 100), no, no % 3) for no in range(100)]
     texts = family + chain + boilerplate + pairs
     random.Random(0).shuffle(texts)
-    assert_like_brute_force(spark, list(enumerate(texts)))
+    with patch.object(similarity, "_verify", wraps=similarity._verify) as verify:
+        assert_like_brute_force(spark, list(enumerate(texts)))
+    sizes = verify.call_args.args[1].groupBy("block").count().collect()
+    assert max(size for _, size in sizes) == 25
 
 
 def test_documents_that_share_only_a_common_passage_are_not_compared(spark, monkeypatch):
