@@ -13,32 +13,26 @@ from pyspark.sql import functions as F
 
 from crestcast.llm.decontamination import find_contamination
 from crestcast.llm.frames import staged, staged_once, unwrapped, wrapped
-from crestcast.llm.language import fit_languages, identify_languages
+from crestcast.llm.language_filter import keep_languages
 from crestcast.llm.lines import remove_repeated_lines
-from crestcast.llm.queries import pack_texts, read_table, spread, tokenizer_file
+from crestcast.llm.packing import pack_documents
+from crestcast.llm.queries import read_table, spread, tokenizer_file
 from crestcast.llm.similarity import drop_near_duplicates
+from crestcast.llm.tokens import count_tokens
 from crestcast.session import build_session
 from crestcast.sources.storage import version_of
 
-# A document's language must be likelier than all others together, and must compress its bytes.
-LEAST_LANGUAGE_SCORE = 0.5
-MOST_BITS_PER_BYTE = 8.0
 
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the documents of the given ``languages``, or of any learned one, and set their ``lang``.
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language claims, learning the languages from ``lang``.
-
-    Null texts and texts without a letter go. A null ``lang`` is judged like any other, by its text.
-    If no row has a ``lang`` there is nothing to judge by, and every text with a letter stays.
-    Repeated rows stay or go together.
+    Each is judged by trees that have not seen it, against its language's held-out cutoff. Null
+    texts and texts without a letter go. If no row has a ``lang`` there is nothing to judge by, and
+    every text with a letter stays. Repeated rows stay or go together.
     """
-    docs = spread(docs)
-    model = fit_languages(docs)
-    if not model.nodes:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_languages(wrapped(docs, "text"), model)
-    is_claimed = F.col("score") >= LEAST_LANGUAGE_SCORE
-    return unwrapped(identified.where(is_claimed & (F.col("bits_per_byte") < MOST_BITS_PER_BYTE)))
+    return keep_languages(spread(docs), languages)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,15 +56,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of the ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold a window of the ``benchmark``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     found = find_contamination(wrapped(spread(docs), "text"), benchmark)
     return unwrapped(found.where(~F.col("contaminated")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence. A text without any gets a null ``bin_id``."""
-    return pack_texts(spread(docs))
+    """Place every token of every row in a sequence that holds no source twice.
+
+    A text without tokens gets a null ``bin_id``. Each repeat of a row is packed, under its own
+    ``copy_no``. Near copies are gone by now, so a text is its own cluster of duplicates.
+    """
+    labelled = spread(docs).select("doc_id", "text", "source", F.xxhash64("text").alias("cluster"))
+    return pack_documents(count_tokens(labelled, tokenizer_file(None)))
 
 
 STAGES = [
@@ -90,12 +92,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+def run_resumably(
+    spark: SparkSession, sf_dir: str, output_dir: str, languages: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
     """``run``, keeping each stage's result under its name in ``output_dir`` and returning them all.
 
     A stage that has finished on the same input files is read instead of run. So a stopped run goes
     on where it was, and a new benchmark repeats only the last two stages. Changes to the code are
-    not noticed: give those a new folder.
+    not noticed: give those a new folder. ``languages`` are those to keep, by default all.
     """
     also_reads = {
         drop_contaminated: read_table(spark, sf_dir, "benchmark"),
@@ -103,8 +107,9 @@ def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str
     }
     docs, results = read_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        build = partial(stage, spark, docs, sf_dir)
-        version = version_of(docs, also_reads.get(stage))
+        settings = {"languages": languages} if stage is keep_known_languages else {}
+        build = partial(stage, spark, docs, sf_dir, **settings)
+        version = version_of(docs, also_reads.get(stage), settings)
         docs = results[name] = staged_once(spark, build, f"{output_dir}/{name}", version)
     return results
 
@@ -114,9 +119,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder of <table>.parquet tables")
     parser.add_argument("--output", required=True, help="folder for the stages' results")
+    parser.add_argument("--languages", nargs="+", help="the languages to keep (default: all)")
     options = parser.parse_args(arguments)
     spark = build_session("crestcast corpus pipeline")
-    for name, result in run_resumably(spark, options.data, options.output).items():
+    results = run_resumably(spark, options.data, options.output, options.languages)
+    for name, result in results.items():
         folder = result.inputFiles()[0].rpartition("/")[0]
         print(f"{name}: {result.count()} rows in {folder}")
 
