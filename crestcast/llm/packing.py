@@ -61,7 +61,8 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, group_pieces: int = 40
     ``token_start`` in the document, its ``n_tokens``, ``bin_id`` and ``bin_offset``.
 
     A null source or cluster conflicts with nothing. A document with no or null tokens gets one row
-    with a null bin. Each repeat of a row is packed, under its own ``copy_no``.
+    with a null bin. Each repeat of a row is packed, under its own ``copy_no``. A very long document
+    is merely many pieces, and an empty table gives no rows.
 
     Pieces are dealt by hash into groups of about ``group_pieces``, each packed longest first by one
     task. Every group so gets the corpus's own mix, however large one source or cluster is, and the

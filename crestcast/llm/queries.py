@@ -62,17 +62,12 @@ def _n_bytes() -> Column:
     return F.octet_length(text_or_empty()).cast("long")
 
 
-def pack_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Count the documents' tokens and pack them, with equal texts as the duplicate clusters."""
-    labelled = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("cluster"))
-    return pack_documents(count_tokens(labelled, tokenizer_file(tokenizer_path)))
-
-
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Every piece of every document, placed in a sequence of 2,048 tokens."""
-    return pack_texts(_documents(spark, data_dir, "source"), tokenizer_path)
+    """Every piece of every document, in a sequence of 2,048 tokens without its near copies."""
+    counted = count_tokens(_documents(spark, data_dir, "source"), tokenizer_file(tokenizer_path))
+    return pack_documents(find_near_duplicates(counted).withColumnRenamed("class_id", "cluster"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,3 +174,20 @@ def conversation_audit(rows):
         audit,
         sha256("\n".join(lines).encode()),
     )
+
+
+def best_fit_bins(docs, capacity):
+    """(doc_id, piece_no, bin, offset) for each piece of (doc_id, n_tokens, source, cluster)."""
+    pieces = [
+        (min(n_tokens - start, capacity), doc_id, start // capacity, {(0, source), (1, cluster)})
+        for doc_id, n_tokens, source, cluster in docs
+        for start in range(0, n_tokens, capacity)
+    ]
+    loads, held, placed = [0] * len(pieces), [set() for _ in pieces], []
+    for size, doc_id, piece_no, labels in sorted(pieces, key=lambda own: (-own[0], *own[1:3])):
+        fitting = [no for no, load in enumerate(loads) if load + size <= capacity]
+        chosen = max((no for no in fitting if not held[no] & labels), key=loads.__getitem__)
+        placed.append((doc_id, piece_no, chosen, loads[chosen]))
+        loads[chosen] += size
+        held[chosen] |= labels
+    return sorted(placed)

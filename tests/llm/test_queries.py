@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crestcast.llm import queries, queries_sql
 from crestcast.llm.__main__ import main
 from tests.llm import brute_force
-from tests.llm.support import listed, sha256, tokenizer_path
+from tests.llm.support import documents, listed, prose, sha256, tokenizer_path
 from tests.support import assert_same, executed_plans, run_sql, sample_dir
 
 
@@ -114,6 +114,20 @@ def test_packed_sequences_hold_every_token(spark, data_dir, n_tokens):
     assert loads.max() <= 2048 and loads.mean() > 0.98 * 2048
 
 
+def test_packing_equals_a_plain_packer_that_keeps_near_copies_apart(spark, tmp_path):
+    texts = [f"{prose('copied', 60)} v{no}" for no in range(4)]
+    texts += [prose(no, 5 + 37 * no) for no in range(4, 30)]
+    rows = [(no, text, "xa", f"source {no % 7}") for no, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(queries.TOKENIZER_FILE))
+    sizes = [len(ids) for ids in model.encode(texts)]
+    described = [(no, size, no % 7, no if no >= 4 else 0) for no, size in enumerate(sizes)]
+    pieces = queries.packed_sequences(spark, str(tmp_path))
+    expected = brute_force.best_fit_bins(described, 2048)
+    assert listed(pieces, "doc_id", "piece_no", "bin_id", "bin_offset") == expected
+    assert len({bin_no for _, _, bin_no, _ in expected[:4]}) == 4
+
+
 @pytest.mark.parametrize(
     "query", [queries.quality_verdicts, queries.document_shards, queries.deduplicated_lines]
 )
