@@ -21,7 +21,7 @@ LEAST_SCORE = 0.5
 MOST_BITS_PER_BYTE = 8.0
 
 # A language's cutoff is this multiple of the bits per byte that three of four documents stay under.
-CUTOFF_FACTOR = 2.0
+CUTOFF_FACTOR = 1.75
 
 # What any document may take beyond its cutoff, so that one odd word does not sink a short one.
 SPARE_BITS = 256
