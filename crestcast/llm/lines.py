@@ -17,7 +17,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     ``text`` becomes the remaining lines. ``removed_lines`` lists the merged runs that went, as
     half-open ranges of the input's line numbers from 0, and ``n_removed_lines`` counts their lines.
     A null text stays null, and a text with fewer lines than a window stays as it is. A repeated row
-    is not a repeat of itself.
+    is not a repeat of itself, and an empty table gives no rows. A text of any length is one row.
 
     Only the first occurrence of each window comes back from the aggregation; all others are
     repeats. So no occurrence is joined by its window, and a line in every document crowds no task.

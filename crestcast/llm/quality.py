@@ -54,7 +54,9 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     their code points; ``n_capitals``; ``n_symbols``, the characters among ``#*$%&|<>``; ``n_lines``
     that hold a word; ``n_dup_lines``, those equal to an earlier one; and ``n_repeat_words``, the
     words in any 8-word window that the text holds twice. ``base_failed`` marks texts under 20 words
-    or over 30 % repeated. A null text is empty: it has all counts 0, and fails.
+    or over 30 % repeated. A null text is empty: it has all counts 0, and fails. Repeated rows get
+    the same counts, and an empty table gives no rows. A text of any length is measured whole, in
+    arrays that take a few hundred bytes of heap per word.
     """
     text = text_or_empty()
     spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")

@@ -166,7 +166,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, sample_docs: int = 4000)
 
     The tokenizer is a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file, anywhere that
     Spark can read. No begin, end or padding token is added. One that merges across words is
-    refused. A null or empty text has 0 tokens, and repeated rows get the same count.
+    refused. A null or empty text has 0 tokens, and repeated rows get the same count. An empty table
+    gives no rows. A text of any length is counted whole, in about twenty times its size of memory.
 
     The table of frequent pre-tokens is filled from about ``sample_docs`` documents.
     """
