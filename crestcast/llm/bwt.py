@@ -6,17 +6,15 @@ left. The rows built so far, one per suffix in sorted order, live in a file: a r
 rank the new suffixes, and then copies it to a second file with their rows merged in.
 
 The strings are aligned at their starts, so a short one joins late and all end in the same round. No
-byte value is therefore needed as an end marker. The files have no name and vanish with their task.
+byte value is therefore needed as an end marker. The files are removed when the transform is built.
 """
 
-import io
-import tempfile
 from collections.abc import Iterator
-from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
+from crestcast.llm.spill import task_file
 from crestcast.llm.texts import run_starts
 
 # Common prefixes are stored in one byte, and so are known up to this length.
@@ -88,10 +86,9 @@ def build_transform(data: np.ndarray, bounds: np.ndarray, folder: str | None) ->
 
     The two files are kept in ``folder``, or in memory without one. Each takes two bytes per symbol.
     """
-    new_file = partial(tempfile.TemporaryFile, dir=folder) if folder else io.BytesIO
     lengths = np.diff(bounds)
     strings = newest_rows = np.empty(0, np.int64)
-    with new_file() as one, new_file() as other:
+    with task_file(folder) as one, task_file(folder) as other:
         current, following = _RowFile(one), _RowFile(other)
         for column in range(lengths.max(), -1, -1):
             joining = np.flatnonzero(lengths == column)

@@ -4,7 +4,6 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from crestcast.llm.texts import chunk_bounds
-from crestcast.runtime import checkpoint_root, configured, in_fewer_tasks
+from crestcast.runtime import configured, in_fewer_tasks
 from crestcast.sources.storage import is_finished, names_matching, output_folder
 
 Value = TypeVar("Value")
@@ -55,12 +54,6 @@ def staged_once(
     return staged(build(), f"{folder}/{version}-{uuid.uuid4().hex}")
 
 
-def mounted_scratch(spark: SparkSession) -> str | None:
-    """The shared scratch folder as a path that tasks can open, unless it is a remote store."""
-    location = urlparse(checkpoint_root(spark))
-    return location.path if location.scheme == "file" else None
-
-
 def document_key() -> Column:
     """``doc_key``, which tells documents apart and sorts them from earliest to latest."""
     return F.struct(

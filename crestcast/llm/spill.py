@@ -1,13 +1,16 @@
 """Files that a task keeps for itself in the shared scratch folder, and removes when it is done."""
 
+import io
 import logging
+import tempfile
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +24,52 @@ def open_store(folder: str) -> tuple[FileSystem, str] | None:
         return None
 
 
+def task_file(folder: str | None) -> BinaryIO:
+    """A new file in ``folder``, to be written and read from its start, that goes when it is closed.
+
+    Without a folder that tasks can open, it is kept in memory.
+    """
+    store = open_store(folder) if folder else None
+    if store is None:
+        return io.BytesIO()
+    files, path = store
+    if isinstance(files, LocalFileSystem):
+        return tempfile.TemporaryFile(dir=path)
+    return _StoredFile(files, f"{path}/rows-{uuid.uuid4().hex}")
+
+
+class _StoredFile(io.RawIOBase):
+    """A file on a store that cannot write in place: each pass over it opens a new stream."""
+
+    def __init__(self, files: FileSystem, path: str):
+        self._files, self._path, self._stream, self._exists = files, path, None, False
+
+    def seek(self, position: int) -> int:
+        if position:
+            raise io.UnsupportedOperation("a stored file can only be rewound")
+        if self._stream is not None:
+            self._stream.close()
+        self._stream = None
+        return 0
+
+    def write(self, data: bytes) -> int:
+        if self._stream is None:
+            self._stream, self._exists = self._files.open_output_stream(self._path), True
+        return self._stream.write(data)
+
+    def read(self, size: int) -> bytes:
+        if self._stream is None:
+            self._stream = self._files.open_input_stream(self._path)
+        return self._stream.read(size)
+
+    def close(self) -> None:
+        self.seek(0)
+        if self._exists:
+            self._exists = False
+            self._files.delete_file(self._path)
+        super().close()
+
+
 class PageStack:
     """Pages of bytes, last in and first out. All but the top one wait, compressed, in ``folder``.
 

@@ -6,8 +6,9 @@ its *anchor* is the least hash among its shorter substrings. Equal windows have
 
 1. Consecutive windows with one anchor form a *run*. A run whose anchor occurs only once in the
    corpus holds no repeat, and is settled without moving any text.
-2. The other runs are cut out and grouped by anchor. An anchor with too many different runs is split
-   by anchoring on longer substrings, at last on the whole window.
+2. The other runs are cut out and grouped by anchor. Only where an anchor is crowded are its equal
+   runs folded into the earliest. One that still has too many is split by anchoring on longer
+   substrings, at last on the whole window.
 3. Each collection of runs gets its Burrows-Wheeler transform and common prefixes (see ``bwt``).
    Neighbouring suffixes that share a window's length are occurrences of one window, and the
    earliest is reported. Every other window of those runs is a repeat.
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from crestcast.llm.bwt import LONGEST_PREFIX, build_transform
 from crestcast.llm.frames import (
     document_key,
-    mounted_scratch,
     per_text,
     staged,
     text_or_empty,
@@ -44,7 +44,7 @@ from crestcast.llm.texts import (
     run_starts,
 )
 from crestcast.operators.skew import SAMPLED_ROWS, crowded_keys
-from crestcast.runtime import broadcast_if_small, task_count
+from crestcast.runtime import broadcast_if_small, checkpoint_root, task_count
 
 # The runs that are sorted together. No anchor keeps more, so a collection has under twice as many.
 COLLECTION_RUNS = 16_384
@@ -52,6 +52,9 @@ COLLECTION_RUNS = 16_384
 # The lengths of the anchored substrings as shares of a window, from the first deal to the last.
 _ANCHOR_SHARES = (0.32, 0.8, 0.96, 1.0)
 
+# An anchor with more runs than this is crowded.
+UNFOLDED_RUNS = 8
+
 _FEWEST_CROWDED_RUNS = 256
 _BLOCK_BYTES = 1 << 15
 _POSITION_BITS = np.uint64((1 << 17) - 1)
@@ -66,7 +69,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
     Adds ``removed_spans``, the maximal half-open ranges of removed UTF-8 bytes; ``n_removed``; and
     ``kept``, the remaining bytes, which is binary because a cut may fall inside a character. A null
     text counts as empty, and a text under ``min_bytes`` is kept whole. A repeated row is not a
-    repeat of itself.
+    repeat of itself, and an empty table gives no rows. A text of any length is anchored in bounded
+    blocks, and cut whole.
     """
     if not 1 <= min_bytes <= LONGEST_PREFIX:
         raise ValueError(f"min_bytes must lie between 1 and {LONGEST_PREFIX}")
@@ -76,7 +80,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
     suspects = staged(_suspect_runs(texts, first_length, min_bytes))
     runs = texts.join(suspects, "doc_key")
     runs = runs.select("doc_key", "bytes", F.lit(0).alias("offset"), F.inline("suspects"))
-    runs = staged(_distinct_runs(runs, min_bytes))
+    is_crowded = F.col("is_crowded")
+    folded = _distinct_runs(runs.where(is_crowded), min_bytes)
+    runs = staged(_cut_out(runs.where(~is_crowded), min_bytes).unionByName(folded))
     firsts = staged(_first_occurrences(_split_crowded(runs, finer_lengths, min_bytes), min_bytes))
 
     bounds = suspects.select("doc_key", F.concat("suspects.start", "suspects.end").alias("bounds"))
@@ -113,8 +119,9 @@ def _suspect_runs(texts: DataFrame, anchor_length: int, width: int) -> DataFrame
     runs = runs_of(texts).withColumn("salt", F.when(is_crowded, spread))
     runs = runs.withColumn("n_runs", F.count("*").over(Window.partitionBy("anchor", "salt")))
     suspects = runs.where(is_crowded | F.col("recurs") | (F.col("n_runs") > 1))
-    listed = F.collect_set(F.struct("anchor", "start", "end", "recurs")).alias("suspects")
-    return suspects.groupBy("doc_key").agg(listed)
+    is_crowded = (is_crowded | (F.col("n_runs") > UNFOLDED_RUNS)).alias("is_crowded")
+    listed = F.collect_set(F.struct("anchor", "start", "end", "recurs", is_crowded))
+    return suspects.groupBy("doc_key").agg(listed.alias("suspects"))
 
 
 def _anchored_runs(anchor_length: int, width: int) -> Column:
@@ -170,14 +177,19 @@ def _runs_in_block(block: Block, anchor_length: int, width: int) -> np.ndarray:
     return np.stack([text_no, anchors[first], starts[first], ends[last], last > first])
 
 
-def _distinct_runs(runs: DataFrame, width: int) -> DataFrame:
-    """Cut runs out of ``bytes``, which begins at ``offset``. Of equal ones, keep the earliest."""
+def _cut_out(runs: DataFrame, width: int) -> DataFrame:
+    """Cut each run out of ``bytes``, which begins at ``offset`` in its document."""
     length = F.col("end") - F.col("start") + width - 1
     own_bytes = F.substring("bytes", F.col("start") + 1, length).alias("bytes")
-    place = F.struct("doc_key", (F.col("offset") + F.col("start")).alias("offset")).alias("place")
+    offset = (F.col("offset") + F.col("start")).alias("offset")
+    return runs.select("anchor", "recurs", own_bytes, "doc_key", offset)
+
+
+def _distinct_runs(runs: DataFrame, width: int) -> DataFrame:
+    """``_cut_out``, keeping the earliest of equal runs."""
     same = ["anchor", "recurs", "bytes"]
-    earliest = runs.select("anchor", "recurs", own_bytes, place).groupBy(*same)
-    return earliest.agg(F.min("place").alias("place")).select(*same, "place.*")
+    earliest = F.min(F.struct("doc_key", "offset")).alias("place")
+    return _cut_out(runs, width).groupBy(*same).agg(earliest).select(*same, "place.*")
 
 
 def _split_crowded(runs: DataFrame, anchor_lengths: Sequence[int], width: int) -> DataFrame:
@@ -200,7 +212,7 @@ def _split_crowded(runs: DataFrame, anchor_lengths: Sequence[int], width: int) -
 
 def _first_occurrences(runs: DataFrame, width: int) -> DataFrame:
     """The ``bounds`` of the ranges of window starts at which a window occurs for the first time."""
-    folder = mounted_scratch(runs.sparkSession)
+    folder = checkpoint_root(runs.sparkSession)
 
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in whole_groups(batches, "anchor", COLLECTION_RUNS):

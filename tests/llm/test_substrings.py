@@ -3,15 +3,16 @@
 import os
 import random
 from itertools import pairwise
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
-from crestcast.llm import bwt, substrings
+from crestcast.llm import bwt, spill, substrings
 from crestcast.llm.substrings import remove_repeated_substrings
 from tests.llm.brute_force import without_repeated_strings
 from tests.llm.support import (
@@ -52,6 +53,15 @@ def test_the_transform_handles_rare_symbols_and_long_prefixes_and_leaves_no_file
     assert not list(tmp_path.iterdir())
 
 
+def test_the_transform_streams_through_files_on_a_store_that_is_not_mounted(tmp_path, monkeypatch):
+    store = Mock(wraps=SubTreeFileSystem(str(tmp_path), LocalFileSystem()))
+    monkeypatch.setattr(spill, "open_store", lambda folder: (store, "."))
+    with patch.object(bwt, "_PAGE_ROWS", 4):
+        assert_transform_sorts([b"abracadabra", b"cadabra", b"abra"], "hdfs://cluster/scratch")
+    assert store.open_output_stream.call_count == len(b"abracadabra") + 1
+    assert not list(tmp_path.iterdir())
+
+
 def assert_like_brute_force(spark, rows, width):
     result = remove_repeated_substrings(documents(spark, rows), width)
     expected = without_repeated_strings([row[:2] for row in rows], width)
@@ -94,6 +104,17 @@ def test_a_passage_in_every_document_is_split_and_still_found(spark, monkeypatch
     assert sizes[0] <= 40
 
 
+def test_copies_under_uncrowded_anchors_are_removed_by_the_transform_alone(spark, monkeypatch):
+    def sharing_no_prefix(*collection):
+        transform = bwt.build_transform(*collection)
+        return transform._replace(prefixes=transform.prefixes * 0)
+
+    rows = [(no, prose("copy", 80)) for no in range(3)]
+    assert_like_brute_force(spark, rows, 100)
+    monkeypatch.setattr(substrings, "build_transform", sharing_no_prefix)
+    assert listed(remove_repeated_substrings(documents(spark, rows)), "n_removed") == [(0,)] * 3
+
+
 def test_thousands_of_copies(spark):
     text = prose("copy", 40)
     assert_like_brute_force(spark, [(no, text) for no in range(3000)], 100)
