@@ -7,7 +7,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +79,7 @@ def _store(
         if key := buckets.BUCKET_KEYS.get(kind):
             partners = []
             for partner in buckets.JOINED_KINDS[key]:
-                with suppress(FileNotFoundError):
+                with suppress(FileNotFoundError, AnalysisException):
                     partners.append(read(partner))
             n_buckets = buckets.bucket_count(spark, *partners)
             sample = None if is_small(source) else typed(source.sample(skew.SAMPLED_ROWS, seed=0))
