@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from crestcast.operators.skew import salted_join
+from crestcast.operators.skew import has_value_in, salted_join
 from crestcast.runtime import key_filter, materialize
 from crestcast.sources import storage
 
@@ -23,6 +23,10 @@ SNAPSHOT_LABEL = "snapshot"
 BATCHES_PER_SNAPSHOT = 16
 FOLDERS_PER_MERGE = 4
 
+# Up to this many values are handed to the Parquet reader, which skips row groups of this size.
+MOST_LOOKUPS = 2000
+ROWS_PER_GROUP = 10_000
+
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _MERGED = re.compile(r"merged~(?P<tier>\d+)~(?P<first>\d+)")
 _DIGITS = 8
@@ -97,11 +101,21 @@ class PartitionedLog(BatchLog):
     a batch is added, every ``FOLDERS_PER_MERGE`` folders of one size class are merged into one of
     the next. The folders to read, and the times a row is rewritten, grow as the logarithm of the
     batches.
+
+    With a ``lookup`` column, files are sorted by it and cut into small row groups, each with a
+    Bloom filter. A small batch then reads only the row groups that hold one of its values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column,
+        lookup: str | None = None,
+    ):
         super().__init__(spark, path, schema)
-        self.partition = partition.cast("long").alias("part")
+        self.partition, self.lookup = partition.cast("long").alias("part"), lookup
 
     def write(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` as the batch called ``label``, unless the table has that batch."""
@@ -115,13 +129,18 @@ class PartitionedLog(BatchLog):
         self._write(rows, label)
 
     def read(self, partitions_of: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """All rows, or those in the partitions that the rows of ``partitions_of`` belong to.
+        """All rows, or at least those with the partition and lookup of a row of ``partitions_of``.
 
         ``before`` names the batch under way, which is left out even if it is written already.
         """
         folders = [folder for folder in self._live() if _label_of(folder) != before]
         if partitions_of is None:
             return self._scan(folders)
+        if self.lookup is not None:
+            keys = partitions_of.select(self.partition, self.lookup).distinct()
+            if len(few := keys.take(MOST_LOOKUPS + 1)) <= MOST_LOOKUPS:
+                is_wanted = has_value_in(self.lookup, [value for _, value in few])
+                return self._scan(folders, list({part for part, _ in few})).where(is_wanted)
         wanted = partitions_of.select(self.partition).distinct().collect()
         return self._scan(folders, [row.part for row in wanted])
 
@@ -142,7 +161,17 @@ class PartitionedLog(BatchLog):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Unlike a repartition, a rebalance splits a crowded partition over several tasks.
-        return rows.select("*", self.partition).hint("rebalance", "part").write.partitionBy("part")
+        dealt = rows.select("*", self.partition).hint("rebalance", "part")
+        if self.lookup is None:
+            return dealt.write.partitionBy("part")
+        layout = {
+            "parquet.block.row.count.limit": ROWS_PER_GROUP,
+            f"parquet.bloom.filter.enabled#{self.lookup}": True,
+            f"parquet.bloom.filter.expected.ndv#{self.lookup}": ROWS_PER_GROUP,
+            f"parquet.bloom.filter.fpp#{self.lookup}": 0.01 / MOST_LOOKUPS,
+        }
+        ordered = dealt.sortWithinPartitions("part", self.lookup)
+        return ordered.write.options(**layout).partitionBy("part")
 
 
 class KeyedTable(BatchLog):

@@ -134,7 +134,7 @@ def measured_runs(instances: DataFrame, sensors: DataFrame, folder: str) -> Live
 
     Either side may come first by any delay, so nothing can be forgotten. State as large as the
     feeds does not belong on executors: the distinct rows seen are kept as a Parquet table, in
-    buckets by worker, of which a micro-batch reads only those that its own workers fall in.
+    buckets by worker, of which a small micro-batch reads only the row groups of its own workers.
     """
     spark = instances.sparkSession
     complete = instances.dropna(subset=["start_time", "end_time"])
@@ -147,7 +147,8 @@ def measured_runs(instances: DataFrame, sensors: DataFrame, folder: str) -> Live
         .dropna(subset="worker_name")
     )
     bucket = F.pmod(F.xxhash64("worker_name"), _WORKER_BUCKETS)
-    seen = PartitionedLog(spark, f"{folder}/measured_runs_seen", feeds.schema, bucket)
+    path = f"{folder}/measured_runs_seen"
+    seen = PartitionedLog(spark, path, feeds.schema, bucket, lookup="worker_name")
     table = BatchLog(spark, f"{folder}/measured_runs", feeds.drop("is_run").schema)
 
     def apply(batch: DataFrame, label: str) -> None:

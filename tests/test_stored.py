@@ -157,6 +157,17 @@ def test_a_partitioned_log_merges_its_folders_and_prunes_its_partitions(spark, b
     assert rows(odd) == [("a", 1), ("a", 3)] and "PartitionFilters" in plan_of(odd)
 
 
+def test_a_small_batch_reads_a_small_part_of_a_log(spark, batch, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_PER_GROUP", 200)
+    log = stored.PartitionedLog(spark, str(tmp_path), SCHEMA, F.pmod(F.xxhash64("key"), 4), "key")
+    log.write(spark.range(200_000).selectExpr("concat('w', id) AS key", "id AS value"), "history")
+    wanted = [(f"w{number}", number) for number in range(7, 200_000, 2500)]
+    found = log.read(partitions_of=batch(*wanted))
+    assert sorted(found.collect()) == sorted(wanted)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 200_000 / 10
+
+
 def test_a_late_run_rewrites_only_the_buckets_it_changes(spark, invented_dir, tmp_path):
     tables = Tables(spark, invented_dir)
     table = incremental.PoolGridTable(spark, str(tmp_path))
