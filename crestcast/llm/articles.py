@@ -3,7 +3,8 @@
 1. *Furniture* is left out: what tags, roles or names declare to be menus, adverts and the like.
 2. Every other paragraph earns points for its length and commas, and passes them to the containers
    around it, less to each further one.
-3. A container's score is its points, discounted by the share of its text that lies in links.
+3. A container's score is its points, with a bonus if the page labels it as content or puts its
+   headline there, discounted by the share of its text that lies in links.
 4. The best container is kept, with those of its siblings that continue it.
 """
 
@@ -42,10 +43,10 @@ _FURNITURE_WORDS = _ADVERT_WORDS.union(
     "social subscribe toolbar topbar trending widget widgets".split()
 )
 _CONTENT_WORDS = frozenset("article blog body content entry main post prose story text".split())
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+_QUALIFIERS = frozenset("category has is layout no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
+_GENERATED_PART = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",،、，"
 _SENTENCE_ENDS = tuple(".!?。！？")
@@ -103,7 +104,7 @@ def article_paragraphs(html: str) -> list[str]:
     page = Page(html)
     labels = [_labels(element) for element in page.elements]
     paragraphs = list(_paragraphs(page, _readings(page.elements, labels)))
-    return _ScoredTree(page.elements, labels, paragraphs).article() if paragraphs else []
+    return _ScoredTree(page, labels, paragraphs).article() if paragraphs else []
 
 
 def _labels(element: Element) -> set[str]:
@@ -112,11 +113,15 @@ def _labels(element: Element) -> set[str]:
         return set()
     sources = ("class",) if element.tag in HEADINGS else ("class", "id")
     names = " ".join(element.attributes.get(source, "") for source in sources).split()
-    worded = (_NAME_WORD.findall(name) for name in names if not _GENERATED_NAME.search(name))
+    worded = (_NAME_WORD.findall(_GENERATED_PART.sub("", name)) for name in names)
     lowered = ({word.lower() for word in words} for words in worded)
     return set().union(*(words for words in lowered if words.isdisjoint(_QUALIFIERS)))
 
 
+def _names_content(labels: set[str]) -> bool:
+    return bool(labels) and labels <= _CONTENT_WORDS
+
+
 def _is_main(element: Element) -> bool:
     return "main" in (element.tag, element.attributes.get("role"))
 
@@ -140,7 +145,7 @@ def _wrappers(elements: Sequence[Element], labels: Sequence[set[str]]) -> set[in
             around_main.add(element.parent)
         if element.tag == "h1" or number in around_headline:
             around_headline.add(element.parent)
-        is_content = element.tag in CONTAINERS and set() < labels[number] <= _CONTENT_WORDS
+        is_content = element.tag in CONTAINERS and _names_content(labels[number])
         if is_content or element.tag == "article" or number in around_content:
             around_content.add(element.parent)
     return around_main
@@ -191,13 +196,9 @@ def _points(text: str) -> float:
 class _ScoredTree:
     """The totals of text under each element of a page, and the ``scores`` of its containers."""
 
-    def __init__(
-        self,
-        elements: Sequence[Element],
-        labels: Sequence[set[str]],
-        paragraphs: Sequence[_Paragraph],
-    ):
-        self.elements, self.paragraphs = elements, paragraphs
+    def __init__(self, page: Page, labels: Sequence[set[str]], paragraphs: Sequence[_Paragraph]):
+        self.elements = elements = page.elements
+        self.labels, self.paragraphs = labels, paragraphs
         totals = [[0] * len(elements) for _ in range(4)]
         self.chars, self.link_chars, self.n_links, self.n_paragraphs = totals
         self.first = [len(paragraphs)] * len(elements)
@@ -213,12 +214,15 @@ class _ScoredTree:
                     total[parent] += total[number]
         self.filled = [number for number in range(1, len(elements)) if self.chars[number]]
         self.in_thread = self._threads()
-        self.scores = self._scores(labels)
+        self.points, self.own_points = self._passed_points()
+        self.scores = self._scores(page.title)
 
     def article(self) -> list[str]:
         """The paragraphs of the best container and its siblings, without the menus among them."""
-        best = self._widened(max(self.scores, key=lambda number: (self.scores[number], -number)))
-        kept = {best, *self._continuations(best)}
+        winner = max(self.scores, key=lambda number: (self.scores[number], -number))
+        best = self._widened(winner)
+        least_points = max(_SIBLING_POINTS, _SIBLING_SHARE * self.scores[winner])
+        kept = {best, *self._continuations(best, least_points)}
         for number in self.filled:
             if self.elements[number].parent in kept and not self._is_menu(number):
                 kept.add(number)
@@ -254,19 +258,30 @@ class _ScoredTree:
                 found.add(number)
         return found | whole
 
-    def _scores(self, labels: Sequence[set[str]]) -> dict[int, float]:
-        elements, points, titled = self.elements, Counter(), set()
+    def _passed_points(self) -> tuple[Counter, Counter]:
+        """Each container's points from all paragraphs below it, and from those directly in it."""
+        elements, points, own_points = self.elements, Counter(), Counter()
         for paragraph in self.paragraphs:
             container, earned = elements[paragraph.block].container, _points(paragraph.text)
-            if elements[paragraph.block].tag == "h1":
-                titled.add(container)
             if paragraph.block in self.in_thread:
                 earned *= _THREAD_FACTOR
+            if elements[paragraph.block].tag not in HEADINGS:
+                own_points[container] += earned
             for share in _SHARES:
                 points[container] += share * earned
                 if container == ROOT:
                     break
                 container = elements[elements[container].parent].container
+        return points, own_points
+
+    def _scores(self, title: str) -> dict[int, float]:
+        elements, labels, headed, titled = self.elements, self.labels, set(), set()
+        for block, text, *_ in self.paragraphs:
+            container = elements[block].container
+            if elements[block].tag == "h1" and self.own_points[container]:
+                headed.add(container)
+                if 2 * len(text) > len(title) and text in title:
+                    titled.add(container)
 
         in_article, in_content = set(), set()
         for number in (number for number in self.filled if number not in self.in_thread):
@@ -277,11 +292,11 @@ class _ScoredTree:
                 in_content.add(number)
 
         def score(number: int) -> float:
-            earned = points[number] * (_HEADLINE_FACTOR if number in titled else 1)
-            declared = _LABEL_POINTS * (2 if number in in_article else number in in_content)
-            return (earned + declared) * (1 - self._link_density(number))
+            earned = self.points[number] * (_HEADLINE_FACTOR if number in headed else 1)
+            n_labels = (2 if number in in_article else number in in_content) + (number in titled)
+            return (earned + n_labels * _LABEL_POINTS) * (1 - self._link_density(number))
 
-        return {number: score(number) for number in points}
+        return {number: score(number) for number in self.points}
 
     def _widened(self, best: int) -> int:
         """The ``article`` element around a container, or else its widest wrapper of equal text."""
@@ -294,19 +309,20 @@ class _ScoredTree:
                 widest = number
         return widest
 
-    def _continuations(self, best: int) -> list[int]:
+    def _continuations(self, best: int, least_points: float) -> list[int]:
         """The siblings that go on with the best container, and the headings that lead to them."""
+        if best == ROOT:
+            return []
         parent = self.elements[best].parent
         siblings = [number for number in self.filled if self.elements[number].parent == parent]
-        kept = [number for number in siblings if best != ROOT and self._continues(best, number)]
+        kept = [number for number in siblings if self._continues(best, number, least_points)]
         end = max([best, *kept])
         return kept + [no for no in siblings if no < end and self.elements[no].tag in HEADINGS]
 
-    def _continues(self, best: int, number: int) -> bool:
+    def _continues(self, best: int, number: int, least_points: float) -> bool:
         if self._link_density(number) > _PROSE_LINK_DENSITY or number in self.in_thread:
             return False
         _, tag, name = kind = self._kind(number)
-        least = max(_SIBLING_POINTS, _SIBLING_SHARE * self.scores.get(best, 0))
         if self.elements[best].tag == "article":
             is_substantial = self.chars[number] >= _SIBLING_SHARE * self.chars[best]
             return kind == self._kind(best) and is_substantial
@@ -314,7 +330,9 @@ class _ScoredTree:
             opening = self.paragraphs[self.first[number]].text
             return self.chars[number] >= _PARAGRAPH_CHARS or opening.endswith(_SENTENCE_ENDS)
         is_series = bool(name) or tag == "section" or self.n_paragraphs[best] == 1
-        return (is_series and kind == self._kind(best)) or self.scores.get(number, 0) >= least
+        # Only its own paragraphs speak for a sibling. A list of boxes, such as teasers, has none.
+        earned = self.own_points[number] + _LABEL_POINTS * _names_content(self.labels[number])
+        return (is_series and kind == self._kind(best)) or earned >= least_points
 
     def _is_menu(self, number: int) -> bool:
         is_list = self.elements[number].tag in ("ol", "ul") or number in self.scores

@@ -46,6 +46,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _NEVER_SHOWN}
+_TITLE = re.compile(r"<title>([^<]*+)", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
@@ -72,9 +73,11 @@ class Piece(NamedTuple):
 
 
 class Page:
-    """The ``elements`` and text ``pieces`` of a page, read in time linear in its length."""
+    """The ``title``, ``elements`` and text ``pieces`` of a page, read in linear time."""
 
     def __init__(self, html: str):
+        title = _TITLE.search(html)
+        self.title = " ".join(_decoded(title[1]).split()) if title else ""
         self.elements = [Element("body", {}, ROOT, ROOT, ROOT, False)]
         self.pieces: list[Piece] = []
         self._open, self._open_by_tag = [ROOT], defaultdict(list)

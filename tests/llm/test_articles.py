@@ -87,6 +87,15 @@ def test_siblings_that_continue_the_best_container_stay():
     assert article_paragraphs(page) == ["Title", NOISE, *long, short]
 
 
+def test_a_short_article_under_the_page_title_beats_long_unsigned_comments():
+    posts = within("div class=k3", (f"<p>{sentences(('post', n), 70)}</p>" for n in range(6)))
+    page = (
+        "<title>A long headline | Site</title><main><div class=k1><h1>A long headline</h1>"
+        f"<p>Brief.</p><div class=ad-300x250>{NOISE}</div></div><div class=k2>{posts}</div></main>"
+    )
+    assert text_of(page) == "A long headline Brief."
+
+
 def test_links_discount_a_container_and_commas_raise_it():
     linked = within("p", [f"<a href=x>{sentences(n, 90)}</a> more" for n in range(4)])
     assert text_of(f"<div class=a>{linked}</div><div class=b><p>{NOISE}</div>") == NOISE
