@@ -72,8 +72,11 @@ def fit(
 
 
 def _scaling(names: Sequence[str]) -> list[Column]:
-    """Means and deviations as in ``series.standardize``: a constant column is only centred."""
-    varies = {name: F.min(name) < F.max(name) for name in names}
+    """Means and deviations as in ``series.standardize``: a constant column is only centred.
+
+    So is one that varies by rounding error alone, which scaling would blow up.
+    """
+    varies = {name: F.max(name) - F.min(name) > F.max(F.abs(name)) * 1e-14 for name in names}
     means = (F.when(varies[name], F.avg(name)).otherwise(F.min(name)) for name in names)
     scales = (F.when(varies[name], F.stddev_pop(name)).otherwise(1.0) for name in names)
     return [F.array(*means).alias("means"), F.array(*scales).alias("scales")]
