@@ -14,7 +14,7 @@ from crestcast.plans.backtest import run_backtest, run_pool_backtest, run_traces
 from crestcast.plans.daily import run_daily_forecast
 from crestcast.plans.diagnostics import run_capacity_report, run_usage_exploration
 from crestcast.plans.feature_build import build_feature_file
-from crestcast.plans.ingest import load_trace_files
+from crestcast.plans.ingest import bucket_traces, load_trace_files
 from crestcast.session import build_session
 from crestcast.sources.storage import write_table
 from crestcast.sources.tables import Tables, price_list
@@ -39,6 +39,11 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return profile.select("file_kind", "n_rows", "n_rejected").distinct().orderBy("file_kind")
 
 
+def _bucket(spark: SparkSession, options: Namespace) -> None:
+    """Copy the traces into buckets by worker and by job, which later jobs join unshuffled."""
+    bucket_traces(_traces(spark, options), options.output)
+
+
 def _features(spark: SparkSession, options: Namespace) -> None:
     """Build the half-hourly feature file from the five traces."""
     build_feature_file(_traces(spark, options), options.output, options.zone)
@@ -144,6 +149,7 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "ingest": (_ingest, ("--files",)),
+    "bucket": (_bucket, ("--traces", "--format")),
     "features": (_features, ("--traces", "--format", "--zone")),
     "backtest": (_backtest, ("--features", "--price", "--level", "--timeline")),
     "backtest-pool": (_backtest_pool, ("pool", "--features", "--price", "--levels", "--timeline")),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crestcast.operators import skew
 from crestcast.operators.skew import Bucketed, has_value_in
-from crestcast.runtime import INPUT_BYTES_PER_TASK, estimated_bytes
+from crestcast.runtime import estimated_bytes
 from crestcast.sources import storage
 
 # The traces that are joined with each other, by their key.
@@ -26,20 +26,20 @@ BUCKET_KEYS = {kind: key for key, kinds in JOINED_KINDS.items() for kind in kind
 CROWDED = "is_crowded"
 
 _NOTE = "_BUCKETS.json"
-_TASKS_PER_BUCKET = 2
+_LEAST_BUCKET_BYTES, _BUCKET_BYTES = 1 << 18, 1 << 27
 
 # The largest power of two below Spark's limit on buckets.
 _MOST_BUCKETS = 2**16
 
 
 def bucket_count(spark: SparkSession, *tables: DataFrame) -> int:
-    """Buckets enough for the largest of ``tables``, and for every core.
+    """Enough buckets for the largest of ``tables``, and one for each core that it can keep busy.
 
     It is a power of two, so that tables of different counts can still be joined in place.
     """
     n_bytes = max(map(estimated_bytes, tables), default=0)
-    needed = n_bytes // (INPUT_BYTES_PER_TASK * _TASKS_PER_BUCKET)
-    needed = max(needed, spark.sparkContext.defaultParallelism)
+    busy_cores = min(n_bytes // _LEAST_BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    needed = max(n_bytes // _BUCKET_BYTES, busy_cores, 1)
     return min(1 << (needed - 1).bit_length(), _MOST_BUCKETS)
 
 
