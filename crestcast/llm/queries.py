@@ -15,7 +15,7 @@ from crestcast.llm.packing import pack_documents
 from crestcast.llm.periodic import collapse_periodic_runs
 from crestcast.llm.quality import apply_cutoffs, calibrate_cutoffs, measure_quality
 from crestcast.llm.sharding import assign_shards, link_groups
-from crestcast.llm.similarity import find_near_duplicates
+from crestcast.llm.similarity import find_near_duplicates, label_near_duplicates
 from crestcast.llm.substrings import remove_repeated_substrings
 from crestcast.llm.tokens import count_tokens
 from crestcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -67,7 +67,7 @@ def packed_sequences(
 ) -> DataFrame:
     """Every piece of every document, in a sequence of 2,048 tokens without its near copies."""
     counted = count_tokens(_documents(spark, data_dir, "source"), tokenizer_file(tokenizer_path))
-    return pack_documents(find_near_duplicates(counted).withColumnRenamed("class_id", "cluster"))
+    return pack_documents(label_near_duplicates(counted).withColumnRenamed("class_id", "cluster"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

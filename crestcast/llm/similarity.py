@@ -97,6 +97,19 @@ def find_near_duplicates(
     )
 
 
+def label_near_duplicates(
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    target_recall: float = TARGET_RECALL,
+    forest: Forest = Forest(),
+) -> DataFrame:
+    """Add only the ``class_id`` of ``find_near_duplicates``, which spares counting the links."""
+    classes = _document_classes(docs, threshold, threshold, shingle_words, target_recall, forest)
+    classed = wrapped(docs, document_key()).join(classes, "doc_key", "left")
+    return unwrapped(classed, class_id=F.coalesce("root", "doc_key")["doc_id"])
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     threshold: float = THRESHOLD,
