@@ -28,7 +28,7 @@ from crestcast.llm.texts import (
     ranges,
     spaces_for,
 )
-from crestcast.runtime import in_fewer_tasks, materialize_and_measure, task_count
+from crestcast.runtime import configured, in_fewer_tasks, materialize_and_measure, task_count
 
 # Names of groups of people in English, French, German and Spanish. The terms of one line can stand
 # in for each other in a sentence.
@@ -81,6 +81,7 @@ _RELATIVE_GAIN = 1e-13
 
 # A matrix of up to this many entries is collected. A larger one is summed over by tasks instead.
 COLLECTED_ENTRIES = 1 << 22
+_COMPRESSED_BATCHES = {"spark.sql.execution.arrow.compression.codec": "zstd"}
 
 
 class _Sparse(NamedTuple):
@@ -321,7 +322,8 @@ def _summing_over(encoded: DataFrame, n_features: int, pairing_weight: float) ->
     objective = partial(_Objective, n_features=n_features, pairing_weight=pairing_weight)
     stored, measured = materialize_and_measure(encoded, n_entries=F.sum(F.size("columns")))
     if (measured["n_entries"] or 0) <= COLLECTED_ENTRIES:
-        whole = objective(in_fewer_tasks(stored).toArrow())
+        with configured(stored.sparkSession, _COMPRESSED_BATCHES):
+            whole = objective(in_fewer_tasks(stored).toArrow())
         return lambda vector_of: vector_of(whole)
 
     def total(vector_of: Callable[[_Objective], np.ndarray]) -> np.ndarray:
