@@ -6,8 +6,9 @@ its *anchor* is the least hash among its shorter substrings. Equal windows have
 
 1. Consecutive windows with one anchor form a *run*. A run whose anchor occurs only once in the
    corpus holds no repeat, and is settled without moving any text.
-2. The other runs are cut out and grouped by anchor. Only where an anchor is crowded are its equal
-   runs folded into the earliest. One that still has too many is split by anchoring on longer
+2. The other runs are cut out and grouped by anchor, and equal ones are folded into the earliest.
+   That settles the inside of every long copy, and so most removed bytes: sorting such runs too
+   would multiply the cost. An anchor with too many different runs is split by anchoring on longer
    substrings, at last on the whole window.
 3. Each collection of runs gets its Burrows-Wheeler transform and common prefixes (see ``bwt``).
    Neighbouring suffixes that share a window's length are occurrences of one window, and the
@@ -52,9 +53,6 @@ COLLECTION_RUNS = 16_384
 # The lengths of the anchored substrings as shares of a window, from the first deal to the last.
 _ANCHOR_SHARES = (0.32, 0.8, 0.96, 1.0)
 
-# An anchor with more runs than this is crowded.
-UNFOLDED_RUNS = 8
-
 _FEWEST_CROWDED_RUNS = 256
 _BLOCK_BYTES = 1 << 15
 _POSITION_BITS = np.uint64((1 << 17) - 1)
@@ -80,9 +78,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
     suspects = staged(_suspect_runs(texts, first_length, min_bytes))
     runs = texts.join(suspects, "doc_key")
     runs = runs.select("doc_key", "bytes", F.lit(0).alias("offset"), F.inline("suspects"))
-    is_crowded = F.col("is_crowded")
-    folded = _distinct_runs(runs.where(is_crowded), min_bytes)
-    runs = staged(_cut_out(runs.where(~is_crowded), min_bytes).unionByName(folded))
+    runs = staged(_distinct_runs(runs, min_bytes))
     firsts = staged(_first_occurrences(_split_crowded(runs, finer_lengths, min_bytes), min_bytes))
 
     bounds = suspects.select("doc_key", F.concat("suspects.start", "suspects.end").alias("bounds"))
@@ -119,9 +115,8 @@ def _suspect_runs(texts: DataFrame, anchor_length: int, width: int) -> DataFrame
     runs = runs_of(texts).withColumn("salt", F.when(is_crowded, spread))
     runs = runs.withColumn("n_runs", F.count("*").over(Window.partitionBy("anchor", "salt")))
     suspects = runs.where(is_crowded | F.col("recurs") | (F.col("n_runs") > 1))
-    is_crowded = (is_crowded | (F.col("n_runs") > UNFOLDED_RUNS)).alias("is_crowded")
-    listed = F.collect_set(F.struct("anchor", "start", "end", "recurs", is_crowded))
-    return suspects.groupBy("doc_key").agg(listed.alias("suspects"))
+    listed = F.collect_set(F.struct("anchor", "start", "end", "recurs")).alias("suspects")
+    return suspects.groupBy("doc_key").agg(listed)
 
 
 def _anchored_runs(anchor_length: int, width: int) -> Column:
@@ -177,19 +172,14 @@ def _runs_in_block(block: Block, anchor_length: int, width: int) -> np.ndarray:
     return np.stack([text_no, anchors[first], starts[first], ends[last], last > first])
 
 
-def _cut_out(runs: DataFrame, width: int) -> DataFrame:
-    """Cut each run out of ``bytes``, which begins at ``offset`` in its document."""
+def _distinct_runs(runs: DataFrame, width: int) -> DataFrame:
+    """Cut runs out of ``bytes``, which begins at ``offset``. Of equal ones, keep the earliest."""
     length = F.col("end") - F.col("start") + width - 1
     own_bytes = F.substring("bytes", F.col("start") + 1, length).alias("bytes")
-    offset = (F.col("offset") + F.col("start")).alias("offset")
-    return runs.select("anchor", "recurs", own_bytes, "doc_key", offset)
-
-
-def _distinct_runs(runs: DataFrame, width: int) -> DataFrame:
-    """``_cut_out``, keeping the earliest of equal runs."""
+    place = F.struct("doc_key", (F.col("offset") + F.col("start")).alias("offset")).alias("place")
     same = ["anchor", "recurs", "bytes"]
-    earliest = F.min(F.struct("doc_key", "offset")).alias("place")
-    return _cut_out(runs, width).groupBy(*same).agg(earliest).select(*same, "place.*")
+    earliest = runs.select("anchor", "recurs", own_bytes, place).groupBy(*same)
+    return earliest.agg(F.min("place").alias("place")).select(*same, "place.*")
 
 
 def _split_crowded(runs: DataFrame, anchor_lengths: Sequence[int], width: int) -> DataFrame:

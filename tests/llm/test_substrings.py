@@ -104,12 +104,12 @@ def test_a_passage_in_every_document_is_split_and_still_found(spark, monkeypatch
     assert sizes[0] <= 40
 
 
-def test_copies_under_uncrowded_anchors_are_removed_by_the_transform_alone(spark, monkeypatch):
+def test_a_repeat_in_other_surroundings_is_found_by_the_transform_alone(spark, monkeypatch):
     def sharing_no_prefix(*collection):
         transform = bwt.build_transform(*collection)
         return transform._replace(prefixes=transform.prefixes * 0)
 
-    rows = [(no, prose("copy", 80)) for no in range(3)]
+    rows = [(no, f"{no}{prose('copy', 80)[:100]}{no}") for no in range(3)]
     assert_like_brute_force(spark, rows, 100)
     monkeypatch.setattr(substrings, "build_transform", sharing_no_prefix)
     assert listed(remove_repeated_substrings(documents(spark, rows)), "n_removed") == [(0,)] * 3
