@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crestcast.operators.slicing import SLICE, ascending, stored_in_slices
-from crestcast.runtime import broadcast_if_small, task_count
+from crestcast.runtime import broadcast_if_small, materialize, task_count
 
 
 def up_to_row(keys: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
@@ -42,17 +42,22 @@ def running_sums(
 ) -> DataFrame:
     """Add, under each name of ``terms``, that term's sum over the key's rows up to this one.
 
-    ``rows`` is computed once. Null terms add nothing. Keys must not be null.
+    ``rows`` is computed once and stored once: after its shuffle if it has a ``slice_no``, and else
+    before, to be sampled. Null terms add nothing. Keys must not be null.
     """
-    sliced, segment = stored_in_slices(rows, order), [SLICE, *keys]
-    totals = sliced.groupBy(*segment).agg(*(_total(t).alias(name) for name, t in terms.items()))
+    if SLICE in rows.columns:
+        stored = local = materialize(sums_within_slices(rows, keys, order, terms))
+    else:
+        stored = stored_in_slices(rows, order)
+        local = sums_within_slices(stored, keys, order, terms)
+    segment = [SLICE, *keys]
+    totals = stored.groupBy(*segment).agg(*(_total(t).alias(name) for name, t in terms.items()))
     earlier = before_row(keys, [SLICE])
     carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms))
     # Only a key that began in an earlier slice is lifted, so many small keys leave few openings.
     opening = F.when(F.count("*").over(earlier) > 0, carried).alias("opening")
     openings = broadcast_if_small(totals.select(*segment, opening).dropna(subset="opening"))
     lifted = [(F.col(n) + F.coalesce(F.col("opening")[n], F.lit(0))).alias(n) for n in terms]
-    local = sums_within_slices(sliced, keys, order, terms)
     return local.join(openings, segment, "left").select(*rows.columns, *lifted)
 
 

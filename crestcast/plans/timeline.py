@@ -66,7 +66,7 @@ def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's used, reserved and queued GPUs after every event."""
-    return events.levels_after_events(events_of(Tables(spark, data_dir)))
+    return events.levels_after_events(events_of(Tables(spark, data_dir), sliced=True))
 
 
 def bucket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
