@@ -2,8 +2,8 @@
 
 This follows Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction for next-generation
 sequencing datasets" (2012). Every round extends each string's newest suffix by one symbol to the
-left. The rows built so far, one per suffix in sorted order, live in a file: a round scans it to
-rank the new suffixes, and then copies it to a second file with their rows merged in.
+left. The rows built so far, one per suffix in sorted order, live in a file: a round copies it to a
+second file with its new rows merged in, and ranks the next round's suffixes as the pages pass.
 
 The strings are aligned at their starts, so a short one joins late and all end in the same round. No
 byte value is therefore needed as an end marker. The files are removed when the transform is built.
@@ -25,6 +25,8 @@ _PAGE_ROWS = 1 << 17
 _TABLE_LEVELS = 9
 _LEVEL_OF_WIDTH = np.array([max(width.bit_length() - 1, 0) for width in range(1 << _TABLE_LEVELS)])
 
+_Pages = Iterator[tuple[int, np.ndarray, np.ndarray]]
+
 
 class Transform(NamedTuple):
     """One row per suffix in sorted order, beginning with each string's empty suffix."""
@@ -64,7 +66,7 @@ class _RowFile:
             self.file.write(symbols[start : start + step])
             self.page_rows.append(self.file.write(prefixes[start : start + step]))
 
-    def pages(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def pages(self) -> _Pages:
         """The first row, the symbols and the prefix lengths of each page."""
         self.file.seek(0)
         first_row = 0
@@ -90,24 +92,25 @@ def build_transform(data: np.ndarray, bounds: np.ndarray, folder: str | None) ->
     strings = newest_rows = np.empty(0, np.int64)
     with task_file(folder) as one, task_file(folder) as other:
         current, following = _RowFile(one), _RowFile(other)
+        pages = current.pages()
         for column in range(lengths.max(), -1, -1):
             joining = np.flatnonzero(lengths == column)
             n_strings = len(strings) + len(joining)
-            changes = _extend(current, newest_rows, n_strings)
+            changes = _extend(pages, newest_rows, n_strings)
             newest_rows = np.r_[np.arange(len(strings), n_strings), changes.new_rows]
             by_row = np.argsort(newest_rows)
             newest_rows, strings = newest_rows[by_row], np.r_[joining, strings][by_row]
             symbols = (
                 data[bounds[strings] + column - 1] if column else np.zeros(n_strings, np.uint8)
             )
-            _merge(current, following, changes._replace(new_rows=newest_rows), symbols)
+            pages = _merge(current, following, changes._replace(new_rows=newest_rows), symbols)
             current, following = following, current
-        _, symbols, prefixes = zip(*current.pages())
+        _, symbols, prefixes = zip(*pages)
     whole_rows = newest_rows[np.argsort(strings)]
     return Transform(np.concatenate(symbols), np.concatenate(prefixes), whole_rows)
 
 
-def _extend(rows: _RowFile, newest_rows: np.ndarray, n_strings: int) -> _Changes:
+def _extend(pages: _Pages, newest_rows: np.ndarray, n_strings: int) -> _Changes:
     """Rank the suffixes that are one symbol longer than those in the sorted ``newest_rows``.
 
     Rows with the same symbol keep their order when extended by it. Two that follow each other in
@@ -117,7 +120,7 @@ def _extend(rows: _RowFile, newest_rows: np.ndarray, n_strings: int) -> _Changes
     least_since = np.full(256, -1, np.int16)
     new_symbols, new_ranks = np.empty((2, len(newest_rows)), np.int64)
     changed = [np.empty((3, 0), np.int64)]
-    for first_row, symbols, prefixes in rows.pages():
+    for first_row, symbols, prefixes in pages:
         low, high = np.searchsorted(newest_rows, [first_row, first_row + len(symbols)])
         newest = newest_rows[low:high] - first_row
         by_symbol = np.argsort(symbols, kind="stable")
@@ -128,7 +131,7 @@ def _extend(rows: _RowFile, newest_rows: np.ndarray, n_strings: int) -> _Changes
 
         is_newest = np.zeros(len(symbols), bool)
         is_newest[newest] = True
-        placed = np.flatnonzero(is_newest.take(by_symbol))
+        placed = np.flatnonzero(is_newest.take(by_symbol, mode="wrap"))
         new_symbols[low:high] = symbols[newest]
         in_order = low + np.argsort(symbols[newest], kind="stable")
         new_ranks[in_order] = placed + rank_base[new_symbols[in_order]]
@@ -182,11 +185,15 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return least
 
 
-def _merge(source: _RowFile, target: _RowFile, changes: _Changes, symbols: np.ndarray) -> None:
-    """Copy the rows, with ``symbols`` inserted at the sorted new rows and the prefixes changed."""
+def _merge(source: _RowFile, target: _RowFile, changes: _Changes, symbols: np.ndarray) -> _Pages:
+    """Copy the rows, with ``symbols`` inserted at the sorted new rows and the prefixes changed.
+
+    Each page is handed on as it is written.
+    """
     target.restart()
     if not source.page_rows:
         target.append(symbols, np.zeros_like(symbols))
+        yield 0, symbols, np.zeros_like(symbols)
     n_old_above = changes.new_rows - np.arange(len(symbols))
     low = 0
     for first_row, old_symbols, old_prefixes in source.pages():
@@ -201,4 +208,5 @@ def _merge(source: _RowFile, target: _RowFile, changes: _Changes, symbols: np.nd
         in_page = slice(*np.searchsorted(changes.changed_rows, [top, top + n_rows]))
         page_prefixes[changes.changed_rows[in_page] - top] = changes.changed_prefixes[in_page]
         target.append(page_symbols, page_prefixes)
+        yield top, page_symbols, page_prefixes
         low = high

@@ -82,9 +82,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFra
     firsts = staged(_first_occurrences(_split_crowded(runs, finer_lengths, min_bytes), min_bytes))
 
     bounds = suspects.select("doc_key", F.concat("suspects.start", "suspects.end").alias("bounds"))
-    bounds = bounds.unionByName(firsts).groupBy("doc_key")
+    bounds = bounds.unionByName(firsts).groupBy(_doc_hash(), "doc_key")
     bounds = bounds.agg(F.flatten(F.collect_list("bounds")).alias("bounds"))
-    rows = wrapped(docs, document_key()).join(bounds, "doc_key", "left")
+    rows = wrapped(docs, document_key()).select("*", _doc_hash())
+    rows = rows.join(bounds, ["doc_hash", "doc_key"], "left")
     schema = "spans array<struct<start: long, end: long>>, n_removed long, kept binary"
     cut = per_text(partial(_cut_repeats, width=min_bytes), schema, F.col("bounds"))
     return unwrapped(
@@ -116,7 +117,12 @@ def _suspect_runs(texts: DataFrame, anchor_length: int, width: int) -> DataFrame
     runs = runs.withColumn("n_runs", F.count("*").over(Window.partitionBy("anchor", "salt")))
     suspects = runs.where(is_crowded | F.col("recurs") | (F.col("n_runs") > 1))
     listed = F.collect_set(F.struct("anchor", "start", "end", "recurs")).alias("suspects")
-    return suspects.groupBy("doc_key").agg(listed)
+    return suspects.groupBy(_doc_hash(), "doc_key").agg(listed).drop("doc_hash")
+
+
+def _doc_hash() -> Column:
+    """A number to put before ``doc_key``. Spark sorts by one far faster than by a struct."""
+    return F.xxhash64("doc_key").alias("doc_hash")
 
 
 def _anchored_runs(anchor_length: int, width: int) -> Column:
@@ -156,7 +162,7 @@ def _runs_in_block(block: Block, anchor_length: int, width: int) -> np.ndarray:
     placed = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
     least = _over_widths(placed, 1, choices, np.minimum)
 
-    starts = np.union1d(run_starts(least), block.bounds[:-1])
+    starts = np.sort(np.concatenate([run_starts(least), block.bounds[:-1]]), kind="stable")
     parts = np.searchsorted(block.bounds, starts, "right") - 1
     ends = np.minimum(np.r_[starts[1:], len(least)], block.bounds[parts + 1] - width + 1)
     starts, ends, parts = (values[starts < ends] for values in (starts, ends, parts))
