@@ -86,7 +86,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     A null or empty page, or one that is all furniture, gives an empty text. Broken markup is read
     as far as it goes, and bytes that are no UTF-8 become the replacement character. Of containers
     with equal scores the first wins. Repeated rows get the same result, and an empty table gives no
-    rows. Nothing is shuffled. A page of any length is read whole, at about 500 bytes per element.
+    rows. Nothing is shuffled. A page of any length is read whole, at about 1 KB per element.
     """
 
     def extract(htmls: list[bytes]) -> list[list[list[str]]]:

@@ -40,7 +40,7 @@ def collapse_periodic_runs(docs: DataFrame, min_repeats: int = 4, min_words: int
     space. A null or empty text has no words, no runs and an empty ``collapsed``. Repeated rows get
     the same result, and an empty table gives no rows.
 
-    Nothing is shuffled, and no period is too long. A text takes about 150 bytes per word of memory.
+    Nothing is shuffled, and no period is too long. A text takes about 100 bytes per word of memory.
     """
     if min_repeats < 2:
         raise ValueError("a run repeats its period at least twice")
