@@ -60,6 +60,8 @@ def write_bucketed(
     task = F.pmod(spread.otherwise(F.hash(key)), n_buckets)
     marked = rows.withColumns({CROWDED: is_crowded, "task_no": task})
     dealt = marked.repartitionById(n_buckets, "task_no").drop("task_no")
+    # The catalog would take a relative path to lie in its warehouse.
+    folder = storage.absolute(spark, folder)
     writer = storage.replacing(dealt, folder, f"{name}.parquet").format("parquet")
     with _catalog_entry(spark) as entry:
         writer.partitionBy(CROWDED).bucketBy(n_buckets, key).sortBy(key).saveAsTable(entry)
