@@ -21,6 +21,23 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{checkpoint_root(spark)}/output-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A new folder in shared scratch space, for a table that is needed only for a while."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path = spark, output_folder(spark, None)
+
+    @property
+    def path(self) -> str:
+        """Where to write. No caller chooses it, so removing it can touch nothing of theirs."""
+        return self._path
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, location = _locate(self._spark, self._path)
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
