@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.llm.frames import staged_narrow
+from crestcast.llm.frames import LoopTables
 from crestcast.operators.relations import rows_of
 from crestcast.operators.skew import salted_join
 from crestcast.runtime import in_fewer_tasks
@@ -14,12 +14,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one sortable type, without nulls. The number of edges never grows,
     the rounds are logarithmic in a component's size, and no task holds all neighbours of a node.
+    At most three tables of edges are stored at a time.
     """
-    ends = edges.columns
+    ends, tables = edges.columns, LoopTables()
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = staged_narrow(oriented.where(F.col("node") != F.col("root")).distinct())
+    edges = tables.stage(oriented.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = staged_narrow(_small_star(staged_narrow(_large_star(edges))))
+        edges = tables.stage(_small_star(tables.stage(_large_star(edges))))
+        tables.keep_only(edges)
     return edges
 
 

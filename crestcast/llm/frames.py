@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from crestcast.llm.texts import chunk_bounds
 from crestcast.runtime import configured, in_fewer_tasks
-from crestcast.sources.storage import is_finished, names_matching, output_folder
+from crestcast.sources.storage import ScratchFolder, is_finished, names_matching, output_folder
 
 Value = TypeVar("Value")
 
@@ -41,6 +41,25 @@ def staged_narrow(rows: DataFrame) -> DataFrame:
     return staged(in_fewer_tasks(rows))
 
 
+class LoopTables:
+    """The narrow tables that a loop stages, so that its scratch space does not grow as it runs."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """``staged_narrow``, for as long as the table is kept."""
+        folder = ScratchFolder(rows.sparkSession)
+        table = staged(in_fewer_tasks(rows), folder.path)
+        self._folders[table] = folder
+        return table
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove every other table that was staged here. None is needed to recover a later one."""
+        for table in self._folders.keys() - set(needed):
+            self._folders.pop(table).remove()
+
+
 def staged_once(
     spark: SparkSession, build: Callable[[], DataFrame], folder: str, version: str
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crestcast.llm.frames import staged, staged_narrow, unwrapped, wrapped
+from crestcast.llm.frames import LoopTables, staged, staged_narrow, unwrapped, wrapped
 from crestcast.llm.quotas import weighted_quotas
 from crestcast.operators.relations import rows_of
 from crestcast.operators.running import before_row
@@ -134,25 +134,28 @@ def _propagate(
     Two neighbours that moved at once would only trade places. So a document follows its smaller
     neighbours in one round and its larger ones in the next.
     """
-    wishes, n_cut = _wishes(placed, edges)
+    tables = LoopTables()
+    wishes, n_cut = _wishes(placed, edges, tables)
     followed, other, n_failed = "smaller", "larger", 0
     while n_cut and n_failed < 2:
+        tables.keep_only(placed, wishes)
         gaining = wishes.select("doc_id", "shard", f"{followed}.*").where(F.col("loss") < 0)
         followed, other, n_failed = other, followed, n_failed + 1
         if gaining.isEmpty():
             continue
-        moves = staged_narrow(_granted(gaining, _room(placed, capacities)))
+        moves = tables.stage(_granted(gaining, _room(placed, capacities)))
         if moves.isEmpty():
             continue
         moved = placed.join(moves, "doc_id", "left")
-        moved = staged_narrow(moved.select("doc_id", F.coalesce("target", "shard").alias("shard")))
-        next_wishes, next_cut = _wishes(moved, edges)
+        moved = tables.stage(moved.select("doc_id", F.coalesce("target", "shard").alias("shard")))
+        next_wishes, next_cut = _wishes(moved, edges, tables)
         if next_cut < n_cut * (1 - least_gain):
             placed, wishes, n_cut, n_failed = moved, next_wishes, next_cut, 0
+    tables.keep_only(placed)
     return placed
 
 
-def _wishes(placed: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
+def _wishes(placed: DataFrame, edges: DataFrame, tables: LoopTables) -> tuple[DataFrame, int]:
     """The documents with a neighbour elsewhere, and the number of cut edges that they see.
 
     ``smaller`` and ``larger`` name the best ``target`` among the shards of such neighbours, with
@@ -178,7 +181,7 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
         return F.struct(F.col(f"{side}.target").alias("target"), loss).alias(side)
 
     torn = tallied.where(F.col("n_cut") > 0)
-    wishes = staged_narrow(torn.select("doc_id", "shard", "n_cut", *map(move, sides)))
+    wishes = tables.stage(torn.select("doc_id", "shard", "n_cut", *map(move, sides)))
     return wishes, wishes.agg(F.sum("n_cut")).first()[0] or 0
 
 
