@@ -34,6 +34,34 @@ SELECT doc_id, kept AS text, coalesce(n_removed_lines, 0) AS n_removed_lines,
 FROM documents LEFT JOIN judged USING (doc_id)
 """
 
+NEAR_DUPLICATE_CLASSES = r"""
+WITH RECURSIVE
+split AS (
+    SELECT doc_id, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+        generate_subscripts(words, 1) AS word_no
+    FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own,
+        lead(word, 3) OVER own, lead(word, 4) OVER own) AS shingle
+    FROM words WINDOW own AS (PARTITION BY doc_id ORDER BY word_no)
+    QUALIFY word_no <= greatest(n_words - 4, 1)),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS MATERIALIZED (
+    SELECT one.doc_id, two.doc_id AS other
+    FROM sized AS one JOIN sized AS two ON one.shingle = two.shingle AND one.doc_id <> two.doc_id
+    GROUP BY one.doc_id, two.doc_id, one.size, two.size
+    HAVING 5 * count(*) >= 4 * (one.size + two.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id),
+classes AS (SELECT doc_id, min(other) AS class_id, count(*) AS class_size FROM reached GROUP BY ALL)
+SELECT doc_id, class_id, count(other) AS n_links, class_size
+FROM classes LEFT JOIN links USING (doc_id) GROUP BY ALL
+"""
+
 _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""

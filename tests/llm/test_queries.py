@@ -101,6 +101,14 @@ def test_near_duplicate_classes(spark, data_dir, docs):
     assert listed(result, "doc_id", "class_id", "class_size", "n_links") == expected
 
 
+def test_the_forest_misses_no_link_of_an_exact_join_on_the_largest_sample(spark):
+    data_dir = sample_dir("sf0.1")
+    texts = pq.read_table(f"{data_dir}/documents.parquet")
+    expected = run_sql(queries_sql.NEAR_DUPLICATE_CLASSES, data_dir, documents=texts)
+    assert any(expected["n_links"].to_pylist())
+    assert_same(queries.near_duplicate_classes(spark, data_dir), expected)
+
+
 def test_repeated_substrings(spark, data_dir, docs):
     cut = brute_force.without_repeated_strings(list(docs.text.items()), 100)
     expected = [(no, len(text.encode()), *counts, sha256(kept)) for no, text, *counts, kept in cut]
