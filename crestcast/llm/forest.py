@@ -80,10 +80,10 @@ class Forest:
         the edge of a batch cannot see both its neighbours and is kept, though it may be alone.
         """
         label_bytes = _SYMBOL_BYTES * self.height
-        tree = F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree")
+        roots = F.array(*(F.lit(no.to_bytes(_SYMBOL_BYTES, "big")) for no in range(self.n_trees)))
+        trees = sets.select("node", "signature", F.posexplode(roots).alias("tree", "root"))
         label = F.substring("signature", F.col("tree") * label_bytes + 1, label_bytes)
-        path = F.concat(F.unhex(F.lpad(F.hex("tree"), 2 * _SYMBOL_BYTES, "0")), label).alias("path")
-        leaves = sets.select("node", "signature", tree).select(path, "node")
+        leaves = trees.select(F.concat("root", label).alias("path"), "node")
 
         def accompanied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):

@@ -1,6 +1,6 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Documents with equal shingle sets become one *node*.
+1. Documents with equal shingle sets become one *node*, which travels as a single number.
 2. An LSH forest (see ``forest``) names the branches that each node shares with others. A
    crowded branch, as a common passage makes, is split without loss by its nodes' rarest shingles.
 3. Nodes gather in *regions* by the largest branch near them, so that near copies travel together.
@@ -13,7 +13,7 @@
 6. The families and the forests of all tiles are merged into classes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -37,8 +37,8 @@ from crestcast.llm.frames import (
 )
 from crestcast.llm.texts import chunk_bounds, run_starts
 from crestcast.operators.running import running_sums
-from crestcast.operators.skew import salted_join
-from crestcast.runtime import broadcast_if_small, in_fewer_tasks, task_count
+from crestcast.operators.skew import join_summary, salted_join
+from crestcast.runtime import broadcast_if_small, in_fewer_tasks, task_count, weighed
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -54,12 +54,15 @@ CROWDED_NODES = 4096
 # Beyond this many blocks, comparing a region with its pivot costs less than verifying its tiles.
 FAMILY_BLOCKS = 4
 
-_NO_FAMILY = 0
+_NO_FAMILY = -1
 _ROUNDING_MARGIN = 1e-9
 _ROWS_SHINGLED_TOGETHER = 128
 
 _with_unique = partial(salted_join, right_is_unique=True)
 
+# Gives the ``text`` of each ``node`` of a table.
+_TextLookup = Callable[[DataFrame], DataFrame]
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -89,7 +92,7 @@ def find_near_duplicates(
     classes = _document_classes(docs, threshold, closeness, shingle_words, target_recall, forest)
     first = F.coalesce("root", "doc_key")
     return unwrapped(
-        wrapped(docs, document_key()).join(classes, "doc_key", "left"),
+        join_summary(wrapped(docs, document_key()), classes, ["doc_key"], "left"),
         class_id=first["doc_id"],
         class_size=F.coalesce("class_size", F.lit(1)),
         n_links=F.coalesce("n_links", F.lit(0)),
@@ -106,7 +109,7 @@ def label_near_duplicates(
 ) -> DataFrame:
     """Add only the ``class_id`` of ``find_near_duplicates``, which spares counting the links."""
     classes = _document_classes(docs, threshold, threshold, shingle_words, target_recall, forest)
-    classed = wrapped(docs, document_key()).join(classes, "doc_key", "left")
+    classed = join_summary(wrapped(docs, document_key()), classes, ["doc_key"], "left")
     return unwrapped(classed, class_id=F.coalesce("root", "doc_key")["doc_id"])
 
 
@@ -119,12 +122,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of ``find_near_duplicates``: its earliest document, once.
 
-    No link is counted here, so no two texts that are linked to the same pivot are compared.
+    No link is counted here, so no two texts that are linked to the same pivot are compared. While
+    the classes are small enough to broadcast, a document that has no copy is not shuffled.
     """
     classes = _document_classes(docs, threshold, threshold, shingle_words, target_recall, forest)
-    later = classes.where(F.col("root") != F.col("doc_key"))
-    once = wrapped(docs, document_key()).dropDuplicates(["doc_key"])
-    return unwrapped(once.join(later, "doc_key", "left").where(F.col("root").isNull()))
+    is_later = (F.col("root") != F.col("doc_key")).alias("is_later")
+    verdicts, fits = weighed(classes.select("doc_key", is_later))
+    rows = wrapped(docs, document_key(), text_or_empty().rlike(r"\S").alias("has_words"))
+    stays = ~F.coalesce("is_later", F.lit(False))
+    if not fits:
+        once = rows.dropDuplicates(["doc_key"])
+        return unwrapped(once.join(verdicts, "doc_key", "left").where(stays))
+    kept = rows.join(F.broadcast(verdicts), "doc_key", "left").where(stays)
+    # A repeated row is linked to its repeats, and so has a verdict, unless it has no words.
+    may_repeat = F.col("is_later").isNotNull() | ~F.col("has_words")
+    once = kept.where(may_repeat).dropDuplicates(["doc_key"])
+    return unwrapped(kept.where(~may_repeat).unionByName(once))
 
 
 def _document_classes(
@@ -135,7 +148,7 @@ def _document_classes(
     target_recall: float,
     forest: Forest,
 ) -> DataFrame:
-    """The ``root``, ``class_size`` and ``n_links`` of each ``doc_key`` that has a word.
+    """The ``root``, ``class_size`` and ``n_links`` of each ``doc_key`` that has a link.
 
     Texts with a similarity of ``closeness`` to the same pivot count as linked to each other.
     """
@@ -145,22 +158,22 @@ def _document_classes(
     sketched = per_text(sketch, "set_hash string, n_shingles long, signature binary")
     members = docs.select(document_key(), sketched.alias("sketch")).select("doc_key", "sketch.*")
     members = staged(members.where(F.col("n_shingles") > 0))
-    sets = staged(
-        members.groupBy("set_hash").agg(
-            F.min("doc_key").alias("node"),
-            F.count("*").alias("n_rows"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("signature").alias("signature"),
-        )
+    sets = members.groupBy("set_hash").agg(
+        F.min("doc_key").alias("doc_key"),
+        F.count("*").alias("n_rows"),
+        F.first("n_shingles").alias("n_shingles"),
+        F.first("signature").alias("signature"),
     )
+    # The numbers are read only from the written table, so a task that runs again changes none.
+    sets = staged(sets.withColumn("node", F.monotonically_increasing_id()))
 
     depth = forest.adapted_depth(sets, threshold, target_recall)
     leaves = staged(forest.branches(sets, depth))
-    texts = docs.select(document_key().alias("node"), text_or_empty().cast("binary").alias("text"))
-    leaves = _split_crowded(leaves, texts, threshold, shingle_words)
-    placed = _with_pivots(_regions(leaves, sets), texts, closeness, shingle_words)
+    texts_of = partial(_texts_of, sets=sets, docs=docs)
+    leaves = _split_crowded(leaves, texts_of, threshold, shingle_words)
+    placed = _with_pivots(_regions(leaves, sets), texts_of, closeness, shingle_words)
     blocks = staged_narrow(_blocks(placed))
-    verified = staged(_verify(_tiles(leaves, blocks), blocks, texts, threshold, shingle_words))
+    verified = staged(_verify(_tiles(leaves, blocks), blocks, texts_of, threshold, shingle_words))
     found = verified.unionByName(_links_in_families(blocks))
 
     results = _with_unique(members, _classes(sets, found), ["set_hash"], "inner")
@@ -173,13 +186,14 @@ def _sketches(texts: list[bytes], shingle_words: int, n_hashes: int) -> tuple[Se
     return [xxhash.xxh3_128_hexdigest(own) for own in sets], [len(own) for own in sets], signatures
 
 
-def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = broadcast_if_small(nodes.select("node"))
-    return texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+def _texts_of(nodes: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    wanted = broadcast_if_small(sets.select("node", "doc_key").join(nodes, "node", "left_semi"))
+    texts = docs.select(document_key(), text_or_empty().cast("binary").alias("text"))
+    return texts.join(wanted, "doc_key").select("node", "text").dropDuplicates(["node"])
 
 
 def _split_crowded(
-    leaves: DataFrame, texts: DataFrame, threshold: float, shingle_words: int
+    leaves: DataFrame, texts_of: _TextLookup, threshold: float, shingle_words: int
 ) -> DataFrame:
     """Replace the crowded branches by one for each of the rarest shingles of their nodes.
 
@@ -194,7 +208,7 @@ def _split_crowded(
     def shingled(some_texts: list[bytes]) -> list[list[np.ndarray]]:
         return [[own.view(np.int64) for own in minhash.shingle_sets(some_texts, shingle_words)]]
 
-    nodes = _texts_of(leaves.join(crowded, "branch", "left_semi").select("node").distinct(), texts)
+    nodes = texts_of(leaves.join(crowded, "branch", "left_semi"))
     nodes = nodes.select("node", per_text(shingled, "shingles array<long>").alias("set"))
     size, shingle = F.size("set.shingles").alias("size"), F.explode("set.shingles").alias("branch")
     held = staged(nodes.select("node", size, shingle))
@@ -227,7 +241,7 @@ def _regions(leaves: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _with_pivots(
-    placed: DataFrame, texts: DataFrame, closeness: float, shingle_words: int
+    placed: DataFrame, texts_of: _TextLookup, closeness: float, shingle_words: int
 ) -> DataFrame:
     """Add the ``pivot`` of a large region to the nodes whose similarity to it is ``closeness``.
 
@@ -239,13 +253,13 @@ def _with_pivots(
     large = regions.where(F.col("size") > FAMILY_BLOCKS)
     pivots = staged_narrow(large.select("region", "central.*"))
     if pivots.isEmpty():
-        return placed.withColumn("pivot", F.lit(None).cast(placed.schema["node"].dataType))
+        return placed.withColumn("pivot", F.lit(None).cast("long"))
 
     sizes = ["n_shingles", "pivot_shingles"]
     sized = _with_unique(placed, pivots.select("region", "pivot_shingles"), ["region"], "inner")
     may_be_close = F.least(*sizes) / F.greatest(*sizes) >= closeness
     candidates = staged_narrow(sized.where(may_be_close).select("node", "region"))
-    candidates = staged(_texts_of(candidates, texts).join(candidates, "node"))
+    candidates = staged(texts_of(candidates).join(candidates, "node"))
     pivots = candidates.join(broadcast_if_small(pivots.select("node")), "node", "left_semi")
     pivots = staged_narrow(pivots.withColumnsRenamed({"node": "pivot", "text": "pivot_text"}))
 
@@ -291,7 +305,7 @@ def _tiles(leaves: DataFrame, blocks: DataFrame) -> DataFrame:
     A block of no family meets itself too. Blocks first meet the families of a branch and only then
     their blocks, so the pairs within a family are never formed.
     """
-    family = F.when(F.col("pivot").isNull(), _NO_FAMILY).otherwise(F.xxhash64("pivot"))
+    family = F.coalesce("pivot", F.lit(_NO_FAMILY))
     present = leaves.join(blocks, "node").select("branch", "block", family.alias("family"))
     present = staged_narrow(present.distinct())
     others, keys = present.toDF("branch", "partner", "other"), ["branch", "other"]
@@ -302,10 +316,10 @@ def _tiles(leaves: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _verify(
-    tiles: DataFrame, blocks: DataFrame, texts: DataFrame, threshold: float, shingle_words: int
+    tiles: DataFrame, blocks: DataFrame, texts_of: _TextLookup, threshold: float, shingle_words: int
 ) -> DataFrame:
     """For each linked ``node`` of each tile, the rows it links to there and its ``root`` there."""
-    sent = _texts_of(blocks, texts).join(blocks.join(tiles, "block"), "node").select(
+    sent = texts_of(blocks).join(blocks.join(tiles, "block"), "node").select(
         F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
         (F.col("block") <= F.col("partner")).alias("is_left"),
         (F.col("block") >= F.col("partner")).alias("is_right"),
@@ -355,13 +369,17 @@ def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
 
 
 def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """The ``root``, ``class_size`` and ``n_links`` of the rows of each ``set_hash``."""
-    roots = connected_components(found.select("node", "root"))
+    """The ``root``, ``class_size`` and ``n_links`` of each ``set_hash`` whose rows have a link."""
     outside = found.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
-    joined = sets.join(roots, "node", "left").join(outside, "node", "left")
-    n_links = (F.col("n_rows") - 1 + F.coalesce("n_outside", F.lit(0))).alias("n_links")
-    classed = staged_narrow(
-        joined.select("set_hash", "n_rows", F.coalesce("root", "node").alias("root"), n_links)
+    n_links = F.col("n_rows") - 1 + F.coalesce("n_outside", F.lit(0))
+    linked = sets.join(outside, "node", "left").where(n_links > 0)
+    linked = linked.join(connected_components(found.select("node", "root")), "node", "left")
+    component = F.coalesce("root", "node").alias("component")
+    linked = staged_narrow(
+        linked.select("set_hash", "doc_key", "n_rows", n_links.alias("n_links"), component)
+    )
+    totals = linked.groupBy("component").agg(
+        F.min("doc_key").alias("root"), F.sum("n_rows").alias("class_size")
     )
-    sizes = classed.groupBy("root").agg(F.sum("n_rows").alias("class_size"))
-    return _with_unique(classed, sizes, ["root"], "inner").drop("salt")
+    classed = _with_unique(linked, totals, ["component"], "inner")
+    return staged_narrow(classed.select("set_hash", "root", "class_size", "n_links"))

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from crestcast import runtime
 from crestcast.llm import minhash, similarity
 from crestcast.llm.components import connected_components
 from crestcast.llm.forest import Forest
@@ -117,12 +118,18 @@ def test_a_loose_family_is_dropped_without_a_tile(spark, tile_counts):
     assert listed(kept, "doc_id") == [(0,), (201,)] and tile_counts == [0]
 
 
-def test_odd_rows(spark):
+@pytest.fixture(params=[runtime.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", request.param)
+
+
+def test_odd_rows(spark, either_join):
     assert_like_brute_force(spark, odd_rows())
 
 
-def test_one_row_of_each_class_stays(spark):
-    docs = with_clashing_columns(documents(spark, odd_rows()[:-1]))
+def test_one_row_of_each_class_stays(spark, either_join):
+    without_words = odd_rows()[2:5]
+    docs = with_clashing_columns(documents(spark, odd_rows()[:-1] + without_words))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [doc_id for (doc_id,) in listed(kept, "doc_id")] == [1, 3, 4, 5, 6, 7, 8, 8, None]
