@@ -8,8 +8,7 @@ So the texts wait in Spark's sorter, which spills, and Python never holds a whol
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -49,6 +48,9 @@ class _Edit(NamedTuple):
     text: str
 
 
+_Report = Callable[[Iterable[_Edit]], Iterator[tuple]]
+
+
 def repair_conversations(turns: DataFrame, page_rows: int = rules.PAGE_ROWS) -> DataFrame:
     """The cheapest edits that give each ``conv_id`` the roles ``(system? (user assistant)+)?``.
 
@@ -69,9 +71,7 @@ def repair_conversations(turns: DataFrame, page_rows: int = rules.PAGE_ROWS) ->
     Memory does not grow with a conversation: beyond ``page_rows`` rows, its backpointers, a byte a
     row, spill to ``spark.checkpoint.dir``. A text of any length passes through whole.
     """
-    scratch = checkpoint_root(turns.sparkSession)
-    repair = partial(_repair, scratch=scratch, page_rows=page_rows, names=_names(_EDITS))
-    edits = _in_two_passes(turns).mapInPandas(repair, _EDITS)
+    edits = _repaired(turns, _numbered, _EDITS, page_rows)
     return _with_types_of(turns, edits, "conv_id", "turn")
 
 
@@ -90,11 +90,10 @@ def audit_conversations(
     follow one another; the total ``cost``; the edits' initials as ``audit``; and
     ``repaired_sha256``, the digest of the repaired ``role:text`` lines. A ``conv_id`` that is
     ``expected`` but has no rows gets zeros, no edits and the digest of the empty string.
+
+    The edits are summed up by the worker that makes them, so no text travels back from Python.
     """
-    edits = repair_conversations(turns, page_rows)
-    edits = edits.withColumns({name: F.col(name).cast("string") for name in ("conv_id", "turn")})
-    audits = edits.mapInPandas(partial(_audit, names=_names(_AUDITS)), _AUDITS)
-    audits = _with_types_of(turns, audits, "conv_id")
+    audits = _with_types_of(turns, _repaired(turns, _summed_up, _AUDITS, page_rows), "conv_id")
     if expected is not None:
         ids = expected.select(F.col("conv_id").alias("expected_id")).distinct()
         audits = audits.join(ids, F.col("conv_id").eqNullSafe(F.col("expected_id")), "full")
@@ -130,21 +129,22 @@ def _in_two_passes(turns: DataFrame) -> DataFrame:
     )
 
 
-def _repair(
-    batches: Iterator[pd.DataFrame], scratch: str, page_rows: int, names: Sequence[str]
-) -> Iterator[pd.DataFrame]:
-    search = rules.Search(scratch, page_rows)
+def _repaired(turns: DataFrame, report: _Report, schema: str, page_rows: int) -> DataFrame:
+    """The rows of ``schema`` that ``report`` makes of each conversation's edits, after its id."""
+    scratch, names = checkpoint_root(turns.sparkSession), StructType.fromDDL(schema).names
 
-    def edits() -> Iterator[tuple]:
+    def reported(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        search = rules.Search(scratch, page_rows)
         for conv_id, rows in _conversations(batches):
             passes = (own for _, own in groupby(rows, attrgetter("pass_no")))
             with PageStack(scratch) as route:
                 search.trace(((row.initial, row.fault) for row in next(passes)), route)
                 states = (state for page in route.drain() for state in page)
-                for position, edit in enumerate(_edits_along(states, next(passes), search)):
-                    yield conv_id, position, *edit
+                for fields in report(_edits_along(states, next(passes), search)):
+                    yield conv_id, *fields
 
-    return _in_batches(edits(), names)
+    ordered = _in_two_passes(turns)
+    return ordered.mapInPandas(lambda batches: _in_batches(reported(batches), names), schema)
 
 
 def _edits_along(states: Iterable[int], rows: Iterable, search: rules.Search) -> Iterator[_Edit]:
@@ -168,12 +168,11 @@ def _insertion(state: int) -> _Edit:
     return _Edit(rules.INSERT, cost, None, None, None, rules.DUE_ROLE[state], "")
 
 
-def _audit(batches: Iterator[pd.DataFrame], names: Sequence[str]) -> Iterator[pd.DataFrame]:
-    audits = ((conv_id, *_summed_up(edits)) for conv_id, edits in _conversations(batches))
-    return _in_batches(audits, names)
+def _numbered(edits: Iterable[_Edit]) -> Iterator[tuple]:
+    return ((position, *edit) for position, edit in enumerate(edits))
 
 
-def _summed_up(edits: Iterable) -> tuple:
+def _summed_up(edits: Iterable[_Edit]) -> Iterator[tuple]:
     counts, initials, digest = Counter(), bytearray(), hashlib.sha256()
     last_turn, last_initial, separator = None, None, ""
     for row in edits:
@@ -193,7 +192,7 @@ def _summed_up(edits: Iterable) -> tuple:
                 counts["gaps"] += max(int(row.turn) - last_turn - 1, 0)
             last_turn = int(row.turn)
     totals = (min(counts[name], _LARGEST_LONG) for name in _COUNTS)
-    return *totals, digest.hexdigest(), initials.decode()
+    yield *totals, digest.hexdigest(), initials.decode()
 
 
 def _conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str | None, Iterator]]:
@@ -215,10 +214,6 @@ def _in_batches(rows: Iterable[tuple], names: Sequence[str]) -> Iterator[pd.Data
         yield pd.DataFrame(held, columns=names)
 
 
-def _names(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).names
-
-
 def _with_types_of(turns: DataFrame, rows: DataFrame, *names: str) -> DataFrame:
     types = (field.dataType for field in turns.select(*names).schema)
     return rows.withColumns({name: F.col(name).cast(kind) for name, kind in zip(names, types)})

@@ -79,6 +79,11 @@ def test_the_edits_and_the_repaired_rows(spark):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(edits), re.MULTILINE)) == 1
 
 
+def test_an_audit_takes_one_shuffle_and_one_python_stage(spark):
+    plan = plan_of(audit_conversations(table(spark, {1: [(0, "user", "Hi.")]})))
+    assert re.findall(r"(?m)^\(\d+\) (Exchange|MapInPandas)", plan) == ["Exchange", "MapInPandas"]
+
+
 def test_a_giant_conversation_and_a_very_long_text(spark):
     n_rows, long = 120_000, "word " * 2_000_000 + "end."
     role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
