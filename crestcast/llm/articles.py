@@ -43,7 +43,12 @@ _FURNITURE_WORDS = _ADVERT_WORDS.union(
     "social subscribe toolbar topbar trending widget widgets".split()
 )
 _CONTENT_WORDS = frozenset("article blog body content entry main post prose story text".split())
-_QUALIFIERS = frozenset("category has is layout no tag with without".split())
+_QUALIFIERS = frozenset(
+    "category closed disabled enabled has is layout no open tag with without".split()
+)
+
+# Templates also give these names to the frame that holds the article next to a side column.
+_COLUMN_WORDS = frozenset("rail side sidebar widget widgets".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_PART = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+")
@@ -134,7 +139,10 @@ def _is_unread(element: Element) -> bool:
 
 
 def _wrappers(elements: Sequence[Element], labels: Sequence[set[str]]) -> set[int]:
-    """The elements that enclose what the page calls its main part, whatever their own names say."""
+    """The elements that enclose what the page calls its main part, whatever their own names say.
+
+    So does a column that holds both the headline and a container that is named as content.
+    """
     around_main, around_headline, around_content = set(), set(), set()
     for number in range(len(elements) - 1, ROOT, -1):
         element = elements[number]
@@ -148,17 +156,23 @@ def _wrappers(elements: Sequence[Element], labels: Sequence[set[str]]) -> set[in
         is_content = element.tag in CONTAINERS and _names_content(labels[number])
         if is_content or element.tag == "article" or number in around_content:
             around_content.add(element.parent)
-    return around_main
+    around_both = around_headline & around_content
+    frames = {no for no in around_both if _marks(elements[no], labels[no]) <= _COLUMN_WORDS}
+    return around_main | frames
+
+
+def _marks(element: Element, labels: set[str]) -> set[str]:
+    """The words, tag and role that declare an element to be furniture."""
+    named = labels & (_FURNITURE_WORDS if element.tag in BLOCKS else _ADVERT_WORDS)
+    role = element.attributes.get("role")
+    return named | ({element.tag} & _FURNITURE_TAGS) | ({role} & _FURNITURE_ROLES)
 
 
 def _readings(elements: Sequence[Element], labels: Sequence[set[str]]) -> list[_Reading]:
     """Nothing in furniture is read, but for the headings in an article's own header."""
     wrappers, readings, is_in_article = _wrappers(elements, labels), [_Reading.ALL], [False]
     for number, element in enumerate(elements[1:], 1):
-        marks = labels[number] & (_FURNITURE_WORDS if element.tag in BLOCKS else _ADVERT_WORDS)
-        marks |= {element.tag} & _FURNITURE_TAGS
-        marks |= {element.attributes.get("role")} & _FURNITURE_ROLES
-        reading = readings[element.parent]
+        marks, reading = _marks(element, labels[number]), readings[element.parent]
         if _is_unread(element):
             reading = _Reading.NOTHING
         elif marks and number not in wrappers and reading is not _Reading.NOTHING:
@@ -198,7 +212,7 @@ class _ScoredTree:
 
     def __init__(self, page: Page, labels: Sequence[set[str]], paragraphs: Sequence[_Paragraph]):
         self.elements = elements = page.elements
-        self.labels, self.paragraphs = labels, paragraphs
+        self.labels, self.paragraphs, self.title = labels, paragraphs, page.title
         totals = [[0] * len(elements) for _ in range(4)]
         self.chars, self.link_chars, self.n_links, self.n_paragraphs = totals
         self.first = [len(paragraphs)] * len(elements)
@@ -215,7 +229,7 @@ class _ScoredTree:
         self.filled = [number for number in range(1, len(elements)) if self.chars[number]]
         self.in_thread = self._threads()
         self.points, self.own_points = self._passed_points()
-        self.scores = self._scores(page.title)
+        self.scores = self._scores()
 
     def article(self) -> list[str]:
         """The paragraphs of the best container and its siblings, without the menus among them."""
@@ -233,6 +247,9 @@ class _ScoredTree:
     def _link_density(self, number: int) -> float:
         return self.link_chars[number] / self.chars[number]
 
+    def _is_title(self, text: str) -> bool:
+        return 2 * len(text) > len(self.title) and text in self.title
+
     def _kind(self, number: int) -> tuple[int, str, str]:
         element = self.elements[number]
         return element.parent, element.tag, element.attributes.get("class", "")
@@ -274,13 +291,13 @@ class _ScoredTree:
                 container = elements[elements[container].parent].container
         return points, own_points
 
-    def _scores(self, title: str) -> dict[int, float]:
+    def _scores(self) -> dict[int, float]:
         elements, labels, headed, titled = self.elements, self.labels, set(), set()
         for block, text, *_ in self.paragraphs:
             container = elements[block].container
             if elements[block].tag == "h1" and self.own_points[container]:
                 headed.add(container)
-                if 2 * len(text) > len(title) and text in title:
+                if self._is_title(text):
                     titled.add(container)
 
         in_article, in_content = set(), set()
@@ -317,7 +334,16 @@ class _ScoredTree:
         siblings = [number for number in self.filled if self.elements[number].parent == parent]
         kept = [number for number in siblings if self._continues(best, number, least_points)]
         end = max([best, *kept])
-        return kept + [no for no in siblings if no < end and self.elements[no].tag in HEADINGS]
+        kept += [no for no in siblings if no < end and self.elements[no].tag in HEADINGS]
+        return kept + self._boxed_headline(siblings, min([best, *kept]))
+
+    def _boxed_headline(self, siblings: Sequence[int], start: int) -> list[int]:
+        """The box just before a text without a heading, if all it holds is the page's title."""
+        box = max((number for number in siblings if number < start), default=start)
+        own, boxed = (self.paragraphs[self.first[number]] for number in (start, box))
+        is_headline = self.elements[boxed.block].tag == "h1" and self._is_title(boxed.text)
+        is_wanted = self.elements[own.block].tag not in HEADINGS
+        return [box] if is_wanted and is_headline and self.n_paragraphs[box] == 1 else []
 
     def _continues(self, best: int, number: int, least_points: float) -> bool:
         if self._link_density(number) > _PROSE_LINK_DENSITY or number in self.in_thread:

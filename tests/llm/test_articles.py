@@ -64,6 +64,14 @@ LAYOUTS = {
     "one form": (
         f"<form><div class=menu>{links(8)}</div><div id=content>{{headline}}{{body}}</div></form>"
     ),
+    "framed": (
+        f"<div class=sidebar-right><div class=widget><div class=post>{{headline}}{{body}}</div>"
+        f"</div><div class=sidebar><div class=content><p>{NOISE}<p>{NOISE}</div></div></div>"
+    ),
+    "with states": (
+        f"<div class=menu-closed><div class='menu open'>{NOISE}</div>"
+        f"<div class='post comments-open'>{{headline}}{{body}}</div></div>"
+    ),
     "unclosed": f"<nav>{links(9)}<div class=ad>{NOISE}</div><article>{{headline}}{{body}}",
 }
 
@@ -96,6 +104,23 @@ def test_a_short_article_under_the_page_title_beats_long_unsigned_comments():
     assert text_of(page) == "A long headline Brief."
 
 
+@pytest.mark.parametrize(
+    "boxed, own, headings",
+    [
+        ("A long headline", "", ["A long headline"]),
+        ("Site", "", []),
+        ("A long headline", "<h1>Its own</h1>", ["Its own"]),
+    ],
+)
+def test_a_headline_in_a_box_of_its_own_stays_if_it_is_the_title(boxed, own, headings):
+    body = [sentences(n, 60) for n in range(3)]
+    page = (
+        f"<title>A long headline | Site</title><div class=k1><div class=k2><h1>{boxed}</h1></div>"
+        f"<div class=k3>{own}{within('p', body)}</div></div>"
+    )
+    assert article_paragraphs(page) == [*headings, *body]
+
+
 def test_links_discount_a_container_and_commas_raise_it():
     linked = within("p", [f"<a href=x>{sentences(n, 90)}</a> more" for n in range(4)])
     assert text_of(f"<div class=a>{linked}</div><div class=b><p>{NOISE}</div>") == NOISE
