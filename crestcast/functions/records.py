@@ -5,6 +5,7 @@ say why a line is malformed, so trace lines are read with string functions inste
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,18 +29,31 @@ def fits_schema(line: Column, schema: StructType) -> Column:
 
 def split_fields(line: Column) -> Column:
     """A record's fields as they were written, quotes and trailing empty ones included."""
+    return _split(line, lambda fields: fields)
+
+
+def unquoted_fields(line: Column) -> Column:
+    """``split_fields`` without their quotes.
+
+    Quotes come off here, and only in the records that have any. Repeated for each column of a wide
+    trace, this step would make Spark generate a method too long for the JVM ever to compile.
+    """
+    return _split(line, lambda fields: F.transform(fields, _unquoted))
+
+
+def _split(line: Column, if_quoted: Callable[[Column], Column]) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
+    return F.when(line.contains('"'), if_quoted(with_quotes)).otherwise(F.split(line, ",", -1))
 
 
-def field_text(field: Column) -> Column:
-    """One of ``split_fields`` without its quotes, or null where it spells a missing value."""
+def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(is_quoted, _unless_missing(inside)).otherwise(_unless_missing(field))
+    return F.when(is_quoted, inside).otherwise(field)
 
 
-def _unless_missing(text: Column) -> Column:
+def unless_missing(text: Column) -> Column:
+    """One of ``unquoted_fields``, or null where it spells a missing value."""
     return F.when(F.find_in_set(text, F.lit(",".join(MISSING_TOKENS))) == 0, text)
 
 

@@ -1,11 +1,17 @@
 """Traces as a cluster exports them: headerless CSV, one kind of record per file."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestcast.functions.records import field_text, fits_schema, is_bad_number, split_fields
+from crestcast.functions.records import (
+    fits_schema,
+    is_bad_number,
+    split_fields,
+    unless_missing,
+    unquoted_fields,
+)
 from crestcast.runtime import run_together
 from crestcast.schemas import NUMBER, TRACES
 from crestcast.sources import storage
@@ -98,18 +104,18 @@ def _fits(kind: str) -> Column:
     return fits_schema(F.col("line_text"), TRACES[kind])
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame, split: Callable[[Column], Column] = split_fields) -> DataFrame:
     # Behind a generator the line is split once; a plain column would be inlined into every filter.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    return lines.withColumn("fields", F.explode(F.array(split(F.col("line_text")))))
 
 
 def _typed(records: DataFrame, kind: str) -> DataFrame:
     extra = [name for name in records.columns if name not in ("file_kind", "line_text")]
     typed = [
-        field_text(F.get("fields", at)).try_cast(column.dataType).alias(column.name)
+        unless_missing(F.get("fields", at)).try_cast(column.dataType).alias(column.name)
         for at, column in enumerate(TRACES[kind])
     ]
-    return _with_fields(records).select(*extra, *typed)
+    return _with_fields(records, unquoted_fields).select(*extra, *typed)
 
 
 def _first_bad_number(kind: str) -> Column:
