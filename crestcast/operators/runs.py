@@ -16,6 +16,7 @@ from crestcast.functions.units import pool_name
 from crestcast.operators.skew import (
     Bucketed,
     KeptSample,
+    KeyCensus,
     all_rows,
     bucketed_join,
     salted_join,
@@ -32,7 +33,8 @@ Trace = DataFrame | Bucketed
 # A sample of each trace of a join, in the order of the traces.
 Samples = Sequence[KeptSample]
 
-_WORKER_AND_TASK = ["worker_name", *TASK_KEY]
+_WORKER_AND_TASK = (["worker_name"], TASK_KEY)
+_JOB_KEY = ["job_name"]
 
 
 class TraceSamples(NamedTuple):
@@ -46,11 +48,12 @@ class TraceSamples(NamedTuple):
     @classmethod
     def of(cls, instances: Trace, sensors: Trace, tasks: Trace, jobs: Trace) -> "TraceSamples":
         """Prepare the samples. None is drawn until it is needed."""
+        sample = KeyCensus().sample
         return cls(
-            KeptSample(all_rows(instances), [*_WORKER_AND_TASK, "start_time", "end_time"]),
-            KeptSample(all_rows(sensors), _WORKER_AND_TASK),
-            KeptSample(all_rows(tasks), [*TASK_KEY, "start_time", "plan_gpu", "gpu_type"]),
-            KeptSample(all_rows(jobs), ["job_name", "start_time"]),
+            sample(all_rows(instances), _WORKER_AND_TASK, "start_time", "end_time"),
+            sample(all_rows(sensors), _WORKER_AND_TASK),
+            sample(all_rows(tasks), [TASK_KEY, _JOB_KEY], "start_time", "plan_gpu", "gpu_type"),
+            sample(all_rows(jobs), [_JOB_KEY], "start_time"),
         )
 
     def n_bytes(self) -> int:
@@ -119,8 +122,9 @@ def gpu_runs(
     measures = measures or (["gpu_wrk_util"] if fold_copies else MEASURES)
     plans = all_rows(tasks).select(*TASK_KEY, "plan_gpu", "gpu_type", *task_columns)
     if samples is None:
-        samples = [KeptSample(all_rows(trace), _WORKER_AND_TASK) for trace in (instances, sensors)]
-        samples.append(KeptSample(plans, TASK_KEY))
+        sample = KeyCensus().sample
+        samples = [sample(all_rows(trace), _WORKER_AND_TASK) for trace in (instances, sensors)]
+        samples.append(sample(plans, [TASK_KEY]))
     *sources, of_tasks = samples
     measured = instance_usage(instances, sensors, fold_copies, sources, measures)
     planned = instance_plans(

@@ -6,18 +6,19 @@ it judges partitions by their compressed size, in which repeated rows barely sho
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 from itertools import chain
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crestcast.runtime import (
     estimated_bytes,
     in_fewer_tasks,
-    materialize,
+    materialize_and_measure,
     run_together,
     task_count,
     weighed,
@@ -45,20 +46,64 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], fraction: float = SAMPLED
     return crowded.select(*keys).collect()
 
 
+class KeyCensus:
+    """The ``crowded_keys`` for all joins of a job, from one sample of each table.
+
+    Nothing runs until a join asks, so a job that broadcasts every join pays nothing. The samples
+    are then drawn side by side, and a single aggregation counts all their keys.
+    """
+
+    def __init__(self):
+        self._questions: list[tuple[KeptSample, tuple[str, ...]]] = []
+        self._answers, self._counting = None, Lock()
+
+    def sample(self, rows: DataFrame, keys: Sequence[Sequence[str]], *extra: str) -> "KeptSample":
+        """Enter a table that will be joined by each of ``keys``, before any join has asked."""
+        sample = KeptSample(rows, list(dict.fromkeys(chain(*keys, extra))), self)
+        self._questions += [(sample, tuple(key)) for key in keys]
+        return sample
+
+    def crowded_keys(self, sample: "KeptSample", key: Sequence[str]) -> list[Row]:
+        """The crowded values of one of the keys that ``sample`` was entered with."""
+        with self._counting:
+            if self._answers is None:
+                self._answers = self._count(sample.source.sparkSession)
+        number = self._questions.index((sample, tuple(key)))
+        answers = (answer for answer in self._answers if answer.question == number)
+        return [Row(**{name: answer[name] for name in key}) for answer in answers]
+
+    def _count(self, spark: SparkSession) -> list[Row]:
+        def keys_of(number: int) -> DataFrame:
+            sample, key = self._questions[number]
+            half_a_task = F.lit(max(sample.n_rows / task_count(spark) / 2, 1.0)).alias("limit")
+            return sample.rows.select(F.lit(number).alias("question"), half_a_task, *key)
+
+        parts = run_together(spark, keys_of, range(len(self._questions)))
+        keys = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        counts = in_fewer_tasks(keys.groupBy(*keys.columns).agg(F.count("*").alias("n_sampled")))
+        return counts.where(F.col("n_sampled") > F.col("limit")).collect()
+
+
 class KeptSample:
     """A sample of some columns that is drawn when first needed, so several joins share one scan."""
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self.source, self._columns = rows, columns
+    def __init__(self, rows: DataFrame, columns: Sequence[str], census: KeyCensus):
+        self.source, self._columns, self._census = rows, columns, census
         self._kept, self._drawing = None, Lock()
 
     @property
     def rows(self) -> DataFrame:
         """The sampled rows."""
-        with self._drawing:
-            if self._kept is None:
-                self._kept = materialize(self._sampled(SAMPLED_ROWS))
-            return self._kept
+        return self._drawn()[0]
+
+    @property
+    def n_rows(self) -> int:
+        """How many rows were sampled."""
+        return self._drawn()[1]["n_rows"]
+
+    def crowded_keys(self, keys: Sequence[str]) -> list[Row]:
+        """The source's crowded keys, as its census found them."""
+        return self._census.crowded_keys(self, keys)
 
     def thinned(self, fraction: float) -> DataFrame:
         """That fraction of the source. A large source, of which little is asked, is not reread."""
@@ -66,6 +111,13 @@ class KeptSample:
             return self.rows.sample(fraction / SAMPLED_ROWS, seed=1)
         return self._sampled(fraction)
 
+    def _drawn(self) -> tuple[DataFrame, dict]:
+        with self._drawing:
+            if self._kept is None:
+                sampled = self._sampled(SAMPLED_ROWS)
+                self._kept = materialize_and_measure(sampled, n_rows=F.count("*"))
+            return self._kept
+
     def _sampled(self, fraction: float) -> DataFrame:
         return self.source.select(*self._columns).sample(fraction, seed=0)
 
@@ -139,7 +191,7 @@ def salted_join(
 
     def crowded(source: DataFrame | KeptSample) -> list[Row]:
         is_kept = isinstance(source, KeptSample)
-        return crowded_keys(source.rows, keys, 1.0) if is_kept else crowded_keys(source, keys)
+        return source.crowded_keys(keys) if is_kept else crowded_keys(source, keys)
 
     of_left = of_right = []
     is_broadcast = is_small(right.withColumn(COPIES, copies_of(right)) if fold_copies else right)

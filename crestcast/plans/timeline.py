@@ -1,5 +1,7 @@
 """The traced cluster's history: its runs, queue stays, events and half-hourly series."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.functions.clock import BUCKET_SECONDS, DAY_SECONDS, HOUR_SECONDS
@@ -27,17 +29,14 @@ def events_of(traces: Tables, fold_copies: bool = False, sliced: bool = False) -
     """``events.event_timeline`` of a set of traces, ``sliced`` for a sweep or not."""
     instances, sensors, tasks, jobs = _join_sides(traces, *_RUN_KINDS, "jobs")
     samples = runs.TraceSamples.of(instances, sensors, tasks, jobs)
-
-    def joined() -> DataFrame:
-        return events.event_timeline(
-            runs.gpu_runs(instances, sensors, tasks, fold_copies=fold_copies, samples=samples[:3]),
-            runs.queue_spans(tasks, jobs, fold_copies, samples[2:]),
-        )
-
+    joins = [
+        partial(runs.gpu_runs, instances, sensors, tasks, (), fold_copies, samples[:3]),
+        partial(runs.queue_spans, tasks, jobs, fold_copies, samples[2:]),
+    ]
     if not sliced:
-        return joined()
-    timeline, slicer = side_by_side(traces.spark, joined, lambda: events.slicer_from_scans(samples))
-    return slicer(timeline)
+        return events.event_timeline(*side_by_side(traces.spark, *joins))
+    *joined, slicer = side_by_side(traces.spark, *joins, partial(events.slicer_from_scans, samples))
+    return slicer(events.event_timeline(*joined))
 
 
 def stats_of(traces: Tables) -> DataFrame:

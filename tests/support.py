@@ -93,7 +93,10 @@ def planned_as_if_crowded(spark: SparkSession) -> Iterator[None]:
         return repeats.select(keys).take(12)
 
     whole_tables = patch.multiple(skew, crowded_keys=most_repeated_keys, SAMPLED_ROWS=1.0)
-    with planned_as_if_large(spark), whole_tables:
+    kept_samples = patch.object(
+        skew.KeptSample, "crowded_keys", lambda sample, keys: most_repeated_keys(sample.rows, keys)
+    )
+    with planned_as_if_large(spark), whole_tables, kept_samples:
         yield
 
 

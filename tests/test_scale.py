@@ -161,7 +161,8 @@ def any_join_plan(request, monkeypatch):
     if request.param != "broadcast":
         request.getfixturevalue("as_if_large")
     if request.param == "overlooked":
-        monkeypatch.setattr(skew, "crowded_keys", lambda *arguments: [])
+        for finder in (skew, skew.KeptSample):
+            monkeypatch.setattr(finder, "crowded_keys", lambda *arguments: [])
 
 
 def test_run_quantiles_weigh_billions_of_pairs_without_making_them(spark, any_join_plan, tmp_path):

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from crestcast.operators import events, slicing
+from crestcast.operators import events, skew, slicing
 from crestcast.operators.slicing import SLICE, Slicing, ascending
 from crestcast.plans import feature_build, timeline
 from crestcast.plans.timeline_sql import BUCKET_STATS
@@ -104,14 +104,37 @@ def test_crowded_events_are_spread_over_slices(
     assert largest_share(sliced, SLICE) < 1.6 / 32
 
 
-def test_the_feature_build_takes_few_jobs_and_none_for_its_trims(spark):
-    def n_jobs_so_far():
-        return spark._jsc.sc().dagScheduler().numTotalJobs()
+def n_jobs_so_far(spark):
+    return spark._jsc.sc().dagScheduler().numTotalJobs()
+
 
-    before = n_jobs_so_far()
+def test_the_feature_build_takes_few_jobs_and_none_for_its_trims(spark):
+    before = n_jobs_so_far(spark)
     with executed_plans(spark) as plans:
         built = feature_build.feature_table(spark, sample_dir("sf0.01"))
         built.write.format("noop").mode("append").save()
     # The capacity, the sample, the sweep, the write and the read.
     assert len(plans) == 5
-    assert n_jobs_so_far() - before <= 15
+    assert n_jobs_so_far(spark) - before <= 15
+
+
+def test_the_feature_build_takes_few_jobs_with_shuffled_joins_too(spark, as_if_large):
+    before = n_jobs_so_far(spark)
+    built = feature_build.feature_table(spark, sample_dir("sf0.01"))
+    built.write.format("noop").mode("append").save()
+    assert n_jobs_so_far(spark) - before < 24
+
+
+def test_one_aggregation_finds_the_crowded_keys_of_all_joins(spark, twelve_tasks):
+    third = spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS a", "id % 2 AS b")
+    small = spark.range(9_000).selectExpr("if(id % 2 = 0, -1, id) AS a")
+    census, before = skew.KeyCensus(), n_jobs_so_far(spark)
+    of_third = census.sample(third, [["a"], ["a", "b"]])
+    of_small, of_empty = (census.sample(rows, [["a"]]) for rows in (small, small.limit(0)))
+    assert n_jobs_so_far(spark) == before
+    assert of_small.crowded_keys(["a"]) == [(-1,)] and of_empty.crowded_keys(["a"]) == []
+    assert of_third.crowded_keys(["a"]) == [(None,)]
+    pairs = of_third.crowded_keys(["a", "b"])
+    # A job for each sample, and two for the aggregation.
+    assert n_jobs_so_far(spark) - before <= 5
+    assert set(pairs) == set(skew.crowded_keys(third, ["a", "b"])) == {(None, 0), (None, 1)}
