@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from crestcast import runtime
 from crestcast.llm import minhash, similarity
@@ -74,6 +75,28 @@ def test_families_chains_and_boilerplate_over_many_tiles(spark, as_if_large, mon
     assert max(size for _, size in sizes) == 25
 
 
+def test_16_000_loose_near_copies_overfill_no_block_and_lose_no_link(spark):
+    n_texts, n_words = 16_000, 100
+    is_edited = np.random.default_rng(0).random((n_texts, n_words)).argsort() < 2
+    rows = [
+        (no, " ".join(f"edit{no}x{at}" if own else f"w{at}" for at, own in enumerate(edits)))
+        for no, edits in enumerate(is_edited.tolist())
+    ]
+    # No two texts have an edited word in common, so they share just the shingles intact in both.
+    is_intact = (~sliding_window_view(is_edited, 5, axis=1).any(axis=2)).astype(float)
+    expected = []
+    for some in np.array_split(np.arange(n_texts), 100):
+        shared = is_intact[some] @ is_intact.T
+        shared[np.arange(len(some)), some] = 0
+        expected.extend((shared / (2 * is_intact.shape[1] - shared) >= 0.8).sum(axis=1))
+
+    with patch.object(similarity, "_verify", wraps=similarity._verify) as verify:
+        found = listed(find_near_duplicates(documents(spark, rows)), "doc_id", "n_links")
+    sizes = verify.call_args.args[1].groupBy("block").count().collect()
+    assert max(size for _, size in sizes) == similarity.BLOCK_NODES
+    np.testing.assert_array_equal([n_links for _, n_links in found], expected)
+
+
 def test_documents_that_share_only_a_common_passage_are_not_compared(spark, monkeypatch):
     notice, verify, n_verified = prose("notice", 70), similarity._verify, []
 
