@@ -2,6 +2,7 @@
 
 The rows stay spread over the cluster. In each pass, tasks count their own rows per tree node, the
 counts of a node are added up by one task, and only the chosen split or leaf value is collected.
+A task sends as many counts for few rows as for many, so the passes run in few, large tasks.
 
 A tree needs one pass per level and one for its leaves. To make that a single pass per tree, the
 trees are staggered: a pass picks the root of the newest tree, the second level of the tree before
@@ -11,7 +12,9 @@ loss still never rises. Every row takes part in every pass.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Collection, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +30,7 @@ from crestcast.models.boosted import Boosting, Ensemble
 from crestcast.models.groups import by_group, matrix
 from crestcast.operators.features import FEATURES, LABEL
 from crestcast.operators.quantiles import band_totals, values_at_ranks
-from crestcast.runtime import materialize, task_count
+from crestcast.runtime import configured, materialize
 from crestcast.schemas import INT, NUMBER, TEXT, schema_of
 
 # The rates of the trees that grow at the same time add up to no more than this. Beyond it their
@@ -38,6 +41,20 @@ _TREES_PER_CHECKPOINT = 10
 
 # Starting a task costs more than counting fewer rows. The number of tasks changes no model.
 _FEWEST_ROWS_PER_TASK = 10_000
+_MOST_ROWS_PER_TASK = 4_000_000
+
+# For this many tasks that count rows, one adds up their counts.
+_TALLIES_PER_TASK = 16
+
+# Every block fills a whole set of counts, which many rows have to make up for.
+_ROWS_PER_BLOCK = 50_000
+_STORED_BIN_TYPE = np.min_scalar_type(trees.BINS - 1)
+
+# Levels are counted together as long as their nodes have no more combinations than this.
+_MOST_NODE_COMBINATIONS = 64
+
+# Blocks stream to Python one or two at a time, instead of being copied into one large batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 # Residuals are counted in 32 signed steps per doubling, from 2**-32 to 2**32.
 _STEPS_PER_OCTAVE = 32
@@ -69,7 +86,9 @@ def fit(
     """
     rows = train.select(F.col(key).alias("group"), *features, label)
     if ensembles := _start_ensembles(rows, settings, features, label):
-        _boost(_pack(rows, ensembles, features, label), ensembles, settings)
+        n_tasks = _tasks_per_pass(rows.count(), train.sparkSession.sparkContext.defaultParallelism)
+        with configured(train.sparkSession, _SMALL_BATCHES):
+            _boost(_pack(rows, ensembles, features, label, n_tasks), ensembles, settings, n_tasks)
     schema = StructType([train.schema[key], *boosted.MODEL_SCHEMA])
     models = [{key: group, **ensemble.as_model()} for group, ensemble in ensembles.items()]
     table = pa.Table.from_pylist(models, to_arrow_schema(schema))
@@ -96,6 +115,10 @@ def _batch(schema: StructType, *rows: tuple) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(records, to_arrow_schema(schema))
 
 
+def _block(group: str, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
+    return _batch(_BLOCK, (group, bins.astype(_STORED_BIN_TYPE).tobytes(), residuals.tobytes()))
+
+
 def _start_ensembles(
     rows: DataFrame, settings: Boosting, features: Sequence[str], label: str
 ) -> dict[str, Ensemble]:
@@ -120,20 +143,40 @@ def _start_ensembles(
     return {row.group: Ensemble(row.base, starts[row.group], settings) for row in bases.collect()}
 
 
+def _tasks_per_pass(n_rows: int, n_cores: int) -> int:
+    """One task per core, or as few whole waves of them as keep each task's rows bounded."""
+    n_waves = math.ceil(n_rows / (n_cores * _MOST_ROWS_PER_TASK))
+    return min(n_waves * n_cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
+    """Each group's rows, gathered from successive batches until they fill a block."""
+    waiting = {}
+    for group, part in by_group(batches, "group"):
+        waiting.setdefault(group, []).append(part)
+        if sum(map(len, waiting[group])) >= _ROWS_PER_BLOCK:
+            yield group, pa.Table.from_batches(waiting.pop(group))
+    for group, parts in waiting.items():
+        yield group, pa.Table.from_batches(parts)
+
+
 def _pack(
-    rows: DataFrame, ensembles: dict[str, Ensemble], features: Sequence[str], label: str
+    rows: DataFrame,
+    ensembles: dict[str, Ensemble],
+    features: Sequence[str],
+    label: str,
+    n_tasks: int,
 ) -> DataFrame:
     """Pack the rows into blocks of bins and residuals, which Python reads without conversion."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, part in by_group(batches, "group"):
+        for group, part in _in_blocks(batches):
             bins = trees.to_bins(matrix(part, features), ensembles[group].edges)
             residuals = np.asarray(part[label], dtype=float) - ensembles[group].base
-            yield _batch(_BLOCK, (group, bins.tobytes(), residuals.tobytes()))
+            yield _block(group, bins, residuals)
 
     # Ranges balance the tasks and give most of them a single group, so fewer counts are shuffled.
     scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
-    n_tasks = min(task_count(rows.sparkSession), math.ceil(rows.count() / _FEWEST_ROWS_PER_TASK))
     balanced = rows.withColumn("scatter", scatter).repartitionByRange(n_tasks, "group", "scatter")
     return balanced.mapInArrow(pack, _BLOCK)
 
@@ -150,7 +193,9 @@ def passes(settings: Boosting) -> list[dict[int, int]]:
     return schedule
 
 
-def _boost(blocks: DataFrame, ensembles: dict[str, Ensemble], settings: Boosting) -> None:
+def _boost(
+    blocks: DataFrame, ensembles: dict[str, Ensemble], settings: Boosting, n_tasks: int
+) -> None:
     blocks, unapplied = materialize(blocks).persist(StorageLevel.MEMORY_AND_DISK), range(0)
     try:
         for growing in passes(settings):
@@ -160,7 +205,7 @@ def _boost(blocks: DataFrame, ensembles: dict[str, Ensemble], settings: Boosting
                 blocks = advanced.persist(StorageLevel.MEMORY_AND_DISK)
                 unapplied = range(unapplied.stop, unapplied.stop)
             tallies = _tally(blocks, _needed(ensembles, unapplied, growing), settings.max_depth)
-            for choice in _choose(tallies, settings).collect():
+            for choice in _choose(tallies, settings, n_tasks).collect():
                 _record(ensembles[choice.group], growing, choice)
             if settings.max_depth in growing:
                 unapplied = range(unapplied.start, growing[settings.max_depth] + 1)
@@ -185,7 +230,7 @@ def _needed(
     return {
         group: _Trees(
             tuple(part[unapplied] for part in (own.feature, own.cut, own.leaves)),
-            {level: (own.feature[[tree]], own.cut[[tree]]) for level, tree in growing.items()},
+            {level: (own.feature[tree], own.cut[tree]) for level, tree in growing.items()},
         )
         for group, own in ensembles.items()
     }
@@ -198,48 +243,105 @@ def _unpack(
     for batch in batches:
         for block in batch.to_pylist():
             residuals = np.frombuffer(block["residuals"])
-            bins = np.frombuffer(block["bins"], trees.BIN_TYPE).reshape(-1, len(residuals))
-            finished = needed[block["group"]].finished
-            yield block["group"], bins, residuals - trees.leaf_sums(bins, *finished)
+            bins = np.frombuffer(block["bins"], _STORED_BIN_TYPE).reshape(-1, len(residuals))
+            learned = np.zeros(len(residuals))
+            for feature, cut, leaves in zip(*needed[block["group"]].finished):
+                learned += leaves.take(_descend(bins, feature, cut, len(cut).bit_length()))
+            yield block["group"], bins, residuals - learned
+
+
+def _descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, level: int) -> np.ndarray:
+    """``trees.descend`` for one tree and a long block: node by node, so that no bins are copied."""
+    position = np.zeros(bins.shape[1], np.min_scalar_type(2**level))
+    for first in (2**passed - 1 for passed in range(level)):
+        goes_right = np.zeros(len(position), bool)
+        for at, limit in enumerate(cut[first : 2 * first + 1].tolist()):
+            if limit < trees.BINS:
+                goes_right |= (position == at) & (bins[feature[first + at]] >= limit)
+        position += position + goes_right
+    return position
 
 
 def _advance(blocks: DataFrame, needed: dict[str, _Trees]) -> DataFrame:
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, bins, residuals in _unpack(batches, needed):
-            yield _batch(_BLOCK, (group, bins.tobytes(), residuals.tobytes()))
+            yield _block(group, bins, residuals)
 
     return blocks.mapInArrow(advance, _BLOCK)
 
 
 def _tally(blocks: DataFrame, needed: dict[str, _Trees], max_depth: int) -> DataFrame:
-    """Each task's counts for the nodes at each growing level, in that level's tree."""
+    """Each task's compressed counts for the nodes at each growing level, in that level's tree."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
+        counters = {}
         for group, bins, residuals in _unpack(batches, needed):
-            for level, tree in needed[group].growing.items():
-                [node] = trees.descend(bins, *tree, level)
-                counts = _count_level(node, 2**level, level == max_depth, bins, residuals)
-                totals[group, level] = totals.get((group, level), 0) + counts
-        for (group, level), counts in totals.items():
-            nodes = enumerate(counts, start=2**level - 1)
-            yield _batch(_TALLY, *((group, node, c.tobytes()) for node, c in nodes if c.any()))
+            if group not in counters:
+                counters[group] = _counters(needed[group].growing, max_depth, len(bins))
+            growing = needed[group].growing.items()
+            nodes = {level: _descend(bins, *tree, level) for level, tree in growing}
+            for counter in counters[group]:
+                counter.add(nodes, bins, residuals)
+        for group, own in counters.items():
+            for level, counts in chain.from_iterable(counter.by_level() for counter in own):
+                filled = ((node, c) for node, c in enumerate(counts, start=2**level - 1) if c.any())
+                yield _batch(_TALLY, *((group, node, zlib.compress(c, 1)) for node, c in filled))
 
     return blocks.mapInArrow(tally, _TALLY)
 
 
-def _count_level(
-    node: np.ndarray, n_nodes: int, are_leaves: bool, bins: np.ndarray, residuals: np.ndarray
-) -> np.ndarray:
-    """Per node: its rows by residual step for a leaf, else all and short rows by cell."""
+class _LeafCounter:
+    """Counts each leaf's rows by residual step."""
+
+    def __init__(self, level: int):
+        self.level, self.counts = level, np.zeros(2**level * 2 * _STEPS, np.intp)
+
+    def add(self, nodes: dict[int, np.ndarray], bins: np.ndarray, residuals: np.ndarray) -> None:
+        first_slot = nodes[self.level].astype(np.intp) * (2 * _STEPS)
+        np.add.at(self.counts, first_slot + _residual_steps(residuals), 1)
 
-    def count(slots: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(slots.ravel(), minlength=n_nodes * width).reshape(n_nodes, width)
+    def by_level(self) -> Iterator[tuple[int, np.ndarray]]:
+        yield self.level, self.counts.reshape(2**self.level, -1)
+
+
+class _CellCounter:
+    """Counts each inner node's rows, and then its short rows, by cell.
+
+    Several levels cost no more than one: a row is counted once per feature, under the combination
+    of its nodes, and a level's counts are sums over the other levels' nodes.
+    """
 
-    if are_leaves:
-        return count(node * 2 * _STEPS + _residual_steps(residuals), 2 * _STEPS)
-    cells, width = trees.to_cells(bins, node), len(bins) * trees.BINS
-    return np.hstack([count(cells, width), count(cells.compress(residuals > 0, axis=1), width)])
+    def __init__(self, levels: Sequence[int], n_features: int):
+        self.levels = levels
+        self.counts = np.zeros((n_features, 2 * 2 ** sum(levels) * trees.BINS), np.intp)
+
+    def add(self, nodes: dict[int, np.ndarray], bins: np.ndarray, residuals: np.ndarray) -> None:
+        combination = (residuals > 0).astype(np.min_scalar_type(self.counts.shape[1]))
+        for level in self.levels:
+            combination = combination * 2**level + nodes[level]
+        first_slot = combination * trees.BINS
+        for counts, column in zip(self.counts, bins):
+            counts += np.bincount(first_slot + column, minlength=len(counts))
+
+    def by_level(self) -> Iterator[tuple[int, np.ndarray]]:
+        for at, level in enumerate(self.levels):
+            shape = (len(self.counts), 2, 2 ** sum(self.levels[:at]), 2**level, -1, trees.BINS)
+            by_cell = self.counts.reshape(shape).sum(axis=(2, 4)).transpose(1, 2, 0, 3)
+            covered, short = by_cell.reshape(2, 2**level, -1)
+            yield level, np.hstack([covered + short, short])
+
+
+def _counters(
+    levels: Collection[int], max_depth: int, n_features: int
+) -> list[_CellCounter | _LeafCounter]:
+    """Empty counters that cover the growing levels between them."""
+    sets = []
+    for level in sorted(set(levels) - {max_depth}):
+        if not sets or 2 ** (sum(sets[-1]) + level) > _MOST_NODE_COMBINATIONS:
+            sets.append([])
+        sets[-1].append(level)
+    of_leaves = [_LeafCounter(max_depth)] if max_depth in levels else []
+    return [*(_CellCounter(together, n_features) for together in sets), *of_leaves]
 
 
 def _residual_steps(residuals: np.ndarray) -> np.ndarray:
@@ -254,7 +356,7 @@ def _step_value(step: int) -> float:
     return np.sign(step - _STEPS) * 2.0 ** ((size - _STEPS // 2) / _STEPS_PER_OCTAVE)
 
 
-def _choose(tallies: DataFrame, settings: Boosting) -> DataFrame:
+def _choose(tallies: DataFrame, settings: Boosting, n_tallies: int) -> DataFrame:
     """Per group and node, the best split with its gain as ``value``, or the leaf's quantile."""
 
     def choose_node(node: int, counts: np.ndarray) -> tuple[int, int, float]:
@@ -270,8 +372,11 @@ def _choose(tallies: DataFrame, settings: Boosting) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            for group, node, counts in zip(*batch.to_pydict().values()):
-                totals[group, node] = totals.get((group, node), 0) + np.frombuffer(counts, np.intp)
+            for group, node, compressed in zip(*batch.to_pydict().values()):
+                counts = np.frombuffer(zlib.decompress(compressed), np.intp)
+                totals[group, node] = totals.get((group, node), 0) + counts
         yield _batch(_CHOICE, *((*at, *choose_node(at[1], c)) for at, c in totals.items()))
 
-    return tallies.repartition("group", "node").mapInArrow(choose, _CHOICE)
+    # The session's shuffle partitions are sized for its input, and far too many for these counts.
+    n_tasks = math.ceil(n_tallies / _TALLIES_PER_TASK)
+    return tallies.repartition(n_tasks, "group", "node").mapInArrow(choose, _CHOICE)

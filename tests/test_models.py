@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pytest import approx
 
-from crestcast.models import boosted, linear, shared
+from crestcast.models import boosted, linear, shared, trees
 from crestcast.models.boosted import Boosting
 from crestcast.operators.series import standardize
 from crestcast.runtime import materialize
@@ -196,6 +196,68 @@ def test_the_number_of_tasks_does_not_change_a_shared_model(spark, configure, mo
     assert fit_across_tasks(train.repartition(5), settings).collect() == in_four
 
 
+@pytest.fixture
+def training_passes(monkeypatch):
+    """Gathers the tallies and the choices of every pass of shared boosting."""
+    choose, seen = shared._choose, []
+
+    def watched(tallies, *arguments):
+        choices = choose(tallies, *arguments)
+        seen.append((tallies, choices))
+        return choices
+
+    monkeypatch.setattr(shared, "_choose", watched)
+    return seen
+
+
+def n_tasks_with_rows(frame):
+    return len(set(frame.select(F.spark_partition_id()).collect()))
+
+
+def test_more_shuffle_partitions_add_no_work_to_a_pass(
+    spark, configure, monkeypatch, training_passes
+):
+    monkeypatch.setattr(shared, "_FEWEST_ROWS_PER_TASK", 1)
+    configure({"spark.sql.shuffle.partitions": "24"})
+    fit_across_tasks(spark.createDataFrame(stepped_rows(1500, 0)), Boosting(1, 1))
+    assert len(training_passes) == 2
+    for tallies, _ in training_passes:
+        assert n_tasks_with_rows(tallies) == spark.sparkContext.defaultParallelism
+        assert sum(len(tally.counts) for tally in tallies.collect()) < 16_000
+
+
+def test_more_rows_than_the_cores_hold_are_spread_and_give_the_same_model(
+    spark, configure, monkeypatch, training_passes
+):
+    table = pd.concat([stepped_rows(1000, 0, "x"), stepped_rows(500, 1, "y")])
+    train, settings = spark.createDataFrame(table), Boosting(3, 2)
+    in_one = fit_across_tasks(train, settings).collect()
+    monkeypatch.setattr(shared, "_FEWEST_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(shared, "_MOST_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(shared, "_TALLIES_PER_TASK", 4)
+    monkeypatch.setattr(shared, "_ROWS_PER_BLOCK", 50)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    assert fit_across_tasks(train, settings).collect() == in_one
+    assert [n_tasks_with_rows(frame) for frame in training_passes[-3]] == [8, 2]
+
+
+@pytest.mark.parametrize("levels", [(0, 1, 2, 3, 4), (2, 4), (1, 9)])
+def test_levels_counted_together_equal_a_count_row_by_row(levels):
+    random = np.random.default_rng(0)
+    bins, residuals = random.integers(0, 256, (3, 500), np.uint8), random.normal(size=500)
+    feature, cut = random.integers(0, 3, (10, 511)), random.integers(0, 257, (10, 511))
+    nodes = {level: shared._descend(bins, feature[level], cut[level], level) for level in levels}
+    found = {}
+    for counter in shared._counters(levels, 10, len(bins)):
+        counter.add(nodes, bins, residuals)
+        found.update(counter.by_level())
+    for level in levels:
+        expected = np.zeros((2**level, 2, len(bins), trees.BINS), int)
+        for row, node in enumerate(trees.descend(bins, feature, cut, level)[level]):
+            expected[node, : 1 + (residuals[row] > 0), range(len(bins)), bins[:, row]] += 1
+        assert np.array_equal(found[level], expected.reshape(2**level, -1))
+
+
 def test_a_model_stays_the_same_when_another_group_grows(spark):
     def model_beside(n_other_rows):
         table = pd.concat([stepped_rows(800, 0, "x"), stepped_rows(n_other_rows, 1, "y")])
