@@ -21,7 +21,7 @@ from crestcast.plans.incremental import PoolGridTable, StoredTraces, id_batches
 from crestcast.runtime import key_filter, materialize, run_together
 from crestcast.schemas import LONG, NUMBER, TEXT, schema_of
 from crestcast.sources import storage
-from crestcast.sources.stored import BatchLog, KeyedTable, news_for
+from crestcast.sources.stored import BatchLog, KeyedTable, Keys, news_for
 from crestcast.sources.tables import Tables
 
 DELIVERY_BATCHES = 2
@@ -54,10 +54,11 @@ class JoinedTable(ABC):
             whole = (self.traces[f"trace_{kind}"] for kind in self.KINDS)
             self.rows.write(self._join(*whole), news.label)
             return
-        keys = materialize(self._reached(*news.rows).dropna().distinct())
-        renewed, stale = self._join(*self._inputs_of(keys)), self.rows.read(keys_of=keys)
+        keys = key_filter(self._reached(*news.rows).dropna(), [self.KEY])
+        renewed = self._join(*self._inputs_of(keys))
+        stale = materialize(self.rows.read(keys_of=keys))
         self.changes.write(netted(renewed.unionByName(negated(stale))), news.label)
-        self._apply_changes()
+        self._apply_changes(stale)
 
     def read(self, fold_copies: bool = False) -> DataFrame:
         """The join as it stands, repeats included."""
@@ -67,20 +68,22 @@ class JoinedTable(ABC):
     def net_change(self) -> DataFrame:
         """Each distinct row whose copies differ from the first fill: ``n_before``, ``n_after``."""
         changed = materialize(netted(self.changes.read()))
-        current = self.rows.read(keys_of=changed).withColumn("n_after", F.col(COPIES))
+        # A change rewrites all rows of its key, so none of these is left in the first fill.
+        rewritten = self.rows.read(keys_of=changed, skip_first_batch=True)
+        current = rewritten.withColumn("n_after", F.col(COPIES))
         undone = negated(changed).withColumn("n_after", F.lit(0))
         counts = F.sum(COPIES).alias("n_before"), F.sum("n_after").alias("n_after")
         compared = current.unionByName(undone).groupBy(*self.SCHEMA.names).agg(*counts)
         return compared.where(F.col("n_before") != F.col("n_after"))
 
-    def _apply_changes(self) -> None:
+    def _apply_changes(self, looked_up: DataFrame | None = None) -> None:
         def combine(rows: DataFrame) -> DataFrame:
             return folded(rows.where(F.col(COPIES) != 0))
 
         for label in self.changes.labels()[-1:]:
-            self.rows.merge(self.changes.batch(label), label, combine)
+            self.rows.merge(self.changes.batch(label), label, combine, looked_up)
 
-    def _current(self, keys: DataFrame, *kinds: str) -> list[DataFrame]:
+    def _current(self, keys: Keys, *kinds: str) -> list[DataFrame]:
         """The rows that the traces now hold for ``keys``."""
 
         def look_up(kind: str) -> DataFrame:
@@ -97,7 +100,7 @@ class JoinedTable(ABC):
         """The values of the key whose rows the delivered records of each kind may change."""
 
     @abstractmethod
-    def _inputs_of(self, keys: DataFrame) -> list[DataFrame]:
+    def _inputs_of(self, keys: Keys) -> list[DataFrame]:
         """One table per kind, whose join has all rows of ``keys`` and no others."""
 
 
@@ -119,7 +122,7 @@ class RunTable(JoinedTable):
         own, measured, planned = (rows.select(self.KEY) for rows in (instances, sensors, of_tasks))
         return own.union(measured).union(planned)
 
-    def _inputs_of(self, keys: DataFrame) -> list[DataFrame]:
+    def _inputs_of(self, keys: Keys) -> list[DataFrame]:
         instances, sensors = self._current(keys, "instances", "sensors")
         return [instances, sensors, *self._current(instances, "tasks")]
 
@@ -139,7 +142,7 @@ class SpanTable(JoinedTable):
     def _reached(self, *delivered: DataFrame) -> DataFrame:
         return DataFrame.union(*(rows.select(self.KEY) for rows in delivered))
 
-    def _inputs_of(self, keys: DataFrame) -> list[DataFrame]:
+    def _inputs_of(self, keys: Keys) -> list[DataFrame]:
         return self._current(keys, *self.KINDS)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from crestcast.operators.skew import has_value_in, salted_join
+from crestcast.operators.skew import has_value_in, is_small, salted_join
 from crestcast.runtime import key_filter, materialize
 from crestcast.sources import storage
 
@@ -31,6 +31,9 @@ _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _MERGED = re.compile(r"merged~(?P<tier>\d+)~(?P<first>\d+)")
 _DIGITS = 8
 
+# The keys to look up: rows that hold them, or a ``key_filter`` that several lookups share.
+Keys = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 class BatchLog:
     """An append-only table."""
@@ -193,27 +196,50 @@ class KeyedTable(BatchLog):
         if len(self._since_snapshot()) > BATCHES_PER_SNAPSHOT:
             self._write(self.read().orderBy(self.keys[::-1]), SNAPSHOT_LABEL)
 
-    def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
+    def merge(
+        self,
+        rows: DataFrame,
+        label: str,
+        combine: Callable[[DataFrame], DataFrame],
+        looked_up: DataFrame | None = None,
+    ) -> None:
+        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
+
+        A caller that has ``looked_up`` those keys, alone or among others, spares the table a scan.
+        """
         if self.has(label):
             return
         if not self.is_empty():
             rows = materialize(rows)
-            rows = rows.unionByName(self.read(keys_of=rows), allowMissingColumns=True)
+            if looked_up is None:
+                stored = self.read(keys_of=rows)
+            else:
+                stored = key_filter(rows, self.keys)(looked_up)
+            rows = rows.unionByName(stored, allowMissingColumns=True)
         self.write(combine(rows), label)
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that match ``keys_of`` in the key columns it has."""
-        scans = [self._scan([folder]) for folder in self._since_snapshot()] or [self._scan([])]
+    def read(self, keys_of: Keys | None = None, skip_first_batch: bool = False) -> DataFrame:
+        """The current rows: all, or those that match ``keys_of`` in the key columns it has.
+
+        A lookup may ``skip_first_batch`` if later batches have written all of its keys.
+        """
+        skipped = self._finished()[:1] if skip_first_batch else []
+        folders = [folder for folder in self._since_snapshot() if folder not in skipped]
+        scans = [self._scan([folder]) for folder in folders] or [self._scan([])]
+        if isinstance(keys_of, DataFrame):
+            keys_of = key_filter(keys_of, [key for key in self.keys if key in keys_of.columns])
         if keys_of is not None:
-            given = [key for key in self.keys if key in keys_of.columns]
-            scans = list(map(key_filter(keys_of, given), scans))
+            scans = list(map(keys_of, scans))
         if len(scans) == 1:
             return scans[0]
         base, *batches = (rows.withColumn("batch_no", F.lit(no)) for no, rows in enumerate(scans))
         changes = reduce(DataFrame.union, batches)
         newest = changes.groupBy(*self.keys).agg(F.max("batch_no").alias("newest"))
-        dated = salted_join(base.union(changes), newest, self.keys, "left", right_is_unique=True)
+        versions = base.union(changes)
+        if keys_of is not None and not is_small(newest):
+            # The join samples its left side first, which would search the whole table again.
+            versions = materialize(versions)
+        dated = salted_join(versions, newest, self.keys, "left", right_is_unique=True)
         is_current = F.col("batch_no") == F.coalesce("newest", "batch_no")
         return dated.where(is_current).select(*self.schema.names)
 

@@ -12,11 +12,13 @@ from crestcast.plans.incremental import PoolGridTable, StoredTraces
 from crestcast.plans.maintained import RunTable, SpanTable, refreshed_grid
 from crestcast.plans.maintained_sql import DELIVERY_RUN_CHANGES
 from crestcast.schemas import TABLES, TRACES
+from crestcast.sources import stored as stored_tables
 from crestcast.sources.tables import Tables
 from tests.support import (
     MONDAY,
     Stopped,
     assert_same,
+    executed_plans,
     file_versions,
     rows,
     run_sql,
@@ -85,6 +87,38 @@ def test_records_add_complete_change_and_withdraw_runs(spark, tmp_path):
     assert rows(traces.set_aside.read(), "line_id", "reason") == [(4, "no_key")]
 
 
+@pytest.mark.parametrize("batches_per_snapshot", [16, 1])
+def test_a_delivery_searches_each_stored_table_once(
+    spark, as_if_large, monkeypatch, tmp_path, batches_per_snapshot
+):
+    monkeypatch.setattr(stored_tables, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
+    task = {"job_name": "j", "task_name": "t"}
+    run = {**task, "start_time": 1, "end_time": 9}
+    workers = ["twice", "twice", "same", "untouched", None]
+    data_dir = write_tables(
+        tmp_path / "data",
+        trace_tasks=[{**task, "plan_gpu": 100}],
+        trace_instances=[{**run, "worker_name": name} for name in workers],
+        trace_sensors=[{"worker_name": name, "gpu_wrk_util": 10} for name in workers],
+    )
+    traces = started(spark, tmp_path, data_dir)
+    stored = RunTable(traces, str(tmp_path))
+    stored.refresh()
+    measured = {"twice": 70, "same": 10, None: 5}
+    records = [("sensors", {"worker_name": w, "gpu_wrk_util": u}) for w, u in measured.items()]
+    traces.merge(delivery(spark, *records))
+    with executed_plans(spark) as plans:
+        stored.refresh()
+        changes = rows(stored.net_change(), "worker_name", "gpu_wrk_util", "n_before", "n_after")
+
+    assert changes == [("twice", 70, 0, 2), ("twice", 10, 4, 0)]
+    assert rows(stored.read(), "worker_name") == [("same",), ("twice",), ("twice",), ("untouched",)]
+    assert set(rows(stored.rows.after(1), "worker_name")) == {("twice",)}
+    if batches_per_snapshot > 1:
+        for table in ("trace_sensors", "trace_tasks", "gpu_runs"):
+            assert sum(f"/{table}/00000001-" in plan for plan in plans) == 1, table
+
+
 def test_after_each_delivery_the_tables_equal_a_rebuild(spark, invented, invented_dir, tmp_path):
     draw, folder, kinds = random.Random(0), str(tmp_path), (*RunTable.KINDS, "jobs")
     traces = started(spark, folder, invented_dir, kinds)
