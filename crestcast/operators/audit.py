trace_integrity_audit: compare whole rows only where a key repeats

Symptom: The audit shuffled over four times the size of the traces that it read.
Evidence: On 0.09 GB it shuffled 395 MB: 259 MB of whole rows to find copies, 61 MB to regroup them by key, and 74 MB of the same keys again to find orphans.
Fix: Count each key once, for the key and orphan checks together, and shuffle whole rows only from the hash buckets of repeated keys. At most 2^20 bucket numbers per table are broadcast, and rows are still compared by value.
Effect: at 1 GB of input CPU 466 -> 446 s, shuffle 4.24 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2118 -> 1226 s, shuffle 25.45 -> 8.41 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.46 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 613 -> 471 s, shuffle 4.13 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from crestcast.operators.accounting import gpu_hours
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.runs import TASK_KEY, gpu_tasks, instance_plans
 from crestcast.operators.series import gap_after
-from crestcast.operators.skew import COPIES, salted_join
+from crestcast.operators.skew import COPIES, folded, salted_join
+from crestcast.runtime import materialize, run_together
 from crestcast.schemas import NUMBER, SERIES
 
 # The columns that should identify a row, and the table whose key each row should name.
@@ -29,47 +30,91 @@ PARENTS = {
     "trace_sensors": "trace_instances",
 }
 
+# Repeated keys are broadcast as their hash buckets: at most this many numbers, at any data size.
+KEY_BUCKETS = 1 << 20
+
 
 def integrity_audit(traces: Mapping[str, DataFrame]) -> DataFrame:
-    """Per trace table and check, how many of its rows fail."""
-    reports = [_row_checks(traces[table], table) for table in INTENDED_KEYS]
-    reports += [_orphans(traces[table], table, traces[parent]) for table, parent in PARENTS.items()]
+    """Per trace table and check, how many of its rows fail.
+
+    Keys are counted first. Only where one repeats do whole rows have to be compared.
+    """
+    spark = traces["trace_jobs"].sparkSession
+    keys = list(dict.fromkeys(map(tuple, INTENDED_KEYS.values())))
+    by_key = dict(zip(keys, run_together(spark, partial(_key_counts, traces), keys)))
+    counts = {table: by_key[tuple(key)] for table, key in INTENDED_KEYS.items()}
+    reports = [_row_checks(traces[table], table, counts[table]) for table in INTENDED_KEYS]
+    reports += [_orphans(table, counts[parent]) for table, parent in PARENTS.items()]
     return reduce(DataFrame.unionByName, reports)
 
 
-def _row_checks(rows: DataFrame, table: str) -> DataFrame:
-    key, n_rows, n_versions = INTENDED_KEYS[table], F.col("n_rows"), F.col("n_versions")
+def _key_counts(traces: Mapping[str, DataFrame], key: tuple[str, ...]) -> DataFrame:
+    """Per value of ``key``, the rows of each table that has or names it, under the table's name.
+
+    Only repeated values are listed. The others are summed up under a null key, apart by the tables
+    that have them. ``has_null`` marks the keys that really hold a null.
+    """
+    owners = [table for table, own in INTENDED_KEYS.items() if tuple(own) == key]
+    children = [table for table, parent in PARENTS.items() if parent in owners]
+    tables = list(dict.fromkeys(owners + children))
+    parts = (traces[table].select(*key, F.lit(1).alias(table)) for table in tables)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    per_key = rows.fillna(0, tables).groupBy(*key).agg(*sums_of(*tables))
+    is_repeated = reduce(operator.or_, (F.col(table) > 1 for table in owners))
+    alike = per_key.groupBy(
+        *(F.when(is_repeated, F.col(name)).alias(name) for name in key),
+        *((F.col(table) > 0).alias(f"is_in_{table}") for table in owners),
+        _any_null(key).alias("has_null"),
+    )
+    return materialize(alike.agg(*sums_of(*tables)))
+
+
+def _row_checks(rows: DataFrame, table: str, counts: DataFrame) -> DataFrame:
+    key, n_rows, copies = INTENDED_KEYS[table], F.col(table), F.col(COPIES)
     time_faults = {}
     if "start_time" in rows.columns:
         time_faults["missing_time"] = _any_null(["start_time", "end_time"])
         time_faults["ends_before_start"] = F.col("end_time") < F.col("start_time")
+    marked = _mark_repeated(rows, counts.where(n_rows > 1), key).withColumns(time_faults)
+    may_repeat = F.col("may_repeat")
+    # Rows that cannot have a copy keep only their faults, so they add up before the shuffle.
+    blanked = marked.withColumns({name: F.when(may_repeat, F.col(name)) for name in rows.columns})
+    row_faults = {
+        "repeated_row": F.when(may_repeat & (copies > 1), copies - 1),
+        **{name: F.when(F.col(name), copies) for name in time_faults},
+    }
+    faulty = (
+        folded(blanked)
+        .withColumns(row_faults)
+        .dropna("all", subset=list(row_faults))
+        .select(*key, _any_null(key).alias("has_null"), *row_faults)
+    )
     per_key = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("n_rows"))
-        .groupBy(key)
-        .agg(
-            *sums_of("n_rows"),
-            F.count("*").alias("n_versions"),
-            *(F.sum(F.when(fault, n_rows)).alias(name) for name, fault in time_faults.items()),
-        )
+        counts.unionByName(faulty, allowMissingColumns=True)
+        .groupBy(*key, "has_null")
+        .agg(*sums_of(table, *row_faults))
     )
+    n_versions = n_rows - F.coalesce("repeated_row", F.lit(0))
     failures = {
-        "repeated_row": n_rows - n_versions,
-        "null_key": F.when(_any_null(key), n_rows),
+        "repeated_row": F.col("repeated_row"),
+        "null_key": F.when(F.col("has_null"), n_rows),
         "conflicting_key": F.when(~_any_null(key) & (n_versions > 1), n_rows),
         **{name: F.col(name) for name in time_faults},
     }
     return _report(per_key, table, failures)
 
 
-def _orphans(rows: DataFrame, table: str, parent: DataFrame) -> DataFrame:
-    key = INTENDED_KEYS[PARENTS[table]]
-    both = rows.select(*key, F.lit(1).alias("n_rows"), F.lit(0).alias("n_parents")).union(
-        parent.select(*key, F.lit(0), F.lit(1))
-    )
-    per_key = both.groupBy(key).agg(*sums_of("n_rows", "n_parents"))
-    is_orphan = _any_null(key) | (F.col("n_parents") == 0)
-    return _report(per_key, table, {"orphan": F.when(is_orphan, F.col("n_rows"))})
+def _mark_repeated(rows: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``may_repeat``: true for the ``repeated`` keys, null or not, and all in their buckets."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
+    buckets = repeated.select(bucket.alias("key_bucket")).distinct()
+    matched = rows.join(F.broadcast(buckets), bucket == F.col("key_bucket"), "left")
+    return matched.select(*rows.columns, F.col("key_bucket").isNotNull().alias("may_repeat"))
+
+
+def _orphans(table: str, counts: DataFrame) -> DataFrame:
+    is_orphan = F.col("has_null") | (F.col(PARENTS[table]) == 0)
+    return _report(counts, table, {"orphan": F.when(is_orphan, F.col(table))})
 
 
 def _any_null(columns: Sequence[str]) -> Column:
@@ -77,7 +122,7 @@ def _any_null(columns: Sequence[str]) -> Column:
 
 
 def _report(per_key: DataFrame, table: str, failures: Mapping[str, Column]) -> DataFrame:
-    counts = {"n_rows": F.col("n_rows"), **failures}
+    counts = {"n_rows": F.col(table), **failures}
     totals = per_key.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(c) for c, n in counts.items()))
     checks = [
         {"table_name": table, "check_name": c, "n_rows": F.col("n_rows"), "n_failed": F.col(c)}
