machine_peak_load: stack a machine's day in one shuffle

Symptom: The job shuffled about four times the size of the traces that it read.
Evidence: On 0.08 GB it shuffled 335 MB. Of these, 171 MB were the starts and ends of runs, shuffled three times to guard against bursts that few machines have.
Fix: Partition the runs once by machine and day, which serves the aggregation and both windows. A machine whose starts on one day would fill half a task, judging by a sample, is spread as before.
Effect: at 1 GB of input CPU 707 -> 568 s, shuffle 3.70 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.97 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 478 -> 361 MB; at 6 GB of input CPU 2302 -> 1521 s, shuffle 22.54 -> 12.96 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.81 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 528 -> 411 MB; with hot keys, at 1 GB of input CPU 584 -> 711 s, shuffle 3.63 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.97 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 478 -> 361 MB.

@@ -4,7 +4,7 @@ Every function takes ``runs.lasting_runs``, folded or not. A run covers ``[start
 so one that ends as another starts does not overlap it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from crestcast.operators import intervals
 from crestcast.operators.quantiles import values_at_ranks
 from crestcast.operators.relations import rows_of, sums_of, top_per_key
 from crestcast.operators.series import dense_grid
-from crestcast.operators.skew import copies_of
+from crestcast.operators.skew import copies_of, has_value_in
 from crestcast.runtime import broadcast_if_small, materialize
 from crestcast.schemas import POOL
 
@@ -30,11 +30,11 @@ def _seconds() -> Column:
     return F.col("end_time") - F.col("start_time")
 
 
-def demand_steps(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def demand_steps(runs: DataFrame, keys: Sequence[str], has_bursts: bool = True) -> DataFrame:
     """Each key's ``used`` and ``reserved`` GPUs as the steps of ``intervals.stack``."""
     for level, amount in _LEVELS.items():
         runs = runs.withColumns(exact_parts(level, F.col(amount)))
-    steps = intervals.stack(runs, keys, part_names(*_LEVELS))
+    steps = intervals.stack(runs, keys, part_names(*_LEVELS), has_bursts=has_bursts)
     in_gpus = {level: parts_to_gpus(level) for level in _LEVELS}
     return steps.withColumns(in_gpus).drop(*part_names(*_LEVELS))
 
@@ -72,8 +72,13 @@ def overcommit_episodes(runs: DataFrame, pool_capacity: DataFrame) -> DataFrame:
     )
 
 
-def machine_peak_load(runs: DataFrame, machines: DataFrame) -> DataFrame:
-    """Each listed machine's peaks, busy time and time with more reserved than it has."""
+def machine_peak_load(
+    runs: DataFrame, machines: DataFrame, with_bursts: Collection[str] | None = None
+) -> DataFrame:
+    """Each listed machine's peaks, busy time and time with more reserved than it has.
+
+    Naming the machines ``with_bursts`` changes no result, but spares all others two shuffles.
+    """
     is_named = F.col("machine").isNotNull()
     sizes = (
         machines.where(is_named)
@@ -82,7 +87,7 @@ def machine_peak_load(runs: DataFrame, machines: DataFrame) -> DataFrame:
     )
     overbooked = F.when(F.col("reserved") > F.col("cap_gpu"), _seconds())
     load = (
-        demand_steps(runs.where(is_named), ["machine"])
+        _machine_steps(runs.where(is_named), with_bursts)
         .join(broadcast_if_small(sizes), "machine")
         .groupBy("machine")
         .agg(
@@ -96,6 +101,14 @@ def machine_peak_load(runs: DataFrame, machines: DataFrame) -> DataFrame:
     return sizes.join(load, "machine", "left").fillna(0)
 
 
+def _machine_steps(runs: DataFrame, with_bursts: Collection[str] | None) -> DataFrame:
+    if not with_bursts:
+        return demand_steps(runs, ["machine"], has_bursts=with_bursts is None)
+    is_listed = has_value_in("machine", with_bursts)
+    steady = demand_steps(runs.where(~is_listed), ["machine"], has_bursts=False)
+    return steady.unionByName(demand_steps(runs.where(is_listed), ["machine"]))
+
+
 def peak_demand(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The most GPUs that each key ever had reserved, when it first did, and what it used then."""
     steps = demand_steps(runs.where(F.col("plan_gpu") > 0), keys)

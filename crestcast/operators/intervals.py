@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from crestcast.functions import clock
 from crestcast.operators.relations import rows_of, sums_of
 from crestcast.operators.running import before_row, up_to_row
-from crestcast.operators.skew import copies_of, select_folded
+from crestcast.operators.skew import copies_of, crowded_keys, select_folded
+from crestcast.runtime import task_count
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
+# A task that stacks whole periods holds two aggregations and two sorts, so it gets fewer rows.
+_BUFFERS_PER_SWEEP = 4
+
 
 def _period_of(seconds: int) -> Column:
     """The start of the epoch-aligned period in which an interval starts."""
@@ -45,11 +49,21 @@ def _clip(intervals: DataFrame, start: Column, end: Column) -> DataFrame:
     )
 
 
+def keys_with_bursts(
+    intervals: DataFrame, key: str, period_seconds: int = clock.DAY_SECONDS
+) -> set[str]:
+    """The values of ``key`` whose starts within one period are among the ``skew.crowded_keys``."""
+    period = F.floor(F.col("start_time") / period_seconds).alias("period_no")
+    starts = intervals.select(key, period).dropna()
+    return {crowded[key] for crowded in crowded_keys(starts, starts.columns)}
+
+
 def stack(
     intervals: DataFrame,
     keys: Sequence[str],
     amounts: Sequence[str],
     period_seconds: int = clock.DAY_SECONDS,
+    has_bursts: bool = True,
 ) -> DataFrame:
     """Stack a key's overlapping intervals into steps: disjoint intervals of constant level.
 
@@ -60,6 +74,9 @@ def stack(
     swept by many tasks. Changes at one instant are added up before the shuffle, and those between
     two whole seconds are swept apart. So a period's sweep has at most ``period_seconds + 1`` rows,
     however many intervals there are and however fine their clock.
+
+    That takes three shuffles. Without ``keys_with_bursts`` among the intervals, turn ``has_bursts``
+    off: one task then stacks a key's whole period, and the same steps take a single shuffle.
     """
     whole = select_folded(intervals, *keys, *amounts, "start_time", "end_time")
     copies = copies_of(whole)
@@ -67,6 +84,8 @@ def stack(
         whole.withColumn("began", F.col("start_time")), period_seconds, "period_start"
     )
     group = ["period_start", *keys]
+    if not has_bursts:
+        pieces = pieces.repartition(task_count(pieces.sparkSession) * _BUFFERS_PER_SWEEP, *group)
     rise = {
         "start_time": F.col("start_time"),
         "n_started": F.when(F.col("start_time") == F.col("began"), copies).otherwise(0),

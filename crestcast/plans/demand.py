@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.operators import accounting, demand, queueing, rightsizing, runs, sketches
 from crestcast.operators.capacity import total_capacity
+from crestcast.operators.intervals import keys_with_bursts
 from crestcast.plans.timeline import runs_of, spans_of
 from crestcast.runtime import materialize
 from crestcast.schemas import POOL
@@ -36,7 +37,8 @@ def overcommit_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's peak reservation and usage, busy time and overbooked time."""
     machines = Tables(spark, data_dir)["trace_machines"]
-    return demand.machine_peak_load(_runs(spark, data_dir), machines)
+    with_bursts = keys_with_bursts(Tables(spark, data_dir)["trace_instances"], "machine")
+    return demand.machine_peak_load(_runs(spark, data_dir), machines, with_bursts)
 
 
 def user_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
